@@ -1,0 +1,113 @@
+"""Tables that a stream adds to batch by batch, without rewriting what is already there."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.rows import latest
+from lotledger.sources.snapshots import complete_parts, current_version, publish
+
+Merge = Callable[[DataFrame], DataFrame]
+
+COMPACT_EVERY = "spark.lotledger.compactEvery"
+
+
+class BatchTable:
+    """One write-once folder of rows per micro-batch, combined by ``merge`` when they are read.
+
+    Every row carries its ``batch_id``. A batch that Spark runs again after a stop finds its folder
+    complete and writes nothing, which makes each batch count exactly once. Now and then the merged
+    rows are written out, so that reading does not slow down with the age of the stream. ``merge``
+    must therefore accept its own result among its input.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None
+    ):
+        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(f"{columns}, batch_id bigint")
+        self._merge = merge
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the batch's rows, unless that has been done, and return them as read back."""
+        folder = self._keep(rows, "batch-", batch_id)
+        if self._merge and (batch_id + 1) % int(self._spark.conf.get(COMPACT_EVERY, "20")) == 0:
+            self._keep(self._merged(batch_id), "merged-", batch_id)
+        return self._scan([folder]).drop("batch_id")
+
+    def read(self, through: int | None = None, touched: DataFrame | None = None) -> DataFrame:
+        """The table as it stood after batch ``through``, by default the last.
+
+        ``touched`` narrows it, before anything is merged, to rows that agree with one of its own.
+        """
+        return self._merged(through, touched).drop("batch_id")
+
+    def _keep(self, rows: DataFrame, prefix: str, batch_id: int) -> str:
+        path = f"{self._path}/{prefix}{batch_id}"
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
+        return current_version(self._spark, path) or publish(self._spark, path, typed.write.parquet)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _merged(self, through: int | None, touched: DataFrame | None = None) -> DataFrame:
+        compacted = complete_parts(self._spark, self._path, "merged-", last=through)
+        start = max(compacted, default=-1)
+        batches = complete_parts(self._spark, self._path, "batch-", first=start + 1, last=through)
+        rows = self._scan([*([compacted[start]] if compacted else []), *batches.values()])
+        if touched is not None:
+            rows = lookup_by_key(rows, touched.distinct(), touched.columns, "semi")
+        return self._merge(rows) if self._merge else rows
+
+
+def newest_by(keys: Sequence[str]) -> Merge:
+    """The merge for a stream in update mode: each key's row from the latest batch."""
+    return lambda rows: latest(rows, keys, ["batch_id"])
+
+
+class TotalsTable(BatchTable):
+    """Sums by key, to which each batch adds the difference that it made."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._keys = keys
+        self._measures = [name for name in StructType.fromDDL(schema).names if name not in keys]
+        super().__init__(spark, path, schema, self._summed)
+
+    def follow(self, source: BatchTable, touched: DataFrame, add_up: Merge, batch_id: int) -> None:
+        """Withdraw the old sums of the source's touched rows, and add their sums after the batch."""
+        before, after = (add_up(source.read(last, touched)) for last in (batch_id - 1, batch_id))
+        withdrawn = before.withColumns({name: -F.col(name) for name in self._measures})
+        self.add(after.unionByName(withdrawn), batch_id)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*[F.sum(name).alias(name) for name in self._measures])
+
+
+class GroupsTable(BatchTable):
+    """Rows derived group by group, where a batch replaces the groups it touches as a whole."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._keys = keys
+        super().__init__(spark, path, f"{schema}, is_row boolean", self._newest_groups)
+
+    def replace(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` all that the touched groups hold.
+
+        Each group also gets a marker row, so that one left without rows is emptied as well.
+        """
+        markers = touched.select(*self._keys).distinct().withColumn("is_row", F.lit(False))
+        marked = rows.withColumn("is_row", F.lit(True))
+        self.add(marked.unionByName(markers, allowMissingColumns=True), batch_id)
+
+    def read(self, through: int | None = None, touched: DataFrame | None = None) -> DataFrame:
+        return super().read(through, touched).where("is_row").drop("is_row")
+
+    def _newest_groups(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*self._keys).agg(F.max("batch_id").alias("batch_id"))
+        return lookup_by_key(rows, newest, newest.columns, "semi")
