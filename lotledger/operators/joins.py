@@ -42,7 +42,7 @@ def attach_lists(
     salt = F.pmod(F.xxhash64(row_id), F.coalesce("_copies", F.lit(1)))
     dealt = lookup_by_key(rows, hot, keys).withColumn("_salt", salt).drop("_copies")
     copied = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt", "_rows", "_copies")
+    return dealt.join(copied, [*keys, "_salt"]).select(*rows.columns, items)
 
 
 def key_prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -9,14 +9,9 @@ from lotledger.domain import AS_OF, KEY
 from lotledger.operators import certificates, history
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
-from lotledger.sources.pages import extract_options
 from lotledger.sources.pdf import Decoder, document_pages, plain_pdf_pages
 from lotledger.sources.snapshots import append_missing, write_lines, write_snapshot, write_snapshots
-from lotledger.sources.tables import KEY_SCHEMA, read_documents
-
-
-def _pdfs(spark: SparkSession, input_dir: str) -> DataFrame:
-    return certificates.certificate_pdfs(inputs.certificate_files(spark, input_dir))
+from lotledger.sources.tables import KEY_SCHEMA
 
 
 def _export_series(series: DataFrame, path: str) -> DataFrame:
@@ -31,7 +26,7 @@ def _export_series(series: DataFrame, path: str) -> DataFrame:
 
 def certificate_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the downloaded certificates with property, period and size; mark damage and copies."""
-    return certificates.inventory(_pdfs(spark, input_dir))
+    return certificates.inventory(inputs.downloaded_pdfs(spark, input_dir))
 
 
 def certificate_page_texts(
@@ -53,7 +48,8 @@ def certificate_page_texts(
         return pages.select("file_path", "page_no", *KEY, "page_text", "failure")
 
     path = f"{output_folder(spark, output_dir)}/pages"
-    return append_missing(_pdfs(spark, input_dir), path, "file_path", to_pages, n_commits)
+    pdfs = inputs.downloaded_pdfs(spark, input_dir)
+    return append_missing(pdfs, path, "file_path", to_pages, n_commits)
 
 
 def certificate_fetch_plan(
@@ -64,11 +60,10 @@ def certificate_fetch_plan(
     ``plan`` is divided by status: ``to_fetch`` is the download list, ``not_offered`` holds the
     skipped periods and ``held`` the rest.
     """
-    forms = read_documents(spark, input_dir, "menu_pages").select("chosen", "html")
     plan = history.fetch_plan(
         inputs.delivered_roll(spark, input_dir, ()),
-        _pdfs(spark, input_dir),
-        history.offered_periods(extract_options(forms)),
+        inputs.downloaded_pdfs(spark, input_dir),
+        inputs.periods_on_offer(spark, input_dir),
         as_of,
     )
     return write_snapshot(plan, f"{output_folder(spark, output_dir)}/plan", ["status"])
@@ -87,7 +82,7 @@ def assessment_history(
     Writes the ``series`` as JSON, and the files that gave nothing as ``set_aside``.
     """
     out = output_folder(spark, output_dir)
-    mined = checkpointed(certificates.mine_files(_pdfs(spark, input_dir), decode))
+    mined = checkpointed(certificates.mine_files(inputs.downloaded_pdfs(spark, input_dir), decode))
     series = history.recent_history(mined, as_of)
     concurrently(
         spark,

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.domain import STORED_PERIOD, Period
 from lotledger.operators import comparables, lineage, sites
-from lotledger.operators.addresses import subjects_of
 from lotledger.operators.roll import with_property_key
 from lotledger.operators.valuation import latest_land_values
 from lotledger.plans import inputs
@@ -13,10 +12,6 @@ from lotledger.sources.snapshots import write_snapshots
 from lotledger.sources.tables import read_table
 
 
-def _subjects(spark: SparkSession, input_dir: str, roll: DataFrame) -> DataFrame:
-    return checkpointed(subjects_of(inputs.resolved_requests(spark, input_dir, roll)))
-
-
 def _lots_with_use(spark: SparkSession, input_dir: str, period: Period) -> DataFrame:
     return inputs.stored_lots(spark, input_dir, period, ["use_code"]).dropna(subset="use_code")
 
@@ -29,14 +24,15 @@ def block_roster(spark: SparkSession, input_dir: str) -> DataFrame:
 def block_comparables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each requested property with every lot on its block, from the roll alone."""
     roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address", "assessed_total"]))
-    return comparables.block_comparables(_subjects(spark, input_dir, roll), roll)
+    return comparables.block_comparables(inputs.requested_properties(spark, input_dir, roll), roll)
 
 
 def neighbour_assessments(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every lot on each requested block with the address and total that the portal shows."""
     roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
     lots = comparables.as_portal_shows(roll, inputs.shown_totals(spark, input_dir))
-    return comparables.block_comparables(_subjects(spark, input_dir, roll), lots).drop("total_gap")
+    subjects = inputs.requested_properties(spark, input_dir, roll)
+    return comparables.block_comparables(subjects, lots).drop("total_gap")
 
 
 def nearest_value_comparables(

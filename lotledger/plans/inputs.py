@@ -9,15 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.domain import Period
-from lotledger.operators.addresses import address_matches, resolve_requests
-from lotledger.operators.certificates import mine_pages
-from lotledger.operators.history import certified_totals
+from lotledger.operators.addresses import address_matches, resolve_requests, subjects_of
+from lotledger.operators.certificates import certificate_pdfs, mine_pages
+from lotledger.operators.history import certified_totals, offered_periods
 from lotledger.operators.portals import PAGE, latest_usable, read_details
 from lotledger.operators.requests import distinct_requests
 from lotledger.operators.roll import ATTRIBUTES, current_roll, standing_rows, valued_lots
+from lotledger.session import checkpointed
 from lotledger.sources.files import scan_documents
 from lotledger.sources.folders import is_folder
 from lotledger.sources.keyed_json import read_index_files
+from lotledger.sources.pages import extract_options
 from lotledger.sources.snapshots import write_lines
 from lotledger.sources.tables import read_documents, read_table
 
@@ -44,6 +46,17 @@ def certificate_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_documents(spark, input_dir, "certificate_files")
 
 
+def downloaded_pdfs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The downloaded files that end in ``.pdf``, with the property that their path names."""
+    return certificate_pdfs(certificate_files(spark, input_dir))
+
+
+def periods_on_offer(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The periods for which the saved search forms offer a certificate."""
+    forms = read_documents(spark, input_dir, "menu_pages").select("chosen", "html")
+    return offered_periods(extract_options(forms))
+
+
 def saved_pages(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One portal's saved pages, with their id, property and time."""
     return read_documents(spark, input_dir, name).select(*PAGE, "html")
@@ -102,6 +115,11 @@ def resolved_requests(spark: SparkSession, input_dir: str, roll: DataFrame) -> D
     return resolve_requests(requests, communes, address_matches(roll))
 
 
+def requested_properties(spark: SparkSession, input_dir: str, roll: DataFrame) -> DataFrame:
+    """The id and property of every request that resolves against ``roll``, computed once."""
+    return checkpointed(subjects_of(resolved_requests(spark, input_dir, roll)))
+
+
 def mined_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first statement of every certificate that is kept as page texts."""
     return mine_pages(read_table(spark, input_dir, "certificate_pages"))
