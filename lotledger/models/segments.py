@@ -33,13 +33,16 @@ def segment_blocks(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame
     """Add each block's ``segment``, by k-means on its standardised profile."""
     profiles = checkpointed(profiles)
     features = [F.log("n_lots"), *map(F.col, PROFILE[1:])]
-    moments = profiles.agg(*[F.struct(F.avg(f), F.stddev_pop(f)) for f in features]).first()
-    if moments[0][0] is None:
+    n_different, *moments = profiles.agg(
+        F.count_distinct(*PROFILE), *[F.struct(F.avg(f), F.stddev_pop(f)) for f in features]
+    ).first()
+    k = min(n_segments, n_different)
+    if k < 2:
         return profiles.withColumn("segment", F.lit(0))
     scaled = [(f - mean) / (spread or 1.0) for f, (mean, spread) in zip(features, moments)]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    starts = [KMeans(k=n_segments, seed=seed + n, predictionCol="segment") for n in range(_STARTS)]
+    starts = [KMeans(k=k, seed=seed + n, predictionCol="segment") for n in range(_STARTS)]
     models = concurrently(profiles.sparkSession, *[partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

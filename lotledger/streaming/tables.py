@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lotledger.operators.joins import lookup_by_key
 from lotledger.operators.rows import latest
-from lotledger.sources.snapshots import complete_parts, current_version, publish
+from lotledger.sources.snapshots import complete_parts, publish
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -18,8 +18,8 @@ COMPACT_EVERY = "spark.lotledger.compactEvery"
 class BatchTable:
     """One write-once folder of rows per micro-batch, combined by ``merge`` when they are read.
 
-    Every row carries its ``batch_id``. A batch that Spark runs again after a stop finds its folder
-    complete and writes nothing, which makes each batch count exactly once. Now and then the merged
+    Every row carries its ``batch_id``. A batch that Spark runs again after a stop writes a new
+    version of its own folder, which makes each batch count exactly once. Now and then the merged
     rows are written out, so that reading does not slow down with the age of the stream. ``merge``
     must therefore accept its own result among its input.
     """
@@ -34,7 +34,7 @@ class BatchTable:
         self._merge = merge
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Keep the batch's rows, unless that has been done, and return them as read back."""
+        """Keep the batch's rows and return them as read back."""
         folder = self._keep(rows, "batch-", batch_id)
         if self._merge and (batch_id + 1) % int(self._spark.conf.get(COMPACT_EVERY, "20")) == 0:
             self._keep(self._merged(batch_id), "merged-", batch_id)
@@ -48,10 +48,9 @@ class BatchTable:
         return self._merged(through, touched).drop("batch_id")
 
     def _keep(self, rows: DataFrame, prefix: str, batch_id: int) -> str:
-        path = f"{self._path}/{prefix}{batch_id}"
         rows = rows.withColumn("batch_id", F.lit(batch_id))
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-        return current_version(self._spark, path) or publish(self._spark, path, typed.write.parquet)
+        return publish(self._spark, f"{self._path}/{prefix}{batch_id}", typed.write.parquet)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)

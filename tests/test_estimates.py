@@ -169,7 +169,8 @@ def test_key_counts_are_within_five_percent(spark, tables):
         FROM roll_snapshots WHERE {sql.SOUND} GROUP BY ROLLUP (commune_code) ORDER BY scope""")
     found = rows_of(tax_base.approx_key_counts(spark, tables.folder).orderBy("scope"))
     for got, wanted in zip(found, exact, strict=True):
-        assert got["n_rows"] == wanted["n_rows"]
+        for name in ("scope", "n_rows"):
+            assert got.pop(name) == wanted.pop(name)
         assert got == pytest.approx(wanted, rel=0.05, abs=2)
 
 
