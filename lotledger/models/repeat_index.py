@@ -47,7 +47,8 @@ def commune_indexes(totals: DataFrame) -> DataFrame:
     spans = (
         growth(totals)
         .where(F.isnotnull("previous_amount"))
-        .withColumns({"earlier": period_number() - F.col("gap_semesters"), "later": period_number()})
+        .withColumn("later", period_number())
+        .withColumn("earlier", F.col("later") - F.col("gap_semesters"))
         .groupBy("commune_code", "earlier", "later")
         .agg(
             F.count("*").alias("n_pairs"),

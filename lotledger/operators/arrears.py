@@ -56,6 +56,19 @@ def type_instalments(rows: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def typed_ledger(rows: DataFrame, as_of: date) -> DataFrame:
+    """Every row typed and classed. A faulty one keeps what was captured in ``raw_cells``."""
+    status = F.col("status")
+    return type_instalments(rows.withColumn("raw_cells", F.struct(*CELLS)), as_of).select(
+        *KEY,
+        "row_no",
+        *INSTALMENT,
+        status,
+        F.when(status == "overdue", F.datediff(F.lit(as_of), "due_date")).alias("days_overdue"),
+        F.when(status.isin(*_faults()), F.col("raw_cells")).alias("raw_cells"),
+    )
+
+
 def classify_instalments(rows: DataFrame, as_of: date) -> DataFrame:
     """The rows that are owed, typed, with ``status`` either ``overdue`` or ``upcoming``."""
     typed = type_instalments(rows.where(is_unsettled()), as_of)

@@ -25,10 +25,8 @@ _RUN_BITS = 10
 
 def certificate_pdfs(files: DataFrame) -> DataFrame:
     """The files that end in ``.pdf``, with the property that their folders name, if any."""
-    folders = {
-        name: as_integer(F.regexp_extract("file_path", rf"(?:^|/){name}=([^/]*)/", 1))
-        for name in KEY
-    }
+    path = F.concat(F.lit("/"), "file_path")
+    folders = {name: as_integer(F.regexp_extract(path, f"/{name}=([^/]*)/", 1)) for name in KEY}
     return files.where(F.col("file_path").endswith(".pdf")).withColumns(folders)
 
 

@@ -1,16 +1,17 @@
 """A property among its neighbours: on its block, of its use, and along its street."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotledger.domain import BLOCK, KEY
 from lotledger.functions.logic import evaluated_once
 from lotledger.functions.numbers import PESO_TOTAL, as_whole_pesos, share
-from lotledger.operators.groups import Groups, per_group
+from lotledger.operators.groups import Groups, by_group_size, per_group
 from lotledger.operators.joins import attach_lists, lookup_by_key
 from lotledger.operators.roll import numbered_addresses
 from lotledger.operators.rows import first_rows, nest_rows
-from lotledger.session import checkpointed
 
 COMPARABLE = ["lot", "address", "assessed_total"]
 PEER_GROUP = [*BLOCK, "use_code"]
@@ -51,7 +52,7 @@ def flag_subject(rows: DataFrame) -> DataFrame:
 
 def with_comparables(subjects: DataFrame, lists: DataFrame) -> DataFrame:
     """Give each request the list of its block, with the requested lot marked."""
-    return flag_subject(attach_lists(subjects, lists, BLOCK, "comparables", "request_id"))
+    return flag_subject(attach_lists(subjects, lists, BLOCK, "request_id"))
 
 
 def block_comparables(subjects: DataFrame, lots: DataFrame) -> DataFrame:
@@ -141,44 +142,66 @@ def outliers(lots: DataFrame, min_lots: int, max_score: float) -> DataFrame:
     return far.select(*KEY, *facts, (offset / spread).alias("score"))
 
 
-def _within_reach(doors: DataFrame, reach: int) -> DataFrame:
-    """Per street number and block, the lots within ``reach`` numbers: all, and those of the block.
+def _nearby(column: str, within: Sequence[str], reach: int) -> Column:
+    """The column's sum over the street numbers at most ``reach`` from the row's own.
+
+    It is the difference of two running sums, since a sliding frame is added up anew for every row.
+    """
+    along = Window.partitionBy(*within).orderBy("street_number")
+    through, before = (
+        F.sum(column).over(along.rangeBetween(Window.unboundedPreceding, end))
+        for end in (reach, -reach - 1)
+    )
+    return through - F.coalesce(before, F.lit(0))
+
+
+def _street_sums(rows: DataFrame, street: Sequence[str], reach: int) -> DataFrame:
+    sums = {f"{column}_street": _nearby(column, street, reach) for column in ("n", "total")}
+    return rows.withColumns(sums)
+
 
-    A street is cut into stretches of numbers and the doors near a cut are lent to the stretch
-    beyond it, so that no street is too long for a task.
+def _block_counts(rows: DataFrame, street: Sequence[str], reach: int) -> DataFrame:
+    return rows.withColumn("n_block", _nearby("n", [*street, "block"], reach))
+
+
+def _along_hot_streets(lots: DataFrame, reach: int) -> DataFrame:
+    """The same sums for streets too crowded for one task.
+
+    Lots are added up by number, the street is cut into stretches, and the numbers near a cut are
+    lent to the stretch beyond it.
     """
     length = _STRETCH_REACHES * max(reach, 1)
     number = F.col("street_number")
     behind, home, ahead = (F.floor((number + by) / length) for by in (-reach, 0, reach))
-    lent = doors.withColumn("stretch", F.explode(F.array_distinct(F.array(behind, home, ahead))))
+    stretches = F.explode(F.array_distinct(F.array(behind, home, ahead)))
 
-    def nearby(column: str, *within: str) -> Column:
-        window = Window.partitionBy(*_STREET, "stretch", *within).orderBy(number)
-        return F.sum(column).over(window.rangeBetween(-reach, reach))
-
-    door = [*_STREET, "stretch", "street_number"]
-    numbers = lent.groupBy(*door).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    on_street = numbers.select(
-        *door, nearby("n").alias("n_street"), nearby("total").alias("total_street")
-    )
-    on_block = lent.select(*door, "block", nearby("n", "block").alias("n_block"))
-    return lookup_by_key(on_block.where(F.col("stretch") == home), on_street, door, "inner")
+    measured = lots
+    for measure, further in ((_street_sums, []), (_block_counts, ["block"])):
+        door = [*_STREET, "street_number", *further]
+        doors = lots.groupBy(*door).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        sums = measure(doors.withColumn("stretch", stretches), [*_STREET, "stretch"], reach)
+        own = sums.where(F.col("stretch") == home).drop("stretch", "n", "total")
+        measured = lookup_by_key(measured, own, door)
+    return measured
 
 
 def street_neighbours(lots: DataFrame, reach: int) -> DataFrame:
-    """For each lot, the count and mean total of the others within ``reach`` numbers on its street."""
-    door = [*_STREET, "street_number", "block"]
-    own = F.col("assessed_total")
-    numbered = checkpointed(numbered_addresses(lots))
-    doors = numbered.groupBy(*door).agg(
-        F.count("*").alias("n"), F.sum(own.cast(PESO_TOTAL)).alias("total")
+    """For each lot, the count and mean total of the others within ``reach`` street numbers."""
+    counted = numbered_addresses(lots).withColumns(
+        {"n": F.lit(1), "total": F.col("assessed_total").cast(PESO_TOTAL)}
+    )
+    measured = by_group_size(
+        counted,
+        _STREET,
+        ordinary=lambda rows: _block_counts(_street_sums(rows, _STREET, reach), _STREET, reach),
+        hot=lambda rows: _along_hot_streets(rows, reach),
     )
     n_others = F.col("n_street") - 1
-    return lookup_by_key(numbered, _within_reach(doors, reach), door, "inner").select(
+    return measured.select(
         *KEY,
         "street",
         "street_number",
         n_others.alias("n_neighbours"),
         (F.col("n_street") - F.col("n_block")).alias("n_off_block"),
-        share(F.col("total_street") - own, n_others).alias("neighbour_mean"),
+        share(F.col("total_street") - F.col("total"), n_others).alias("neighbour_mean"),
     )

@@ -70,7 +70,7 @@ def _lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:
     return lookup_by_key(edges, lowest, [COMMUNE, of])
 
 
-def _contract_components(members: DataFrame) -> DataFrame:
+def _star_components(members: DataFrame) -> DataFrame:
     """Alternate large-star and small-star steps until every component is a star.
 
     The number of passes grows with the logarithm of a chain's length (Kiveris and others,
@@ -102,7 +102,7 @@ def connected_components(members: DataFrame) -> DataFrame:
         visits = _in_tasks(part, _walk_components).where(F.col("hops") > 0)
         return visits.select(*NODE, F.col("source").alias("component"))
 
-    return by_group_size(members, [COMMUNE], ordinary=walked, hot=_contract_components)
+    return by_group_size(members, [COMMUNE], ordinary=walked, hot=_star_components)
 
 
 def _walk_from_sources(members: pa.Table) -> pa.Table:

@@ -1,5 +1,6 @@
 """Each property's total assessment by semester, from its mined certificates."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,10 +40,10 @@ def with_period_label(rows: DataFrame) -> DataFrame:
 
 def offered_periods(options: DataFrame) -> DataFrame:
     """The periods that some saved search form offers a certificate for."""
-    listed = (F.col("list_name") == SEMESTER_LIST) & F.col("option_value").isin("1", "2")
+    listed = (F.col("form_field") == SEMESTER_LIST) & F.col("value_attribute").isin("1", "2")
     periods = options.where(listed).select(
         as_integer("chosen", "int").alias("tax_year"),
-        F.col("option_value").try_cast("int").alias("semester"),
+        F.col("value_attribute").try_cast("int").alias("semester"),
     )
     return periods.dropna().distinct()
 
@@ -74,14 +75,22 @@ def history_series(mined: DataFrame, counted: Column | None = None) -> DataFrame
     a property left without any gets empty lists.
     """
     wanted = is_mined() if counted is None else is_mined() & counted
-    series = mined.groupBy(*KEY).agg(
-        F.count("*").alias("n_files"), ordered_list(POINT, POINT, wanted).alias("points")
-    )
-    labels = F.transform("points", lambda p: period_label(p["tax_year"], p["semester"]))
-    return series.select(
-        *KEY, "n_files", labels.alias("labels"), F.col("points.amount").alias("amounts")
+    point = F.when(wanted, F.struct(*POINT)).alias("point")
+    # Repeated downloads are counted first, so that only distinct assessments are gathered.
+    repeats = mined.groupBy(*KEY, point).agg(F.count("*").cast("int").alias("n"))
+    series = repeats.groupBy(*KEY).agg(
+        F.sum("n").alias("n_files"),
+        ordered_list(["point"], ["point", "n"], F.isnotnull("point")).alias("points"),
     )
 
+    def listed(value_of: Callable[[Column], Column]) -> Column:
+        runs = F.transform("points", lambda run: F.array_repeat(value_of(run["point"]), run["n"]))
+        return F.flatten(runs)
+
+    labels = listed(lambda point: period_label(point["tax_year"], point["semester"]))
+    amounts = listed(lambda point: point["amount"])
+    return series.select(*KEY, "n_files", labels.alias("labels"), amounts.alias("amounts"))
+
 
 def recent_history(mined_files: DataFrame, as_of: date) -> DataFrame:
     """The series of each property that has a certificate file, within the history window."""
@@ -95,7 +104,7 @@ def series_json(series: DataFrame) -> DataFrame:
 
 
 def parse_series_json(exported: DataFrame) -> DataFrame:
-    """Read ``series_json`` back into ``labels`` and ``amounts``; invalid JSON is an empty series."""
+    """Read ``series_json`` back into ``labels`` and ``amounts``; both empty if invalid."""
     chart = F.from_json("series_json", f"{_SERIES_SCHEMA}, _corrupt_record string")
     valid = F.when(F.isnull("chart._corrupt_record"), F.col("chart"))
     series = exported.withColumn("chart", chart).select(

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.domain import KEY
-from lotledger.session import broadcast_rows, checkpointed, hot_group_rows
+from lotledger.session import broadcast_rows, checkpointed, hot_group_rows, shuffle_tasks
+
+# The length of list that salting allows for: about that of a tower's.
+_LONG_LIST = 1000
 
 
 def lookup_by_key(
@@ -24,25 +27,26 @@ def lookup_by_key(
     return rows.select("*", packed).join(values, "_key", how).drop("_key")
 
 
-def attach_lists(
-    rows: DataFrame, lists: DataFrame, keys: Sequence[str], items: str, row_id: str
-) -> DataFrame:
-    """Give each row its key's array ``items``; rows of a key without a list are dropped.
+def attach_lists(rows: DataFrame, lists: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Give each row the long list that ``lists`` holds for its key; rows without one are dropped.
 
     The output is far larger than the input, which adaptive execution cannot foresee. So a key
-    whose rows times items exceed the hot-group limit is salted: its list is copied as often as
-    needed, and its rows are dealt over the copies by ``row_id``.
+    with many rows is salted: its list is copied as often as needed, and its rows are dealt over
+    the copies by ``row_id``. The number of tasks is fixed, lest they be merged for looking small.
     """
-    demand = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    load = F.col("_rows") * F.size(items) / hot_group_rows(rows.sparkSession)
-    copies = F.least("_rows", F.floor(load) + 1)
-    wanted = lists.join(demand, list(keys)).withColumn("_copies", copies)
-
-    hot = wanted.where(F.col("_copies") > 1).select(*keys, "_copies")
-    salt = F.pmod(F.xxhash64(row_id), F.coalesce("_copies", F.lit(1)))
-    dealt = lookup_by_key(rows, hot, keys).withColumn("_salt", salt).drop("_copies")
-    copied = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    return dealt.join(copied, [*keys, "_salt"]).select(*rows.columns, items)
+    spark = rows.sparkSession
+    rows_per_copy = max(hot_group_rows(spark) // _LONG_LIST, 1)
+    demand = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_copy).alias("_copies"))
+    copies = F.col("_copies")
+    dealt = (
+        lookup_by_key(rows, demand.where(copies > 1), keys)
+        .withColumn("_salt", F.pmod(F.xxhash64(row_id), F.coalesce(copies, F.lit(1))))
+        .repartition(shuffle_tasks(spark), *keys, "_salt")
+    )
+    every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
+    copied = lists.join(demand, list(keys)).withColumn("_salt", every_salt)
+    added = [name for name in lists.columns if name not in keys]
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"]).select(*rows.columns, *added)
 
 
 def key_prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:

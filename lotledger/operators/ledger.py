@@ -38,7 +38,9 @@ def newest_statements(
     ``keep`` spares the shuffle the rows that the caller has no use for. It does not affect which
     statement is the last, and a statement left without rows stays as a row of null cells.
     """
-    last = rows.groupBy(*KEY).agg(F.max(F.struct(*order)).alias("last")).select(*KEY, "last.*")
+    # The maximum of a plain column is found by hashing; that of a struct needs a sort.
+    greatest = [F.max(n) if len(order) == 1 else F.max(F.struct(*order))[n] for n in order]
+    last = rows.groupBy(*KEY).agg(*greatest).toDF(*KEY, *order)
     sheets = lookup_by_key(_sheets(rows, order, keep), last, [*KEY, *order], "semi")
     return sheets.select(*KEY, *order, F.inline_outer("sheet"))
 
@@ -118,7 +120,7 @@ def statement_changes(movements: DataFrame) -> DataFrame:
         .dropna(subset=["due_date", "currency", "balance"])
     )
 
-    # A row is the new side of the comparison that ends at its capture, and the old side of the next.
+    # A row is the new side of the comparison ending at its capture, and the old side of the next.
     def side(is_new: bool, earlier: str, later: str) -> Column:
         span = [F.col(earlier).alias("previous_at"), F.col(later).alias("captured_at")]
         return F.struct(F.lit(is_new).alias("is_new"), *span)

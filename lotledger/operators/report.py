@@ -113,10 +113,10 @@ class ReportParts:
         arrears = instalment_lists(classify_instalments(instalments, as_of))
         histories = recent_history(evidence.certificates, as_of).drop("n_files")
         lots = roll.select(*KEY)
-        return cls(
-            lots.join(valuations, KEY, "left").join(arrears, KEY, "left").join(histories, KEY, "left"),
-            block_lists(as_portal_shows(lots, shown)),
-        )
+        properties = lots
+        for section in (valuations, arrears, histories):
+            properties = properties.join(section, KEY, "left")
+        return cls(properties, block_lists(as_portal_shows(lots, shown)))
 
     def reports_for(self, subjects: DataFrame) -> DataFrame:
         """One nested report per resolved request. A missing source gives nulls or empty lists."""

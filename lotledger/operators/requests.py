@@ -102,7 +102,8 @@ def service_times(events: DataFrame, limit_minutes: int) -> DataFrame:
     ``events`` has ``request_id``, ``happened_at`` and a ``kind``: request, detail or treasury.
     """
     kind, happened = F.col("kind"), F.col("happened_at")
-    asked = events.where(kind == "request").groupBy("request_id").agg(F.min(happened).alias("asked"))
+    requests = events.where(kind == "request")
+    asked = requests.groupBy("request_id").agg(F.min(happened).alias("asked"))
 
     def since_asked(instant: Column) -> Column:
         return F.unix_micros(instant) - F.unix_micros("asked")

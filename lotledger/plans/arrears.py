@@ -3,20 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotledger.domain import AS_OF, KEY, PERIOD, STORED_PERIOD, Period
 from lotledger.operators import arrears, ledger
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import key_prefilter, lookup_by_key
 from lotledger.operators.portals import (
     latest_usable,
     read_statements,
     statement_rows,
     unusable_pages,
 )
+from lotledger.operators.roll import standing_rows
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
-from lotledger.sources.snapshots import load_or_build, write_snapshots
+from lotledger.sources.snapshots import load_or_build, write_snapshot, write_snapshots
 from lotledger.sources.tables import read_table
 
 
@@ -72,17 +72,12 @@ def instalment_status(
 
     Writes ``typed_ledger``, and the faulty rows with their raw cells as ``quarantine``.
     """
-    rows = checkpointed(ledger.newest_statements(read_table(spark, input_dir, "movements")))
-    days = F.when(F.col("status") == "overdue", F.datediff(F.lit(as_of), "due_date"))
-    typed = arrears.type_instalments(rows, as_of).select(
-        *KEY, "row_no", *arrears.INSTALMENT, "status", days.alias("days_overdue")
-    )
-    typed, _ = write_snapshots(
-        output_folder(spark, output_dir),
-        typed_ledger=typed,
-        quarantine=arrears.faulty_instalments(rows),
-    )
-    return typed
+    out = output_folder(spark, output_dir)
+    rows = ledger.newest_statements(read_table(spark, input_dir, "movements"))
+    typed = write_snapshot(arrears.typed_ledger(rows, as_of), f"{out}/typed_ledger")
+    faulty = typed.dropna(subset="raw_cells").withColumnRenamed("status", "reason")
+    write_snapshot(faulty.select(*KEY, "row_no", "raw_cells.*", "reason"), f"{out}/quarantine")
+    return typed.drop("raw_cells")
 
 
 def first_instalments(spark: SparkSession, input_dir: str, *, page_size: int = 100) -> DataFrame:
@@ -110,8 +105,10 @@ def top_debtors(
     period: Period = STORED_PERIOD,
 ) -> DataFrame:
     """List each commune's largest overdue debts, with their address and share of its debt."""
-    largest = arrears.largest_debtors(property_arrears(spark, input_dir, as_of=as_of), n_debtors)
-    roll = inputs.stored_roll(spark, input_dir, ["address", "assessed_total"], period)
+    summary = property_arrears(spark, input_dir, as_of=as_of)
+    largest = checkpointed(arrears.largest_debtors(summary, n_debtors))
+    listed = key_prefilter(largest.select(*KEY))(read_table(spark, input_dir, "roll_snapshots"))
+    roll = standing_rows(listed, ["address", "assessed_total"], period)
     return lookup_by_key(largest, roll.drop(*PERIOD))
 
 

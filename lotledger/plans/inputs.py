@@ -1,7 +1,7 @@
 """The inputs that several jobs start from.
 
-Roll lines, index files and certificates are each accepted as a plain folder of their files,
-named like the table, or else as the landed Parquet table.
+Index files, certificates and the roll's text files are each accepted as a plain folder, named like
+the table, or else as the landed Parquet table.
 """
 
 from collections.abc import Sequence
@@ -24,12 +24,16 @@ from lotledger.sources.snapshots import write_lines
 from lotledger.sources.tables import read_documents, read_table
 
 
+def roll_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The delivered roll lines."""
+    return read_documents(spark, input_dir, "roll_lines")
+
+
 def roll_text_folder(spark: SparkSession, input_dir: str, out: str) -> str:
     """The folder of fixed-width roll files, landing the table's lines under ``out`` if need be."""
     if is_folder(spark, f"{input_dir}/roll_lines"):
         return f"{input_dir}/roll_lines"
-    lines = read_table(spark, input_dir, "roll_lines").select("line_text")
-    return write_lines(lines, f"{out}/landed_lines")
+    return write_lines(roll_lines(spark, input_dir).select("line_text"), f"{out}/landed_lines")
 
 
 def index_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -82,7 +86,7 @@ def delivered_roll(
     spark: SparkSession, input_dir: str, attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
     """The current roll, from the delivered lines."""
-    return current_roll(read_table(spark, input_dir, "roll_lines"), attributes)
+    return current_roll(roll_lines(spark, input_dir), attributes)
 
 
 def stored_roll(

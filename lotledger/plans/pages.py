@@ -34,7 +34,8 @@ def treasury_table_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def option_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Catalogue the choices on all saved search forms in list order, each with its match key."""
     pages = read_documents(spark, input_dir, "menu_pages").select("page_id", "html")
-    return fold_names(extract_options(pages), {"folded_label": "option_label"})
+    options = extract_options(pages).drop("form_field", "value_attribute")
+    return fold_names(options, {"folded_label": "option_label"})
 
 
 def page_layout_health(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def property_report(
     subjects = subjects_of(requests)
     requested_blocks = key_prefilter(subjects.select(*BLOCK))
     evidence = Evidence.read(*inputs.report_documents(spark, input_dir), decode, requested_blocks)
-    parts = ReportParts.build(requested_blocks(roll), evidence.kept(), as_of, rate)
+    parts = ReportParts.build(requested_blocks(roll), evidence, as_of, rate)
     reports, _ = write_snapshots(
         output_folder(spark, output_dir),
         reports=parts.reports_for(subjects),
@@ -127,4 +127,5 @@ def property_dossier(
         property_arrears(spark, input_dir, as_of=as_of),
         inputs.mined_documents(spark, input_dir),
     )
-    return write_snapshot(rows, f"{output_folder(spark, output_dir)}/dossiers", ["commune_code"])
+    path = f"{output_folder(spark, output_dir)}/dossiers"
+    return write_snapshot(rows, path, ["commune_code"], rebalance=True)

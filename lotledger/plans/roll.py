@@ -96,13 +96,13 @@ def national_roll_load(
     Writes ``roll``, the unsound lines as ``quarantine``, and ``file_counts``.
     """
     out = output_folder(spark, output_dir)
-    lines = read_table(spark, input_dir, "roll_lines")
+    lines = inputs.roll_lines(spark, input_dir)
     sound = with_property_key(sound_rows(parse_roll(lines))).select(
         "line_id", "file_name", "property_key", *ROLL_FIELDS
     )
     loaded, quarantined = concurrently(
         spark,
-        lambda: write_snapshot(sound, f"{out}/roll", [*PERIOD, "commune_code"]),
+        lambda: write_snapshot(sound, f"{out}/roll", [*PERIOD, "commune_code"], rebalance=True),
         lambda: write_snapshot(unsound_lines(lines), f"{out}/quarantine"),
     )
     write_snapshot(roll_audit.load_counts(lines, loaded, quarantined), f"{out}/file_counts")
@@ -114,7 +114,7 @@ def roll_line_rejects(
 ) -> DataFrame:
     """List every rule that a roll line breaks. Writes ``findings`` and ``finding_counts``."""
     out = output_folder(spark, output_dir)
-    lines = read_table(spark, input_dir, "roll_lines")
+    lines = inputs.roll_lines(spark, input_dir)
     findings = write_snapshot(roll_audit.line_findings(lines), f"{out}/findings")
     counts = findings.groupBy("file_name", "rule_name").agg(F.count("*").alias("n_lines"))
     write_snapshot(counts, f"{out}/finding_counts")
@@ -134,7 +134,7 @@ def roll_period_reload(
     period and commune.
     """
     out = output_folder(spark, output_dir)
-    lines = read_table(spark, input_dir, "roll_lines")
+    lines = inputs.roll_lines(spark, input_dir)
     delivered = standing_rows(parse_roll(lines), period=period, row_id="line_id")
     set_aside = unsound_lines(lines, other_period=~in_period(period))
     store = PeriodStore(spark, f"{out}/store")
@@ -149,12 +149,12 @@ def roll_period_reload(
 
 def roll_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the roll's rows and its distinct and repeated keys, per commune and nationally."""
-    return roll_audit.commune_key_audit(parse_roll(read_table(spark, input_dir, "roll_lines")))
+    return roll_audit.commune_key_audit(parse_roll(inputs.roll_lines(spark, input_dir)))
 
 
 def roll_duplicate_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """List all lines of every repeated property key, numbered in key order for checking."""
-    roll = with_property_key(parse_roll(read_table(spark, input_dir, "roll_lines")))
+    roll = with_property_key(parse_roll(inputs.roll_lines(spark, input_dir)))
     lines = roll.select("line_id", "property_key", *ROLL_FIELDS)
     return quality.duplicate_rows(lines, "property_key", "line_id").select(
         "line_id", "sort_no", "property_key", F.col("n_rows").alias("n_lines"), *ROLL_FIELDS
@@ -200,7 +200,7 @@ def roll_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = No
     snapshots = read_table(spark, input_dir, "roll_snapshots")
     master = load_or_build(spark, f"{out}/master", lambda: roll_history.starting_master(snapshots))
 
-    lines = read_table(spark, input_dir, "roll_lines")
+    lines = inputs.roll_lines(spark, input_dir)
     files = roll_history.file_fingerprints(lines)
     register = f"{out}/merged_files"
     if current_version(spark, register):
@@ -226,7 +226,7 @@ def roll_changes(
     new_period: Period = DELIVERED_PERIOD,
 ) -> DataFrame:
     """Compare the delivered roll with a stored one: what was added, removed or changed."""
-    lines = parse_roll(read_table(spark, input_dir, "roll_lines"))
+    lines = parse_roll(inputs.roll_lines(spark, input_dir))
     return roll_history.compare_rolls(
         inputs.stored_roll(spark, input_dir, period=old_period),
         standing_rows(lines, period=new_period, row_id="line_id"),

@@ -17,7 +17,7 @@ from lotledger.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, input_dir: str, attributes: Sequence[str] = ()) -> DataFrame:
-    return roll.parse_roll(read_table(spark, input_dir, "roll_lines"), attributes)
+    return roll.parse_roll(inputs.roll_lines(spark, input_dir), attributes)
 
 
 def read_fixed_width(
@@ -30,7 +30,7 @@ def read_fixed_width(
 
 def coerce_integers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the nine numeric fields of every roll line; bad text becomes null."""
-    fields = fixed_width.slice_fields(read_table(spark, input_dir, "roll_lines"), roll.ROLL_LAYOUT)
+    fields = fixed_width.slice_fields(inputs.roll_lines(spark, input_dir), roll.ROLL_LAYOUT)
     typed = quality.coerce_integers(fields, roll.INTEGER_FIELDS)
     return typed.select("line_id", *roll.INTEGER_FIELDS)
 

@@ -1,22 +1,24 @@
-"""A saved page as a tree of elements, nested the way a browser would nest them.
+"""A saved page as its texts and a tree of elements, nested the way a browser would nest them.
 
-Spark's XPath functions need well-formed XML, which saved pages are not.
+Spark's XPath functions need well-formed XML, which saved pages are not. The tree is built from
+the tags alone and refers to the texts by position, so pages made from one template can share it.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html import unescape
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_TOKEN = re.compile(
-    rf"""([^<]++|<(?![a-z!?/]))
-    | <(?:script(?=[\s/>]).*?(?:</script(?=[\s/>])|\Z) | style(?=[\s/>]).*?(?:</style|\Z))[^>]*+>?
-    | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(>?)
-    | <!--(?:-?>|.*?(?:--!?>|\Z))
-    | <[^>]*+>?""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+# Elements whose content is neither markup nor text.
+_OPAQUE = "|".join(
+    rf"(?i:{name})(?=[\s/>]).*?(?:</(?i:{name})(?=[\s/>])|\Z)[^>]*+>?"
+    for name in ("script", "style", "textarea", "template")
 )
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
+_MARKUP = re.compile(rf"(?as)(<(?:{_OPAQUE}|/?[A-Za-z]{_ATTRIBUTES}>?|{_COMMENT}))")
+_TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CELLS = {"td", "th", "caption"}
@@ -25,7 +27,7 @@ _TABLE_PARTS = {"table", "colgroup", "tr"} | _SECTIONS | _CELLS
 _BLOCKS = set("div p ul ol li dl form fieldset section select table hr h1 h2 h3 h4 h5 h6".split())
 # Start tag -> the open elements that it closes, and those at which it stops looking for them.
 _CLOSED_BY_START = {
-    **dict.fromkeys(_BLOCKS, ({"p"}, _TABLE_PARTS)),
+    **dict.fromkeys(_BLOCKS, ({"p"}, _TABLE_PARTS | _BLOCKS)),
     **dict.fromkeys(_CELLS, (_CELLS, {"tr", "table"})),
     **dict.fromkeys(_SECTIONS, (_TABLE_PARTS - {"table"}, {"table"})),
     "tr": ({"tr", "colgroup"} | _CELLS, {"table"} | _SECTIONS),
@@ -43,46 +45,53 @@ _IMPLIED = {
 }
 
 
-class Element:
-    """One element, with its text pieces and child elements in document order."""
+def _decoded(text: str) -> str:
+    # unescape raises on a character number with thousands of digits.
+    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text))
+
 
-    __slots__ = ("tag", "raw_attributes", "content")
+class Element:
+    """One element, with its child elements and the positions of the texts directly inside."""
 
-    def __init__(self, tag: str, raw_attributes: str = ""):
+    def __init__(self, tag: str, raw_attributes: str = "", parent: "Element | None" = None):
         self.tag = tag
-        self.raw_attributes = raw_attributes
-        self.content: list[Element | str] = []
+        self.parent = parent
+        self.positions: list[int] = []
+        self._raw_attributes = raw_attributes
+        self._children: list[Element] = []
+        if parent:
+            parent._children.append(self)
 
     def attribute(self, name: str) -> str | None:
         """The value of the attribute with this lower-case name, if the element has it."""
-        for found, *value in _ATTRIBUTE.findall(self.raw_attributes):
+        for found, *value in _ATTRIBUTE.findall(self._raw_attributes):
             if found.lower() == name:
-                return unescape("".join(value))
+                return _decoded("".join(value))
         return None
 
     def children(self, tag: str) -> list["Element"]:
         """The elements with this tag that lie directly inside."""
-        return [node for node in self.content if not isinstance(node, str) and node.tag == tag]
+        return [child for child in self._children if child.tag == tag]
 
-    def descendants(self, tag: str) -> Iterator["Element"]:
-        """The elements with this tag at any depth, in document order."""
-        return (node for node in self._walk() if not isinstance(node, str) and node.tag == tag)
+    def descendants(self, tag: str | None = None) -> Iterator["Element"]:
+        """The elements inside at any depth, or only those with this tag, in document order."""
+        pending = self._children[::-1]
+        while pending:
+            element = pending.pop()
+            pending += element._children[::-1]
+            if tag in (None, element.tag):
+                yield element
 
-    def own_text(self) -> str:
-        """The text directly inside, without that of child elements."""
-        return "".join([node for node in self.content if isinstance(node, str)])
+    def span(self) -> slice:
+        """The positions of all text inside."""
+        inside = [position for e in (self, *self.descendants()) for position in e.positions]
+        return slice(min(inside), max(inside) + 1) if inside else slice(0)
 
-    def text(self) -> str:
-        """All text inside."""
-        return "".join([node for node in self._walk() if isinstance(node, str)])
 
-    def _walk(self) -> Iterator["Element | str"]:
-        pending = self.content[::-1]
-        while pending:
-            node = pending.pop()
-            yield node
-            if not isinstance(node, str):
-                pending += node.content[::-1]
+def split_markup(html: str | None) -> tuple[tuple[str, ...], list[str]]:
+    """A page's tags, comments and scripts, and the decoded texts before, between and after them."""
+    pieces = _MARKUP.split((html or "").replace("\r\n", "\n").replace("\r", "\n"))
+    return tuple(pieces[1::2]), [_decoded(text) if "&" in text else text for text in pieces[::2]]
 
 
 def _close_before(stack: list[Element], tag: str) -> None:
@@ -94,45 +103,36 @@ def _close_before(stack: list[Element], tag: str) -> None:
             return
 
 
+def _open(stack: list[Element], tag: str, attributes: str) -> None:
+    if tag in _CLOSED_BY_START:
+        _close_before(stack, tag)
+    for implied in _IMPLIED.get((stack[-1].tag, tag), ()):
+        stack.append(Element(implied, parent=stack[-1]))
+    element = Element(tag, attributes, stack[-1])
+    if tag not in _VOID:
+        stack.append(element)
+
+
 def _close(stack: list[Element], tag: str) -> None:
-    if tag in _TABLE_PARTS:
-        boundary = {"table"}
-    else:
-        boundary = _TABLE_PARTS if tag in _BLOCKS else _TABLE_PARTS | _BLOCKS
     for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag == tag:
+        found = stack[depth].tag
+        if found == tag:
             del stack[depth:]
             return
-        if stack[depth].tag in boundary:
+        # An end tag reaches out of neither a table nor, unless it ends a block itself, a block.
+        if found == "table" or found in _BLOCKS and tag not in _BLOCKS and tag not in _TABLE_PARTS:
             return
 
 
-def read_elements(html: str | None) -> dict[Element, Element]:
-    """Every element of the page in document order, each mapped to its parent.
-
-    Comments, scripts and styles are skipped. No markup is too broken to be read.
-    """
+def build_tree(markup: Sequence[str]) -> Element:
+    """The document that the markup describes. No markup is too broken to be read."""
     stack = [Element("")]
-    parents = {}
-    source = (html or "").replace("\r\n", "\n").replace("\r", "\n")
-    for text, is_end, tag, attributes, is_whole in _TOKEN.findall(source):
-        if text:
-            stack[-1].content.append(unescape(text))
-        elif not is_whole:
-            continue
-        elif is_end:
-            if stack[-1].tag == tag:
-                stack.pop()
-            else:
+    for position, piece in enumerate(markup, 1):
+        if found := _TAG.fullmatch(piece):
+            is_end, tag, attributes = found.groups()
+            if is_end:
                 _close(stack, tag.lower())
-        else:
-            tag = tag.lower()
-            if tag in _CLOSED_BY_START:
-                _close_before(stack, tag)
-            for name in (*_IMPLIED.get((stack[-1].tag, tag), ()), tag):
-                element = Element(name, attributes if name == tag else "")
-                parents[element] = stack[-1]
-                stack[-1].content.append(element)
-                if name not in _VOID:
-                    stack.append(element)
-    return parents
+            else:
+                _open(stack, tag.lower(), attributes)
+        stack[-1].positions.append(position)
+    return stack[0]

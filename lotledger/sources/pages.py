@@ -7,27 +7,44 @@ the extraction: select and filter first.
 
 import re
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.functions.text import WHITE_SPACE
-from lotledger.sources.markup import Element, read_elements
+from lotledger.sources.markup import Element, build_tree, split_markup
 
-Page = Mapping[Element, Element]
+# Takes a page's texts and gives its columns; it suits every page with the same markup.
+Reader = Callable[[list[str]], dict]
 
+# A task remembers the readers of this many templates, each of at most this many tags.
+_KEPT_TEMPLATES = 256
+_KEPT_TAGS = 2000
 
-def _read_pages(pages: DataFrame, read: Callable[[Page], dict], schema: str) -> DataFrame:
-    """Replace ``html`` by the columns in ``schema``, which ``read`` finds in each page."""
+
+def _read_pages(pages: DataFrame, locate: Callable[[Element], Reader], schema: str) -> DataFrame:
+    """Replace ``html`` by the columns in ``schema``, which ``locate`` finds in a document.
+
+    A portal's pages differ in their texts far more than in their markup, so the tree is built and
+    searched once per template and not once per page.
+    """
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
 
+    def new_reader(markup: tuple[str, ...]) -> Reader:
+        return locate(build_tree(markup))
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_reader = lru_cache(_KEPT_TEMPLATES)(new_reader)
         for batch in batches:
-            records = [read(read_elements(html.as_py())) for html in batch["html"]]
+            records = [
+                (kept_reader if len(markup) <= _KEPT_TAGS else new_reader)(markup)(texts)
+                for markup, texts in (split_markup(html.as_py()) for html in batch["html"])
+            ]
             found = pa.RecordBatch.from_pylist(records, arrow_schema)
             kept = batch.drop_columns("html")
             names = kept.schema.names + found.schema.names
@@ -36,12 +53,12 @@ def _read_pages(pages: DataFrame, read: Callable[[Page], dict], schema: str) ->
     return pages.mapInArrow(extract, StructType(pages.drop("html").schema.fields + added.fields))
 
 
-def _text(element: Element | None) -> str | None:
-    return None if element is None else element.text().strip(WHITE_SPACE)
+def _text(texts: list[str], span: slice) -> str:
+    return "".join(texts[span]).strip(WHITE_SPACE)
 
 
-def _with_id(page: Page, element_id: str) -> Iterator[Element]:
-    return (e for e in page if e.raw_attributes and e.attribute("id") == element_id)
+def _with_id(document: Element, element_id: str, tag: str | None = None) -> Element | None:
+    return next((e for e in document.descendants(tag) if e.attribute("id") == element_id), None)
 
 
 def _steps(path: str) -> list[tuple[str, int]]:
@@ -60,15 +77,15 @@ def _follow(element: Element, steps: list[tuple[str, int]]) -> Element | None:
     return element
 
 
-def _labelled(page: Page, labels: Mapping[str, str]) -> dict[str, str | None]:
+def _labelled(elements: list[Element], texts: list[str], labels: Mapping[str, str]) -> dict:
+    own_texts = ["".join([texts[at] for at in e.positions]).casefold() for e in elements]
     found = {}
-    for element, parent in page.items():
-        if len(found) == len(labels):
-            break
-        if own_text := element.own_text().casefold():
-            for name, label in labels.items():
-                if label in own_text and name not in found:
-                    found[name] = _text(next(parent.descendants("div"), None))
+    for name, label in labels.items():
+        for element, own_text in zip(elements, own_texts):
+            if label in own_text:
+                value = next(element.parent.descendants("div"), None)
+                found[name] = value and _text(texts, value.span())
+                break
     return found
 
 
@@ -88,15 +105,20 @@ def extract_fields(
     routes = {name: _steps(path) for name, path in (paths or {}).items()}
     wanted = {name: label.casefold() for name, label in (labels or {}).items()}
 
-    def read(page: Page) -> dict:
-        root = next(_with_id(page, root_id), None)
+    def locate(document: Element) -> Reader:
+        root = _with_id(document, root_id)
         if root is None:
-            return {"is_usable": False}
-        placed = {name: _text(_follow(root, steps)) for name, steps in routes.items()}
-        return {"is_usable": True, **placed, **_labelled(page, wanted)}
+            return lambda texts: {"is_usable": False}
+        spans = {name: e.span() for name, steps in routes.items() if (e := _follow(root, steps))}
+        elements = list(document.descendants()) if wanted else []
+        return lambda texts: {
+            "is_usable": True,
+            **{name: _text(texts, span) for name, span in spans.items()},
+            **_labelled(elements, texts, wanted),
+        }
 
     columns = ["is_usable boolean", *(f"`{name}` string" for name in [*routes, *wanted])]
-    return _read_pages(pages, read, ", ".join(columns))
+    return _read_pages(pages, locate, ", ".join(columns))
 
 
 def extract_labelled(pages: DataFrame, root_id: str, labels: Mapping[str, str]) -> DataFrame:
@@ -111,50 +133,66 @@ def extract_table(pages: DataFrame, table_id: str, columns: Mapping[str, int]) -
     names by position from 1. An empty cell keeps its position; a missing one is null.
     """
 
-    def body_row(row_no: int, row: Element) -> dict:
-        cells = row.children("td")
-        texts = {name: _text(cells[at - 1]) for name, at in columns.items() if at <= len(cells)}
-        return {"row_no": row_no, "n_cells": len(cells), **texts}
-
-    def read(page: Page) -> dict:
-        table = next((e for e in _with_id(page, table_id) if e.tag == "table"), None)
-        if table is None:
-            return {"is_usable": False, "body_rows": []}
-        rows = (row for body in table.children("tbody") for row in body.children("tr"))
-        return {"is_usable": True, "body_rows": [body_row(*row) for row in enumerate(rows, 1)]}
+    def spans_of(cells: list[Element]) -> list[slice | None]:
+        return [cells[at - 1].span() if at <= len(cells) else None for at in columns.values()]
+
+    def locate(document: Element) -> Reader:
+        table = _with_id(document, table_id, "table")
+        bodies = table.children("tbody") if table else []
+        rows = [row.children("td") for body in bodies for row in body.children("tr")]
+        layout = [(row_no, len(cells), spans_of(cells)) for row_no, cells in enumerate(rows, 1)]
+        is_usable = table is not None
+        return lambda texts: {
+            "is_usable": is_usable,
+            "body_rows": [
+                (row_no, n_cells, *[span and _text(texts, span) for span in spans])
+                for row_no, n_cells, spans in layout
+            ],
+        }
 
     fields = ", ".join(["row_no bigint", "n_cells int", *(f"`{name}` string" for name in columns)])
-    return _read_pages(pages, read, f"is_usable boolean, body_rows array<struct<{fields}>>")
+    return _read_pages(pages, locate, f"is_usable boolean, body_rows array<struct<{fields}>>")
 
 
-def _choices(menu: Element) -> Iterator[tuple[str | None, str]]:
-    """The value and label of each entry of a ``select`` or of a list of suggestions."""
-    if menu.tag == "ul":
-        yield from ((None, _text(item)) for item in menu.descendants("li"))
-        return
-    for option in menu.descendants("option"):
-        text, value = _text(option), option.attribute("value")
-        yield text if value is None else value, option.attribute("label") or text
-
-
-def _options(page: Page) -> Iterator[tuple]:
+def _locate_options(document: Element) -> Reader:
     menus = (
         element
-        for element in page
+        for element in document.descendants()
         if element.tag == "select" or element.tag == "ul" and element.attribute("role") == "listbox"
     )
+    entries = []
     for list_no, menu in enumerate(menus, 1):
-        menu_id = menu.attribute("id")
-        name = menu.attribute("name") if menu_id is None else menu_id
-        for option_no, (value, label) in enumerate(_choices(menu), 1):
-            yield list_no, option_no, name, value, label
+        is_select = menu.tag == "select"
+        of_list = (list_no, is_select, menu.attribute("id"), menu.attribute("name"))
+        for option_no, item in enumerate(menu.descendants("option" if is_select else "li"), 1):
+            facts = (*of_list, option_no, item.attribute("value"), item.attribute("label"))
+            entries.append((facts, item.span()))
+    return lambda texts: {"entries": [(*facts, _text(texts, span)) for facts, span in entries]}
 
 
 def extract_options(pages: DataFrame) -> DataFrame:
-    """One row per entry of each ``select`` and each ``ul`` with role ``listbox``, in list order."""
+    """One row per entry of each ``select`` and each ``ul`` with role ``listbox``, in list order.
+
+    An option's text stands in for a value or label that it lacks. ``form_field`` and
+    ``value_attribute`` are the select's name and the option's value just as they are written.
+    """
     schema = (
-        "options array<struct<list_no int, option_no int, list_name string, "
-        "option_value string, option_label string>>"
+        "entries array<struct<list_no int, is_select boolean, id string, name string, "
+        "option_no int, value string, label string, text string>>"
+    )
+    entries = _read_pages(pages, _locate_options, schema).withColumn("entry", F.explode("entries"))
+
+    def if_select(value: Column) -> Column:
+        return F.when(F.col("entry.is_select"), value)
+
+    written_label = if_select(F.nullif("entry.label", F.lit("")))
+    return entries.select(
+        *pages.drop("html").columns,
+        "entry.list_no",
+        "entry.option_no",
+        F.coalesce("entry.id", "entry.name").alias("list_name"),
+        if_select(F.coalesce("entry.value", "entry.text")).alias("option_value"),
+        F.coalesce(written_label, "entry.text").alias("option_label"),
+        if_select(F.col("entry.name")).alias("form_field"),
+        if_select(F.col("entry.value")).alias("value_attribute"),
     )
-    listed = _read_pages(pages, lambda page: {"options": list(_options(page))}, schema)
-    return listed.select("*", F.inline("options")).drop("options")

@@ -11,9 +11,8 @@ from lotledger.functions.logic import evaluated_once, first_that_applies
 # Maps a column of file bytes to an array of page texts, null where it cannot read the file.
 Decoder = Callable[[Column], Column]
 
-_STRING_BODY = r"(?:[^\\)]++|\\.)*+"
-_STREAM = rf"(?s)>>\s*+stream\r?\n((?:\({_STRING_BODY}\)|[^(e]++|e(?!ndstream))*+)endstream"
-_SHOWN_STRING = rf"(?s)\(({_STRING_BODY})\)\s*+Tj"
+_STREAM_START = r"stream(?<!endstream)\r?\n"
+_SHOWN_STRING = r"(?s)\(((?:[^\\)]++|\\.)*+)\)\s*+Tj"
 _ENCODED_STREAM = r"/Filter[^()]*?>>\s*+stream\r?\n"
 # Spark decodes Latin-1 but not Windows-1252, and the two differ only in these bytes.
 _WINDOWS_BYTES = bytes(b for b in range(0x80, 0xA0) if bytes([b]).decode("cp1252", "ignore"))
@@ -33,12 +32,16 @@ def plain_pdf_pages(content: Column) -> Column:
 
     def page_text(stream: Column) -> Column:
         lines = F.regexp_extract_all(stream, F.lit(_SHOWN_STRING), 1)
-        text = F.regexp_replace(F.array_join(F.array_append(lines, ""), "\n"), r"\\([\\()])", "$1")
-        return F.translate(text, _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252"))
+        return F.regexp_replace(F.array_join(F.array_append(lines, ""), "\n"), r"\\([\\()])", "$1")
+
+    def as_windows_text(text: Column) -> Column:
+        letters = (_WINDOWS_BYTES.decode(encoding) for encoding in ("latin-1", "cp1252"))
+        return F.when(text.rlike(r"[\x80-\x9f]"), F.translate(text, *letters)).otherwise(text)
 
     source = F.decode(content, "ISO-8859-1")
-    pages = F.transform(F.regexp_extract_all(source, F.lit(_STREAM), 1), page_text)
-    return F.when(~source.rlike(_ENCODED_STREAM), pages)
+    streams = F.filter(F.split(source, _STREAM_START), lambda _, index: index > 0)
+    is_encoded = F.contains(content, F.lit(b"/Filter")) & source.rlike(_ENCODED_STREAM)
+    return F.when(~is_encoded, F.transform(F.transform(streams, page_text), as_windows_text))
 
 
 def python_decoder(decode: Callable[[bytes], list[str]]) -> Decoder:

@@ -40,14 +40,17 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> s
     return folder
 
 
-def write_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows as the table's next Parquet version and return them as read back."""
+def write_snapshot(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False
+) -> DataFrame:
+    """Write the rows as the table's next Parquet version and return them as read back.
+
+    Use ``rebalance`` for many partitions: its shuffle gives each few files, yet splits a huge one
+    over many tasks.
+    """
     spark = rows.sparkSession
-    writer = rows.write
-    if partition_by:
-        # Rebalancing gives each folder few files, yet splits a huge one over many tasks.
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    folder = publish(spark, path, writer.parquet)
+    arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
+    folder = publish(spark, path, arranged.write.partitionBy(*partition_by).parquet)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

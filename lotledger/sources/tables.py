@@ -2,6 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.sources.folders import content_size
+
+# Less stored text than this is not worth a task of its own.
+MIN_TASK_BYTES = 64 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 KEY_SCHEMA = "commune_code bigint, block bigint, lot bigint"
 ROLL_SCHEMA = (
     f"{KEY_SCHEMA}, tax_year int, semester int, refuse_flag string, address string, "
@@ -51,13 +57,14 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a landed table of pages or files, spread over all cores.
+    """Read a landed table of lines, pages or files for parsing, spread over the cores.
 
-    Markup compresses so well that a table too small to be split can still be slow to parse. One
-    that already gives every core a split, as any large one does, is not shuffled.
+    Such text compresses so well that a table of a few row groups can still be slow to parse. One
+    that keeps half of the cores busy as it is, as any large one does, is not shuffled.
     """
     documents = read_table(spark, input_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
+    n_files, n_bytes = content_size(spark, table_path(input_dir, name))
+    useful_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
+    if 2 * max(n_files, n_bytes // _ROW_GROUP_BYTES) >= useful_tasks:
         return documents
-    return documents.repartition(cores, documents.columns[0])
+    return documents.repartition(useful_tasks, documents.columns[0])

@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.sources.folders import content_size, is_folder
 from lotledger.sources.snapshots import current_version, publish
-from lotledger.sources.tables import SCHEMAS, read_table, table_path
+from lotledger.sources.tables import MIN_TASK_BYTES, SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
-# Below this size a delivery file is not worth a task of its own.
-_MIN_FILE_BYTES = 256 * 1024
 
 
 def _cut_into_deliveries(table: DataFrame, n_bytes: int, n_batches: int, path: str) -> str:
     spark = table.sparkSession
-    per_batch = math.ceil(n_bytes / n_batches / _MIN_FILE_BYTES)
+    per_batch = math.ceil(n_bytes / n_batches / MIN_TASK_BYTES)
     n_files = n_batches * min(per_batch, spark.sparkContext.defaultParallelism)
     return publish(spark, path, table.repartition(n_files).write.parquet)
 

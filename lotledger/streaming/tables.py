@@ -79,7 +79,7 @@ class TotalsTable(BatchTable):
         super().__init__(spark, path, schema, self._summed)
 
     def follow(self, source: BatchTable, touched: DataFrame, add_up: Merge, batch_id: int) -> None:
-        """Withdraw the old sums of the source's touched rows, and add their sums after the batch."""
+        """Withdraw the old sums of the source's touched rows, and add their new ones."""
         before, after = (add_up(source.read(last, touched)) for last in (batch_id - 1, batch_id))
         withdrawn = before.withColumns({name: -F.col(name) for name in self._measures})
         self.add(after.unionByName(withdrawn), batch_id)

@@ -48,6 +48,9 @@ PLACES = [
     *[("del sur", "valle"), ("sur", "ñuble"), ("norte", "valle"), (" central ", "los")],
     *[("central", "L_S"), (NBSP, "valle"), ("central", None), (None, "")],
 ]
+MENU_NAMES = ["id=comunaSeleccionada name=c", "id='comunas'", "name=semestreCertifAnt", ""]
+# Only the first semester is on offer here: the second has no value attribute.
+HALF_OFFERED = "<select id=s name=semestreCertifAnt><option value=1>Primero<option>2</select>"
 
 
 class _Maker:
@@ -144,11 +147,11 @@ class _Maker:
         def option() -> str:
             value = self.any("", ' value=""', " value=1", ' VALUE="2"', ' value=" 1"')
             label = self.any("", "", "", ' label=""', ' label="VALLE [12]"')
-            text = self.any("&#209;uble", " VALLE ", "NUBLE [999]", "OTRA  [5]", "X [1234567890]", "")
+            text = self.any("&#209;uble", " VALLE ", "NUBLE [999]", "O  [5]", "X [1234567890]", "")
             return f"<option{value}{label}>{text}{self.any('', '</OPTION>')}"
 
         def menu() -> str:
-            name = self.any("id=comunaSeleccionada name=c", "id='comunas'", "name=semestreCertifAnt", "")
+            name = self.any(*MENU_NAMES)
             return f"<select {name}>{''.join(self.some(option, 4))}</select>"
 
         lists = "<ul><li>Inicio</ul><ul role=listbox><li><b>VA</b>LLE<li> Ñuble</ul>"
@@ -160,8 +163,10 @@ class _Maker:
         }
 
     def certificate_text(self) -> str:
-        amount = self.any(*[f"{self.random.randint(1, 30)}.000"] * 9, "1.234,56", "0", ".", "9" * 20)
-        text = builders.statement(self.any(2019, 2021, 2024, 2024, 2025, 2026), self.any(1, 2), amount)
+        usual = f"{self.random.randint(1, 30)}.000"
+        amount = self.any(*[usual] * 9, "1.234,56", "0", ".", "9" * 20)
+        year = self.any(2019, 2021, 2024, 2024, 2025, 2026)
+        text = builders.statement(year, self.any(1, 2), amount)
         spoilt = [text.lower(), text.replace(":$", ": $"), text.replace(" :$ ", f"\n:${NBSP}"), ""]
         opening = self.any("", "Copia \\ (sin valor) endstream “€”\n" * 3)
         return opening + self.any(*[text] * 9, *spoilt) + self.any("", "\n" + builders.statement())
@@ -172,20 +177,22 @@ class _Maker:
         path = builders.certificate_path(**self.key(), name=name + ending)
         lines = self.certificate_text().split("\n")
         content = builders.pdf(lines[:1], *self.any([], [[]]), lines[1:])
-        strays = [path.replace("lot=", "lot=00"), path.replace("block=", "b"), path.replace("ado", "")]
+        slips = {"lot=": "lot=00", "block=": "b", "ado": ""}
+        strays = [path.replace(*slip) for slip in slips.items()]
+        spoilt = [builders.pdf([]), content[:-7], content[1:], b""]
         return {
             "file_path": self.any(*[path] * 9, *strays),
             "modified_at": self.any(*TIMES),
-            "file_bytes": self.any(*[content] * 12, builders.pdf([]), content[:-7], content[1:], b""),
+            "file_bytes": self.any(*[content] * 12, *spoilt),
         }
 
     def document(self, number: int) -> list[dict]:
-        text, owner = self.certificate_text(), self.key()
+        text, document = self.certificate_text(), {**self.key(), "file_name": f"{number}.pdf"}
         text = self.any(*[text] * 12, unicodedata.normalize("NFD", text))
         cuts = sorted(self.some(lambda: self.random.randint(0, len(text)), 4))
         step = self.any(1, 4, 700)
         return [
-            {**owner, "file_name": f"{number}.pdf", "page_no": n * step, "page_text": text[a:b] or None}
+            {**document, "page_no": n * step, "page_text": text[a:b] or None}
             for n, (a, b) in enumerate(pairwise([0, *cuts, len(text)]), 1)
         ]
 
@@ -193,7 +200,8 @@ class _Maker:
         capture = {**self.key(), "captured_at": self.any(*TIMES)}
         step, length = self.any(1, 1, 500), self.any(1, 3, 12, 12, 25, 25, 130)
         names = ["due_text", "currency", "balance_text"]
-        return [{**capture, "row_no": n * step, **dict(zip(names, self.cells()))} for n in range(length)]
+        rows = [dict(zip(names, self.cells())) for _ in range(length)]
+        return [{**capture, "row_no": n * step, **row} for n, row in enumerate(rows)]
 
     def index_file(self, number: int) -> dict:
         def member() -> str:
@@ -205,8 +213,8 @@ class _Maker:
                 "use_code": "H",
             }
             name = self.any("1-1-5", "1-1-5", "<NA>-02-5", "7-8", "1-2-3-4", "NaN")
-            value = json.dumps(self.any(*[record] * 8, None, 5, "x", {}), ensure_ascii=self.any(0, 1))
-            return f'"{name}": {value}'
+            value = self.any(*[record] * 8, None, 5, "x", {})
+            return f'"{name}": {json.dumps(value, ensure_ascii=self.any(False, True))}'
 
         def document() -> str:
             text = "{" + ", ".join(self.some(member, 3)) + "}"
@@ -225,7 +233,7 @@ class _Maker:
 def _chain_of_blocks(length: int) -> list[dict]:
     """Blocks that each touch only the next, whose lots each took over the next one's address."""
     rows = [
-        {**builders.key(lot, block, 42), "semester": semester, "address": f"TRAMO {street} {number}"}
+        {**builders.key(lot, block, 42), "semester": semester, "address": f"VIA {street} {number}"}
         for block in range(length)
         for lot, semester, street, number in (
             (1, 2, block, 1),
@@ -243,14 +251,15 @@ def awkward_rows() -> dict[str, list[dict]]:
     files = {file["file_path"]: file for file in (make.certificate_file() for _ in range(250))}
     captures = {str(list(c[0].values())[:4]): c for c in (make.capture() for _ in range(120))}
     details = [{**make.key(), **make.detail_strings()} for _ in range(250)]
-    details += [{**builders.key(1, block, 42), "market_m2_text": f"{block + 1}"} for block in (0, 6)]
+    details += [{**builders.key(1, n, 42), "market_m2_text": f"{n + 1}"} for n in (0, 6)]
+    half_offered = {"page_id": -1, "fetched_at": at(), "chosen": "2022", "html": HALF_OFFERED}
     return {
         "communes": [{"ord": n, **dict(zip(place_columns, c))} for n, c in enumerate(COMMUNES)],
         "roll_lines": builders.line_rows(*make.redelivered([make.roll_line() for _ in range(220)])),
         "roll_snapshots": [make.snapshot(n) for n in range(700)] + _chain_of_blocks(11),
         "index_files": [make.index_file(n) for n in range(60)],
         "report_requests": make.redelivered([make.request(n) for n in range(300)]),
-        "menu_pages": [make.menu_page(n) for n in range(40)],
+        "menu_pages": [make.menu_page(n) for n in range(40)] + [half_offered],
         "detail_pages": [
             make.page(n, builders.detail_page(address=make.address(), **make.detail_strings()))
             for n in range(120)
@@ -258,7 +267,8 @@ def awkward_rows() -> dict[str, list[dict]]:
         "treasury_pages": [make.page(n, make.treasury_html()) for n in range(100)],
         "certificate_files": list(files.values()),
         "property_details": [
-            {"detail_id": n, "captured_at": make.any(*TIMES), **row} for n, row in enumerate(details)
+            {"detail_id": n, "captured_at": make.any(*TIMES), **row}
+            for n, row in enumerate(details)
         ],
         "movements": make.redelivered([row for rows in captures.values() for row in rows]),
         "certificate_pages": make.redelivered([p for n in range(300) for p in make.document(n)]),

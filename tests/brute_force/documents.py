@@ -47,8 +47,8 @@ def pages_of_all_files(tables):
         pages = _pages(file["file_bytes"])
         numbered = [(0, None)] if pages is None else enumerate(pages, 1)
         for page_no, text in numbered:
-            failure = None if page_no else "damaged"
-            yield {**pick(file, "file_path"), "page_no": page_no, "page_text": text, "failure": failure}
+            page = {"file_path": file["file_path"], "page_no": page_no, "page_text": text}
+            yield {**page, "failure": None if page_no else "damaged"}
 
 
 def _pdfs(tables):
@@ -95,15 +95,15 @@ def newest_certificates(tables):
 
 
 def offered_grid(tables):
-    semesters = (seen for seen in sightings(tables) if seen["list_name"] == "semestreCertifAnt")
-    offered = {(integer(seen["chosen"]), seen["option_value"]) for seen in semesters}
+    semesters = (seen for seen in sightings(tables) if seen["form_field"] == "semestreCertifAnt")
+    offered = {(integer(seen["chosen"]), seen["value_attribute"]) for seen in semesters}
     for lot, year, semester in product(tables.rows(CURRENT_ROLL), range(2020, 2026), (1, 2)):
         is_offered = (year, str(semester)) in offered
         yield {**pick(lot, *KEY), "tax_year": year, "semester": semester, "is_offered": is_offered}
 
 
 def fetch_plan(tables):
-    held = grouped((file for file in _pdfs(tables).values() if not file["is_damaged"]), KEY + PERIOD)
+    held = grouped((f for f in _pdfs(tables).values() if not f["is_damaged"]), KEY + PERIOD)
     for cell in offered_grid(tables):
         missing = "to_fetch" if cell.pop("is_offered") else "not_offered"
         yield {**cell, "status": "held" if values(cell, KEY + PERIOD) in held else missing}

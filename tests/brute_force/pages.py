@@ -95,7 +95,7 @@ def read_statements(tables):
         rows = [] if table is None else [row.findall("td") for row in table.findall("tbody/tr")]
         page["is_usable"] = table is not None
         page["body_rows"] = [
-            {"row_no": n, "n_cells": len(row), **pick(dict(zip(CELLS, map(_text, row[4:]))), *CELLS)}
+            {"row_no": n, "n_cells": len(row)} | pick(dict(zip(CELLS, map(_text, row[4:]))), *CELLS)
             for n, row in enumerate(rows, 1)
         ]
     return pages
@@ -125,8 +125,9 @@ def treasury_rows(tables):
 
 def options(tables):
     for page in tables.rows("menu_pages"):
-        elements = _Tree(page["html"]).root.iter()
-        menus = [e for e in elements if e.tag == "select" or (e.tag, e.get("role")) == ("ul", "listbox")]
+        root = _Tree(page["html"]).root
+        suggestions = root.findall(".//ul[@role='listbox']")
+        menus = [e for e in root.iter() if e.tag == "select" or e in suggestions]
         for list_no, menu in enumerate(menus, 1):
             is_select = menu.tag == "select"
             for option_no, item in enumerate(menu.iter("option" if is_select else "li"), 1):
@@ -137,11 +138,15 @@ def options(tables):
                     "list_name": menu.get("id", menu.get("name")),
                     "option_value": item.get("value", _text(item)) if is_select else None,
                     "option_label": is_select and item.get("label") or _text(item),
+                    "form_field": menu.get("name") if is_select else None,
+                    "value_attribute": item.get("value") if is_select else None,
                 }
 
 
 def catalogue(tables):
-    return [{**option, "folded_label": fold(option["option_label"])} for option in options(tables)]
+    for option in options(tables):
+        del option["form_field"], option["value_attribute"]
+        yield {**option, "folded_label": fold(option["option_label"])}
 
 
 def sightings(tables):
@@ -204,7 +209,8 @@ def service_times(tables):
             [
                 page["fetched_at"]
                 for page in pages[(request["request_id"],)]
-                if page["is_usable"] and asked <= page["fetched_at"] <= asked + timedelta(minutes=30)
+                if page["is_usable"]
+                and asked <= page["fetched_at"] <= asked + timedelta(minutes=30)
             ]
             for pages in portals
         )

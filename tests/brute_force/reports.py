@@ -152,9 +152,10 @@ def stale_reports(tables):
     asked = {row["request_id"]: row["requested_at"] for row in tables.rows("report_requests")}
     others = grouped((lot for lot in neighbours(tables) if not lot["is_subject"]), ["request_id"])
     for subject in _subjects(tables):
+        on_block = others[(subject["request_id"],)]
         flags = {
             "new_detail": values(subject) in details,
-            "new_neighbour": any(values(lot) in details for lot in others[(subject["request_id"],)]),
+            "new_neighbour": any(values(lot) in details for lot in on_block),
             "new_statement": values(subject) in treasury,
             "new_certificate": values(subject) in files,
         }

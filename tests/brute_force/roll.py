@@ -39,8 +39,8 @@ def _typed(value, bits):
 
 def index_entries(tables):
     for file in tables.rows("index_files"):
-        text = file["json_text"]
-        documents = filter(trim, text.split("\n")) if file["file_name"].endswith(".jsonl") else [text]
+        text, by_line = file["json_text"], file["file_name"].endswith(".jsonl")
+        documents = filter(trim, text.split("\n")) if by_line else [text]
         members = [member for document in documents for member in _members(document)]
         for entry_no, (key, value) in enumerate(members, 1):
             record = dict(value) if isinstance(value, tuple) else {}

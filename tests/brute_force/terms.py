@@ -18,7 +18,8 @@ def trim(text):
 
 
 def fold(text):
-    return "".join(c for c in unicodedata.normalize("NFD", text) if not 0x300 <= ord(c) <= 0x36F).upper()
+    decomposed = unicodedata.normalize("NFD", text)
+    return "".join(c for c in decomposed if not 0x300 <= ord(c) <= 0x36F).upper()
 
 
 def form(text):

@@ -57,7 +57,8 @@ def detail_page(**fields: str | None) -> str:
         f"<div><div></div><hr><div></div><div></div>{amount('roll_id')}"
         f"<div>{fields.get('address') or ''}</div>"
         f"<div><div>URBANA</div>{amount('revaluation')}{element('div', 'land_use')}</div></div>"
-        f"<div><div></div>{amount('total_text')}{amount('taxable_text')}{amount('exempt_text')}</div>"
+        f"<div><div></div>{amount('total_text')}"
+        f"{amount('taxable_text')}{amount('exempt_text')}</div>"
         f"<div>{labelled}</div></DIV></body></html>"
     )
 
@@ -88,7 +89,8 @@ def pdf(*pages: list[str]) -> bytes:
         escaped = "".join(f"\\{c}" if c in "\\()" else c for c in line)
         return f"({escaped}) Tj T*\n"
 
-    streams = (f"<< /Length 0 >>\nstream\nBT\n{''.join(map(shown, p))}ET\nendstream\n" for p in pages)
+    contents = ("".join(map(shown, lines)) for lines in pages)
+    streams = (f"<< /Length 0 >>\nstream\nBT\n{content}ET\nendstream\n" for content in contents)
     return f"%PDF-1.4\n{''.join(streams)}%%EOF\n".encode("cp1252")
 
 

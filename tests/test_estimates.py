@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from lotledger.models import appraisal
+from lotledger.models.segments import PROFILE
 from lotledger.plans import estimates, tax_base
 from lotledger.plans import terms_sql as sql
 from lotledger.sources.snapshots import read_snapshot
 from tests.awkward import awkward_rows
 from tests.brute_force.terms import grouped, values
-from tests.support import Tables, assert_same_rows, rows_of
+from tests.support import Tables, assert_same_rows, rows_of, tuples
 
 MODELS = {
     estimates.mass_appraisal_model: "predicted_total",
@@ -74,7 +75,7 @@ def test_appraisal_beats_a_constant_and_scores_new_lots(spark, sample, tmp_path)
 
 
 def test_market_estimates_beat_one_national_ratio(spark, sample):
-    fiscal = sample.arrow(f"SELECT {sql.KEY}, fiscal_m2::DOUBLE AS fiscal FROM {sql.LATEST_DETAILS}")
+    fiscal = sample.arrow(f"SELECT {sql.KEY}, fiscal_m2::DOUBLE fiscal FROM {sql.LATEST_DETAILS}")
     lots = run_model(spark, estimates.market_value_model, sample).merge(fiscal.to_pandas()).dropna()
     baseline = lots.fiscal * (lots.observed_market.astype(float) / lots.fiscal).median()
     error = log_error(lots.predicted_market, lots.observed_market).median()
@@ -98,11 +99,11 @@ def test_a_forecast_beats_carrying_the_last_amount(spark, sample):
 
 def test_segments_hold_similar_blocks(spark, sample, tmp_path):
     blocks = run_model(spark, estimates.block_segments, sample, tmp_path)
-    features = blocks[["mean_log_total", "home_share", "rural_share"]].assign(n=np.log(blocks.n_lots))
+    features = blocks[PROFILE].assign(n_lots=np.log(blocks.n_lots))
     scaled = (features - features.mean()) / features.std()
     within = scaled - scaled.groupby(blocks.segment).transform("mean")
     assert (within**2).sum().sum() <= 0.35 * (scaled**2).sum().sum()
-    sizes = dict(read_snapshot(spark, f"{tmp_path}/segments").select("segment", "n_blocks").collect())
+    sizes = dict(tuples(read_snapshot(spark, f"{tmp_path}/segments"), "segment", "n_blocks"))
     assert sizes == blocks.segment.value_counts().to_dict()
     assert set(sizes) == set(range(8))
 
@@ -148,8 +149,8 @@ def test_later_instalments_do_not_inform_a_risk(spark, awkward, tmp_path):
 
 
 def test_the_target_period_does_not_inform_a_forecast(spark, awkward, tmp_path):
-    later = awkward.query(f"SELECT file_name FROM {sql.MINED_DOCUMENTS} WHERE tax_year >= 2025")
-    pages = [p for p in awkward.rows("certificate_pages") if {"file_name": p["file_name"]} not in later]
+    later = f"SELECT file_name FROM {sql.MINED_DOCUMENTS} WHERE tax_year >= 2025"
+    pages = awkward.query(f"FROM certificate_pages WHERE file_name NOT IN ({later})")
     job = estimates.assessment_forecast
     blind = run_model(spark, job, Tables.write(tmp_path, certificate_pages=pages))
     assert np.allclose(blind.forecast_amount, run_model(spark, job, awkward).forecast_amount)
@@ -192,8 +193,9 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, tables):
 
 
 def test_a_sample_has_each_stratum_in_proportion_and_no_bias(spark, tables):
-    strata = grouped(tables.query(f"FROM {sql.CURRENT_ROLL} ORDER BY block, lot"), ["commune_code", "use_code"])
-    drawn = grouped(rows_of(tax_base.portal_check_sample(spark, tables.folder)), ["commune_code", "use_code"])
+    by_stratum = ["commune_code", "use_code"]
+    strata = grouped(tables.query(f"FROM {sql.CURRENT_ROLL} ORDER BY block, lot"), by_stratum)
+    drawn = grouped(rows_of(tax_base.portal_check_sample(spark, tables.folder)), by_stratum)
     assert drawn.keys() == strata.keys()
     offsets = []
     for stratum, lots in strata.items():

@@ -39,7 +39,8 @@ def traced(spark, tmp_path_factory):
     lines = line_rows(roll_line(7, address="SUR 5", total=50))
     tables = Tables.write(folder, roll_snapshots=stored, roll_lines=lines)
     lineage = lot_lineage(spark, tables.folder, f"{folder}/out")
-    return {row.lot: row for row in lineage.collect()}, read_snapshot(spark, f"{folder}/out/history")
+    history = read_snapshot(spark, f"{folder}/out/history")
+    return {row.lot: row for row in lineage.collect()}, history
 
 
 def test_changes_of_key_are_told_apart(traced):
@@ -65,9 +66,12 @@ def test_changes_of_key_are_told_apart(traced):
 def test_history_continues_through_ancestors(traced, lot, totals, n_inherited):
     _, history = traced
     rows = tuples(history.where(history.lot == lot))
-    assert [row[-2:] for row in rows] == [(total, n < n_inherited) for n, total in enumerate(totals)]
+    expected = [(total, n < n_inherited) for n, total in enumerate(totals)]
+    assert [row[-2:] for row in rows] == expected
 
 
 def test_every_property_has_one_row(spark, awkward):
-    keys = awkward.query(f"SELECT {KEY} FROM {STANDING_ROWS} UNION SELECT {KEY} FROM {CURRENT_ROLL}")
+    keys = awkward.query(
+        f"SELECT {KEY} FROM {STANDING_ROWS} UNION SELECT {KEY} FROM {CURRENT_ROLL}"
+    )
     assert_same_rows(rows_of(lot_lineage(spark, awkward.folder).select(*keys[0])), keys)

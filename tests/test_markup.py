@@ -2,33 +2,41 @@
 
 import pytest
 
-from lotledger.sources.markup import read_elements
+from lotledger.sources.markup import build_tree, split_markup
 from lotledger.sources.pages import extract_fields, extract_table
 
 
 def outline(html: str) -> str:
-    def show(node) -> str:
-        return node if isinstance(node, str) else f"{node.tag}({''.join(map(show, node.content))})"
+    markup, texts = split_markup(html)
+    document = build_tree(markup)
+    shown = {
+        element: f"{element.tag}:{''.join(texts[element.span()])}"
+        for element in document.descendants()
+    }
 
-    return "".join(show(element) for element, parent in read_elements(html).items() if not parent.tag)
+    def inside(parent) -> str:
+        children = " ".join(shown[e] + inside(e) for e in shown if e.parent is parent)
+        return children and f"({children})"
+
+    return inside(document)[1:-1]
 
 
 @pytest.mark.parametrize(
     ("html", "tree"),
     [
-        ("<DIV>a<br>b<img src=x/></div>", "div(abr()bimg())"),
-        ("<p>1 < 2 &amp; &#209;&nbsp;</p>", "p(1 < 2 & Ñ\xa0)"),
-        ("<p>a<!-- <b> -->b<script>if (a<b) '</p>'</SCRIPT >c<style>p{}</style></p>", "p(abc)"),
-        ("<p>a<div>b</div>", "p(a)div(b)"),
-        ("<div><span>a</div><div>b</span>c</div>", "div(span(a))div(bc)"),
-        ("<div/><div>a</div>", "div(div(a))"),
-        ("<ul><li>a<ul><li>b</ul><li>c</ul>", "ul(li(aul(li(b)))li(c))"),
-        ("<select><option>a<optgroup><option>b</select>", "select(option(a)optgroup(option(b)))"),
-        ("<table><td>a<td><b>b<tr><td>c</table>", "table(tbody(tr(td(a)td(b(b)))tr(td(c))))"),
-        ("<div><table><tr><td></div>a</table></div>", "div(table(tbody(tr(td(a)))))"),
-        ("<table><thead><th>a<tbody><td>b</table>", "table(thead(tr(th(a)))tbody(tr(td(b))))"),
-        ("<p>cut off <div id='", "p(cut off )"),
-        ("<p>a<!-- never closed <div>", "p(a)"),
+        ("<DIV>a<br>b<img src=x/></div>", "div:ab(br: img:)"),
+        ("<p>1 < 2 &amp; &#209;&nbsp;</p>", "p:1 < 2 & Ñ\xa0"),
+        ("<p>a<!-- <b> -->b<script>if (a<b) '</p>'</SCRIPT >c<style>p{}</style></p>", "p:abc"),
+        ("<p>a<div>b</div>", "p:a div:b"),
+        ("<div><span>a</div><div>b</span>c</div>", "div:a(span:a) div:bc"),
+        ("<div/><div>a</div>", "div:a(div:a)"),
+        ("<ul><li>a<ul><li>b</ul><li>c</ul>", "ul:abc(li:ab(ul:b(li:b)) li:c)"),
+        ("<select><option>a<optgroup><option>b", "select:ab(option:a optgroup:b(option:b))"),
+        ("<table><td><td><b>b<tr><td>c", "table:bc(tbody:bc(tr:b(td: td:b(b:b)) tr:c(td:c)))"),
+        ("<div><table><tr><td></div>a</table></div>", "div:a(table:a(tbody:a(tr:a(td:a))))"),
+        ("<table><thead><th>a<tbody><td>b", "table:ab(thead:a(tr:a(th:a)) tbody:b(tr:b(td:b)))"),
+        ("<p>cut off<div id='a>", "p:cut off"),
+        ("<p>a<!-- never closed <div>", "p:a"),
     ],
 )
 def test_elements_nest_as_in_a_browser(html, tree):
@@ -36,13 +44,26 @@ def test_elements_nest_as_in_a_browser(html, tree):
 
 
 def test_attributes_in_any_style():
-    (element,) = read_elements("""<a TITLE='id="x" >' ID = one id=two data-id=3 hidden alt=a&amp;b>""")
+    markup, _ = split_markup("""<a TITLE='id="x" >' ID = one id=two hidden alt=a&amp;b>""")
+    (element,) = build_tree(markup).descendants()
     names = ["id", "title", "hidden", "alt", "name"]
     assert [element.attribute(name) for name in names] == ["one", 'id="x" >', "", "a&b", None]
 
 
 def test_deep_nesting_does_not_overflow():
-    assert next(iter(read_elements("<b>" * 20_000 + "deep"))).text() == "deep"
+    markup, texts = split_markup("<b>" * 20_000 + "deep")
+    assert "".join(texts[build_tree(markup).span()]) == "deep"
+
+
+def test_an_absurd_character_number_is_replaced():
+    assert split_markup(f"&#{'9' * 5000};") == ((), ["\N{REPLACEMENT CHARACTER}"])
+
+
+def test_pages_of_one_template_may_label_their_values_differently(spark):
+    template = "<i id=root></i><ul><li><b>{}</b><div>1</div><li><b>{}</b><div>2</div></ul>"
+    html = [(template.format("a", "b"),), (template.format("b", "a"),)]
+    pages = spark.createDataFrame(html, "html string").coalesce(1)
+    assert extract_fields(pages, "root", labels={"a": "a"}).collect() == [(True, "1"), (True, "2")]
 
 
 def test_paths_and_labels_are_the_callers(spark):

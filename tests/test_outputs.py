@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.domain import Period
 from lotledger.plans import arrears, certificates, reports, roll, valuation
 from lotledger.sources import snapshots
-from lotledger.sources.markup import read_elements
+from lotledger.sources.markup import build_tree, split_markup
 from lotledger.sources.snapshots import current_version, read_snapshot
 from tests import builders
 from tests.builders import at, key, line_rows, roll_line
@@ -174,7 +174,8 @@ def test_decoding_resumes_with_the_files_not_yet_done(spark, awkward, out, monke
 def test_a_refreshed_store_equals_reports_built_afresh(spark, awkward, out):
     requests = awkward.rows("report_requests")
     stored = {row["request_id"] for row in requests if row["requested_at"] < reports.REPORT_CUTOFF}
-    fresh = [r for r in expected_rows(reports.property_report, awkward) if r["request_id"] in stored]
+    built = expected_rows(reports.property_report, awkward)
+    fresh = [report for report in built if report["request_id"] in stored]
     for _ in range(2):
         reports.report_refresh(spark, awkward.folder, out)
         assert_same_rows(rows_of(read_snapshot(spark, f"{out}/reports")), fresh)
@@ -202,16 +203,18 @@ def test_every_request_gets_a_page_or_a_reason(spark, land, out, kept, tmp_path)
             for file in certificates_held
         ],
     )
-    assert tuples(reports.report_page_export(spark, folder, out), "file_path") == [("report_10.html",)]
+    files = reports.report_page_export(spark, folder, out)
+    assert tuples(files, "file_path") == [("report_10.html",)]
     assert kept("rejected_requests", "request_id", "reason") == [(11, "no_property")]
 
-    elements = read_elements((tmp_path / "out/pages/v00001/report_10.html").read_text("utf-8"))
+    markup, texts = split_markup((tmp_path / "out/pages/v00001/report_10.html").read_text("utf-8"))
+    document = build_tree(markup)
     rows = {
-        tuple(cell.text() for cell in element.children("td")): element.attribute("class")
-        for element in elements
+        tuple("".join(texts[cell.span()]) for cell in row.children("td")): row.attribute("class")
+        for row in document.descendants("tr")
     }
     assert rows["2", "<b>x", "$1.234"] == "subject"
     assert rows["1", "–", "–"] is None
     assert ("30-04-2025", "UTM", "1.002,5") in rows
-    (line,) = (element for element in elements if element.tag == "polyline")
+    (line,) = document.descendants("polyline")
     assert line.attribute("points") == "120.0,107.5 255.0,61.3 660.0,15.0"

@@ -17,7 +17,8 @@ def results(request, spark):
     def run(job, tables):
         return rows_of(job(spark, tables.folder))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         yield {
             (case["job"], case["data"]): pool.submit(

@@ -22,7 +22,7 @@ def test_options_take_the_types_of_the_jobs_arguments():
 
 
 def test_a_job_runs_from_the_command_line(spark, awkward, tmp_path):
-    main(["filter_communes", awkward.folder, "--result", str(tmp_path), "--commune-codes", "5", "42"])
+    main(["filter_communes", awkward.folder, f"--result={tmp_path}", "--commune-codes", "5", "42"])
     communes = read_snapshot(spark, str(tmp_path)).select("commune_code").distinct()
     assert tuples(communes) == [(5,), (42,)]
 

@@ -42,6 +42,7 @@ def largest_task_share(frame) -> float:
         certificates.certificate_inventory,
         comparables.nearest_value_comparables,
         comparables.block_value_position,
+        comparables.street_comparables,
         comparables.assessment_outliers,
         comparables.address_linked_sites,
         comparables.market_value_spread,
@@ -86,9 +87,8 @@ def test_a_lookup_of_summaries_splits_its_hot_key(spark):
 def test_a_much_requested_list_is_salted(spark):
     rows = spark.range(2000).withColumn("key", F.lit(1) + F.col("id") * 0)
     lists = spark.createDataFrame([(1, list(range(50)))], "key bigint, items array<int>")
-    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": False, HOT_GROUP_ROWS: 1000}
-    with settings(spark, NO_BROADCAST | uncoalesced):
-        attached = attach_lists(rows, lists, ["key"], "items", "id")
+    with settings(spark, {HOT_GROUP_ROWS: 1000}):
+        attached = attach_lists(rows, lists, ["key"], "id")
         assert attached.count() == 2000
         assert largest_task_share(attached) < 1 / 4
 
