@@ -20,7 +20,7 @@ STATEMENT = rf"(?U){_WORDING}\s*:\$\s*([0-9.,]+)"
 _FILE_NAME = r"^certificado_aval_ant_([0-9]{4})_([12])"
 
 _WORDING_LENGTH = len("AVALUO TOTAL al segundo semestre de 2024")
-_RUN_BITS = 10
+_RUN_PAGES = 1000
 
 
 def certificate_pdfs(files: DataFrame) -> DataFrame:
@@ -96,19 +96,25 @@ def condensed(text: Column) -> Column:
     return F.when(opening == text, text).otherwise(F.concat(opening, F.lit("|"), rest))
 
 
-def mine_pages(pages: DataFrame) -> DataFrame:
-    """One row per document of a page table, with its first statement, which may span pages.
-
-    Pages are joined in runs of at most 1,024 and each run is condensed before the runs are
-    joined, so no task ever holds a very long document.
-    """
-    numbered = pages.withColumn("run", F.shiftright("page_no", _RUN_BITS))
+def _assemble_in_runs(pages: DataFrame) -> DataFrame:
+    """Like ``assemble_text``, but each run of pages is condensed before the runs are joined."""
+    numbered = pages.withColumn("run", F.floor(F.col("page_no") / _RUN_PAGES))
     runs = assemble_text(numbered, [*DOCUMENT, "run"]).withColumn("text", condensed(F.col("text")))
     ordered = F.sort_array(F.collect_list(F.struct("run", "text")))
-    documents = runs.groupBy(*DOCUMENT).agg(
+    return runs.groupBy(*DOCUMENT).agg(
         F.sum("n_pages").cast("int").alias("n_pages"),
         F.array_join(ordered["text"], "").alias("text"),
     )
+
+
+def mine_pages(pages: DataFrame) -> DataFrame:
+    """One row per document of a page table, with its first statement, which may span pages.
+
+    No task holds a very long document whole. Whether there can be one shows in the page numbers,
+    which Parquet's statistics answer without reading the rows.
+    """
+    all_short = pages.where(~F.col("page_no").between(0, _RUN_PAGES - 1)).isEmpty()
+    documents = assemble_text(pages) if all_short else _assemble_in_runs(pages)
     return extract_assessments(documents).select(*DOCUMENT, "n_pages", "status", *PERIOD, "amount")
 
 

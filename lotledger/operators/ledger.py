@@ -82,8 +82,8 @@ def ledger_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.isnotnull("row_no")).select(*KEY, "row_no", origin, "read_at", *CELLS)
 
 
-def _successive_captures(movements: DataFrame) -> DataFrame:
-    """The captures that have a ``previous_at`` or a ``next_at`` of the same property."""
+def _capture_timeline(movements: DataFrame) -> DataFrame:
+    """Each capture with the ``previous_at`` and ``next_at`` of the same property."""
 
     def neighbours(timeline: WindowSpec) -> dict[str, Column]:
         return {
@@ -91,52 +91,56 @@ def _successive_captures(movements: DataFrame) -> DataFrame:
             "next_at": F.lead("captured_at").over(timeline),
         }
 
-    captures = per_group(
+    return per_group(
         movements.select(*KEY, "captured_at").distinct(),
         KEY,
         lambda rows, properties: properties.sliding(rows, ["captured_at"], 1, neighbours),
     )
-    return captures.dropna(how="all", subset=["previous_at", "next_at"])
 
 
-def statement_changes(movements: DataFrame) -> DataFrame:
-    """How the balance per due date and currency differs from one capture to the next."""
-    sheets = lookup_by_key(
-        _sheets(movements, ["captured_at"]),
-        _successive_captures(movements),
-        [*KEY, "captured_at"],
-        "inner",
-    )
+def _comparable_balances(movements: DataFrame) -> DataFrame:
+    """The readable rows, each once, of the captures that have another before or after them."""
+    capture = [*KEY, "captured_at"]
+    timed = [*capture, "previous_at", "next_at"]
+    sheets = _sheets(movements, ["captured_at"])
+    has_neighbour = F.coalesce("previous_at", "next_at").isNotNull()
     typed = F.struct(
         as_date("due_text").alias("due_date"),
         F.nullif(trimmed("currency"), F.lit("")).alias("currency"),
         as_money("balance_text").alias("balance"),
     )
-    times = ["previous_at", "captured_at", "next_at"]
-    rows = (
-        sheets.select(*KEY, *times, F.inline("sheet"))
-        .select(*KEY, *times, evaluated_once(typed).alias("typed"))
-        .select(*KEY, *times, "typed.*")
+    return (
+        lookup_by_key(sheets, _capture_timeline(movements), capture)
+        .select(*timed, F.inline(F.when(has_neighbour, F.col("sheet"))))
+        .select(*timed, evaluated_once(typed).alias("typed"))
+        .select(*timed, "typed.*")
         .dropna(subset=["due_date", "currency", "balance"])
     )
 
-    # A row is the new side of the comparison ending at its capture, and the old side of the next.
+
+def statement_changes(movements: DataFrame) -> DataFrame:
+    """How the balance per due date and currency differs from one capture to the next.
+
+    Each row is the new side of the comparison that ends at its capture and the old side of the one
+    that starts there, so a single aggregation sums and matches both sides.
+    """
+
     def side(is_new: bool, earlier: str, later: str) -> Column:
         span = [F.col(earlier).alias("previous_at"), F.col(later).alias("captured_at")]
         return F.struct(F.lit(is_new).alias("is_new"), *span)
 
+    def balance(on_side: Column) -> Column:
+        return F.sum(F.when(on_side, F.col("balance"))).cast(MONEY_TOTAL)
+
     sides = F.array(side(True, "previous_at", "captured_at"), side(False, "captured_at", "next_at"))
-    is_new, balance = F.col("is_new"), F.col("balance")
+    is_new, old, new = F.col("is_new"), F.col("old_balance"), F.col("new_balance")
     compared = (
-        rows.select(*KEY, "due_date", "currency", "balance", F.inline(sides))
+        _comparable_balances(movements)
+        .select(*KEY, "due_date", "currency", "balance", F.inline(sides))
         .dropna(subset=["previous_at", "captured_at"])
         .groupBy(*KEY, "captured_at", "due_date", "currency", "previous_at")
-        .agg(
-            F.sum(F.when(~is_new, balance)).cast(MONEY_TOTAL).alias("old_balance"),
-            F.sum(F.when(is_new, balance)).cast(MONEY_TOTAL).alias("new_balance"),
-        )
+        .agg(balance(~is_new).alias("old_balance"), balance(is_new).alias("new_balance"))
     )
-    old, new = F.col("old_balance"), F.col("new_balance")
     kinds = {
         "appeared": old.isNull(),
         "vanished": new.isNull(),

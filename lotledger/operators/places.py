@@ -16,7 +16,6 @@ from lotledger.operators.quality import require_fields
 TAX_PORTAL_LIST = "comunaSeleccionada"
 TREASURY_LIST = "comunas"
 _TREASURY_ENTRY = r"(?s)^(.*) \[[0-9]{1,9}\]\z"
-_GRAM_LENGTH = 6
 
 
 def fold_names(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -44,16 +43,6 @@ def lookup_treasury_label(rows: DataFrame, communes: DataFrame) -> DataFrame:
     return lookup_by_key(rows, labels, ["commune_name"])
 
 
-def _grams(text: Column) -> Column:
-    """The distinct substrings of up to ``_GRAM_LENGTH`` characters."""
-    lengths = F.sequence(F.lit(0), F.lit(_GRAM_LENGTH))
-    by_start = F.transform(
-        F.sequence(F.lit(1), F.length(text)),
-        lambda start: F.transform(lengths, lambda length: F.substring(text, start, length)),
-    )
-    return F.array_distinct(F.flatten(by_start))
-
-
 def match_first_containing(
     rows: DataFrame, column: str, options: DataFrame, label: str, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -62,20 +51,22 @@ def match_first_containing(
     Case and accents are ignored, and blank text matches nothing. Only options that agree with
     the row in the ``scope`` columns count.
 
-    Options are indexed by their short substrings, which turns the search into an equi-join. The
-    few options found that way are then tested against the whole typed text.
+    Each row is joined to the options of its scope that have its first letter somewhere, and
+    these are tested against the whole typed text. So this is an equi-join that keeps the number
+    of rows. The options of one scope are a pick list and must be few enough to fit an array.
     """
     added = [name for name in options.columns if name not in ("ord", *scope)]
+    letters = F.array_union(F.split("_label", ""), F.array(F.lit("")))
     index = (
         fold_names(options, {"_label": label})
-        .withColumn("_gram", F.explode(_grams(F.col("_label"))))
-        .groupBy(*scope, "_gram")
+        .withColumn("_letter", F.explode(letters))
+        .groupBy(*scope, "_letter")
         .agg(F.sort_array(F.collect_list(F.struct("ord", "_label", *added))).alias("_options"))
     )
     typed = rows.withColumn("_typed", F.when(~is_blank(column), folded(column)))
-    probes = typed.withColumn("_gram", F.substring("_typed", 1, _GRAM_LENGTH))
+    probes = typed.withColumn("_letter", F.substring("_typed", 1, 1))
     hits = F.filter("_options", lambda option: option["_label"].contains(F.col("_typed")))
-    matched = lookup_by_key(probes, index, [*scope, "_gram"]).withColumn("_hit", F.get(hits, 0))
+    matched = lookup_by_key(probes, index, [*scope, "_letter"]).withColumn("_hit", F.get(hits, 0))
     return matched.select(*rows.columns, *[f"_hit.{name}" for name in added])
 
 

@@ -10,18 +10,8 @@ from lotledger.operators import certificates, history
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.pdf import Decoder, document_pages, plain_pdf_pages
-from lotledger.sources.snapshots import append_missing, write_lines, write_snapshot, write_snapshots
-from lotledger.sources.tables import KEY_SCHEMA
-
-
-def _export_series(series: DataFrame, path: str) -> DataFrame:
-    """Write one JSON line per property, its key and ``series``, and return them as read back."""
-    line = F.format_string(
-        '{"commune_code":%d,"block":%d,"lot":%d,"series":%s}', *KEY, "series_json"
-    )
-    folder = write_lines(history.series_json(series).select(line), path)
-    exported = series.sparkSession.read.schema(f"{KEY_SCHEMA}, series string").json(folder)
-    return history.parse_series_json(exported.withColumnRenamed("series", "series_json"))
+from lotledger.sources.series_files import read_series, write_series
+from lotledger.sources.snapshots import append_missing, write_snapshot, write_snapshots
 
 
 def certificate_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -86,7 +76,7 @@ def assessment_history(
     series = history.recent_history(mined, as_of)
     concurrently(
         spark,
-        lambda: _export_series(series, f"{out}/series"),
+        lambda: write_series(series, f"{out}/series"),
         lambda: write_snapshot(certificates.rejected_documents(mined), f"{out}/set_aside"),
     )
     return series
@@ -110,7 +100,8 @@ def history_series_export(
 ) -> DataFrame:
     """Export each property's assessments of all years as chart-ready JSON ``series``."""
     series = history.history_series(inputs.mined_documents(spark, input_dir))
-    exported = _export_series(series, f"{output_folder(spark, output_dir)}/series")
+    folder = write_series(series, f"{output_folder(spark, output_dir)}/series")
+    exported = history.parse_series_json(read_series(spark, folder))
     n_points = F.size("amounts").cast("bigint").alias("n_points")
     return exported.select(*KEY, n_points, "labels", "amounts")
 

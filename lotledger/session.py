@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The tables compress so well that their size on disk would invite broadcasts that do not fit.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # The streams never forget a request id, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +45,7 @@ def build_session(
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(HOT_GROUP_ROWS, "500000"))
+    return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

@@ -34,7 +34,8 @@ def write_keyed_json(rows: DataFrame, key: str, path: str) -> str:
 
 def _members(document: Column) -> Column:
     """A JSON object's members as (key, value text) in text order; null if it is no valid object."""
-    text = F.regexp_replace(document, _UP_TO_BARE_NAN, "$1null")
+    without_nan = F.regexp_replace(document, _UP_TO_BARE_NAN, "$1null")
+    text = F.when(document.contains("NaN"), without_nan).otherwise(document)
     # from_json stops at the first complete value. Reading the document as the first item of a
     # list makes it fail on trailing text as well.
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":null}}]'))

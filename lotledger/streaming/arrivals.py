@@ -16,7 +16,8 @@ def _cut_into_deliveries(table: DataFrame, n_bytes: int, n_batches: int, path: s
     spark = table.sparkSession
     per_batch = math.ceil(n_bytes / n_batches / MIN_TASK_BYTES)
     n_files = n_batches * min(per_batch, spark.sparkContext.defaultParallelism)
-    return publish(spark, path, table.repartition(n_files).write.parquet)
+    writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files))
+    return publish(spark, path, writer.parquet)
 
 
 def read_arrivals(

@@ -86,7 +86,8 @@ def arrears_state_stream(
         return arrears.commune_arrears(arrears.summarise_arrears(rows, as_of))
 
     def post(movements: DataFrame, batch_id: int) -> None:
-        totals.follow(ledger, ledger.add(movements, batch_id).select(*KEY), add_up, batch_id)
+        added = ledger.add(arrears.open_ledger(movements), batch_id)
+        totals.follow(ledger, added.select(*KEY), add_up, batch_id)
 
     catch_up(read_arrivals(spark, input_dir, "movements", out, n_batches), out, post)
     return totals.read()

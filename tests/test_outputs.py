@@ -150,7 +150,7 @@ def test_a_history_is_written_as_json_with_its_rejects(spark, land, out, kept):
     files = [{"file_path": p, "modified_at": at(), "file_bytes": b} for p, b in contents.items()]
     certificates.assessment_history(spark, land(certificate_files=files), out)
     (line,) = spark.read.text(current_version(spark, f"{out}/series")).first()
-    assert json.loads(line) == {**key(), "series": {"labels": ["2024 - 1"], "values": [1000]}}
+    assert json.loads(line) == {**key(), "labels": ["2024 - 1"], "values": [1000]}
     assert kept("set_aside", "reason") == [("damaged",), ("keyless",), ("no_statement",)]
 
 

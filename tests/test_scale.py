@@ -6,10 +6,21 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from lotledger.domain import AS_OF, PESOS_PER_UNIT, STORED_PERIOD
 from lotledger.operators.certificates import mine_pages
 from lotledger.operators.graphs import connected_components
 from lotledger.operators.joins import attach_lists, key_prefilter, lookup_by_key
-from lotledger.plans import arrears, certificates, comparables, reports, roll, tax_base, valuation
+from lotledger.operators.report import Evidence, ReportParts
+from lotledger.plans import (
+    arrears,
+    certificates,
+    comparables,
+    inputs,
+    reports,
+    roll,
+    tax_base,
+    valuation,
+)
 from lotledger.plans.matching import place_selection
 from lotledger.session import BROADCAST_ROWS, HOT_GROUP_ROWS
 from tests import builders
@@ -21,9 +32,10 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def executed_plan(frame, capsys) -> str:
-    frame.collect()
-    frame.explain("formatted")
-    return capsys.readouterr().out
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
+        frame.collect()
+        frame.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
 def largest_task_share(frame) -> float:
@@ -121,11 +133,19 @@ def test_a_statement_is_found_wherever_a_long_document_is_cut(spark):
 
 
 def test_one_period_reads_only_its_rows_and_columns(spark, awkward, capsys):
-    plan = executed_plan(arrears.top_debtors(spark, awkward.folder), capsys)
+    plan = executed_plan(inputs.stored_lots(spark, awkward.folder, STORED_PERIOD), capsys)
     assert "EqualTo(tax_year,2024)" in plan
     assert "quarterly_tax" not in plan
 
 
+def test_a_report_parses_each_portals_pages_once(spark, awkward, capsys):
+    lots = inputs.delivered_roll(spark, awkward.folder, ["address"])
+    evidence = Evidence.read(*inputs.report_documents(spark, awkward.folder))
+    parts = ReportParts.build(lots, evidence, AS_OF, PESOS_PER_UNIT)
+    subjects = inputs.requested_properties(spark, awkward.folder, lots)
+    assert executed_plan(parts.reports_for(subjects), capsys).count("MapInArrow") == 2
+
+
 def test_first_rows_are_limited_before_the_shuffle(spark, awkward, capsys):
     plan = executed_plan(arrears.first_instalments(spark, awkward.folder), capsys)
     assert "row_number(), 100, Partial" in plan

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lotledger.operators.history import parse_series_json
 from lotledger.plans import certificates, roll
 from lotledger.sources.files import publish_files, scan_documents
 from lotledger.sources.keyed_json import RepeatedKeyError, read_keyed_json, write_keyed_json
 from lotledger.sources.pdf import document_pages, python_decoder
+from lotledger.sources.series_files import read_series
 from lotledger.sources.snapshots import load_or_build, read_snapshot, write_snapshot
 from tests import builders
 from tests.expected import expected_rows
@@ -75,6 +77,17 @@ def test_a_dictionary_file_is_read_in_order(spark, tmp_path):
     assert tuples(entries) == [("codes.json", 1, "ÑUBLE", "99"), ("codes.json", 2, "ALTO", "7")]
 
 
+def test_a_broken_series_reads_back_empty(spark, tmp_path):
+    series = {"labels": ["2024 - 1"], "values": [5]}
+    whole, cut, mistyped = (json.dumps(builders.key(lot) | series) for lot in (1, 2, 3))
+    # The damage is made up for the test.
+    lines = [whole, cut[:-3], mistyped.replace("[5]", '"5"')]
+    write_file(tmp_path / "series.txt", "\n".join(lines).encode())
+    parsed = parse_series_json(read_series(spark, str(tmp_path)))
+    expected = [(1, ["2024 - 1"], [5]), (2, [], []), (3, [], [])]
+    assert tuples(parsed, "lot", "labels", "amounts") == expected
+
+
 @pytest.fixture(scope="module")
 def as_folders(awkward, tmp_path_factory):
     """Three of the tables as plain folders of files, under a name that needs escaping."""
