@@ -1,5 +1,9 @@
 """Report requests as they were typed: demand, favourite streets and bursts of resubmissions."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +16,18 @@ REQUEST_FIELDS = ["region_name", "commune_name", "street", "house_number"]
 TYPED_ADDRESS = ["commune_form", "address_form"]
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_of_each = np.unique(batch["request_id"], return_index=True)
+        yield batch.take(first_of_each)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was delivered."""
-    # Redeliveries are exact copies. In a batch, comparing whole rows allows a hash aggregation;
-    # in a stream, remembering only the id keeps the state small.
-    return requests.dropDuplicates(["request_id"]) if requests.isStreaming else requests.distinct()
+    """Each request once, however often it was delivered. Redeliveries are exact copies."""
+    if not requests.isStreaming:
+        return requests.distinct()
+    # A stream's deduplication would send every copy of a request to the one task with its state.
+    return requests.mapInArrow(_thin_out_copies, requests.schema).dropDuplicates(["request_id"])
 
 
 def typed_address() -> Column:

@@ -91,8 +91,7 @@ def lot_lineage(spark: SparkSession, input_dir: str, output_dir: str | None = No
     total by semester continued back through its ancestors.
     """
     snapshots = read_table(spark, input_dir, "roll_snapshots")
-    lines = read_table(spark, input_dir, "roll_lines")
-    timeline = checkpointed(lineage.roll_timeline(snapshots, lines))
+    timeline = checkpointed(lineage.roll_timeline(snapshots, inputs.roll_lines(spark, input_dir)))
     lives = checkpointed(lineage.lot_lives(timeline))
     handovers = checkpointed(lineage.find_handovers(lives))
     inherited = lineage.inherited_totals(timeline, handovers)

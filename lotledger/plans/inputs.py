@@ -17,6 +17,7 @@ from lotledger.operators.requests import distinct_requests
 from lotledger.operators.roll import ATTRIBUTES, current_roll, standing_rows, valued_lots
 from lotledger.session import checkpointed
 from lotledger.sources.files import scan_documents
+from lotledger.sources.fixed_width import read_numbered_lines
 from lotledger.sources.folders import is_folder
 from lotledger.sources.keyed_json import read_index_files
 from lotledger.sources.pages import extract_options
@@ -25,7 +26,9 @@ from lotledger.sources.tables import read_documents, read_table
 
 
 def roll_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The delivered roll lines."""
+    """The delivered roll lines. In a folder, a file whose name sorts later counts as later."""
+    if is_folder(spark, f"{input_dir}/roll_lines"):
+        return read_numbered_lines(spark, f"{input_dir}/roll_lines")
     return read_documents(spark, input_dir, "roll_lines")
 
 
@@ -112,9 +115,12 @@ def typed_requests(spark: SparkSession, input_dir: str, *fields: str) -> DataFra
     return distinct_requests(requests.select("request_id", *fields))
 
 
-def resolved_requests(spark: SparkSession, input_dir: str, roll: DataFrame) -> DataFrame:
-    """Every request, resolved against ``roll``."""
-    requests = read_table(spark, input_dir, "report_requests")
+def resolved_requests(
+    spark: SparkSession, input_dir: str, roll: DataFrame, requests: DataFrame | None = None
+) -> DataFrame:
+    """The given requests, by default all that have landed, resolved against ``roll``."""
+    if requests is None:
+        requests = read_table(spark, input_dir, "report_requests")
     communes = read_table(spark, input_dir, "communes")
     return resolve_requests(requests, communes, address_matches(roll))
 

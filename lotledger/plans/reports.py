@@ -32,22 +32,24 @@ def property_report(
     as_of: date = AS_OF,
     rate: Decimal = PESOS_PER_UNIT,
     decode: Decoder = plain_pdf_pages,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """Build the full tax report for every request from the raw roll, pages and certificates.
 
-    Every request ends up in either ``reports`` or ``rejected_requests``. If few blocks are asked
-    for, only their pages and certificates are parsed.
+    Every request ends up in either ``reports`` or ``rejected_requests``. Pass ``requests`` to
+    answer those instead of the landed ones. If few blocks are asked for, only their pages and
+    certificates are parsed.
     """
     roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
-    requests = checkpointed(inputs.resolved_requests(spark, input_dir, roll))
-    subjects = subjects_of(requests)
+    resolved = checkpointed(inputs.resolved_requests(spark, input_dir, roll, requests))
+    subjects = subjects_of(resolved)
     requested_blocks = key_prefilter(subjects.select(*BLOCK))
     evidence = Evidence.read(*inputs.report_documents(spark, input_dir), decode, requested_blocks)
     parts = ReportParts.build(requested_blocks(roll), evidence, as_of, rate)
     reports, _ = write_snapshots(
         output_folder(spark, output_dir),
         reports=parts.reports_for(subjects),
-        rejected_requests=rejected_requests(requests),
+        rejected_requests=rejected_requests(resolved),
     )
     return reports
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import is_blank
+from lotledger.session import checkpointed
 
 # Field name -> its first and last code point, counted from 1. Gaps between fields are allowed.
 Layout = Mapping[str, tuple[int, int]]
@@ -28,3 +29,24 @@ def slice_fields(lines: DataFrame, layout: Layout) -> DataFrame:
 def read_fixed_width(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read UTF-8 fixed-width files as one row per line that is not blank."""
     return slice_fields(spark.read.text(path).toDF("line_text"), layout).select(*layout)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``line_id``, ``file_name`` and ``line_text``, numbered in order of file name.
+
+    Each split is numbered where it is read and then raised by the lengths of the splits before it,
+    so only one row per split is ever sorted.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = checkpointed(
+        spark.read.text(path).select(
+            *[f"_metadata.{name}" for name in (*split, "file_name")],
+            F.col("value").alias("line_text"),
+            F.monotonically_increasing_id().alias("counter"),
+        )
+    )
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("counter").alias("last"))
+    shift = F.sum("n").over(Window.orderBy(*split)) - F.col("last")
+    numbered = lines.join(splits.withColumn("shift", shift), split)
+    line_id = (F.col("counter") + F.col("shift")).alias("line_id")
+    return numbered.select(line_id, "file_name", "line_text")

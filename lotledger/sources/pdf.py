@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from lotledger.functions.logic import evaluated_once, first_that_applies
 
@@ -56,7 +57,7 @@ def python_decoder(decode: Callable[[bytes], list[str]]) -> Decoder:
             logging.getLogger(__name__).warning("cannot decode a certificate: %s", error)
             return None
 
-    return F.udf(pages, "array<string>", useArrow=True)
+    return F.udf(pages, ArrayType(StringType()), useArrow=True)
 
 
 def decode_documents(files: DataFrame, decode: Decoder = plain_pdf_pages) -> DataFrame:

@@ -181,6 +181,14 @@ def test_a_refreshed_store_equals_reports_built_afresh(spark, awkward, out):
         assert_same_rows(rows_of(read_snapshot(spark, f"{out}/reports")), fresh)
 
 
+def test_a_single_request_can_be_passed_in(spark, awkward):
+    report = expected_rows(reports.property_report, awkward)[0]
+    typed = "SELECT * EXCLUDE requested_at FROM report_requests"
+    one = awkward.arrow(f"{typed} WHERE request_id = {report['request_id']}")
+    answered = reports.property_report(spark, awkward.folder, requests=spark.createDataFrame(one))
+    assert_same_rows(rows_of(answered), [report])
+
+
 def test_every_request_gets_a_page_or_a_reason(spark, land, out, kept, tmp_path):
     request = {"requested_at": at(), "region_name": "r", "commune_name": "c", "street": "prat"}
     certificates_held = [

@@ -10,7 +10,8 @@ from lotledger.cli import build_parser, main
 from lotledger.domain import Period
 from lotledger.session import output_folder, shared_folder
 from lotledger.sources.snapshots import read_snapshot
-from tests.support import tuples
+from tests.builders import at
+from tests.support import Tables, tuples
 
 
 def test_options_take_the_types_of_the_jobs_arguments():
@@ -27,6 +28,14 @@ def test_a_job_runs_from_the_command_line(spark, awkward, tmp_path):
     assert tuples(communes) == [(5,), (42,)]
 
 
+def test_a_decoder_can_be_named(spark, tmp_path):
+    file = {"file_path": "a.pdf", "modified_at": at(), "file_bytes": b"%PDF-1.4 %%EOF"}
+    folder = Tables.write(tmp_path, certificate_files=[file]).folder
+    main(["document_pages", folder, f"--result={tmp_path}/pages", "--decode=builtins:ascii"])
+    pages = tuples(read_snapshot(spark, f"{tmp_path}/pages"), "page_no", "page_text")
+    assert pages == list(enumerate(ascii(file["file_bytes"]), 1))
+
+
 def test_unnamed_output_goes_to_the_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert output_folder(spark, None) != output_folder(spark, None)

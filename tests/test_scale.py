@@ -97,7 +97,7 @@ def test_a_lookup_of_summaries_splits_its_hot_key(spark):
 
 
 def test_a_much_requested_list_is_salted(spark):
-    rows = spark.range(2000).withColumn("key", F.lit(1) + F.col("id") * 0)
+    rows = spark.createDataFrame([(n, 1) for n in range(2000)], "id bigint, key bigint")
     lists = spark.createDataFrame([(1, list(range(50)))], "key bigint, items array<int>")
     with settings(spark, {HOT_GROUP_ROWS: 1000}):
         attached = attach_lists(rows, lists, ["key"], "id")

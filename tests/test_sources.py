@@ -11,13 +11,14 @@ from pyspark.sql.types import StringType
 from lotledger.operators.history import parse_series_json
 from lotledger.plans import certificates, roll
 from lotledger.sources.files import publish_files, scan_documents
+from lotledger.sources.fixed_width import read_numbered_lines
 from lotledger.sources.keyed_json import RepeatedKeyError, read_keyed_json, write_keyed_json
 from lotledger.sources.pdf import document_pages, python_decoder
 from lotledger.sources.series_files import read_series
 from lotledger.sources.snapshots import load_or_build, read_snapshot, write_snapshot
 from tests import builders
 from tests.expected import expected_rows
-from tests.support import assert_same_rows, rows_of, tuples
+from tests.support import assert_same_rows, rows_of, settings, tuples
 
 
 def write_file(path: Path, content: bytes) -> Path:
@@ -107,6 +108,7 @@ def as_folders(awkward, tmp_path_factory):
     "job",
     [
         roll.roll_etl,
+        roll.roll_duplicate_rows,
         roll.roll_index_import,
         certificates.certificate_inventory,
         certificates.assessment_history,
@@ -116,6 +118,13 @@ def test_a_folder_gives_the_same_as_its_table(spark, awkward, as_folders, job):
     assert_same_rows(rows_of(job(spark, as_folders)), expected_rows(job, awkward))
 
 
+def test_lines_keep_their_order_across_splits_and_files(spark, awkward, as_folders):
+    small_splits = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}
+    with settings(spark, small_splits):
+        lines = read_numbered_lines(spark, f"{as_folders}/roll_lines").drop("file_name")
+    assert_same_rows(rows_of(lines), awkward.query("SELECT line_id, line_text FROM roll_lines"))
+
+
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert scan_documents(spark, str(tmp_path)).isEmpty()
 
