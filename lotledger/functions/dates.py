@@ -38,7 +38,9 @@ def period_number_of(day: Column | str) -> Column:
     return F.year(day).cast("bigint") * 2 + (F.month(day) > 6).cast("int")
 
 
-def period_columns(number: Column, year: str = "tax_year", semester: str = "semester") -> list:
+def period_columns(
+    number: Column, year: str = "tax_year", semester: str = "semester"
+) -> list[Column]:
     """A running semester number as a year column and a semester column."""
     return [
         F.shiftright(number, 1).cast("int").alias(year),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.domain import KEY
-from lotledger.session import broadcast_rows, checkpointed, hot_group_rows, shuffle_tasks
+from lotledger.session import broadcast_rows, hot_group_rows, shuffle_tasks
 
 # The length of list that salting allows for: about that of a tower's.
 _LONG_LIST = 1000
@@ -52,10 +52,9 @@ def attach_lists(rows: DataFrame, lists: DataFrame, keys: Sequence[str], row_id:
 def key_prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that spares costly work on rows which a later join on ``keys`` would drop.
 
-    The distinct keys are counted. Within the broadcast limit the filter is a broadcast
-    semi-join, which shuffles nothing. Beyond it every row passes and the later join decides.
+    The keys, which should be checkpointed, are counted. Within the broadcast limit the filter is a
+    broadcast semi-join, which shuffles nothing. Beyond it all rows pass and the later join decides.
     """
-    wanted = checkpointed(keys.distinct())
-    if wanted.count() > broadcast_rows(keys.sparkSession):
+    if keys.count() > broadcast_rows(keys.sparkSession):
         return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(wanted), keys.columns, "semi")
+    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "semi")

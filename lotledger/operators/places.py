@@ -28,19 +28,23 @@ def treasury_code(label: Column | str) -> Column:
     return as_integer(captured(label, r"\[([^\[\]]*)\]\z"))
 
 
+def _with_entry(rows: DataFrame, communes: DataFrame, column: str) -> DataFrame:
+    """Add ``column`` of the first commune listed under exactly the row's ``commune_name``."""
+    dictionary = communes.groupBy("commune_name").agg(F.min_by(column, "ord").alias(column))
+    return lookup_by_key(rows, dictionary, ["commune_name"])
+
+
 def lookup_commune_code(rows: DataFrame, communes: DataFrame) -> DataFrame:
     """Add the roll code of the exact ``commune_name``, as a number and as display text."""
-    coded = lookup_by_key(rows, communes.select("commune_name", "commune_code"), ["commune_name"])
+    coded = _with_entry(rows, communes, "commune_code")
     shown = F.coalesce(F.col("commune_code").cast("string"), F.lit(UNKNOWN_PLACE))
     return coded.withColumn("commune_code_text", shown)
 
 
 def lookup_treasury_label(rows: DataFrame, communes: DataFrame) -> DataFrame:
     """Add the treasury's label and code for the exact ``commune_name``."""
-    labels = communes.select(
-        "commune_name", "treasury_label", treasury_code("treasury_label").alias("treasury_code")
-    )
-    return lookup_by_key(rows, labels, ["commune_name"])
+    labelled = _with_entry(rows, communes, "treasury_label")
+    return labelled.withColumn("treasury_code", treasury_code("treasury_label"))
 
 
 def match_first_containing(

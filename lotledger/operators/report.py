@@ -2,23 +2,22 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.domain import BLOCK, KEY
 from lotledger.functions.logic import any_of
 from lotledger.operators.arrears import classify_instalments, instalment_lists
-from lotledger.operators.certificates import certificate_pdfs, is_mined, mine_files
+from lotledger.operators.certificates import is_mined, mine_files
 from lotledger.operators.comparables import as_portal_shows, block_lists, with_comparables
 from lotledger.operators.history import POINT, recent_history
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import key_prefilter, lookup_by_key
 from lotledger.operators.portals import (
     DETAIL_FIELDS,
-    PAGE,
     latest_usable,
     read_details,
     read_statements,
@@ -26,7 +25,7 @@ from lotledger.operators.portals import (
 )
 from lotledger.operators.quality import fill_defaults
 from lotledger.operators.valuation import VALUATION_COLUMNS, value_properties
-from lotledger.session import checkpointed, concurrently
+from lotledger.session import checkpointed
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
 from lotledger.sources.tables import KEY_SCHEMA
 
@@ -46,49 +45,27 @@ REPORT_SCHEMA = (
 
 
 @dataclass(frozen=True)
-class Evidence:
-    """What has been read from the saved detail pages, treasury pages and certificates."""
+class Documents:
+    """The saved pages and the certificates, each with its property, before any is parsed.
 
-    details: DataFrame
-    statements: DataFrame
-    certificates: DataFrame
+    Parsing is the costly part of a report, so documents are narrowed down first.
+    """
 
-    @classmethod
-    def read(
-        cls,
-        detail_pages: DataFrame,
-        treasury_pages: DataFrame,
-        certificate_files: DataFrame,
-        decode: Decoder = plain_pdf_pages,
-        narrow: RowFilter = lambda rows: rows,
-    ) -> "Evidence":
-        """Read the pages and files that ``narrow``, a filter on the property key, lets through."""
-        return cls(
-            read_details(narrow(detail_pages.select(*PAGE, "html"))).where("is_usable"),
-            read_statements(narrow(treasury_pages.select(*PAGE, "html"))).where("is_usable"),
-            mine_files(narrow(certificate_pdfs(certificate_files)), decode),
-        )
+    detail_pages: DataFrame
+    treasury_pages: DataFrame
+    pdfs: DataFrame
+    decode: Decoder = plain_pdf_pages
 
-    def kept(self) -> "Evidence":
-        """The same evidence computed once, for callers that use it several times."""
-        parts = (self.details, self.statements, self.certificates)
-        spark = self.details.sparkSession
-        return Evidence(*concurrently(spark, *[partial(checkpointed, part) for part in parts]))
-
-    def narrowed(self, narrow: RowFilter) -> "Evidence":
-        """The evidence that a filter on the property key lets through."""
-        return Evidence(narrow(self.details), narrow(self.statements), narrow(self.certificates))
-
-    def split_at(self, cutoff: datetime) -> tuple["Evidence", "Evidence"]:
-        """What had landed before the cutoff, and what landed at or after it."""
-        fetched, saved = F.col("fetched_at") < cutoff, F.col("modified_at") < cutoff
-        earlier, later = (
-            Evidence(
-                self.details.where(page), self.statements.where(page), self.certificates.where(file)
-            )
-            for page, file in ((fetched, saved), (~fetched, ~saved))
-        )
-        return earlier, later
+    def narrowed(self, narrow: RowFilter) -> "Documents":
+        """The documents that a filter lets through."""
+        tables = (self.detail_pages, self.treasury_pages, self.pdfs)
+        return Documents(*map(narrow, tables), self.decode)
+
+    def landed(self, in_time: Callable[[Column], Column]) -> "Documents":
+        """The documents whose time of fetching or saving meets a condition."""
+        fetched, saved = in_time(F.col("fetched_at")), in_time(F.col("modified_at"))
+        pages = (self.detail_pages.where(fetched), self.treasury_pages.where(fetched))
+        return Documents(*pages, self.pdfs.where(saved), self.decode)
 
 
 @dataclass(frozen=True)
@@ -104,14 +81,16 @@ class ReportParts:
 
     @classmethod
     def build(
-        cls, roll: DataFrame, evidence: Evidence, as_of: date, rate: Decimal | int
+        cls, roll: DataFrame, documents: Documents, as_of: date, rate: Decimal | int
     ) -> "ReportParts":
-        """Work out the sections for the lots of ``roll`` from the evidence."""
-        shown = latest_usable(evidence.details, DETAIL_FIELDS)
-        instalments = statement_rows(latest_usable(evidence.statements, ["body_rows"]))
+        """Work out the sections for the lots of ``roll``, parsing each document once."""
+        shown = checkpointed(latest_usable(read_details(documents.detail_pages), DETAIL_FIELDS))
+        statements = latest_usable(read_statements(documents.treasury_pages), ["body_rows"])
+        mined = mine_files(documents.pdfs, documents.decode)
+
         valuations = value_properties(shown, rate).select(*KEY, *VALUATION_COLUMNS)
-        arrears = instalment_lists(classify_instalments(instalments, as_of))
-        histories = recent_history(evidence.certificates, as_of).drop("n_files")
+        arrears = instalment_lists(classify_instalments(statement_rows(statements), as_of))
+        histories = recent_history(mined, as_of).drop("n_files")
         lots = roll.select(*KEY)
         properties = lots
         for section in (valuations, arrears, histories):
@@ -133,12 +112,21 @@ class ReportParts:
         )
 
 
-def stale_reports(subjects: DataFrame, roll: DataFrame, news: Evidence) -> DataFrame:
-    """The requests whose report the new evidence touches, with a flag for each kind of news."""
+def build_reports(
+    subjects: DataFrame, roll: DataFrame, documents: Documents, as_of: date, rate: Decimal | int
+) -> DataFrame:
+    """The report of each resolved request. For few requests, only their blocks are worked out."""
+    on_requested_blocks = key_prefilter(subjects.select(*BLOCK))
+    lots, relevant = on_requested_blocks(roll), documents.narrowed(on_requested_blocks)
+    return ReportParts.build(lots, relevant, as_of, rate).reports_for(subjects)
+
+
+def stale_reports(subjects: DataFrame, roll: DataFrame, news: Documents) -> DataFrame:
+    """The requests whose report the new documents touch, with a flag for each kind of news."""
     sources = {
-        "new_detail": news.details,
-        "new_statement": news.statements,
-        "new_certificate": news.certificates,
+        "new_detail": read_details(news.detail_pages, fields=()).where("is_usable"),
+        "new_statement": read_statements(news.treasury_pages, cells={}).where("is_usable"),
+        "new_certificate": news.pdfs,
     }
     tagged = [rows.select(*KEY, F.lit(flag).alias("flag")) for flag, rows in sources.items()]
     touched = (

@@ -53,7 +53,7 @@ def _facts(title: str, facts: Mapping[str, Column]) -> Column:
 def _table(headings: Sequence[str], items: str, row: Callable[..., Column]) -> Column:
     head = "".join(f"<th>{heading}</th>" for heading in headings)
     table = _join(f"<table><thead><tr>{head}</tr></thead>", _each(items, row), "</table>\n")
-    return F.when(F.size(items) > 0, table).otherwise("<p>None.</p>\n")
+    return F.when(F.size(items) > 0, table).otherwise("<p>None on record.</p>\n")
 
 
 def _instalments(items: str) -> Column:

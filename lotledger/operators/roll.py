@@ -113,10 +113,11 @@ def standing_rows(
     row_id: str = "row_id",
 ) -> DataFrame:
     """One row per property and period, or per property of one ``period``: its last sound row."""
-    if period is not None:
-        roll = roll.where(in_period(period))
     candidates = sound_rows(roll).select(row_id, *KEY, *PERIOD, *attributes)
-    return latest(candidates, KEY + PERIOD, [row_id]).drop(row_id)
+    if period is None:
+        return latest(candidates, KEY + PERIOD, [row_id]).drop(row_id)
+    # Grouping by the property alone lets a later join on it reuse the shuffle.
+    return latest(candidates.where(in_period(period)), KEY, [row_id]).drop(row_id)
 
 
 def valued_lots(snapshots: DataFrame, period: Period, attributes: Sequence[str] = ()) -> DataFrame:

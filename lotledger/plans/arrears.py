@@ -107,8 +107,9 @@ def top_debtors(
     """List each commune's largest overdue debts, with their address and share of its debt."""
     summary = property_arrears(spark, input_dir, as_of=as_of)
     largest = checkpointed(arrears.largest_debtors(summary, n_debtors))
-    listed = key_prefilter(largest.select(*KEY))(read_table(spark, input_dir, "roll_snapshots"))
-    roll = standing_rows(listed, ["address", "assessed_total"], period)
+    only_listed = key_prefilter(largest.select(*KEY))
+    snapshots = only_listed(read_table(spark, input_dir, "roll_snapshots"))
+    roll = standing_rows(snapshots, ["address", "assessed_total"], period)
     return lookup_by_key(largest, roll.drop(*PERIOD))
 
 

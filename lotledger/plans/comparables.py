@@ -7,7 +7,7 @@ from lotledger.operators import comparables, lineage, sites
 from lotledger.operators.roll import with_property_key
 from lotledger.operators.valuation import latest_land_values
 from lotledger.plans import inputs
-from lotledger.session import checkpointed, output_folder
+from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.snapshots import write_snapshots
 from lotledger.sources.tables import read_table
 
@@ -29,9 +29,13 @@ def block_comparables(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def neighbour_assessments(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every lot on each requested block with the address and total that the portal shows."""
-    roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
-    lots = comparables.as_portal_shows(roll, inputs.shown_totals(spark, input_dir))
+    roll, shown = concurrently(
+        spark,
+        lambda: checkpointed(inputs.delivered_roll(spark, input_dir, ["address"])),
+        lambda: checkpointed(inputs.shown_totals(spark, input_dir)),
+    )
     subjects = inputs.requested_properties(spark, input_dir, roll)
+    lots = comparables.as_portal_shows(roll, shown)
     return comparables.block_comparables(subjects, lots).drop("total_gap")
 
 

@@ -13,6 +13,7 @@ from lotledger.operators.addresses import address_matches, resolve_requests, sub
 from lotledger.operators.certificates import certificate_pdfs, mine_pages
 from lotledger.operators.history import certified_totals, offered_periods
 from lotledger.operators.portals import PAGE, latest_usable, read_details
+from lotledger.operators.report import Documents
 from lotledger.operators.requests import distinct_requests
 from lotledger.operators.roll import ATTRIBUTES, current_roll, standing_rows, valued_lots
 from lotledger.session import checkpointed
@@ -21,6 +22,7 @@ from lotledger.sources.fixed_width import read_numbered_lines
 from lotledger.sources.folders import is_folder
 from lotledger.sources.keyed_json import read_index_files
 from lotledger.sources.pages import extract_options
+from lotledger.sources.pdf import Decoder
 from lotledger.sources.snapshots import write_lines
 from lotledger.sources.tables import read_documents, read_table
 
@@ -69,12 +71,13 @@ def saved_pages(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return read_documents(spark, input_dir, name).select(*PAGE, "html")
 
 
-def report_documents(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The detail pages, treasury pages and certificates that reports are built from."""
-    return (
+def report_documents(spark: SparkSession, input_dir: str, decode: Decoder) -> Documents:
+    """The pages and certificates that reports are built from."""
+    return Documents(
         saved_pages(spark, input_dir, "detail_pages"),
         saved_pages(spark, input_dir, "treasury_pages"),
-        certificate_files(spark, input_dir),
+        downloaded_pdfs(spark, input_dir),
+        decode,
     )
 
 

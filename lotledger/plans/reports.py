@@ -6,15 +6,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.domain import AS_OF, BLOCK, KEY, PESOS_PER_UNIT, STORED_PERIOD, Period
+from lotledger.domain import AS_OF, KEY, PESOS_PER_UNIT, STORED_PERIOD, Period
 from lotledger.operators.addresses import rejected_requests, subjects_of
-from lotledger.operators.joins import key_prefilter
 from lotledger.operators.ratio_studies import land_ratios
-from lotledger.operators.report import Evidence, ReportParts, dossiers, stale_reports
+from lotledger.operators.report import build_reports, dossiers, stale_reports
 from lotledger.operators.report_page import render_pages
 from lotledger.plans import inputs
 from lotledger.plans.arrears import property_arrears
-from lotledger.session import checkpointed, concurrently, output_folder
+from lotledger.session import checkpointed, output_folder
 from lotledger.sources.files import publish_files
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
 from lotledger.sources.snapshots import load_or_build, write_snapshot, write_snapshots
@@ -42,13 +41,10 @@ def property_report(
     """
     roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
     resolved = checkpointed(inputs.resolved_requests(spark, input_dir, roll, requests))
-    subjects = subjects_of(resolved)
-    requested_blocks = key_prefilter(subjects.select(*BLOCK))
-    evidence = Evidence.read(*inputs.report_documents(spark, input_dir), decode, requested_blocks)
-    parts = ReportParts.build(requested_blocks(roll), evidence, as_of, rate)
+    documents = inputs.report_documents(spark, input_dir, decode)
     reports, _ = write_snapshots(
         output_folder(spark, output_dir),
-        reports=parts.reports_for(subjects),
+        reports=build_reports(subjects_of(resolved), roll, documents, as_of, rate),
         rejected_requests=rejected_requests(resolved),
     )
     return reports
@@ -89,23 +85,18 @@ def report_refresh(
     rebuilt requests, with a flag for each kind of news.
     """
     path = f"{output_folder(spark, output_dir)}/reports"
-    roll, evidence = concurrently(
-        spark,
-        lambda: checkpointed(inputs.delivered_roll(spark, input_dir, ["address"])),
-        Evidence.read(*inputs.report_documents(spark, input_dir), decode).kept,
-    )
-    earlier, news = evidence.split_at(cutoff)
+    roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
+    documents = inputs.report_documents(spark, input_dir, decode)
 
     def build_store() -> DataFrame:
         requests = inputs.resolved_requests(spark, input_dir, roll)
         subjects = checkpointed(subjects_of(requests.where(F.col("requested_at") < cutoff)))
-        return ReportParts.build(roll, earlier, as_of, rate).reports_for(subjects)
+        return build_reports(subjects, roll, documents.landed(lambda at: at < cutoff), as_of, rate)
 
     store = load_or_build(spark, path, build_store)
+    news = documents.landed(lambda at: at >= cutoff)
     stale = checkpointed(stale_reports(store.select("request_id", *KEY), roll, news))
-    stale_blocks = key_prefilter(stale.select(*BLOCK))
-    parts = ReportParts.build(stale_blocks(roll), evidence.narrowed(stale_blocks), as_of, rate)
-    rebuilt = parts.reports_for(stale.select("request_id", *KEY))
+    rebuilt = build_reports(stale.select("request_id", *KEY), roll, documents, as_of, rate)
     write_snapshot(store.join(stale, "request_id", "anti").unionByName(rebuilt), path)
     return stale
 

@@ -140,7 +140,7 @@ def roll_period_reload(
     store = PeriodStore(spark, f"{out}/store")
     concurrently(
         spark,
-        lambda: store.start_with(lambda: inputs.stored_roll(spark, input_dir)),
+        lambda: store.start_with(inputs.stored_roll(spark, input_dir)),
         lambda: store.replace(period, delivered),
         lambda: write_snapshot(set_aside, f"{out}/set_aside"),
     )

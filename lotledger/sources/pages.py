@@ -22,8 +22,8 @@ from lotledger.sources.markup import Element, build_tree, split_markup
 Reader = Callable[[list[str]], dict]
 
 # A task remembers the readers of this many templates, each of at most this many tags.
-_KEPT_TEMPLATES = 256
-_KEPT_TAGS = 2000
+_KEPT_TEMPLATES = 1024
+_KEPT_TAGS = 1000
 
 
 def _read_pages(pages: DataFrame, locate: Callable[[Element], Reader], schema: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """The roll of many semesters, stored so that one semester can be replaced on its own."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.domain import PERIOD, Period
@@ -9,8 +7,8 @@ from lotledger.functions.dates import in_period
 from lotledger.sources.folders import child_names
 from lotledger.sources.snapshots import (
     current_version,
-    load_or_build,
     read_snapshot,
+    reuse_or_publish,
     write_snapshot,
 )
 from lotledger.sources.tables import ROLL_SCHEMA
@@ -28,9 +26,9 @@ class PeriodStore:
         self._start = f"{path}/start"
         self._loaded = f"{path}/loaded"
 
-    def start_with(self, build: Callable[[], DataFrame]) -> None:
+    def start_with(self, roll: DataFrame) -> None:
         """Fill the store for the first time; a store that has been started is left as it is."""
-        load_or_build(self._spark, self._start, build, partition_by=PERIOD, schema=ROLL_SCHEMA)
+        reuse_or_publish(self._spark, self._start, roll.write.partitionBy(*PERIOD).parquet)
 
     def replace(self, period: Period, roll: DataFrame) -> None:
         """Make the period's rows in ``roll`` all that the store holds for the period."""

@@ -79,30 +79,39 @@ def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) ->
     return spark.read.schema(schema).parquet(folder).select(*StructType.fromDDL(schema).names)
 
 
+def reuse_or_publish(
+    spark: SparkSession,
+    path: str,
+    write: Callable[[str], object],
+    refresh: bool = False,
+    built_for: str | None = None,
+) -> str:
+    """The folder of the table's complete version, publishing one if need be or on ``refresh``.
+
+    ``built_for`` describes the settings that shape the table. A version built for other settings
+    is not reused.
+    """
+    tag = f"_BUILT_FOR_{hashlib.sha256(built_for.encode()).hexdigest()}" if built_for else COMPLETE
+    folder = current_version(spark, path)
+    if refresh or folder is None or not exists(spark, f"{folder}/{tag}"):
+        folder = publish(spark, path, write)
+        create_marker(spark, f"{folder}/{tag}")
+    return folder
+
+
 def load_or_build(
     spark: SparkSession,
     path: str,
     build: Callable[[], DataFrame],
     refresh: bool = False,
-    *,
     built_for: str | None = None,
-    partition_by: Sequence[str] = (),
-    schema: str | None = None,
 ) -> DataFrame:
-    """Read the table if a complete version exists; otherwise, or on ``refresh``, build it.
+    """Read a Parquet table, calling ``build`` for its rows only if it cannot be reused."""
 
-    ``built_for`` describes the settings that shape the table. A version built for other
-    settings is not reused.
-    """
-    tag = COMPLETE
-    if built_for is not None:
-        tag = f"_BUILT_FOR_{hashlib.sha256(built_for.encode()).hexdigest()}"
-    folder = current_version(spark, path)
-    if folder and not refresh and exists(spark, f"{folder}/{tag}"):
-        return read_snapshot(spark, path, schema)
-    rows = write_snapshot(build(), path, partition_by)
-    create_marker(spark, f"{current_version(spark, path)}/{tag}")
-    return rows
+    def write(folder: str) -> None:
+        build().write.parquet(folder)
+
+    return spark.read.parquet(reuse_or_publish(spark, path, write, refresh, built_for))
 
 
 def complete_parts(

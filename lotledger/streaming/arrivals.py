@@ -2,22 +2,21 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.sources.folders import content_size, is_folder
-from lotledger.sources.snapshots import current_version, publish
+from lotledger.sources.snapshots import reuse_or_publish
 from lotledger.sources.tables import MIN_TASK_BYTES, SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
 
 
-def _cut_into_deliveries(table: DataFrame, n_bytes: int, n_batches: int, path: str) -> str:
-    spark = table.sparkSession
+def _cut_into_deliveries(table: DataFrame, n_bytes: int, n_batches: int, folder: str) -> None:
     per_batch = math.ceil(n_bytes / n_batches / MIN_TASK_BYTES)
-    n_files = n_batches * min(per_batch, spark.sparkContext.defaultParallelism)
-    writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files))
-    return publish(spark, path, writer.parquet)
+    n_files = n_batches * min(per_batch, table.sparkSession.sparkContext.defaultParallelism)
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
 
 
 def read_arrivals(
@@ -30,13 +29,9 @@ def read_arrivals(
     """
     folder = table_path(input_dir, name)
     if not is_folder(spark, folder):
-        deliveries = f"{out}/deliveries/{name}"
-        folder = current_version(spark, deliveries) or _cut_into_deliveries(
-            read_table(spark, input_dir, name),
-            content_size(spark, folder).n_bytes,
-            n_batches,
-            deliveries,
-        )
+        table, n_bytes = read_table(spark, input_dir, name), content_size(spark, folder).n_bytes
+        cut = partial(_cut_into_deliveries, table, n_bytes, n_batches)
+        folder = reuse_or_publish(spark, f"{out}/deliveries/{name}", cut)
     per_batch = max(content_size(spark, folder).n_files // n_batches, 1)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(folder)

@@ -14,7 +14,7 @@ from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
 from lotledger.sources.tables import KEY_SCHEMA, ROLL_SCHEMA, SCHEMAS
 from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, read_arrivals
-from lotledger.streaming.tables import BatchTable, GroupsTable, TotalsTable
+from lotledger.streaming.tables import BatchTable, GroupsTable, TotalsTable, keep_all
 
 _ROLL_TOTALS_SCHEMA = (
     "tax_year int, semester int, commune_code bigint, n_lines bigint, n_properties bigint, "
@@ -28,7 +28,9 @@ _HISTORY_SCHEMA = (
     f"{KEY_SCHEMA}, tax_year int, semester int, amount bigint, file_path string, "
     "modified_at timestamp, n_files bigint"
 )
-_CAPTURE_SCHEMA = f"detail_id bigint, {KEY_SCHEMA}, captured_at timestamp"
+_DETAIL = f"detail_id bigint, {KEY_SCHEMA}, captured_at timestamp"
+_CAPTURE_SCHEMA = f"{_DETAIL}, new_total {MONEY}"
+_CHANGE_SCHEMA = f"{_DETAIL}, previous_id bigint, old_total {MONEY}, new_total {MONEY}"
 
 
 def roll_ingest_stream(
@@ -134,9 +136,8 @@ def valuation_change_stream(
     A late capture takes its place in time, and the changes that it makes wrong are withdrawn.
     """
     out = output_folder(spark, output_dir)
-    captures = BatchTable(spark, f"{out}/captures", f"{_CAPTURE_SCHEMA}, new_total {MONEY}")
-    change_schema = f"{_CAPTURE_SCHEMA}, previous_id bigint, old_total {MONEY}, new_total {MONEY}"
-    changes = GroupsTable(spark, f"{out}/changes", change_schema, KEY)
+    captures = BatchTable(spark, f"{out}/captures", _CAPTURE_SCHEMA, keep_all)
+    changes = GroupsTable(spark, f"{out}/changes", _CHANGE_SCHEMA, KEY)
 
     def compare(details: DataFrame, batch_id: int) -> None:
         readable = clean_amounts(details, {"new_total": "total_text"}).dropna(subset="new_total")

@@ -16,14 +16,14 @@ from lotledger.operators.addresses import (
     subjects_of,
 )
 from lotledger.operators.portals import read_details, read_statements
-from lotledger.operators.report import REPORT_SCHEMA, Evidence, ReportParts
+from lotledger.operators.report import REPORT_SCHEMA, ReportParts
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
-from lotledger.sources.snapshots import write_snapshots
+from lotledger.sources.snapshots import reuse_or_publish
 from lotledger.sources.tables import SCHEMAS, read_table
 from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, read_arrivals
-from lotledger.streaming.tables import BatchTable, GroupsTable, newest_by
+from lotledger.streaming.tables import BatchTable, GroupsTable, keep_all, newest_by
 
 _BURST_SCHEMA = (
     "first_request_id bigint, commune_form string, address_form string, started_at timestamp, "
@@ -43,27 +43,26 @@ def property_report_stream(
     as_of: date = AS_OF,
     rate: Decimal = PESOS_PER_UNIT,
     decode: Decoder = plain_pdf_pages,
+    refresh: bool = False,
     n_batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Answer report requests as they arrive, each once, in ``reports`` or ``rejected_requests``.
 
-    The roll, pages and certificates are worked up into ``prepared`` tables when the job starts,
-    so that a batch has only joins left to do.
+    The roll, pages and certificates are worked up into ``prepared`` tables on the first run and
+    on ``refresh``, so that a batch has only joins left to do.
     """
     out = output_folder(spark, output_dir)
-    roll, evidence, arrivals = concurrently(
-        spark,
-        lambda: checkpointed(inputs.delivered_roll(spark, input_dir, ["address"])),
-        Evidence.read(*inputs.report_documents(spark, input_dir), decode).kept,
-        lambda: read_arrivals(spark, input_dir, "report_requests", out, n_batches),
-    )
-    parts = ReportParts.build(roll, evidence, as_of, rate)
-    matches, *sections = write_snapshots(
-        f"{out}/prepared",
-        addresses=address_matches(roll),
-        properties=parts.properties,
-        blocks=parts.blocks,
-    )
+    names = ["addresses", "properties", "blocks"]
+
+    def prepare(folder: str) -> None:
+        roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
+        documents = inputs.report_documents(spark, input_dir, decode)
+        built = ReportParts.build(roll, documents, as_of, rate)
+        tables = zip(names, [address_matches(roll), built.properties, built.blocks])
+        concurrently(spark, *[partial(t.write.parquet, f"{folder}/{name}") for name, t in tables])
+
+    prepared = reuse_or_publish(spark, f"{out}/prepared", prepare, refresh, f"{as_of} {rate}")
+    matches, *sections = (spark.read.parquet(f"{prepared}/{name}") for name in names)
     parts = ReportParts(*sections)
     communes = read_table(spark, input_dir, "communes")
 
@@ -81,6 +80,7 @@ def property_report_stream(
             lambda: rejected.add(rejected_requests(resolved), batch_id),
         )
 
+    arrivals = read_arrivals(spark, input_dir, "report_requests", out, n_batches)
     catch_up(request_ops.distinct_requests(arrivals), out, answer)
     return reports.read()
 
@@ -162,7 +162,7 @@ def request_page_latency_stream(
         .union(_events(details, "detail", "fetched_at"))
         .union(_events(statements, "treasury", "fetched_at"))
     )
-    events = BatchTable(spark, f"{out}/events", arrivals.schema)
+    events = BatchTable(spark, f"{out}/events", arrivals.schema, keep_all)
     states = BatchTable(spark, f"{out}/request_states", _SERVICE_SCHEMA, newest_by(["request_id"]))
 
     def rematch(batch: DataFrame, batch_id: int) -> None:

@@ -65,6 +65,11 @@ class BatchTable:
         return self._merge(rows) if self._merge else rows
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge for a log that every batch reads: it drops nothing, but gets the log compacted."""
+    return rows
+
+
 def newest_by(keys: Sequence[str]) -> Merge:
     """The merge for a stream in update mode: each key's row from the latest batch."""
     return lambda rows: latest(rows, keys, ["batch_id"])

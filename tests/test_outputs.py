@@ -1,4 +1,7 @@
-"""The tables that batch jobs keep, and what a second run does to them."""
+"""The tables that batch jobs keep, and what a second run does to them.
+
+The lines, pages and files, broken ones included, are made up for the tests.
+"""
 
 import json
 from datetime import date
@@ -140,6 +143,26 @@ def test_a_valuation_follows_its_rate(spark, land, rate, shown, percentage):
     assert figures == [(shown, Decimal(percentage))]
 
 
+def test_clean_and_faulty_details_are_kept_apart(spark, land, out, kept):
+    amounts = {"total_text": "3", "taxable_text": "2", "exempt_text": "1", "market_m2_text": "1 UF"}
+    clean = {**key(), "captured_at": at(), "roll_id": "01 - 1", "area_code": "A", **amounts}
+    details = [clean | {"detail_id": 1}, clean | {"detail_id": 2, "exempt_text": "1,0001"}]
+    valuation.detail_validation(spark, land(property_details=details), out)
+    verdicts = kept("records", "detail_id", "verdict", "broken_rules")
+    assert verdicts == [(1, "clean", []), (2, "faulty", ["sum_mismatch"])]
+
+
+def test_faulty_instalments_are_quarantined_with_their_raw_cells(spark, land, out, kept):
+    row = {**key(), "captured_at": at(), "currency": " CLP ", "balance_text": "5"}
+    days = ["30-04-2025", "30/04/2025 ", None]
+    movements = [row | {"row_no": n, "due_text": day} for n, day in enumerate(days)]
+    arrears.instalment_status(spark, land(movements=movements), out)
+    assert kept("quarantine", "row_no", "due_text", "currency", "reason") == [
+        (1, "30/04/2025 ", " CLP ", "bad_date"),
+        (2, None, " CLP ", "incomplete"),
+    ]
+
+
 def test_a_history_is_written_as_json_with_its_rejects(spark, land, out, kept):
     contents = {
         builders.certificate_path(name="a.pdf"): builders.pdf([builders.statement()]),

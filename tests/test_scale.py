@@ -6,11 +6,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.domain import AS_OF, PESOS_PER_UNIT, STORED_PERIOD
+from lotledger.domain import STORED_PERIOD
 from lotledger.operators.certificates import mine_pages
 from lotledger.operators.graphs import connected_components
 from lotledger.operators.joins import attach_lists, key_prefilter, lookup_by_key
-from lotledger.operators.report import Evidence, ReportParts
+from lotledger.operators.report import stale_reports
 from lotledger.plans import (
     arrears,
     certificates,
@@ -23,6 +23,7 @@ from lotledger.plans import (
 )
 from lotledger.plans.matching import place_selection
 from lotledger.session import BROADCAST_ROWS, HOT_GROUP_ROWS
+from lotledger.sources.pdf import plain_pdf_pages
 from tests import builders
 from tests.brute_force.documents import first_statement
 from tests.expected import expected_rows
@@ -138,12 +139,14 @@ def test_one_period_reads_only_its_rows_and_columns(spark, awkward, capsys):
     assert "quarterly_tax" not in plan
 
 
-def test_a_report_parses_each_portals_pages_once(spark, awkward, capsys):
+def test_a_refresh_looks_for_news_only_among_new_documents(spark, awkward, capsys):
     lots = inputs.delivered_roll(spark, awkward.folder, ["address"])
-    evidence = Evidence.read(*inputs.report_documents(spark, awkward.folder))
-    parts = ReportParts.build(lots, evidence, AS_OF, PESOS_PER_UNIT)
     subjects = inputs.requested_properties(spark, awkward.folder, lots)
-    assert executed_plan(parts.reports_for(subjects), capsys).count("MapInArrow") == 2
+    documents = inputs.report_documents(spark, awkward.folder, plain_pdf_pages)
+    news = documents.landed(lambda at: at >= reports.REPORT_CUTOFF)
+    plan = executed_plan(stale_reports(subjects, lots, news), capsys)
+    assert "GreaterThanOrEqual(fetched_at" in plan
+    assert "file_bytes" not in plan
 
 
 def test_first_rows_are_limited_before_the_shuffle(spark, awkward, capsys):

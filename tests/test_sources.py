@@ -1,4 +1,7 @@
-"""Files on disk: versioned tables, roll files, JSON indexes and certificate folders."""
+"""Files on disk: versioned tables, roll files, JSON indexes and certificate folders.
+
+The files and their damage are made up for the tests.
+"""
 
 import json
 import os
