@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.domain import KEY, PERIOD
-from lotledger.functions.logic import any_of, evaluated_once, first_that_applies
+from lotledger.functions.logic import any_of, first_that_applies
 from lotledger.functions.numbers import as_integer, captured
 from lotledger.operators.groups import per_group
+from lotledger.operators.rows import with_parsed_columns
 from lotledger.sources.pdf import Decoder, decode_documents, is_damaged, plain_pdf_pages
 
 DOCUMENT = [*KEY, "file_name"]
@@ -27,7 +28,7 @@ def certificate_pdfs(files: DataFrame) -> DataFrame:
     """The files that end in ``.pdf``, with the property that their folders name, if any."""
     path = F.concat(F.lit("/"), "file_path")
     folders = {name: as_integer(F.regexp_extract(path, f"/{name}=([^/]*)/", 1)) for name in KEY}
-    return files.where(F.col("file_path").endswith(".pdf")).withColumns(folders)
+    return with_parsed_columns(files.where(F.col("file_path").endswith(".pdf")), folders)
 
 
 def is_keyless() -> Column:
@@ -71,17 +72,16 @@ def extract_assessments(documents: DataFrame) -> DataFrame:
 
     Both ``.`` and ``,`` are dropped from the amount, since certificates state whole pesos.
     """
-    statement = evaluated_once(F.regexp_extract("text", STATEMENT, 0))
-    word, year, amount = (captured("statement", STATEMENT, group) for group in (1, 2, 3))
-    stated = documents.withColumn("statement", statement).withColumns(
-        {
-            "tax_year": year.cast("int"),
-            "semester": (word == "segundo").cast("int") + 1,
-            "amount": as_integer(F.regexp_replace(amount, "[.,]", "")),
-        }
-    )
-    failures = {"no_statement": F.col("statement") == "", "bad_amount": F.isnull("amount")}
-    return stated.withColumn("status", first_that_applies(failures, "ok")).drop("text", "statement")
+    found = documents.withColumn("text", F.regexp_extract("text", STATEMENT, 0))
+    word, year, amount = (captured("text", STATEMENT, group) for group in (1, 2, 3))
+    parts = {
+        "tax_year": year.cast("int"),
+        "semester": (word == "segundo").cast("int") + 1,
+        "amount": as_integer(F.regexp_replace(amount, "[.,]", "")),
+    }
+    failures = {"no_statement": F.isnull("tax_year"), "bad_amount": F.isnull("amount")}
+    stated = with_parsed_columns(found, parts).drop("text")
+    return stated.withColumn("status", first_that_applies(failures, "ok"))
 
 
 def condensed(text: Column) -> Column:

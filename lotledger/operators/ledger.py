@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from lotledger.domain import KEY
 from lotledger.functions.dates import as_date
-from lotledger.functions.logic import evaluated_once, first_that_applies
+from lotledger.functions.logic import first_that_applies
 from lotledger.functions.numbers import MONEY_TOTAL, as_money
 from lotledger.functions.text import trimmed
 from lotledger.operators.groups import per_group
 from lotledger.operators.joins import lookup_by_key
 from lotledger.operators.portals import STATEMENT_CELLS
-from lotledger.operators.rows import first_rows
+from lotledger.operators.rows import first_rows, with_parsed_columns
 
 CELLS = tuple(STATEMENT_CELLS)
 _SHEET_BITS = 10
@@ -101,21 +101,17 @@ def _capture_timeline(movements: DataFrame) -> DataFrame:
 def _comparable_balances(movements: DataFrame) -> DataFrame:
     """The readable rows, each once, of the captures that have another before or after them."""
     capture = [*KEY, "captured_at"]
-    timed = [*capture, "previous_at", "next_at"]
     sheets = _sheets(movements, ["captured_at"])
     has_neighbour = F.coalesce("previous_at", "next_at").isNotNull()
-    typed = F.struct(
-        as_date("due_text").alias("due_date"),
-        F.nullif(trimmed("currency"), F.lit("")).alias("currency"),
-        as_money("balance_text").alias("balance"),
-    )
-    return (
-        lookup_by_key(sheets, _capture_timeline(movements), capture)
-        .select(*timed, F.inline(F.when(has_neighbour, F.col("sheet"))))
-        .select(*timed, evaluated_once(typed).alias("typed"))
-        .select(*timed, "typed.*")
-        .dropna(subset=["due_date", "currency", "balance"])
+    rows = lookup_by_key(sheets, _capture_timeline(movements), capture).select(
+        *capture, "previous_at", "next_at", F.inline(F.when(has_neighbour, F.col("sheet")))
     )
+    typed = {
+        "due_date": as_date("due_text"),
+        "currency": F.nullif(trimmed("currency"), F.lit("")),
+        "balance": as_money("balance_text"),
+    }
+    return with_parsed_columns(rows, typed).dropna(subset=list(typed))
 
 
 def statement_changes(movements: DataFrame) -> DataFrame:

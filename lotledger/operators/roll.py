@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lotledger.domain import KEY, PERIOD, Period
 from lotledger.functions.dates import in_period
 from lotledger.functions.keys import joined_key, key_parts
-from lotledger.functions.logic import any_of, evaluated_once
+from lotledger.functions.logic import any_of
 from lotledger.functions.numbers import total
 from lotledger.functions.text import address_form, street_and_number, without_unit
 from lotledger.operators.quality import coerce_integers, fill_defaults, split_rejects
-from lotledger.operators.rows import latest
+from lotledger.operators.rows import latest, with_parsed_columns
 from lotledger.sources.fixed_width import slice_fields
 
 LINE_LENGTH = 117
@@ -62,8 +62,7 @@ def parse_roll(lines: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> Data
     """Add key, period and the chosen attributes, typed, to every line that is not blank."""
     names = [*KEY, *PERIOD, *attributes]
     roll = type_roll(slice_fields(lines, {name: ROLL_LAYOUT[name] for name in names}))
-    parsed = roll.select(*lines.columns, evaluated_once(F.struct(*names)).alias("_fields"))
-    return parsed.select(*lines.columns, "_fields.*")
+    return with_parsed_columns(roll, {name: F.col(name) for name in names})
 
 
 def with_property_key(roll: DataFrame) -> DataFrame:
@@ -143,5 +142,5 @@ def commune_totals(standing: DataFrame, *further: Column) -> DataFrame:
 def numbered_addresses(roll: DataFrame) -> DataFrame:
     """Replace ``address`` by ``street`` and ``street_number``, keeping the rows that have both."""
     buildings = roll.withColumn("address", without_unit(address_form("address")))
-    parts = buildings.withColumns(street_and_number("address")).drop("address")
+    parts = with_parsed_columns(buildings, street_and_number("address")).drop("address")
     return parts.where(F.isnotnull("street_number"))

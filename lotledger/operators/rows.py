@@ -1,10 +1,19 @@
-"""Choosing and packing the rows of a group."""
+"""Extending rows, and choosing and packing the rows of a group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.functions.logic import evaluated_once
+
+
+def with_parsed_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly columns that later filters should not compute again."""
+    parsed = evaluated_once(F.struct(*[column.alias(name) for name, column in columns.items()]))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, parsed.alias("_parsed")).select(*kept, "_parsed.*")
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], summed: Sequence[str] = ()
