@@ -17,6 +17,7 @@ from lotledger.operators.rows import first_rows, nest_rows, ordered_list
 from lotledger.session import checkpointed
 
 PESOS = "CLP"
+SETTLED = "0"
 INSTALMENT = ("due_date", "currency", "balance")
 # Each age band and its last day; older debts fall into the closing band.
 AGE_BANDS = {"not_due": -1, "0-90": 90, "91-365": 365, "366-1095": 1095}
@@ -24,8 +25,11 @@ OLDEST_BAND = "over_1095"
 
 
 def is_unsettled() -> Column:
-    """Only the exact text ``0`` settles a row: ``0,00``, ``-500`` and words are still owed."""
-    return trimmed("balance_text") != "0"
+    """Only the exact text ``0`` settles a row: ``0,00``, ``-500`` and words are still owed.
+
+    Most rows are settled, and the first comparison spares them the trimming.
+    """
+    return (F.col("balance_text") != SETTLED) & (trimmed("balance_text") != SETTLED)
 
 
 def clean_due_dates(rows: DataFrame, column: str = "due_text") -> DataFrame:
@@ -76,7 +80,7 @@ def classify_instalments(rows: DataFrame, as_of: date) -> DataFrame:
 
 
 def open_ledger(movements: DataFrame) -> DataFrame:
-    """The unsettled rows of each property's last capture; a row of nulls where there are none."""
+    """The unsettled rows of each property's last capture, and one row of null cells for each."""
     return newest_statements(movements, keep=is_unsettled())
 
 

@@ -16,18 +16,17 @@ from lotledger.operators.portals import STATEMENT_CELLS
 from lotledger.operators.rows import first_rows, with_parsed_columns
 
 CELLS = tuple(STATEMENT_CELLS)
-_SHEET_BITS = 10
+_SHEET_ROWS = 1000
 
 
-def _sheets(rows: DataFrame, statement: Sequence[str], keep: Column | None = None) -> DataFrame:
-    """Pack each statement's distinct rows into ``sheet`` arrays of at most 1,024.
+def _sheets(rows: DataFrame, statement: Sequence[str]) -> DataFrame:
+    """Pack each statement's distinct rows into ``sheet`` arrays, one per range of row numbers.
 
     Copies of a row merge before the shuffle, and a statement of any length is spread over tasks.
     """
-    row = F.struct("row_no", *CELLS)
-    sheets = rows.groupBy(*KEY, *statement, F.shiftright("row_no", _SHEET_BITS).alias("sheet_no"))
-    kept = row if keep is None else F.when(keep, row)
-    return sheets.agg(F.collect_set(kept).alias("sheet")).drop("sheet_no")
+    sheet_no = F.expr(f"row_no div {_SHEET_ROWS}").alias("sheet_no")
+    sheet = F.collect_set(F.struct("row_no", *CELLS)).alias("sheet")
+    return rows.groupBy(*KEY, *statement, sheet_no).agg(sheet).drop("sheet_no")
 
 
 def newest_statements(
@@ -36,13 +35,15 @@ def newest_statements(
     """The rows of each property's last statement by ``order``, each once.
 
     ``keep`` spares the shuffle the rows that the caller has no use for. It does not affect which
-    statement is the last, and a statement left without rows stays as a row of null cells.
+    statement is the last, and adds a row of null cells to each so that no property is lost.
     """
     # The maximum of a plain column is found by hashing; that of a struct needs a sort.
     greatest = [F.max(n) if len(order) == 1 else F.max(F.struct(*order))[n] for n in order]
     last = rows.groupBy(*KEY).agg(*greatest).toDF(*KEY, *order)
-    sheets = lookup_by_key(_sheets(rows, order, keep), last, [*KEY, *order], "semi")
-    return sheets.select(*KEY, *order, F.inline_outer("sheet"))
+    sheets = _sheets(rows if keep is None else rows.where(keep), order)
+    in_force = lookup_by_key(sheets, last, last.columns, "semi")
+    newest = in_force.select(*KEY, *order, F.inline("sheet"))
+    return newest if keep is None else newest.unionByName(last, allowMissingColumns=True)
 
 
 def first_page(movements: DataFrame, page_size: int) -> DataFrame:

@@ -81,8 +81,9 @@ def report_refresh(
 ) -> DataFrame:
     """Rebuild the stored ``reports`` that pages or certificates landed since ``cutoff`` touch.
 
-    If there is no store yet, it is first built as it would have stood at the cutoff. Returns the
-    rebuilt requests, with a flag for each kind of news.
+    If there is no store yet, it is first built as it would have stood at the cutoff; if there is,
+    give the ``as_of`` and ``rate`` that it was built with. Returns the rebuilt requests, with a
+    flag for each kind of news.
     """
     path = f"{output_folder(spark, output_dir)}/reports"
     roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.sources.folders import content_size, is_folder
+from lotledger.sources.folders import child_names, content_size, create_marker, is_folder
 from lotledger.sources.snapshots import reuse_or_publish
 from lotledger.sources.tables import MIN_TASK_BYTES, SCHEMAS, read_table, table_path
 
@@ -37,6 +37,15 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
+def pin_setting(spark: SparkSession, out: str, name: str, value: int) -> None:
+    """Record a setting that shapes the stream's kept rows, and refuse to resume with another."""
+    prefix = f"_{name}="
+    marker = next((n for n in child_names(spark, out) if n.startswith(prefix)), f"{prefix}{value}")
+    if marker != f"{prefix}{value}":
+        raise ValueError(f"{out} was started with {marker[1:]}; use a new folder for {value}")
+    create_marker(spark, f"{out}/{marker}")
+
+
 def catch_up(
     stream: DataFrame, out: str, on_batch: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> None:

@@ -78,11 +78,12 @@ def arrears_state_stream(
 ) -> DataFrame:
     """Keep each commune's overdue debt current in ``commune_totals`` as treasury rows arrive.
 
-    A newer capture replaces a property's older one, in whatever order and pieces they come.
+    A newer capture replaces a property's older one, in whatever order and pieces they come. Totals
+    are kept per ``as_of``; those of a new date start from the kept ``ledger``, not from the files.
     """
     out = output_folder(spark, output_dir)
     ledger = BatchTable(spark, f"{out}/ledger", SCHEMAS["movements"], arrears.open_ledger)
-    totals = TotalsTable(spark, f"{out}/commune_totals", _ARREARS_SCHEMA, ["commune_code"])
+    totals = TotalsTable(spark, f"{out}/commune_totals/{as_of}", _ARREARS_SCHEMA, ["commune_code"])
 
     def add_up(rows: DataFrame) -> DataFrame:
         return arrears.commune_arrears(arrears.summarise_arrears(rows, as_of))
@@ -91,6 +92,7 @@ def arrears_state_stream(
         added = ledger.add(arrears.open_ledger(movements), batch_id)
         totals.follow(ledger, added.select(*KEY), add_up, batch_id)
 
+    totals.start_from(ledger, add_up)
     catch_up(read_arrivals(spark, input_dir, "movements", out, n_batches), out, post)
     return totals.read()
 

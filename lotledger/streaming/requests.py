@@ -22,7 +22,7 @@ from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
 from lotledger.sources.snapshots import reuse_or_publish
 from lotledger.sources.tables import SCHEMAS, read_table
-from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, read_arrivals
+from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, pin_setting, read_arrivals
 from lotledger.streaming.tables import BatchTable, GroupsTable, keep_all, newest_by
 
 _BURST_SCHEMA = (
@@ -115,6 +115,7 @@ def request_bursts_stream(
     A late request may join two bursts, so an address's bursts are redone whenever it is touched.
     """
     out = output_folder(spark, output_dir)
+    pin_setting(spark, out, "gap_minutes", gap_minutes)
     address = request_ops.TYPED_ADDRESS
     arrivals = read_arrivals(spark, input_dir, "report_requests", out, n_batches)
     updates = request_ops.request_slots(arrivals, gap_minutes)
@@ -147,6 +148,7 @@ def request_page_latency_stream(
     Requests and usable pages are kept as ``events``, so either may arrive first.
     """
     out = output_folder(spark, output_dir)
+    pin_setting(spark, out, "limit_minutes", limit_minutes)
     names = ["report_requests", "detail_pages", "treasury_pages"]
     requests, *pages = concurrently(
         spark, *[partial(read_arrivals, spark, input_dir, name, out, n_batches) for name in names]
@@ -166,7 +168,8 @@ def request_page_latency_stream(
     states = BatchTable(spark, f"{out}/request_states", _SERVICE_SCHEMA, newest_by(["request_id"]))
 
     def rematch(batch: DataFrame, batch_id: int) -> None:
-        known = events.read(batch_id, touched=events.add(batch, batch_id).select("request_id"))
+        touched = events.add(batch, batch_id).select("request_id")
+        known = events.read(batch_id, touched)
         states.add(request_ops.service_times(known, limit_minutes), batch_id)
 
     catch_up(arrivals, out, rematch)

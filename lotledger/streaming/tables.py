@@ -1,6 +1,6 @@
 """Tables that a stream adds to batch by batch, without rewriting what is already there."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +47,27 @@ class BatchTable:
         """
         return self._merged(through, touched).drop("batch_id")
 
+    def last_batch(self) -> int | None:
+        """The latest batch that the table includes, if any."""
+        return max(self._folders(), default=None)
+
     def _keep(self, rows: DataFrame, prefix: str, batch_id: int) -> str:
         rows = rows.withColumn("batch_id", F.lit(batch_id))
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
         return publish(self._spark, f"{self._path}/{prefix}{batch_id}", typed.write.parquet)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _merged(self, through: int | None, touched: DataFrame | None = None) -> DataFrame:
+    def _folders(self, through: int | None = None) -> dict[int, str]:
+        """By batch, the folders of the last compaction and of the batches after it."""
         compacted = complete_parts(self._spark, self._path, "merged-", last=through)
         start = max(compacted, default=-1)
         batches = complete_parts(self._spark, self._path, "batch-", first=start + 1, last=through)
-        rows = self._scan([*([compacted[start]] if compacted else []), *batches.values()])
+        return {start: compacted[start], **batches} if compacted else batches
+
+    def _merged(self, through: int | None, touched: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(self._folders(through).values())
         if touched is not None:
             rows = lookup_by_key(rows, touched.distinct(), touched.columns, "semi")
         return self._merge(rows) if self._merge else rows
@@ -89,6 +97,11 @@ class TotalsTable(BatchTable):
         withdrawn = before.withColumns({name: -F.col(name) for name in self._measures})
         self.add(after.unionByName(withdrawn), batch_id)
 
+    def start_from(self, source: BatchTable, add_up: Merge) -> None:
+        """Add up the whole source afresh if it holds batches that these totals have missed."""
+        if (batch_id := source.last_batch()) != self.last_batch():
+            self._keep(add_up(source.read()), "merged-", batch_id)
+
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._keys).agg(*[F.sum(name).alias(name) for name in self._measures])
 

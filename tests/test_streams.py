@@ -1,5 +1,7 @@
 """Streams that are stopped in mid-batch, resumed, and fed more files later."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -76,6 +78,21 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
 
     assert bursts_after(10, 70) == [(10, 1), (70, 1)]
     assert bursts_after(40) == [(10, 3)]
+    with pytest.raises(ValueError, match="started with gap_minutes=30"):
+        requests.request_bursts_stream(spark, str(tmp_path), f"{tmp_path}/out", gap_minutes=5)
+
+
+def test_arrears_follow_a_moving_as_of_date(spark, tmp_path):
+    def overdue_after(lot: int, as_of: date):
+        cells = {"due_text": "30-09-2025", "currency": "CLP", "balance_text": "5"}
+        row = {**key(lot), "captured_at": at(), "row_no": 1, **cells}
+        deliver(tmp_path, "movements", str(lot), [row])
+        totals = records.arrears_state_stream(spark, str(tmp_path), f"{tmp_path}/out", as_of=as_of)
+        return tuples(totals, "n_properties", "overdue_clp")
+
+    assert overdue_after(1, date(2025, 9, 29)) == [(1, 0)]
+    assert overdue_after(2, date(2025, 9, 30)) == [(2, 10)]
+    assert overdue_after(3, date(2025, 9, 29)) == [(3, 0)]
 
 
 def test_a_late_capture_takes_over_a_change(spark, tmp_path):
