@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.domain import KEY
 from lotledger.session import broadcast_rows, hot_group_rows, shuffle_tasks
 
-# The length of list that salting allows for: about that of a tower's.
+# The length of list that salting allows for: roughly the number of lots in a tower.
 _LONG_LIST = 1000
 
 
@@ -32,7 +32,7 @@ def attach_lists(rows: DataFrame, lists: DataFrame, keys: Sequence[str], row_id:
 
     The output is far larger than the input, which adaptive execution cannot foresee. So a key
     with many rows is salted: its list is copied as often as needed, and its rows are dealt over
-    the copies by ``row_id``. The number of tasks is fixed, lest they be merged for looking small.
+    the copies by ``row_id``. The number of tasks is fixed, or Spark would merge them as too small.
     """
     spark = rows.sparkSession
     rows_per_copy = max(hot_group_rows(spark) // _LONG_LIST, 1)

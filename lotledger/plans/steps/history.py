@@ -25,7 +25,7 @@ def available_periods(spark: SparkSession, input_dir: str, *, as_of: date = AS_O
 def document_pages(
     spark: SparkSession, input_dir: str, *, decode: pdf.Decoder = pdf.plain_pdf_pages
 ) -> DataFrame:
-    """Decode every downloaded file, whatever its name, into page texts."""
+    """Decode every downloaded file into page texts."""
     files = inputs.certificate_files(spark, input_dir).drop("modified_at")
     return pdf.document_pages(files, decode).select("file_path", "page_no", "page_text", "failure")
 
