@@ -1,11 +1,13 @@
 """Reading a landed table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.session import SHUFFLE_TASKS, is_local, shuffle_tasks
 from lotledger.sources.folders import child_names, content_size, create_marker, is_folder
 from lotledger.sources.snapshots import reuse_or_publish
 from lotledger.sources.tables import MIN_TASK_BYTES, SCHEMAS, read_table, table_path
@@ -46,12 +48,27 @@ def pin_setting(spark: SparkSession, out: str, name: str, value: int) -> None:
     create_marker(spark, f"{out}/{marker}")
 
 
+@contextmanager
+def _state_stores_to_suit(spark: SparkSession) -> Iterator[None]:
+    """On one machine, give a stream started in this block no more state stores than cores.
+
+    There is one store per shuffle partition, and each is committed in every batch even if empty.
+    """
+    tasks, cores = shuffle_tasks(spark), spark.sparkContext.defaultParallelism
+    with ExitStack() as afterwards:
+        if is_local(spark) and tasks > cores:
+            spark.conf.set(SHUFFLE_TASKS, cores)
+            afterwards.callback(spark.conf.set, SHUFFLE_TASKS, tasks)
+        yield
+
+
 def catch_up(
     stream: DataFrame, out: str, on_batch: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> None:
     """Pass every batch not yet committed under ``out`` to ``on_batch``, then stop."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{out}/progress").start()
+    with _state_stores_to_suit(stream.sparkSession):
+        query = writer.option("checkpointLocation", f"{out}/progress").start()
     try:
         query.awaitTermination()
     finally:

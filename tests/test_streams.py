@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotledger.plans.terms_sql import PARSED_LINES, SOUND
+from lotledger.session import SHUFFLE_TASKS, shuffle_tasks
 from lotledger.sources.tables import SCHEMAS
 from lotledger.streaming import records, requests
 from lotledger.streaming.tables import COMPACT_EVERY, BatchTable
@@ -68,6 +69,14 @@ def test_unsound_lines_are_quarantined_once_over_several_batches(spark, awkward,
     assert len(list(tmp_path.glob("quarantine/batch-*"))) == 2
 
 
+def test_a_local_stream_keeps_one_state_store_per_core(spark, awkward, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {SHUFFLE_TASKS: 10 * cores}):
+        requests.request_demand_stream(spark, awkward.folder, str(tmp_path), n_batches=1)
+        assert shuffle_tasks(spark) == 10 * cores
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == cores
+
+
 def test_a_late_request_joins_two_bursts(spark, tmp_path):
     def bursts_after(*minutes):
         typed = {"commune_name": "c", "street": "s", "house_number": "1"}
