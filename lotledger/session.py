@@ -90,6 +90,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read it back.
+
+    Unlike a checkpoint, the table can be read column by column, and Spark knows its size when it
+    chooses between a broadcast and a shuffle.
+    """
+    folder = f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that short ones do not leave executors idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -23,7 +23,8 @@ _DEALT_LEVELS = 2
 _FILES_PER_BATCH = 256
 
 
-def _open_folder(uri: str) -> fs.FileSystem:
+def open_folder(uri: str) -> fs.FileSystem:
+    """The folder at a qualified ``uri``, as a file system that tasks can use."""
     file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return fs.SubTreeFileSystem(root, file_system)
 
@@ -40,7 +41,7 @@ def _list_folders(entries: DataFrame, uri: str, glob: str, recursive: bool) -> D
                 yield {"file_path": info.path, "is_folder": True}
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = _open_folder(uri)
+        root = open_folder(uri)
         for batch in batches:
             found = []
             for entry in batch.to_pylist():
@@ -59,7 +60,7 @@ def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataF
     uri = qualified(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = _open_folder(uri)
+        root = open_folder(uri)
 
         def content(file_path: str) -> bytes:
             with root.open_input_file(file_path) as file:
@@ -80,7 +81,7 @@ def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataF
 
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    root = _open_folder(uri)
+    root = open_folder(uri)
     for batch in batches:
         for name, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
             if name.startswith("/") or ".." in name.split("/"):
