@@ -52,9 +52,13 @@ def attach_lists(rows: DataFrame, lists: DataFrame, keys: Sequence[str], row_id:
 def key_prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that spares costly work on rows which a later join on ``keys`` would drop.
 
-    The keys, which should be checkpointed, are counted. Within the broadcast limit the filter is a
-    broadcast semi-join, which shuffles nothing. Beyond it all rows pass and the later join decides.
+    Each distinct key sets one bit in a bitmap of a fixed number of 64-bit words, of which only
+    those in use are broadcast. So the filter shuffles nothing and works for any number of keys.
+    It passes every matching row, and others only as often as bits are set.
     """
-    if keys.count() > broadcast_rows(keys.sparkSession):
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "semi")
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(broadcast_rows(keys.sparkSession)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return lambda rows: rows.join(F.broadcast(bitmap), is_set, "semi")
