@@ -1,9 +1,10 @@
 """What the Python tasks share: texts as flat arrays, their words and hashes, and broadcasts."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
 # A task works on about this much text at a time; its arrays take some forty times as much.
@@ -94,6 +96,19 @@ def in_slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -
                 yield batch.slice(start, end - start)
 
 
+def in_groups(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Gather items into lists, closing each once its items' sizes reach ``limit``."""
+    group, size = [], 0
+    for item in items:
+        group.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes separate words: the space, and tab to carriage return."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -140,6 +155,22 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     return chain_hash((symbols[place : place + size] for place in range(width)), size)
 
 
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct values: the number of each value, and for each number one position."""
+    encoded = pa.array(values).dictionary_encode()
+    numbers = encoded.indices.to_numpy()
+    examples = np.empty(len(encoded.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in the sorted ``keys``, or -1."""
     if not len(keys):

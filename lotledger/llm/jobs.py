@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.bpe import TOKEN_ID, Vocabulary, decode_tokens, encode_texts
+from lotledger.llm.chat import format_chats
+from lotledger.llm.embedding_dedup import near_duplicate_vectors
+from lotledger.llm.jaccard import JaccardJoin, near_duplicate_groups
+from lotledger.llm.language_id import fit_language_models, identify_languages
+from lotledger.llm.lm_scoring import score_documents, train_language_model
 from lotledger.llm.packing import pack_documents
+from lotledger.llm.quality import judge_quality
 from lotledger.llm.secrets import GENERIC_RULES, scan_secrets
-from lotledger.llm.tables import id_and_text, read_corpus
+from lotledger.llm.tables import held_out, id_and_text, read_corpus
 from lotledger.llm.warc import archived_pages, read_archives, write_archives
 from lotledger.session import output_folder
 
@@ -44,6 +50,27 @@ def harmonic_packing(
     return packing_layout(read_corpus(spark, input_dir), tokenizer_file)
 
 
+def recurrent_lm_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Train the recurrent model on four fifths of the documents, and score all of them."""
+    documents, kept_back = read_corpus(spark, input_dir), held_out(5)
+    model = train_language_model(documents.filter(~kept_back))
+    return score_documents(documents, model).select(
+        "doc_id",
+        kept_back.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def jaccard_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 85 percent alike."""
+    groups = near_duplicate_groups(read_corpus(spark, input_dir), JaccardJoin(width=4, percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def bpe_round_trip(
     spark: SparkSession, input_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -58,6 +85,30 @@ def bpe_round_trip(
     )
 
 
+def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict that of every one."""
+    documents, kept_back = read_corpus(spark, input_dir), held_out(3)
+    fitted = fit_language_models(documents.filter(~kept_back))
+    return identify_languages(id_and_text(documents), fitted).select(
+        "doc_id", kept_back.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's counts and perplexity, and whether it is worth keeping."""
+    return judge_quality(read_corpus(spark, input_dir)).drop("row_key")
+
+
+def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation as ChatML, with its repairs and the spans to train on."""
+    return format_chats(read_corpus(spark, input_dir, "conversations"))
+
+
+def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.95, and keep the first of each group."""
+    return near_duplicate_vectors(read_corpus(spark, input_dir, "embeddings"))
+
+
 def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document, counts and a digest of the generic rules' matches, and all matches as text."""
 

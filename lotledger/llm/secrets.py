@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.llm.tables import unused_name
 from lotledger.llm.trigram_query import EVERYTHING, Query, trigram_query, trigrams_of
 from lotledger.session import staged
 
@@ -150,16 +151,19 @@ def _verified_spans(rule: Rule, number: int) -> Column:
 
 
 def scan_secrets(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+    documents: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    index: DataFrame | None = None,
+    name: str = "spans",
 ) -> DataFrame:
-    """Add ``spans``, the matches of all rules in ``text``, ordered by start and then by rule.
+    """Add as ``name`` the matches of all rules in ``text``, ordered by start and then by rule.
 
     A span has the ``start`` and exclusive ``end`` of the match and its ``secret_start``, in code
     points from 0, and its ``rule`` number and ``kind``. Spans of different rules may overlap.
     ``index`` is a stored ``trigram_index`` of these documents; otherwise one is built.
 
     Every row stays, repeated or without an id. A null or empty text has no spans. An existing
-    column ``spans`` is replaced, and all others are kept.
+    column of that name is replaced, and all others are kept.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     asked = sorted(set().union(*map(trigrams_of, queries)))
@@ -175,21 +179,24 @@ def scan_secrets(
         none = F.array().cast(_SPANS)
         return F.when(matched, _verified_spans(rules[number], number)).otherwise(none)
 
-    rows = documents.drop("spans")
+    rows = documents.drop(name)
     found = F.sort_array(F.concat(*map(spans, range(len(rules)))))
     joined = rows.join(candidates, F.shiftright(_slot(), 6) == candidates["block"], "left")
-    return joined.select(rows["*"], found.alias("spans"))
+    return joined.select(rows["*"], found.alias(name))
 
 
-def redact_secrets(scanned: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
-    """Replace the secrets that ``scan_secrets`` found in ``text`` by ``mark``, and drop ``spans``.
+def redact_secrets(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[REDACTED]"
+) -> DataFrame:
+    """Replace every secret in ``text`` by ``mark``; all rows and other columns stay as they are.
 
     Secrets that overlap or touch get one mark. A text without any, null included, is unchanged.
     """
-    secrets = F.sort_array(F.arrays_zip(F.col("spans.secret_start").alias("start"), "spans.end"))
+    spans = unused_name(documents, "spans")
+    secrets = F.sort_array(F.arrays_zip(f"{spans}.secret_start", f"{spans}.end"))
     parts = F.struct(
         F.split("text", "").alias("characters"),
-        secrets["start"].alias("starts"),
+        secrets["secret_start"].alias("starts"),
         _running(secrets["end"], F.greatest).alias("covered"),
     )
 
@@ -205,5 +212,5 @@ def redact_secrets(scanned: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
         tail = between(F.element_at(text["covered"], -1), F.size(text["characters"]))
         return F.concat_ws(mark, F.transform(text["starts"], up_to), tail)
 
-    redacted = F.when(F.size("spans") > 0, _let(parts, rewrite)).otherwise(F.col("text"))
-    return scanned.withColumn("text", redacted).drop("spans")
+    redacted = F.when(F.size(spans) > 0, _let(parts, rewrite)).otherwise(F.col("text"))
+    return scan_secrets(documents, rules, name=spans).withColumn("text", redacted).drop(spans)

@@ -1,4 +1,6 @@
-"""The landed corpus tables, and the columns that the text operators take from them."""
+"""The landed corpus tables, and the column expressions that the operators share."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,38 @@ def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
+def unused_name(rows: DataFrame, wish: str) -> str:
+    """A column name like ``wish`` that none of the table's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def held_out(folds: int) -> Column:
     """Whether a document is in the one of ``folds`` folds that is kept from training.
 
     The fold is the CRC-32 of the id's digits modulo ``folds``. A null id is in no fold.
     """
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
+def literal_map(numbers: Mapping[str, float]) -> Column:
+    """A small dictionary as a map column."""
+    entries = (F.lit(part) for entry in numbers.items() for part in entry)
+    return F.create_map(*entries).cast("map<string,double>")
+
+
+def magnitude(count: str) -> Column:
+    """The exponent of the highest power of two in a positive count."""
+    return F.length(F.bin(count)) - 1
+
+
+def count_floor(n_with_magnitude: Mapping[int, int], limit: int) -> int:
+    """The lowest power of two that at most ``limit`` counts reach, given how many have each size."""
+    reaching = 0
+    for size in sorted(n_with_magnitude, reverse=True):
+        reaching += n_with_magnitude[size]
+        if reaching > limit:
+            return 2 << size
+    return 1

@@ -4,9 +4,7 @@ import hashlib
 import io
 import string
 import uuid
-from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,15 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotledger.llm.batches import SLICE_BYTES, Batches, in_slices
+from lotledger.llm.batches import SLICE_BYTES, Batches, in_groups, in_slices
 from lotledger.llm.warc_format import Record, format_record, read_records, start_archive
 from lotledger.session import shuffle_tasks, staged
 from lotledger.sources.files import open_folder
 from lotledger.sources.folders import qualified
 from lotledger.sources.snapshots import publish
 
-T = TypeVar("T")
-
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DICTIONARY_SAMPLES = 200
 _MANIFEST = "folder string, file_path string, n_records bigint, n_bytes bigint"
@@ -38,18 +34,6 @@ _RECORDS = pa.schema(
 )
 
 
-def _in_groups(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
-    group, size = [], 0
-    for item in items:
-        group.append(item)
-        size += size_of(item)
-        if size >= limit:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each page its ``payload``, its ``digest``, and the ``original`` that it revisits."""
     payloads = pages.select(
@@ -128,7 +112,7 @@ def write_archives(
     def archive(folder: str, batches: Batches) -> Batches:
         root = open_folder(folder)
         rows = (page for batch in in_slices(batches, "payload") for page in batch.to_pylist())
-        for records in _in_groups((_page_record(page, date) for page in rows), len, archive_bytes):
+        for records in in_groups((_page_record(page, date) for page in rows), len, archive_bytes):
             leading, compressor = start_archive(records[:: 1 + len(records) // _DICTIONARY_SAMPLES])
             content = b"".join([leading, *map(compressor.compress, records)])
             name = f"{hashlib.sha256(content).hexdigest()[:32]}.warc.zst"
@@ -164,7 +148,7 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
             name = listed["file_path"]
             with open_folder(listed["folder"]).open_input_stream(name, compression=None) as file:
                 stream = io.BufferedReader(file, SLICE_BYTES)
-                for group in _in_groups(read_records(stream, max_record_bytes), weight, SLICE_BYTES):
+                for group in in_groups(read_records(stream, max_record_bytes), weight, SLICE_BYTES):
                     yield pa.record_batch([[name] * len(group), *zip(*group)], schema=_RECORDS)
 
     files = archives.select("folder", "file_path").dropna()
