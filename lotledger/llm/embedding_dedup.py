@@ -141,6 +141,8 @@ class _Shard:
 def _link_shards(rows: pa.Table, search: CosineSearch) -> pa.Table:
     """The outcomes within one shard or between two. A link counts once, if either end finds it."""
     numbers = sorted(rows["shard"].unique().to_pylist())
+    if rows["other"][0].as_py() not in numbers:
+        return OUTCOMES.empty_table()
     shards = [_Shard(rows.filter(pc.field("shard") == number), search) for number in numbers]
     left, right = shards[0], shards[-1]
     ordered = pa.concat_tables(shard.rows for shard in shards)

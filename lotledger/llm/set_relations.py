@@ -28,6 +28,7 @@ def block_skip_pairs(
     in the others everything from the first entry that does not reach back. What is skipped is
     never looked at.
     """
+    reaches = np.clip(reaches, 0, _LOW_HALF)
     list_keys = np.cumsum(run_starts(lists)) << 32
     opens_block = run_starts(list_keys | sizes)
     block_of, block_starts = np.cumsum(opens_block) - 1, np.flatnonzero(opens_block)

@@ -157,7 +157,10 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
-    """Describe the records of ``write_archives`` as pages; a revisit has its original's figures."""
+    """Describe the records of ``write_archives`` as pages; a revisit has its original's figures.
+
+    A record that could not be read has the type ``damaged`` and nothing else.
+    """
     field = F.col("fields")
     revisit = field["warc-type"] == "revisit"
     stated_bytes = F.regexp_extract(F.col("http_head").cast("string"), r"Content-Length: (\d+)", 1)
@@ -168,8 +171,6 @@ def archived_pages(records: DataFrame) -> DataFrame:
         .otherwise(F.length("payload"))
         .alias("payload_bytes"),
         F.when(revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
-        field["warc-type"].alias("record_type"),
+        F.coalesce(field["warc-type"], F.lit("damaged")).alias("record_type"),
         field["warc-refers-to-page-id"].try_cast("bigint").alias("refers_to"),
-        field["warc-target-uri"].alias("url"),
-        "error",
     )
