@@ -3,6 +3,9 @@
 A state is the role of the message that is open. A turn becomes part of a message by one move,
 whose cost is a matrix from state to state. Stretches of turns have such matrices too, as min-plus
 products, so one dynamic programme serves single turns and whole stretches.
+
+Costs are whole numbers. The fraction of a matrix entry ranks the ways that end in the same state,
+which settles ties alike wherever a conversation is cut.
 """
 
 from collections import Counter
@@ -71,16 +74,23 @@ class Costs:
 
     def matrices(self) -> np.ndarray:
         """The matrix of a turn, for each role that it may claim."""
-        return np.array([[[self.move(c, s, t) for t in STATES] for s in STATES] for c in STATES])
+        moves = [[[self.move(c, s, t) for t in STATES] for s in STATES] for c in STATES]
+        return np.array(moves) + np.array(STATES)[:, None] / len(STATES)
 
     def closing(self) -> np.ndarray:
         """The cost of ending a conversation in each state."""
         return np.array([self.insert * len(_closing(state)) for state in STATES], float)
 
 
+def _followed_by(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left_ranks, left_costs = np.modf(left)
+    ranks, costs = np.modf(((left_costs + left_ranks / len(STATES))[:, :, None] + right).min(axis=1))
+    return costs + ranks.argsort(axis=0).argsort(axis=0) / len(STATES)
+
+
 def product(matrices: np.ndarray) -> np.ndarray:
     """The matrix of a stretch, from those of its parts."""
-    return reduce(lambda left, right: (left[:, :, None] + right).min(axis=1), matrices)
+    return reduce(_followed_by, matrices)
 
 
 def cheapest_states(matrices: np.ndarray, first: int, last: int | None, costs: Costs) -> list[int]:
@@ -92,7 +102,7 @@ def cheapest_states(matrices: np.ndarray, first: int, last: int | None, costs: C
     for matrix in matrices:
         ways = reached[:, None] + matrix
         came_from.append(ways.argmin(axis=0))
-        reached = ways.min(axis=0)
+        reached = np.floor(ways.min(axis=0))
     states = [int((reached + costs.closing()).argmin()) if last is None else last]
     for origins in reversed(came_from):
         states.append(int(origins[states[-1]]))
