@@ -13,6 +13,7 @@ links are found. Shingles are compared by their 64-bit hashes.
 """
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ from lotledger.llm.tables import id_and_text
 from lotledger.operators.joins import key_prefilter
 from lotledger.session import staged
 
-# Prefixes are long enough to share this many shingles. Unrelated texts often share one by chance.
-_SHARED_IN_PREFIX = 4
+Size = TypeVar("Size", int, Column)
+
 _SKETCH_SLOTS = 1 << 22
 _LIST_SAMPLE = 32
 _FAMILIES = pa.schema(
@@ -64,10 +65,21 @@ class JaccardJoin:
     family_bytes: int = 4 << 20
     slice_entries: int = 1024
 
-    def least_overlap(self, size):
-        """The fewest shingles that a set of this size, a number or a column, shares in a link."""
-        rounded_up = size * self.percent + 99
-        return F.floor(rounded_up / 100) if isinstance(size, Column) else rounded_up // 100
+    def least_overlap(self, size: Size) -> Size:
+        """The fewest shingles that a set of this size shares in a link."""
+        return _divided(size * self.percent + 99, 100)
+
+
+def _divided(number: Size, divisor: int) -> Size:
+    return F.floor(number / divisor) if isinstance(number, Column) else number // divisor
+
+
+def _witnesses(size: Size) -> Size:
+    """How many shingles a prefix is made to share with that of a similar set.
+
+    Unrelated texts often share one by chance, and several through a quoted passage.
+    """
+    return 4 + _divided(size, 32)
 
 
 def text_key() -> Column:
@@ -114,7 +126,7 @@ def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
         rarest_first = np.argsort(commonness.value[shingles & _SKETCH_SLOTS - 1], kind="stable")
-        length = len(shingles) - join.least_overlap(len(shingles)) + _SHARED_IN_PREFIX
+        length = len(shingles) - join.least_overlap(len(shingles)) + _witnesses(len(shingles))
         return shingles[rarest_first[:length]]
 
     def profile(batches: Batches) -> Batches:
@@ -170,7 +182,7 @@ def _index_lists(profiles: DataFrame, sets: DataFrame, join: JaccardJoin) -> Dat
     prefixes = profiles.select("digest", "n_shingles", "prefix").dropDuplicates(["digest"])
     members = prefixes.join(sets.select("digest", "family"), "digest").repartition("family")
     size = F.col("n_shingles")
-    most_overlap = size - F.greatest(F.col("position") - (_SHARED_IN_PREFIX - 1), F.lit(0))
+    most_overlap = size - F.greatest(F.col("position") - (_witnesses(size) - 1), F.lit(0))
     reach = F.floor(most_overlap * (100 + join.percent) / join.percent) - size
     entries = (
         members.select("family", size, F.posexplode("prefix").alias("position", "token"))
@@ -216,13 +228,13 @@ def _probe(batches: Batches) -> Batches:
         for smaller, larger in block_skip_pairs(lists, sizes, reaches):
             ours = slices[larger] == others[smaller]
             left, right = np.sort([families[smaller[ours]], families[larger[ours]]], axis=0)
-            yield pa.record_batch({"left": left, "right": right, "size": sizes[larger[ours]]})
+            yield pa.record_batch({"left": left, "right": right, "size": sizes[smaller[ours]]})
 
 
 def _family_pairs(lists: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The families that can hold a link between them, or within one."""
     ordered = lists.repartition("list").sortWithinPartitions("list", "size", F.desc("reach"))
-    needed = F.least(join.least_overlap(F.min("size")), F.lit(_SHARED_IN_PREFIX))
+    needed = F.least(join.least_overlap(F.min("size")), _witnesses(F.min("size")))
     between = (
         ordered.mapInArrow(_probe, "left bigint, right bigint, size bigint")
         .groupBy("left", "right")
