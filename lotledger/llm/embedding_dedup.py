@@ -28,6 +28,8 @@ from lotledger.session import shuffle_tasks, staged
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 _PROBES = 256
+# The next width after this one is the whole shard, which is exact and no slower.
+_WIDEST_BEAM = 256
 # Searches also walk through vectors this far below the threshold; it covers their single precision.
 _SLACK = 0.01
 _SHARDS = pa.schema(
@@ -74,9 +76,11 @@ def _in_graph_order(rows: pa.Table) -> pa.Table:
 
 
 def _widened(beam: int, graph: Graph, passes: Callable[[int], bool]) -> int:
-    while beam < graph.size and not passes(beam):
+    while beam < min(graph.size, _WIDEST_BEAM):
+        if passes(beam):
+            return beam
         beam += (beam + 1) // 2
-    return beam
+    return graph.size
 
 
 def _probe_beam(graph: Graph, vectors: np.ndarray, search: CosineSearch) -> int:

@@ -6,10 +6,11 @@ Unused places in a neighbour list hold the number of vectors, which names no nod
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
-from lotledger.llm.batches import run_starts
+from lotledger.llm.batches import Ragged, bounds_of, ranges, run_starts
 
 _VISITED_CELLS = 1 << 23
 _GATHERED_NUMBERS = 1 << 15
@@ -151,12 +152,19 @@ class Graph:
             for found_rows, found_nodes in self._flood(some, rows, nodes, floor):
                 yield first + found_rows, found_nodes
 
+    @cached_property
+    def _both_ways(self) -> Ragged:
+        """The lowest layer's links in both directions; in a dense group some nodes get none back."""
+        nodes, places = np.nonzero(self.layers[-1] < self.size)
+        neighbours = self.layers[-1][nodes, places]
+        sources, targets = np.append(nodes, neighbours), np.append(neighbours, nodes)
+        degrees = np.bincount(sources, minlength=self.size)
+        return Ragged(targets[np.argsort(sources)], bounds_of(degrees))
+
     def _flood(
         self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, floor: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        unseen = np.ones((len(queries), self.size + 1), bool)
-        unseen[:, self.size] = False
-        frontier = []
+        links, unseen, frontier = self._both_ways, np.ones(len(queries) * self.size, bool), []
 
         def reach(cells: np.ndarray) -> None:
             cells = np.sort(cells[unseen.take(cells)])
@@ -165,9 +173,11 @@ class Graph:
             starts = range(0, len(cells), _FRONTIER_AT_ONCE)
             frontier.extend(cells[start : start + _FRONTIER_AT_ONCE] for start in starts)
 
-        reach(rows * (self.size + 1) + nodes)
+        reach((rows * self.size + nodes)[nodes < self.size])
         while frontier:
-            rows, nodes = np.divmod(frontier.pop(), self.size + 1)
+            rows, nodes = np.divmod(frontier.pop(), self.size)
             near = np.einsum("ij,ij->i", queries[rows], self.vectors[nodes]) >= floor
-            yield rows[near], nodes[near]
-            reach((rows[near, None] * (self.size + 1) + self.layers[-1][nodes[near]]).ravel())
+            rows, nodes = rows[near], nodes[near]
+            yield rows, nodes
+            starts, degrees = links.bounds[nodes], links.bounds[nodes + 1] - links.bounds[nodes]
+            reach(np.repeat(rows * self.size, degrees) + links.values[ranges(starts, degrees)])
