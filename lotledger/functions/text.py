@@ -1,14 +1,24 @@
 """Trimming, accent folding and the normal form in which addresses are compared."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotledger.functions.decomposition import decomposed
+
 # The characters with Unicode's White_Space property, which is also what (?U)\s matches.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 _ACCENTS = r"[\u0300-\u036f]"
+_NOT_LATIN = r"[^\x00-ſ̀-ͯ]"
+_BASE_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0x180))
+    if not unicodedata.is_normalized("NFD", letter)
+}
 # A flat, office, shop, parking space or storeroom at the end of an address.
 _CLOSING_UNIT = r"(?:^| )(?:DP|OF|LC|BX|BD) [^ ]+\z"
 _STREET_AND_NUMBER = r"^(.+) ([0-9]{1,9})\z"
@@ -27,13 +37,11 @@ def is_blank(text: Column | str) -> Column:
 def folded(text: Column | str) -> Column:
     """The text decomposed (NFD), without accents and in upper case: ``Ñuñoa`` is ``NUNOA``.
 
-    Spark has no function for NFD, so this calls the ICU library that ships with it. Spark does
-    not allow such a call in a join condition or an aggregate: give the result a column first.
+    In Latin text that comes to one replacement per letter, which is done directly.
     """
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
-    )
-    return F.when(F.isnotnull(text), F.upper(F.regexp_replace(decomposed, _ACCENTS, "")))
+    latin = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    bare = F.when(F.rlike(text, F.lit(_NOT_LATIN)), decomposed(text)).otherwise(latin)
+    return F.upper(F.regexp_replace(bare, _ACCENTS, ""))
 
 
 def address_form(text: Column | str) -> Column:

@@ -7,18 +7,28 @@ the tags alone and refers to the texts by position, so pages made from one templ
 import re
 from collections.abc import Iterator, Sequence
 from html import unescape
+from html.entities import html5
+from itertools import compress
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 # Elements whose content is neither markup nor text.
 _OPAQUE = "|".join(
     rf"(?i:{name})(?=[\s/>]).*?(?:</(?i:{name})(?=[\s/>])|\Z)[^>]*+>?"
-    for name in ("script", "style", "textarea", "template")
+    for name in ("script", "template")
+)
+# Elements whose content is text even where it looks like markup. It is captured with their start
+# tag, unless there is nothing in it that could be misread.
+_TEXT_ONLY = (
+    rf"(?i:(title|textarea|style)(?=[\s/>]){_ATTRIBUTES}>"
+    r"(?![^<&]*+</\2[\s/>]).*?(?=</\2[\s/>]|\Z))"
 )
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
-_MARKUP = re.compile(rf"(?as)(<(?:{_OPAQUE}|/?[A-Za-z]{_ATTRIBUTES}>?|{_COMMENT}))")
+_MARKUP = re.compile(rf"(?as)(<(?:{_OPAQUE}|{_TEXT_ONLY}|/?[A-Za-z]{_ATTRIBUTES}>?|{_COMMENT}))")
 _TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({_ATTRIBUTES})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+# Past any leading zeros, eight digits already name no character; unescape raises on thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_ENTITY = re.compile(r"&(#?[A-Za-z0-9]+;?)(?=(=?))")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CELLS = {"td", "th", "caption"}
@@ -46,8 +56,14 @@ _IMPLIED = {
 
 
 def _decoded(text: str) -> str:
-    # unescape raises on a character number with thousands of digits.
-    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text))
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
+def _decoded_in_attribute(entity: re.Match) -> str:
+    """A name without a semicolon stays as it is before ``=`` or a letter, as in a query string."""
+    name, equals_sign = entity.groups()
+    is_entity = name.startswith("#") or name in html5 and (name.endswith(";") or not equals_sign)
+    return _decoded(entity[0]) if is_entity else entity[0]
 
 
 class Element:
@@ -66,7 +82,7 @@ class Element:
         """The value of the attribute with this lower-case name, if the element has it."""
         for found, *value in _ATTRIBUTE.findall(self._raw_attributes):
             if found.lower() == name:
-                return _decoded("".join(value))
+                return _ENTITY.sub(_decoded_in_attribute, "".join(value))
         return None
 
     def children(self, tag: str) -> list["Element"]:
@@ -91,7 +107,13 @@ class Element:
 def split_markup(html: str | None) -> tuple[tuple[str, ...], list[str]]:
     """A page's tags, comments and scripts, and the decoded texts before, between and after them."""
     pieces = _MARKUP.split((html or "").replace("\r\n", "\n").replace("\r", "\n"))
-    return tuple(pieces[1::2]), [_decoded(text) if "&" in text else text for text in pieces[::2]]
+    markup, text_only = pieces[1::3], pieces[2::3]
+    texts = [_decoded(text) if "&" in text else text for text in pieces[::3]]
+    for at, name in compress(enumerate(text_only), text_only):
+        tag = _TAG.match(markup[at])[0]
+        content = markup[at].removeprefix(tag)
+        markup[at], texts[at + 1] = tag, content if name.lower() == "style" else _decoded(content)
+    return tuple(markup), texts
 
 
 def _close_before(stack: list[Element], tag: str) -> None:

@@ -1,5 +1,7 @@
 """Column functions, on known edge cases and against plain Python on generated text."""
 
+import random
+import unicodedata
 from datetime import date
 from decimal import Decimal
 
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotledger.domain import Period
 from lotledger.functions.dates import as_date, utc_day
+from lotledger.functions.decomposition import decomposed
 from lotledger.functions.keys import joined_key, key_parts
 from lotledger.functions.numbers import as_integer, as_money, as_whole_pesos, with_thousands
 from lotledger.functions.text import (
@@ -106,6 +109,15 @@ def test_text_functions_agree_with_python(spark, texts):
         assert apply(spark, function, texts) == list(map(plain, texts))
 
 
+def test_decomposition_is_exact_in_every_script(spark):
+    points = [chr(n) for n in range(0x30000) if unicodedata.category(chr(n)) not in ("Cs", "Cn")]
+    changing = [c for c in points if unicodedata.combining(c) or unicodedata.decomposition(c)]
+    mixed = random.Random(0).sample(changing + points[::97], len(changing) + len(points[::97]))
+    texts = ["", "".join(points[:0x180]), *("".join(mixed[at::200]) for at in range(200))]
+    assert apply(spark, decomposed, texts) == [unicodedata.normalize("NFD", text) for text in texts]
+    assert apply(spark, folded, texts) == list(map(terms.fold, texts))
+
+
 @a_few_batches
 @given(texts=batches("0159.,$+- \xa0\x1fU"))
 def test_number_functions_agree_with_python(spark, texts):

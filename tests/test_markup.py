@@ -26,7 +26,12 @@ def outline(html: str) -> str:
     [
         ("<DIV>a<br>b<img src=x/></div>", "div:ab(br: img:)"),
         ("<p>1 < 2 &amp; &#209;&nbsp;</p>", "p:1 < 2 & Ñ\xa0"),
-        ("<p>a<!-- <b> -->b<script>if (a<b) '</p>'</SCRIPT >c<style>p{}</style></p>", "p:abc"),
+        ("<p>a<!-- <b> -->b<script>if (a<b) '</p>'</SCRIPT >c</p>", "p:abc"),
+        ("<div>x<textarea>KEPT</textarea>y</div>", "div:xKEPTy(textarea:KEPT)"),
+        ("<p><TEXTAREA a='>'><b>&lt;<!--</textarea >y", "p:<b><<!--y(textarea:<b><<!--)"),
+        ("<p>a<style>b<i>&amp;</style>c</p>", "p:ab<i>&amp;c(style:b<i>&amp;)"),
+        ("<title>a <div id=preview></title><p>b", "title:a <div id=preview> p:b"),
+        ("<title>a <div id=preview>", "title:a <div id=preview>"),
         ("<p>a<div>b</div>", "p:a div:b"),
         ("<div><span>a</div><div>b</span>c</div>", "div:a(span:a) div:bc"),
         ("<div/><div>a</div>", "div:a(div:a)"),
@@ -50,6 +55,16 @@ def test_attributes_in_any_style():
     assert [element.attribute(name) for name in names] == ["one", 'id="x" >', "", "a&b", None]
 
 
+def test_a_query_string_in_an_attribute_is_not_decoded():
+    markup, _ = split_markup('<a href="a?x=1&copy=2&notx&copy;=3&copy &#65=&amp;">')
+    (element,) = build_tree(markup).descendants()
+    assert element.attribute("href") == "a?x=1&copy=2&notx©=3© A=&"
+
+
+def test_a_character_number_counts_by_its_value():
+    assert split_markup(f"&#{'0' * 5000}65;&#x{'0' * 5000}42;") == ((), ["AB"])
+
+
 def test_deep_nesting_does_not_overflow():
     markup, texts = split_markup("<b>" * 20_000 + "deep")
     assert "".join(texts[build_tree(markup).span()]) == "deep"
