@@ -12,10 +12,10 @@ from lotledger.models.effects import EffectsModel
 APPRAISAL = EffectsModel(
     kind_levels=["use_code", "location_code"],
     place_levels=["commune_code", "block"],
-    max_residual=2.5,
+    outlier_scale=2.5,
 )
 MARKET_VALUE = EffectsModel(
-    kind_levels=["land_use"], place_levels=["commune_code", "area_code"], max_residual=0.75
+    kind_levels=["land_use"], place_levels=["commune_code", "area_code"], outlier_scale=0.75
 )
 
 

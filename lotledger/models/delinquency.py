@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,23 +60,30 @@ def payment_habits(record: DataFrame) -> DataFrame:
 
 
 def train(profiles: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to properties that have payment habits and roll features."""
+    """Fit a logistic regression to properties that have payment habits and roll features.
+
+    A ledger that lacks one of the outcomes has nothing to separate. Its model gives everyone the
+    same risk, by the rule of succession.
+    """
     examples = profiles.where(F.isnotnull("label")).select("label", "before.*", *ROLL_FEATURES)
-    # One featureless example of each outcome keeps the fit defined for a ledger that lacks one.
-    prior = profiles.sparkSession.range(2, numPartitions=1).toDF("label")
+    n_examples, n_unpaid = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if n_unpaid in (0, n_examples):
+        risk = (n_unpaid + 1) / (n_examples + 2)
+        constant = SQLTransformer(statement=f"SELECT *, double({risk}) AS risk FROM __THIS__")
+        return PipelineModel([constant])
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(regParam=0.01, tol=1e-4),
     ]
-    training = examples.unionByName(prior, allowMissingColumns=True).fillna(0.0)
-    return Pipeline(stages=stages).fit(training)
+    return Pipeline(stages=stages).fit(examples.fillna(0.0))
 
 
 def score(profiles: DataFrame, model: PipelineModel) -> DataFrame:
     """Add each property's ``risk``. Missing habits or roll features count as zero."""
-    featured = profiles.select("*", "after.*").fillna(0.0, FEATURES)
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(featured).select(*profiles.columns, risk.alias("risk"))
+    scored = model.transform(profiles.select("*", "after.*").fillna(0.0, FEATURES))
+    if "probability" in scored.columns:
+        scored = scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
+    return scored.select(*profiles.columns, "risk")
 
 
 def area_under_curve(scored: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.domain import KEY
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.sources.snapshots import read_snapshot, write_snapshot
 
 FOLDS = 5
@@ -25,12 +25,12 @@ def _lent_to_other_folds(rows: DataFrame) -> DataFrame:
     return _with_fold(rows).withColumn("fold", F.explode(others))
 
 
-def _group_sums(rows: DataFrame, levels: Sequence[str], value: str) -> DataFrame:
-    """The count and sum of ``value`` per fold and group, at every ``depth`` of the levels."""
+def _group_sums(rows: DataFrame, levels: Sequence[str], value: Column, weight: Column) -> DataFrame:
+    """The weight and weighted sum of ``value`` per fold and group, at every ``depth`` of levels."""
     depth = len(levels) - F.bit_count(F.grouping_id())
     groupings = [["fold", *levels[:n]] for n in range(len(levels) + 1)]
     return rows.groupingSets(groupings, "fold", *levels).agg(
-        depth.alias("depth"), F.count(value).alias("n"), F.sum(value).alias("total")
+        depth.alias("depth"), F.sum(weight).alias("n"), F.sum(weight * value).alias("total")
     )
 
 
@@ -42,7 +42,7 @@ def _with_mean(rows: DataFrame, sums: DataFrame, levels: Sequence[str], name: st
         prior = F.coalesce(name, F.col("total") / F.col("n"))
         shrunk = (F.col("total") + PRIOR_WEIGHT * prior) / (F.col("n") + PRIOR_WEIGHT)
         level = sums.where(F.col("depth") == depth).select(*group, "n", "total")
-        rows = lookup_by_key(rows, level, group).withColumn(name, F.coalesce(shrunk, name))
+        rows = lookup_skewed(rows, level, group).withColumn(name, F.coalesce(shrunk, name))
         rows = rows.drop("n", "total")
     return rows.fillna({name: 0.0})
 
@@ -52,23 +52,25 @@ class EffectsModel:
     """Estimates ``target`` as an effect of the property's kind plus an effect of its place.
 
     Each list of levels runs from coarse to fine. Every property belongs to a fold by a hash of
-    its key and is estimated from the other folds only, when training and ever after. Residuals
-    are cut off at ``max_residual``, so that a slipped decimal point does not move a whole block.
+    its key and is estimated from the other folds only, when training and ever after. A place's
+    effect is a mean with Cauchy weights: a residual of ``outlier_scale`` counts half and larger
+    ones ever less, so that a slipped decimal point does not move a whole block.
     """
 
     kind_levels: Sequence[str]
     place_levels: Sequence[str]
-    max_residual: float
+    outlier_scale: float
 
     def train(self, rows: DataFrame, folder: str) -> None:
         """Learn from the rows that have a ``target`` and save the model under ``folder``."""
         known = _lent_to_other_folds(rows.where(F.isnotnull("target")))
-        kinds = write_snapshot(_group_sums(known, self.kind_levels, "target"), f"{folder}/kinds")
-        residual, limit = F.col("target") - F.col("kind_effect"), F.lit(self.max_residual)
-        residuals = _with_mean(known, kinds, self.kind_levels, "kind_effect").withColumn(
-            "residual", F.least(F.greatest(residual, -limit), limit)
-        )
-        write_snapshot(_group_sums(residuals, self.place_levels, "residual"), f"{folder}/places")
+        sums = _group_sums(known, self.kind_levels, F.col("target"), F.lit(1.0))
+        kinds = write_snapshot(sums, f"{folder}/kinds")
+        explained = _with_mean(known, kinds, self.kind_levels, "kind_effect")
+        residual = F.col("target") - F.col("kind_effect")
+        weight = 1 / (1 + (residual / self.outlier_scale) ** 2)
+        sums = _group_sums(explained, self.place_levels, residual, weight)
+        write_snapshot(sums, f"{folder}/places")
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add the ``estimate`` of the model saved under ``folder``."""

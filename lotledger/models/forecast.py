@@ -7,34 +7,37 @@ from lotledger.domain import KEY, PERIOD, Period
 from lotledger.functions.dates import in_period, period_number
 from lotledger.models.accuracy import log_errors
 from lotledger.operators.history import growth
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.rows import latest
 
-# A commune with fewer steps than this follows the nation's growth.
-_MIN_STEPS = 3
-# However long the gap, a forecast stays within e to this power of the last amount.
-_MAX_LOG_GROWTH = 10.0
+# A commune's growth is drawn towards the nation's as if by this many extra steps.
+PRIOR_STEPS = 2.0
+# Each further semester of a gap adds this share of the growth of the one before.
+DAMPING = 0.9
 
 
-def forecast_totals(totals: DataFrame, target: Period) -> DataFrame:
+def forecast_totals(
+    totals: DataFrame, target: Period, prior_steps: float = PRIOR_STEPS, damping: float = DAMPING
+) -> DataFrame:
     """Forecast ``target`` for each property known before it, using earlier periods only.
 
     Growth is the median step per semester, which a general revaluation or a misread amount
-    does not move.
+    does not move. It is continued as a damped trend; ``damping`` must be below 1.
     """
     steps = growth(totals.where(period_number() < target.number))
     step = F.log("semester_factor")
-    usual_step = F.percentile_approx(step, 0.5)
+    usual_step = F.coalesce(F.percentile_approx(step, 0.5), F.lit(0.0))
     communes = steps.groupBy("commune_code").agg(
-        F.when(F.count(step) >= _MIN_STEPS, usual_step).alias("commune_step")
+        usual_step.alias("commune_step"),
+        F.try_divide(F.count(step), F.count(step) + prior_steps).alias("trust"),
     )
-    pace = F.coalesce("commune_step", steps.agg(usual_step).scalar(), F.lit(0.0))
-    limit = F.lit(_MAX_LOG_GROWTH)
-    rise = F.least(F.greatest(pace * (target.number - period_number()), -limit), limit)
+    trust = F.coalesce("trust", F.lit(0.0))
+    pace = trust * F.col("commune_step") + (1 - trust) * steps.agg(usual_step).scalar()
+    rise = pace * (1 - F.pow(damping, target.number - period_number())) / (1 - damping)
 
     last = latest(steps.select(*KEY, *PERIOD, "amount"), KEY, PERIOD)
     actual = totals.where(in_period(target)).select(*KEY, F.col("amount").alias("actual_amount"))
-    return lookup_by_key(last.join(actual, KEY, "left"), communes, ["commune_code"]).select(
+    return lookup_skewed(last.join(actual, KEY, "left"), communes, ["commune_code"]).select(
         *KEY,
         F.col("amount").alias("last_amount"),
         "actual_amount",

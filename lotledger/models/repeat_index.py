@@ -3,6 +3,8 @@
 This is the repeat-sales regression of Bailey, Muth and Nourse (1963), applied to assessments.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,23 +14,38 @@ from lotledger.functions.dates import period_columns, period_number
 from lotledger.operators.history import growth
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system, given as its product, by conjugate gradients."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    while (error := residual @ residual) > 1e-28 * (target @ target):
+        moved = times(direction)
+        step = error / (direction @ moved)
+        solution, residual = solution + step * direction, residual - step * moved
+        direction = residual + residual @ residual / error * direction
+    return solution
+
+
 def _fit_commune(spans: pa.Table) -> pa.Table:
-    """Solve one commune's normal equations, which have one unknown per period."""
+    """Solve one commune's normal equations, one unknown per period, without forming a matrix."""
     ends = np.stack([spans["earlier"].to_numpy(), spans["later"].to_numpy()])
     periods = np.unique(ends)
     earlier, later = np.searchsorted(periods, ends)
-    pairs = np.zeros((len(periods), len(periods)))
-    pairs[earlier, later] = pairs[later, earlier] = spans["n_pairs"].to_numpy()
-    rise = spans["rise"].to_numpy()
-    net_rise = np.bincount(later, rise, len(periods)) - np.bincount(earlier, rise, len(periods))
+    counts = spans["n_pairs"].to_numpy()
 
     linked = np.arange(len(periods)) == 0
-    while (reached := pairs[linked].any(axis=0) & ~linked).any():
-        linked |= reached
-    free = np.flatnonzero(linked)[1:]
-    n_pairs = pairs.sum(axis=0)
-    levels = np.zeros(len(periods))
-    levels[free] = np.linalg.solve((np.diag(n_pairs) - pairs)[np.ix_(free, free)], net_rise[free])
+    while (crossing := linked[earlier] != linked[later]).any():
+        linked[earlier[crossing]] = linked[later[crossing]] = True
+    free = linked & (periods != periods[0])
+
+    def by_period(values: np.ndarray, sign: int) -> np.ndarray:
+        arriving, leaving = (np.bincount(end, values, len(periods)) for end in (later, earlier))
+        return arriving + sign * leaving
+
+    levels = _solve(
+        lambda guess: free * by_period(counts * (guess[later] - guess[earlier]), -1),
+        free * by_period(spans["rise"].to_numpy(), -1),
+    )
+    n_pairs = by_period(counts, 1)
     fitted = {
         "commune_code": np.full(len(periods), spans["commune_code"][0].as_py()),
         "period": periods,

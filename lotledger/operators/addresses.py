@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.domain import KEY
-from lotledger.functions.logic import first_that_applies
+from lotledger.functions.logic import evaluated_once, first_that_applies
 from lotledger.functions.text import address_form
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import key_prefilter, lookup_by_key, lookup_skewed
 from lotledger.operators.places import select_places
 from lotledger.operators.quality import has_blank
 from lotledger.operators.requests import REQUEST_FIELDS, distinct_requests, typed_address
@@ -17,7 +17,8 @@ MAX_EDITS = 2
 
 
 def _addressed(roll: DataFrame) -> DataFrame:
-    return roll.where(F.isnotnull("address")).withColumn("address_form", address_form("address"))
+    form = evaluated_once(address_form("address"))
+    return roll.where(F.isnotnull("address")).withColumn("address_form", form)
 
 
 def _first_lot() -> Column:
@@ -25,9 +26,20 @@ def _first_lot() -> Column:
     return F.min(F.struct("block", "lot")).alias("first_lot")
 
 
-def address_matches(roll: DataFrame) -> DataFrame:
-    """Per commune and address form, its ``first_lot`` and its number of lots."""
-    return _addressed(roll).groupBy(*ADDRESS).agg(_first_lot(), F.count("*").alias("n_matches"))
+def address_matches(roll: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Per commune and address form, its ``first_lot`` and its number of lots.
+
+    Given ``requests``, addresses that none of them typed are dropped before the shuffle.
+    """
+    lots = _addressed(roll)
+    if requests is not None:
+        lots = key_prefilter(typed_forms(requests))(lots)
+    return lots.groupBy(*ADDRESS).agg(_first_lot(), F.count("*").alias("n_matches"))
+
+
+def typed_forms(requests: DataFrame) -> DataFrame:
+    """The ``address_form`` that each request searches for."""
+    return requests.select(evaluated_once(typed_address()).alias("address_form"))
 
 
 def index_addresses(roll: DataFrame) -> DataFrame:
@@ -48,7 +60,7 @@ def index_addresses(roll: DataFrame) -> DataFrame:
 
 def resolve_address(requests: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``block``, ``lot`` and ``n_matches`` to requests that have a ``commune_code``."""
-    found = lookup_by_key(requests.withColumn("address_form", typed_address()), matches, ADDRESS)
+    found = lookup_skewed(requests.withColumn("address_form", typed_address()), matches, ADDRESS)
     return found.select(
         *requests.columns, "first_lot.*", F.coalesce("n_matches", F.lit(0)).alias("n_matches")
     )
@@ -110,7 +122,7 @@ def _similar_streets(typed: DataFrame, known: DataFrame) -> DataFrame:
     those shortenings therefore misses no pair, and never compares names that are far apart.
     """
     longest = known.groupBy("commune_code").agg(F.max(F.length("street")).alias("longest"))
-    plausible = lookup_by_key(typed, longest, ["commune_code"], "inner").where(
+    plausible = lookup_skewed(typed, longest, ["commune_code"], "inner").where(
         F.length("typed_street") <= F.col("longest") + MAX_EDITS
     )
 
@@ -150,18 +162,18 @@ def suggest_properties(requests: DataFrame, communes: DataFrame, roll: DataFrame
         )
     )
     numbers = failed.select("commune_code", "number").distinct()
-    readings = lookup_by_key(_readings(matches), numbers, ["commune_code", "number"], "semi")
+    readings = lookup_skewed(_readings(matches), numbers, ["commune_code", "number"], "semi")
     streets = _similar_streets(
         failed.select("commune_code", "typed_street").distinct(),
         readings.select("commune_code", "street").distinct(),
     )
-    guesses = lookup_by_key(failed.select(*question).distinct(), streets, question[:2], "inner")
+    guesses = lookup_skewed(failed.select(*question).distinct(), streets, question[:2], "inner")
     candidates = lookup_by_key(guesses, readings, ["commune_code", "street", "number"], "inner")
     answers = candidates.groupBy(*question).agg(
         F.min(F.struct("n_edits", "first_lot", "address_form")).alias("best"),
         F.sum("n_matches").alias("n_candidates"),
     )
-    return lookup_by_key(failed, answers, question).select(
+    return lookup_skewed(failed, answers, question).select(
         "request_id",
         "commune_code",
         "best.first_lot.*",

@@ -10,7 +10,7 @@ from lotledger.functions.dates import as_date, period_number, period_number_of
 from lotledger.functions.logic import evaluated_once, first_that_applies
 from lotledger.functions.numbers import MONEY_TOTAL, as_money, share, total
 from lotledger.functions.text import trimmed
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.ledger import CELLS, newest_statements
 from lotledger.operators.quality import has_blank, require_fields, split_rejects
 from lotledger.operators.rows import first_rows, nest_rows, ordered_list
@@ -80,7 +80,7 @@ def classify_instalments(rows: DataFrame, as_of: date) -> DataFrame:
 
 
 def open_ledger(movements: DataFrame) -> DataFrame:
-    """The unsettled rows of each property's last capture, and one row of null cells for each."""
+    """The unsettled rows of each property's last capture, and one of null cells for the rest."""
     return newest_statements(movements, keep=is_unsettled())
 
 
@@ -215,7 +215,7 @@ def with_roll_in_force(owed: DataFrame, standing: DataFrame) -> DataFrame:
 
     not_later = F.filter("timeline", lambda roll: roll["period"] <= period_number_of("due_date"))
     matched = (
-        lookup_by_key(overdue.select(*instalment), timelines)
+        lookup_skewed(overdue.select(*instalment), timelines)
         .withColumn("roll", F.try_element_at(not_later, F.lit(-1)))
         .select(*instalment, *[f"roll.{name}" for name in roll_columns])
     )

@@ -18,17 +18,39 @@ DOCUMENT = [*KEY, "file_name"]
 _WORDING = r"AVAL[ÚU]O TOTAL al (primer|segundo) semestre de ([0-9]{4})"
 STATEMENT = rf"(?U){_WORDING}\s*:\$\s*([0-9.,]+)"
 # How a downloaded certificate is named.
-_FILE_NAME = r"^certificado_aval_ant_([0-9]{4})_([12])"
+_NAME_STEM = "certificado_aval_ant_"
+_FILE_NAME = rf"^{_NAME_STEM}([0-9]{{4}})_([12])"
 
 _WORDING_LENGTH = len("AVALUO TOTAL al segundo semestre de 2024")
 _RUN_PAGES = 1000
 
 
+def is_pdf() -> Column:
+    """Whether a file is named as a PDF."""
+    return F.col("file_path").endswith(".pdf")
+
+
+def path_key() -> dict[str, Column]:
+    """The property that a file's folders name."""
+    path = F.concat(F.lit("/"), "file_path")
+    return {name: as_integer(F.regexp_extract(path, f"/{name}=([^/]*)/", 1)) for name in KEY}
+
+
+def name_period() -> dict[str, Column]:
+    """The period in a file's name."""
+    name = F.substring_index("file_path", "/", -1)
+    return {part: captured(name, _FILE_NAME, at).cast("int") for at, part in enumerate(PERIOD, 1)}
+
+
+def proper_path() -> Column:
+    """Where the certificate of a property and period belongs; null if either is incomplete."""
+    folders = (part for name in KEY for part in (F.lit(f"{name}="), F.col(name), F.lit("/")))
+    return F.concat(*folders, F.lit(_NAME_STEM), "tax_year", F.lit("_"), "semester", F.lit(".pdf"))
+
+
 def certificate_pdfs(files: DataFrame) -> DataFrame:
     """The files that end in ``.pdf``, with the property that their folders name, if any."""
-    path = F.concat(F.lit("/"), "file_path")
-    folders = {name: as_integer(F.regexp_extract(path, f"/{name}=([^/]*)/", 1)) for name in KEY}
-    return with_parsed_columns(files.where(F.col("file_path").endswith(".pdf")), folders)
+    return with_parsed_columns(files.where(is_pdf()), path_key())
 
 
 def is_keyless() -> Column:
@@ -38,11 +60,9 @@ def is_keyless() -> Column:
 
 def describe_files(pdfs: DataFrame) -> DataFrame:
     """Add the period in the file's name, its size, and whether it is damaged."""
-    name = F.substring_index("file_path", "/", -1)
     return pdfs.withColumns(
         {
-            "tax_year": captured(name, _FILE_NAME, 1).cast("int"),
-            "semester": captured(name, _FILE_NAME, 2).cast("int"),
+            **name_period(),
             "n_bytes": F.length("file_bytes").cast("bigint"),
             "is_damaged": is_damaged("file_bytes"),
         }
@@ -110,11 +130,9 @@ def _assemble_in_runs(pages: DataFrame) -> DataFrame:
 def mine_pages(pages: DataFrame) -> DataFrame:
     """One row per document of a page table, with its first statement, which may span pages.
 
-    No task holds a very long document whole. Whether there can be one shows in the page numbers,
-    which Parquet's statistics answer without reading the rows.
+    All text is searched, run by run, so that no task has to hold a very long document whole.
     """
-    all_short = pages.where(~F.col("page_no").between(0, _RUN_PAGES - 1)).isEmpty()
-    documents = assemble_text(pages) if all_short else _assemble_in_runs(pages)
+    documents = _assemble_in_runs(pages)
     return extract_assessments(documents).select(*DOCUMENT, "n_pages", "status", *PERIOD, "amount")
 
 

@@ -9,7 +9,7 @@ from lotledger.domain import BLOCK, KEY
 from lotledger.functions.logic import evaluated_once
 from lotledger.functions.numbers import PESO_TOTAL, as_whole_pesos, share
 from lotledger.operators.groups import Groups, by_group_size, per_group
-from lotledger.operators.joins import attach_lists, lookup_by_key
+from lotledger.operators.joins import attach_lists, lookup_skewed
 from lotledger.operators.roll import numbered_addresses
 from lotledger.operators.rows import first_rows, nest_rows
 
@@ -94,7 +94,7 @@ def nearest_in_value(lots: DataFrame, n_peers: int) -> DataFrame:
         lambda rows, groups: groups.sliding(rows, ["assessed_total"], n_peers, closest),
     )
     shortlist = F.slice(F.sort_array(F.transform("peers", with_gap)), 1, n_peers + 1)
-    listed = lookup_by_key(lots, surrounded.withColumn("peers", shortlist), value, "inner")
+    listed = lookup_skewed(lots, surrounded.withColumn("peers", shortlist), value, "inner")
     others = F.slice(F.filter("peers", lambda peer: peer["peer_lot"] != F.col("lot")), 1, n_peers)
     return listed.select(*KEY, F.posexplode(others).alias("place", "peer")).select(
         *KEY,
@@ -181,7 +181,7 @@ def _along_hot_streets(lots: DataFrame, reach: int) -> DataFrame:
         doors = lots.groupBy(*door).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         sums = measure(doors.withColumn("stretch", stretches), [*_STREET, "stretch"], reach)
         own = sums.where(F.col("stretch") == home).drop("stretch", "n", "total")
-        measured = lookup_by_key(measured, own, door)
+        measured = lookup_skewed(measured, own, door)
     return measured
 
 

@@ -3,82 +3,38 @@
 A graph is given as memberships, ``commune_code``, ``node`` and ``hub``: nodes that share a hub
 are linked. A hub of a million nodes is thus a million rows and not a trillion pairs.
 
-A commune within the hot-group limit is solved inside a task, in one pass whatever the length of
-its chains. A larger one is solved by repeated joins, with a checkpoint after each pass.
+Both searches are repeated joins whose result is saved after each pass, whatever a commune's size.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.groups import by_group_size
-from lotledger.operators.joins import lookup_by_key
-from lotledger.session import checkpointed
+from lotledger.operators.joins import lookup_skewed
+from lotledger.session import checkpointed, staged
 
 COMMUNE = "commune_code"
 NODE = [COMMUNE, "node"]
 HUB = [COMMUNE, "hub"]
 
 
-class _Walker:
-    """Breadth-first walks through one commune's memberships that visit each node once in all."""
-
-    def __init__(self, members: pa.Table):
-        self.unvisited = defaultdict(list)
-        self._nodes_of = defaultdict(list)
-        for node, hub in zip(members["node"].to_pylist(), members["hub"].to_pylist()):
-            self.unvisited[node].append(hub)
-            self._nodes_of[hub].append(node)
-
-    def walk(self, sources: Iterable) -> Iterator[tuple]:
-        """Each node that can be reached, its distance, and the lowest source at that distance."""
-        queue = [(node, 0, node, self.unvisited.pop(node)) for node in sorted(sources)]
-        for node, hops, source, hubs in queue:
-            yield node, hops, source
-            for neighbour in (other for hub in hubs for other in self._nodes_of.pop(hub, ())):
-                if neighbour in self.unvisited:
-                    queue.append((neighbour, hops + 1, source, self.unvisited.pop(neighbour)))
-
-
-def _commune_table(members: pa.Table, visits: list[tuple]) -> pa.Table:
-    node_type = members["node"].type
-    types = {COMMUNE: pa.int64(), "node": node_type, "hops": pa.int32(), "source": node_type}
-    commune = members[COMMUNE][0].as_py()
-    rows = [dict(zip(types, (commune, *visit))) for visit in visits]
-    return pa.Table.from_pylist(rows, pa.schema(types))
-
-
-def _in_tasks(members: DataFrame, solve: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    node_type = members.schema["node"].dataType.simpleString()
-    schema = f"{COMMUNE} bigint, node {node_type}, hops int, source {node_type}"
-    return members.groupBy(COMMUNE).applyInArrow(solve, schema)
-
-
-def _walk_components(members: pa.Table) -> pa.Table:
-    walker = _Walker(members)
-    starts = (node for node in sorted(walker.unvisited) if node in walker.unvisited)
-    return _commune_table(members, [visit for node in starts for visit in walker.walk([node])])
-
-
 def _lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:
     """Add ``lowest``: the lowest node that an edge leads down to from the node in column ``of``."""
     lowest = edges.groupBy(COMMUNE, F.col("high").alias(of)).agg(F.min("low").alias("lowest"))
-    return lookup_by_key(edges, lowest, [COMMUNE, of])
+    return lookup_skewed(edges, lowest, [COMMUNE, of])
 
 
-def _star_components(members: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star.
+def connected_components(members: DataFrame) -> DataFrame:
+    """Each node's ``component``, named by its lowest node. That lowest node gets no row.
 
-    The number of passes grows with the logarithm of a chain's length (Kiveris and others,
-    "Connected Components in MapReduce and Beyond", 2014).
+    Large-star and small-star steps alternate until every component is a star. The number of passes
+    grows with the logarithm of a chain's length (Kiveris and others, "Connected Components in
+    MapReduce and Beyond", 2014).
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
     centres = members.groupBy(*HUB).agg(F.min("node").alias("low"))
-    edges = lookup_by_key(members, centres, HUB).select(COMMUNE, F.col("node").alias("high"), low)
+    edges = lookup_skewed(members, centres, HUB).select(COMMUNE, F.col("node").alias("high"), low)
     edges = checkpointed(edges.where(high != low))
     while True:
         large = _lowest_neighbours(edges, "low").select(
@@ -95,45 +51,24 @@ def _star_components(members: DataFrame) -> DataFrame:
             return edges.select(COMMUNE, high.alias("node"), low.alias("component"))
 
 
-def connected_components(members: DataFrame) -> DataFrame:
-    """Each node's ``component``, named by its lowest node. That lowest node gets no row."""
-
-    def walked(part: DataFrame) -> DataFrame:
-        visits = _in_tasks(part, _walk_components).where(F.col("hops") > 0)
-        return visits.select(*NODE, F.col("source").alias("component"))
-
-    return by_group_size(members, [COMMUNE], ordinary=walked, hot=_star_components)
-
-
-def _walk_from_sources(members: pa.Table) -> pa.Table:
-    sources = members.filter(members["is_source"])["node"].unique().to_pylist()
-    return _commune_table(members, list(_Walker(members).walk(sources)))
-
-
-def _spread_from_sources(members: DataFrame) -> DataFrame:
-    def lowest_source(rows: DataFrame, by: list[str]) -> DataFrame:
-        return rows.groupBy(*by).agg(F.min("source").alias("source"))
-
-    sources = members.where("is_source").select(*NODE, F.col("node").alias("source"))
-    levels = [checkpointed(sources.distinct())]
-    while not levels[-1].isEmpty():
-        hubs = lowest_source(lookup_by_key(members, levels[-1], NODE, "inner"), HUB)
-        touched = lowest_source(lookup_by_key(members, hubs, HUB, "inner"), NODE)
-        # Links go both ways, so a step cannot lead further back than the level before.
-        visited = reduce(DataFrame.unionByName, levels[-2:])
-        levels.append(checkpointed(touched.join(visited, NODE, "anti")))
-    numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-    return reduce(DataFrame.unionByName, numbered)
+def _lowest_source(rows: DataFrame, by: list[str]) -> DataFrame:
+    return rows.dropna(subset="source").groupBy(*by).agg(F.min("source").alias("source"))
 
 
 def nearest_sources(members: DataFrame) -> DataFrame:
     """For each node that can reach one with ``is_source``: the fewest ``hops`` and that ``source``.
 
-    Of several sources at that distance, the lowest is given.
+    Of several sources at that distance, the lowest is given. A pass takes one hop from the nodes
+    reached last, which carry their source, and then drops those nodes and their hubs.
     """
-    return by_group_size(
-        members,
-        [COMMUNE],
-        ordinary=lambda part: _in_tasks(part, _walk_from_sources),
-        hot=_spread_from_sources,
-    )
+    source, own = F.col("source"), F.when(F.col("is_source"), F.col("node"))
+    pending = staged(members.select(*NODE, "hub", own.alias("source")))
+    levels = []
+    while True:
+        levels.append(_lowest_source(pending, NODE).withColumn("hops", F.lit(len(levels))))
+        if pending.dropna(subset=["source", "hub"]).isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        unreached = pending.where(source.isNull()).drop("source")
+        offered = lookup_skewed(unreached, _lowest_source(pending, HUB), HUB)
+        remaining = offered.select(*NODE, F.when(source.isNull(), F.col("hub")).alias("hub"))
+        pending = staged(lookup_skewed(remaining, _lowest_source(offered, NODE), NODE))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.session import checkpointed, hot_group_rows, shuffle_tasks
 
 Order = Sequence[Column | str]
@@ -54,7 +54,7 @@ class HotGroups(Groups):
 
     def aggregate(self, rows: DataFrame, **measures: Column) -> DataFrame:
         totals = rows.groupBy(*self.keys).agg(*[m.alias(name) for name, m in measures.items()])
-        return lookup_by_key(rows, totals, self.keys)
+        return lookup_skewed(rows, totals, self.keys)
 
     def position(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         counted = self._running_count(rows.withColumn("_count", F.lit(1)), order)
@@ -67,14 +67,14 @@ class HotGroups(Groups):
         ranks = values.select(
             *self.keys, value, (F.col("_through") - F.col("_count") + 1).alias(name)
         )
-        return lookup_by_key(rows, ranks, [*self.keys, value])
+        return lookup_skewed(rows, ranks, [*self.keys, value])
 
     def median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         values = self._running_count(self._value_counts(rows, value), [value])
         through, size = F.col("_through"), F.col("_size")
         middle = values.where((2 * (through - F.col("_count")) <= size) & (2 * through >= size))
         medians = middle.groupBy(*self.keys).agg(F.avg(F.col(value).cast("double")).alias(name))
-        return lookup_by_key(rows, medians, self.keys)
+        return lookup_skewed(rows, medians, self.keys)
 
     def sliding(
         self, rows: DataFrame, order: Order, reach: int, measures: WindowMeasures
@@ -114,7 +114,7 @@ class HotGroups(Groups):
             )
         )
         so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        summed = lookup_by_key(sliced.withColumn("_through", count.over(so_far)), offsets, part)
+        summed = lookup_skewed(sliced.withColumn("_through", count.over(so_far)), offsets, part)
         return summed.withColumn("_through", F.col("_through") + F.col("_offset"))
 
 
@@ -131,8 +131,8 @@ def by_group_size(
     if hot_keys.isEmpty():
         return ordinary(rows)
     hot_keys = checkpointed(hot_keys)
-    hot_rows = checkpointed(lookup_by_key(rows, hot_keys, keys, "semi"))
-    return ordinary(lookup_by_key(rows, hot_keys, keys, "anti")).unionByName(hot(hot_rows))
+    hot_rows = checkpointed(lookup_skewed(rows, hot_keys, keys, "semi"))
+    return ordinary(lookup_skewed(rows, hot_keys, keys, "anti")).unionByName(hot(hot_rows))
 
 
 def per_group(

@@ -11,7 +11,7 @@ from lotledger.functions.dates import period_columns, period_label, period_numbe
 from lotledger.functions.logic import first_that_applies
 from lotledger.functions.numbers import as_integer
 from lotledger.operators.certificates import describe_files, is_keyless, is_mined
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.quality import fill_defaults
 from lotledger.operators.rows import latest, nest_rows, ordered_list
 
@@ -50,7 +50,7 @@ def offered_periods(options: DataFrame) -> DataFrame:
 
 def available_periods(grid: DataFrame, offered: DataFrame) -> DataFrame:
     """Add ``is_offered``, which parts the periods to fetch from those to skip."""
-    flagged = lookup_by_key(grid, offered.withColumn("is_offered", F.lit(True)), PERIOD)
+    flagged = lookup_skewed(grid, offered.withColumn("is_offered", F.lit(True)), PERIOD)
     return flagged.fillna({"is_offered": False})
 
 
@@ -157,7 +157,7 @@ def newest_certificates(files: DataFrame) -> DataFrame:
 
 def reconcile_with_roll(totals: DataFrame, standing: DataFrame) -> DataFrame:
     """Compare certified totals with the roll, in the periods for which there is a roll."""
-    covered = lookup_by_key(totals, standing.select(*PERIOD).distinct(), PERIOD, "semi")
+    covered = lookup_skewed(totals, standing.select(*PERIOD).distinct(), PERIOD, "semi")
     roll = standing.select(*KEY, *PERIOD, "assessed_total", F.lit(True).alias("on_roll"))
     certified, published = F.col("amount"), F.col("assessed_total")
     statuses = {

@@ -14,6 +14,17 @@ _LONG_LIST = 1000
 
 def lookup_by_key(
     rows: DataFrame, table: DataFrame, keys: Sequence[str] = KEY, how: str = "left"
+) -> DataFrame:
+    """Join ``table`` onto ``rows`` on plain columns, so shuffles are shared and partitions pruned.
+
+    A null key matches nothing. Use ``lookup_skewed`` where one key may hold much of ``rows``.
+    """
+    added = [name for name in table.columns if name not in keys and how not in ("semi", "anti")]
+    return rows.join(table, list(keys), how).select(*rows.columns, *added)
+
+
+def lookup_skewed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str] = KEY, how: str = "left"
 ) -> DataFrame:
     """Join ``table`` onto ``rows``, however often a key repeats in ``rows``. Null matches null.
 
@@ -39,7 +50,7 @@ def attach_lists(rows: DataFrame, lists: DataFrame, keys: Sequence[str], row_id:
     demand = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_copy).alias("_copies"))
     copies = F.col("_copies")
     dealt = (
-        lookup_by_key(rows, demand.where(copies > 1), keys)
+        lookup_skewed(rows, demand.where(copies > 1), keys)
         .withColumn("_salt", F.pmod(F.xxhash64(row_id), F.coalesce(copies, F.lit(1))))
         .repartition(shuffle_tasks(spark), *keys, "_salt")
     )

@@ -11,7 +11,7 @@ from lotledger.functions.logic import first_that_applies
 from lotledger.functions.numbers import MONEY_TOTAL, as_money
 from lotledger.functions.text import trimmed
 from lotledger.operators.groups import per_group
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.portals import STATEMENT_CELLS
 from lotledger.operators.rows import first_rows, with_parsed_columns
 
@@ -34,16 +34,18 @@ def newest_statements(
 ) -> DataFrame:
     """The rows of each property's last statement by ``order``, each once.
 
-    ``keep`` spares the shuffle the rows that the caller has no use for. It does not affect which
-    statement is the last, and adds a row of null cells to each so that no property is lost.
+    ``keep`` spares the shuffle the rows that the caller has no use for. A statement's other rows
+    shrink to one of null cells, so they still show which is the last and no property is lost.
+    The table is scanned once: the rows and the choice come from the same shuffle.
     """
+    cells = ["row_no", *CELLS]
+    if keep is not None:
+        cells = [F.when(keep, F.col(name)).alias(name) for name in cells]
+    distinct = rows.select(*KEY, *order, *cells).distinct()
     # The maximum of a plain column is found by hashing; that of a struct needs a sort.
-    greatest = [F.max(n) if len(order) == 1 else F.max(F.struct(*order))[n] for n in order]
-    last = rows.groupBy(*KEY).agg(*greatest).toDF(*KEY, *order)
-    sheets = _sheets(rows if keep is None else rows.where(keep), order)
-    in_force = lookup_by_key(sheets, last, last.columns, "semi")
-    newest = in_force.select(*KEY, *order, F.inline("sheet"))
-    return newest if keep is None else newest.unionByName(last, allowMissingColumns=True)
+    recency = order[0] if len(order) == 1 else F.struct(*order)
+    last = distinct.groupBy(*KEY).agg(*[F.max_by(name, recency) for name in order])
+    return lookup_skewed(distinct, last.toDF(*KEY, *order), [*KEY, *order], "inner")
 
 
 def first_page(movements: DataFrame, page_size: int) -> DataFrame:
@@ -104,7 +106,7 @@ def _comparable_balances(movements: DataFrame) -> DataFrame:
     capture = [*KEY, "captured_at"]
     sheets = _sheets(movements, ["captured_at"])
     has_neighbour = F.coalesce("previous_at", "next_at").isNotNull()
-    rows = lookup_by_key(sheets, _capture_timeline(movements), capture).select(
+    rows = lookup_skewed(sheets, _capture_timeline(movements), capture).select(
         *capture, "previous_at", "next_at", F.inline(F.when(has_neighbour, F.col("sheet")))
     )
     typed = {

@@ -19,7 +19,7 @@ from lotledger.domain import KEY
 from lotledger.functions.dates import period_columns, period_number
 from lotledger.functions.logic import first_that_applies
 from lotledger.functions.text import address_form, without_unit
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.roll import parse_roll, sound_rows
 from lotledger.operators.rows import latest
 from lotledger.operators.sites import identifies_a_place
@@ -57,7 +57,7 @@ def _comings_and_goings(lives: DataFrame) -> DataFrame:
             F.greatest(F.col(state)["assessed_total"], F.lit(1)).cast("double").alias("weight"),
         )
 
-    events = lookup_by_key(lives, spans, ["commune_code"]).select(
+    events = lookup_skewed(lives, spans, ["commune_code"]).select(
         *KEY, "opened", "closed", F.inline(F.array(event("first", False), event("last", True)))
     )
     inside = events.where(F.col("handover_period").between(F.col("opened") + 1, F.col("closed")))
@@ -82,7 +82,7 @@ def _handovers_at(events: DataFrame, place: Column, is_exact: bool) -> DataFrame
         (F.bool_and(undivided | parent) | F.bool_and(undivided | ~parent)).alias("has_whole_side"),
     )
     complete = summaries.where((F.least("n_parents", "n_children") > 0) & F.col("has_whole_side"))
-    return lookup_by_key(placed, complete, HANDOVER, "inner")
+    return lookup_skewed(placed, complete, HANDOVER, "inner")
 
 
 def find_handovers(lives: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def inherited_totals(timeline: DataFrame, handovers: DataFrame) -> DataFrame:
     generations = []
     while not generations or not generation.isEmpty():
         estates = generation.join(parents, KEY).groupBy(*HANDOVER, "period").agg(*pooled)
-        heirs = lookup_by_key(children, estates, HANDOVER, "inner")
+        heirs = lookup_skewed(children, estates, HANDOVER, "inner")
         generation = checkpointed(heirs.select(*KEY, "period", portion, "ancestor"))
         generations.append(generation)
     return reduce(DataFrame.unionByName, generations).groupBy(*KEY, "period").agg(*pooled)

@@ -9,7 +9,7 @@ from lotledger.domain import UNKNOWN_PLACE
 from lotledger.functions.logic import first_that_applies
 from lotledger.functions.numbers import as_integer, captured
 from lotledger.functions.text import address_form, folded, is_blank
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.quality import require_fields
 
 # What the tax portal and the treasury call their lists of communes.
@@ -31,7 +31,7 @@ def treasury_code(label: Column | str) -> Column:
 def _with_entry(rows: DataFrame, communes: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of the first commune listed under exactly the row's ``commune_name``."""
     dictionary = communes.groupBy("commune_name").agg(F.min_by(column, "ord").alias(column))
-    return lookup_by_key(rows, dictionary, ["commune_name"])
+    return lookup_skewed(rows, dictionary, ["commune_name"])
 
 
 def lookup_commune_code(rows: DataFrame, communes: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def match_first_containing(
     typed = rows.withColumn("_typed", F.when(~is_blank(column), folded(column)))
     probes = typed.withColumn("_letter", F.substring("_typed", 1, 1))
     hits = F.filter("_options", lambda option: option["_label"].contains(F.col("_typed")))
-    matched = lookup_by_key(probes, index, [*scope, "_letter"]).withColumn("_hit", F.get(hits, 0))
+    matched = lookup_skewed(probes, index, [*scope, "_letter"]).withColumn("_hit", F.get(hits, 0))
     return matched.select(*rows.columns, *[f"_hit.{name}" for name in added])
 
 
@@ -125,6 +125,6 @@ def crosswalk(options: DataFrame, communes: DataFrame) -> DataFrame:
 def with_region(rows: DataFrame, communes: DataFrame) -> DataFrame:
     """Add the ``region_name`` under which the row's commune code is first listed."""
     regions = communes.groupBy("commune_code").agg(F.min_by("region_name", "ord").alias("_region"))
-    named = lookup_by_key(rows, regions.dropna(subset="commune_code"), ["commune_code"])
+    named = lookup_skewed(rows, regions.dropna(subset="commune_code"), ["commune_code"])
     region = F.coalesce("_region", F.lit(UNKNOWN_PLACE))
     return named.withColumn("region_name", region).drop("_region")

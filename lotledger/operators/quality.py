@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lotledger.functions.logic import any_of, first_that_applies
 from lotledger.functions.numbers import as_integer
 from lotledger.functions.text import is_blank
-from lotledger.operators.groups import per_group
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.groups import HotGroups
+from lotledger.operators.joins import lookup_skewed
 
 
 def coerce_integers(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -53,16 +53,20 @@ def key_audit(rows: DataFrame, key: str) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_keys"))
 
 
-def repeated_rows(rows: DataFrame, key: str) -> DataFrame:
-    """All rows of every key that occurs more than once, with that key's ``n_rows``."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
-    return lookup_by_key(rows, counts.where(F.col("n_rows") > 1), [key], "inner")
+def key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Each key with its ``n_rows``."""
+    return rows.groupBy(key).agg(F.count("*").alias("n_rows"))
+
+
+def repeated_rows(rows: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
+    """All rows of every repeated key, with its ``n_rows``; pass ``key_counts`` that are at hand."""
+    counts = key_counts(rows, key) if counts is None else counts
+    return lookup_skewed(rows, counts.where(F.col("n_rows") > 1), [key], "inner")
 
 
 def duplicate_rows(rows: DataFrame, key: str, row_id: str) -> DataFrame:
-    """``repeated_rows``, numbered from 1 in ``sort_no`` by key and then by ``row_id``."""
-    return per_group(
-        repeated_rows(rows, key).withColumn("_listing", F.lit(0)),
-        ["_listing"],
-        lambda part, listing: listing.position(part, [key, row_id], "sort_no"),
-    ).drop("_listing")
+    """``repeated_rows``, numbered from 1 in ``sort_no`` by key and then by ``row_id``.
+
+    Each task numbers one range of that order.
+    """
+    return HotGroups(keys=()).position(repeated_rows(rows, key), [key, row_id], "sort_no")

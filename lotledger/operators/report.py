@@ -15,7 +15,7 @@ from lotledger.operators.arrears import classify_instalments, instalment_lists
 from lotledger.operators.certificates import is_mined, mine_files
 from lotledger.operators.comparables import as_portal_shows, block_lists, with_comparables
 from lotledger.operators.history import POINT, recent_history
-from lotledger.operators.joins import key_prefilter, lookup_by_key
+from lotledger.operators.joins import key_prefilter, lookup_by_key, lookup_skewed
 from lotledger.operators.portals import (
     DETAIL_FIELDS,
     latest_usable,
@@ -99,7 +99,7 @@ class ReportParts:
 
     def reports_for(self, subjects: DataFrame) -> DataFrame:
         """One nested report per resolved request. A missing source gives nulls or empty lists."""
-        joined = with_comparables(lookup_by_key(subjects, self.properties), self.blocks)
+        joined = with_comparables(lookup_skewed(subjects, self.properties), self.blocks)
         lists = ["overdue", "next_due", "labels", "amounts"]
         return fill_defaults(joined, dict.fromkeys(lists, [])).select(
             "request_id",
@@ -115,12 +115,25 @@ class ReportParts:
 def build_reports(
     subjects: DataFrame, roll: DataFrame, documents: Documents, as_of: date, rate: Decimal | int
 ) -> DataFrame:
-    """The report of each resolved request. For few requests, only their blocks are worked out."""
+    """The report of each resolved request. Only the requested blocks are worked out."""
     on_requested_blocks = key_prefilter(subjects.select(*BLOCK))
     lots, relevant = on_requested_blocks(roll), documents.narrowed(on_requested_blocks)
     return ReportParts.build(lots, relevant, as_of, rate).reports_for(subjects)
 
 
+def answers(resolved: DataFrame, roll: DataFrame, reports: DataFrame) -> DataFrame:
+    """Every request's ``status`` and, if it resolved, what the roll says and its report."""
+    listed = roll.select(
+        *KEY,
+        F.col("tax_year").alias("roll_year"),
+        F.col("semester").alias("roll_semester"),
+        F.col("address").alias("roll_address"),
+        F.col("assessed_total").alias("roll_total"),
+    )
+    requests = lookup_skewed(resolved.select("request_id", "status", *KEY), listed)
+    return lookup_by_key(requests, reports.drop(*KEY), ["request_id"])
+
+
 def stale_reports(subjects: DataFrame, roll: DataFrame, news: Documents) -> DataFrame:
     """The requests whose report the new documents touch, with a flag for each kind of news."""
     sources = {
@@ -138,7 +151,7 @@ def stale_reports(subjects: DataFrame, roll: DataFrame, news: Documents) -> Data
     blocks = revalued.groupBy(*BLOCK).agg(F.count("*").alias("n_revalued"))
 
     flagged = (
-        lookup_by_key(lookup_by_key(subjects, touched), blocks, BLOCK)
+        lookup_skewed(lookup_skewed(subjects, touched), blocks, BLOCK)
         .fillna({**dict.fromkeys(sources, False), "n_revalued": 0})
         .withColumn("new_neighbour", F.col("n_revalued") > F.col("new_detail").cast("int"))
     )
@@ -165,7 +178,7 @@ def dossiers(
         .join(certified, KEY, "left")
         .fillna({"n_certificates": 0})
     )
-    return lookup_by_key(facts, sizes, BLOCK).select(
+    return lookup_skewed(facts, sizes, BLOCK).select(
         *KEY,
         "address",
         "use_code",

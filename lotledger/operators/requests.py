@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import MICROS_PER_MINUTE, MICROS_PER_SECOND, time_slot, utc_day
 from lotledger.functions.text import address_form
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.quality import has_blank, require_fields
 
 REQUEST_FIELDS = ["region_name", "commune_name", "street", "house_number"]
@@ -119,7 +119,7 @@ def service_times(events: DataFrame, limit_minutes: int) -> DataFrame:
     def since_asked(instant: Column) -> Column:
         return F.unix_micros(instant) - F.unix_micros("asked")
 
-    in_time = lookup_by_key(events, asked, ["request_id"], "inner").where(
+    in_time = lookup_skewed(events, asked, ["request_id"], "inner").where(
         since_asked(happened).between(0, limit_minutes * MICROS_PER_MINUTE)
     )
     served = in_time.groupBy("request_id", "asked").agg(

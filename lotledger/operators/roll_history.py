@@ -62,17 +62,20 @@ def starting_master(snapshots: DataFrame) -> DataFrame:
     """Each property's newest stored row. ``line_id`` stays null until a line replaces it."""
     newest = latest(sound_rows(snapshots), KEY, [*PERIOD, "row_id"])
     return newest.select(
-        *ROLL_FIELDS, F.lit(None).cast("bigint").alias("line_id"), F.lit(True).alias("was_stored")
+        *ROLL_FIELDS,
+        F.lit(None).cast("string").alias("delivery"),
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.lit(True).alias("was_stored"),
     )
 
 
 def merge_into_master(master: DataFrame, lines: DataFrame) -> DataFrame:
     """The master after the lines: the latest period wins, then a line, then the later line.
 
-    The winner keeps its ``line_id``, so files can be merged in any order, or twice.
+    The winner keeps its ``delivery`` and ``line_id``, so files can be merged in any order, or twice.
     """
     delivered = sound_rows(parse_roll(lines)).withColumn("was_stored", F.lit(False))
-    record = F.struct(*PERIOD, "line_id", *ATTRIBUTES)
+    record = F.struct(*PERIOD, "delivery", "line_id", *ATTRIBUTES)
     merged = (
         master.unionByName(delivered.select(*master.columns))
         .groupBy(*KEY)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.domain import PERIOD
+from lotledger.domain import KEY, PERIOD
 from lotledger.operators.roll import ATTRIBUTES, ROLL_FIELDS, split_property_key
+from lotledger.operators.rows import latest
 from lotledger.sources.tables import ROLL_SCHEMA
 
 
@@ -23,3 +24,16 @@ def indexed_roll(entries: DataFrame) -> DataFrame:
         *[f"value.{name}" for name in (*PERIOD, *ATTRIBUTES)],
     )
     return split_property_key(records).select("file_name", "entry_no", "property_key", *ROLL_FIELDS)
+
+
+def pooled_entries(exported: DataFrame, archived: DataFrame) -> DataFrame:
+    """The roll rows of both sets of index entries, each with its ``origin``."""
+    newer = indexed_roll(exported).withColumn("origin", F.lit("export"))
+    return newer.unionByName(indexed_roll(archived).withColumn("origin", F.lit("archive")))
+
+
+def winning_entries(pooled: DataFrame) -> DataFrame:
+    """Per property and period, the exported or else the last archived entry, and ``n_entries``."""
+    order = [F.col("origin") == "export", "file_name", "entry_no"]
+    winners = latest(pooled.withColumn("n_entries", F.lit(1)), KEY + PERIOD, order, ["n_entries"])
+    return winners.select(*ROLL_FIELDS, "origin", "n_entries")

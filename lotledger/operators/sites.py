@@ -7,7 +7,7 @@ from lotledger.domain import BLOCK, KEY
 from lotledger.functions.text import address_form
 from lotledger.operators.graphs import connected_components, nearest_sources
 from lotledger.operators.groups import per_group
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.roll import numbered_addresses
 from lotledger.session import checkpointed, concurrently
 
@@ -37,7 +37,7 @@ def linked_sites(standing: DataFrame) -> DataFrame:
         F.explode("forms").alias("node"),
         F.concat_ws("/", "block", "lot").alias("hub"),
     )
-    placed = lookup_by_key(
+    placed = lookup_skewed(
         properties.select(*KEY, F.array_min("forms").alias("node")),
         connected_components(moves),
         ["commune_code", "node"],
@@ -77,7 +77,7 @@ def spread_market_values(roll: DataFrame, land_values: DataFrame) -> DataFrame:
     observed = F.isnotnull("market_m2")
     hundred = F.concat_ws(" ", "street", F.floor(F.col("street_number") / 100)).alias("hub")
     frontages = numbered_addresses(addresses).select(*BLOCK, hundred).distinct()
-    members = lookup_by_key(frontages, values, BLOCK).select(
+    members = lookup_skewed(frontages, values, BLOCK).select(
         "commune_code", F.col("block").alias("node"), "hub", observed.alias("is_source")
     )
     nearest = nearest_sources(members).withColumnRenamed("node", "block")
@@ -89,4 +89,4 @@ def spread_market_values(roll: DataFrame, land_values: DataFrame) -> DataFrame:
         F.when(observed, F.col("block")).otherwise(F.col("source")).alias("source_block"),
     )
     sources = values.withColumnRenamed("block", "source_block")
-    return lookup_by_key(sourced, sources, ["commune_code", "source_block"])
+    return lookup_skewed(sourced, sources, ["commune_code", "source_block"])
