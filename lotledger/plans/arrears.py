@@ -1,6 +1,7 @@
 """Jobs on the treasury's instalments."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,13 @@ from lotledger.operators.portals import (
 from lotledger.operators.roll import standing_rows
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
-from lotledger.sources.snapshots import load_or_build, write_snapshot, write_snapshots
+from lotledger.sources.snapshots import (
+    add_to_snapshot,
+    load_or_build,
+    revise_snapshot,
+    write_snapshot,
+    write_snapshots,
+)
 from lotledger.sources.tables import read_table
 
 
@@ -50,17 +57,21 @@ def arrears_statement(
 def ledger_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace each property's rows in the ``ledger`` by those of its newest statement.
 
-    The ledger starts from the stored captures. Failed fetches go to ``unusable_pages``.
+    The ledger starts from the stored captures, and only the buckets that pages touch are rewritten.
+    Failed fetches are added to ``unusable_pages``.
     """
     out = output_folder(spark, output_dir)
     movements = read_table(spark, input_dir, "movements")
-    stored, pages = concurrently(
+    _, pages = concurrently(
         spark,
         lambda: load_or_build(spark, f"{out}/ledger", lambda: ledger.starting_ledger(movements)),
         lambda: _statement_pages(spark, input_dir),
     )
-    merged, _ = write_snapshots(
-        out, ledger=ledger.merge_statements(stored, pages), unusable_pages=unusable_pages(pages)
+    merge = partial(ledger.merge_statements, pages=pages)
+    merged, _ = concurrently(
+        spark,
+        lambda: revise_snapshot(f"{out}/ledger", KEY, pages.where("is_usable"), merge),
+        lambda: add_to_snapshot(unusable_pages(pages), f"{out}/unusable_pages", ["page_id"]),
     )
     return ledger.ledger_rows(merged)
 

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from lotledger.domain import AS_OF, KEY
 from lotledger.operators import certificates, history
+from lotledger.operators.refiling import UNPLACEABLE, placements
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.pdf import Decoder, document_pages, plain_pdf_pages
 from lotledger.sources.series_files import read_series, write_series
-from lotledger.sources.snapshots import append_missing, write_snapshot, write_snapshots
+from lotledger.sources.snapshots import append_parts, read_parts, write_snapshot, write_snapshots
+from lotledger.sources.tables import KEY_SCHEMA, read_table
+
+_PAGES_SCHEMA = f"file_path string, page_no int, {KEY_SCHEMA}, page_text string, failure string"
 
 
 def certificate_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -25,12 +29,12 @@ def certificate_page_texts(
     output_dir: str | None = None,
     *,
     decode: Decoder = plain_pdf_pages,
-    n_commits: int = 2,
+    files_per_commit: int = 1_000_000,
 ) -> DataFrame:
     """Decode all certificates into the table ``pages``, recording failures instead of stopping.
 
-    The work is committed in ``n_commits`` parts. A later run decodes only the files that no
-    committed part holds, whether it follows a stop or a new download.
+    The work is committed about every ``files_per_commit`` files. A later run decodes only those
+    that no commit holds, whether it follows a stop or a new download.
     """
 
     def to_pages(files: DataFrame) -> DataFrame:
@@ -38,8 +42,33 @@ def certificate_page_texts(
         return pages.select("file_path", "page_no", *KEY, "page_text", "failure")
 
     path = f"{output_folder(spark, output_dir)}/pages"
-    pdfs = inputs.downloaded_pdfs(spark, input_dir)
-    return append_missing(pdfs, path, "file_path", to_pages, n_commits)
+    done = read_parts(spark, path, _PAGES_SCHEMA).select("file_path")
+    append_parts(spark, path, map(to_pages, inputs.new_pdfs(input_dir, done, files_per_commit)))
+    return read_parts(spark, path, _PAGES_SCHEMA)
+
+
+def certificate_refiling(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    decode: Decoder = plain_pdf_pages,
+) -> DataFrame:
+    """Tell from each downloaded file's own text which property and semester it belongs to.
+
+    Stray and misnamed files are listed with their proper path in ``to_refile``, and damaged and
+    unidentified ones in ``set_aside``. No download is moved.
+    """
+    files = inputs.certificate_files(spark, input_dir, glob="*")
+    placed = checkpointed(placements(files, read_table(spark, input_dir, "communes"), decode))
+    status = F.col("status")
+    misplaced = placed.where(~status.isin(*UNPLACEABLE, "in_place"))
+    write_snapshots(
+        output_folder(spark, output_dir),
+        to_refile=misplaced.select("file_path", "target_path", status.alias("reason")),
+        set_aside=placed.where(status.isin(*UNPLACEABLE)).select("file_path", status.alias("reason")),
+    )
+    return placed
 
 
 def certificate_fetch_plan(

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.domain import STORED_PERIOD, Period
+from lotledger.domain import BLOCK, STORED_PERIOD, Period
 from lotledger.operators import comparables, lineage, sites
+from lotledger.operators.joins import key_prefilter
 from lotledger.operators.roll import with_property_key
 from lotledger.operators.valuation import latest_land_values
 from lotledger.plans import inputs
-from lotledger.session import checkpointed, concurrently, output_folder
+from lotledger.session import checkpointed, output_folder
 from lotledger.sources.snapshots import write_snapshots
 from lotledger.sources.tables import read_table
 
@@ -24,18 +25,17 @@ def block_roster(spark: SparkSession, input_dir: str) -> DataFrame:
 def block_comparables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each requested property with every lot on its block, from the roll alone."""
     roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address", "assessed_total"]))
-    return comparables.block_comparables(inputs.requested_properties(spark, input_dir, roll), roll)
+    subjects = inputs.requested_properties(spark, input_dir, roll)
+    return comparables.block_comparables(subjects, key_prefilter(subjects.select(*BLOCK))(roll))
 
 
 def neighbour_assessments(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every lot on each requested block with the address and total that the portal shows."""
-    roll, shown = concurrently(
-        spark,
-        lambda: checkpointed(inputs.delivered_roll(spark, input_dir, ["address"])),
-        lambda: checkpointed(inputs.shown_totals(spark, input_dir)),
-    )
+    roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
     subjects = inputs.requested_properties(spark, input_dir, roll)
-    lots = comparables.as_portal_shows(roll, shown)
+    on_requested_blocks = key_prefilter(subjects.select(*BLOCK))
+    shown = inputs.shown_totals(spark, input_dir, on_requested_blocks)
+    lots = comparables.as_portal_shows(on_requested_blocks(roll), shown)
     return comparables.block_comparables(subjects, lots).drop("total_gap")
 
 

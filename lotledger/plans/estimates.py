@@ -1,5 +1,6 @@
 """Jobs that train models, score every property, and record how good the scores are."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ def mass_appraisal_model(
     output_dir: str | None = None,
     *,
     period: Period = STORED_PERIOD,
+    outlier_scale: float = appraisal.APPRAISAL.outlier_scale,
 ) -> DataFrame:
     """Estimate every property's assessment from other properties of its use and place.
 
@@ -29,14 +31,18 @@ def mass_appraisal_model(
     """
     out = output_folder(spark, output_dir)
     lots = checkpointed(inputs.stored_lots(spark, input_dir, period, ["use_code", "location_code"]))
-    appraisal.APPRAISAL.train(appraisal.appraisal_examples(lots), f"{out}/model")
+    replace(appraisal.APPRAISAL, outlier_scale=outlier_scale).train(appraisal.appraisal_examples(lots), f"{out}/model")
     predictions = write_snapshot(appraisal.appraise(lots, f"{out}/model"), f"{out}/predictions")
     write_snapshot(appraisal.appraisal_errors(predictions), f"{out}/errors")
     return predictions
 
 
 def market_value_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    outlier_scale: float = appraisal.MARKET_VALUE.outlier_scale,
 ) -> DataFrame:
     """Estimate the market land value per m², also where the portal shows none.
 
@@ -46,7 +52,7 @@ def market_value_model(
     details = read_table(spark, input_dir, "property_details")
     land_values = checkpointed(latest_land_values(details, ["area_code", "land_use"]))
     examples = appraisal.market_examples(land_values)
-    appraisal.MARKET_VALUE.train(examples, f"{out}/model")
+    replace(appraisal.MARKET_VALUE, outlier_scale=outlier_scale).train(examples, f"{out}/model")
     estimated = appraisal.estimate_market(examples, f"{out}/model")
     predictions = write_snapshot(estimated, f"{out}/predictions")
     write_snapshot(appraisal.market_errors(predictions), f"{out}/errors")
@@ -91,6 +97,8 @@ def assessment_forecast(
     output_dir: str | None = None,
     *,
     target: Period = DELIVERED_PERIOD,
+    prior_steps: float = forecast.PRIOR_STEPS,
+    damping: float = forecast.DAMPING,
 ) -> DataFrame:
     """Forecast each property's assessment for ``target`` from the certificates before it.
 
@@ -98,7 +106,8 @@ def assessment_forecast(
     """
     out = output_folder(spark, output_dir)
     totals = checkpointed(inputs.certified(spark, input_dir))
-    forecasts = write_snapshot(forecast.forecast_totals(totals, target), f"{out}/forecasts")
+    estimated = forecast.forecast_totals(totals, target, prior_steps, damping)
+    forecasts = write_snapshot(estimated, f"{out}/forecasts")
     write_snapshot(forecast.forecast_errors(forecasts), f"{out}/errors")
     return forecasts
 

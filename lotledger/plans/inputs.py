@@ -4,23 +4,27 @@ Index files, certificates and the roll's text files are each accepted as a plain
 the table, or else as the landed Parquet table.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from lotledger.domain import Period
 from lotledger.operators.addresses import address_matches, resolve_requests, subjects_of
-from lotledger.operators.certificates import certificate_pdfs, mine_pages
+from lotledger.operators.certificates import certificate_pdfs, is_pdf, mine_pages
 from lotledger.operators.history import certified_totals, offered_periods
 from lotledger.operators.portals import PAGE, latest_usable, read_details
-from lotledger.operators.report import Documents
+from lotledger.operators.report import Documents, RowFilter
 from lotledger.operators.requests import distinct_requests
 from lotledger.operators.roll import ATTRIBUTES, current_roll, standing_rows, valued_lots
-from lotledger.session import checkpointed
-from lotledger.sources.files import scan_documents
+from lotledger.session import checkpointed, staged
+from lotledger.sources.files import list_documents, scan_documents, with_contents
 from lotledger.sources.fixed_width import read_numbered_lines
 from lotledger.sources.folders import is_folder
-from lotledger.sources.keyed_json import read_index_files
+from lotledger.sources.keyed_json import split_index_files, split_index_folder
 from lotledger.sources.pages import extract_options
 from lotledger.sources.pdf import Decoder
 from lotledger.sources.snapshots import write_lines
@@ -34,27 +38,78 @@ def roll_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_documents(spark, input_dir, "roll_lines")
 
 
+def roll_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The roll lines in an order that holds across runs: by ``delivery``, then by ``line_id``.
+
+    The ids of landed lines are that order already. In a folder it is file name and line number,
+    whichever other files lie there.
+    """
+    if is_folder(spark, f"{input_dir}/roll_lines"):
+        lines = read_numbered_lines(spark, f"{input_dir}/roll_lines", per_file=True)
+        return lines.withColumn("delivery", F.col("file_name"))
+    return roll_lines(spark, input_dir).withColumn("delivery", F.lit(""))
+
+
 def roll_text_folder(spark: SparkSession, input_dir: str, out: str) -> str:
     """The folder of fixed-width roll files, landing the table's lines under ``out`` if need be."""
     if is_folder(spark, f"{input_dir}/roll_lines"):
         return f"{input_dir}/roll_lines"
-    return write_lines(roll_lines(spark, input_dir).select("line_text"), f"{out}/landed_lines")
+    # A reader drops a byte order mark that opens a file, so a blank line goes before such a line.
+    guarded = F.regexp_replace("line_text", "^\ufeff", "\n\ufeff")
+    return write_lines(roll_lines(spark, input_dir).select(guarded), f"{out}/landed_lines")
 
 
-def index_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The JSON index files, one row each."""
+def index_entries(
+    spark: SparkSession, input_dir: str, value_type: DataType
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of the JSON index files, and the files and lines that are invalid."""
     if is_folder(spark, f"{input_dir}/index_files"):
-        return read_index_files(spark, f"{input_dir}/index_files")
-    return read_documents(spark, input_dir, "index_files")
+        return split_index_folder(spark, f"{input_dir}/index_files", value_type)
+    return split_index_files(read_documents(spark, input_dir, "index_files"), value_type)
 
 
-def certificate_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The downloaded certificates, one row each."""
+def certificate_files(spark: SparkSession, input_dir: str, glob: str = "*.pdf") -> DataFrame:
+    """The downloaded certificates, one row each. In a folder, only names like ``glob`` are read."""
     if is_folder(spark, f"{input_dir}/certificate_files"):
-        return scan_documents(spark, f"{input_dir}/certificate_files")
+        return scan_documents(spark, f"{input_dir}/certificate_files", glob)
     return read_documents(spark, input_dir, "certificate_files")
 
 
+def _new_in_folder(folder: str, done: DataFrame, size: int) -> Iterator[DataFrame]:
+    pending = staged(list_documents(done.sparkSession, folder).join(done, "file_path", "anti"))
+    n_portions = math.ceil(pending.count() / size)
+    for portion in range(n_portions):
+        chosen = F.pmod(F.xxhash64("file_path"), F.lit(n_portions)) == portion
+        yield with_contents(pending.where(chosen), folder)
+
+
+def _new_in_table(files: DataFrame, done: DataFrame, size: int) -> Iterator[DataFrame]:
+    pdfs = files.withColumn("landed_in", F.col("_metadata.file_path")).where(is_pdf())
+    names = pdfs.select("landed_in", "file_path")
+    pending = names.join(done, "file_path", "anti").groupBy("landed_in").count()
+    portions, n_before = defaultdict(list), 0
+    for landed_in, n_pending in sorted(pending.collect()):
+        portions[n_before // size].append(landed_in)
+        n_before += n_pending
+    # Only a certificate that was landed twice is both done and in a file that is not.
+    repeats = staged(names.join(pending, "landed_in", "semi").join(done, "file_path", "semi"))
+    for portion in portions.values():
+        yield pdfs.where(F.col("landed_in").isin(portion)).join(repeats, "file_path", "anti")
+
+
+def new_pdfs(input_dir: str, done: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The PDFs whose ``file_path`` is not ``done``, in portions of about ``size`` files.
+
+    Which are new is worked out from the names alone, and each portion reads only its own bytes.
+    A file of the landed table is never divided between portions.
+    """
+    spark, folder = done.sparkSession, f"{input_dir}/certificate_files"
+    if is_folder(spark, folder):
+        return map(certificate_pdfs, _new_in_folder(folder, done, size))
+    files = read_table(spark, input_dir, "certificate_files")
+    return map(certificate_pdfs, _new_in_table(files, done, size))
+
+
 def downloaded_pdfs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The downloaded files that end in ``.pdf``, with the property that their path names."""
     return certificate_pdfs(certificate_files(spark, input_dir))
@@ -81,11 +136,10 @@ def report_documents(spark: SparkSession, input_dir: str, decode: Decoder) -> Do
     )
 
 
-def shown_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def shown_totals(spark: SparkSession, input_dir: str, narrow: RowFilter | None = None) -> DataFrame:
     """The address and total that each property's latest usable detail page shows."""
-    fields = ["address", "total_text"]
-    pages = read_details(saved_pages(spark, input_dir, "detail_pages"), fields)
-    return latest_usable(pages, fields)
+    fields, pages = ["address", "total_text"], saved_pages(spark, input_dir, "detail_pages")
+    return latest_usable(read_details(narrow(pages) if narrow else pages, fields), fields)
 
 
 def delivered_roll(
@@ -125,7 +179,7 @@ def resolved_requests(
     if requests is None:
         requests = read_table(spark, input_dir, "report_requests")
     communes = read_table(spark, input_dir, "communes")
-    return resolve_requests(requests, communes, address_matches(roll))
+    return resolve_requests(requests, communes, address_matches(roll, requests))
 
 
 def requested_properties(spark: SparkSession, input_dir: str, roll: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.domain import KEY
 from lotledger.operators import portals
+from lotledger.operators.fetching import page_plan
 from lotledger.operators.places import fold_names
 from lotledger.plans import inputs
+from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.pages import extract_fields, extract_options
+from lotledger.sources.snapshots import write_snapshot
 from lotledger.sources.tables import read_documents
 
 
@@ -44,3 +47,26 @@ def page_layout_health(spark: SparkSession, input_dir: str) -> DataFrame:
         inputs.saved_pages(spark, input_dir, "detail_pages"),
         inputs.saved_pages(spark, input_dir, "treasury_pages"),
     )
+
+
+def page_fetch_plan(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, max_attempts: int = 5
+) -> DataFrame:
+    """List each portal page that the requests need, as fresh, stale, missing, to retry or given up.
+
+    A request needs its property's treasury page and the detail page of every lot on its block.
+    Writes ``to_fetch``, divided by portal, and after ``max_attempts`` failures ``given_up``.
+    """
+    out = output_folder(spark, output_dir)
+    roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
+    resolved = inputs.resolved_requests(spark, input_dir, roll)
+    subjects = checkpointed(resolved.where("status = 'ok'").select(*KEY, "requested_at"))
+    pages = (inputs.saved_pages(spark, input_dir, n) for n in ("detail_pages", "treasury_pages"))
+    plan = checkpointed(page_plan(subjects, roll, *pages, max_attempts))
+    to_fetch = plan.where("status NOT IN ('fresh', 'given_up')")
+    concurrently(
+        spark,
+        lambda: write_snapshot(to_fetch, f"{out}/to_fetch", ["portal"]),
+        lambda: write_snapshot(plan.where("status = 'given_up'"), f"{out}/given_up"),
+    )
+    return plan

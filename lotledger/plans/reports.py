@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.domain import AS_OF, KEY, PESOS_PER_UNIT, STORED_PERIOD, Period
+from lotledger.domain import AS_OF, BLOCK, KEY, PESOS_PER_UNIT, STORED_PERIOD, Period
 from lotledger.operators.addresses import rejected_requests, subjects_of
 from lotledger.operators.ratio_studies import land_ratios
 from lotledger.operators.report import build_reports, dossiers, stale_reports
@@ -16,7 +16,13 @@ from lotledger.plans.arrears import property_arrears
 from lotledger.session import checkpointed, output_folder
 from lotledger.sources.files import publish_files
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
-from lotledger.sources.snapshots import load_or_build, write_snapshot, write_snapshots
+from lotledger.sources.snapshots import (
+    load_or_build,
+    pin_setting,
+    revise_snapshot,
+    write_snapshot,
+    write_snapshots,
+)
 from lotledger.sources.tables import read_table
 
 # When the stored reports were built.
@@ -36,8 +42,8 @@ def property_report(
     """Build the full tax report for every request from the raw roll, pages and certificates.
 
     Every request ends up in either ``reports`` or ``rejected_requests``. Pass ``requests`` to
-    answer those instead of the landed ones. If few blocks are asked for, only their pages and
-    certificates are parsed.
+    answer those instead of the landed ones. Only the pages and certificates of the requested
+    blocks are parsed. To parse the roll only once as well, use ``answer_requests``.
     """
     roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
     resolved = checkpointed(inputs.resolved_requests(spark, input_dir, roll, requests))
@@ -79,13 +85,15 @@ def report_refresh(
     rate: Decimal = PESOS_PER_UNIT,
     decode: Decoder = plain_pdf_pages,
 ) -> DataFrame:
-    """Rebuild the stored ``reports`` that pages or certificates landed since ``cutoff`` touch.
+    """Rebuild the reports in ``report_store`` that documents landed since ``cutoff`` touch.
 
-    If there is no store yet, it is first built as it would have stood at the cutoff; if there is,
-    give the ``as_of`` and ``rate`` that it was built with. Returns the rebuilt requests, with a
-    flag for each kind of news.
+    If there is no store yet, it is first built as it would have stood at the cutoff; one that
+    was built with another ``as_of`` or ``rate`` is refused. Only the buckets with a stale report are
+    rewritten. Returns the rebuilt requests, with a flag for each kind of news.
     """
-    path = f"{output_folder(spark, output_dir)}/reports"
+    path = f"{output_folder(spark, output_dir)}/report_store"
+    pin_setting(spark, path, "as_of", as_of)
+    pin_setting(spark, path, "rate", f"{Decimal(rate).normalize():f}")
     roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
     documents = inputs.report_documents(spark, input_dir, decode)
 
@@ -98,7 +106,9 @@ def report_refresh(
     news = documents.landed(lambda at: at >= cutoff)
     stale = checkpointed(stale_reports(store.select("request_id", *KEY), roll, news))
     rebuilt = build_reports(stale.select("request_id", *KEY), roll, documents, as_of, rate)
-    write_snapshot(store.join(stale, "request_id", "anti").unionByName(rebuilt), path)
+    revise_snapshot(
+        path, BLOCK, stale, lambda kept: kept.join(stale, "request_id", "anti").unionByName(rebuilt)
+    )
     return stale
 
 

@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.domain import DELIVERED_PERIOD, PERIOD, STORED_PERIOD, Period
+from lotledger.domain import DELIVERED_PERIOD, KEY, PERIOD, STORED_PERIOD, Period
 from lotledger.functions.dates import in_period
 from lotledger.operators import quality, roll_audit, roll_history
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.roll import (
     ROLL_FIELDS,
     ROLL_LAYOUT,
@@ -17,12 +18,18 @@ from lotledger.operators.roll import (
     filter_communes,
     parse_roll,
     sound_rows,
+    soundness_rules,
     standing_rows,
     type_roll,
     unsound_lines,
     with_property_key,
 )
-from lotledger.operators.roll_index import indexed_roll, record_type
+from lotledger.operators.roll_index import (
+    indexed_roll,
+    pooled_entries,
+    record_type,
+    winning_entries,
+)
 from lotledger.operators.rows import first_rows
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
@@ -30,9 +37,12 @@ from lotledger.sources import keyed_json
 from lotledger.sources.fixed_width import read_fixed_width
 from lotledger.sources.period_store import PeriodStore
 from lotledger.sources.snapshots import (
+    add_to_snapshot,
     current_version,
     load_or_build,
     read_snapshot,
+    revise_snapshot,
+    withdraw,
     write_snapshot,
     write_snapshots,
 )
@@ -45,15 +55,18 @@ SERVED_COMMUNES = (15108, 7401)
 PREVIEW_ROWS = 5
 
 
-def _publish_index(roll: DataFrame, out: str) -> None:
+def _publish_index(roll: DataFrame, counts: DataFrame, out: str) -> None:
     """Write the JSON index unless a key repeats, and record the counts and the outcome."""
     try:
-        outcome = "written to " + keyed_json.write_keyed_json(roll, "property_key", f"{out}/index")
+        folder = keyed_json.write_keyed_json(roll, "property_key", f"{out}/index", counts)
+        outcome = f"written to {folder}"
     except keyed_json.RepeatedKeyError as error:
         outcome = f"refused: {error}"
         logger.warning("roll index %s", outcome)
-    audit = quality.key_audit(roll, "property_key").withColumn("index", F.lit(outcome))
-    write_snapshot(audit, f"{out}/audit")
+    audit = counts.agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), F.count("*").alias("n_keys")
+    )
+    write_snapshot(audit.withColumn("index", F.lit(outcome)), f"{out}/audit")
 
 
 def roll_etl(
@@ -68,11 +81,12 @@ def roll_etl(
 
     A complete ``snapshot`` of the same communes is reused unless ``refresh`` is set. Also writes
     ``preview``, ``repeated_keys``, the JSON ``index``, and an ``audit`` with the row and key counts
-    that says if the index was refused because a key repeats.
+    that says if the index was refused because a key repeats. An index never outlives its snapshot.
     """
     out = output_folder(spark, output_dir)
 
     def build() -> DataFrame:
+        withdraw(spark, f"{out}/index")
         files = inputs.roll_text_folder(spark, input_dir, out)
         typed = type_roll(read_fixed_width(spark, files, ROLL_LAYOUT))
         chosen = with_property_key(filter_communes(typed, commune_codes))
@@ -80,11 +94,18 @@ def roll_etl(
 
     communes = f"communes {sorted(set(commune_codes))}"
     roll = load_or_build(spark, f"{out}/snapshot", build, refresh, built_for=communes)
-    findings = {
-        "preview": first_rows(roll, PREVIEW_ROWS, ROLL_FIELDS),
-        "repeated_keys": quality.repeated_rows(roll, "property_key"),
-    }
-    concurrently(spark, lambda: write_snapshots(out, **findings), lambda: _publish_index(roll, out))
+
+    def audit_keys() -> None:
+        counts = checkpointed(quality.key_counts(roll, "property_key"))
+        repeated = quality.repeated_rows(roll, "property_key", counts)
+        concurrently(
+            spark,
+            lambda: write_snapshot(repeated, f"{out}/repeated_keys"),
+            lambda: _publish_index(roll, counts, out),
+        )
+
+    preview = first_rows(roll, PREVIEW_ROWS, ROLL_FIELDS)
+    concurrently(spark, audit_keys, lambda: write_snapshot(preview, f"{out}/preview"))
     return roll
 
 
@@ -161,13 +182,16 @@ def roll_duplicate_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _export_index(spark: SparkSession, input_dir: str, out: str) -> tuple[str, DataFrame]:
+    roll = checkpointed(with_property_key(inputs.delivered_roll(spark, input_dir)))
+    return keyed_json.write_keyed_json(roll, "property_key", f"{out}/index"), roll
+
+
 def roll_index_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the current roll as a JSON ``index`` by property key, and return it as read back."""
-    roll = checkpointed(with_property_key(inputs.delivered_roll(spark, input_dir)))
-    path = f"{output_folder(spark, output_dir)}/index"
-    folder = keyed_json.write_keyed_json(roll, "property_key", path)
+    folder, _ = _export_index(spark, input_dir, output_folder(spark, output_dir))
     entries = keyed_json.read_keyed_json(spark, folder, record_type())
     return entries.select(F.col("key").alias("property_key"), "value.*")
 
@@ -176,45 +200,77 @@ def roll_index_import(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read JSON index files of either layout as roll rows. Invalid ones go to ``quarantine``."""
-    files = inputs.index_files(spark, input_dir)
-    entries, invalid = keyed_json.split_index_files(files, record_type())
+    entries, invalid = inputs.index_entries(spark, input_dir, record_type())
     write_snapshot(invalid, f"{output_folder(spark, output_dir)}/quarantine")
     return indexed_roll(entries)
 
 
-def _with_earlier(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """The rows, and those of the table at ``path`` whose ``key`` they do not have."""
-    spark = rows.sparkSession
-    if current_version(spark, path) is None:
-        return rows
-    return rows.unionByName(read_snapshot(spark, path).join(rows, key, "anti"))
+def restore_roll(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, export_folder: str
+) -> DataFrame:
+    """Restore a ``store`` of all periods from an exported index and the archived ``index_files``.
+
+    An exported entry beats archived ones, and of those the last by file name and position wins.
+    Invalid files and lines, and entries that name no property or period, go to ``quarantine``.
+    """
+    out = output_folder(spark, output_dir)
+    exported, bad_lines = keyed_json.split_index_folder(spark, export_folder, record_type(), ".")
+    archived, bad_files = inputs.index_entries(spark, input_dir, record_type())
+    sound, unsound = quality.split_rejects(
+        checkpointed(pooled_entries(exported, archived)), soundness_rules()
+    )
+    quarantine = bad_lines.unionByName(bad_files).unionByName(
+        unsound.select("file_name", "entry_no", "property_key", "reason"), allowMissingColumns=True
+    )
+    store, _ = concurrently(
+        spark,
+        lambda: write_snapshot(winning_entries(sound), f"{out}/store", PERIOD),
+        lambda: write_snapshot(quarantine, f"{out}/quarantine"),
+    )
+    return store
+
+
+def roll_index_restore(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the current roll's ``index``, restore from it, and check that all of it came back."""
+    out = output_folder(spark, output_dir)
+    folder, roll = _export_index(spark, input_dir, out)
+    store = restore_roll(spark, input_dir, out, export_folder=folder)
+    n_exported, n_restored = concurrently(spark, roll.count, store.where("origin = 'export'").count)
+    if n_restored != n_exported:
+        raise RuntimeError(f"{n_exported} entries were exported, but {n_restored} came back")
+    return store
 
 
 def roll_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered roll files into the ``master`` table of each property's newest record.
 
-    Unsound lines go to ``quarantine``. Files are entered in ``merged_files`` last of all and are
-    skipped from then on; a run that stops before that merges them again, to the same effect.
+    Only the buckets that the files touch are rewritten. Unsound lines go to ``quarantine``. Files
+    are entered in ``merged_files`` last of all and are skipped from then on; a run that stops
+    before that merges them again, to the same effect.
     """
     out = output_folder(spark, output_dir)
     snapshots = read_table(spark, input_dir, "roll_snapshots")
     master = load_or_build(spark, f"{out}/master", lambda: roll_history.starting_master(snapshots))
 
-    lines = inputs.roll_lines(spark, input_dir)
+    lines = inputs.roll_deliveries(spark, input_dir)
     files = roll_history.file_fingerprints(lines)
     register = f"{out}/merged_files"
     if current_version(spark, register):
         files = checkpointed(files.subtract(read_snapshot(spark, register)))
         if files.isEmpty():
             return roll_history.master_outcomes(master)
-        lines = lookup_by_key(lines, files, ["file_name"], "semi")
+        lines = lookup_skewed(lines, files, ["file_name"], "semi")
 
-    master, _ = write_snapshots(
-        out,
-        master=roll_history.merge_into_master(master, lines),
-        quarantine=_with_earlier(unsound_lines(lines), f"{out}/quarantine", "line_id"),
+    named, unsound = sound_rows(parse_roll(lines, ())), unsound_lines(lines.drop("delivery"))
+    merge = partial(roll_history.merge_into_master, lines=lines)
+    master, _ = concurrently(
+        spark,
+        lambda: revise_snapshot(f"{out}/master", KEY, named, merge),
+        lambda: add_to_snapshot(unsound, f"{out}/quarantine", ["file_name", "line_id"]),
     )
-    write_snapshot(_with_earlier(files, register, "file_name"), register)
+    add_to_snapshot(files, register, ["file_name"])
     return roll_history.master_outcomes(master)
 
 

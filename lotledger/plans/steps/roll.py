@@ -42,7 +42,7 @@ def with_property_key(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def split_property_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the name of every index entry into lot, block and commune."""
-    entries, _ = keyed_json.split_index_files(inputs.index_files(spark, input_dir), StringType())
+    entries, _ = inputs.index_entries(spark, input_dir, StringType())
     return roll.split_property_key(entries.drop("value").withColumnRenamed("key", "property_key"))
 
 

@@ -13,6 +13,9 @@ T = TypeVar("T")
 
 HOT_GROUP_ROWS = "spark.lotledger.hotGroupRows"
 BROADCAST_ROWS = "spark.lotledger.broadcastRows"
+KEY_BUCKETS = "spark.lotledger.keyBuckets"
+BATCH_BYTES = "spark.lotledger.batchBytes"
+PARSE_TASKS = "spark.lotledger.parseTasks"
 SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -51,10 +54,20 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 
 def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows of fixed-width keys that are broadcast."""
+    """The most 64-bit words of a key bitmap that are broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
+def key_buckets(spark: SparkSession) -> int:
+    """The number of buckets that a new table of keyed rows is divided into."""
+    return int(spark.conf.get(KEY_BUCKETS, "8"))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most stored bytes that a stream takes in one batch, unless a single file has more."""
+    return int(spark.conf.get(BATCH_BYTES, str(1 << 30)))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get(SHUFFLE_TASKS))

@@ -1,0 +1,42 @@
+"""Tables divided by a hash of their key, so that work on a few keys opens only a few folders."""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotledger.sources.folders import child_names
+
+_BUCKET = "key_bucket"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The division of a table into ``count`` buckets by ``keys``."""
+
+    keys: Sequence[str]
+    count: int
+
+    def _number(self) -> Column:
+        # As text, a key hashes alike whatever the width of its integers.
+        hashed = F.xxhash64(*(F.col(key).cast("string") for key in self.keys))
+        return F.pmod(hashed, F.lit(self.count))
+
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        """The buckets that the rows fall into."""
+        return set(rows.agg(F.collect_set(self._number())).first()[0])
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write a subfolder per bucket. The shuffle splits a bucket that a hot key has swollen."""
+        numbered = rows.withColumn(_BUCKET, self._number())
+        numbered.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+
+
+def bucket_folders(
+    spark: SparkSession, folder: str, wanted: Collection[int] | None = None
+) -> dict[int, str]:
+    """By number, the subfolders of the buckets that hold rows, or of the ``wanted`` among them."""
+    names = (name.partition(f"{_BUCKET}=") for name in child_names(spark, folder))
+    found = {int(number): f"{folder}/{label}{number}" for _, label, number in names if label}
+    return {number: path for number, path in found.items() if wanted is None or number in wanted}

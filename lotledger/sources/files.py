@@ -7,6 +7,7 @@ files, and its writers cannot name a file. These functions go through Arrow's fi
 import re
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,31 +34,44 @@ def _list_folders(entries: DataFrame, uri: str, glob: str, recursive: bool) -> D
     """Replace each folder in ``entries`` by its contents and deal the result out evenly."""
 
     def contents(root: fs.FileSystem, folder: str) -> Iterator[dict]:
-        for info in root.get_file_info(fs.FileSelector(folder, recursive=recursive)):
+        for info in root.get_file_info(fs.FileSelector(folder)):
             if info.is_file and fnmatchcase(info.base_name, glob):
                 micros = info.mtime_ns // 1000
                 yield {"file_path": info.path, "is_folder": False, "modified_micros": micros}
-            elif info.type == fs.FileType.Directory and not recursive:
+            elif info.type == fs.FileType.Directory and recursive:
+                yield from contents(root, info.path)
+            elif info.type == fs.FileType.Directory:
                 yield {"file_path": info.path, "is_folder": True}
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = open_folder(uri)
         for batch in batches:
-            found = []
-            for entry in batch.to_pylist():
-                found.extend(contents(root, entry["file_path"]) if entry["is_folder"] else [entry])
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+            found = chain.from_iterable(
+                contents(root, entry["file_path"]) if entry["is_folder"] else [entry]
+                for entry in batch.to_pylist()
+            )
+            while some := list(islice(found, _FILES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, batch.schema)
 
     tasks = shuffle_tasks(entries.sparkSession)
     return entries.mapInArrow(expand, _LISTING_SCHEMA).repartition(tasks, "file_path")
 
 
-def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
-    """Every file under ``path`` whose name matches ``glob``, empty ones included.
+def list_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
+    """``file_path``, relative to ``path``, and ``modified_at`` of every file that matches ``glob``.
 
-    The columns are ``file_path``, relative to ``path``, ``modified_at`` and ``file_bytes``.
+    A task opens one folder at a time and hands its entries on in small batches.
     """
     uri = qualified(spark, path)
+    entries = spark.createDataFrame([("", True, None)], _LISTING_SCHEMA)
+    for level in range(_DEALT_LEVELS + 1):
+        entries = _list_folders(entries, uri, glob, recursive=level == _DEALT_LEVELS)
+    return entries.select("file_path", F.timestamp_micros("modified_micros").alias("modified_at"))
+
+
+def with_contents(listing: DataFrame, path: str) -> DataFrame:
+    """Add the ``file_bytes`` of the files under ``path`` that are listed."""
+    uri = qualified(listing.sparkSession, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = open_folder(uri)
@@ -72,12 +86,15 @@ def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataF
                 contents = [content(name) for name in files["file_path"].to_pylist()]
                 yield files.append_column("file_bytes", pa.array(contents, pa.binary()))
 
-    entries = spark.createDataFrame([("", True, None)], _LISTING_SCHEMA)
-    for level in range(_DEALT_LEVELS + 1):
-        entries = _list_folders(entries, uri, glob, recursive=level == _DEALT_LEVELS)
-    return entries.mapInArrow(read, f"{_LISTING_SCHEMA}, file_bytes binary").select(
-        "file_path", F.timestamp_micros("modified_micros").alias("modified_at"), "file_bytes"
-    )
+    return listing.mapInArrow(read, f"{listing.schema.toDDL()}, file_bytes binary")
+
+
+def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
+    """Every file under ``path`` whose name matches ``glob``, empty ones included.
+
+    The columns are ``file_path``, relative to ``path``, ``modified_at`` and ``file_bytes``.
+    """
+    return with_contents(list_documents(spark, path, glob), path)
 
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,11 +31,11 @@ def read_fixed_width(spark: SparkSession, path: str, layout: Layout) -> DataFram
     return slice_fields(spark.read.text(path).toDF("line_text"), layout).select(*layout)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
     """Text files as ``line_id``, ``file_name`` and ``line_text``, numbered in order of file name.
 
     Each split is numbered where it is read and then raised by the lengths of the splits before it,
-    so only one row per split is ever sorted.
+    so only one row per split is ever sorted. With ``per_file``, every file starts again at 1.
     """
     split = ["file_path", "file_block_start"]
     lines = checkpointed(
@@ -46,7 +46,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("counter").alias("last"))
-    shift = F.sum("n").over(Window.orderBy(*split)) - F.col("last")
+    so_far = Window.partitionBy(["file_path"] if per_file else []).orderBy(*split)
+    shift = F.sum("n").over(so_far) - F.col("last")
     numbered = lines.join(splits.withColumn("shift", shift), split)
     line_id = (F.col("counter") + F.col("shift")).alias("line_id")
     return numbered.select(line_id, "file_name", "line_text")

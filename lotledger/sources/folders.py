@@ -1,5 +1,6 @@
 """Questions about paths, answered by whichever Hadoop file system the session uses for them."""
 
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,12 @@ def content_size(spark: SparkSession, path: str) -> ContentSize:
     return ContentSize(summary.getFileCount(), summary.getLength())
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When the file at the path was last written."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute and given its scheme, so that it means the same on every executor."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -54,3 +61,19 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The short text in a file, if there is one."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return None
+    with closing(file_system.open(hadoop_path)) as file:
+        return file.readAllBytes().decode()

@@ -6,46 +6,67 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Var
 
 from lotledger.functions.logic import evaluated_once
 from lotledger.functions.text import is_blank
+from lotledger.operators.groups import HotGroups
 from lotledger.sources.snapshots import write_lines
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Everything from the previous match up to the next NaN that is not inside a string.
-_UP_TO_BARE_NAN = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"N]++)*+)NaN'
+_UP_TO_BARE_NAN = rf'(?s)\G((?:{_STRING}|[^"N]++)*+)NaN'
 _END_MARK = "end of document"
+# Files with one object per line: those that say so, and those that ``write_keyed_json`` writes.
+_LINE_FILE = r"\.jsonl\z|^part-.*\.txt\z"
 
 
 class RepeatedKeyError(ValueError):
     """An index was refused because a key names more than one row."""
 
 
-def write_keyed_json(rows: DataFrame, key: str, path: str) -> str:
+def write_keyed_json(rows: DataFrame, key: str, path: str, counts: DataFrame | None = None) -> str:
     """Write one ``{key: {other columns}}`` object per line and return the folder written.
 
     Missing values are written as null and non-ASCII text stays unescaped. If a key repeats,
-    nothing is written and ``RepeatedKeyError`` is raised.
+    nothing is written and ``RepeatedKeyError`` is raised. Pass each key's ``n_rows`` as ``counts``
+    if they are at hand.
     """
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1).first()
+    counts = rows.groupBy(key).agg(F.count("*").alias("n_rows")) if counts is None else counts
+    repeated = counts.where(F.col("n_rows") > 1).first()
     if repeated is not None:
-        raise RepeatedKeyError(f"{key} {repeated[key]!r} names {repeated['count']} rows")
+        raise RepeatedKeyError(f"{key} {repeated[key]!r} names {repeated.n_rows} rows")
     record = F.struct(*[name for name in rows.columns if name != key])
     entry = F.to_json(F.create_map(key, record), {"ignoreNullFields": "false"})
     return write_lines(rows.select(entry), path)
 
 
+def _without_nan(document: Column) -> Column:
+    replaced = F.regexp_replace(document, _UP_TO_BARE_NAN, "$1null")
+    return F.when(document.contains("NaN"), replaced).otherwise(document)
+
+
 def _members(document: Column) -> Column:
-    """A JSON object's members as (key, value text) in text order; null if it is no valid object."""
-    without_nan = F.regexp_replace(document, _UP_TO_BARE_NAN, "$1null")
-    text = F.when(document.contains("NaN"), without_nan).otherwise(document)
-    # from_json stops at the first complete value. Reading the document as the first item of a
-    # list makes it fail on trailing text as well.
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":null}}]'))
-    parsed = F.from_json(listed, "array<map<string,string>>", _STRICT_JSON)
-
-    def first_item(items: Column) -> Column:
+    """A JSON object's ``key``, ``value`` text and ``is_object`` in order; null if it is none.
+
+    ``from_json`` gives a string and an object alike as text, and stops at the first complete value.
+    So the document is also read with all its strings emptied, as the first item of a list. That
+    shows the values' types and any trailing text, and no data can imitate the list's last item.
+    """
+    text = _without_nan(document)
+    outline = F.regexp_replace(text, f"(?s){_STRING}", '""')
+    listed = F.concat(F.lit("["), outline, F.lit(f',{{"{_END_MARK}":null}}]'))
+    readings = F.struct(
+        F.map_entries(F.from_json(text, "map<string,string>", _STRICT_JSON)).alias("members"),
+        F.from_json(listed, "array<map<string,string>>", _STRICT_JSON).alias("items"),
+    )
+
+    def with_type(member: Column, shape: Column) -> Column:
+        return member.withField("is_object", shape.startswith("{"))
+
+    def checked(read: Column) -> Column:
+        items = read["items"]
         whole = (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), _END_MARK)
-        return F.when(whole, F.map_entries(F.get(items, 0)))
+        return F.when(whole, F.zip_with(read["members"], F.map_values(F.get(items, 0)), with_type))
 
-    return F.transform(F.array(parsed), first_item)[0]
+    return F.transform(F.array(readings), checked)[0]
 
 
 def _with_typed_value(entries: DataFrame, value_type: DataType) -> DataFrame:
@@ -64,7 +85,8 @@ def _with_typed_value(entries: DataFrame, value_type: DataType) -> DataFrame:
             field = F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
         return field.alias(name)
 
-    parsed = entries.withColumn("value", evaluated_once(F.from_json("value", loose)))
+    record = F.when(F.col("is_object"), F.col("value"))
+    parsed = entries.withColumn("value", evaluated_once(F.from_json(record, loose)))
     return parsed.withColumn("value", F.struct(*map(checked, value_type.names)))
 
 
@@ -78,18 +100,44 @@ def split_index_files(files: DataFrame, value_type: DataType) -> tuple[DataFrame
     lines = F.filter(F.split("json_text", "\n"), lambda line: ~is_blank(line))
     documents = F.when(F.col("file_name").endswith(".jsonl"), lines).otherwise(F.array("json_text"))
     members = F.flatten(F.array_compact(F.transform(documents, _members)))
-    entries = files.select("file_name", F.posexplode(members).alias("position", "member")).select(
-        "file_name", (F.col("position") + 1).cast("bigint").alias("entry_no"), "member.*"
+    origin = files.drop("json_text").columns
+    entries = files.select(*origin, F.posexplode(members).alias("position", "member")).select(
+        *origin, (F.col("position") + 1).cast("bigint").alias("entry_no"), "member.*"
     )
     invalid = files.select("file_name", F.explode(documents).alias("json_text")).where(
         _members(F.col("json_text")).isNull()
     )
     return (
-        _with_typed_value(entries, value_type),
+        _with_typed_value(entries, value_type).drop("is_object"),
         invalid.withColumn("reason", F.lit("not_a_json_object")),
     )
 
 
+def split_index_folder(
+    spark: SparkSession, path: str, value_type: DataType, line_files: str = _LINE_FILE
+) -> tuple[DataFrame, DataFrame]:
+    """The same for a folder of files, which may be one that ``write_keyed_json`` wrote.
+
+    Files whose names match ``line_files`` have one object per line. They are split over tasks, and
+    their entries are numbered by ranges.
+    """
+    by_line = F.col("file_name").rlike(line_files)
+    lines = spark.read.text(path).select(
+        "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("json_text")
+    )
+    lines = lines.where(by_line & ~is_blank("json_text"))
+    in_lines, bad_lines = split_index_files(
+        lines.withColumn("line", F.monotonically_increasing_id()), value_type
+    )
+    order = ["file_block_start", "line", "entry_no"]
+    numbered = HotGroups(["file_name"]).position(in_lines, order, "position").drop(*order)
+    entries, invalid = split_index_files(read_index_files(spark, path).where(~by_line), value_type)
+    return (
+        entries.unionByName(numbered.withColumnRenamed("position", "entry_no")),
+        invalid.unionByName(bad_lines),
+    )
+
+
 def read_index_files(spark: SparkSession, path: str, whole_file: bool = True) -> DataFrame:
     """A folder of index files as ``file_name`` and ``json_text``, by file or by line."""
     return spark.read.text(path, wholetext=whole_file).select(

@@ -4,21 +4,27 @@ A table at ``path`` is the highest of ``path/v00001``, ``path/v00002``, ... that
 ``_SUCCESS`` marker. Nothing is overwritten or deleted. So a job can read a table while it writes
 the next version, a stop in mid-write leaves the last complete version in force, and a rerun
 cannot double rows.
+
+A table that is revised by key is divided into buckets. A version of it holds only the buckets that
+changed, and a note of where all the others lie.
 """
 
 import hashlib
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.session import concurrently
-from lotledger.sources.folders import child_names, create_marker, exists
+from lotledger.session import concurrently, key_buckets
+from lotledger.sources.buckets import Buckets, bucket_folders
+from lotledger.sources.folders import child_names, create_marker, exists, read_note, write_note
 
 COMPLETE = "_SUCCESS"
+WITHDRAWN = "_WITHDRAWN"
+LAYOUT = "_BUCKETS.json"
 
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
@@ -29,7 +35,8 @@ def _version_numbers(spark: SparkSession, path: str) -> list[int]:
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the table's newest complete version, if it has one."""
     folders = (f"{path}/v{number:05d}" for number in reversed(_version_numbers(spark, path)))
-    return next((folder for folder in folders if exists(spark, f"{folder}/{COMPLETE}")), None)
+    newest = next((folder for folder in folders if exists(spark, f"{folder}/{COMPLETE}")), None)
+    return None if newest is None or exists(spark, f"{newest}/{WITHDRAWN}") else newest
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
@@ -40,6 +47,12 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> s
     return folder
 
 
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Leave the table without a current version until the next is published."""
+    if current_version(spark, path):
+        publish(spark, path, lambda folder: create_marker(spark, f"{folder}/{WITHDRAWN}"))
+
+
 def write_snapshot(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False
 ) -> DataFrame:
@@ -66,19 +79,105 @@ def write_lines(lines: DataFrame, path: str) -> str:
     return publish(lines.sparkSession, path, lines.write.text)
 
 
+def _in_force(spark: SparkSession, path: str) -> tuple[str, dict | None]:
+    """The current version's folder and, if the table is divided into buckets, its layout."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return folder, json.loads(read_note(spark, f"{folder}/{LAYOUT}") or "null")
+
+
+def _read_buckets(spark: SparkSession, path: str, layout: dict, wanted: Iterable[int]) -> DataFrame:
+    places = filter(None, (layout["places"][number] for number in wanted))
+    return spark.read.schema(layout["schema"]).parquet(*(f"{path}/{place}" for place in places))
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read the table's newest complete version.
 
     Declare the ``schema`` of a partitioned table, since folder names carry no types.
     """
-    folder = current_version(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no complete table at {path}")
+    folder, layout = _in_force(spark, path)
+    if layout:
+        return _read_buckets(spark, path, layout, range(len(layout["places"])))
     if schema is None:
         return spark.read.parquet(folder)
     return spark.read.schema(schema).parquet(folder).select(*StructType.fromDDL(schema).names)
 
 
+def _buckets(layout: dict) -> Buckets:
+    return Buckets(layout["keys"], len(layout["places"]))
+
+
+def read_touched(path: str, rows: DataFrame) -> DataFrame:
+    """Of a table that is divided into buckets, those that the keys of ``rows`` fall into."""
+    _, layout = _in_force(rows.sparkSession, path)
+    return _read_buckets(rows.sparkSession, path, layout, _buckets(layout).touched_by(rows))
+
+
+def write_buckets(
+    rows: DataFrame, path: str, keys: Sequence[str], unchanged: Sequence[str | None] = ()
+) -> None:
+    """Write the table's next version in buckets. ``unchanged`` has the places of those that stay."""
+    spark = rows.sparkSession
+    places = list(unchanged) or [None] * key_buckets(spark)
+    layout = {"keys": keys, "schema": rows.schema.toNullable().toDDL(), "places": places}
+
+    def write(folder: str) -> None:
+        _buckets(layout).write(rows, folder)
+        for number, place in bucket_folders(spark, folder).items():
+            places[number] = place.removeprefix(f"{path}/")
+        write_note(spark, f"{folder}/{LAYOUT}", json.dumps(layout))
+
+    publish(spark, path, write)
+
+
+def revise_snapshot(
+    path: str, keys: Sequence[str], news: DataFrame, revise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Rewrite the buckets that the ``keys`` of ``news`` fall into, and return the whole table.
+
+    ``revise`` turns those buckets' stored rows into their new ones, and may add only keys that
+    ``news`` has. A table that is not divided into buckets yet is divided by its first revision.
+    """
+    spark = news.sparkSession
+    _, layout = _in_force(spark, path)
+    if layout is None:
+        write_buckets(revise(read_snapshot(spark, path)), path, keys)
+    elif touched := _buckets(layout).touched_by(news):
+        unchanged = [None if at in touched else place for at, place in enumerate(layout["places"])]
+        write_buckets(revise(_read_buckets(spark, path, layout, touched)), path, keys, unchanged)
+    return read_snapshot(spark, path)
+
+
+def add_to_snapshot(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Add the rows to a table, which may be new, in place of any earlier ones with their ``keys``."""
+
+    def replace(stored: DataFrame) -> DataFrame:
+        same = [stored[key].eqNullSafe(rows[key]) for key in keys]
+        return stored.join(rows, same, "anti").unionByName(rows)
+
+    if current_version(rows.sparkSession, path):
+        revise_snapshot(path, keys, rows, replace)
+    else:
+        write_snapshot(rows, path)
+
+
+def pin_setting(spark: SparkSession, folder: str, name: str, value: object) -> None:
+    """Record a setting that shapes what the folder keeps, and refuse to go on with another."""
+    if (first := first_setting(spark, folder, name, value)) != str(value):
+        raise ValueError(f"{folder} was started with {name}={first}; use a new folder for {value}")
+
+
+def first_setting(spark: SparkSession, folder: str, name: str, value: object) -> str:
+    """The value that the folder has on record for a setting, recording this one if it has none."""
+    prefix = f"_{name}="
+    marker = next((n for n in child_names(spark, folder) if n.startswith(prefix)), None)
+    if marker is None:
+        create_marker(spark, f"{folder}/{prefix}{value}")
+    return marker.removeprefix(prefix) if marker else str(value)
+
+
 def reuse_or_publish(
     spark: SparkSession,
     path: str,
@@ -111,7 +210,8 @@ def load_or_build(
     def write(folder: str) -> None:
         build().write.parquet(folder)
 
-    return spark.read.parquet(reuse_or_publish(spark, path, write, refresh, built_for))
+    reuse_or_publish(spark, path, write, refresh, built_for)
+    return read_snapshot(spark, path)
 
 
 def complete_parts(
@@ -125,21 +225,13 @@ def complete_parts(
     return {number: folder for number, folder in folders.items() if folder}
 
 
-def append_missing(
-    rows: DataFrame, path: str, key: str, convert: Callable[[DataFrame], DataFrame], n_commits: int
-) -> DataFrame:
-    """Convert the rows whose ``key`` the table lacks, add them, and return the whole table.
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all complete parts of a table that grows by ``append_parts``."""
+    return spark.read.schema(schema).parquet(*complete_parts(spark, path, "part-").values())
 
-    ``convert`` must give at least one row for each key. The work is committed in ``n_commits``
-    parts, each of which scans ``rows`` again, so that a stop loses only the part under way.
-    """
-    spark = rows.sparkSession
-    reader = spark.read.schema(convert(rows).schema)
-    parts = complete_parts(spark, path, "part-")
-    if parts:
-        rows = rows.join(reader.parquet(*parts.values()).select(key).distinct(), key, "anti")
-    first = max(parts, default=0) + 1
-    for commit in range(n_commits):
-        portion = rows.where(F.pmod(F.xxhash64(key), F.lit(n_commits)) == commit)
-        write_snapshot(convert(portion), f"{path}/part-{first + commit}")
-    return reader.parquet(*complete_parts(spark, path, "part-").values())
+
+def append_parts(spark: SparkSession, path: str, parts: Iterable[DataFrame]) -> None:
+    """Commit the parts one by one, so that a stop loses only the one under way."""
+    first = max(complete_parts(spark, path, "part-"), default=0) + 1
+    for number, rows in enumerate(parts, first):
+        write_snapshot(rows, f"{path}/part-{number}")

@@ -2,11 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.sources.folders import content_size
-
-# Less stored text than this is not worth a task of its own.
-MIN_TASK_BYTES = 64 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+from lotledger.session import PARSE_TASKS
 
 KEY_SCHEMA = "commune_code bigint, block bigint, lot bigint"
 ROLL_SCHEMA = (
@@ -57,14 +53,11 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a landed table of lines, pages or files for parsing, spread over the cores.
+    """Read a landed table of lines, pages or files for parsing.
 
-    Such text compresses so well that a table of a few row groups can still be slow to parse. One
-    that keeps half of the cores busy as it is, as any large one does, is not shuffled.
+    It is parsed where it is scanned, unless the session names a number of parsing tasks. That
+    pays for tables that have fewer row groups than there are cores.
     """
     documents = read_table(spark, input_dir, name)
-    n_files, n_bytes = content_size(spark, table_path(input_dir, name))
-    useful_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
-    if 2 * max(n_files, n_bytes // _ROW_GROUP_BYTES) >= useful_tasks:
-        return documents
-    return documents.repartition(useful_tasks, documents.columns[0])
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return documents.repartition(int(tasks), documents.columns[0]) if tasks else documents

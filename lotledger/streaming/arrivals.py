@@ -1,65 +1,42 @@
 """Reading a landed table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.session import SHUFFLE_TASKS, is_local, shuffle_tasks
-from lotledger.sources.folders import child_names, content_size, create_marker, is_folder
-from lotledger.sources.snapshots import reuse_or_publish
-from lotledger.sources.tables import MIN_TASK_BYTES, SCHEMAS, read_table, table_path
+from lotledger.session import batch_bytes
+from lotledger.sources.folders import content_size, is_folder, modified_millis
+from lotledger.sources.snapshots import pin_setting, reuse_or_publish
+from lotledger.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
 
 
-def _cut_into_deliveries(table: DataFrame, n_bytes: int, n_batches: int, folder: str) -> None:
-    per_batch = math.ceil(n_bytes / n_batches / MIN_TASK_BYTES)
-    n_files = n_batches * min(per_batch, table.sparkSession.sparkContext.defaultParallelism)
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
+def _as_deliveries(spark: SparkSession, input_dir: str, name: str, out: str, n_files: int) -> str:
+    """Cut a table that is one file into several, once. It must not change afterwards."""
+    path, table = table_path(input_dir, name), read_table(spark, input_dir, name)
+    state = f"{content_size(spark, path).n_bytes}-bytes-at-{modified_millis(spark, path)}"
+    pin_setting(spark, out, name, state)
+    cut = table.repartition(n_files).write.parquet
+    return reuse_or_publish(spark, f"{out}/deliveries/{name}", cut)
 
 
 def read_arrivals(
     spark: SparkSession, input_dir: str, name: str, out: str, n_batches: int
 ) -> DataFrame:
-    """A landed table as a stream that takes about ``n_batches`` batches to get through it.
+    """A landed table as a stream of batches within the session's byte limit.
 
-    A table that is a folder is followed in place, so files added later are picked up. A single
-    file cannot be split over batches and is first cut into deliveries under ``out``, once.
+    A table that would fit fewer still takes about ``n_batches``. A table that is a folder is
+    followed in place, so files added later are picked up. One that is a single file cannot show
+    which rows are new, and the stream refuses to resume once that file has changed.
     """
     folder = table_path(input_dir, name)
     if not is_folder(spark, folder):
-        table, n_bytes = read_table(spark, input_dir, name), content_size(spark, folder).n_bytes
-        cut = partial(_cut_into_deliveries, table, n_bytes, n_batches)
-        folder = reuse_or_publish(spark, f"{out}/deliveries/{name}", cut)
-    per_batch = max(content_size(spark, folder).n_files // n_batches, 1)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder)
-
-
-def pin_setting(spark: SparkSession, out: str, name: str, value: int) -> None:
-    """Record a setting that shapes the stream's kept rows, and refuse to resume with another."""
-    prefix = f"_{name}="
-    marker = next((n for n in child_names(spark, out) if n.startswith(prefix)), f"{prefix}{value}")
-    if marker != f"{prefix}{value}":
-        raise ValueError(f"{out} was started with {marker[1:]}; use a new folder for {value}")
-    create_marker(spark, f"{out}/{marker}")
-
-
-@contextmanager
-def _state_stores_to_suit(spark: SparkSession) -> Iterator[None]:
-    """On one machine, give a stream started in this block no more state stores than cores.
-
-    There is one store per shuffle partition, and each is committed in every batch even if empty.
-    """
-    tasks, cores = shuffle_tasks(spark), spark.sparkContext.defaultParallelism
-    with ExitStack() as afterwards:
-        if is_local(spark) and tasks > cores:
-            spark.conf.set(SHUFFLE_TASKS, cores)
-            afterwards.callback(spark.conf.set, SHUFFLE_TASKS, tasks)
-        yield
+        needed = math.ceil(content_size(spark, folder).n_bytes / batch_bytes(spark))
+        folder = _as_deliveries(spark, input_dir, name, out, max(needed, n_batches))
+    limit = min(batch_bytes(spark), content_size(spark, folder).n_bytes // n_batches + 1)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit).parquet(folder)
 
 
 def catch_up(
@@ -67,8 +44,7 @@ def catch_up(
 ) -> None:
     """Pass every batch not yet committed under ``out`` to ``on_batch``, then stop."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-    with _state_stores_to_suit(stream.sparkSession):
-        query = writer.option("checkpointLocation", f"{out}/progress").start()
+    query = writer.option("checkpointLocation", f"{out}/progress").start()
     try:
         query.awaitTermination()
     finally:

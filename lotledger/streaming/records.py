@@ -46,7 +46,7 @@ def roll_ingest_stream(
     """
     out = output_folder(spark, output_dir)
     line_schema = f"{ROLL_SCHEMA}, line_id bigint, n_lines bigint"
-    standing = BatchTable(spark, f"{out}/roll", line_schema, roll.merge_standing_lines)
+    standing = BatchTable(spark, f"{out}/roll", line_schema, roll.merge_standing_lines, KEY)
     quarantine = BatchTable(spark, f"{out}/quarantine", f"{SCHEMAS['roll_lines']}, reason string")
     totals = TotalsTable(
         spark, f"{out}/commune_totals", _ROLL_TOTALS_SCHEMA, [*PERIOD, "commune_code"]
@@ -62,7 +62,7 @@ def roll_ingest_stream(
             lambda: standing.add(sound, batch_id),
             lambda: quarantine.add(roll.unsound_lines(lines), batch_id),
         )
-        totals.follow(standing, added.select(*KEY, *PERIOD), add_up, batch_id)
+        totals.follow(standing, added, add_up, batch_id)
 
     catch_up(read_arrivals(spark, input_dir, "roll_lines", out, n_batches), out, ingest)
     return totals.read()
@@ -82,7 +82,7 @@ def arrears_state_stream(
     are kept per ``as_of``; those of a new date start from the kept ``ledger``, not from the files.
     """
     out = output_folder(spark, output_dir)
-    ledger = BatchTable(spark, f"{out}/ledger", SCHEMAS["movements"], arrears.open_ledger)
+    ledger = BatchTable(spark, f"{out}/ledger", SCHEMAS["movements"], arrears.open_ledger, KEY)
     totals = TotalsTable(spark, f"{out}/commune_totals/{as_of}", _ARREARS_SCHEMA, ["commune_code"])
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def arrears_state_stream(
 
     def post(movements: DataFrame, batch_id: int) -> None:
         added = ledger.add(arrears.open_ledger(movements), batch_id)
-        totals.follow(ledger, added.select(*KEY), add_up, batch_id)
+        totals.follow(ledger, added, add_up, batch_id)
 
     totals.start_from(ledger, add_up)
     catch_up(read_arrivals(spark, input_dir, "movements", out, n_batches), out, post)
@@ -138,7 +138,7 @@ def valuation_change_stream(
     A late capture takes its place in time, and the changes that it makes wrong are withdrawn.
     """
     out = output_folder(spark, output_dir)
-    captures = BatchTable(spark, f"{out}/captures", _CAPTURE_SCHEMA, keep_all)
+    captures = BatchTable(spark, f"{out}/captures", _CAPTURE_SCHEMA, keep_all, KEY)
     changes = GroupsTable(spark, f"{out}/changes", _CHANGE_SCHEMA, KEY)
 
     def compare(details: DataFrame, batch_id: int) -> None:

@@ -7,22 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.domain import AS_OF, PESOS_PER_UNIT
+from lotledger.domain import AS_OF, BLOCK, PESOS_PER_UNIT
 from lotledger.operators import requests as request_ops
 from lotledger.operators.addresses import (
     address_matches,
     rejected_requests,
     resolve_requests,
     subjects_of,
+    typed_forms,
 )
 from lotledger.operators.portals import read_details, read_statements
 from lotledger.operators.report import REPORT_SCHEMA, ReportParts
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
-from lotledger.sources.snapshots import reuse_or_publish
+from lotledger.sources.snapshots import pin_setting, read_touched, reuse_or_publish, write_buckets
 from lotledger.sources.tables import SCHEMAS, read_table
-from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, pin_setting, read_arrivals
+from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, read_arrivals
 from lotledger.streaming.tables import BatchTable, GroupsTable, keep_all, newest_by
 
 _BURST_SCHEMA = (
@@ -49,21 +50,21 @@ def property_report_stream(
     """Answer report requests as they arrive, each once, in ``reports`` or ``rejected_requests``.
 
     The roll, pages and certificates are worked up into ``prepared`` tables on the first run and
-    on ``refresh``, so that a batch has only joins left to do.
+    on ``refresh``. They are divided into buckets, of which a batch reads only those that it needs.
     """
     out = output_folder(spark, output_dir)
-    names = ["addresses", "properties", "blocks"]
 
     def prepare(folder: str) -> None:
         roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
-        documents = inputs.report_documents(spark, input_dir, decode)
-        built = ReportParts.build(roll, documents, as_of, rate)
-        tables = zip(names, [address_matches(roll), built.properties, built.blocks])
-        concurrently(spark, *[partial(t.write.parquet, f"{folder}/{name}") for name, t in tables])
+        built = ReportParts.build(roll, inputs.report_documents(spark, input_dir, decode), as_of, rate)
+        concurrently(
+            spark,
+            lambda: write_buckets(address_matches(roll), f"{folder}/addresses", ["address_form"]),
+            lambda: write_buckets(built.properties, f"{folder}/properties", BLOCK),
+            lambda: write_buckets(built.blocks, f"{folder}/blocks", BLOCK),
+        )
 
     prepared = reuse_or_publish(spark, f"{out}/prepared", prepare, refresh, f"{as_of} {rate}")
-    matches, *sections = (spark.read.parquet(f"{prepared}/{name}") for name in names)
-    parts = ReportParts(*sections)
     communes = read_table(spark, input_dir, "communes")
 
     received = BatchTable(spark, f"{out}/requests", SCHEMAS["report_requests"])
@@ -73,10 +74,14 @@ def property_report_stream(
     reports = BatchTable(spark, f"{out}/reports", REPORT_SCHEMA)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        resolved = checkpointed(resolve_requests(received.add(batch, batch_id), communes, matches))
+        asked = received.add(batch, batch_id)
+        matches = read_touched(f"{prepared}/addresses", typed_forms(asked))
+        resolved = checkpointed(resolve_requests(asked, communes, matches))
+        subjects = subjects_of(resolved)
+        sections = (read_touched(f"{prepared}/{name}", subjects) for name in ("properties", "blocks"))
         concurrently(
             spark,
-            lambda: reports.add(parts.reports_for(subjects_of(resolved)), batch_id),
+            lambda: reports.add(ReportParts(*sections).reports_for(subjects), batch_id),
             lambda: rejected.add(rejected_requests(resolved), batch_id),
         )
 
@@ -119,7 +124,8 @@ def request_bursts_stream(
     address = request_ops.TYPED_ADDRESS
     arrivals = read_arrivals(spark, input_dir, "report_requests", out, n_batches)
     updates = request_ops.request_slots(arrivals, gap_minutes)
-    slots = BatchTable(spark, f"{out}/slots", updates.schema, newest_by([*address, "slot"]))
+    newest = newest_by([*address, "slot"])
+    slots = BatchTable(spark, f"{out}/slots", updates.schema, newest, address)
     bursts = GroupsTable(spark, f"{out}/bursts", _BURST_SCHEMA, address)
 
     def regroup(batch: DataFrame, batch_id: int) -> None:
@@ -164,7 +170,7 @@ def request_page_latency_stream(
         .union(_events(details, "detail", "fetched_at"))
         .union(_events(statements, "treasury", "fetched_at"))
     )
-    events = BatchTable(spark, f"{out}/events", arrivals.schema, keep_all)
+    events = BatchTable(spark, f"{out}/events", arrivals.schema, keep_all, ["request_id"])
     states = BatchTable(spark, f"{out}/request_states", _SERVICE_SCHEMA, newest_by(["request_id"]))
 
     def rematch(batch: DataFrame, batch_id: int) -> None:

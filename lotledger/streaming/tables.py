@@ -1,14 +1,18 @@
 """Tables that a stream adds to batch by batch, without rewriting what is already there."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.operators.joins import lookup_by_key
+from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.rows import latest
-from lotledger.sources.snapshots import complete_parts, publish
+from lotledger.session import checkpointed, key_buckets
+from lotledger.sources.buckets import Buckets, bucket_folders
+from lotledger.sources.snapshots import complete_parts, first_setting, publish
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -22,30 +26,54 @@ class BatchTable:
     version of its own folder, which makes each batch count exactly once. Now and then the merged
     rows are written out, so that reading does not slow down with the age of the stream. ``merge``
     must therefore accept its own result among its input.
+
+    A table that batches look things up in is divided into buckets by its ``lookup_keys``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        merge: Merge | None = None,
+        lookup_keys: Sequence[str] = (),
     ):
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(f"{columns}, batch_id bigint")
         self._merge = merge
+        self._buckets = None
+        if lookup_keys:
+            count = first_setting(spark, path, "buckets", key_buckets(spark))
+            self._buckets = Buckets(lookup_keys, int(count))
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Keep the batch's rows and return them as read back."""
         folder = self._keep(rows, "batch-", batch_id)
         if self._merge and (batch_id + 1) % int(self._spark.conf.get(COMPACT_EVERY, "20")) == 0:
-            self._keep(self._merged(batch_id), "merged-", batch_id)
+            self._keep(self._merge(self.unmerged(batch_id)), "merged-", batch_id)
         return self._scan([folder]).drop("batch_id")
 
     def read(self, through: int | None = None, touched: DataFrame | None = None) -> DataFrame:
         """The table as it stood after batch ``through``, by default the last.
 
-        ``touched`` narrows it, before anything is merged, to rows that agree with one of its own.
+        ``touched`` narrows it to the lookup keys of those rows; no other bucket is opened.
         """
-        return self._merged(through, touched).drop("batch_id")
+        return self.merged(self.unmerged(through, touched))
+
+    def unmerged(self, through: int | None, touched: DataFrame | None = None) -> DataFrame:
+        """The rows that ``read`` merges."""
+        folders = self._folders(through).values()
+        if touched is None:
+            return self._scan(folders)
+        keys = touched.select(*self._buckets.keys)
+        rows = self._scan(folders, self._buckets.touched_by(keys))
+        return lookup_skewed(rows, keys.distinct(), keys.columns, "semi")
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """What unmerged rows come to."""
+        return (self._merge(rows) if self._merge else rows).drop("batch_id")
 
     def last_batch(self) -> int | None:
         """The latest batch that the table includes, if any."""
@@ -54,9 +82,13 @@ class BatchTable:
     def _keep(self, rows: DataFrame, prefix: str, batch_id: int) -> str:
         rows = rows.withColumn("batch_id", F.lit(batch_id))
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
-        return publish(self._spark, f"{self._path}/{prefix}{batch_id}", typed.write.parquet)
+        write = partial(self._buckets.write, typed) if self._buckets else typed.write.parquet
+        return publish(self._spark, f"{self._path}/{prefix}{batch_id}", write)
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str], wanted: Collection[int] | None = None) -> DataFrame:
+        if self._buckets:
+            buckets = (bucket_folders(self._spark, folder, wanted).values() for folder in folders)
+            folders = chain.from_iterable(buckets)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _folders(self, through: int | None = None) -> dict[int, str]:
@@ -66,12 +98,6 @@ class BatchTable:
         batches = complete_parts(self._spark, self._path, "batch-", first=start + 1, last=through)
         return {start: compacted[start], **batches} if compacted else batches
 
-    def _merged(self, through: int | None, touched: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(self._folders(through).values())
-        if touched is not None:
-            rows = lookup_by_key(rows, touched.distinct(), touched.columns, "semi")
-        return self._merge(rows) if self._merge else rows
-
 
 def keep_all(rows: DataFrame) -> DataFrame:
     """The merge for a log that every batch reads: it drops nothing, but gets the log compacted."""
@@ -91,9 +117,11 @@ class TotalsTable(BatchTable):
         self._measures = [name for name in StructType.fromDDL(schema).names if name not in keys]
         super().__init__(spark, path, schema, self._summed)
 
-    def follow(self, source: BatchTable, touched: DataFrame, add_up: Merge, batch_id: int) -> None:
-        """Withdraw the old sums of the source's touched rows, and add their new ones."""
-        before, after = (add_up(source.read(last, touched)) for last in (batch_id - 1, batch_id))
+    def follow(self, source: BatchTable, added: DataFrame, add_up: Merge, batch_id: int) -> None:
+        """Withdraw the old sums of the keys that the batch ``added`` to, and add their new ones."""
+        earlier = checkpointed(source.unmerged(batch_id - 1, added))
+        now = earlier.unionByName(added.withColumn("batch_id", F.lit(batch_id)))
+        before, after = (add_up(source.merged(rows)) for rows in (earlier, now))
         withdrawn = before.withColumns({name: -F.col(name) for name in self._measures})
         self.add(after.unionByName(withdrawn), batch_id)
 
@@ -111,7 +139,7 @@ class GroupsTable(BatchTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._keys = keys
-        super().__init__(spark, path, f"{schema}, is_row boolean", self._newest_groups)
+        super().__init__(spark, path, f"{schema}, is_row boolean", self._newest_groups, keys)
 
     def replace(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` all that the touched groups hold.
@@ -127,4 +155,4 @@ class GroupsTable(BatchTable):
 
     def _newest_groups(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self._keys).agg(F.max("batch_id").alias("batch_id"))
-        return lookup_by_key(rows, newest, newest.columns, "semi")
+        return lookup_skewed(rows, newest, newest.columns, "semi")
