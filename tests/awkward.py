@@ -53,6 +53,14 @@ MENU_NAMES = ["id=comunaSeleccionada name=c", "id='comunas'", "name=semestreCert
 HALF_OFFERED = "<select id=s name=semestreCertifAnt><option value=1>Primero<option>2</select>"
 
 
+def _heading(path: str) -> list[str]:
+    """Lines that name a commune and mostly the lot that the path names."""
+    block, lot = (folder.partition("=")[2] for folder in path.split("/")[1:3])
+    choose = random.Random(path).choice
+    commune = choose(["Comuna: los  condores "] * 3 + ["Comuna:VALLE", "Comuna: ?", "COMUNA: VALLE"])
+    return [commune, choose([f"Rol: 0{block} - {lot}"] * 3 + ["Rol: 9-9-9", "Rol: 7", " Rol: 1-1"])]
+
+
 class _Maker:
     def __init__(self):
         self.random = random.Random(7)
@@ -176,7 +184,7 @@ class _Maker:
         ending = self.any(*[".pdf"] * 6, " (1).pdf", ".PDF", ".pdf.tmp")
         path = builders.certificate_path(**self.key(), name=name + ending)
         lines = self.certificate_text().split("\n")
-        content = builders.pdf(lines[:1], *self.any([], [[]]), lines[1:])
+        content = builders.pdf([*_heading(path), *lines[:1]], *self.any([], [[]]), lines[1:])
         slips = {"lot=": "lot=00", "block=": "b", "ado": ""}
         strays = [path.replace(*slip) for slip in slips.items()]
         spoilt = [builders.pdf([]), content[:-7], content[1:], b""]

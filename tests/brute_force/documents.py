@@ -9,7 +9,17 @@ import numpy as np
 from lotledger.plans.certificates_sql import CERTIFICATE_INVENTORY
 from lotledger.plans.terms_sql import CERTIFIED_TOTALS, CURRENT_ROLL
 from tests.brute_force.pages import sightings
-from tests.brute_force.terms import KEY, PERIOD, SPACES, grouped, integer, pick, values
+from tests.brute_force.terms import (
+    KEY,
+    PERIOD,
+    SPACES,
+    form,
+    grouped,
+    integer,
+    pick,
+    pieces,
+    values,
+)
 
 STATEMENT = re.compile(
     "AVAL[ÚU]O TOTAL al (?P<half>primer|segundo) semestre de (?P<year>[0-9]{4})"
@@ -127,3 +137,30 @@ def repeat_index(tables):
         for period, level, column in zip(linked, [0, *levels], design.T):
             fit = {"index_value": 100 * math.exp(level), "n_pairs": int(abs(column).sum())}
             yield {"commune_code": commune, **dict(zip(PERIOD, period)), **fit}
+
+
+def placements(tables):
+    places = tables.query("FROM communes WHERE commune_name IS NOT NULL ORDER BY ord DESC")
+    codes = {form(place["commune_name"]): place["commune_code"] for place in places}
+    for file in tables.rows("certificate_files"):
+        path, pages = file["file_path"], _pages(file["file_bytes"])
+        text, (*folders, name) = "".join(pages or []), path.split("/")
+        rest = dict(line.split(":", 1) for line in reversed(text.split("\n")) if ":" in line)
+        key = [codes.get(form(rest.get("Comuna", ""))), *pieces(rest.get("Rol"), 2)]
+        year, semester = values(first_statement(text), PERIOD)
+        numbers = dict(folder.split("=", 1) for folder in reversed(folders) if "=" in folder)
+        filed = [integer(numbers.get(part)) for part in KEY]
+        stem, identified = f"certificado_aval_ant_{year}_{semester}", None not in (*key, year)
+        faults = {
+            "damaged": pages is None,
+            "unidentified": not identified,
+            "stray": None in filed,
+            "wrong_property": filed != key,
+            "misnamed": not (name.startswith(stem) and name.endswith(".pdf")),
+        }
+        target = "commune_code={}/block={}/lot={}/{}.pdf".format(*key, stem)
+        yield dict(
+            zip(["file_path", *KEY, *PERIOD], [path, *key, year, semester]),
+            status=next(filter(faults.get, faults), "in_place"),
+            target_path=target if identified else None,
+        )

@@ -161,3 +161,37 @@ def stale_reports(tables):
         }
         if asked[subject["request_id"]] < CUTOFF and any(flags.values()):
             yield subject | flags
+
+
+def answers(tables):
+    built = {report["request_id"]: report for report in reports(tables)}
+    roll = last_by_key(tables.rows(CURRENT_ROLL))
+    names = {"year": "tax_year", "semester": "semester", "address": "address"}
+    for request in tables.query(ADDRESS_RESOLUTION):
+        listed, report = roll.get(values(request), {}), built.get(request["request_id"], {})
+        answer = pick(request, "request_id", "status", *KEY)
+        answer |= {f"roll_{name}": listed.get(field) for name, field in names.items()}
+        answer["roll_total"] = listed.get("assessed_total")
+        columns = next(iter(built.values()))
+        yield answer | {name: report.get(name) for name in columns if name not in answer}
+
+
+def page_plan(tables):
+    asked = {row["request_id"]: row["requested_at"] for row in tables.rows("report_requests")}
+    portals = {"detail": (neighbours, read_details), "treasury": (_subjects, read_statements)}
+    for portal, (needs, read) in portals.items():
+        pages = grouped(read(tables))
+        for key, requests in grouped(needs(tables)).items():
+            needed_at = max(asked[request["request_id"]] for request in requests)
+            usable = [page["fetched_at"] for page in pages[key] if page["is_usable"]]
+            since = [page["is_usable"] for page in pages[key] if page["fetched_at"] >= needed_at]
+            statuses = dict(fresh=any(since), given_up=len(since) >= 5, retry=since, stale=usable)
+            yield {
+                "portal": portal,
+                **dict(zip(KEY, key)),
+                "n_requests": len(requests),
+                "needed_at": needed_at,
+                "last_usable_at": max(usable, default=None),
+                "n_failed": since.count(False),
+                "status": next(filter(statuses.get, statuses), "missing"),
+            }

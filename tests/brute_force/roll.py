@@ -4,7 +4,7 @@ import json
 
 from lotledger.plans.roll_sql import NATIONAL_ROLL_LOAD, ROLL_INDEX_EXPORT
 from lotledger.plans.terms_sql import STANDING_ROWS
-from tests.brute_force.terms import KEY, PERIOD, last_by_key, pick, pieces, trim, values
+from tests.brute_force.terms import KEY, PERIOD, grouped, last_by_key, pick, pieces, trim, values
 
 FIELD_BITS = {
     "tax_year": 32,
@@ -74,3 +74,12 @@ def master(tables):
             merged[key] = line, "updated"
     for row, outcome in merged.values():
         yield {**pick(row, *KEY, *FIELD_BITS), "outcome": outcome}
+
+
+def restored(tables):
+    archived = sorted(index_entries(tables), key=lambda row: (row["file_name"], row["entry_no"]))
+    entries = [row | {"origin": "archive"} for row in archived]
+    entries += [row | {"origin": "export"} for row in tables.query(ROLL_INDEX_EXPORT)]
+    for identity, rows in grouped(entries, [*KEY, *PERIOD]).items():
+        if None not in identity and identity[-1] in (1, 2):
+            yield pick(rows[-1], *KEY, *FIELD_BITS, "origin") | {"n_entries": len(rows)}

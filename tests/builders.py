@@ -96,3 +96,25 @@ def pdf(*pages: list[str]) -> bytes:
 
 def certificate_path(lot=1, block=1, commune_code=15108, name="2024_1.pdf") -> str:
     return f"commune_code={commune_code}/block={block}/lot={lot}/certificado_aval_ant_{name}"
+
+
+def stored_row(lot: int, tax_year: int, semester: int, total: int) -> dict:
+    period = {"tax_year": tax_year, "semester": semester}
+    return {"row_id": total, **key(lot), **period, "refuse_flag": "", "assessed_total": total}
+
+
+def page(page_id: int, html: str | None, lot=1, minutes=0) -> dict:
+    return {"page_id": page_id, **key(lot), "fetched_at": at(minutes), "html": html}
+
+
+def certificate(path: str, content: bytes) -> dict:
+    return {"file_path": path, "modified_at": at(), "file_bytes": content}
+
+
+def commune(name="C", commune_code=15108) -> dict:
+    return dict(ord=commune_code, region_name="R", commune_name=name, commune_code=commune_code)
+
+
+def request(request_id: int, number=10, commune_name="c", minutes=0) -> dict:
+    place = {"region_name": "r", "commune_name": commune_name, "street": "prat"}
+    return dict(request_id=request_id, requested_at=at(minutes), **place, house_number=str(number))

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from lotledger.session import build_session
+from lotledger.sources.snapshots import read_snapshot
 from tests.awkward import awkward_rows
-from tests.support import Tables
+from tests.support import Tables, tuples
 
 
 def pytest_addoption(parser):
@@ -46,3 +47,20 @@ def awkward(tmp_path_factory):
 def empty(tmp_path_factory):
     """Tables without rows."""
     return Tables.write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def land(tmp_path_factory):
+    """Lands rows in a new input folder."""
+    return lambda **rows: Tables.write(tmp_path_factory.mktemp("input"), **rows).folder
+
+
+@pytest.fixture
+def kept(spark, out):
+    """Reads columns of a table that the job kept."""
+    return lambda name, *columns: tuples(read_snapshot(spark, f"{out}/{name}"), *columns)

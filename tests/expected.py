@@ -11,6 +11,7 @@ from lotledger.plans import (
     matching,
     matching_sql,
     pages,
+    prepared,
     reports,
     reports_sql,
     roll,
@@ -123,6 +124,7 @@ IN_SQL = {
 
 BY_BRUTE_FORCE = {
     roll.roll_index_import: by_roll.index_entries,
+    roll.roll_index_restore: by_roll.restored,
     roll.roll_upsert: by_roll.master,
     roll_steps.split_property_key: by_roll.index_keys,
     roll_steps.write_keyed_json: by_roll.index_lines,
@@ -137,6 +139,7 @@ BY_BRUTE_FORCE = {
     page_steps.extract_options: by_pages.options,
     requests.request_page_latency_stream: by_pages.service_times,
     certificates.certificate_page_texts: by_documents.page_texts,
+    certificates.certificate_refiling: by_documents.placements,
     certificates.certificate_fetch_plan: by_documents.fetch_plan,
     certificates.assessment_history: by_documents.histories,
     history_steps.available_periods: by_documents.offered_grid,
@@ -151,6 +154,8 @@ BY_BRUTE_FORCE = {
     arrears.ledger_refresh: by_reports.refreshed_ledger,
     comparables.neighbour_assessments: by_reports.neighbours,
     reports.property_report: by_reports.reports,
+    prepared.prepared_roll_report: by_reports.answers,
+    pages.page_fetch_plan: by_reports.page_plan,
     reports.report_refresh: by_reports.stale_reports,
     requests.property_report_stream: by_reports.reports,
 }

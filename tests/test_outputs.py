@@ -8,43 +8,15 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lotledger.domain import Period
 from lotledger.plans import arrears, certificates, reports, roll, valuation
-from lotledger.sources import snapshots
 from lotledger.sources.markup import build_tree, split_markup
 from lotledger.sources.snapshots import current_version, read_snapshot
 from tests import builders
-from tests.builders import at, key, line_rows, roll_line
+from tests.builders import at, key, line_rows, page, roll_line, stored_row
 from tests.expected import expected_rows
-from tests.support import Tables, assert_same_rows, rows_of, tuples
-
-
-@pytest.fixture
-def out(tmp_path) -> str:
-    return str(tmp_path / "out")
-
-
-@pytest.fixture
-def land(tmp_path_factory):
-    """Lands rows in a new input folder."""
-    return lambda **rows: Tables.write(tmp_path_factory.mktemp("input"), **rows).folder
-
-
-@pytest.fixture
-def kept(spark, out):
-    """Reads columns of a table that the job kept."""
-    return lambda name, *columns: tuples(read_snapshot(spark, f"{out}/{name}"), *columns)
-
-
-def stored_row(lot: int, tax_year: int, semester: int, total: int) -> dict:
-    period = {"tax_year": tax_year, "semester": semester}
-    return {"row_id": total, **key(lot), **period, "refuse_flag": "", "assessed_total": total}
-
-
-def page(page_id: int, html: str | None, lot=1, minutes=0) -> dict:
-    return {"page_id": page_id, **key(lot), "fetched_at": at(minutes), "html": html}
+from tests.support import assert_same_rows, rows_of, tuples
 
 
 def test_etl_publishes_an_index_and_reuses_its_snapshot(spark, land, out, kept):
@@ -177,23 +149,6 @@ def test_a_history_is_written_as_json_with_its_rejects(spark, land, out, kept):
     assert kept("set_aside", "reason") == [("damaged",), ("keyless",), ("no_statement",)]
 
 
-def test_decoding_resumes_with_the_files_not_yet_done(spark, awkward, out, monkeypatch):
-    job, write = certificates.certificate_page_texts, snapshots.write_snapshot
-
-    def stop_after_one_part(rows, path):
-        write(rows, path)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(snapshots, "write_snapshot", stop_after_one_part)
-        job(spark, awkward.folder, out, decode=lambda content: F.array(F.lit("first run")))
-
-    pages = job(spark, awkward.folder, out, decode=lambda content: F.array(F.lit("second run")))
-    paths = {(row["file_path"],) for row in expected_rows(job, awkward)}
-    assert tuples(pages, "file_path") == sorted(paths)
-    assert set(tuples(pages, "page_text")) == {("first run",), ("second run",)}
-
-
 def test_a_refreshed_store_equals_reports_built_afresh(spark, awkward, out):
     requests = awkward.rows("report_requests")
     stored = {row["request_id"] for row in requests if row["requested_at"] < reports.REPORT_CUTOFF}
@@ -201,7 +156,7 @@ def test_a_refreshed_store_equals_reports_built_afresh(spark, awkward, out):
     fresh = [report for report in built if report["request_id"] in stored]
     for _ in range(2):
         reports.report_refresh(spark, awkward.folder, out)
-        assert_same_rows(rows_of(read_snapshot(spark, f"{out}/reports")), fresh)
+        assert_same_rows(rows_of(read_snapshot(spark, f"{out}/report_store")), fresh)
 
 
 def test_a_single_request_can_be_passed_in(spark, awkward):

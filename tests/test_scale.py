@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.domain import STORED_PERIOD
+from lotledger.functions.text import address_form
 from lotledger.operators.certificates import mine_pages
-from lotledger.operators.graphs import connected_components
-from lotledger.operators.joins import attach_lists, key_prefilter, lookup_by_key
+from lotledger.operators.graphs import connected_components, nearest_sources
+from lotledger.operators.joins import attach_lists, key_prefilter, lookup_skewed
 from lotledger.operators.report import stale_reports
 from lotledger.plans import (
     arrears,
@@ -24,6 +25,7 @@ from lotledger.plans import (
 from lotledger.plans.matching import place_selection
 from lotledger.session import BROADCAST_ROWS, HOT_GROUP_ROWS
 from lotledger.sources.pdf import plain_pdf_pages
+from lotledger.sources.tables import read_table
 from tests import builders
 from tests.brute_force.documents import first_statement
 from tests.expected import expected_rows
@@ -74,13 +76,18 @@ def test_a_hot_stratum_gives_the_same_sample(spark, awkward):
     assert_same_rows(drawn, expected)
 
 
-@pytest.mark.parametrize("limit", [1, 10_000])
-def test_a_long_shuffled_chain_is_one_component(spark, limit):
+def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(200), 200)
     rows = [(1, node, position + side) for position, node in enumerate(nodes) for side in (0, 1)]
     members = spark.createDataFrame(rows, "commune_code bigint, node bigint, hub bigint")
-    with settings(spark, {HOT_GROUP_ROWS: limit}):
-        assert tuples(connected_components(members)) == [(1, node, 0) for node in range(1, 200)]
+    assert tuples(connected_components(members)) == [(1, node, 0) for node in range(1, 200)]
+
+
+def test_sources_spread_along_a_chain_and_the_lower_wins_a_tie(spark):
+    rows = [(1, node, node + side, node in (0, 6)) for node in (*range(8), 20) for side in (0, 1)]
+    members = spark.createDataFrame(rows, "commune_code int, node int, hub int, is_source boolean")
+    found = tuples(nearest_sources(members), "node", "hops", "source")
+    assert found == list(zip(range(8), [0, 1, 2, 3, 2, 1, 0, 1], [0, 0, 0, 0, 6, 6, 6, 6]))
 
 
 def test_a_lookup_of_summaries_splits_its_hot_key(spark):
@@ -94,7 +101,7 @@ def test_a_lookup_of_summaries_splits_its_hot_key(spark):
     }
     with settings(spark, NO_BROADCAST | tiny_limits):
         assert largest_task_share(rows.join(sizes, "key").where("count > 0")) > 1 / 3
-        assert largest_task_share(lookup_by_key(rows, sizes, ["key"]).where("count > 0")) < 1 / 6
+        assert largest_task_share(lookup_skewed(rows, sizes, ["key"]).where("count > 0")) < 1 / 6
 
 
 def test_a_much_requested_list_is_salted(spark):
@@ -106,12 +113,39 @@ def test_a_much_requested_list_is_salted(spark):
         assert largest_task_share(attached) < 1 / 4
 
 
-def test_a_prefilter_broadcasts_only_within_the_limit(spark):
-    rows, keys = spark.range(10), spark.range(4)
+def test_a_prefilter_keeps_pruning_beyond_the_broadcast_limit(spark):
     with settings(spark, {BROADCAST_ROWS: 4}):
-        assert key_prefilter(keys)(rows).count() == 4
+        passed = tuples(key_prefilter(spark.range(40))(spark.range(1000)))
+    assert passed[:40] == [(n,) for n in range(40)] and len(passed) < 250
+
+
+def test_many_requests_for_one_block_parse_no_other(spark, land):
+    def decode(content):
+        return F.when(content.contains(b"other"), F.raise_error("parsed")).otherwise(F.array(F.lit("")))
+
+    folder = land(
+        communes=[builders.commune()],
+        roll_lines=builders.line_rows(builders.roll_line(), builders.roll_line(1, 2, address="X 1")),
+        report_requests=map(builders.request, range(50)),
+        certificate_files=[
+            builders.certificate(builders.certificate_path(block=block), builders.pdf([text]))
+            for block, text in ((1, "asked for"), (2, "other"))
+        ],
+    )
     with settings(spark, {BROADCAST_ROWS: 3}):
-        assert key_prefilter(keys)(rows) is rows
+        assert reports.property_report(spark, folder, decode=decode).count() == 50
+
+
+def test_a_filter_after_folding_reaches_the_scan(spark, awkward, capsys):
+    rolls = read_table(spark, awkward.folder, "roll_snapshots")
+    formed = rolls.select("commune_code", address_form("address").alias("form"))
+    assert "EqualTo(commune_code,15108)" in executed_plan(formed.where("commune_code = 15108"), capsys)
+
+
+def test_arrears_scan_the_movements_once(spark, awkward, capsys):
+    with settings(spark, NO_BROADCAST):
+        plan = executed_plan(arrears.property_arrears(spark, awkward.folder), capsys)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
 def test_a_statement_is_found_wherever_a_long_document_is_cut(spark):

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotledger.plans.terms_sql import PARSED_LINES, SOUND
-from lotledger.session import SHUFFLE_TASKS, shuffle_tasks
+from lotledger.session import BATCH_BYTES, KEY_BUCKETS
 from lotledger.sources.tables import SCHEMAS
 from lotledger.streaming import records, requests
-from lotledger.streaming.tables import COMPACT_EVERY, BatchTable
+from lotledger.streaming.tables import COMPACT_EVERY, BatchTable, keep_all
+from tests import builders
 from tests.awkward import awkward_rows
-from tests.builders import at, key
+from tests.builders import at, key, request
 from tests.expected import expected_rows
 from tests.support import Tables, assert_same_rows, rows_of, settings, tuples, write_rows
 
@@ -69,12 +70,55 @@ def test_unsound_lines_are_quarantined_once_over_several_batches(spark, awkward,
     assert len(list(tmp_path.glob("quarantine/batch-*"))) == 2
 
 
-def test_a_local_stream_keeps_one_state_store_per_core(spark, awkward, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    with settings(spark, {SHUFFLE_TASKS: 10 * cores}):
-        requests.request_demand_stream(spark, awkward.folder, str(tmp_path), n_batches=1)
-        assert shuffle_tasks(spark) == 10 * cores
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == cores
+def test_batches_stay_within_the_byte_limit(spark, tmp_path):
+    for number in range(3):
+        deliver(tmp_path, "report_requests", str(number), [request(number)])
+    with settings(spark, {BATCH_BYTES: 1}):
+        requests.request_demand_stream(spark, str(tmp_path), f"{tmp_path}/out", n_batches=1)
+    assert len(list(tmp_path.glob("out/demand/batch-*"))) == 3
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, out):
+    def run(n_requests: int):
+        folder = Tables.write(tmp_path, report_requests=map(request, range(n_requests))).folder
+        return requests.request_demand_stream(spark, folder, out, n_batches=1)
+
+    assert tuples(run(1), "n_requests") == [(1,)]
+    with pytest.raises(ValueError, match="started with report_requests"):
+        run(3)
+
+
+def test_a_batch_of_one_key_reads_only_its_bucket(spark, out):
+    table = BatchTable(spark, out, "id bigint", keep_all, ["id"])
+    table.add(spark.range(100), 0)
+    with settings(spark, {KEY_BUCKETS: 3}):
+        resumed = BatchTable(spark, out, "id bigint", keep_all, ["id"])
+    found = resumed.read(touched=spark.range(7, 8))
+    assert tuples(found) == [(7,)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+
+
+def test_rejected_requests_are_written_once(spark, land, out):
+    folder = land(
+        communes=[builders.commune()],
+        roll_lines=builders.line_rows(builders.roll_line()),
+        report_requests=[request(1), request(2, number=11), request(3, commune_name="?")] * 3,
+    )
+    assert tuples(requests.property_report_stream(spark, folder, out, n_batches=2), "lot") == [(1,)]
+    rejected = BatchTable(spark, f"{out}/rejected_requests", "request_id bigint, reason string")
+    assert tuples(rejected.read()) == [(2, "no_property"), (3, "unknown_commune")]
+
+
+def test_certificates_that_give_nothing_are_quarantined(spark, land, out):
+    files = [
+        builders.certificate(builders.certificate_path(1), builders.pdf([builders.statement()])),
+        builders.certificate(builders.certificate_path(2), builders.pdf(["nothing"])),
+        builders.certificate(builders.certificate_path(3), b""),
+        builders.certificate("inbox/a.pdf", builders.pdf([builders.statement()])),
+    ]
+    records.certificate_history_stream(spark, land(certificate_files=files), out, n_batches=1)
+    quarantine = BatchTable(spark, f"{out}/quarantine", "reason string").read()
+    assert tuples(quarantine) == [("damaged",), ("keyless",), ("no_statement",)]
 
 
 def test_a_late_request_joins_two_bursts(spark, tmp_path):
