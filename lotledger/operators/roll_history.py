@@ -72,7 +72,7 @@ def starting_master(snapshots: DataFrame) -> DataFrame:
 def merge_into_master(master: DataFrame, lines: DataFrame) -> DataFrame:
     """The master after the lines: the latest period wins, then a line, then the later line.
 
-    The winner keeps its ``delivery`` and ``line_id``, so files can be merged in any order, or twice.
+    The winner keeps ``delivery`` and ``line_id``, so files can be merged in any order, or twice.
     """
     delivered = sound_rows(parse_roll(lines)).withColumn("was_stored", F.lit(False))
     record = F.struct(*PERIOD, "delivery", "line_id", *ATTRIBUTES)

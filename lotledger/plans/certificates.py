@@ -62,11 +62,12 @@ def certificate_refiling(
     files = inputs.certificate_files(spark, input_dir, glob="*")
     placed = checkpointed(placements(files, read_table(spark, input_dir, "communes"), decode))
     status = F.col("status")
+    unplaceable = placed.where(status.isin(*UNPLACEABLE))
     misplaced = placed.where(~status.isin(*UNPLACEABLE, "in_place"))
     write_snapshots(
         output_folder(spark, output_dir),
         to_refile=misplaced.select("file_path", "target_path", status.alias("reason")),
-        set_aside=placed.where(status.isin(*UNPLACEABLE)).select("file_path", status.alias("reason")),
+        set_aside=unplaceable.select("file_path", status.alias("reason")),
     )
     return placed
 

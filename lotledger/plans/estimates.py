@@ -31,7 +31,8 @@ def mass_appraisal_model(
     """
     out = output_folder(spark, output_dir)
     lots = checkpointed(inputs.stored_lots(spark, input_dir, period, ["use_code", "location_code"]))
-    replace(appraisal.APPRAISAL, outlier_scale=outlier_scale).train(appraisal.appraisal_examples(lots), f"{out}/model")
+    model = replace(appraisal.APPRAISAL, outlier_scale=outlier_scale)
+    model.train(appraisal.appraisal_examples(lots), f"{out}/model")
     predictions = write_snapshot(appraisal.appraise(lots, f"{out}/model"), f"{out}/predictions")
     write_snapshot(appraisal.appraisal_errors(predictions), f"{out}/errors")
     return predictions

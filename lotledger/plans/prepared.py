@@ -1,4 +1,4 @@
-"""Reports in two stages that run apart: store the roll once, then answer requests from the store."""
+"""Reports in two stages that run apart: store the roll once, then answer requests from it."""
 
 from datetime import date
 from decimal import Decimal

@@ -88,7 +88,7 @@ def report_refresh(
     """Rebuild the reports in ``report_store`` that documents landed since ``cutoff`` touch.
 
     If there is no store yet, it is first built as it would have stood at the cutoff; one that
-    was built with another ``as_of`` or ``rate`` is refused. Only the buckets with a stale report are
+    was built with another ``as_of`` or ``rate`` is refused. Only buckets with a stale report are
     rewritten. Returns the rebuilt requests, with a flag for each kind of news.
     """
     path = f"{output_folder(spark, output_dir)}/report_store"

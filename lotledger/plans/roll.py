@@ -44,7 +44,6 @@ from lotledger.sources.snapshots import (
     revise_snapshot,
     withdraw,
     write_snapshot,
-    write_snapshots,
 )
 from lotledger.sources.tables import read_table
 

@@ -118,7 +118,7 @@ def read_touched(path: str, rows: DataFrame) -> DataFrame:
 def write_buckets(
     rows: DataFrame, path: str, keys: Sequence[str], unchanged: Sequence[str | None] = ()
 ) -> None:
-    """Write the table's next version in buckets. ``unchanged`` has the places of those that stay."""
+    """Write the table's next version in buckets. ``unchanged`` places those that stay."""
     spark = rows.sparkSession
     places = list(unchanged) or [None] * key_buckets(spark)
     layout = {"keys": keys, "schema": rows.schema.toNullable().toDDL(), "places": places}
@@ -151,7 +151,7 @@ def revise_snapshot(
 
 
 def add_to_snapshot(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Add the rows to a table, which may be new, in place of any earlier ones with their ``keys``."""
+    """Add the rows to a table, which may be new, in place of earlier ones with their ``keys``."""
 
     def replace(stored: DataFrame) -> DataFrame:
         same = [stored[key].eqNullSafe(rows[key]) for key in keys]

@@ -36,7 +36,8 @@ def read_arrivals(
         needed = math.ceil(content_size(spark, folder).n_bytes / batch_bytes(spark))
         folder = _as_deliveries(spark, input_dir, name, out, max(needed, n_batches))
     limit = min(batch_bytes(spark), content_size(spark, folder).n_bytes // n_batches + 1)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit)
+    return reader.parquet(folder)
 
 
 def catch_up(

@@ -56,7 +56,8 @@ def property_report_stream(
 
     def prepare(folder: str) -> None:
         roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
-        built = ReportParts.build(roll, inputs.report_documents(spark, input_dir, decode), as_of, rate)
+        documents = inputs.report_documents(spark, input_dir, decode)
+        built = ReportParts.build(roll, documents, as_of, rate)
         concurrently(
             spark,
             lambda: write_buckets(address_matches(roll), f"{folder}/addresses", ["address_form"]),
@@ -78,10 +79,13 @@ def property_report_stream(
         matches = read_touched(f"{prepared}/addresses", typed_forms(asked))
         resolved = checkpointed(resolve_requests(asked, communes, matches))
         subjects = subjects_of(resolved)
-        sections = (read_touched(f"{prepared}/{name}", subjects) for name in ("properties", "blocks"))
+        parts = ReportParts(
+            read_touched(f"{prepared}/properties", subjects),
+            read_touched(f"{prepared}/blocks", subjects),
+        )
         concurrently(
             spark,
-            lambda: reports.add(ReportParts(*sections).reports_for(subjects), batch_id),
+            lambda: reports.add(parts.reports_for(subjects), batch_id),
             lambda: rejected.add(rejected_requests(resolved), batch_id),
         )
 

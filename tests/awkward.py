@@ -57,7 +57,7 @@ def _heading(path: str) -> list[str]:
     """Lines that name a commune and mostly the lot that the path names."""
     block, lot = (folder.partition("=")[2] for folder in path.split("/")[1:3])
     choose = random.Random(path).choice
-    commune = choose(["Comuna: los  condores "] * 3 + ["Comuna:VALLE", "Comuna: ?", "COMUNA: VALLE"])
+    commune = choose(["Comuna: los  condores "] * 3 + ["Comuna:VALLE", "Comuna:", "COMUNA:VALLE"])
     return [commune, choose([f"Rol: 0{block} - {lot}"] * 3 + ["Rol: 9-9-9", "Rol: 7", " Rol: 1-1"])]
 
 

@@ -123,7 +123,8 @@ def test_requests_are_answered_from_their_communes_of_a_stored_roll(spark, land,
     store(spark, land(roll_lines=lines), out)
     for file in Path(out).glob("roll/**/commune_code=5/*.parquet"):
         file.write_text("unreadable")
-    folder = land(communes=[commune(), commune("D", 5)], report_requests=[request(1), request(2, 11)])
+    asked = [request(1), request(2, number=11)]
+    folder = land(communes=[commune(), commune("D", 5)], report_requests=asked)
     answers = prepared.answer_requests(spark, folder, out, roll_store=f"{out}/roll")
     assert tuples(answers, "status", "roll_total") == [("no_property", None), ("ok", 2)]
 

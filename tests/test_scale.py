@@ -121,11 +121,11 @@ def test_a_prefilter_keeps_pruning_beyond_the_broadcast_limit(spark):
 
 def test_many_requests_for_one_block_parse_no_other(spark, land):
     def decode(content):
-        return F.when(content.contains(b"other"), F.raise_error("parsed")).otherwise(F.array(F.lit("")))
+        return F.array(F.when(content.contains(b"other"), F.raise_error("parsed")).otherwise(""))
 
     folder = land(
         communes=[builders.commune()],
-        roll_lines=builders.line_rows(builders.roll_line(), builders.roll_line(1, 2, address="X 1")),
+        roll_lines=builders.line_rows(builders.roll_line(), builders.roll_line(1, 2, address="X")),
         report_requests=map(builders.request, range(50)),
         certificate_files=[
             builders.certificate(builders.certificate_path(block=block), builders.pdf([text]))
@@ -139,7 +139,8 @@ def test_many_requests_for_one_block_parse_no_other(spark, land):
 def test_a_filter_after_folding_reaches_the_scan(spark, awkward, capsys):
     rolls = read_table(spark, awkward.folder, "roll_snapshots")
     formed = rolls.select("commune_code", address_form("address").alias("form"))
-    assert "EqualTo(commune_code,15108)" in executed_plan(formed.where("commune_code = 15108"), capsys)
+    plan = executed_plan(formed.where("commune_code = 15108"), capsys)
+    assert "EqualTo(commune_code,15108)" in plan
 
 
 def test_arrears_scan_the_movements_once(spark, awkward, capsys):

@@ -51,7 +51,8 @@ def test_only_objects_are_records_and_only_whole_documents_count(spark, land, ou
 
 def test_a_restore_quarantines_what_it_cannot_use(spark, land, out, kept):
     archive = index_files('{"1-1-15108": {"tax_year": 2022, "semester": 2}, "1-<NA>-5": {}}', "{")
-    roll.roll_index_restore(spark, land(index_files=archive, roll_lines=line_rows(roll_line())), out)
+    folder = land(index_files=archive, roll_lines=line_rows(roll_line()))
+    roll.roll_index_restore(spark, folder, out)
     reasons = kept("quarantine", "file_name", "entry_no", "reason")
     assert reasons == [("0.json", 2, "bad_key"), ("1.json", None, "not_a_json_object")]
     assert subfolders(f"{out}/store") == {"tax_year=2022", "tax_year=2025"}
@@ -70,7 +71,7 @@ def test_pages_to_fetch_are_listed_by_portal_until_they_are_given_up(spark, land
         communes=[commune()],
         roll_lines=line_rows(*map(roll_line, (1, 2, 3))),
         report_requests=[request(1)],
-        detail_pages=[page(1, None), page(2, None), page(3, None, lot=2), page(4, "<p id=preview>", 3)],
+        detail_pages=[page(1, None), page(2, ""), page(3, None, 2), page(4, "<p id=preview>", 3)],
     )
     pages.page_fetch_plan(spark, folder, out, max_attempts=2)
     assert kept("to_fetch", "portal", "lot", "status") == [
