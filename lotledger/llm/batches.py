@@ -78,7 +78,8 @@ class Ragged:
 
     def as_binary(self) -> pa.Array:
         """Each row as the bytes of its values."""
-        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
+        offsets = self.bounds * self.values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
 
     def as_lists(self) -> pa.Array:

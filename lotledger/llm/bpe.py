@@ -9,6 +9,7 @@ Token ids travel as one binary value per text, in little-endian unsigned 32-bit
 """
 
 import json
+import os
 import re
 import struct
 import sys
@@ -30,6 +31,8 @@ from lotledger.llm.batches import (
 )
 from lotledger.llm.tables import id_and_text
 
+# The file in the folder $TOKENIZER_DIR that is used unless another is named.
+DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 # The most entries of each table that a worker fills as it goes.
 _REMEMBERED_CHUNKS = 500_000
@@ -47,13 +50,14 @@ def _byte_alphabet() -> dict[int, int]:
 class Vocabulary:
     """The tokens and merges of a ``tokenizers`` JSON file. Bytes are held as Latin-1 strings."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str | None = None):
+        path = path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}"
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         self._require_plain_byte_level(spec, path)
         alphabet = _byte_alphabet()
         model = spec["model"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.merges = [(left.translate(alphabet), right.translate(alphabet)) for left, right in pairs]
+        self.merges = [[half.translate(alphabet) for half in pair] for pair in pairs]
         self.special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         self.ids = {
             token.translate(alphabet): token_id

@@ -34,6 +34,7 @@ _RENDERED = pa.schema(
         "assistant_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
 )
+_STATES = pa.struct(dict(conv_id=pa.int64(), part=pa.int64(), first=pa.int32(), last=pa.int32()))
 _MATRIX = "array<array<double>>"
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
@@ -53,7 +54,6 @@ def _states_at_cuts(parts: DataFrame, n_parts: int, fan_in: int, costs: Costs) -
         return pa.array([product(np.array(matrices)).tolist() for matrices in children.to_pylist()])
 
     def hand_down(batches: Batches) -> Batches:
-        schema = pa.schema(dict(conv_id=pa.int64(), part=pa.int64(), first=pa.int32(), last=pa.int32()))
         for batch in batches:
             rows = []
             for parent in batch.to_pylist():
@@ -64,7 +64,7 @@ def _states_at_cuts(parts: DataFrame, n_parts: int, fan_in: int, costs: Costs) -
                     (parent["conv_id"], parent["part"] * fan_in + at, *states[at : at + 2])
                     for at in range(len(matrices))
                 ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _STATES))
 
     children = F.sort_array(F.collect_list(F.struct("part", "matrix")))["matrix"]
     parents = staged(
@@ -94,11 +94,9 @@ def _long_parts(turns: DataFrame, most_turns: int, part_turns: int, costs: Costs
         return pa.array([product(turn_matrices[claimed]).tolist() for claimed in claims])
 
     numbered = HotGroups(["conv_id"]).position(turns.distinct(), _TURN_ORDER, "position")
-    parts = staged(
-        numbered.groupBy("conv_id", F.floor((F.col("position") - 1) / part_turns).alias("part")).agg(
-            F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
-        )
-    )
+    part = F.floor((F.col("position") - 1) / part_turns).alias("part")
+    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    parts = staged(numbered.groupBy("conv_id", part).agg(ordered.alias("turns")))
     matrices = parts.select("conv_id", "part", matrix("turns.role").alias("matrix"))
     n_parts = -(-most_turns // part_turns)
     return _with_states(parts, staged(_states_at_cuts(matrices, n_parts, part_turns, costs)))

@@ -25,7 +25,7 @@ def node_of(row_id: str, digest: str) -> Column:
 
 
 class LinkTally:
-    """Union-find and link counts over one task's nodes, each of which stands for ``copies`` rows."""
+    """Union-find and link counts over one task's nodes, each standing for ``copies`` rows."""
 
     def __init__(self, nodes: pa.StructArray, copies: np.ndarray):
         self.nodes, self.copies = nodes, copies

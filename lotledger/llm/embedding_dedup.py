@@ -72,7 +72,8 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _in_graph_order(rows: pa.Table) -> pa.Table:
-    return rows.take(pc.sort_indices(rows["node"], [("tag", "ascending"), ("first_id", "ascending")]))
+    by_hash = [("tag", "ascending"), ("first_id", "ascending")]
+    return rows.take(pc.sort_indices(rows["node"], by_hash))
 
 
 def _widened(beam: int, graph: Graph, passes: Callable[[int], bool]) -> int:
@@ -93,7 +94,8 @@ def _probe_beam(graph: Graph, vectors: np.ndarray, search: CosineSearch) -> int:
 
     def passes(beam: int) -> bool:
         found = graph.within(probes, search.threshold - _SLACK, beam)
-        return sum(np.sum(origins[rows] == nodes) for rows, nodes in found) >= search.recall * _PROBES
+        n_found = sum(np.sum(origins[rows] == nodes) for rows, nodes in found)
+        return n_found >= search.recall * _PROBES
 
     return _widened(search.first_beam, graph, passes)
 
@@ -172,7 +174,7 @@ def _link_shards(rows: pa.Table, search: CosineSearch) -> pa.Table:
 
 
 def _digest(vector: Column) -> Column:
-    """128 bits that stand for a vector; null if it is null, zero, or has a component that is no number."""
+    """128 bits that stand for a vector; null if it has no direction or a component is no number."""
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), vector)), 16, "0") for half in (0, 1))
     return F.when(finite & F.exists(vector, lambda x: x != 0), F.unhex(F.concat(*halves)))
@@ -192,10 +194,13 @@ def _stored_graphs(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     n_shards = F.greatest(F.ceil(fill), F.lit(search.min_shards)).alias("n_shards")
     dealt = nodes.join(staged(nodes.groupBy("width").agg(n_shards)), "width")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("node"), "n_shards")).drop("digest")
-    return staged(_per_task(dealt, F.col("shard"), lambda rows: _build_shard(rows, search), _SHARDS))
+    built = _per_task(dealt, F.col("shard"), lambda rows: _build_shard(rows, search), _SHARDS)
+    return staged(built)
 
 
-def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, search: CosineSearch = CosineSearch()
+) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows that were found similar, ``component_id`` is the lowest id
@@ -212,7 +217,11 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     nodes = staged(
         rows.dropna(subset="digest")
         .groupBy("digest")
-        .agg(node_of("vec_id", "digest"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
+        .agg(
+            node_of("vec_id", "digest"),
+            F.count("*").alias("copies"),
+            F.min("vector").alias("vector"),
+        )
         .withColumn("width", F.size("vector"))
     )
     others = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))

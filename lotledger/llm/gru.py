@@ -33,7 +33,7 @@ class Weights:
         ]
         bounds = bounds_of([math.prod(shape) for shape in shapes])
         self.flat = np.zeros(bounds[-1], dtype)
-        views = [part.reshape(shape) for part, shape in zip(np.split(self.flat, bounds[1:]), shapes)]
+        views = map(np.reshape, Ragged(self.flat, bounds), shapes)
         # The last column of the two output layers is their bias.
         self.embedding, self.input, self.recurrent, self.bias, self.classes, self.members = views
 
@@ -62,7 +62,8 @@ class Network:
 
     def __init__(self, class_bounds: np.ndarray, width: int, flat: np.ndarray):
         self.class_bounds, self.width = class_bounds, width
-        self.class_of = Ragged(None, class_bounds).owners().astype(np.int16)
+        sizes = np.diff(class_bounds)
+        self.class_of = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
         self.weights = self._zeros(flat.dtype)
         self.weights.flat[:] = flat
 
@@ -106,7 +107,7 @@ class Network:
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, Weights, np.ndarray]:
-        """A window's summed loss, its gradient as far back as the window goes, and the last state."""
+        """A window's summed loss, its gradient within the window, and the last state."""
         gradient = self._zeros(state.dtype)
         steps = list(self._run(inputs, state))
         hidden = np.concatenate([step[0].T for step in steps])
@@ -119,9 +120,10 @@ class Network:
             renewed = carried * (1 - update)
             to_proposal = renewed * (1 - proposal * proposal)
             to_recalled = to_proposal * reset
-            to_gates = [renewed * update * (before - proposal), to_recalled * recalled * (1 - reset)]
-            to_driven = np.concatenate([*to_gates, to_proposal])
-            to_recurrent = np.concatenate([*to_gates, to_recalled])
+            to_update = renewed * update * (before - proposal)
+            to_reset = to_recalled * recalled * (1 - reset)
+            to_driven = np.concatenate([to_update, to_reset, to_proposal])
+            to_recurrent = np.concatenate([to_update, to_reset, to_recalled])
             gradient.input += to_driven @ embedded
             gradient.bias += to_driven.sum(axis=1, keepdims=True)
             gradient.recurrent += to_recurrent @ before.T
@@ -159,7 +161,7 @@ class Network:
 
 
 def initial_weights(masses: np.ndarray, class_bounds: np.ndarray, width: int) -> np.ndarray:
-    """Weights whose predictions are in proportion to the symbols' ``masses``, whatever the state."""
+    """Weights that predict in proportion to the symbols' ``masses``, whatever the state."""
     weights, random = Weights(len(masses), len(class_bounds) - 1, width), np.random.default_rng(0)
     for part in (weights.embedding, weights.input, weights.recurrent):
         part[:] = random.normal(0, 0.5 / math.sqrt(width), part.shape)

@@ -39,7 +39,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert the vectors in small batches; each picks ``degree`` neighbours and may get twice that."""
+        """Insert the vectors in batches. Each picks ``degree`` links and may get as many more."""
         graph = cls(vectors, [])
         for size in layer_sizes(len(vectors), degree):
             links, done = np.full((size, 2 * degree), graph.size, np.int32), 1
@@ -63,7 +63,7 @@ class Graph:
     def _beam_search(
         self, links: np.ndarray, queries: np.ndarray, starts: np.ndarray, width: int
     ) -> np.ndarray:
-        """Per query, expand the nearest unexpanded of its ``width`` best nodes until none is left."""
+        """Per query, expand the nearest of its ``width`` best nodes until all are expanded."""
         active = np.arange(len(queries))
         unseen = np.ones((len(queries), self.size + 1), bool)
         unseen[:, self.size] = unseen[active[:, None], starts] = False
@@ -117,7 +117,9 @@ class Graph:
         order = np.flatnonzero(one_way)[np.lexsort([places[one_way], targets[one_way]])]
         self._link_back(links, targets[order], sources[order], degree)
 
-    def _link_back(self, links: np.ndarray, targets: np.ndarray, sources: np.ndarray, room: int) -> None:
+    def _link_back(
+        self, links: np.ndarray, targets: np.ndarray, sources: np.ndarray, room: int
+    ) -> None:
         """Add each source to the list of its target, which are sorted, and thin overfull lists."""
         opens, width = run_starts(targets), links.shape[1]
         row = np.cumsum(opens) - 1
@@ -154,7 +156,7 @@ class Graph:
 
     @cached_property
     def _both_ways(self) -> Ragged:
-        """The lowest layer's links in both directions; in a dense group some nodes get none back."""
+        """The lowest layer's links in both directions; in a dense group some run one way only."""
         nodes, places = np.nonzero(self.layers[-1] < self.size)
         neighbours = self.layers[-1][nodes, places]
         sources, targets = np.append(nodes, neighbours), np.append(neighbours, nodes)

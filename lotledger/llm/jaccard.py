@@ -25,7 +25,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lotledger.llm.batches import (
     Batches,
     Ragged,
-    bounds_of,
     hash_each,
     in_groups,
     in_slices,
@@ -88,7 +87,7 @@ def text_key() -> Column:
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted, distinct shingle hashes of each text. Fewer than ``width`` words are one shingle."""
+    """Each text's sorted, distinct shingle hashes. Fewer than ``width`` words are one shingle."""
     words, distinct = split_words(column, lower=True)
     hashed = hash_each(distinct)[words.values]
     windows = window_hashes(hashed, width)
@@ -163,7 +162,8 @@ def _distinct_sets(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
             F.min(F.struct("n_bytes", "doc_id", "row_key")).alias("example"),
         )
     )
-    fill = F.greatest(F.count("*") / join.family_members, F.sum("example.n_bytes") / join.family_bytes)
+    n_bytes = F.sum("example.n_bytes")
+    fill = F.greatest(F.count("*") / join.family_members, n_bytes / join.family_bytes)
     kin = sets.groupBy("kin").agg(F.when(F.count("*") > 1, F.ceil(fill)).alias("n_families"))
     family = F.xxhash64("kin", F.pmod("node.tag", "n_families"))
     return sets.join(staged(kin.dropna()), "kin", "left").select(
@@ -224,7 +224,7 @@ def _whole_lists(batches: Batches) -> Batches:
 
 def _probe(batches: Batches) -> Batches:
     for batch in _whole_lists(batches):
-        lists, sizes, reaches, families, slices, others = (part.to_numpy() for part in batch.columns)
+        lists, sizes, reaches, families, slices, others = map(np.asarray, batch.columns)
         for smaller, larger in block_skip_pairs(lists, sizes, reaches):
             ours = slices[larger] == others[smaller]
             left, right = np.sort([families[smaller[ours]], families[larger[ours]]], axis=0)
@@ -284,7 +284,8 @@ def _compare(sides: list[pa.StructScalar], percent: int) -> Batches:
     linked = 100 * shared >= percent * (left.sizes()[:, None] + right.sizes() - shared)
     ours, theirs = np.nonzero(np.triu(linked, 1) if left is right else linked)
     if len(ours):
-        nodes, copies = (pa.concat_arrays([s[n].values for s in sides]) for n in ("nodes", "copies"))
+        nodes = pa.concat_arrays([side["nodes"].values for side in sides])
+        copies = pa.concat_arrays([side["copies"].values for side in sides])
         tally = LinkTally(nodes, copies.to_numpy())
         tally.add(ours, theirs + len(nodes) - len(right.changes))
         yield tally.outcomes()

@@ -1,6 +1,5 @@
 """Each corpus operator applied to its whole landed table, with a result that is easy to audit."""
 
-import os
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,42 +11,23 @@ from lotledger.llm.embedding_dedup import near_duplicate_vectors
 from lotledger.llm.jaccard import JaccardJoin, near_duplicate_groups
 from lotledger.llm.language_id import fit_language_models, identify_languages
 from lotledger.llm.lm_scoring import score_documents, train_language_model
-from lotledger.llm.packing import pack_documents
+from lotledger.llm.packing import pack_documents, with_checksums
 from lotledger.llm.quality import judge_quality
 from lotledger.llm.secrets import GENERIC_RULES, scan_secrets
 from lotledger.llm.tables import held_out, id_and_text, read_corpus
 from lotledger.llm.warc import archived_pages, read_archives, write_archives
 from lotledger.session import output_folder
 
-END_OF_DOCUMENT = 1
 # The landed pages do not say when they were fetched.
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def _vocabulary(tokenizer_file: str | None) -> Vocabulary:
-    return Vocabulary(tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-
-
-def packing_layout(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens; per piece, its place and a CRC of its ids."""
-    pieces = pack_documents(documents, _vocabulary(tokenizer_file), END_OF_DOCUMENT)
-    return pieces.select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("token_ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "size_class",
-    )
-
-
 def harmonic_packing(
     spark: SparkSession, input_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return packing_layout(read_corpus(spark, input_dir), tokenizer_file)
+    pieces = pack_documents(read_corpus(spark, input_dir), Vocabulary(tokenizer_file))
+    return with_checksums(pieces).drop("token_ids")
 
 
 def recurrent_lm_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,7 +55,7 @@ def bpe_round_trip(
     spark: SparkSession, input_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Encode and decode every document; its token count and digests of both results."""
-    vocabulary = _vocabulary(tokenizer_file)
+    vocabulary = Vocabulary(tokenizer_file)
     decoded = decode_tokens(encode_texts(read_corpus(spark, input_dir), vocabulary), vocabulary)
     return decoded.select(
         "doc_id",

@@ -101,7 +101,7 @@ class _SortedTable:
 
 
 class NgramModel:
-    """Per order, the interpolated probability of each n-gram and the weight left by each context."""
+    """Per order, each n-gram's interpolated probability and the weight that each context leaves."""
 
     def __init__(self):
         self.orders: list[tuple[_SortedTable, _SortedTable]] = []
@@ -213,7 +213,7 @@ def _rows_of(table: pa.Table, lang: str, length: int) -> tuple[np.ndarray, np.nd
 def fit_ngram_models(
     texts: DataFrame, spec: NgramSpec, admit: Callable[[pa.Array], np.ndarray] | None = None
 ) -> dict[str, NgramModel]:
-    """A model for each non-null ``lang``, from its ``text`` values, or those that ``admit`` marks."""
+    """A model per non-null ``lang``, from all its ``text`` values or those that ``admit`` marks."""
 
     def tally(batches: Batches) -> Batches:
         slices = in_slices(batches)

@@ -80,7 +80,8 @@ def _best_language(reading: Column, fitted: LanguageModels) -> Column:
 def _confidence(reading: Column, sharpness: float) -> Column:
     """The best language's share of a softmax over the leads, weighted by the root of the length."""
     weight, best = sharpness * F.sqrt(reading["n_predicted"]), F.array_min(reading["bits"])
-    odds = F.aggregate(reading["bits"], F.lit(0.0), lambda t, bits: t + F.exp(weight * (best - bits)))
+    leads = F.transform(reading["bits"], lambda bits: F.exp(weight * (best - bits)))
+    odds = F.aggregate(leads, F.lit(0.0), lambda total, lead: total + lead)
     return F.try_divide(F.lit(1.0), odds)
 
 
@@ -90,13 +91,15 @@ def _calibrate(fitted: LanguageModels, texts: DataFrame, coverage: float, margin
     # Rounding bounds the number of distinct values that an exact percentile has to hold.
     bits = F.when(right, F.round(F.array_min(reading["bits"]), 3))
     squared_errors = (
-        F.sum((_confidence(reading, choice) - right.cast("int")) ** 2) for choice in _SHARPNESS_CHOICES
+        F.sum((_confidence(reading, sharpness) - right.cast("int")) ** 2)
+        for sharpness in _SHARPNESS_CHOICES
     )
     languages = (
         texts.select("lang", _reading(texts.sparkSession, fitted).alias("reading"))
         .distinct()
         .groupBy("lang")
-        .agg(F.percentile(bits, [0.5, coverage]).alias("bits"), F.array(*squared_errors).alias("errors"))
+        .agg(F.percentile(bits, [0.5, coverage]), F.array(*squared_errors))
+        .toDF("lang", "bits", "errors")
         .collect()
     )
     for row in languages:
@@ -109,7 +112,10 @@ def _calibrate(fitted: LanguageModels, texts: DataFrame, coverage: float, margin
 
 
 def fit_language_models(
-    labelled: DataFrame, spec: NgramSpec = LETTER_NGRAMS, coverage: float = 0.995, margin: float = 0.5
+    labelled: DataFrame,
+    spec: NgramSpec = LETTER_NGRAMS,
+    coverage: float = 0.995,
+    margin: float = 0.5,
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter are ignored.
 

@@ -145,7 +145,9 @@ def _train_stage(
     return averaged.sort_by("pos")["weight"].to_numpy().astype(np.float32)
 
 
-def train_language_model(training: DataFrame, settings: GruSettings = GruSettings()) -> LanguageModel:
+def train_language_model(
+    training: DataFrame, settings: GruSettings = GruSettings()
+) -> LanguageModel:
     """Learn from every ``text``: its words, with A to Z in lower case, and then one end token.
 
     A null text is empty, and repeated rows count each time. With no rows, the model knows no word.
@@ -172,7 +174,8 @@ def train_language_model(training: DataFrame, settings: GruSettings = GruSetting
     weights = initial_weights(lexicon.masses, lexicon.class_bounds, settings.width)
     stage_of_text = F.pmod(F.xxhash64("text"), F.lit(len(settings.stage_rates)))
     for stage, rate in enumerate(settings.stage_rates):
-        weights = _train_stage(texts.filter(stage_of_text == stage), shared, weights, settings, rate)
+        share = texts.filter(stage_of_text == stage)
+        weights = _train_stage(share, shared, weights, settings, rate)
     unlisted, n_distinct = counts.filter(~is_listed), n_with_magnitude.total()
     return LanguageModel(shared, settings.width, weights, unlisted, n_tokens, n_distinct)
 
@@ -197,7 +200,7 @@ def _look_up(batch: pa.RecordBatch, lexicon: Lexicon) -> tuple[pa.RecordBatch, n
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and two log10 probabilities of the whole text.
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and two log10 probabilities of the text.
 
     ``score`` is the network's. ``base_score`` is that of the smoothed word counts alone, the level
     from which training starts. A null or empty text is the end token only. Repeated rows and null
@@ -221,7 +224,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         partial.select("row", F.explode("unlisted").alias("word"))
         .join(model.unlisted, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)))
+        .toDF("row", "n_found", "gain")
     )
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
     gain = F.coalesce("gain", F.lit(0.0))

@@ -113,7 +113,7 @@ class _Packer:
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: Vocabulary, end_id: int, rule: Harmonic = Harmonic()
+    documents: DataFrame, vocabulary: Vocabulary, end_id: int = 1, rule: Harmonic = Harmonic()
 ) -> DataFrame:
     """Tokenise every row, close it with ``end_id``, and place its pieces in sequences.
 
@@ -131,7 +131,8 @@ def pack_documents(
     def pack(batches: Batches) -> Batches:
         packer = _Packer(rule, TaskContext.get().partitionId() << 32)
         for batch in in_slices(batches):
-            for doc_id, body in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"])):
+            encoded = encoder.value.encode(batch["text"])
+            for doc_id, body in zip(batch["doc_id"].to_pylist(), encoded):
                 ids, start = np.concatenate([body, end]), 0
                 for length in rule.cut(len(ids)):
                     piece_ids = ids[start : start + length].tobytes()
@@ -144,6 +145,12 @@ def pack_documents(
     return id_and_text(documents).mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, by which a piece can be checked without keeping its ids."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
+
+
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """One row per sequence: its ``n_tokens``, the pieces' ``offsets``, and its ``token_ids``.
 

@@ -30,7 +30,7 @@ ROLE_NAMES = {
 
 
 def bridge(state: int, target: int) -> tuple[int, ...] | None:
-    """The fewest messages after which one of role ``target`` may follow; ``None`` if it never may."""
+    """The fewest messages after which one of role ``target`` may follow, if it ever may."""
     paths = [(state,)]
     for path in paths:
         if target in FOLLOWERS[path[-1]]:
@@ -62,7 +62,8 @@ class Costs:
     def merges(self, state: int, target: int) -> bool:
         """Whether a turn that leads from ``state`` to ``target`` joins the open message."""
         between = bridge(state, target)
-        return state == target != START and (between is None or self.merge <= self.insert * len(between))
+        cheapest = between is None or self.merge <= self.insert * len(between)
+        return state == target != START and cheapest
 
     def move(self, claimed: int, state: int, target: int) -> float:
         """The cost of giving a turn the role ``target`` in ``state``."""
@@ -84,7 +85,8 @@ class Costs:
 
 def _followed_by(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left_ranks, left_costs = np.modf(left)
-    ranks, costs = np.modf(((left_costs + left_ranks / len(STATES))[:, :, None] + right).min(axis=1))
+    ways = (left_costs + left_ranks / len(STATES))[:, :, None] + right
+    ranks, costs = np.modf(ways.min(axis=1))
     return costs + ranks.argsort(axis=0).argsort(axis=0) / len(STATES)
 
 
@@ -125,7 +127,7 @@ class Template:
 def _steps(
     turns: Sequence[dict], states: Sequence[int], ends: bool, costs: Costs
 ) -> Iterator[tuple[str, int, str]]:
-    """Per piece of the repaired stretch: whether it is opened, merged or inserted, its role and text."""
+    """The repaired stretch's pieces: whether opened, merged or inserted, the role and the text."""
     for turn, (state, target) in zip(turns, pairwise(states)):
         merged = costs.merges(state, target)
         yield from (("inserted", role, "") for role in (() if merged else bridge(state, target)))

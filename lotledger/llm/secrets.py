@@ -62,10 +62,17 @@ _STRETCH_BYTES = 4096
 
 
 def _slot() -> Column:
-    """A document's place in the index. Rows that share one are candidates for each other's rules."""
+    """A document's place in the index. Rows that share one also share their candidacies."""
     return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
 
 
+def _windows(rows: DataFrame, width: int, step: int) -> DataFrame:
+    """Cut ``bytes`` into windows, for as long as a trigram is left."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)), F.lit(step))
+    placed = rows.withColumn("at", F.explode(starts))
+    return placed.select("slot", F.substring("bytes", F.col("at"), width).alias("bytes"))
+
+
 def trigram_index(documents: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
     """The postings (``trigram``, ``block``, ``bits``) of the lower-cased texts' ASCII trigrams.
 
@@ -74,12 +81,8 @@ def trigram_index(documents: DataFrame, trigrams: Collection[str] | None = None)
     """
     # Offsets into bytes, unlike offsets into a string, take constant time.
     texts = documents.select(_slot().alias("slot"), F.lower("text").cast("binary").alias("bytes"))
-    stretches = texts.select(
-        "*", F.explode(F.sequence(F.lit(0), F.length("bytes"), F.lit(_STRETCH_BYTES))).alias("at")
-    ).select("slot", F.substring("bytes", F.col("at") + 1, _STRETCH_BYTES + 2).alias("bytes"))
-    found = stretches.select(
-        "*", F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))).alias("at")
-    ).select("slot", F.substring("bytes", F.col("at"), 3).cast("string").alias("trigram"))
+    stretches = _windows(texts, width=_STRETCH_BYTES + 2, step=_STRETCH_BYTES)
+    found = _windows(stretches, width=3, step=1).withColumn("trigram", F.expr("string(bytes)"))
     trigram = F.col("trigram")
     wanted = trigram.rlike(r"\A\p{ASCII}{3}\z") if trigrams is None else trigram.isin(*trigrams)
     return (
@@ -119,7 +122,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def double(totals: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0)))
+            totals, lambda total, at: combine(total, F.zeroifnull(F.get(totals, at - reach)))
         )
 
     def scan(numbers: Column) -> Column:

@@ -97,6 +97,7 @@ def overlaps(left: Family, right: Family) -> np.ndarray:
         changed_in_both = tokens[counts > 1]
     else:
         changed_in_both = np.intersect1d(left.changes.values, right.changes.values)
-    for ours, theirs in zip(left.sign_matrices(changed_in_both), right.sign_matrices(changed_in_both)):
+    blocks = (family.sign_matrices(changed_in_both) for family in (left, right))
+    for ours, theirs in zip(*blocks):
         answers += (ours @ theirs.T).astype(np.int64)
     return answers

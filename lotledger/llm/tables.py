@@ -46,7 +46,7 @@ def magnitude(count: str) -> Column:
 
 
 def count_floor(n_with_magnitude: Mapping[int, int], limit: int) -> int:
-    """The lowest power of two that at most ``limit`` counts reach, given how many have each size."""
+    """The lowest power of two that at most ``limit`` counts reach, given their magnitudes."""
     reaching = 0
     for size in sorted(n_with_magnitude, reverse=True):
         reaching += n_with_magnitude[size]

@@ -95,7 +95,7 @@ def write_archives(
     min_revisit_bytes: int = 100,
     archive_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """Write a record for every row (``page_id``, ``url``, ``html``) to the next version of ``path``.
+    """Write a record per row of ``page_id``, ``url`` and ``html`` to a new version of ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the lowest id is a response and
     the others revisit it. An archive holds about ``archive_bytes`` before compression and is named

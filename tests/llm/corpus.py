@@ -16,9 +16,9 @@ SYLLABLES = {
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
 # Columns that operators use inside or return, for tables that happen to have them too.
 CLASHING = (
-    "score", "kept", "digest", "row_key", "bits", "block", "slot", "start", "length", "n", "word",
-    "reading", "family", "node", "component", "token_ids", "listed", "part", "vector", "payload",
-)
+    "score kept digest row_key bits block slot start length n word reading family node component "
+    "token_ids listed part vector payload"
+).split()
 ODD_ROWS = [
     (9001, None, "ka"),
     (9002, "", None),
@@ -36,7 +36,8 @@ ODD_ROWS = [
 
 def prose(seed, n_words: int, lang: str = "ka") -> str:
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(n_words))
+    made_up = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, made_up))
 
 
 def multilingual(n_documents: int, n_words: int = 80) -> list[tuple]:
@@ -47,7 +48,7 @@ def multilingual(n_documents: int, n_words: int = 80) -> list[tuple]:
 def table(spark, rows, schema=DOCUMENTS, partitions=2):
     """The rows, padded with nulls, in several partitions and with clashing extra columns."""
     data = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    extra = {name: F.lit("extra") for name in CLASHING}
+    extra = {name: F.lit("extra") for name in CLASHING if name not in schema.names}
     return spark.createDataFrame(data).repartition(partitions).withColumns(extra)
 
 

@@ -27,6 +27,10 @@ def encoder(vocabulary):
     return TextEncoder(vocabulary)
 
 
+def encoded(encoder, texts):
+    return [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+
+
 def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -34,12 +38,12 @@ def packed(ids):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_any_texts_encode_as_in_the_library(encoder, library_ids, texts):
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(library_ids, texts))
+    assert encoded(encoder, texts) == list(map(library_ids, texts))
 
 
 def test_a_special_token_is_not_pieced_together_from_two_texts(encoder, library_ids):
     texts = ["a <|endof", "text|> b"]
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(library_ids, texts))
+    assert encoded(encoder, texts) == list(map(library_ids, texts))
 
 
 def test_what_python_calls_a_letter_is_one_for_the_library(encoder):
@@ -60,13 +64,13 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids):
     assert bag(decoded, "doc_id", "token_ids", "text") == expected
 
 
-def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, tokenizer_file):
+def test_cut_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     cases = [tokenizer.encode("😀中").ids[:-1], [50256, 70_000, 13], [187, 127, 127], []]
     schema = pa.schema({"doc_id": pa.int64(), "token_ids": pa.binary()})
-    encoded = spark.createDataFrame(pa.table([range(5), [*map(packed, cases), None]], schema=schema))
+    rows = table(spark, enumerate([*map(packed, cases), None]), schema)
     expected = [tokenizer.decode(ids, skip_special_tokens=False) for ids in [*cases, []]]
-    assert bag(decode_tokens(encoded, vocabulary), "doc_id", "text") == Counter(enumerate(expected))
+    assert bag(decode_tokens(rows, vocabulary), "doc_id", "text") == Counter(enumerate(expected))
 
 
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
@@ -81,7 +85,9 @@ def test_another_kind_of_tokenizer_is_refused():
 def test_the_job_digests_ids_and_text(spark, sample, sample_documents, library_ids):
     def described(document):
         ids = library_ids(document["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), document["text"].encode()))
+        text = document["text"].encode()
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), text))
         return document["doc_id"], len(ids), *digests
 
-    assert bag(bpe_round_trip(spark, sample.folder), "*") == Counter(map(described, sample_documents))
+    found = bag(bpe_round_trip(spark, sample.folder), "*")
+    assert found == Counter(map(described, sample_documents))

@@ -32,7 +32,7 @@ def cheapest_by_search(names, costs):
         costs.merge * (len(names) - len(set(chosen)))
         + costs.insert * (len(legal) - len(set(chosen)))
         + costs.relabel * sum(bool(n) and n[0] != legal[at] for n, at in zip(names, chosen))
-        for legal in (head + "ua" * pairs for head in ("", "s") for pairs in range(1, len(names) + 1))
+        for legal in (head + "ua" * (n + 1) for head in ("", "s") for n in range(len(names)))
         for chosen in assignments(len(names), 0, len(legal))
     )
 
@@ -49,8 +49,10 @@ def joined(parts):
 @pytest.mark.parametrize("costs", [Costs(), Costs(merge=5, insert=1, relabel=3), Costs(3, 4, 1)])
 def test_the_repair_is_the_cheapest_legal_one(costs):
     for names in (names for size in range(1, 5) for names in product(NAMES, repeat=size)):
-        states = cheapest_states(costs.matrices()[list(map(claimed_role, names))], START, None, costs)
-        result = render([{"role": name, "text": "x"} for name in names], states, True, costs, Template())
+        matrices = costs.matrices()[list(map(claimed_role, names))]
+        states = cheapest_states(matrices, START, None, costs)
+        turns = [{"role": name, "text": "x"} for name in names]
+        result = render(turns, states, True, costs, Template())
         assert LEGAL.fullmatch("".join(role[0] for role in result["roles"]))
         assert result["repair_cost"] == cheapest_by_search(names, costs)
         assert result["text"].count("x") == len(names)
@@ -69,8 +71,11 @@ def test_odd_turns_are_rendered(spark):
         "<|im_start|>user\nhi\n\n< |im_end|><|im_end|>\n<|im_start|>assistant\né😀<|im_end|>\n"
     )
     assert [found[1]["text"][s["start"] : s["end"]] for s in found[1]["assistant_spans"]] == ["é😀"]
-    assert [found[1][n] for n in ("n_turns", "n_merged", "n_relabelled", "repair_cost")] == [3, 1, 1, 2]
-    assert found[None]["text"] == "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    counts = ("n_turns", "n_merged", "n_relabelled", "repair_cost")
+    assert [found[1][name] for name in counts] == [3, 1, 1, 2]
+    assert found[None]["text"] == (
+        "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    )
     assert (found[None]["n_inserted"], found[None]["assistant_spans"]) == (1, [])
 
 

@@ -38,7 +38,8 @@ def test_a_wider_beam_finds_more():
 
 def test_the_job_matches_brute_force(spark, sample):
     rows = sample.query(f"FROM '{sample.folder}/embeddings.parquet'")
-    expected = by_brute_force([row["vec_id"] for row in rows], np.array([r["embedding"] for r in rows]))
+    vectors = np.array([row["embedding"] for row in rows])
+    expected = by_brute_force([row["vec_id"] for row in rows], vectors)
     found = bag(embedding_groups(spark, sample.folder), *COLUMNS, "kept")
     assert found == Counter((*row, row[0] == row[2]) for row in expected)
 
@@ -59,8 +60,8 @@ def test_a_third_of_all_vectors_may_be_near_copies(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(1500, 32))
     vectors[1000:] = vectors[1000] + random.normal(0, 0.05, (500, 32))
-    found = near_duplicate_vectors(table(spark, enumerate(vectors), VECTORS), CosineSearch(shard_rows=300))
-    found = found.orderBy("vec_id").toArrow()
+    rows = table(spark, enumerate(vectors), VECTORS)
+    found = near_duplicate_vectors(rows, CosineSearch(shard_rows=300)).orderBy("vec_id").toArrow()
     assert found["component_id"].to_pylist() == [*range(1000), *[1000] * 500]
     assert 0.99 * 500 * 499 <= found["n_links"].to_numpy().sum() <= 500 * 499
 

@@ -23,7 +23,8 @@ SETS = st.lists(st.sets(st.integers(-9, 9), min_size=1), min_size=1, max_size=6)
 def by_brute_force(rows, width, percent):
     def shingles(text):
         found = words(text, lower=True)
-        return {tuple(found[at : at + width]) for at in range(max(len(found) - width, 0) + bool(found))}
+        starts = range(max(len(found) - width, 0) + bool(found))
+        return {tuple(found[at : at + width]) for at in starts}
 
     def linked(one, other):
         shared = len(sets[one] & sets[other])
@@ -35,7 +36,7 @@ def by_brute_force(rows, width, percent):
 
 
 def edited_copies(n_rows):
-    """Texts that descend from each other by small edits, so that many pairs are near a threshold."""
+    """Texts that descend from each other by small edits, so many pairs are near a threshold."""
     rng = random.Random(5)
     texts = [prose(n, size).split() for n, size in enumerate((3, 8, 20, 40, 70, 120))]
     while len(texts) < n_rows:
@@ -81,7 +82,7 @@ def test_the_job_matches_brute_force(spark, sample, sample_documents):
 )
 def test_edited_copies_and_odd_rows_match_brute_force(spark, join):
     long = prose(9, 30_000)
-    ties = [(7000 + n, " ".join(f"w{at}" for at in range(size))) for n, size in enumerate((20, 23, 24))]
+    ties = [(7000 + size, " ".join(f"w{at}" for at in range(size))) for size in (20, 23, 24)]
     rows = [*edited_copies(400), *ODD_ROWS, *ties, (8000, long), (8001, f"{long.upper()} more")]
     rows += [(None, rows[40][1]), (None, "a row without an id")]
     found = near_duplicate_groups(table(spark, rows, partitions=3), join)
@@ -94,4 +95,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_long_chains_become_stars(spark):
     edges = spark.range(2, 130).select(F.col("id").alias("node"), (F.col("id") - 2).alias("hub"))
-    assert bag(connected_components(edges), "node", "hub") == Counter((n, n % 2) for n in range(2, 130))
+    stars = bag(connected_components(edges), "node", "hub")
+    assert stars == Counter((node, node % 2) for node in range(2, 130))

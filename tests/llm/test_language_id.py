@@ -30,7 +30,8 @@ def test_the_job_is_accurate_on_held_out_documents(spark, sample, sample_documen
 
 def test_unknown_languages_keep_a_prediction_but_are_rejected(spark, fitted):
     rows = [(0, "zwxy qjfb pphg " * 30), (1, "слово " * 50), (2, prose(-1, 100_000, "vo"))]
-    latin, cyrillic, known = identify_languages(table(spark, rows), fitted).orderBy("doc_id").collect()
+    found = identify_languages(table(spark, rows), fitted)
+    latin, cyrillic, known = found.orderBy("doc_id").collect()
     assert latin.rejected and cyrillic.rejected and latin.lang_pred in fitted.models
     assert (known.lang_pred, known.rejected, known.score) == ("vo", False, pytest.approx(1))
 

@@ -19,7 +19,8 @@ CLASS_BOUNDS = np.array([0, 3, 7, 8])
 
 @pytest.fixture
 def network():
-    return Network(CLASS_BOUNDS, 3, np.random.default_rng(1).normal(size=len(Weights(8, 3, 3).flat)))
+    weights = np.random.default_rng(1).normal(size=len(Weights(8, 3, 3).flat))
+    return Network(CLASS_BOUNDS, 3, weights)
 
 
 def step_by_step(network, symbols):
@@ -47,7 +48,8 @@ def base_rows(training, rows):
     for doc_id, text, *_ in rows:
         found = [counts[token] for token in [*words(text, lower=True), None]]
         score = sum(math.log10((n + 0.5) / total) for n in found)
-        yield dict(doc_id=doc_id, n_tokens=len(found), n_known=sum(map(bool, found)), base_score=score)
+        n_known = sum(map(bool, found))
+        yield dict(doc_id=doc_id, n_tokens=len(found), n_known=n_known, base_score=score)
 
 
 def test_backpropagation_matches_finite_differences(network):
@@ -66,7 +68,8 @@ def test_the_state_is_carried_across_windows_and_never_across_texts(network):
     random = np.random.default_rng(3)
     texts = [[*random.integers(1, 8, size), END] for size in (0, 31, 32, 200, 5, 0, 64)]
     together = Ragged(np.concatenate(texts), bounds_of(list(map(len, texts))))
-    assert network.log_likelihoods(together) == pytest.approx([step_by_step(network, t) for t in texts])
+    expected = [step_by_step(network, text) for text in texts]
+    assert network.log_likelihoods(together) == pytest.approx(expected)
 
 
 def test_the_job_counts_exactly_and_gains_on_held_out_documents(spark, sample, sample_documents):
@@ -78,7 +81,8 @@ def test_the_job_counts_exactly_and_gains_on_held_out_documents(spark, sample, s
     scored = rows_of(recurrent_lm_scores(spark, sample.folder))
     assert_same_rows([{name: row[name] for name in expected[0]} for row in scored], expected)
     assert all(row["held_out"] == is_held_out(row["doc_id"]) for row in scored)
-    assert scored[0]["train_tokens"] == sum(row["n_tokens"] for row in scored if not row["held_out"])
+    learned_from = [row["n_tokens"] for row in scored if not row["held_out"]]
+    assert scored[0]["train_tokens"] == sum(learned_from)
     assert np.mean([row["score"] > row["base_score"] for row in scored if row["held_out"]]) > 0.9
 
 

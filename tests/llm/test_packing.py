@@ -41,11 +41,12 @@ def test_documents_are_cut_to_fit_their_slots(rule, n_tokens, lengths):
     assert list(rule.cut(n_tokens)) == lengths
 
 
-def test_the_job_places_every_token_with_little_padding(spark, sample, sample_documents, library_ids):
+def test_the_job_places_every_token_and_pads_little(spark, sample, sample_documents, library_ids):
     pieces = rows_of(harmonic_packing(spark, sample.folder))
     by_document = grouped(pieces, "doc_id", "start")
     for document in sample_documents:
-        ids, own = np.array([*library_ids(document["text"]), 1], "<u4"), by_document[document["doc_id"]]
+        ids = np.array([*library_ids(document["text"]), 1], "<u4")
+        own = by_document[document["doc_id"]]
         assert_gapless(own, "start", len(ids))
         assert sum(piece["length"] for piece in own) == own[0]["doc_tokens"] == len(ids)
         for piece in own:

@@ -36,7 +36,8 @@ def counted(text):
 @given(st.lists(TEXTS.map("".join) | st.none(), min_size=1))
 def test_counts_match_their_definitions(texts):
     counts = count_text(pa.array(texts, pa.string()))
-    assert list(zip(*(counts[name] for name in (*COUNTS, "base_failed")))) == list(map(counted, texts))
+    found = zip(*(counts[name] for name in (*COUNTS, "base_failed")))
+    assert list(found) == list(map(counted, texts))
 
 
 def test_the_job_counts_exactly_and_agrees_with_unseen_labels(spark, sample, sample_documents):
@@ -73,4 +74,5 @@ def test_both_bands_reject_and_odd_rows_get_a_verdict(spark):
 def test_without_a_model_the_counts_decide(spark):
     assert judge_quality(table(spark, [])).count() == 0
     verdicts = judge_quality(table(spark, [(0, prose(0, 10)), (1, prose(1, 9))]))
-    assert bag(verdicts, "doc_id", "kept", "perplexity") == {(0, True, None): 1, (1, False, None): 1}
+    found = bag(verdicts, "doc_id", "kept", "perplexity")
+    assert found == {(0, True, None): 1, (1, False, None): 1}

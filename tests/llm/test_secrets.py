@@ -16,12 +16,12 @@ from tests.llm.corpus import ODD_ROWS, bag, table
 
 PATTERNS = [
     *(rule.pattern for rule in RULES),
-    *("ab(cd|e)?fg", "(abc|x)def", "(abc)+d", "ab{2,5}cd", "a(bc){4}d", "[ab]{3}c*def", r"\bkey(?!x)="),
-    *("(?:abc.*|def)ghi", "é[aé]bcd", "abc|", "[^a]bcd", "(ab+)cde"),
+    *("ab(cd|e)?fg", "(abc|x)def", "(abc)+d", "ab{2,5}cd", "a(bc){4}d", "[ab]{3}c*def"),
+    *(r"\bkey(?!x)=", "(?:abc.*|def)ghi", "é[aé]bcd", "abc|", "[^a]bcd", "(ab+)cde"),
 ]
 FRAGMENTS = (
-    "token", "PassWord", "api_key", "apikey", "secret", "ſecret", " ", " ", "=", ": ", '"', "'", "😀",
-    "\n", "abc", "deadbeef0123", "AKIA", "ZZZZ0000ZZZZ", "xoxb-", "https://me:", "@", "ghp_",
+    *"token PassWord api_key apikey secret ſecret abc deadbeef0123 AKIA ZZZZ0000ZZZZ".split(),
+    *("xoxb-", "https://me:", "ghp_", ": ", *"  =\"'@\n😀"),
 )
 
 
@@ -70,14 +70,16 @@ def test_spans_match_a_plain_scan_without_python_in_the_plan(spark):
     scanned = scan_secrets(table(spark, rows)).select("doc_id", "spans")
     found = Counter((doc_id, *map(tuple, spans)) for doc_id, spans in scanned.collect())
     assert found == Counter((row[0], *spans_of(row[1])) for row in rows)
-    assert not re.search("Python|Arrow|Pandas", scanned._jdf.queryExecution().executedPlan().toString())
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_a_stored_index_serves_new_rules_and_decides_what_is_verified(spark):
     documents = table(spark, [(0, "Pin 1234"), (1, "pin 5678"), (65, "épin 9")])
     index = trigram_index(documents.filter("doc_id != 1"))
     assert bag(index.filter("trigram = 'pin'"), "block", "bits") == {(0, 1): 1, (1, 2): 1}
-    scanned = scan_secrets(documents, [Rule("pin", r"(?i)pin \d+"), Rule("digits", r"\d{4}")], index)
+    rules = [Rule("pin", r"(?i)pin \d+"), Rule("digits", r"\d{4}")]
+    scanned = scan_secrets(documents, rules, index)
     assert dict(scanned.select("doc_id", "spans.kind").collect()) == {
         0: ["pin", "digits"],
         1: ["digits"],
