@@ -8,9 +8,10 @@ tables are treated as the stage's operator describes.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.llm.bpe import Vocabulary
 from lotledger.llm.jaccard import near_duplicate_groups, text_key
-from lotledger.llm.jobs import packing_layout
 from lotledger.llm.language_id import fit_language_models, keep_identified
+from lotledger.llm.packing import pack_documents, with_checksums
 from lotledger.llm.quality import judge_quality, quality_key
 from lotledger.llm.secrets import redact_secrets
 from lotledger.llm.tables import read_corpus
@@ -36,7 +37,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of similar texts: one with the lowest id, if any has an id."""
     linked = staged(near_duplicate_groups(docs).filter("n_links > 0"))
-    first = F.min_by(F.struct("doc_id", "row_key"), F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
+    row = F.struct("doc_id", "row_key")
+    first = F.min_by(row, F.struct(F.isnull("doc_id"), row))
     firsts = linked.groupBy("component").agg(first.alias("first")).select("first.*")
     # Rows can tie in id and text, and still only one of them stays.
     survivors = _listed(docs, staged(firsts), text_key(), "semi").dropDuplicates(["doc_id", "text"])
@@ -52,8 +54,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence; one row per piece."""
-    return packing_layout(docs)
+    """Place every token in a training sequence; a row per piece, with its ids."""
+    return with_checksums(pack_documents(docs, Vocabulary()))
 
 
 STAGES = [
