@@ -231,18 +231,17 @@ def _probe(batches: Batches) -> Batches:
             yield pa.record_batch({"left": left, "right": right, "size": sizes[smaller[ours]]})
 
 
-def _family_pairs(lists: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The families that can hold a link between them, or within one."""
+def _family_pairs(lists: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The pairs of families that can have a link between them, once for either ``family``."""
     ordered = lists.repartition("list").sortWithinPartitions("list", "size", F.desc("reach"))
     needed = F.least(join.least_overlap(F.min("size")), _witnesses(F.min("size")))
-    between = (
+    return (
         ordered.mapInArrow(_probe, "left bigint, right bigint, size bigint")
         .groupBy("left", "right")
         .agg((F.count("*") >= needed).alias("often_enough"))
         .filter("often_enough AND left != right")
+        .select("left", "right", F.explode(F.array("left", "right")).alias("family"))
     )
-    within = sets.filter("has_kin").select("family").distinct()
-    return between.select("left", "right").union(within.select("family", "family"))
 
 
 def _families(texts: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -296,13 +295,11 @@ def _outcomes(pairs: DataFrame, families: DataFrame, join: JaccardJoin) -> DataF
         each_pair = (list(sides) for batch in batches for sides in batch["sides"])
         return _coalesced(found for sides in each_pair for found in _compare(sides, join.percent))
 
-    return (
-        pairs.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("family"))
-        .join(families, "family")
-        .groupBy("left", "right")
-        .agg(F.collect_list(F.struct(*families.columns)).alias("sides"))
-        .mapInArrow(compare, from_arrow_schema(OUTCOMES))
-    )
+    side = F.struct(*families.columns)
+    within = families.filter(F.size("nodes") > 1).select(F.array(side).alias("sides"))
+    paired = key_prefilter(pairs.select("family"))(families).join(pairs, "family")
+    between = paired.groupBy("left", "right").agg(F.collect_list(side).alias("sides"))
+    return within.union(between.select("sides")).mapInArrow(compare, from_arrow_schema(OUTCOMES))
 
 
 def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -318,9 +315,9 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     texts = id_and_text(documents, text_key())
     profiles = staged(_profiles(texts, join))
     sets = _distinct_sets(profiles, join)
-    pairs = staged(_family_pairs(_index_lists(profiles, sets, join), sets, join))
-    paired = pairs.select(F.explode(F.array("left", "right")).alias("family"))
-    members = staged(sets.join(paired, "family", "semi").drop("digest", "has_kin"))
+    pairs = staged(_family_pairs(_index_lists(profiles, sets, join), join))
+    needed = pairs.select("family").union(sets.filter("has_kin").select("family"))
+    members = staged(sets.join(needed.distinct(), "family", "semi").drop("digest", "has_kin"))
     outcomes = _outcomes(pairs, staged(_families(texts, members, join)), join)
     rows = profiles.select("doc_id", "row_key", "n_shingles", "digest")
     return label_rows(rows, sets, outcomes, "doc_id")
