@@ -65,8 +65,8 @@ class Graph:
     ) -> np.ndarray:
         """Per query, expand the nearest of its ``width`` best nodes until all are expanded."""
         active = np.arange(len(queries))
-        unseen = np.ones((len(queries), self.size + 1), bool)
-        unseen[:, self.size] = unseen[active[:, None], starts] = False
+        unseen = np.ones((len(queries), len(links) + 1), bool)
+        unseen[:, -1] = unseen[active[:, None], starts] = False
         results = np.full((len(queries), width), _VACANT)
         beams, found = results, self._entries(queries, starts, starts < self.size)
         while len(active):
@@ -78,7 +78,7 @@ class Graph:
             results[active[~going]] = beams[~going]
             active, beams = active[going], beams[going]
             neighbours = links[self._nodes(chosen[going])]
-            cells = active[:, None] * (self.size + 1) + neighbours
+            cells = active[:, None] * unseen.shape[1] + np.minimum(neighbours, len(links))
             found = self._entries(queries[active], neighbours, unseen.take(cells))
             unseen.put(cells, False)
         return self._nodes(results)
@@ -150,7 +150,8 @@ class Graph:
             else:
                 starts = self._descend(self.layers[:-1], some)
                 nearest = self._beam_search(self.layers[-1], some, starts, beam)
-                rows, nodes = np.repeat(np.arange(len(some)), beam), nearest.ravel()
+                rows, places = np.nonzero(self._similarities(some, nearest) >= floor)
+                nodes = nearest[rows, places]
             for found_rows, found_nodes in self._flood(some, rows, nodes, floor):
                 yield first + found_rows, found_nodes
 
