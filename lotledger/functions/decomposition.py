@@ -1,6 +1,7 @@
 """Unicode's canonical decomposition (NFD) in built-in expressions; Spark has no function for it."""
 
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
@@ -24,42 +25,35 @@ def _tables() -> tuple[dict[str, str], dict[str, int]]:
     )
 
 
-def _letters_of_syllable(number: Column) -> Column:
-    def letter(points: range, index: Column) -> Column:
-        return F.when(index >= 0, F.substr(F.lit("".join(map(chr, points))), index + 1, F.lit(1)))
+def _quoted(points: Iterable[int]) -> str:
+    return f"r'{''.join(map(chr, points))}'"
 
-    opening = (number / (len(_TRAILING) + 1)).cast("int")
-    return F.concat_ws(
-        "",
-        letter(_LEADING, (opening / len(_VOWELS)).cast("int")),
-        letter(_VOWELS, opening % len(_VOWELS)),
-        letter(_TRAILING, number % (len(_TRAILING) + 1) - 1),
-    )
-
-
-def decomposed(text: Column | str) -> Column:
-    """The text with every character decomposed and each run of marks in canonical order."""
-    parts, classes = _tables()
-    marks = "".join(classes)
 
-    def expand(character: Column) -> Column:
-        number = F.ascii(character) - _SYLLABLES.start
-        place = F.instr(F.lit("".join(parts)), character)
-        return (
-            F.when(number.between(0, len(_SYLLABLES) - 1), _letters_of_syllable(number))
-            .when(place > 0, F.split_part(F.lit(" ".join(parts.values())), F.lit(" "), place))
-            .otherwise(character)
-        )
+def _characters(text: str) -> str:
+    return f"regexp_extract_all({text}, '(?s).', 0)"
 
-    def combining_class(character: Column) -> Column:
-        return F.ascii(F.translate(character, marks, "".join(map(chr, classes.values()))))
 
-    def characters(run: Column | str) -> Column:
-        return F.regexp_extract_all(run, F.lit("(?s)."), 0)
+@cache
+def _decomposer() -> str:
+    """An SQL lambda. As text it takes one call to the JVM instead of hundreds."""
+    parts, classes = _tables()
+    composed, marks = "".join(parts), "".join(classes)
+    number, n_endings = f"(ascii(c) - {_SYLLABLES.start})", len(_TRAILING) + 1
+    expansion = f"""
+        CASE WHEN {number} BETWEEN 0 AND {len(_SYLLABLES) - 1} THEN concat(
+                 substr({_quoted(_LEADING)}, int({number} div {n_endings * len(_VOWELS)}) + 1, 1),
+                 substr({_quoted(_VOWELS)}, int({number} div {n_endings}) % {len(_VOWELS)} + 1, 1),
+                 right(left({_quoted(_TRAILING)}, {number} % {n_endings}), 1))
+             ELSE coalesce(split_part('{" ".join(parts.values())}', ' ',
+                                      nullif(instr('{composed}', c), 0)), c) END"""
+    expanded = f"array_join(transform({_characters('text')}, c -> {expansion}), '')"
+    ranks = _quoted(0x100 + rank for rank in classes.values())
+    first, second = (f"ascii(translate({mark}, '{marks}', {ranks}))" for mark in "ab")
+    ordered = f"array_sort({_characters('run')}, (a, b) -> {first} - {second})"
+    runs = f"regexp_extract_all({expanded}, '(?s)[{marks}]++|.', 0)"
+    return f"text -> array_join(flatten(transform({runs}, run -> {ordered})), '')"
 
-    def ordered(run: Column) -> Column:
-        return F.array_sort(characters(run), lambda a, b: combining_class(a) - combining_class(b))
 
-    expanded = F.array_join(F.transform(characters(text), expand), "")
-    runs = F.regexp_extract_all(expanded, F.lit(f"(?s)[{marks}]++|."), 0)
-    return F.array_join(F.flatten(F.transform(runs, ordered)), "")
+def decomposed(text: Column | str) -> Column:
+    """The text with every character decomposed and each run of marks in canonical order."""
+    return F.call_function("transform", F.array(text), F.expr(_decomposer()))[0]
