@@ -8,6 +8,7 @@ probability to the next lower order, so each distribution still sums to one.
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -88,13 +89,17 @@ def _keys(grams: np.ndarray) -> np.ndarray:
     return chain_hash(grams.T, len(grams))
 
 
-class _SortedTable:
+class _SortedTable(NamedTuple):
     """Numbers under the hashes of n-grams, in two arrays sorted by hash."""
 
-    def __init__(self, grams: np.ndarray, values: np.ndarray):
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, values: np.ndarray) -> "_SortedTable":
         keys = _keys(grams)
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
+        return cls(keys[order], values[order])
 
     def positions(self, grams: np.ndarray) -> np.ndarray:
         return find_sorted(self.keys, _keys(grams))
@@ -110,13 +115,13 @@ class NgramModel:
         self, grams: np.ndarray, discounted: np.ndarray, contexts: np.ndarray, totals: np.ndarray
     ) -> None:
         """Extend the model by the next order's discounted counts and its contexts' totals."""
-        weights = _SortedTable(contexts, totals)
-        context = weights.positions(grams[:, :-1])
-        own = discounted / weights.values[context]
+        table = _SortedTable.of(contexts, totals)
+        context = table.positions(grams[:, :-1])
+        own = discounted / table.values[context]
         left_over = 1 - np.bincount(context, own, len(totals))
         mixed = own + left_over[context] * np.exp2(self.log2_probability(grams))
-        weights.values = np.log2(left_over)
-        self.orders.append((_SortedTable(grams, np.log2(mixed)), weights))
+        weights = _SortedTable(table.keys, np.log2(left_over))
+        self.orders.append((_SortedTable.of(grams, np.log2(mixed)), weights))
 
     def log2_probability(self, grams: np.ndarray) -> np.ndarray:
         """For every row, that of its last symbol after the ones before."""
@@ -203,11 +208,32 @@ def discounts(n_with_count: Mapping[int, int], modified: bool) -> np.ndarray:
     return np.array([d if 0 < (d := estimates.get(n, 0)) < n else n / 2 for n in (1, 2, 3)])
 
 
-def _rows_of(table: pa.Table, lang: str, length: int) -> tuple[np.ndarray, np.ndarray]:
-    of_length = pc.list_value_length(pc.field("gram")) == length
-    rows = table.filter((pc.field("lang") == lang) & of_length)
-    symbols = pc.list_flatten(rows["gram"]).to_numpy().astype(np.uint32)
-    return symbols.reshape(len(rows), length), rows["n"].to_numpy()
+def _estimate(rows: pa.Table, taken: list[np.ndarray]) -> pa.Table:
+    """One language's arrays, a row per order, from its stored n-grams and their contexts."""
+
+    def counted(length: int, is_context: bool) -> tuple[np.ndarray, np.ndarray]:
+        of_length = pc.equal(pc.list_value_length(rows["gram"]), length)
+        some = rows.filter(pc.and_(of_length, pc.equal(rows["is_context"], is_context)))
+        symbols = pc.list_flatten(some["gram"]).to_numpy().astype(np.uint32)
+        return symbols.reshape(len(some), length), some["n"].to_numpy()
+
+    model, orders = NgramModel(), []
+    for length, discount in enumerate(taken, 1):
+        grams, n = counted(length, False)
+        model.add_order(grams, n - discount[np.minimum(n, 3) - 1], *counted(length - 1, True))
+        arrays = [array.tobytes() for table in model.orders[-1] for array in table]
+        orders.append({"lang": rows["lang"][0].as_py(), "length": length, "arrays": arrays})
+    return pa.Table.from_pylist(orders)
+
+
+def _loaded(orders: DataFrame) -> dict[str, NgramModel]:
+    def table(keys: bytes, values: bytes) -> _SortedTable:
+        return _SortedTable(np.frombuffer(keys, np.uint64), np.frombuffer(values, np.float64))
+
+    models = defaultdict(NgramModel)
+    for lang, _, arrays in sorted(orders.collect()):
+        models[lang].orders.append((table(*arrays[:2]), table(*arrays[2:])))
+    return dict(models)
 
 
 def fit_ngram_models(
@@ -237,20 +263,26 @@ def fit_ngram_models(
     share = spec.max_ngrams // len(n_with_magnitude)
     floors = {lang: count_floor(sizes, share) for lang, sizes in n_with_magnitude.items()}
     stored = F.col("n") >= literal_map(floors)[F.col("lang")]
-    grams = counts.filter(stored).toArrow()
     contexts = (
         counts.groupBy("lang", F.slice("gram", 1, F.size("gram") - 1).alias("gram"))
-        .agg(F.sum("n").alias("n"), F.bool_or(stored).alias("needed"))
-        .filter("needed")
-        .toArrow()
+        .agg(F.sum("n").alias("n"), F.bool_or(stored).alias("is_context"))
+        .filter("is_context")
+    )
+    taken = {
+        lang: [discounts(n_with_count[lang, n + 1], spec.modified) for n in range(spec.order)]
+        for lang in floors
+    }
+    # What is stored of a language is bounded, so one task can turn it into arrays.
+    return _loaded(
+        contexts.unionByName(counts.filter(stored).withColumn("is_context", F.lit(False)))
+        .withColumn("task", (F.array_position(F.lit(list(floors)), F.col("lang")) - 1).cast("int"))
+        .repartitionById(len(floors), "task")
+        .groupBy("task")
+        .applyInArrow(
+            lambda rows: _estimate(rows, taken[rows["lang"][0].as_py()]),
+            "lang string, length bigint, arrays array<binary>",
+        )
     )
-    models = {lang: NgramModel() for lang in sorted(floors)}
-    for lang, model in models.items():
-        for length in range(1, spec.order + 1):
-            symbols, n = _rows_of(grams, lang, length)
-            taken = discounts(n_with_count[lang, length], spec.modified)[np.minimum(n, 3) - 1]
-            model.add_order(symbols, n - taken, *_rows_of(contexts, lang, length - 1))
-    return models
 
 
 def short_text_allowance(n_predicted: Column, steady_length: int = 400) -> Column:
