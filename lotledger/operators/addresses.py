@@ -66,9 +66,15 @@ def resolve_address(requests: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _searched(requests: DataFrame, communes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each request once, with whatever was found for it and the first thing that went wrong."""
-    found = resolve_address(select_places(distinct_requests(requests), communes), matches)
+def place_requests(requests: DataFrame, communes: DataFrame) -> DataFrame:
+    """Each request once, with the ``commune_code`` that it names and a ``status`` so far."""
+    placed = select_places(distinct_requests(requests), communes)
+    return placed.select(*requests.columns, "commune_code", "status")
+
+
+def _searched(placed: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each request with whatever was found for it and the first thing that went wrong."""
+    found = resolve_address(placed, matches)
     failures = {
         "missing_field": has_blank(REQUEST_FIELDS),
         "no_property": (F.col("status") == "ok") & (F.col("n_matches") == 0),
@@ -76,12 +82,11 @@ def _searched(requests: DataFrame, communes: DataFrame, matches: DataFrame) -> D
     return found.withColumn("status", F.coalesce(first_that_applies(failures), "status"))
 
 
-def resolve_requests(requests: DataFrame, communes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each request once, with a ``status`` and, if that is ``ok``, the property it names."""
+def resolve_requests(placed: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each placed request with its final ``status`` and, if that is ``ok``, its property."""
     ok = F.col("status") == "ok"
-    return _searched(requests, communes, matches).select(
-        *requests.columns,
-        "status",
+    return _searched(placed, matches).select(
+        *[name for name in placed.columns if name != "commune_code"],
         *[F.when(ok, F.col(name)).alias(name) for name in KEY],
         F.when(ok, F.col("n_matches")).otherwise(0).alias("n_matches"),
     )
@@ -152,7 +157,8 @@ def suggest_properties(requests: DataFrame, communes: DataFrame, roll: DataFrame
     """For each request that names no property, the best one at its number on a similar street."""
     question = ["commune_code", "typed_street", "number"]
     matches = checkpointed(address_matches(roll))
-    failed = _searched(requests, communes, matches).where(F.col("status") == "no_property")
+    placed = place_requests(requests, communes)
+    failed = _searched(placed, matches).where(F.col("status") == "no_property")
     failed = checkpointed(
         failed.select(
             "request_id",

@@ -25,7 +25,7 @@ from lotledger.operators.portals import (
 )
 from lotledger.operators.quality import fill_defaults
 from lotledger.operators.valuation import VALUATION_COLUMNS, value_properties
-from lotledger.session import checkpointed
+from lotledger.session import checkpointed, concurrently
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
 from lotledger.sources.tables import KEY_SCHEMA
 
@@ -84,16 +84,24 @@ class ReportParts:
         cls, roll: DataFrame, documents: Documents, as_of: date, rate: Decimal | int
     ) -> "ReportParts":
         """Work out the sections for the lots of ``roll``, parsing each document once."""
-        shown = checkpointed(latest_usable(read_details(documents.detail_pages), DETAIL_FIELDS))
-        statements = latest_usable(read_statements(documents.treasury_pages), ["body_rows"])
-        mined = mine_files(documents.pdfs, documents.decode)
 
+        def details() -> DataFrame:
+            return checkpointed(latest_usable(read_details(documents.detail_pages), DETAIL_FIELDS))
+
+        def instalments() -> DataFrame:
+            statements = latest_usable(read_statements(documents.treasury_pages), ["body_rows"])
+            owed = classify_instalments(statement_rows(statements), as_of)
+            return checkpointed(instalment_lists(owed))
+
+        def assessments() -> DataFrame:
+            mined = mine_files(documents.pdfs, documents.decode)
+            return checkpointed(recent_history(mined, as_of).drop("n_files"))
+
+        shown, arrears, history = concurrently(roll.sparkSession, details, instalments, assessments)
         valuations = value_properties(shown, rate).select(*KEY, *VALUATION_COLUMNS)
-        arrears = instalment_lists(classify_instalments(statement_rows(statements), as_of))
-        histories = recent_history(mined, as_of).drop("n_files")
         lots = roll.select(*KEY)
         properties = lots
-        for section in (valuations, arrears, histories):
+        for section in (valuations, arrears, history):
             properties = properties.join(section, KEY, "left")
         return cls(properties, block_lists(as_portal_shows(lots, shown)))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.domain import BLOCK, STORED_PERIOD, Period
 from lotledger.operators import comparables, lineage, sites
+from lotledger.operators.addresses import subjects_of
 from lotledger.operators.joins import key_prefilter
 from lotledger.operators.roll import with_property_key
 from lotledger.operators.valuation import latest_land_values
@@ -24,15 +25,15 @@ def block_roster(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def block_comparables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each requested property with every lot on its block, from the roll alone."""
-    roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address", "assessed_total"]))
-    subjects = inputs.requested_properties(spark, input_dir, roll)
+    roll, resolved = inputs.roll_and_requests(spark, input_dir, ["assessed_total"])
+    subjects = subjects_of(resolved)
     return comparables.block_comparables(subjects, key_prefilter(subjects.select(*BLOCK))(roll))
 
 
 def neighbour_assessments(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every lot on each requested block with the address and total that the portal shows."""
-    roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
-    subjects = inputs.requested_properties(spark, input_dir, roll)
+    roll, resolved = inputs.roll_and_requests(spark, input_dir)
+    subjects = subjects_of(resolved)
     on_requested_blocks = key_prefilter(subjects.select(*BLOCK))
     shown = inputs.shown_totals(spark, input_dir, on_requested_blocks)
     lots = comparables.as_portal_shows(on_requested_blocks(roll), shown)

@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lotledger.domain import Period
-from lotledger.operators.addresses import address_matches, resolve_requests, subjects_of
+from lotledger.operators.addresses import (
+    address_matches,
+    place_requests,
+    resolve_requests,
+    subjects_of,
+)
 from lotledger.operators.certificates import certificate_pdfs, is_pdf, mine_pages
 from lotledger.operators.history import certified_totals, offered_periods
 from lotledger.operators.portals import PAGE, latest_usable, read_details
 from lotledger.operators.report import Documents, RowFilter
 from lotledger.operators.requests import distinct_requests
 from lotledger.operators.roll import ATTRIBUTES, current_roll, standing_rows, valued_lots
-from lotledger.session import checkpointed, staged
+from lotledger.session import checkpointed, concurrently, staged
 from lotledger.sources.files import list_documents, scan_documents, with_contents
 from lotledger.sources.fixed_width import read_numbered_lines
 from lotledger.sources.folders import is_folder
@@ -172,14 +177,34 @@ def typed_requests(spark: SparkSession, input_dir: str, *fields: str) -> DataFra
     return distinct_requests(requests.select("request_id", *fields))
 
 
-def resolved_requests(
-    spark: SparkSession, input_dir: str, roll: DataFrame, requests: DataFrame | None = None
+def placed_requests(
+    spark: SparkSession, input_dir: str, requests: DataFrame | None = None
 ) -> DataFrame:
-    """The given requests, by default all that have landed, resolved against ``roll``."""
+    """The given requests, by default all that have landed, matched to the place list."""
     if requests is None:
         requests = read_table(spark, input_dir, "report_requests")
-    communes = read_table(spark, input_dir, "communes")
-    return resolve_requests(requests, communes, address_matches(roll, requests))
+    return place_requests(requests, read_table(spark, input_dir, "communes"))
+
+
+def resolved_requests(spark: SparkSession, input_dir: str, roll: DataFrame) -> DataFrame:
+    """All landed requests, resolved against ``roll``."""
+    typed = read_table(spark, input_dir, "report_requests")
+    return resolve_requests(placed_requests(spark, input_dir, typed), address_matches(roll, typed))
+
+
+def roll_and_requests(
+    spark: SparkSession,
+    input_dir: str,
+    attributes: Sequence[str] = (),
+    requests: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The current roll with addresses, and the requests resolved against it, each computed once."""
+    roll, placed = concurrently(
+        spark,
+        lambda: checkpointed(delivered_roll(spark, input_dir, ["address", *attributes])),
+        lambda: checkpointed(placed_requests(spark, input_dir, requests)),
+    )
+    return roll, checkpointed(resolve_requests(placed, address_matches(roll, placed)))
 
 
 def requested_properties(spark: SparkSession, input_dir: str, roll: DataFrame) -> DataFrame:

@@ -58,9 +58,8 @@ def page_fetch_plan(
     Writes ``to_fetch``, divided by portal, and after ``max_attempts`` failures ``given_up``.
     """
     out = output_folder(spark, output_dir)
-    roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
-    resolved = inputs.resolved_requests(spark, input_dir, roll)
-    subjects = checkpointed(resolved.where("status = 'ok'").select(*KEY, "requested_at"))
+    roll, resolved = inputs.roll_and_requests(spark, input_dir)
+    subjects = resolved.where("status = 'ok'").select(*KEY, "requested_at")
     pages = (inputs.saved_pages(spark, input_dir, n) for n in ("detail_pages", "treasury_pages"))
     plan = checkpointed(page_plan(subjects, roll, *pages, max_attempts))
     to_fetch = plan.where("status NOT IN ('fresh', 'given_up')")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.domain import AS_OF, KEY, PERIOD, PESOS_PER_UNIT
-from lotledger.operators.addresses import subjects_of
-from lotledger.operators.places import select_places
+from lotledger.operators.addresses import address_matches, resolve_requests, subjects_of
 from lotledger.operators.report import answers, build_reports
 from lotledger.operators.roll import filter_communes
 from lotledger.operators.rows import latest
@@ -16,7 +15,7 @@ from lotledger.plans import inputs
 from lotledger.session import checkpointed, output_folder
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
 from lotledger.sources.snapshots import current_version, read_snapshot, write_snapshot
-from lotledger.sources.tables import ROLL_SCHEMA, read_table
+from lotledger.sources.tables import ROLL_SCHEMA
 
 
 def prepare_roll(
@@ -33,12 +32,11 @@ def prepare_roll(
     return read_snapshot(spark, path, ROLL_SCHEMA)
 
 
-def _roll_of_requested_communes(store: str, requests: DataFrame, communes: DataFrame) -> DataFrame:
+def _roll_of_requested_communes(store: str, placed: DataFrame) -> DataFrame:
     """One row per property, from the folders of the communes that the requests name."""
-    stored = read_snapshot(requests.sparkSession, store, f"line_id bigint, {ROLL_SCHEMA}")
-    places = select_places(requests.select("region_name", "commune_name").distinct(), communes)
+    stored = read_snapshot(placed.sparkSession, store, f"line_id bigint, {ROLL_SCHEMA}")
     # The place list bounds the number of codes.
-    codes = places.agg(F.collect_set("commune_code")).first()[0]
+    codes = placed.agg(F.collect_set("commune_code")).first()[0]
     order = [*PERIOD, "line_id"]
     lines = filter_communes(stored, codes).select(*KEY, *order, "address", "assessed_total")
     return latest(lines, KEY, order)
@@ -61,11 +59,9 @@ def answer_requests(
     is missing or half-written is refused. The raw roll is not needed. Pass ``requests`` to answer
     those instead of the landed ones.
     """
-    if requests is None:
-        requests = read_table(spark, input_dir, "report_requests")
-    communes = read_table(spark, input_dir, "communes")
-    roll = checkpointed(_roll_of_requested_communes(roll_store, requests, communes))
-    resolved = checkpointed(inputs.resolved_requests(spark, input_dir, roll, requests))
+    placed = checkpointed(inputs.placed_requests(spark, input_dir, requests))
+    roll = checkpointed(_roll_of_requested_communes(roll_store, placed))
+    resolved = checkpointed(resolve_requests(placed, address_matches(roll, placed)))
     documents = inputs.report_documents(spark, input_dir, decode)
     reports = build_reports(subjects_of(resolved), roll, documents, as_of, rate)
     path = f"{output_folder(spark, output_dir)}/answers"

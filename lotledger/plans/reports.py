@@ -45,8 +45,7 @@ def property_report(
     answer those instead of the landed ones. Only the pages and certificates of the requested
     blocks are parsed. To parse the roll only once as well, use ``answer_requests``.
     """
-    roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
-    resolved = checkpointed(inputs.resolved_requests(spark, input_dir, roll, requests))
+    roll, resolved = inputs.roll_and_requests(spark, input_dir, requests=requests)
     documents = inputs.report_documents(spark, input_dir, decode)
     reports, _ = write_snapshots(
         output_folder(spark, output_dir),

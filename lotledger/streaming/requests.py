@@ -11,6 +11,7 @@ from lotledger.domain import AS_OF, BLOCK, PESOS_PER_UNIT
 from lotledger.operators import requests as request_ops
 from lotledger.operators.addresses import (
     address_matches,
+    place_requests,
     rejected_requests,
     resolve_requests,
     subjects_of,
@@ -77,7 +78,7 @@ def property_report_stream(
     def answer(batch: DataFrame, batch_id: int) -> None:
         asked = received.add(batch, batch_id)
         matches = read_touched(f"{prepared}/addresses", typed_forms(asked))
-        resolved = checkpointed(resolve_requests(asked, communes, matches))
+        resolved = checkpointed(resolve_requests(place_requests(asked, communes), matches))
         subjects = subjects_of(resolved)
         parts = ReportParts(
             read_touched(f"{prepared}/properties", subjects),
