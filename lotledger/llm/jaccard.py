@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from lotledger.llm.batches import (
     Batches,
@@ -42,9 +42,9 @@ Size = TypeVar("Size", int, Column)
 
 _SKETCH_SLOTS = 1 << 22
 _LIST_SAMPLE = 32
-_FAMILIES = pa.schema(
+_OUTCOMES_AT_ONCE = 1000
+_PACKED = pa.struct(
     {
-        "family": pa.int64(),
         "nodes": pa.list_(NODE),
         **dict.fromkeys(("copies", "leader", "changes", "bounds"), pa.list_(pa.int64())),
     }
@@ -180,14 +180,20 @@ def _distinct_sets(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
 def _index_lists(profiles: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """An entry per prefix token and family, repeated for each ``other`` slice of a long list."""
     prefixes = profiles.select("digest", "n_shingles", "prefix").dropDuplicates(["digest"])
-    members = prefixes.join(sets.select("digest", "family"), "digest").repartition("family")
+    members = prefixes.join(sets.select("digest", "family", "has_kin"), "digest")
     size = F.col("n_shingles")
     most_overlap = size - F.greatest(F.col("position") - (_witnesses(size) - 1), F.lit(0))
     reach = F.floor(most_overlap * (100 + join.percent) / join.percent) - size
+
+    def postings(rows: DataFrame) -> DataFrame:
+        placed = rows.select("family", size, F.posexplode("prefix").alias("position", "token"))
+        return placed.select("family", "token", size.alias("size"), reach.alias("reach"))
+
     entries = (
-        members.select("family", size, F.posexplode("prefix").alias("position", "token"))
+        postings(members.filter("has_kin").repartition("family"))
         .groupBy("family", "token")
-        .agg(F.min(size).alias("size"), F.max(reach).alias("reach"))
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .union(postings(members.filter("NOT has_kin")))
     )
     # A sample of the families is enough to tell which lists are long.
     n_slices = F.floor(F.count_distinct("family") * _LIST_SAMPLE / join.slice_entries)
@@ -231,45 +237,42 @@ def _probe(batches: Batches) -> Batches:
             yield pa.record_batch({"left": left, "right": right, "size": sizes[smaller[ours]]})
 
 
-def _family_pairs(lists: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of families that can have a link between them, once for either ``family``."""
+def _family_pairs(lists: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The pairs of families, equal or not, that can hold a link; a row for each ``family``."""
     ordered = lists.repartition("list").sortWithinPartitions("list", "size", F.desc("reach"))
     needed = F.least(join.least_overlap(F.min("size")), _witnesses(F.min("size")))
-    return (
+    between = (
         ordered.mapInArrow(_probe, "left bigint, right bigint, size bigint")
         .groupBy("left", "right")
         .agg((F.count("*") >= needed).alias("often_enough"))
         .filter("often_enough AND left != right")
         .select("left", "right", F.explode(F.array("left", "right")).alias("family"))
     )
+    within = sets.filter("has_kin").select("family").distinct()
+    return between.union(within.select("family", "family", "family"))
 
 
 def _families(texts: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Read the members' texts again, and keep each family as a leader and differences."""
+    """Read the members' texts again, and pack each family as a leader and differences."""
+
+    def parts(listed: pa.ListScalar) -> tuple:
+        nodes, copies, member_texts = listed.values.flatten()
+        leader, changes, _ = Family.of(shingle_sets(member_texts, join.width))
+        return nodes.to_pylist(), copies.to_numpy(), leader, changes.values, changes.bounds
 
-    def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            for family_id, listed in zip(batch["family"].to_pylist(), batch["members"]):
-                nodes, copies, member_texts = listed.values.flatten()
-                leader, changes, _ = Family.of(shingle_sets(member_texts, join.width))
-                lists = [nodes.cast(NODE), copies, leader, changes.values, changes.bounds]
-                columns = [pa.ListArray.from_arrays([0, len(each)], each) for each in lists]
-                yield pa.record_batch([[family_id], *columns], schema=_FAMILIES)
+    @F.arrow_udf(from_arrow_type(_PACKED))
+    def pack(families: pa.Array) -> pa.Array:
+        return pa.array(map(parts, families), _PACKED)
 
     wanted = key_prefilter(members.select("doc_id", "row_key"))(texts)
     same_row = [wanted[name].eqNullSafe(members[name]) for name in ("doc_id", "row_key")]
     return (
         wanted.join(members, same_row)
         .groupBy("family")
-        .agg(F.collect_set(F.struct("node", "copies", "text")).alias("members"))
-        .mapInArrow(lambda batches: _coalesced(pack(batches)), from_arrow_schema(_FAMILIES))
+        .agg(pack(F.collect_set(F.struct("node", "copies", "text"))).alias("packed"))
     )
 
 
-def _coalesced(batches: Batches) -> Batches:
-    return map(pa.concat_batches, in_groups(batches, lambda batch: batch.nbytes + 2048, 1 << 20))
-
-
 def _unpack(packed: pa.StructScalar) -> Family:
     leader, changes, bounds = (packed[n].values.to_numpy() for n in ("leader", "changes", "bounds"))
     return Family.from_changes(leader, Ragged(changes, bounds))
@@ -291,15 +294,18 @@ def _compare(sides: list[pa.StructScalar], percent: int) -> Batches:
 
 
 def _outcomes(pairs: DataFrame, families: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Compare each pair's families. One that is paired with itself is not shuffled."""
+
     def compare(batches: Batches) -> Batches:
         each_pair = (list(sides) for batch in batches for sides in batch["sides"])
-        return _coalesced(found for sides in each_pair for found in _compare(sides, join.percent))
+        found = (outcomes for sides in each_pair for outcomes in _compare(sides, join.percent))
+        return map(pa.concat_batches, in_groups(found, len, _OUTCOMES_AT_ONCE))
 
-    side = F.struct(*families.columns)
-    within = families.filter(F.size("nodes") > 1).select(F.array(side).alias("sides"))
-    paired = key_prefilter(pairs.select("family"))(families).join(pairs, "family")
-    between = paired.groupBy("left", "right").agg(F.collect_list(side).alias("sides"))
-    return within.union(between.select("sides")).mapInArrow(compare, from_arrow_schema(OUTCOMES))
+    sides = staged(families.join(pairs, "family"))
+    within = sides.filter("left = right").select(F.array("packed").alias("sides"))
+    between = sides.filter("left != right").groupBy("left", "right").agg(F.collect_list("packed"))
+    both = within.union(between.drop("left", "right"))
+    return both.mapInArrow(compare, from_arrow_schema(OUTCOMES))
 
 
 def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -315,9 +321,9 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     texts = id_and_text(documents, text_key())
     profiles = staged(_profiles(texts, join))
     sets = _distinct_sets(profiles, join)
-    pairs = staged(_family_pairs(_index_lists(profiles, sets, join), join))
-    needed = pairs.select("family").union(sets.filter("has_kin").select("family"))
-    members = staged(sets.join(needed.distinct(), "family", "semi").drop("digest", "has_kin"))
-    outcomes = _outcomes(pairs, staged(_families(texts, members, join)), join)
+    pairs = staged(_family_pairs(_index_lists(profiles, sets, join), sets, join))
+    needed = pairs.select("family").distinct()
+    members = staged(sets.join(needed, "family", "semi").drop("digest", "has_kin"))
+    outcomes = _outcomes(pairs, _families(texts, members, join), join)
     rows = profiles.select("doc_id", "row_key", "n_shingles", "digest")
     return label_rows(rows, sets, outcomes, "doc_id")
