@@ -166,7 +166,7 @@ def _distinct_sets(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
     fill = F.greatest(F.count("*") / join.family_members, n_bytes / join.family_bytes)
     kin = sets.groupBy("kin").agg(F.when(F.count("*") > 1, F.ceil(fill)).alias("n_families"))
     family = F.xxhash64("kin", F.pmod("node.tag", "n_families"))
-    return sets.join(staged(kin.dropna()), "kin", "left").select(
+    placed = sets.join(staged(kin.dropna()), "kin", "left").select(
         "digest",
         "node",
         "copies",
@@ -175,6 +175,7 @@ def _distinct_sets(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
         family.alias("family"),
         F.col("n_families").isNotNull().alias("has_kin"),
     )
+    return staged(placed)
 
 
 def _index_lists(profiles: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -252,8 +253,8 @@ def _family_pairs(lists: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataF
     return between.union(within.select("family", "family", "family"))
 
 
-def _families(texts: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Read the members' texts again, and pack each family as a leader and differences."""
+def _sides(texts: DataFrame, members: DataFrame, pairs: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Pack each family from its texts as a leader and differences, and give it to its pairs."""
 
     def parts(listed: pa.ListScalar) -> tuple:
         nodes, copies, member_texts = listed.values.flatten()
@@ -266,10 +267,14 @@ def _families(texts: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFr
 
     wanted = key_prefilter(members.select("doc_id", "row_key"))(texts)
     same_row = [wanted[name].eqNullSafe(members[name]) for name in ("doc_id", "row_key")]
+    roles = pairs.groupBy("family").agg(F.collect_list(F.struct("left", "right")).alias("pairs"))
     return (
         wanted.join(members, same_row)
         .groupBy("family")
-        .agg(pack(F.collect_set(F.struct("node", "copies", "text"))).alias("packed"))
+        .agg(F.collect_set(F.struct("node", "copies", "text")).alias("members"))
+        .join(roles, "family")
+        .withColumn("packed", pack("members"))
+        .select(F.inline("pairs"), "packed")
     )
 
 
@@ -293,7 +298,7 @@ def _compare(sides: list[pa.StructScalar], percent: int) -> Batches:
         yield tally.outcomes()
 
 
-def _outcomes(pairs: DataFrame, families: DataFrame, join: JaccardJoin) -> DataFrame:
+def _outcomes(sides: DataFrame, join: JaccardJoin) -> DataFrame:
     """Compare each pair's families. One that is paired with itself is not shuffled."""
 
     def compare(batches: Batches) -> Batches:
@@ -301,7 +306,6 @@ def _outcomes(pairs: DataFrame, families: DataFrame, join: JaccardJoin) -> DataF
         found = (outcomes for sides in each_pair for outcomes in _compare(sides, join.percent))
         return map(pa.concat_batches, in_groups(found, len, _OUTCOMES_AT_ONCE))
 
-    sides = staged(families.join(pairs, "family"))
     within = sides.filter("left = right").select(F.array("packed").alias("sides"))
     between = sides.filter("left != right").groupBy("left", "right").agg(F.collect_list("packed"))
     both = within.union(between.drop("left", "right"))
@@ -324,6 +328,6 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     pairs = staged(_family_pairs(_index_lists(profiles, sets, join), sets, join))
     needed = pairs.select("family").distinct()
     members = staged(sets.join(needed, "family", "semi").drop("digest", "has_kin"))
-    outcomes = _outcomes(pairs, _families(texts, members, join), join)
+    outcomes = _outcomes(staged(_sides(texts, members, pairs, join)), join)
     rows = profiles.select("doc_id", "row_key", "n_shingles", "digest")
     return label_rows(rows, sets, outcomes, "doc_id")
