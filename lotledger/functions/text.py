@@ -37,11 +37,12 @@ def is_blank(text: Column | str) -> Column:
 def folded(text: Column | str) -> Column:
     """The text decomposed (NFD), without accents and in upper case: ``Ñuñoa`` is ``NUNOA``.
 
-    In Latin text that comes to one replacement per letter, which is done directly.
+    ASCII text only changes case, and Latin text needs no more than one replacement per letter.
     """
+    is_ascii = F.octet_length(text) == F.length(text)
     latin = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     bare = F.when(F.rlike(text, F.lit(_NOT_LATIN)), decomposed(text)).otherwise(latin)
-    return F.upper(F.regexp_replace(bare, _ACCENTS, ""))
+    return F.upper(F.coalesce(F.when(~is_ascii, F.regexp_replace(bare, _ACCENTS, "")), text))
 
 
 def address_form(text: Column | str) -> Column:
