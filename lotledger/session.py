@@ -34,6 +34,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One report needs more generated classes than the default 100, and every batch needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no code of their own to the JVM, so generated classes can share one class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
