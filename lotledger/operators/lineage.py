@@ -10,12 +10,13 @@ the roll and others entering it in the very next semester, at the same place:
 Lots are linked to their handover and not to each other, so a tower gives no pairs.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.domain import KEY
+from lotledger.domain import KEY, PERIOD
 from lotledger.functions.dates import period_columns, period_number
 from lotledger.functions.logic import first_that_applies
 from lotledger.functions.text import address_form, without_unit
@@ -29,11 +30,20 @@ HANDOVER = ["commune_code", "place", "is_exact", "handover_period"]
 _LETTER_AFTER_NUMBER = r"(?<=[0-9])-[A-Z]\z"
 
 
-def roll_timeline(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """Address and total per property and ``period``; a delivered line beats a stored row."""
-    fields, order = ["address", "assessed_total"], ["line_id", "row_id"]
-    both = snapshots.unionByName(parse_roll(lines, fields), allowMissingColumns=True)
-    rows = sound_rows(both).select(*KEY, period_number().alias("period"), *fields, *order)
+def roll_timeline(stored: Sequence[DataFrame], lines: DataFrame) -> DataFrame:
+    """Address and total per property and ``period``.
+
+    A delivered line beats any stored row, and a later table of ``stored`` beats an earlier one.
+    Ids are compared only within their own table.
+    """
+    fields, order = ["address", "assessed_total"], ["table_no", "row_id"]
+    tables = [*stored, parse_roll(lines, fields).withColumnRenamed("line_id", "row_id")]
+    ranked = (
+        table.withColumn("table_no", F.lit(number)).select(*KEY, *PERIOD, *fields, *order)
+        for number, table in enumerate(tables)
+    )
+    pooled = sound_rows(reduce(DataFrame.unionByName, ranked))
+    rows = pooled.withColumn("period", period_number()).drop(*PERIOD)
     return latest(rows, [*KEY, "period"], order).drop(*order)
 
 

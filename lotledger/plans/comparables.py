@@ -89,20 +89,35 @@ def market_value_spread(
     )
 
 
-def lot_lineage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Trace renumbered, subdivided and merged lots through the stored and delivered rolls.
-
-    Writes and returns ``lineage``, one row per property. Also writes ``history``, each property's
-    total by semester continued back through its ancestors.
-    """
-    snapshots = read_table(spark, input_dir, "roll_snapshots")
-    timeline = checkpointed(lineage.roll_timeline(snapshots, inputs.roll_lines(spark, input_dir)))
+def _trace_lots(spark: SparkSession, input_dir: str, out: str, *stored_rolls: str) -> DataFrame:
+    stored = [read_table(spark, input_dir, name) for name in stored_rolls]
+    timeline = checkpointed(lineage.roll_timeline(stored, inputs.roll_lines(spark, input_dir)))
     lives = checkpointed(lineage.lot_lives(timeline))
     handovers = checkpointed(lineage.find_handovers(lives))
     inherited = lineage.inherited_totals(timeline, handovers)
     described, _ = write_snapshots(
-        output_folder(spark, output_dir),
+        out,
         lineage=lineage.describe_lineage(lives, handovers, inherited),
         history=lineage.continued_history(timeline, inherited),
     )
     return described
+
+
+def lot_lineage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace renumbered, subdivided and merged lots through the stored and delivered rolls.
+
+    Writes and returns ``lineage``, one row per property. Also writes ``history``, each property's
+    total by semester continued back through its ancestors.
+    """
+    return _trace_lots(spark, input_dir, output_folder(spark, output_dir), "roll_snapshots")
+
+
+def pooled_lot_lineage(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Trace lots as ``lot_lineage`` does, with the rolls of land being redrawn pooled in.
+
+    Where both list a property in one period, ``redrawn_rolls`` beats ``roll_snapshots``.
+    """
+    out = output_folder(spark, output_dir)
+    return _trace_lots(spark, input_dir, out, "roll_snapshots", "redrawn_rolls")

@@ -19,6 +19,7 @@ SCHEMAS = {
     ),
     "roll_lines": "line_id bigint, file_name string, line_text string",
     "roll_snapshots": f"row_id bigint, {ROLL_SCHEMA}",
+    "redrawn_rolls": f"row_id bigint, {ROLL_SCHEMA}",
     "index_files": "file_name string, json_text string",
     "report_requests": (
         "request_id bigint, requested_at timestamp, region_name string, commune_name string, "

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lotledger.plans.comparables import lot_lineage
+from lotledger.plans.comparables import lot_lineage, pooled_lot_lineage
 from lotledger.plans.terms_sql import CURRENT_ROLL, KEY, STANDING_ROWS
 from lotledger.sources.snapshots import read_snapshot
 from tests.builders import key, line_rows, roll_line
@@ -75,3 +75,32 @@ def test_every_property_has_one_row(spark, awkward):
         f"SELECT {KEY} FROM {STANDING_ROWS} UNION SELECT {KEY} FROM {CURRENT_ROLL}"
     )
     assert_same_rows(rows_of(lot_lineage(spark, awkward.folder).select(*keys[0])), keys)
+
+
+def test_redrawn_rows_beat_stored_ones_and_lines_beat_both(spark, land, out, kept):
+    def row(row_id, lot, year, semester, total):
+        listed = {"refuse_flag": "", "address": "PRAT 10", "assessed_total": total}
+        return key(lot) | {"row_id": row_id, "tax_year": year, "semester": semester} | listed
+
+    folder = land(
+        roll_snapshots=[row(90, 1, 2024, 1, 80), row(91, 1, 2024, 2, 1)],
+        redrawn_rolls=[row(5, 1, 2024, 2, 2), row(6, 1, 2024, 2, 90), row(99, 2, 2025, 1, 3)],
+        roll_lines=line_rows(roll_line(2, address="PRAT 10", total=100)),
+    )
+    lineage = pooled_lot_lineage(spark, folder, out)
+    assert tuples(lineage, "lot", "change_type") == [(1, "original"), (2, "renumbered")]
+    assert kept("history", "lot", "assessed_total", "is_inherited") == [
+        (1, 80, False),
+        (1, 90, False),
+        (2, 80, True),
+        (2, 90, True),
+        (2, 100, False),
+    ]
+
+
+def test_the_heirs_of_redrawn_land_share_all_of_it(spark, sample):
+    heirs = pooled_lot_lineage(spark, sample.folder).where("change_type != 'original'")
+    estates = heirs.groupBy("commune_code", "parent_block", "parent_lot", "change_type")
+    shares = tuples(estates.sum("inherited_share"))
+    assert {kind for *_, kind, _ in shares} >= {"renumbered", "subdivided", "merged"}
+    assert [share for *_, share in shares] == pytest.approx([1.0] * len(shares))
