@@ -280,4 +280,5 @@ def awkward_rows() -> dict[str, list[dict]]:
         ],
         "movements": make.redelivered([row for rows in captures.values() for row in rows]),
         "certificate_pages": make.redelivered([p for n in range(300) for p in make.document(n)]),
+        "redrawn_rolls": [make.snapshot(n) for n in range(150)],
     }

@@ -104,3 +104,9 @@ def test_the_heirs_of_redrawn_land_share_all_of_it(spark, sample):
     shares = tuples(estates.sum("inherited_share"))
     assert {kind for *_, kind, _ in shares} >= {"renumbered", "subdivided", "merged"}
     assert [share for *_, share in shares] == pytest.approx([1.0] * len(shares))
+
+
+def test_every_pooled_property_has_one_row(spark, awkward):
+    rolls = (STANDING_ROWS, STANDING_ROWS.replace("roll_snapshots", "redrawn_rolls"), CURRENT_ROLL)
+    keys = awkward.query(" UNION ".join(f"SELECT {KEY} FROM {roll}" for roll in rolls))
+    assert_same_rows(rows_of(pooled_lot_lineage(spark, awkward.folder).select(*keys[0])), keys)
