@@ -14,7 +14,7 @@ from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
 from lotledger.sources.tables import KEY_SCHEMA, ROLL_SCHEMA, SCHEMAS
 from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, read_arrivals
-from lotledger.streaming.tables import BatchTable, GroupsTable, TotalsTable, keep_all
+from lotledger.streaming.tables import BatchTable, GroupsTable, TotalsTable
 
 _ROLL_TOTALS_SCHEMA = (
     "tax_year int, semester int, commune_code bigint, n_lines bigint, n_properties bigint, "
@@ -138,7 +138,7 @@ def valuation_change_stream(
     A late capture takes its place in time, and the changes that it makes wrong are withdrawn.
     """
     out = output_folder(spark, output_dir)
-    captures = BatchTable(spark, f"{out}/captures", _CAPTURE_SCHEMA, keep_all, KEY)
+    captures = BatchTable(spark, f"{out}/captures", _CAPTURE_SCHEMA, lookup_keys=KEY)
     changes = GroupsTable(spark, f"{out}/changes", _CHANGE_SCHEMA, KEY)
 
     def compare(details: DataFrame, batch_id: int) -> None:

@@ -25,7 +25,7 @@ from lotledger.sources.pdf import Decoder, plain_pdf_pages
 from lotledger.sources.snapshots import pin_setting, read_touched, reuse_or_publish, write_buckets
 from lotledger.sources.tables import SCHEMAS, read_table
 from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, read_arrivals
-from lotledger.streaming.tables import BatchTable, GroupsTable, keep_all, newest_by
+from lotledger.streaming.tables import BatchTable, GroupsTable, newest_by
 
 _BURST_SCHEMA = (
     "first_request_id bigint, commune_form string, address_form string, started_at timestamp, "
@@ -175,7 +175,7 @@ def request_page_latency_stream(
         .union(_events(details, "detail", "fetched_at"))
         .union(_events(statements, "treasury", "fetched_at"))
     )
-    events = BatchTable(spark, f"{out}/events", arrivals.schema, keep_all, ["request_id"])
+    events = BatchTable(spark, f"{out}/events", arrivals.schema, lookup_keys=["request_id"])
     states = BatchTable(spark, f"{out}/request_states", _SERVICE_SCHEMA, newest_by(["request_id"]))
 
     def rematch(batch: DataFrame, batch_id: int) -> None:

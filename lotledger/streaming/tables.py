@@ -1,5 +1,7 @@
 """Tables that a stream adds to batch by batch, without rewriting what is already there."""
 
+import math
+import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from itertools import chain
@@ -12,11 +14,14 @@ from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.rows import latest
 from lotledger.session import checkpointed, key_buckets
 from lotledger.sources.buckets import Buckets, bucket_folders
-from lotledger.sources.snapshots import complete_parts, first_setting, publish
+from lotledger.sources.folders import child_names
+from lotledger.sources.snapshots import current_version, first_setting, publish
 
 Merge = Callable[[DataFrame], DataFrame]
 
 COMPACT_EVERY = "spark.lotledger.compactEvery"
+# A folder holds one batch, a run of batches, or all of them: batch-7, run-20-39, merged-39.
+_PART = re.compile(r"(batch|merged|run-([0-9]+))-([0-9]+)")
 
 
 class BatchTable:
@@ -27,6 +32,9 @@ class BatchTable:
     rows are written out, so that reading does not slow down with the age of the stream. ``merge``
     must therefore accept its own result among its input.
 
+    A table without ``merge`` is a log, which never shrinks. Its batches are gathered into runs of
+    doubling length, so a read opens few folders and a row is copied only once per doubling.
+
     A table that batches look things up in is divided into buckets by its ``lookup_keys``.
     """
 
@@ -51,8 +59,7 @@ class BatchTable:
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Keep the batch's rows and return them as read back."""
         folder = self._keep(rows, "batch-", batch_id)
-        if self._merge and (batch_id + 1) % int(self._spark.conf.get(COMPACT_EVERY, "20")) == 0:
-            self._keep(self._merge(self.unmerged(batch_id)), "merged-", batch_id)
+        self._compact(batch_id, int(self._spark.conf.get(COMPACT_EVERY, "20")))
         return self._scan([folder]).drop("batch_id")
 
     def read(self, through: int | None = None, touched: DataFrame | None = None) -> DataFrame:
@@ -79,6 +86,19 @@ class BatchTable:
         """The latest batch that the table includes, if any."""
         return max(self._folders(), default=None)
 
+    def _compact(self, batch_id: int, every: int) -> None:
+        turn, early = divmod(batch_id + 1, every)
+        if early:
+            return
+        if self._merge:
+            self._keep(self._merge(self.unmerged(batch_id)), "merged-", batch_id)
+        else:
+            folders, start = self._folders(batch_id), batch_id + 1 - every * (turn & -turn)
+            run = [folder for last, folder in folders.items() if last >= start]
+            # A run made under another setting may reach further back than this one would.
+            first = max((last for last in folders if last < start), default=-1) + 1
+            self._keep(self._scan(run), f"run-{first}-", batch_id)
+
     def _keep(self, rows: DataFrame, prefix: str, batch_id: int) -> str:
         rows = rows.withColumn("batch_id", F.lit(batch_id))
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
@@ -92,16 +112,17 @@ class BatchTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _folders(self, through: int | None = None) -> dict[int, str]:
-        """By batch, the folders of the last compaction and of the batches after it."""
-        compacted = complete_parts(self._spark, self._path, "merged-", last=through)
-        start = max(compacted, default=-1)
-        batches = complete_parts(self._spark, self._path, "batch-", first=start + 1, last=through)
-        return {start: compacted[start], **batches} if compacted else batches
-
-
-def keep_all(rows: DataFrame) -> DataFrame:
-    """The merge for a log that every batch reads: it drops nothing, but gets the log compacted."""
-    return rows
+        """The longest complete folders that hold each batch once, by their last batch."""
+        parts = []
+        for part in filter(None, map(_PART.fullmatch, child_names(self._spark, self._path))):
+            kind, first, last = part.groups()
+            length = math.inf if kind == "merged" else int(last) - int(first or last) + 1
+            parts.append((int(last), length, f"{self._path}/{part.group()}"))
+        folders, wanted = {}, math.inf if through is None else through
+        for last, length, path in sorted(parts, reverse=True):
+            if last <= wanted and (folder := current_version(self._spark, path)):
+                folders[last], wanted = folder, last - length
+        return folders
 
 
 def newest_by(keys: Sequence[str]) -> Merge:

@@ -1,0 +1,42 @@
+"""A stream's log keeps every row once, however its batches have been gathered."""
+
+import re
+
+import pytest
+
+from lotledger.streaming.tables import COMPACT_EVERY, BatchTable
+from tests.support import settings, tuples
+
+
+def add_batches(spark, log, batch_ids, every):
+    with settings(spark, {COMPACT_EVERY: every}):
+        for batch_id in batch_ids:
+            log.add(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+
+
+def parts_read(rows):
+    return {re.search(r"/([^/]+)/v[0-9]{5}/", file)[1] for file in rows.inputFiles()}
+
+
+@pytest.mark.parametrize("lookup_keys", [(), ["id"]])
+def test_a_long_log_is_read_from_few_folders(spark, out, lookup_keys):
+    log = BatchTable(spark, out, "id bigint", lookup_keys=lookup_keys)
+    add_batches(spark, log, range(7), every=2)
+    assert tuples(log.read()) == [(n,) for n in range(7)]
+    assert parts_read(log.read()) == {"run-0-3", "run-4-5", "batch-6"}
+    assert tuples(log.read(through=2)) == [(0,), (1,), (2,)]
+
+
+def test_replays_and_a_new_interval_double_no_row(spark, out):
+    log = BatchTable(spark, out, "id bigint")
+    add_batches(spark, log, [0, 1, 2, 3, 4, 4], every=5)
+    add_batches(spark, log, [5, 5], every=2)
+    assert tuples(log.read()) == [(n,) for n in range(6)]
+    assert parts_read(log.read()) == {"run-0-5"}
+
+
+def test_an_unfinished_run_is_passed_over(spark, tmp_path):
+    log = BatchTable(spark, str(tmp_path), "id bigint")
+    add_batches(spark, log, [0, 1], every=20)
+    (tmp_path / "run-0-1" / "v00001").mkdir(parents=True)
+    assert tuples(log.read()) == [(0,), (1,)]

@@ -9,7 +9,7 @@ from lotledger.plans.terms_sql import PARSED_LINES, SOUND
 from lotledger.session import BATCH_BYTES, KEY_BUCKETS
 from lotledger.sources.tables import SCHEMAS
 from lotledger.streaming import records, requests
-from lotledger.streaming.tables import COMPACT_EVERY, BatchTable, keep_all
+from lotledger.streaming.tables import COMPACT_EVERY, BatchTable
 from tests import builders
 from tests.awkward import awkward_rows
 from tests.builders import at, key, request
@@ -89,10 +89,10 @@ def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, out):
 
 
 def test_a_batch_of_one_key_reads_only_its_bucket(spark, out):
-    table = BatchTable(spark, out, "id bigint", keep_all, ["id"])
+    table = BatchTable(spark, out, "id bigint", lookup_keys=["id"])
     table.add(spark.range(100), 0)
     with settings(spark, {KEY_BUCKETS: 3}):
-        resumed = BatchTable(spark, out, "id bigint", keep_all, ["id"])
+        resumed = BatchTable(spark, out, "id bigint", lookup_keys=["id"])
     found = resumed.read(touched=spark.range(7, 8))
     assert tuples(found) == [(7,)]
     assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
