@@ -1,46 +1,63 @@
-"""Interpolated Kneser-Ney character models, one per language: counted by Spark, held in arrays.
+"""Interpolated Kneser-Ney character models, one per language, estimated by Spark from all texts.
 
-Every count, continuation count, discount and context total covers all given texts. Only the
-stored model has a fixed size. If a language has too many n-grams, its rarest hand their
-probability to the next lower order, so each distribution still sums to one.
+A character's bits are a sum of terms: those of a uniform guess, plus what each known context before
+it costs by backing off, less what each known n-gram that ends in it saves. No term is left out. The
+most used ones are listed in a broadcast of bounded size, and the others meet the texts in a join.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import (
     Batches,
     Ragged,
     bounds_of,
+    broadcast_model,
     chain_hash,
     find_sorted,
     in_slices,
     number_distinct,
+    ranges,
     window_hashes,
 )
-from lotledger.llm.tables import count_floor, literal_map, magnitude
-from lotledger.session import staged
+from lotledger.llm.tables import count_floor, magnitude, unused_name
+from lotledger.session import broadcast_rows, staged
 
 BEGIN, END = 0x110000, 0x110001
 # An unseen character is any code point or the end, with equal chance.
 N_SYMBOLS = 0x110001
 MAX_LANGUAGES = 1000
+# A text's bits per character under the models from number ``first`` on, and the terms still due.
+READING = (
+    "struct<first:int,bits:array<double>,n_predicted:bigint,"
+    "unlisted:array<struct<key:bigint,times:bigint>>>"
+)
 _TALLY_ROWS = 1_000_000
+# Terms are multiples of this. They then add up exactly in any order, so copies get equal bits.
+_BIT_STEP = 2.0**-24
+_UNIFORM_BITS = round(np.log2(N_SYMBOLS) / _BIT_STEP) * _BIT_STEP
+# Where in a key the numbers of its three bits in a word of the bitmap stand.
+_MARK_SHIFTS = (40, 46, 52)
+_KEYED_COUNTS = (
+    "lang string, n bigint, uses bigint, length int, key bigint, context bigint, suffix bigint"
+)
 
 
 @dataclass(frozen=True)
 class NgramSpec:
     """``fold`` maps a character to the one that is modelled; a run of spaces then counts as one.
 
-    A ``modified`` model has separate discounts for counts of one, two and more.
+    A ``modified`` model has separate discounts for counts of one, two and more. ``max_ngrams``
+    bounds the n-grams and contexts that are broadcast, and changes no probability.
     """
 
     fold: Callable[[str], str]
@@ -49,6 +66,53 @@ class NgramSpec:
     max_ngrams: int = 1_000_000
 
 
+class Terms(NamedTuple):
+    """The distinct ``keys`` of some n-grams' suffixes and contexts, and which n-gram has which."""
+
+    keys: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray) -> "Terms":
+        """Each row of ``grams`` gets a column of places, two for every length."""
+        keys, places, at = [], [], np.arange(len(grams))
+        while grams.shape[1]:
+            suffixes, numbers = np.unique(_keys(grams), return_inverse=True)
+            examples = np.empty(len(suffixes), np.int64)
+            examples[numbers] = np.arange(len(numbers))
+            grams, at = grams.take(examples, axis=0), numbers.take(at)
+            contexts, numbers = np.unique(_context_keys(grams), return_inverse=True)
+            for distinct, place in ((suffixes, at), (contexts, numbers.take(at))):
+                places.append(place + sum(map(len, keys)))
+                keys.append(distinct)
+            grams = grams[:, 1:]
+        return cls(np.concatenate(keys), np.array(places, np.int32))
+
+
+class UnlistedKeys(NamedTuple):
+    """A bitmap that spares most unknown n-grams the join. It never misses an unlisted key."""
+
+    words: np.ndarray
+    listed: np.ndarray
+
+    @classmethod
+    def of(cls, unlisted: DataFrame, listed: pa.ChunkedArray) -> "UnlistedKeys":
+        """Mark every ``key`` of ``unlisted``."""
+        words = np.zeros(max(broadcast_rows(unlisted.sparkSession), 1), np.int64)
+        marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _MARK_SHIFTS)
+        by_word = unlisted.groupBy(F.pmod("key", F.lit(len(words))).alias("at"))
+        marked = by_word.agg(F.bit_or(F.expr(marks)).alias("word")).toArrow()
+        words[marked["at"].to_numpy()] = marked["word"].to_numpy()
+        return cls(words, np.sort(listed.unique().to_numpy()))
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys have to be looked for in the table."""
+        words = self.words[keys % len(self.words)]
+        marked = np.all([words >> (keys >> by & 63) & 1 for by in _MARK_SHIFTS], axis=0)
+        marked[marked] = find_sorted(self.listed, keys[marked]) < 0
+        return marked
+
+
 class Ngrams:
     """The n-grams of a column of texts: the distinct ``grams``, and which one stands where."""
 
@@ -62,13 +126,35 @@ class Ngrams:
         self.real = self.grams[:, -1] != BEGIN
         self.uses = Ragged(numbers, bounds_of(symbols.lengths + spec.order))
         self.n_predicted = symbols.lengths + 1
+        self._terms = None
+
+    def terms(self) -> Terms:
+        """The terms of the ``grams``, found once for all models."""
+        if self._terms is None:
+            self._terms = Terms.of(self.grams)
+        return self._terms
 
     def cross_entropy(self, model: "NgramModel") -> np.ndarray:
-        """The bits per character of every text, its end counted as one."""
-        bits = np.zeros(len(self.grams))
-        bits[self.real] = -model.log2_probability(self.grams[self.real])
+        """The bits per character of every text by the listed terms, its end counted as one."""
+        bits = -model.log2_probability(self.terms()) * self.real
         return self.uses.sums(bits.take(self.uses.values)) / self.n_predicted
 
+    def unlisted(self, table: UnlistedKeys) -> tuple[Ragged, np.ndarray]:
+        """Each text's keys that the table may hold, and how often it uses them."""
+        keys, places = self.terms()
+        missing = table.may_hold(keys)
+        due = (missing[places].any(axis=0) & self.real).take(self.uses.values)
+        owners = np.repeat(np.arange(len(self.uses)), self.uses.counts(due))
+        grams, parts = self.uses.values[due], []
+        for place in places:
+            at = place.take(grams)
+            parts.append(np.unique((owners * len(keys) + at)[missing[at]], return_counts=True))
+        pairs, times = map(np.concatenate, zip(*parts))
+        order = np.argsort(pairs)
+        owners, at = np.divmod(pairs[order], len(keys))
+        lengths = np.bincount(owners, minlength=len(self.uses))
+        return Ragged(keys[at], bounds_of(lengths)), times[order]
+
 
 def _characters(column: pa.Array, fold: Callable[[str], str]) -> Ragged:
     texts = Ragged.of_bytes(column)
@@ -86,54 +172,99 @@ def _characters(column: pa.Array, fold: Callable[[str], str]) -> Ragged:
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
-    return chain_hash(grams.T, len(grams))
+    return chain_hash(grams.T, len(grams)).view(np.int64)
+
 
+def _context_keys(grams: np.ndarray) -> np.ndarray:
+    """A last symbol that no text has keeps contexts apart from n-grams."""
+    return chain_hash([*grams.T[:-1], np.uint32(END + 1)], len(grams)).view(np.int64)
 
-class _SortedTable(NamedTuple):
-    """Numbers under the hashes of n-grams, in two arrays sorted by hash."""
+
+class NgramModel(NamedTuple):
+    """One language's listed terms, in two arrays sorted by key."""
 
     keys: np.ndarray
-    values: np.ndarray
+    bits: np.ndarray
 
-    @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> "_SortedTable":
-        keys = _keys(grams)
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
-
-    def positions(self, grams: np.ndarray) -> np.ndarray:
-        return find_sorted(self.keys, _keys(grams))
-
-
-class NgramModel:
-    """Per order, each n-gram's interpolated probability and the weight that each context leaves."""
-
-    def __init__(self):
-        self.orders: list[tuple[_SortedTable, _SortedTable]] = []
-
-    def add_order(
-        self, grams: np.ndarray, discounted: np.ndarray, contexts: np.ndarray, totals: np.ndarray
-    ) -> None:
-        """Extend the model by the next order's discounted counts and its contexts' totals."""
-        table = _SortedTable.of(contexts, totals)
-        context = table.positions(grams[:, :-1])
-        own = discounted / table.values[context]
-        left_over = 1 - np.bincount(context, own, len(totals))
-        mixed = own + left_over[context] * np.exp2(self.log2_probability(grams))
-        weights = _SortedTable(table.keys, np.log2(left_over))
-        self.orders.append((_SortedTable.of(grams, np.log2(mixed)), weights))
-
-    def log2_probability(self, grams: np.ndarray) -> np.ndarray:
-        """For every row, that of its last symbol after the ones before."""
-        result, pending = np.zeros(len(grams)), np.arange(len(grams))
-        for length, (known, weights) in reversed(list(enumerate(self.orders, 1))):
-            at = known.positions(grams[pending, -length:])
-            result[pending[at >= 0]] += known.values[at[at >= 0]]
-            pending = pending[at < 0]
-            at = weights.positions(grams[pending, -length:-1])
-            result[pending[at >= 0]] += weights.values[at[at >= 0]]
-        result[pending] -= np.log2(N_SYMBOLS)
-        return result
+    def log2_probability(self, terms: Terms) -> np.ndarray:
+        """For every n-gram, that of its last symbol after the ones before, by the listed terms."""
+        at, bits = find_sorted(self.keys, terms.keys), np.zeros(len(terms.keys))
+        bits[at >= 0] = self.bits[at[at >= 0]]
+        return -_UNIFORM_BITS - sum(map(bits.take, terms.places))
+
+
+@dataclass(frozen=True)
+class NgramReader:
+    """What tasks hold. A key is listed for all models that have it, or for none."""
+
+    spec: NgramSpec
+    models: dict[str, NgramModel]
+    unlisted: UnlistedKeys | None = None
+
+    def read(self, texts: pa.Array, lang: str | None = None) -> pa.Array:
+        """Each text's ``READING`` by the model of ``lang``, or by all if there is no such model."""
+        found, own = Ngrams(texts, self.spec), lang in self.models
+        models = [self.models[lang]] if own else self.models.values()
+        bits = np.array([found.cross_entropy(model) for model in models]).T.ravel()
+        if self.unlisted is None:
+            times = np.zeros(0, np.int64)
+            keys = Ragged(times, np.zeros(len(texts) + 1, np.int64))
+        else:
+            keys, times = found.unlisted(self.unlisted)
+        due = pa.StructArray.from_arrays([keys.values, times], ["key", "times"])
+        reading = {
+            "first": np.full(len(texts), list(self.models).index(lang) if own else 0, np.int32),
+            "bits": Ragged(bits, np.arange(len(texts) + 1) * len(models)).as_lists(),
+            "n_predicted": found.n_predicted,
+            "unlisted": keys.holding(due).as_lists(),
+        }
+        return pa.record_batch(reading).to_struct_array()
+
+
+class NgramModels(dict[str, NgramModel]):
+    """The listed terms by language, their broadcast ``reader``, and the table of all others."""
+
+    def __init__(self, spark: SparkSession, reader: NgramReader, unlisted: DataFrame | None = None):
+        super().__init__(reader.models)
+        self.reader, self.unlisted = broadcast_model(spark, reader), unlisted
+
+    def completed(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows, with the unlisted terms added to the bits of the ``READING`` in ``name``."""
+        reading = F.col(name)
+        if self.unlisted is None:
+            return rows.withColumn(name, reading.dropFields("unlisted"))
+        row, rest = unused_name(rows, "row"), unused_name(rows, "rest")
+        partial = staged(rows.withColumn(row, F.monotonically_increasing_id()))
+        due = partial.select(
+            F.col(row).alias("row"),
+            reading["first"].alias("first"),
+            F.size(reading["bits"]).alias("n_models"),
+            F.inline(reading["unlisted"]),
+        )
+        # Neither side is bounded, so neither may be broadcast.
+        found = (
+            due.join(self.unlisted.hint("merge"), "key")
+            .withColumn("place", F.col("model") - F.col("first"))
+            .filter("place >= 0 AND place < n_models")
+            .groupBy("row", "place")
+            .agg(F.sum(F.col("times") * F.col("bits")).alias("bits"))
+            .groupBy("row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("place", "bits"))))
+            .toDF(row, rest)
+        )
+
+        def whole(bits: Column, place: Column) -> Column:
+            more = F.coalesce(F.try_element_at(rest, place), F.lit(0.0))
+            return bits + more / reading["n_predicted"]
+
+        done = reading.withField("bits", F.transform(reading["bits"], whole))
+        joined = partial.withColumn(name, reading.dropFields("unlisted")).join(found, row, "left")
+        return joined.withColumn(name, done).drop(row, rest)
+
+    def best_language(self, reading: Column) -> Column:
+        """The language with the fewest bits; of equally good ones, the first by name."""
+        best = F.array_position(reading["bits"], F.array_min(reading["bits"])).cast("int")
+        return F.get(F.lit(list(self)).cast("array<string>"), reading["first"] + best - 1)
 
 
 def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray]]:
@@ -176,19 +307,36 @@ def _tally(batches: Batches, spec: NgramSpec) -> Batches:
 
 
 def _adjusted_counts(tallied: DataFrame, order: int) -> DataFrame:
-    """The highest order's counts; below it, the number of distinct symbols before an n-gram."""
+    """The highest order's counts; below it, the number of distinct symbols before an n-gram.
+
+    Beside that ``n``, ``uses`` is how often an n-gram of any order occurs.
+    """
 
-    def suffix(start: int, count: Column | int) -> Column:
-        return F.struct(F.slice("gram", start, order).alias("gram"), F.lit(count).alias("n"))
+    def suffix(start: int, count: Column | int, uses: Column | int) -> Column:
+        gram = F.slice("gram", start, order).alias("gram")
+        return F.struct(gram, F.lit(count).alias("n"), F.lit(uses).alias("uses"))
 
     def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        return rows.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
+    highest = tallied.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n").alias("uses"))
+    itself = suffix(1, F.col("n"), F.col("uses"))
+    shorter = (suffix(start, 0, F.col("uses")) for start in range(2, order + 1))
+    seen = summed(highest.select("lang", F.inline(F.array(itself, *shorter))))
+    continued = seen.select("lang", F.inline(F.array(itself, suffix(2, 1, 0))))
+    return summed(continued.filter("size(gram) > 0"))
 
-    itself = suffix(1, F.col("n"))
-    shorter = (suffix(start, 0) for start in range(2, order))
-    seen = summed(summed(tallied).select("lang", F.inline(F.array(itself, *shorter))))
-    continued = seen.select("lang", F.inline(F.array(itself, suffix(2, 1))))
-    return summed(continued.filter("n > 0 AND size(gram) > 0"))
+
+def _keyed(batches: Batches) -> Batches:
+    """Replace each n-gram by its length and the keys of itself, its context and its suffix."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["gram"])
+        for length in lengths.unique().to_pylist():
+            some = batch.append_column("length", lengths).filter(pc.equal(lengths, length))
+            grams = some["gram"].flatten().to_numpy().astype(np.uint32).reshape(-1, length)
+            keys = _keys(grams), _context_keys(grams), _keys(grams[:, 1:])
+            kept = {name: some[name] for name in ("lang", "n", "uses", "length")}
+            yield pa.record_batch(kept | dict(zip(("key", "context", "suffix"), keys)))
 
 
 def discounts(n_with_count: Mapping[int, int], modified: bool) -> np.ndarray:
@@ -208,37 +356,63 @@ def discounts(n_with_count: Mapping[int, int], modified: bool) -> np.ndarray:
     return np.array([d if 0 < (d := estimates.get(n, 0)) < n else n / 2 for n in (1, 2, 3)])
 
 
-def _estimate(rows: pa.Table, taken: list[np.ndarray]) -> pa.Table:
-    """One language's arrays, a row per order, from its stored n-grams and their contexts."""
-
-    def counted(length: int, is_context: bool) -> tuple[np.ndarray, np.ndarray]:
-        of_length = pc.equal(pc.list_value_length(rows["gram"]), length)
-        some = rows.filter(pc.and_(of_length, pc.equal(rows["is_context"], is_context)))
-        symbols = pc.list_flatten(some["gram"]).to_numpy().astype(np.uint32)
-        return symbols.reshape(len(some), length), some["n"].to_numpy()
+def _estimate(counts: DataFrame, taken: DataFrame, order: int) -> DataFrame:
+    """Per ``key``, its ``uses`` in all languages and its ``terms``: the ``bits`` in each ``model``.
 
-    model, orders = NgramModel(), []
-    for length, discount in enumerate(taken, 1):
-        grams, n = counted(length, False)
-        model.add_order(grams, n - discount[np.minimum(n, 3) - 1], *counted(length - 1, True))
-        arrays = [array.tobytes() for table in model.orders[-1] for array in table]
-        orders.append({"lang": rows["lang"][0].as_py(), "length": length, "arrays": arrays})
-    return pa.Table.from_pylist(orders)
+    ``taken`` has each language's model number and its discounts for each length.
+    """
+    n, kind = F.col("n"), F.least("n", F.lit(3)).cast("int") - 1
+    freed = sum(F.col("kinds")[at] * F.col("taken")[at] for at in range(3))
+    contexts = staged(
+        counts.groupBy("lang", "length", "context")
+        .agg(
+            F.sum("n").alias("total"),
+            F.sum("uses").alias("uses"),
+            F.array(*(F.count_if(kind == at) for at in range(3))).alias("kinds"),
+        )
+        .join(F.broadcast(taken), ["lang", "length"])
+        .withColumn("left_over", freed / F.col("total"))
+        .drop("lang", "length", "kinds", "taken")
+    )
+    shares = staged(
+        counts.join(F.broadcast(taken), ["lang", "length"])
+        .join(contexts.drop("uses").hint("merge"), ["model", "context"])
+        .withColumn("own", (n - F.get("taken", kind)) / F.col("total"))
+        .select("model", "length", "key", "suffix", "uses", "own", "left_over")
+    )
 
+    def term(rows: DataFrame, key: str, factor: Column) -> DataFrame:
+        bits = F.rint(-F.log2(factor) / _BIT_STEP) * _BIT_STEP
+        return rows.select(F.col(key).alias("key"), "uses", "model", bits.alias("bits"))
+
+    terms, lower = [term(contexts, "context", F.col("left_over"))], None
+    backed_off = F.col("left_over") * F.col("lower")
+    mixed = F.col("own") + backed_off
+    for length in range(1, order + 1):
+        grams = shares.filter(F.col("length") == length)
+        if lower is None:
+            grams = grams.withColumn("lower", F.lit(1 / N_SYMBOLS))
+        else:
+            grams = grams.join(lower.hint("merge"), ["model", "suffix"])
+        terms.append(term(grams, "key", mixed / backed_off))
+        lower = grams.select("model", F.col("key").alias("suffix"), mixed.alias("lower"))
+    return (
+        reduce(DataFrame.union, terms)
+        .groupBy("key")
+        .agg(F.sum("uses").alias("uses"), F.collect_list(F.struct("model", "bits")).alias("terms"))
+    )
 
-def _loaded(orders: DataFrame) -> dict[str, NgramModel]:
-    def table(keys: bytes, values: bytes) -> _SortedTable:
-        return _SortedTable(np.frombuffer(keys, np.uint64), np.frombuffer(values, np.float64))
 
-    models = defaultdict(NgramModel)
-    for lang, _, arrays in sorted(orders.collect()):
-        models[lang].orders.append((table(*arrays[:2]), table(*arrays[2:])))
-    return dict(models)
+def _loaded(listed: pa.Table, languages: list[str]) -> dict[str, NgramModel]:
+    listed = listed.sort_by([("model", "ascending"), ("key", "ascending")])
+    bounds = np.searchsorted(listed["model"].to_numpy(), np.arange(len(languages) + 1))
+    keys, bits = (Ragged(listed[name].to_numpy(), bounds) for name in ("key", "bits"))
+    return dict(zip(languages, map(NgramModel, keys, bits)))
 
 
 def fit_ngram_models(
     texts: DataFrame, spec: NgramSpec, admit: Callable[[pa.Array], np.ndarray] | None = None
-) -> dict[str, NgramModel]:
+) -> NgramModels:
     """A model per non-null ``lang``, from all its ``text`` values or those that ``admit`` marks."""
 
     def tally(batches: Batches) -> Batches:
@@ -247,42 +421,39 @@ def fit_ngram_models(
 
     labelled = texts.select("lang", "text").filter(F.col("lang").isNotNull())
     tallied = labelled.mapInArrow(tally, "lang string, gram array<int>, n bigint")
-    counts = staged(_adjusted_counts(tallied, spec.order))
+    counts = staged(_adjusted_counts(tallied, spec.order).mapInArrow(_keyed, _KEYED_COUNTS))
 
-    n_with_count, n_with_magnitude = defaultdict(Counter), defaultdict(Counter)
-    histogram = counts.groupBy("lang", F.size("gram"), F.least("n", F.lit(5)), magnitude("n"))
+    spark, n_with_count = texts.sparkSession, defaultdict(Counter)
+    histogram = counts.groupBy("lang", "length", F.least("n", F.lit(5)))
     most_rows = 100 * spec.order * MAX_LANGUAGES
-    for lang, length, count, size, n_grams in histogram.count().coalesce(1).take(most_rows):
+    for lang, length, count, n_grams in histogram.count().coalesce(1).take(most_rows):
         n_with_count[lang, length][count] += n_grams
-        n_with_magnitude[lang][size] += n_grams
-    if len(n_with_magnitude) > MAX_LANGUAGES:
+    languages = sorted({lang for lang, _ in n_with_count})
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not n_with_magnitude:
-        return {}
-
-    share = spec.max_ngrams // len(n_with_magnitude)
-    floors = {lang: count_floor(sizes, share) for lang, sizes in n_with_magnitude.items()}
-    stored = F.col("n") >= literal_map(floors)[F.col("lang")]
-    contexts = (
-        counts.groupBy("lang", F.slice("gram", 1, F.size("gram") - 1).alias("gram"))
-        .agg(F.sum("n").alias("n"), F.bool_or(stored).alias("is_context"))
-        .filter("is_context")
-    )
+    if not languages:
+        return NgramModels(spark, NgramReader(spec, {}))
+
     taken = {
-        lang: [discounts(n_with_count[lang, n + 1], spec.modified) for n in range(spec.order)]
-        for lang in floors
+        "lang": [lang for lang, _ in n_with_count],
+        "length": pa.array([length for _, length in n_with_count], pa.int32()),
+        "model": pa.array([languages.index(lang) for lang, _ in n_with_count], pa.int32()),
+        "taken": [discounts(counted, spec.modified) for counted in n_with_count.values()],
     }
-    # What is stored of a language is bounded, so one task can turn it into arrays.
-    return _loaded(
-        contexts.unionByName(counts.filter(stored).withColumn("is_context", F.lit(False)))
-        .withColumn("task", (F.array_position(F.lit(list(floors)), F.col("lang")) - 1).cast("int"))
-        .repartitionById(len(floors), "task")
-        .groupBy("task")
-        .applyInArrow(
-            lambda rows: _estimate(rows, taken[rows["lang"][0].as_py()]),
-            "lang string, length bigint, arrays array<binary>",
-        )
-    )
+    by_key = staged(_estimate(counts, spark.createDataFrame(pa.table(taken)), spec.order))
+    sizes = by_key.groupBy(magnitude("uses")).agg(F.sum(F.size("terms")))
+    floor = count_floor(dict(sizes.collect()), spec.max_ngrams)
+
+    def terms(chosen: Column) -> DataFrame:
+        return by_key.filter(chosen).select("key", F.inline("terms"))
+
+    listed = terms(F.col("uses") >= floor).toArrow()
+    models = _loaded(listed, languages)
+    if floor == 1:
+        return NgramModels(spark, NgramReader(spec, models))
+    unlisted = terms(F.col("uses") < floor)
+    reader = NgramReader(spec, models, UnlistedKeys.of(unlisted, listed["key"]))
+    return NgramModels(spark, reader, unlisted)
 
 
 def short_text_allowance(n_predicted: Column, steady_length: int = 400) -> Column:

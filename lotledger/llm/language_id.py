@@ -9,14 +9,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.batches import broadcast_model, in_slices
+from lotledger.llm.batches import in_slices
 from lotledger.llm.kneser_ney import (
     MAX_LANGUAGES,
-    NgramModel,
-    Ngrams,
+    READING,
+    NgramModels,
     NgramSpec,
     fit_ngram_models,
     short_text_allowance,
@@ -28,7 +28,6 @@ _CALIBRATION_FOLDS = 8
 # A language with fewer texts needs them all for its model, and gets no limit.
 _MIN_TEXTS_TO_CALIBRATE = 32
 _SHARPNESS_CHOICES = tuple(2.0**power for power in range(-5, 2))
-_READING = "struct<bits:array<double>,n_predicted:bigint>"
 
 
 def fold_letters(character: str) -> str:
@@ -44,7 +43,7 @@ class LanguageModels:
     """The models, and per language the ``usual`` bits per character and the ``leeway`` above."""
 
     spec: NgramSpec
-    models: dict[str, NgramModel]
+    models: NgramModels
     usual: dict[str, float] = field(default_factory=dict)
     leeway: dict[str, float] = field(default_factory=dict)
     sharpness: float = 1.0
@@ -54,27 +53,19 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _reading(spark: SparkSession, fitted: LanguageModels) -> Column:
-    """The cross-entropy of ``text`` under each model, and its length."""
-    shared, spec = broadcast_model(spark, list(fitted.models.values())), fitted.spec
+def _read(documents: DataFrame, fitted: LanguageModels, name: str) -> DataFrame:
+    """Add as ``name`` the text's cross-entropy under each model, its length, and ``has_letter``."""
+    reader = fitted.models.reader
 
-    @F.arrow_udf(_READING)
+    @F.arrow_udf(READING)
     def read(texts: pa.Array) -> pa.Array:
-        parts = []
-        for batch in in_slices([pa.record_batch({"text": texts})]):
-            found = Ngrams(batch["text"], spec)
-            bits = np.array([found.cross_entropy(model) for model in shared.value])
-            rows = pa.array(list(bits.reshape(-1, len(batch)).T), pa.list_(pa.float64()))
-            parts.append(pa.record_batch({"bits": rows, "n_predicted": found.n_predicted}))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+        slices = in_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([reader.value.read(batch["text"]) for batch in slices])
 
     # Spark would otherwise run the models once more for every filter on their result.
-    return read.asNondeterministic()(F.col("text").cast("string"))
-
-
-def _best_language(reading: Column, fitted: LanguageModels) -> Column:
-    best = F.array_position(reading["bits"], F.array_min(reading["bits"])).cast("int")
-    return F.get(F.lit(list(fitted.models)).cast("array<string>"), best - 1)
+    rows = documents.withColumn(name, read.asNondeterministic()(F.col("text").cast("string")))
+    rows = rows.withColumn(name, F.col(name).withField("has_letter", _has_letter()))
+    return fitted.models.completed(rows, name)
 
 
 def _confidence(reading: Column, sharpness: float) -> Column:
@@ -87,7 +78,7 @@ def _confidence(reading: Column, sharpness: float) -> Column:
 
 def _calibrate(fitted: LanguageModels, texts: DataFrame, coverage: float, margin: float) -> None:
     reading = F.col("reading")
-    right = _best_language(reading, fitted) == F.col("lang")
+    right = fitted.models.best_language(reading) == F.col("lang")
     # Rounding bounds the number of distinct values that an exact percentile has to hold.
     bits = F.when(right, F.round(F.array_min(reading["bits"]), 3))
     squared_errors = (
@@ -95,7 +86,8 @@ def _calibrate(fitted: LanguageModels, texts: DataFrame, coverage: float, margin
         for sharpness in _SHARPNESS_CHOICES
     )
     languages = (
-        texts.select("lang", _reading(texts.sparkSession, fitted).alias("reading"))
+        _read(texts, fitted, "reading")
+        .select("lang", "reading")
         .distinct()
         .groupBy("lang")
         .agg(F.percentile(bits, [0.5, coverage]), F.array(*squared_errors))
@@ -134,8 +126,8 @@ def fit_language_models(
 
 
 def _verdict(reading: Column, fitted: LanguageModels) -> dict[str, Column]:
-    readable = _has_letter() & (F.size(reading["bits"]) > 0)
-    lang, bits = _best_language(reading, fitted), F.array_min(reading["bits"])
+    readable = reading["has_letter"] & (F.size(reading["bits"]) > 0)
+    lang, bits = fitted.models.best_language(reading), F.array_min(reading["bits"])
     leeway = literal_map(fitted.leeway)[lang] * short_text_allowance(reading["n_predicted"])
     surprising = F.coalesce(bits > literal_map(fitted.usual)[lang] + leeway, F.lit(False))
     return {
@@ -154,10 +146,11 @@ def identify_languages(documents: DataFrame, fitted: LanguageModels) -> DataFram
     surprising keeps its prediction but is ``rejected``. A null text, one without a letter, and any
     text when nothing was learned, is ``und`` with score 0 and rejected.
 
-    Every row stays, and nothing is shuffled. Columns with those four names are replaced.
+    Every row stays, and nothing is shuffled unless the models exceed their broadcast. Columns with
+    those four names are replaced.
     """
     reading = unused_name(documents, "reading")
-    read = documents.withColumn(reading, _reading(documents.sparkSession, fitted))
+    read = _read(documents, fitted, reading)
     return read.withColumns(_verdict(F.col(reading), fitted)).drop(reading)
 
 
@@ -165,5 +158,5 @@ def keep_identified(documents: DataFrame, fitted: LanguageModels) -> DataFrame:
     """The rows that are not rejected, with the prediction as ``lang`` and all else unchanged."""
     reading = unused_name(documents, "reading")
     verdict = _verdict(F.col(reading), fitted)
-    read = documents.withColumn(reading, _reading(documents.sparkSession, fitted))
+    read = _read(documents, fitted, reading)
     return read.filter(~verdict["rejected"]).withColumn("lang", verdict["lang_pred"]).drop(reading)

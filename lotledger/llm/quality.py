@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lotledger.llm.batches import (
     Batches,
     Ragged,
-    broadcast_model,
     in_slices,
     is_space,
     number_distinct,
@@ -23,8 +22,8 @@ from lotledger.llm.batches import (
     window_hashes,
 )
 from lotledger.llm.kneser_ney import (
-    NgramModel,
-    Ngrams,
+    READING,
+    NgramReader,
     NgramSpec,
     by_language,
     fit_ngram_models,
@@ -43,7 +42,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _MEASURES = (
     f"doc_id bigint, row_key bigint, {', '.join(f'{name} bigint' for name in COUNTS)}, "
-    "base_failed boolean, is_prose boolean, model_lang string, bits double, n_predicted bigint"
+    f"base_failed boolean, is_prose boolean, reading {READING}"
 )
 
 
@@ -104,21 +103,10 @@ def count_text(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _cross_entropies(batch: pa.RecordBatch, models: dict[str, NgramModel], spec: NgramSpec) -> dict:
-    used, bits = np.full(len(batch), None, object), np.full(len(batch), np.inf)
-    n_predicted = np.zeros(len(batch), np.int64)
-    for lang, rows in by_language(batch):
-        found = Ngrams(batch["text"].take(rows), spec)
-        n_predicted[rows] = found.n_predicted
-        for candidate in [lang] if lang in models else models:
-            measured = found.cross_entropy(models[candidate])
-            better = measured < bits[rows]
-            used[rows[better]], bits[rows[better]] = candidate, measured[better]
-    return {
-        "model_lang": pa.array(used, pa.string()),
-        "bits": pa.array(bits, mask=np.isinf(bits)),
-        "n_predicted": n_predicted,
-    }
+def _readings(batch: pa.RecordBatch, reader: NgramReader) -> pa.Array:
+    groups = dict(by_language(batch))
+    parts = [reader.read(batch["text"].take(rows), lang) for lang, rows in groups.items()]
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(list(groups.values()))))
 
 
 def _band_edges(measured: DataFrame, band: Band) -> tuple[Column, Column]:
@@ -159,15 +147,22 @@ def judge_quality(
     """
     texts = id_and_text(documents, F.col("lang").cast("string"), quality_key())
     models = fit_ngram_models(texts, spec, admit=lambda column: count_text(column)["is_prose"])
-    shared = broadcast_model(documents.sparkSession, models)
+    reader = models.reader
 
     def measure(batches: Batches) -> Batches:
         for batch in in_slices(batches):
             keys = {name: batch[name] for name in ("doc_id", "row_key")}
-            entropies = _cross_entropies(batch, shared.value, spec)
-            yield pa.record_batch(keys | count_text(batch["text"]) | entropies)
-
-    measured = staged(texts.mapInArrow(measure, _MEASURES))
+            readings = {"reading": _readings(batch, reader.value)}
+            yield pa.record_batch(keys | count_text(batch["text"]) | readings)
+
+    reading = F.col("reading")
+    best = {
+        "model_lang": models.best_language(reading),
+        "bits": F.array_min(reading["bits"]),
+        "n_predicted": reading["n_predicted"],
+    }
+    read = models.completed(texts.mapInArrow(measure, _MEASURES), "reading")
+    measured = staged(read.withColumns(best).drop("reading"))
     lowest, highest = _band_edges(measured, band)
     reason = (
         F.when(F.col("n_words") < MIN_WORDS, "too_short")

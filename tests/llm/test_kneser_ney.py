@@ -11,8 +11,11 @@ from lotledger.llm.kneser_ney import (
     BEGIN,
     END,
     N_SYMBOLS,
+    READING,
+    NgramModel,
     Ngrams,
     NgramSpec,
+    Terms,
     discounts,
     fit_ngram_models,
 )
@@ -62,11 +65,28 @@ def test_cross_entropies_match_the_recursion(spark, order, modified):
         assert Ngrams(pa.array(texts), spec).cross_entropy(model) == pytest.approx(expected)
 
 
-def test_a_pruned_model_is_within_its_bound_and_still_sums_to_one(spark):
-    model = fit_ngram_models(table(spark, ROWS), NgramSpec(str, 3, True, max_ngrams=240))["ka"]
-    assert 0 < sum(len(known.keys) for known, _ in model.orders) <= 80
+@pytest.mark.parametrize("max_ngrams", [0, 240])
+def test_ngrams_beyond_the_broadcast_are_scored_exactly(spark, max_ngrams):
+    models = fit_ngram_models(table(spark, ROWS), NgramSpec(str, 5, True, max_ngrams))
+    texts = [prose(70, 20, "vo"), "", "unseen ☃", ROWS[0][1], ROWS[0][1]]
+    readings = models.reader.value.read(pa.array(texts)).to_pylist()
+    rows = spark.createDataFrame(list(enumerate(readings)), f"row int, reading {READING}")
+    found = [row.reading.bits for row in sorted(models.completed(rows, "reading").collect())]
+    assert found[-1] == found[-2]
+    for lang, bits in zip(models, zip(*found), strict=True):
+        training = [text for _, text, own in ROWS if own == lang]
+        assert bits == pytest.approx([textbook_bits(training, text, 5, True) for text in texts])
+
+
+def test_a_split_model_is_within_its_bound_and_still_sums_to_one(spark):
+    spec = NgramSpec(str, 3, True, max_ngrams=240)
+    models = fit_ngram_models(table(spark, ROWS), spec)
+    assert 0 < sum(len(model.keys) for model in models.values()) <= 240
+    unlisted = models.unlisted.filter(f"model = {list(models).index('ka')}").select("key", "bits")
+    terms = sorted([*zip(*models["ka"]), *map(tuple, unlisted.collect())])
+    model = NgramModel(*map(np.array, zip(*terms)))
     seen = sorted({END, *(ord(character) for row in ROWS for character in row[1])})
     for context in ("ka", "a ", "zz"):
         grams = np.array([[*map(ord, context), symbol] for symbol in [*seen, 1]], np.uint32)
-        *known, unseen = np.exp2(model.log2_probability(grams))
+        *known, unseen = np.exp2(model.log2_probability(Terms.of(grams)))
         assert sum(known) + unseen * (N_SYMBOLS - len(seen)) == pytest.approx(1)

@@ -2,12 +2,18 @@
 
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from lotledger.llm.jobs import language_predictions
-from lotledger.llm.language_id import fit_language_models, identify_languages, keep_identified
+from lotledger.llm.language_id import (
+    LETTER_NGRAMS,
+    fit_language_models,
+    identify_languages,
+    keep_identified,
+)
 from tests.llm.corpus import ODD_ROWS, bag, multilingual, prose, table
 from tests.support import rows_of
 
@@ -51,6 +57,16 @@ def test_kept_rows_get_their_prediction_and_keep_other_columns(spark, fitted):
     assert bag(kept, "doc_id", "lang", "score", "reading") == {(0, "el", "extra", "extra"): 1}
 
 
+def test_predictions_do_not_depend_on_the_size_of_the_broadcast(spark, fitted):
+    documents = table(spark, [*multilingual(300), *ODD_ROWS])
+    small = fit_language_models(documents, replace(LETTER_NGRAMS, max_ngrams=30))
+    whole, split = (identify_languages(documents, each) for each in (fitted, small))
+    verdict = ("doc_id", "text", "row_key", "reading", "lang_pred", "rejected")
+    assert split.columns == whole.columns and bag(split, *verdict) == bag(whole, *verdict)
+    expected, found = (sorted(r.cross_entropy or 0 for r in f.collect()) for f in (whole, split))
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     documents = table(spark, [(0, "same", "b"), (1, "same", "a")])
     found = identify_languages(documents, fit_language_models(documents))

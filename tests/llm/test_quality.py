@@ -1,15 +1,17 @@
 """The counts are exact, and the perplexity bands separate junk from prose."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotledger.llm.jobs import quality_verdicts
-from lotledger.llm.quality import COUNTS, count_text, judge_quality
+from lotledger.llm.quality import COUNTS, TEXT_NGRAMS, count_text, judge_quality
 from tests.llm.corpus import ODD_ROWS, bag, multilingual, prose, table, words
 from tests.support import rows_of
 
@@ -71,6 +73,20 @@ def test_both_bands_reject_and_odd_rows_get_a_verdict(spark):
     assert verdicts.filter("doc_id = 1003").first().model_lang == "vo"
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_broadcast(spark):
+    # The debris in this text is made up for the test.
+    junk = (1000, prose(-1, 80).replace(" ", "$$$ "), "ka")
+    rows = [*multilingual(90), junk, (1001, prose(-2, 80, "vo"), None), *ODD_ROWS]
+    whole, split = (
+        judge_quality(table(spark, rows), spec)
+        for spec in (TEXT_NGRAMS, replace(TEXT_NGRAMS, max_ngrams=30))
+    )
+    verdict = ("doc_id", "kept", "reason", "model_lang")
+    assert bag(split, *verdict) == bag(whole, *verdict)
+    expected, found = (sorted(row.perplexity for row in each.collect()) for each in (whole, split))
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
 def test_without_a_model_the_counts_decide(spark):
     assert judge_quality(table(spark, [])).count() == 0
     verdicts = judge_quality(table(spark, [(0, prose(0, 10)), (1, prose(1, 9))]))
