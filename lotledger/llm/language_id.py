@@ -1,7 +1,7 @@
 """Language identification: the character model with the lowest cross-entropy names the language.
 
 One labelled text in eight is kept from the models. These texts show how sure a given lead makes a
-prediction, and how high the cross-entropy of a text in a known language gets.
+prediction, how high a model's cross-entropy gets for its own language, and how low for another.
 """
 
 import unicodedata
@@ -22,6 +22,7 @@ from lotledger.llm.kneser_ney import (
     short_text_allowance,
 )
 from lotledger.llm.tables import literal_map, unused_name
+from lotledger.session import staged
 
 UNDETERMINED = "und"
 _CALIBRATION_FOLDS = 8
@@ -79,28 +80,29 @@ def _confidence(reading: Column, sharpness: float) -> Column:
 def _calibrate(fitted: LanguageModels, texts: DataFrame, coverage: float, margin: float) -> None:
     reading = F.col("reading")
     right = fitted.models.best_language(reading) == F.col("lang")
-    # Rounding bounds the number of distinct values that an exact percentile has to hold.
-    bits = F.when(right, F.round(F.array_min(reading["bits"]), 3))
     squared_errors = (
         F.sum((_confidence(reading, sharpness) - right.cast("int")) ** 2)
         for sharpness in _SHARPNESS_CHOICES
     )
-    languages = (
-        _read(texts, fitted, "reading")
-        .select("lang", "reading")
-        .distinct()
-        .groupBy("lang")
-        .agg(F.percentile(bits, [0.5, coverage]), F.array(*squared_errors))
-        .toDF("lang", "bits", "errors")
-        .collect()
+    readings = staged(_read(texts, fitted, "reading").select("lang", "reading").distinct())
+    if (errors := readings.agg(*squared_errors).first())[0] is not None:
+        fitted.sharpness = _SHARPNESS_CHOICES[np.argmin(errors)]
+
+    model_lang = F.get(F.lit(list(fitted.models)).cast("array<string>"), "pos").alias("model_lang")
+    own, bits = F.col("lang") == F.col("model_lang"), F.col("bits")
+    levels = (
+        readings.filter(right)
+        .select("lang", F.posexplode(reading["bits"]))
+        .groupBy("lang", model_lang)
+        # Rounding bounds the number of distinct values that an exact percentile has to hold.
+        .agg(F.percentile(F.round("col", 3), [0.5, coverage, 1 - coverage]).alias("bits"))
+        .groupBy("model_lang")
+        .agg(F.min(F.when(own, bits)).alias("own"), F.min(F.when(~own, bits[2])))
+        .filter("own IS NOT NULL")
     )
-    for row in languages:
-        if row.bits:
-            usual, high = row.bits
-            fitted.usual[row.lang], fitted.leeway[row.lang] = usual, high - usual + margin * usual
-    if languages:
-        errors = np.sum([row.errors for row in languages], axis=0)
-        fitted.sharpness = _SHARPNESS_CHOICES[errors.argmin()]
+    for lang, (usual, high, _), foreign in levels.collect():
+        gap = np.inf if foreign is None else max(foreign - high, 0)
+        fitted.usual[lang], fitted.leeway[lang] = usual, high - usual + min(gap / 2, margin * usual)
 
 
 def fit_language_models(
@@ -112,7 +114,8 @@ def fit_language_models(
     """Learn from ``text`` and ``lang``; rows without a language or without a letter are ignored.
 
     A language's limit covers the share ``coverage`` of its calibration texts, copies counted once,
-    and lies another ``margin`` of their median above that.
+    and lies halfway from there to where that share of the nearest other language's texts begins.
+    Distant languages say little about unknown ones, so it adds at most ``margin`` of the median.
     """
     texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     texts = texts.filter(F.col("lang").isNotNull() & _has_letter())

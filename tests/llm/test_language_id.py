@@ -1,5 +1,6 @@
 """Languages are recognised in unseen texts, and unknown ones are rejected."""
 
+import random
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -14,7 +15,7 @@ from lotledger.llm.language_id import (
     identify_languages,
     keep_identified,
 )
-from tests.llm.corpus import ODD_ROWS, bag, multilingual, prose, table
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, bag, multilingual, prose, table
 from tests.support import rows_of
 
 
@@ -42,6 +43,19 @@ def test_unknown_languages_keep_a_prediction_but_are_rejected(spark, fitted):
     assert (known.lang_pred, known.rejected, known.score) == ("vo", False, pytest.approx(1))
 
 
+def test_a_related_language_without_labels_is_rejected(spark):
+    # The three dialects are made up for the test; each favours its own third of the syllables.
+    def dialect(seed):
+        rng, weights = random.Random(seed), [6 if at // 3 == seed % 3 else 1 for at in range(10)]
+        words = (rng.choices(SYLLABLES["ka"], weights, k=rng.randint(1, 4)) for _ in range(120))
+        return " ".join(map("".join, words))
+
+    rows = [(n, dialect(n), ("north", "south", None)[n % 3]) for n in range(600)]
+    documents = table(spark, rows)
+    kept = keep_identified(documents, fit_language_models(documents))
+    assert bag(kept, "doc_id", "lang") == Counter((n, lang) for n, _, lang in rows if lang)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, fitted):
     found = identify_languages(table(spark, ODD_ROWS), fitted)
     assert found.count() == len(ODD_ROWS)
