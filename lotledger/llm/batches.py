@@ -1,6 +1,7 @@
 """What the Python tasks share: texts as flat arrays, their words and hashes, and broadcasts."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,6 +18,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # A task works on about this much text at a time; its arrays take some forty times as much.
 SLICE_BYTES = 1 << 21
+BEFORE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+BEFORE_CHARACTER = re.compile(rb"[^\x80-\xBF]")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,6 +49,11 @@ class Ragged:
         bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def of_lists(cls, column: pa.Array) -> "Ragged":
+        """The numbers of a column of lists. A null is an empty row."""
+        return cls(column.flatten().to_numpy(), bounds_of(column.value_lengths().fill_null(0)))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -76,6 +84,16 @@ class Ragged:
         """The number of marked values in every row; quicker than ``sums`` when they are few."""
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.bounds))
 
+    def between(self, start: int, end: int) -> "Ragged":
+        """The same rows with only the values from ``start`` to ``end``."""
+        return Ragged(self.values[start:end], np.clip(self.bounds, start, end) - start)
+
+    @classmethod
+    def rejoined(cls, stretches: Iterable["Ragged"]) -> "Ragged":
+        """The whole rows, from successive stretches such as ``between`` gives."""
+        values, bounds = zip(*((stretch.values, stretch.bounds) for stretch in stretches))
+        return cls(np.concatenate(values), sum(bounds))
+
     def as_binary(self) -> pa.Array:
         """Each row as the bytes of its values."""
         offsets = self.bounds * self.values.itemsize
@@ -97,6 +115,19 @@ def in_slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -
                 yield batch.slice(start, end - start)
 
 
+def windows(texts: Ragged, cut: re.Pattern, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and end of stretches that cover the texts' bytes, so a long text is worked in steps.
+
+    A stretch ends at the first match of ``cut`` that lies ``size`` bytes or more into it. A rest
+    of less than half that size stays with the last stretch.
+    """
+    start, total = 0, len(texts.values)
+    while 2 * (total - start) > 3 * size and (found := cut.search(texts.values, start + size)):
+        yield start, found.start()
+        start = found.start()
+    yield start, total
+
+
 def in_groups(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Gather items into lists, closing each once its items' sizes reach ``limit``."""
     group, size = [], 0

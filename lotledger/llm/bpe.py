@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lotledger.llm.batches import (
+    SLICE_BYTES,
     Batches,
     Ragged,
     bounds_of,
     broadcast_model,
     in_slices,
     is_space,
+    windows,
 )
 from lotledger.llm.tables import id_and_text
 
@@ -38,6 +40,8 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 500_000
 _REMEMBERED_PAIRS = 300_000
 _N_BYTES = 256
+# ASCII white space after a byte in which no white space ends. A piece never reaches across that.
+_PIECE_END = re.compile(rb"(?<=[\x21-\x7E\x8B-\x9E\xB0-\xBF])[\x20\x09-\x0D]")
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -77,6 +81,7 @@ class Vocabulary:
             or not splitter.get("use_regex", True)
             or any(model.get(option) for option in options)
             or any(token[flag] for token in spec["added_tokens"] for flag in flags)
+            or any(_PIECE_END.search(token["content"].encode()) for token in spec["added_tokens"])
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
@@ -155,11 +160,14 @@ class PieceEncoder:
 
 
 class TextEncoder:
-    """Encodes columns of texts, working out each distinct word once."""
+    """Encodes columns of texts, working out each distinct word once.
 
-    def __init__(self, vocabulary: Vocabulary):
+    Without ``special_tokens``, their strings are encoded like any other text.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, special_tokens: bool = True):
         self.pieces = PieceEncoder(vocabulary)
-        self.special = vocabulary.special
+        self.special = vocabulary.special if special_tokens else {}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self.splitter = ByteLevel(add_prefix_space=False)
@@ -196,9 +204,13 @@ class TextEncoder:
             self.known[chunk] = packed
         return packed
 
-    def encode(self, column: pa.Array) -> Ragged:
-        """The token ids of every text; none for a null."""
+    def encode(self, column: pa.Array, window_bytes: int = SLICE_BYTES) -> Ragged:
+        """The token ids of every text; none for a null. A long text is worked in windows."""
         texts = Ragged.of_bytes(column)
+        stretches = (texts.between(*span) for span in windows(texts, _PIECE_END, window_bytes))
+        return Ragged.rejoined(map(self._encode_window, stretches))
+
+    def _encode_window(self, texts: Ragged) -> Ragged:
         cuts = self._chunk_bounds(texts)
         chunks = Ragged(texts.values, cuts).as_binary().dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
@@ -208,7 +220,7 @@ class TextEncoder:
         return Ragged(ids.values.view(TOKEN_ID), bounds)
 
 
-def _offset_table(vocabulary: Vocabulary) -> Ragged:
+def offset_table(vocabulary: Vocabulary) -> Ragged:
     """The bytes of all tokens laid end to end, in the order of their ids."""
     spelling = {token_id: token.encode("latin-1") for token, token_id in vocabulary.ids.items()}
     spelling |= {token_id: token for token, token_id in vocabulary.special.items()}
@@ -221,8 +233,10 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row, without a shuffle.
 
     The ids are those of the ``tokenizers`` library when it adds no special tokens; a special token
-    spelled out in a text gets its own id. A null or empty text has no ids. Repeated rows and null
-    ids stay as they are, and other columns are ignored.
+    spelled out in a text gets its own id. A null or empty text has no ids, and bytes that are not
+    UTF-8 count as U+FFFD. A very long text is encoded whole, in windows that end between words.
+    Repeated rows and null ids stay as they are, other columns are ignored, and an empty table gives
+    no rows.
     """
     encoder = broadcast_model(documents.sparkSession, TextEncoder(vocabulary))
 
@@ -240,7 +254,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids give an empty text, unknown ids are skipped, and bytes that are not UTF-8, as at the
     cut end of a packed piece, become U+FFFD.
     """
-    table = broadcast_model(encoded.sparkSession, _offset_table(vocabulary))
+    table = broadcast_model(encoded.sparkSession, offset_table(vocabulary))
 
     def decode(batches: Batches) -> Batches:
         tokens = table.value.as_binary()

@@ -13,9 +13,14 @@ def read_corpus(spark: SparkSession, input_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(input_dir, name))
 
 
+def valid_text(name: str = "text") -> Column:
+    """A column as a string in which bytes that are not UTF-8 have become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def id_and_text(documents: DataFrame, *more: Column) -> DataFrame:
     """Only ``doc_id``, ``text`` and ``more``, so that no other column can clash with a result."""
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
+    return documents.select(F.col("doc_id").cast("bigint"), valid_text(), *more)
 
 
 def unused_name(rows: DataFrame, wish: str) -> str:

@@ -52,6 +52,12 @@ def table(spark, rows, schema=DOCUMENTS, partitions=2):
     return spark.createDataFrame(data).repartition(partitions).withColumns(extra)
 
 
+def with_invalid_utf8(rows):
+    """Every text with a made-up stray byte before it."""
+    damaged = F.concat(F.lit(b"\xff"), F.col("text").cast("binary"))
+    return rows.withColumn("text", damaged.cast("string"))
+
+
 def words(text: str | None, lower: bool = False) -> list[str]:
     folding = str.maketrans(string.ascii_uppercase, string.ascii_lowercase) if lower else {}
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(folding))
