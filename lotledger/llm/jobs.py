@@ -5,8 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.llm.alignment import align_tokens, summarise_alignments
 from lotledger.llm.bpe import TOKEN_ID, Vocabulary, decode_tokens, encode_texts
 from lotledger.llm.chat import format_chats
+from lotledger.llm.conversation_repair import audit_repairs, repair_conversations
 from lotledger.llm.embedding_dedup import near_duplicate_vectors
 from lotledger.llm.jaccard import JaccardJoin, near_duplicate_groups
 from lotledger.llm.language_id import fit_language_models, identify_languages
@@ -14,9 +16,11 @@ from lotledger.llm.lm_scoring import score_documents, train_language_model
 from lotledger.llm.packing import pack_documents, with_checksums
 from lotledger.llm.quality import judge_quality
 from lotledger.llm.secrets import GENERIC_RULES, scan_secrets
+from lotledger.llm.sharding import HilbertLayout, assign_shards
 from lotledger.llm.tables import held_out, id_and_text, read_corpus
+from lotledger.llm.token_spans import ByteLevelTokenizer, PieceTokenizer
 from lotledger.llm.warc import archived_pages, read_archives, write_archives
-from lotledger.session import output_folder
+from lotledger.session import output_folder, staged
 
 # The landed pages do not say when they were fetched.
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
@@ -119,3 +123,53 @@ def warc_round_trip(
     pages = read_corpus(spark, input_dir, "pages")
     archives = write_archives(pages, f"{output_folder(spark, output_dir)}/archives", captured_at)
     return archived_pages(read_archives(archives))
+
+
+def token_alignments(
+    spark: SparkSession,
+    input_dir: str,
+    tokenizer_file: str | None = None,
+    piece_model_file: str | None = None,
+) -> DataFrame:
+    """Align every document's byte-level tokens with its SentencePiece ones; counts and a digest."""
+    tokenizers = ByteLevelTokenizer(tokenizer_file), PieceTokenizer(piece_model_file)
+    return summarise_alignments(align_tokens(read_corpus(spark, input_dir), *tokenizers))
+
+
+def hilbert_shards(
+    spark: SparkSession, input_dir: str, n_shards: int = 16, equal_bytes: bool = False
+) -> DataFrame:
+    """Every document's shard and slot along a curve through language, source and size.
+
+    ``law`` says what the shards have equally much of. They are cut afresh for each number of
+    shards, so ``grown_shard``, which would foretell a row's shard among one more, is null.
+    """
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    described = read_corpus(spark, input_dir).select(
+        "doc_id",
+        (F.length(text).cast("bigint") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        "lang",
+        "source",
+    )
+    layout = HilbertLayout(
+        dimensions=("lang", "source", "size"),
+        n_shards=n_shards,
+        ties=("size", "text_crc32", "doc_id"),
+        weight="size" if equal_bytes else None,
+    )
+    return assign_shards(staged(described), layout).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes" if equal_bytes else "rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def conversation_audits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every conversation's faults, the cheapest edits that repair it, and the result's digest."""
+    return audit_repairs(repair_conversations(read_corpus(spark, input_dir, "conversations")))
