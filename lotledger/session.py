@@ -105,13 +105,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, for a table that only the running job needs."""
+    return f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a table in the shared folder and read it back.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its size when it
     chooses between a broadcast and a shuffle.
     """
-    folder = f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
