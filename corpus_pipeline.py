@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the input folder. All
-but the last return the columns that they were given. Null ids, null texts, repeated rows and empty
-tables are treated as the stage's operator describes.
+but the last return the columns that they were given, whatever their names. Every stage works on
+whole texts of any length, takes rows without an id, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,17 +25,27 @@ def _listed(docs: DataFrame, keys: DataFrame, row_key: Column, how: str) -> Data
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, drop rejected texts, and correct ``lang``."""
+    """Learn the languages from the documents' labels, drop rejected texts, and correct ``lang``.
+
+    Null texts and those without a letter go. Repeated rows stay. If no document has a label, the
+    others are passed on as ``und``.
+    """
     return keep_identified(docs, fit_language_models(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are too short, repetitive, or outside their language's perplexity band."""
+    """Drop texts that are too short, repetitive, or outside their language's perplexity band.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     return _listed(docs, judge_quality(docs).filter("NOT kept"), quality_key(), "anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of similar texts: one with the lowest id, if any has an id."""
+    """Keep one row of each group of similar texts: one with the lowest id, if any has an id.
+
+    Null texts and those without words are similar to nothing and stay. Of repeated rows one stays.
+    """
     linked = staged(near_duplicate_groups(docs).filter("n_links > 0"))
     row = F.struct("doc_id", "row_key")
     first = F.min_by(row, F.struct(F.isnull("doc_id"), row))
@@ -46,7 +56,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark, and bring ``n_chars`` up to date."""
+    """Replace every secret by a mark, and bring ``n_chars`` up to date.
+
+    Every row stays. Null and empty texts are unchanged.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -54,7 +67,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a training sequence; a row per piece, with its ids."""
+    """Place every token in a training sequence; a row per piece, with its ids.
+
+    A null or empty text is the end token alone. Repeated rows are each packed.
+    """
     return with_checksums(pack_documents(docs, Vocabulary()))
 
 

@@ -28,6 +28,7 @@ from lotledger.llm.batches import (
     find_sorted,
     in_slices,
     number_distinct,
+    spelled_out,
 )
 from lotledger.llm.tables import count_floor, magnitude
 from lotledger.llm.token_spans import Tokenizer
@@ -49,8 +50,7 @@ _PARTIAL_SUMMARY = (
 
 def _spells(tokenizer: Tokenizer, ids: Ragged, spaced: pa.Array) -> np.ndarray:
     """Which texts their tokens spell out exactly."""
-    tokens = Ragged.of_bytes(tokenizer.spellings.take(ids.values))
-    joined = Ragged(tokens.values, tokens.bounds[ids.bounds]).as_binary()
+    joined = spelled_out(tokenizer.spellings, ids).as_binary()
     return pc.equal(joined, spaced).fill_null(False).to_numpy(zero_copy_only=False)
 
 

@@ -146,12 +146,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def split_words(column: pa.Array, lower: bool = False) -> tuple[Ragged, pa.Array]:
-    """Each text's words as positions in a list of the distinct words, and that list as bytes.
-
-    ``lower`` changes A to Z only.
-    """
-    texts = Ragged.of_bytes(column)
+def _words(texts: Ragged, lower: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
     inside = ~is_space(texts.values)
     opens = np.ones(len(inside) + 1, bool)
     opens[1:] = ~inside
@@ -161,8 +156,33 @@ def split_words(column: pa.Array, lower: bool = False) -> tuple[Ragged, pa.Array
     if lower:
         letters += ((letters >= ord("A")) & (letters <= ord("Z"))) * np.uint8(32)
     word_bounds = np.append(np.flatnonzero(opens[inside]), len(letters))
-    words = Ragged(letters, word_bounds).as_binary().dictionary_encode()
-    return Ragged(words.indices.to_numpy(), bounds_of(texts.counts(opens))), words.dictionary
+    return Ragged(letters, word_bounds).as_binary().dictionary_encode(), texts.counts(opens)
+
+
+def split_words(
+    column: pa.Array, lower: bool = False, window_bytes: int = 4 * SLICE_BYTES
+) -> tuple[Ragged, pa.Array]:
+    """Each text's words as positions in a list of the distinct words, and that list as bytes.
+
+    ``lower`` changes A to Z only. A long text is split in windows.
+    """
+    texts = Ragged.of_bytes(column)
+    spans = windows(texts, BEFORE_SPACE, window_bytes)
+    parts, counts = zip(*(_words(texts.between(*span), lower) for span in spans))
+    words = pa.chunked_array(parts).unify_dictionaries().chunks
+    positions = np.concatenate([part.indices.to_numpy() for part in words])
+    return Ragged(positions, bounds_of(sum(counts))), words[0].dictionary
+
+
+def spelled_out(spellings: pa.Array, ids: Ragged) -> Ragged:
+    """Each row's bytes, from those that its ids stand for. A long row is worked in windows."""
+
+    def spell(some: Ragged) -> Ragged:
+        tokens = Ragged.of_bytes(spellings.take(np.minimum(some.values, len(spellings) - 1)))
+        return Ragged(tokens.values, tokens.bounds[some.bounds])
+
+    starts = range(0, len(ids.values) + 1, SLICE_BYTES)
+    return Ragged.rejoined(spell(ids.between(start, start + SLICE_BYTES)) for start in starts)
 
 
 def hash_each(words: pa.Array) -> np.ndarray:

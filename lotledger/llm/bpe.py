@@ -29,6 +29,7 @@ from lotledger.llm.batches import (
     broadcast_model,
     in_slices,
     is_space,
+    spelled_out,
     windows,
 )
 from lotledger.llm.tables import id_and_text
@@ -262,10 +263,8 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             packed = Ragged.of_bytes(batch["token_ids"])
             if np.any(packed.bounds % TOKEN_ID.itemsize):
                 raise ValueError("token_ids must hold whole 32-bit integers")
-            ids = np.minimum(packed.values.view(TOKEN_ID), len(tokens) - 1)
-            spelled = Ragged.of_bytes(tokens.take(ids))
-            rows = Ragged(spelled.values, spelled.bounds[packed.bounds // TOKEN_ID.itemsize])
-            texts = [str(row, "utf-8", "replace") for row in rows]
+            ids = Ragged(packed.values.view(TOKEN_ID), packed.bounds // TOKEN_ID.itemsize)
+            texts = [str(row, "utf-8", "replace") for row in spelled_out(tokens, ids)]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     columns = encoded.select(encoded["doc_id"].cast("bigint"), "token_ids")

@@ -1,286 +1,52 @@
 """Interpolated Kneser-Ney character models, one per language, estimated by Spark from all texts.
 
-A character's bits are a sum of terms: those of a uniform guess, plus what each known context before
-it costs by backing off, less what each known n-gram that ends in it saves. No term is left out. The
-most used ones are listed in a broadcast of bounded size, and the others meet the texts in a join.
+The texts may be divided into folds, each of which gets models of its own. The folds' counts travel
+side by side in one row, so a second fold adds little to the shuffles.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.batches import (
-    Batches,
-    Ragged,
-    bounds_of,
-    broadcast_model,
-    chain_hash,
-    find_sorted,
-    in_slices,
-    number_distinct,
-    ranges,
-    window_hashes,
-)
-from lotledger.llm.tables import count_floor, magnitude, unused_name
-from lotledger.session import broadcast_rows, staged
-
-BEGIN, END = 0x110000, 0x110001
-# An unseen character is any code point or the end, with equal chance.
-N_SYMBOLS = 0x110001
-MAX_LANGUAGES = 1000
-# A text's bits per character under the models from number ``first`` on, and the terms still due.
-READING = (
-    "struct<first:int,bits:array<double>,n_predicted:bigint,"
-    "unlisted:array<struct<key:bigint,times:bigint>>>"
+from lotledger.llm.batches import Batches, Ragged, in_slices, number_distinct
+from lotledger.llm.ngram_arrays import BIT_STEP, NgramModels
+from lotledger.llm.ngrams import (
+    N_SYMBOLS,
+    NgramSpec,
+    by_language,
+    context_keys,
+    gram_keys,
+    ngram_windows,
 )
+from lotledger.llm.tables import valid_text
+from lotledger.session import staged
+
 _TALLY_ROWS = 1_000_000
-# Terms are multiples of this. They then add up exactly in any order, so copies get equal bits.
-_BIT_STEP = 2.0**-24
-_UNIFORM_BITS = round(np.log2(N_SYMBOLS) / _BIT_STEP) * _BIT_STEP
-# Where in a key the numbers of its three bits in a word of the bitmap stand.
-_MARK_SHIFTS = (40, 46, 52)
-_KEYED_COUNTS = (
-    "lang string, n bigint, uses bigint, length int, key bigint, context bigint, suffix bigint"
-)
 
 
-@dataclass(frozen=True)
-class NgramSpec:
-    """``fold`` maps a character to the one that is modelled; a run of spaces then counts as one.
+def fold_of_text(n_folds: int) -> Column:
+    """The fold that counts a text. It depends on the text alone, so copies share it."""
+    return (F.coalesce(F.crc32(valid_text()), F.lit(0)) % n_folds).cast("int").alias("fold")
 
-    A ``modified`` model has separate discounts for counts of one, two and more. ``max_ngrams``
-    bounds the n-grams and contexts that are broadcast, and changes no probability.
-    """
 
-    fold: Callable[[str], str]
-    order: int
-    modified: bool
-    max_ngrams: int = 1_000_000
-
-
-class Terms(NamedTuple):
-    """The distinct ``keys`` of some n-grams' suffixes and contexts, and which n-gram has which."""
-
-    keys: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray) -> "Terms":
-        """Each row of ``grams`` gets a column of places, two for every length."""
-        keys, places, at = [], [], np.arange(len(grams))
-        while grams.shape[1]:
-            suffixes, numbers = np.unique(_keys(grams), return_inverse=True)
-            examples = np.empty(len(suffixes), np.int64)
-            examples[numbers] = np.arange(len(numbers))
-            grams, at = grams.take(examples, axis=0), numbers.take(at)
-            contexts, numbers = np.unique(_context_keys(grams), return_inverse=True)
-            for distinct, place in ((suffixes, at), (contexts, numbers.take(at))):
-                places.append(place + sum(map(len, keys)))
-                keys.append(distinct)
-            grams = grams[:, 1:]
-        return cls(np.concatenate(keys), np.array(places, np.int32))
-
-
-class UnlistedKeys(NamedTuple):
-    """A bitmap that spares most unknown n-grams the join. It never misses an unlisted key."""
-
-    words: np.ndarray
-    listed: np.ndarray
-
-    @classmethod
-    def of(cls, unlisted: DataFrame, listed: pa.ChunkedArray) -> "UnlistedKeys":
-        """Mark every ``key`` of ``unlisted``."""
-        words = np.zeros(max(broadcast_rows(unlisted.sparkSession), 1), np.int64)
-        marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _MARK_SHIFTS)
-        by_word = unlisted.groupBy(F.pmod("key", F.lit(len(words))).alias("at"))
-        marked = by_word.agg(F.bit_or(F.expr(marks)).alias("word")).toArrow()
-        words[marked["at"].to_numpy()] = marked["word"].to_numpy()
-        return cls(words, np.sort(listed.unique().to_numpy()))
-
-    def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        """Which keys have to be looked for in the table."""
-        words = self.words[keys % len(self.words)]
-        marked = np.all([words >> (keys >> by & 63) & 1 for by in _MARK_SHIFTS], axis=0)
-        marked[marked] = find_sorted(self.listed, keys[marked]) < 0
-        return marked
-
-
-class Ngrams:
-    """The n-grams of a column of texts: the distinct ``grams``, and which one stands where."""
-
-    def __init__(self, column: pa.Array, spec: NgramSpec):
-        symbols = _characters(column, spec.fold)
-        opening, closing = np.full(spec.order - 1, BEGIN, np.uint32), np.full(1, END, np.uint32)
-        padded = np.concatenate([*(p for row in symbols for p in (opening, row, closing)), opening])
-        numbers, examples = number_distinct(window_hashes(padded, spec.order))
-        self.grams = padded[examples[:, None] + np.arange(spec.order)]
-        # The other windows reach from one text into the opening of the next.
-        self.real = self.grams[:, -1] != BEGIN
-        self.uses = Ragged(numbers, bounds_of(symbols.lengths + spec.order))
-        self.n_predicted = symbols.lengths + 1
-        self._terms = None
-
-    def terms(self) -> Terms:
-        """The terms of the ``grams``, found once for all models."""
-        if self._terms is None:
-            self._terms = Terms.of(self.grams)
-        return self._terms
-
-    def cross_entropy(self, model: "NgramModel") -> np.ndarray:
-        """The bits per character of every text by the listed terms, its end counted as one."""
-        bits = -model.log2_probability(self.terms()) * self.real
-        return self.uses.sums(bits.take(self.uses.values)) / self.n_predicted
-
-    def unlisted(self, table: UnlistedKeys) -> tuple[Ragged, np.ndarray]:
-        """Each text's keys that the table may hold, and how often it uses them."""
-        keys, places = self.terms()
-        missing = table.may_hold(keys)
-        due = (missing[places].any(axis=0) & self.real).take(self.uses.values)
-        owners = np.repeat(np.arange(len(self.uses)), self.uses.counts(due))
-        grams, parts = self.uses.values[due], []
-        for place in places:
-            at = place.take(grams)
-            parts.append(np.unique((owners * len(keys) + at)[missing[at]], return_counts=True))
-        pairs, times = map(np.concatenate, zip(*parts))
-        order = np.argsort(pairs)
-        owners, at = np.divmod(pairs[order], len(keys))
-        lengths = np.bincount(owners, minlength=len(self.uses))
-        return Ragged(keys[at], bounds_of(lengths)), times[order]
-
-
-def _characters(column: pa.Array, fold: Callable[[str], str]) -> Ragged:
-    texts = Ragged.of_bytes(column)
-    points = np.frombuffer(str(texts.values, "utf-8").encode("utf-32-le"), "<i4")
-    folding = np.bincount(points).astype(np.uint32)
-    present = np.flatnonzero(folding)
-    folding[present] = [ord(fold(chr(point))) for point in present]
-    n_points = texts.lengths - texts.counts(texts.values & 0xC0 == 0x80)
-    folded = Ragged(folding.take(points), bounds_of(n_points))
-    space = folded.values == ord(" ")
-    follows_space = np.append(True, space)
-    follows_space[folded.bounds] = True
-    surplus = space & follows_space[:-1]
-    return Ragged(folded.values[~surplus], bounds_of(n_points - folded.counts(surplus)))
-
-
-def _keys(grams: np.ndarray) -> np.ndarray:
-    return chain_hash(grams.T, len(grams)).view(np.int64)
-
-
-def _context_keys(grams: np.ndarray) -> np.ndarray:
-    """A last symbol that no text has keeps contexts apart from n-grams."""
-    return chain_hash([*grams.T[:-1], np.uint32(END + 1)], len(grams)).view(np.int64)
-
-
-class NgramModel(NamedTuple):
-    """One language's listed terms, in two arrays sorted by key."""
-
-    keys: np.ndarray
-    bits: np.ndarray
-
-    def log2_probability(self, terms: Terms) -> np.ndarray:
-        """For every n-gram, that of its last symbol after the ones before, by the listed terms."""
-        at, bits = find_sorted(self.keys, terms.keys), np.zeros(len(terms.keys))
-        bits[at >= 0] = self.bits[at[at >= 0]]
-        return -_UNIFORM_BITS - sum(map(bits.take, terms.places))
-
-
-@dataclass(frozen=True)
-class NgramReader:
-    """What tasks hold. A key is listed for all models that have it, or for none."""
-
-    spec: NgramSpec
-    models: dict[str, NgramModel]
-    unlisted: UnlistedKeys | None = None
-
-    def read(self, texts: pa.Array, lang: str | None = None) -> pa.Array:
-        """Each text's ``READING`` by the model of ``lang``, or by all if there is no such model."""
-        found, own = Ngrams(texts, self.spec), lang in self.models
-        models = [self.models[lang]] if own else self.models.values()
-        bits = np.array([found.cross_entropy(model) for model in models]).T.ravel()
-        if self.unlisted is None:
-            times = np.zeros(0, np.int64)
-            keys = Ragged(times, np.zeros(len(texts) + 1, np.int64))
-        else:
-            keys, times = found.unlisted(self.unlisted)
-        due = pa.StructArray.from_arrays([keys.values, times], ["key", "times"])
-        reading = {
-            "first": np.full(len(texts), list(self.models).index(lang) if own else 0, np.int32),
-            "bits": Ragged(bits, np.arange(len(texts) + 1) * len(models)).as_lists(),
-            "n_predicted": found.n_predicted,
-            "unlisted": keys.holding(due).as_lists(),
-        }
-        return pa.record_batch(reading).to_struct_array()
-
-
-class NgramModels(dict[str, NgramModel]):
-    """The listed terms by language, their broadcast ``reader``, and the table of all others."""
-
-    def __init__(self, spark: SparkSession, reader: NgramReader, unlisted: DataFrame | None = None):
-        super().__init__(reader.models)
-        self.reader, self.unlisted = broadcast_model(spark, reader), unlisted
-
-    def completed(self, rows: DataFrame, name: str) -> DataFrame:
-        """The rows, with the unlisted terms added to the bits of the ``READING`` in ``name``."""
-        reading = F.col(name)
-        if self.unlisted is None:
-            return rows.withColumn(name, reading.dropFields("unlisted"))
-        row, rest = unused_name(rows, "row"), unused_name(rows, "rest")
-        partial = staged(rows.withColumn(row, F.monotonically_increasing_id()))
-        due = partial.select(
-            F.col(row).alias("row"),
-            reading["first"].alias("first"),
-            F.size(reading["bits"]).alias("n_models"),
-            F.inline(reading["unlisted"]),
-        )
-        # Neither side is bounded, so neither may be broadcast.
-        found = (
-            due.join(self.unlisted.hint("merge"), "key")
-            .withColumn("place", F.col("model") - F.col("first"))
-            .filter("place >= 0 AND place < n_models")
-            .groupBy("row", "place")
-            .agg(F.sum(F.col("times") * F.col("bits")).alias("bits"))
-            .groupBy("row")
-            .agg(F.map_from_entries(F.collect_list(F.struct("place", "bits"))))
-            .toDF(row, rest)
-        )
-
-        def whole(bits: Column, place: Column) -> Column:
-            more = F.coalesce(F.try_element_at(rest, place), F.lit(0.0))
-            return bits + more / reading["n_predicted"]
-
-        done = reading.withField("bits", F.transform(reading["bits"], whole))
-        joined = partial.withColumn(name, reading.dropFields("unlisted")).join(found, row, "left")
-        return joined.withColumn(name, done).drop(row, rest)
-
-    def best_language(self, reading: Column) -> Column:
-        """The language with the fewest bits; of equally good ones, the first by name."""
-        best = F.array_position(reading["bits"], F.array_min(reading["bits"])).cast("int")
-        return F.get(F.lit(list(self)).cast("array<string>"), reading["first"] + best - 1)
-
-
-def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray]]:
-    """Each value of ``lang`` in a batch, null included, with the numbers of its rows."""
-    languages = batch["lang"].dictionary_encode(null_encoding="encode")
-    for number, lang in enumerate(languages.dictionary.to_pylist()):
-        yield lang, np.flatnonzero(languages.indices.to_numpy() == number)
+def _each(name: str, n_folds: int) -> list[str]:
+    """The columns that hold one figure for every fold."""
+    return [f"{name}{fold}" for fold in range(n_folds)]
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     grams, counts = map(np.concatenate, zip(*parts))
-    numbers, examples = number_distinct(_keys(grams))
-    return grams[examples], np.bincount(numbers, counts).astype(np.int64)
+    numbers, examples = number_distinct(gram_keys(grams))
+    return grams[examples], np.array([np.bincount(numbers, n) for n in counts.T], np.int64).T
 
 
-def _tally(batches: Batches, spec: NgramSpec) -> Batches:
+def _tally(batches: Batches, spec: NgramSpec, n_folds: int) -> Batches:
     """A task's counts of the highest order, added up for as long as they fit its memory."""
     tallies = defaultdict(list)
 
@@ -291,169 +57,175 @@ def _tally(batches: Batches, spec: NgramSpec) -> Batches:
         for lang in list(tallies):
             grams, counts = _summed(tallies.pop(lang))
             lists = Ragged(grams.view(np.int32).ravel(), np.arange(len(grams) + 1) * spec.order)
-            columns = [pa.repeat(lang, len(grams)), lists.as_lists(), counts]
-            yield pa.record_batch(columns, ["lang", "gram", "n"])
-
-    for batch in batches:
-        for lang, rows in by_language(batch):
-            found = Ngrams(batch["text"].take(rows), spec)
-            counts = np.bincount(found.uses.values)
+            columns = [pa.repeat(lang, len(grams)), lists.as_lists(), *counts.T]
+            yield pa.record_batch(columns, ["lang", "gram", *_each("n", n_folds)])
+
+    groups = ((lang, batch.take(rows)) for batch in batches for lang, rows in by_language(batch))
+    for lang, texts in groups:
+        for found, _ in ngram_windows(texts["text"], spec):
+            cells = found.uses.values * n_folds + np.repeat(texts["fold"], found.uses.lengths)
+            counts = np.bincount(cells, minlength=len(found.grams) * n_folds).reshape(-1, n_folds)
             tallies[lang].append((found.grams[found.real], counts[found.real]))
-        if held() > _TALLY_ROWS:
-            tallies.update({lang: [_summed(parts)] for lang, parts in tallies.items()})
-            if 2 * held() > _TALLY_ROWS:
-                yield from flush()
+            if held() > _TALLY_ROWS:
+                tallies.update({name: [_summed(parts)] for name, parts in tallies.items()})
+                if 2 * held() > _TALLY_ROWS:
+                    yield from flush()
     yield from flush()
 
 
-def _adjusted_counts(tallied: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(tallied: DataFrame, order: int, n_folds: int) -> DataFrame:
     """The highest order's counts; below it, the number of distinct symbols before an n-gram.
 
-    Beside that ``n``, ``uses`` is how often an n-gram of any order occurs.
+    Beside those, ``uses`` is how often an n-gram of any order occurs in all folds.
     """
+    names = _each("n", n_folds)
+
+    def summed(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in columns))
+
+    def credit(start: int, count: Callable[[Column], Column], uses: Column) -> Column:
+        counts = (count(F.col(name)).cast("bigint").alias(name) for name in names)
+        return F.struct(F.slice("gram", start, order).alias("gram"), *counts, uses.alias("uses"))
 
-    def suffix(start: int, count: Column | int, uses: Column | int) -> Column:
-        gram = F.slice("gram", start, order).alias("gram")
-        return F.struct(gram, F.lit(count).alias("n"), F.lit(uses).alias("uses"))
+    suffixes = F.array(*(F.slice("gram", start, order) for start in range(1, order + 1)))
+    seen = summed(summed(tallied, *names).withColumn("gram", F.explode(suffixes)), *names)
+    is_highest = (F.size("gram") == order).cast("int")
+    itself = credit(1, lambda n: n * is_highest, uses=sum(map(F.col, names)))
+    continued = credit(2, lambda n: n > 0, uses=F.lit(0))
+    credits = seen.select("lang", F.inline(F.array(itself, continued)))
+    return summed(credits.filter("size(gram) > 0"), *names, "uses")
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
-    highest = tallied.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n").alias("uses"))
-    itself = suffix(1, F.col("n"), F.col("uses"))
-    shorter = (suffix(start, 0, F.col("uses")) for start in range(2, order + 1))
-    seen = summed(highest.select("lang", F.inline(F.array(itself, *shorter))))
-    continued = seen.select("lang", F.inline(F.array(itself, suffix(2, 1, 0))))
-    return summed(continued.filter("size(gram) > 0"))
+def _keyed(counts: DataFrame) -> DataFrame:
+    """Replace each ``gram`` by its length and the keys of itself, its context and its suffix."""
 
+    def replace(batches: Batches) -> Batches:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["gram"])
+            for length in lengths.unique().to_pylist():
+                some = batch.append_column("length", lengths).filter(pc.equal(lengths, length))
+                grams = some["gram"].flatten().to_numpy().astype(np.uint32).reshape(-1, length)
+                keys = gram_keys(grams), context_keys(grams), gram_keys(grams[:, 1:])
+                kept = some.drop_columns("gram")
+                names = [*kept.column_names, "key", "context", "suffix"]
+                yield pa.record_batch([*kept.columns, *keys], names)
 
-def _keyed(batches: Batches) -> Batches:
-    """Replace each n-gram by its length and the keys of itself, its context and its suffix."""
-    for batch in batches:
-        lengths = pc.list_value_length(batch["gram"])
-        for length in lengths.unique().to_pylist():
-            some = batch.append_column("length", lengths).filter(pc.equal(lengths, length))
-            grams = some["gram"].flatten().to_numpy().astype(np.uint32).reshape(-1, length)
-            keys = _keys(grams), _context_keys(grams), _keys(grams[:, 1:])
-            kept = {name: some[name] for name in ("lang", "n", "uses", "length")}
-            yield pa.record_batch(kept | dict(zip(("key", "context", "suffix"), keys)))
+    added = "length int, key bigint, context bigint, suffix bigint"
+    return counts.mapInArrow(replace, f"{counts.drop('gram').schema.toDDL()}, {added}")
 
 
-def discounts(n_with_count: Mapping[int, int], modified: bool) -> np.ndarray:
-    """What is taken off a count of 1, of 2 and of 3 or more, given how many n-grams have each.
+def discounts(n_with_count: Column, modified: bool) -> Column:
+    """What is taken off a count of 1, of 2 and of more, given how many n-grams have 1, 2, 3 and 4.
 
     Where too few n-grams leave an estimate undefined or out of range, it is half of that count.
     """
-    once, twice = n_with_count[1], n_with_count[2]
-    base = once / (once + 2 * twice) if once and twice else 0.5
-    if not modified:
-        return np.full(3, base)
-    estimates = {
-        count: count - (count + 1) * base * n_with_count[count + 1] / n_with_count[count]
-        for count in (1, 2, 3)
-        if n_with_count[count]
-    }
-    return np.array([d if 0 < (d := estimates.get(n, 0)) < n else n / 2 for n in (1, 2, 3)])
-
-
-def _estimate(counts: DataFrame, taken: DataFrame, order: int) -> DataFrame:
-    """Per ``key``, its ``uses`` in all languages and its ``terms``: the ``bits`` in each ``model``.
-
-    ``taken`` has each language's model number and its discounts for each length.
-    """
-    n, kind = F.col("n"), F.least("n", F.lit(3)).cast("int") - 1
-    freed = sum(F.col("kinds")[at] * F.col("taken")[at] for at in range(3))
+    once, twice = n_with_count[0], n_with_count[1]
+    base = F.when((once > 0) & (twice > 0), F.try_divide(once, once + 2 * twice)).otherwise(0.5)
+
+    def own(count: int) -> Column:
+        ratio = F.try_divide(n_with_count[count], n_with_count[count - 1])
+        estimate = count - (count + 1) * base * ratio
+        return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
+
+    return F.array(*(own(count) if modified else base for count in (1, 2, 3)))
+
+
+def _discount_table(counts: DataFrame, modified: bool, n_folds: int) -> DataFrame:
+    """Per ``lang`` and ``length``, each fold's discounts, for the languages that every fold has."""
+    taken, present = [], []
+    for fold, n in enumerate(map(F.col, _each("n", n_folds))):
+        n_with_count = F.array(*(F.count_if(n == count) for count in (1, 2, 3, 4)))
+        taken.append(discounts(n_with_count, modified).alias(f"taken{fold}"))
+        present.append(F.max(n) > 0)
+    levels = counts.groupBy("lang", "length").agg(*taken, F.array(*present).alias("present"))
+    return levels.filter(F.array_min("present")).drop("present")
+
+
+def _estimate(counts: DataFrame, taken: DataFrame, order: int, n_folds: int) -> DataFrame:
+    """Per ``key``, its ``uses`` in all languages and its ``terms``: each ``lang`` and ``steps``."""
+    folds = range(n_folds)
+
+    def columns(name: str, value_of: Callable[[int], Column]) -> list[Column]:
+        return [value_of(fold).alias(f"{name}{fold}") for fold in folds]
+
+    def discounted(fold: int) -> Column:
+        kind = F.least(f"n{fold}", F.lit(3)).cast("int") - 1
+        return F.col(f"n{fold}") - F.zeroifnull(F.get(f"taken{fold}", kind))
+
+    def kinds(fold: int) -> Column:
+        return F.array(*(F.count_if(F.least(f"n{fold}", F.lit(3)) == n) for n in (1, 2, 3)))
+
+    def left_over(fold: int) -> Column:
+        freed = sum(F.col(f"kinds{fold}")[at] * F.col(f"taken{fold}")[at] for at in range(3))
+        return F.coalesce(F.try_divide(freed, f"total{fold}"), F.lit(1.0))
+
+    def own(fold: int) -> Column:
+        return F.zeroifnull(F.try_divide(f"discounted{fold}", f"total{fold}"))
+
+    def backed_off(fold: int) -> Column:
+        return F.col(f"left_over{fold}") * F.col(f"lower{fold}")
+
+    def mixed(fold: int) -> Column:
+        return F.col(f"own{fold}") + backed_off(fold)
+
+    def terms(rows: DataFrame, key: str, factor: Callable[[int], Column]) -> DataFrame:
+        steps = (F.rint(-F.log2(factor(fold)) / BIT_STEP).cast("bigint") for fold in folds)
+        return rows.select(F.col(key).alias("key"), "uses", "lang", F.array(*steps).alias("steps"))
+
+    totals = columns("total", lambda fold: F.sum(f"n{fold}"))
+    followed = counts.groupBy("lang", "length", "context").agg(
+        F.sum("uses").alias("uses"), *totals, *columns("kinds", kinds)
+    )
     contexts = staged(
-        counts.groupBy("lang", "length", "context")
-        .agg(
-            F.sum("n").alias("total"),
-            F.sum("uses").alias("uses"),
-            F.array(*(F.count_if(kind == at) for at in range(3))).alias("kinds"),
-        )
-        .join(F.broadcast(taken), ["lang", "length"])
-        .withColumn("left_over", freed / F.col("total"))
-        .drop("lang", "length", "kinds", "taken")
+        followed.join(taken, ["lang", "length"])
+        .select(*followed.columns, *columns("left_over", left_over))
+        .drop(*_each("kinds", n_folds))
     )
-    shares = staged(
-        counts.join(F.broadcast(taken), ["lang", "length"])
-        .join(contexts.drop("uses").hint("merge"), ["model", "context"])
-        .withColumn("own", (n - F.get("taken", kind)) / F.col("total"))
-        .select("model", "length", "key", "suffix", "uses", "own", "left_over")
+    shares = (
+        counts.join(taken, ["lang", "length"])
+        .select("*", *columns("discounted", discounted))
+        .join(contexts.drop("uses").hint("merge"), ["lang", "length", "context"])
+        .select("*", *columns("own", own))
     )
+    figures = *_each("own", n_folds), *_each("left_over", n_folds)
+    shares = staged(shares.select("lang", "length", "key", "suffix", "uses", *figures))
 
-    def term(rows: DataFrame, key: str, factor: Column) -> DataFrame:
-        bits = F.rint(-F.log2(factor) / _BIT_STEP) * _BIT_STEP
-        return rows.select(F.col(key).alias("key"), "uses", "model", bits.alias("bits"))
-
-    terms, lower = [term(contexts, "context", F.col("left_over"))], None
-    backed_off = F.col("left_over") * F.col("lower")
-    mixed = F.col("own") + backed_off
+    found, lower = [terms(contexts, "context", lambda fold: F.col(f"left_over{fold}"))], None
     for length in range(1, order + 1):
         grams = shares.filter(F.col("length") == length)
         if lower is None:
-            grams = grams.withColumn("lower", F.lit(1 / N_SYMBOLS))
+            grams = grams.select("*", *columns("lower", lambda _: F.lit(1 / N_SYMBOLS)))
         else:
-            grams = grams.join(lower.hint("merge"), ["model", "suffix"])
-        terms.append(term(grams, "key", mixed / backed_off))
-        lower = grams.select("model", F.col("key").alias("suffix"), mixed.alias("lower"))
-    return (
-        reduce(DataFrame.union, terms)
-        .groupBy("key")
-        .agg(F.sum("uses").alias("uses"), F.collect_list(F.struct("model", "bits")).alias("terms"))
-    )
-
-
-def _loaded(listed: pa.Table, languages: list[str]) -> dict[str, NgramModel]:
-    listed = listed.sort_by([("model", "ascending"), ("key", "ascending")])
-    bounds = np.searchsorted(listed["model"].to_numpy(), np.arange(len(languages) + 1))
-    keys, bits = (Ragged(listed[name].to_numpy(), bounds) for name in ("key", "bits"))
-    return dict(zip(languages, map(NgramModel, keys, bits)))
+            grams = grams.join(lower.hint("merge"), ["lang", "suffix"])
+        found.append(terms(grams, "key", lambda fold: mixed(fold) / backed_off(fold)))
+        lower = grams.select("lang", F.col("key").alias("suffix"), *columns("lower", mixed))
+    listed = F.collect_list(F.struct("lang", "steps")).alias("terms")
+    return reduce(DataFrame.union, found).groupBy("key").agg(F.sum("uses").alias("uses"), listed)
 
 
 def fit_ngram_models(
-    texts: DataFrame, spec: NgramSpec, admit: Callable[[pa.Array], np.ndarray] | None = None
+    texts: DataFrame,
+    spec: NgramSpec,
+    admit: Callable[[pa.Array], np.ndarray] | None = None,
+    n_folds: int = 1,
 ) -> NgramModels:
-    """A model per non-null ``lang``, from all its ``text`` values or those that ``admit`` marks."""
+    """A model per non-null ``lang`` and fold, from all ``text`` values or those ``admit`` marks.
+
+    A language gets models only if it has a text in every fold. Their number has no limit.
+    """
 
     def tally(batches: Batches) -> Batches:
         slices = in_slices(batches)
-        return _tally((b.filter(admit(b["text"])) for b in slices) if admit else slices, spec)
-
-    labelled = texts.select("lang", "text").filter(F.col("lang").isNotNull())
-    tallied = labelled.mapInArrow(tally, "lang string, gram array<int>, n bigint")
-    counts = staged(_adjusted_counts(tallied, spec.order).mapInArrow(_keyed, _KEYED_COUNTS))
-
-    spark, n_with_count = texts.sparkSession, defaultdict(Counter)
-    histogram = counts.groupBy("lang", "length", F.least("n", F.lit(5)))
-    most_rows = 100 * spec.order * MAX_LANGUAGES
-    for lang, length, count, n_grams in histogram.count().coalesce(1).take(most_rows):
-        n_with_count[lang, length][count] += n_grams
-    languages = sorted({lang for lang, _ in n_with_count})
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not languages:
-        return NgramModels(spark, NgramReader(spec, {}))
-
-    taken = {
-        "lang": [lang for lang, _ in n_with_count],
-        "length": pa.array([length for _, length in n_with_count], pa.int32()),
-        "model": pa.array([languages.index(lang) for lang, _ in n_with_count], pa.int32()),
-        "taken": [discounts(counted, spec.modified) for counted in n_with_count.values()],
-    }
-    by_key = staged(_estimate(counts, spark.createDataFrame(pa.table(taken)), spec.order))
-    sizes = by_key.groupBy(magnitude("uses")).agg(F.sum(F.size("terms")))
-    floor = count_floor(dict(sizes.collect()), spec.max_ngrams)
-
-    def terms(chosen: Column) -> DataFrame:
-        return by_key.filter(chosen).select("key", F.inline("terms"))
-
-    listed = terms(F.col("uses") >= floor).toArrow()
-    models = _loaded(listed, languages)
-    if floor == 1:
-        return NgramModels(spark, NgramReader(spec, models))
-    unlisted = terms(F.col("uses") < floor)
-    reader = NgramReader(spec, models, UnlistedKeys.of(unlisted, listed["key"]))
-    return NgramModels(spark, reader, unlisted)
+        admitted = (batch.filter(admit(batch["text"])) for batch in slices) if admit else slices
+        return _tally(admitted, spec, n_folds)
+
+    labelled = texts.select("lang", valid_text(), fold_of_text(n_folds)).dropna(subset="lang")
+    numbers = ", ".join(f"{name} bigint" for name in _each("n", n_folds))
+    tallied = labelled.mapInArrow(tally, f"lang string, gram array<int>, {numbers}")
+    counts = staged(_keyed(_adjusted_counts(tallied, spec.order, n_folds)))
+    taken = staged(_discount_table(counts, spec.modified, n_folds))
+    by_key = staged(_estimate(counts, taken, spec.order, n_folds))
+    return NgramModels.store(spec, n_folds, taken.filter("length = 1").select("lang"), by_key)
 
 
 def short_text_allowance(n_predicted: Column, steady_length: int = 400) -> Column:

@@ -2,10 +2,13 @@
 
 One labelled text in eight is kept from the models. These texts show how sure a given lead makes a
 prediction, how high a model's cross-entropy gets for its own language, and how low for another.
+Every language's limit is drawn towards that of all languages together, so that even a label with a
+single text has one.
 """
 
 import unicodedata
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,22 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import in_slices
-from lotledger.llm.kneser_ney import (
-    MAX_LANGUAGES,
-    READING,
-    NgramModels,
-    NgramSpec,
-    fit_ngram_models,
-    short_text_allowance,
-)
-from lotledger.llm.tables import literal_map, unused_name
+from lotledger.llm.kneser_ney import fit_ngram_models, short_text_allowance
+from lotledger.llm.ngram_arrays import READING, NgramModels
+from lotledger.llm.ngrams import NgramSpec
+from lotledger.llm.tables import unused_name, valid_text
 from lotledger.session import staged
 
 UNDETERMINED = "und"
-_CALIBRATION_FOLDS = 8
-# A language with fewer texts needs them all for its model, and gets no limit.
-_MIN_TEXTS_TO_CALIBRATE = 32
-_SHARPNESS_CHOICES = tuple(2.0**power for power in range(-5, 2))
+CALIBRATION_FOLDS = 8
+SHARPNESS_CHOICES = tuple(2.0**power for power in range(-5, 2))
+# The pooled limit counts as this many calibration texts of each language.
+POOLED_TEXTS = 1
+_LIMIT = ("usual", "leeway")
 
 
 def fold_letters(character: str) -> str:
@@ -39,70 +38,79 @@ def fold_letters(character: str) -> str:
 LETTER_NGRAMS = NgramSpec(fold_letters, order=4, modified=False)
 
 
-@dataclass
+@dataclass(frozen=True)
 class LanguageModels:
-    """The models, and per language the ``usual`` bits per character and the ``leeway`` above."""
+    """The models, and limits as the ``usual`` bits per character and the ``leeway`` above.
+
+    ``limits`` has those of each ``lang`` with calibration texts; others get the ``pooled`` ones.
+    """
 
-    spec: NgramSpec
     models: NgramModels
-    usual: dict[str, float] = field(default_factory=dict)
-    leeway: dict[str, float] = field(default_factory=dict)
-    sharpness: float = 1.0
+    limits: DataFrame
+    pooled: dict[str, float | None]
+    sharpness: float
 
 
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _read(documents: DataFrame, fitted: LanguageModels, name: str) -> DataFrame:
-    """Add as ``name`` the text's cross-entropy under each model, its length, and ``has_letter``."""
-    reader = fitted.models.reader
+def _reading(models: NgramModels) -> Column:
+    """The text's cross-entropy under each model, and its length."""
 
     @F.arrow_udf(READING)
-    def read(texts: pa.Array) -> pa.Array:
-        slices = in_slices([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([reader.value.read(batch["text"]) for batch in slices])
+    def read(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        unlabelled = (
+            pa.record_batch({"text": texts, "lang": pa.nulls(len(texts), pa.string())})
+            for texts in columns
+        )
+        for readings, _ in models.read((batch, None) for batch in in_slices(unlabelled)):
+            yield readings
 
     # Spark would otherwise run the models once more for every filter on their result.
-    rows = documents.withColumn(name, read.asNondeterministic()(F.col("text").cast("string")))
-    rows = rows.withColumn(name, F.col(name).withField("has_letter", _has_letter()))
-    return fitted.models.completed(rows, name)
+    return read.asNondeterministic()(valid_text())
 
 
 def _confidence(reading: Column, sharpness: float) -> Column:
     """The best language's share of a softmax over the leads, weighted by the root of the length."""
-    weight, best = sharpness * F.sqrt(reading["n_predicted"]), F.array_min(reading["bits"])
-    leads = F.transform(reading["bits"], lambda bits: F.exp(weight * (best - bits)))
-    odds = F.aggregate(leads, F.lit(0.0), lambda total, lead: total + lead)
+    each = reading["models"]["bits"]
+    weight, best = sharpness * F.sqrt(reading["n_predicted"]), F.array_min(each)
+    odds = F.aggregate(each, F.lit(0.0), lambda total, bits: total + F.exp(weight * (best - bits)))
     return F.try_divide(F.lit(1.0), odds)
 
 
-def _calibrate(fitted: LanguageModels, texts: DataFrame, coverage: float, margin: float) -> None:
-    reading = F.col("reading")
-    right = fitted.models.best_language(reading) == F.col("lang")
-    squared_errors = (
-        F.sum((_confidence(reading, sharpness) - right.cast("int")) ** 2)
-        for sharpness in _SHARPNESS_CHOICES
+def _is_right() -> Column:
+    return F.array_min("reading.models")["lang"] == F.col("lang")
+
+
+def _best_sharpness(readings: DataFrame) -> float:
+    """The choice whose scores have the least squared error as chances of being right."""
+    scores = (_confidence(F.col("reading"), sharpness) for sharpness in SHARPNESS_CHOICES)
+    errors = readings.agg(*(F.sum((s - _is_right().cast("int")) ** 2) for s in scores)).first()
+    return 1.0 if errors[0] is None else SHARPNESS_CHOICES[np.argmin(errors)]
+
+
+def _own_limits(readings: DataFrame, coverage: float, margin: float) -> DataFrame:
+    """Per ``lang``, the limit that its ``n_texts`` calibration texts alone would give it."""
+    is_own = F.col("label") == F.col("lang")
+    # Rounding bounds the number of distinct values that an exact percentile has to hold.
+    levels = F.percentile(F.round("bits", 3), [0.5, coverage, 1 - coverage]).alias("levels")
+    by_model = (
+        readings.filter(_is_right())
+        .select(F.col("lang").alias("label"), F.inline("reading.models"))
+        .groupBy("label", "lang")
+        .agg(levels, F.count("*").alias("n_texts"))
+        .groupBy("lang")
+        .agg(
+            F.min(F.when(is_own, F.struct("levels", "n_texts"))).alias("own"),
+            F.min(F.when(~is_own, F.col("levels")[2])).alias("foreign"),
+        )
     )
-    readings = staged(_read(texts, fitted, "reading").select("lang", "reading").distinct())
-    if (errors := readings.agg(*squared_errors).first())[0] is not None:
-        fitted.sharpness = _SHARPNESS_CHOICES[np.argmin(errors)]
-
-    model_lang = F.get(F.lit(list(fitted.models)).cast("array<string>"), "pos").alias("model_lang")
-    own, bits = F.col("lang") == F.col("model_lang"), F.col("bits")
-    levels = (
-        readings.filter(right)
-        .select("lang", F.posexplode(reading["bits"]))
-        .groupBy("lang", model_lang)
-        # Rounding bounds the number of distinct values that an exact percentile has to hold.
-        .agg(F.percentile(F.round("col", 3), [0.5, coverage, 1 - coverage]).alias("bits"))
-        .groupBy("model_lang")
-        .agg(F.min(F.when(own, bits)).alias("own"), F.min(F.when(~own, bits[2])))
-        .filter("own IS NOT NULL")
+    usual, high = F.col("own.levels")[0], F.col("own.levels")[1]
+    beyond = F.greatest(F.least((F.col("foreign") - high) / 2, margin * usual), F.lit(0.0))
+    return by_model.dropna(subset="own").select(
+        "lang", "own.n_texts", usual.alias("usual"), (high - usual + beyond).alias("leeway")
     )
-    for lang, (usual, high, _), foreign in levels.collect():
-        gap = np.inf if foreign is None else max(foreign - high, 0)
-        fitted.usual[lang], fitted.leeway[lang] = usual, high - usual + min(gap / 2, margin * usual)
 
 
 def fit_language_models(
@@ -116,29 +124,48 @@ def fit_language_models(
     A language's limit covers the share ``coverage`` of its calibration texts, copies counted once,
     and lies halfway from there to where that share of the nearest other language's texts begins.
     Distant languages say little about unknown ones, so it adds at most ``margin`` of the median.
+    Only a corpus of so few texts that none is left to calibrate with has no limits.
     """
-    texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    texts = texts.filter(F.col("lang").isNotNull() & _has_letter())
-    drawn = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    sizes = texts.filter(~drawn).groupBy("lang").count()
-    plentiful = sizes.filter(F.col("count") >= _MIN_TEXTS_TO_CALIBRATE).coalesce(1)
-    set_aside = drawn & F.col("lang").isin([row.lang for row in plentiful.take(MAX_LANGUAGES)])
-    fitted = LanguageModels(spec, fit_ngram_models(texts.filter(~set_aside), spec))
-    _calibrate(fitted, texts.filter(set_aside), coverage, margin)
-    return fitted
-
-
-def _verdict(reading: Column, fitted: LanguageModels) -> dict[str, Column]:
-    readable = reading["has_letter"] & (F.size(reading["bits"]) > 0)
-    lang, bits = fitted.models.best_language(reading), F.array_min(reading["bits"])
-    leeway = literal_map(fitted.leeway)[lang] * short_text_allowance(reading["n_predicted"])
-    surprising = F.coalesce(bits > literal_map(fitted.usual)[lang] + leeway, F.lit(False))
-    return {
-        "lang_pred": F.when(readable, lang).otherwise(UNDETERMINED),
-        "score": F.when(readable, _confidence(reading, fitted.sharpness)).otherwise(0.0),
-        "cross_entropy": F.when(readable, bits),
-        "rejected": ~readable | surprising,
-    }
+    texts = labelled.select(valid_text("lang"), "text").dropna().filter(_has_letter())
+    texts = texts.withColumn("draw", F.crc32(F.col("text").cast("string")))
+    # One text of each language is always learned from, so that no label is left without a model.
+    spared = staged(texts.groupBy("lang").agg(F.min("draw").alias("spared")))
+    texts = texts.join(spared, "lang")
+    set_aside = (F.col("draw") % CALIBRATION_FOLDS == 0) & (F.col("draw") != F.col("spared"))
+    models = fit_ngram_models(texts.filter(~set_aside), spec)
+
+    readings = texts.filter(set_aside).select("lang", _reading(models).alias("reading"))
+    readings = staged(readings.distinct())
+    own, n_texts = staged(_own_limits(readings, coverage, margin)), F.col("n_texts")
+    means = ((F.sum(n_texts * F.col(name)) / F.sum(n_texts)).alias(name) for name in _LIMIT)
+    pooled = own.agg(*means).first().asDict()
+
+    def shrunk(name: str) -> Column:
+        total = n_texts * F.col(name) + POOLED_TEXTS * F.lit(pooled[name])
+        return (total / (n_texts + POOLED_TEXTS)).alias(name)
+
+    limits = own.select("lang", *map(shrunk, _LIMIT))
+    return LanguageModels(models, limits, pooled, _best_sharpness(readings))
+
+
+def _with_verdict(documents: DataFrame, fitted: LanguageModels, name: str) -> DataFrame:
+    """Add as the struct ``name`` the four columns of ``identify_languages``."""
+    reading, limit_name = F.col(name), unused_name(documents, "language_limit")
+    best, limit = F.array_min(reading["models"]), F.col(limit_name)
+    limits = fitted.limits.select(F.struct("*").alias(limit_name))
+    read = documents.withColumn(name, _reading(fitted.models))
+
+    readable = _has_letter() & best.isNotNull()
+    usual, leeway = (F.coalesce(limit[part], F.lit(fitted.pooled[part])) for part in _LIMIT)
+    surprising = best["bits"] > usual + leeway * short_text_allowance(reading["n_predicted"])
+    verdict = F.struct(
+        F.when(readable, best["lang"]).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(readable, _confidence(reading, fitted.sharpness)).otherwise(0.0).alias("score"),
+        F.when(readable, best["bits"]).alias("cross_entropy"),
+        (~_has_letter() | F.coalesce(surprising, F.lit(False))).alias("rejected"),
+    )
+    limited = read.join(limits, best["lang"] == limit["lang"], "left")
+    return limited.withColumn(name, verdict).drop(limit_name)
 
 
 def identify_languages(documents: DataFrame, fitted: LanguageModels) -> DataFrame:
@@ -146,20 +173,21 @@ def identify_languages(documents: DataFrame, fitted: LanguageModels) -> DataFram
 
     ``score`` estimates the chance that the prediction is the right one of the learned languages;
     of equally good ones the first by name wins. A text that even the best model finds too
-    surprising keeps its prediction but is ``rejected``. A null text, one without a letter, and any
-    text when nothing was learned, is ``und`` with score 0 and rejected.
+    surprising keeps its prediction but is ``rejected``. A null text, or one without a letter, is
+    ``und`` with score 0 and rejected. If nothing was learned, other texts are ``und`` but stay.
 
-    Every row stays, and nothing is shuffled unless the models exceed their broadcast. Columns with
-    those four names are replaced.
+    A very long text is read whole, in windows, and bytes that are not UTF-8 count as U+FFFD. Every
+    row stays, repeated ones too, and an empty table gives no rows. Columns with those four names
+    are replaced.
     """
-    reading = unused_name(documents, "reading")
-    read = _read(documents, fitted, reading)
-    return read.withColumns(_verdict(F.col(reading), fitted)).drop(reading)
+    verdict = unused_name(documents, "verdict")
+    judged = _with_verdict(documents, fitted, verdict)
+    names = judged.schema[verdict].dataType.names
+    return judged.withColumns({name: F.col(verdict)[name] for name in names}).drop(verdict)
 
 
 def keep_identified(documents: DataFrame, fitted: LanguageModels) -> DataFrame:
     """The rows that are not rejected, with the prediction as ``lang`` and all else unchanged."""
-    reading = unused_name(documents, "reading")
-    verdict = _verdict(F.col(reading), fitted)
-    read = _read(documents, fitted, reading)
-    return read.filter(~verdict["rejected"]).withColumn("lang", verdict["lang_pred"]).drop(reading)
+    verdict = unused_name(documents, "verdict")
+    kept = _with_verdict(documents, fitted, verdict).filter(~F.col(verdict)["rejected"])
+    return kept.withColumn("lang", F.col(verdict)["lang_pred"]).drop(verdict)

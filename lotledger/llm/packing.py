@@ -22,6 +22,7 @@ from lotledger.llm.batches import Batches, broadcast_model, in_slices
 from lotledger.llm.bpe import TOKEN_ID, TextEncoder, Vocabulary
 from lotledger.llm.tables import id_and_text
 
+_SEQUENCES_AT_ONCE = 256
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 
@@ -122,23 +123,25 @@ def pack_documents(
     are unique but not consecutive. A sequence never spans tasks, so a task that is run again over
     the same file split gives the same sequences.
 
-    A null or empty text is the end token alone. Repeated rows are each packed, a null id stays
-    null, other columns are ignored, and an empty table gives no pieces.
+    A null or empty text is the end token alone, and bytes that are not UTF-8 count as U+FFFD. A
+    very long text is encoded in windows and fills whole sequences. Repeated rows are each packed, a
+    null id stays null, other columns are ignored, and an empty table gives no pieces.
     """
     encoder = broadcast_model(documents.sparkSession, TextEncoder(vocabulary))
-    end = np.array([end_id], TOKEN_ID)
+    end = np.array([end_id], TOKEN_ID).tobytes()
 
     def pack(batches: Batches) -> Batches:
         packer = _Packer(rule, TaskContext.get().partitionId() << 32)
         for batch in in_slices(batches):
             encoded = encoder.value.encode(batch["text"])
             for doc_id, body in zip(batch["doc_id"].to_pylist(), encoded):
-                ids, start = np.concatenate([body, end]), 0
-                for length in rule.cut(len(ids)):
-                    piece_ids = ids[start : start + length].tobytes()
-                    packer.add(_Piece(doc_id, start, length, len(ids), piece_ids))
+                start, total = 0, len(body) + 1
+                for length in rule.cut(total):
+                    ids = body[start : start + length].tobytes() + end * (start + length == total)
+                    packer.add(_Piece(doc_id, start, length, total, ids))
                     start += length
-            yield from packer.drain()
+                    if len(packer.closed) >= _SEQUENCES_AT_ONCE:
+                        yield from packer.drain()
         packer.finish()
         yield from packer.drain()
 

@@ -1,18 +1,26 @@
 """Quality rules: counts that expose junk outright, and perplexity bands for everything else.
 
-Each language gets a modified Kneser-Ney character model, counted over all of its texts that look
-like prose by their counts. Debris surprises that model and templates bore it, so a text is kept
+Each language gets modified Kneser-Ney character models, counted over all of its texts that look
+like prose by their counts. Debris surprises such a model and templates bore it, so a text is kept
 only if its perplexity lies in a band around the language's median.
+
+A model that has counted a text predicts it, random letters best of all. So the texts are divided
+into two folds, and each is measured by the model of the other. Copies share a fold.
 """
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import (
+    BEFORE_CHARACTER,
+    SLICE_BYTES,
     Batches,
     Ragged,
     in_slices,
@@ -20,16 +28,12 @@ from lotledger.llm.batches import (
     number_distinct,
     split_words,
     window_hashes,
+    windows,
 )
-from lotledger.llm.kneser_ney import (
-    READING,
-    NgramReader,
-    NgramSpec,
-    by_language,
-    fit_ngram_models,
-    short_text_allowance,
-)
-from lotledger.llm.tables import id_and_text, literal_map
+from lotledger.llm.kneser_ney import fit_ngram_models, fold_of_text, short_text_allowance
+from lotledger.llm.ngram_arrays import READING
+from lotledger.llm.ngrams import NgramSpec
+from lotledger.llm.tables import id_and_text, valid_text
 from lotledger.session import staged
 
 MIN_WORDS = 10
@@ -39,9 +43,12 @@ SYMBOLS = b"#*$%&|<>"
 # A text with more than one symbol for this many words is not learned from.
 WORDS_PER_SYMBOL = 10
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+N_FOLDS = 2
 
+_BEFORE_LINE_END = re.compile(rb"\n")
+_ROW = ("doc_id", "row_key", "fold")
 _MEASURES = (
-    f"doc_id bigint, row_key bigint, {', '.join(f'{name} bigint' for name in COUNTS)}, "
+    f"doc_id bigint, row_key bigint, fold int, {', '.join(f'{name} bigint' for name in COUNTS)}, "
     f"base_failed boolean, is_prose boolean, reading {READING}"
 )
 
@@ -67,65 +74,90 @@ class Band:
     above: float = 0.5
 
 
-def _n_repeat_words(words: Ragged) -> np.ndarray:
-    owners = words.owners()
-    tagged = owners.astype(np.uint64) << np.uint64(32) | words.values.astype(np.uint64)
-    windows, _ = number_distinct(window_hashes(tagged, REPEAT_WINDOW))
-    # The tags make a window that spans two texts unlike any other.
-    starts = np.flatnonzero(np.bincount(windows)[windows] > 1)
-    covered = np.zeros(len(owners), bool)
-    for place in range(REPEAT_WINDOW):
-        covered[starts + place] = True
+def _n_repeat_words(words: Ragged, at_once: int) -> np.ndarray:
+    runs = np.empty(max(len(words.values) - REPEAT_WINDOW + 1, 0), np.uint64)
+    for start in range(0, len(runs), at_once):
+        some = words.between(start, start + at_once + REPEAT_WINDOW - 1)
+        # The tags make a run that spans two texts unlike any other.
+        tagged = some.owners().astype(np.uint64) << np.uint64(32) | some.values.astype(np.uint64)
+        runs[start : start + at_once] = window_hashes(tagged, REPEAT_WINDOW)
+    # Equal runs have equal hashes, so one share of the hashes at a time can be searched for them.
+    n_shares, covered = 1 + len(runs) // at_once, np.zeros(len(words.values), bool)
+    shares = runs.astype(np.uint16) % n_shares
+    for share in range(n_shares):
+        places = np.flatnonzero(shares == share)
+        numbers, _ = number_distinct(runs[places])
+        starts = places[np.bincount(numbers)[numbers] > 1]
+        for place in range(REPEAT_WINDOW):
+            covered[starts + place] = True
     return words.counts(covered)
 
 
-def _n_dup_lines(text: bytes) -> int:
-    lines = list(filter(bytes.strip, text.split(b"\n")))
-    return len(lines) - len(set(lines))
+def _n_dup_lines(texts: Ragged, window_bytes: int) -> np.ndarray:
+    n_lines, distinct = [0] * len(texts), [set() for _ in range(len(texts))]
+    for span in windows(texts, _BEFORE_LINE_END, window_bytes):
+        for row, text in enumerate(texts.between(*span)):
+            lines = list(filter(bytes.strip, text.tobytes().split(b"\n")))
+            n_lines[row] += len(lines)
+            distinct[row].update(map(xxhash.xxh3_64_intdigest, lines))
+    return np.subtract(n_lines, list(map(len, distinct)))
 
 
-def count_text(column: pa.Array) -> dict[str, np.ndarray]:
-    """The ``COUNTS`` of every text, and whether by them it ``base_failed`` or ``is_prose``."""
-    texts, (words, _) = Ragged.of_bytes(column), split_words(column)
-    whole = [text.tobytes() for text in texts]
-    n_symbols = np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in whole])
-    n_repeated = _n_repeat_words(words)
+def _by_windows(texts: Ragged, count: Callable[[Ragged], np.ndarray], size: int) -> np.ndarray:
+    return sum(count(texts.between(*span)) for span in windows(texts, BEFORE_CHARACTER, size))
+
+
+def _n_symbols(texts: Ragged) -> np.ndarray:
+    return texts.lengths - [len(text.tobytes().translate(None, SYMBOLS)) for text in texts]
+
+
+def _word_chars(texts: Ragged) -> np.ndarray:
+    return texts.lengths - texts.counts(is_space(texts.values) | (texts.values & 0xC0 == 0x80))
+
+
+def _deciding_counts(column: pa.Array, window_bytes: int = SLICE_BYTES) -> dict[str, np.ndarray]:
+    words, _ = split_words(column, window_bytes=window_bytes)
+    n_symbols = _by_windows(Ragged.of_bytes(column), _n_symbols, window_bytes)
+    n_repeated = _n_repeat_words(words, at_once=window_bytes // 2)
     failed = (words.lengths < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * words.lengths)
-    uncounted = is_space(texts.values) | (texts.values & 0xC0 == 0x80)
     return {
         "n_words": words.lengths,
-        "word_chars": texts.lengths - texts.counts(uncounted),
         "n_symbols": n_symbols,
-        "n_dup_lines": np.array([_n_dup_lines(text) for text in whole]),
         "n_repeat_words": n_repeated,
         "base_failed": failed,
         "is_prose": ~failed & (WORDS_PER_SYMBOL * n_symbols <= words.lengths),
     }
 
 
-def _readings(batch: pa.RecordBatch, reader: NgramReader) -> pa.Array:
-    groups = dict(by_language(batch))
-    parts = [reader.read(batch["text"].take(rows), lang) for lang, rows in groups.items()]
-    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(list(groups.values()))))
+def count_text(column: pa.Array, window_bytes: int = SLICE_BYTES) -> dict[str, np.ndarray]:
+    """The ``COUNTS`` of every text, and whether by them it ``base_failed`` or ``is_prose``."""
+    texts = Ragged.of_bytes(column)
+    counts = _deciding_counts(column, window_bytes) | {
+        "word_chars": _by_windows(texts, _word_chars, window_bytes),
+        "n_dup_lines": _n_dup_lines(texts, window_bytes),
+    }
+    return {name: counts[name] for name in (*COUNTS, "base_failed", "is_prose")}
+
 
+def _level() -> Column:
+    """A text's bits as bands see them. Rounding bounds the values that a percentile has to hold."""
+    return F.round("bits", 3)
 
-def _band_edges(measured: DataFrame, band: Band) -> tuple[Column, Column]:
-    """A row's lowest and highest bits. Copies count once, so they cannot drag a band to them."""
+
+def _with_band(measured: DataFrame, band: Band) -> DataFrame:
+    """Add the ``lowest`` and ``highest`` bits. Copies count once, so they cannot drag a band."""
     prose = measured.filter("is_prose AND bits IS NOT NULL")
-    # Rounding bounds the number of distinct values that an exact percentile has to hold.
-    quartiles = F.percentile(F.round("bits", 3), [0.25, 0.5, 0.75])
-    distinct = prose.select("model_lang", "bits", "n_predicted").distinct()
-    languages = distinct.groupBy("model_lang").agg(quartiles).collect()
+    quartiles = F.percentile(_level(), [0.25, 0.5, 0.75]).alias("quartiles")
+    model = ["model_lang", "fold"]
+    bands = prose.select(*model, "bits", "n_predicted").distinct().groupBy(*model).agg(quartiles)
+    low, median, high = (F.col("quartiles")[at] for at in range(3))
 
     def reach(share: float) -> Column:
-        widths = {
-            lang: max(band.spreads * (high - low), share * median)
-            for lang, (low, median, high) in languages
-        }
-        return literal_map(widths)[F.col("model_lang")] * short_text_allowance(F.col("n_predicted"))
+        width = F.greatest(band.spreads * (high - low), share * median)
+        return width * short_text_allowance(F.col("n_predicted"))
 
-    centre = literal_map({lang: median for lang, (_, median, _) in languages})[F.col("model_lang")]
-    return centre - reach(band.below), centre + reach(band.above)
+    edges = {"lowest": median - reach(band.below), "highest": median + reach(band.above)}
+    return measured.join(staged(bands), model, "left").withColumns(edges)
 
 
 def quality_key() -> Column:
@@ -141,34 +173,34 @@ def judge_quality(
     Beside the ``COUNTS`` there are ``base_failed`` (too few words, or too many in repeated runs of
     five), ``kept``, the ``reason`` if not, and the ``perplexity`` per character with its band.
 
-    A null text has no words and fails. A text whose language is null or has no prose is measured
-    by the model that suits it best, and by its counts alone if there is no model. A text on a
-    band's edge is kept. Repeated rows get the same verdict, and other columns are ignored.
+    A null or empty text has no words and fails, and bytes that are not UTF-8 count as U+FFFD. A
+    very long text is measured whole, in windows. A text whose language is null, or lacks prose in
+    one of the folds, is measured by the language that suits it best, and by its counts alone if
+    there is no model. A text on a band's edge is kept. Repeated rows get the same verdict, other
+    columns are ignored, and an empty table gives no rows.
     """
-    texts = id_and_text(documents, F.col("lang").cast("string"), quality_key())
-    models = fit_ngram_models(texts, spec, admit=lambda column: count_text(column)["is_prose"])
-    reader = models.reader
+    texts = id_and_text(documents, valid_text("lang"), quality_key(), fold_of_text(N_FOLDS))
+    models = fit_ngram_models(texts, spec, lambda text: _deciding_counts(text)["is_prose"], N_FOLDS)
+
+    def counted(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, dict]:
+        # Copied, so that a row which waits for rare n-grams does not keep its batch's texts alive.
+        row = {name: pa.concat_arrays([batch[name]]) for name in _ROW}
+        return batch, row | count_text(batch["text"])
 
     def measure(batches: Batches) -> Batches:
-        for batch in in_slices(batches):
-            keys = {name: batch[name] for name in ("doc_id", "row_key")}
-            readings = {"reading": _readings(batch, reader.value)}
-            yield pa.record_batch(keys | count_text(batch["text"]) | readings)
-
-    reading = F.col("reading")
-    best = {
-        "model_lang": models.best_language(reading),
-        "bits": F.array_min(reading["bits"]),
-        "n_predicted": reading["n_predicted"],
-    }
-    read = models.completed(texts.mapInArrow(measure, _MEASURES), "reading")
-    measured = staged(read.withColumns(best).drop("reading"))
-    lowest, highest = _band_edges(measured, band)
+        for readings, counts in models.read(map(counted, in_slices(batches))):
+            yield pa.record_batch(counts | {"reading": readings})
+
+    best = F.array_min(F.filter("reading.models", lambda model: model["fold"] != F.col("fold")))
+    figures = best["lang"].alias("model_lang"), best["bits"].alias("bits"), "reading.n_predicted"
+    read = texts.mapInArrow(measure, _MEASURES).select("*", *figures)
+    measured = _with_band(staged(read.drop("reading")), band)
+    lowest, highest = F.col("lowest"), F.col("highest")
     reason = (
         F.when(F.col("n_words") < MIN_WORDS, "too_short")
         .when(F.col("base_failed"), "repetitive")
-        .when(F.col("bits") < lowest, "low_perplexity")
-        .when(F.col("bits") > highest, "high_perplexity")
+        .when(_level() < lowest, "low_perplexity")
+        .when(_level() > highest, "high_perplexity")
     )
     return measured.select(
         "doc_id",

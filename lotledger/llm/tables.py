@@ -39,12 +39,6 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
-def literal_map(numbers: Mapping[str, float]) -> Column:
-    """A small dictionary as a map column."""
-    entries = (F.lit(part) for entry in numbers.items() for part in entry)
-    return F.create_map(*entries).cast("map<string,double>")
-
-
 def magnitude(count: str) -> Column:
     """The exponent of the highest power of two in a positive count."""
     return F.length(F.bin(count)) - 1

@@ -17,7 +17,7 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 # Columns that operators use inside or return, for tables that happen to have them too.
 CLASHING = (
     "score kept digest row_key bits block slot start length n word reading family node component "
-    "token_ids listed part vector payload"
+    "token_ids listed part vector payload verdict fold number"
 ).split()
 ODD_ROWS = [
     (9001, None, "ka"),
@@ -40,6 +40,11 @@ def prose(seed, n_words: int, lang: str = "ka") -> str:
     return " ".join(map("".join, made_up))
 
 
+def gibberish(seed, n_words: int, letters: str = string.ascii_lowercase) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(n_words))
+
+
 def multilingual(n_documents: int, n_words: int = 80) -> list[tuple]:
     langs = list(SYLLABLES)
     return [(n, prose(n, n_words, langs[n % 3]), langs[n % 3]) for n in range(n_documents)]

@@ -1,92 +1,98 @@
 """The Spark-counted models equal the textbook recursion."""
 
-import math
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
-
-from lotledger.llm.kneser_ney import (
-    BEGIN,
-    END,
-    N_SYMBOLS,
-    READING,
-    NgramModel,
-    Ngrams,
-    NgramSpec,
-    Terms,
-    discounts,
-    fit_ngram_models,
-)
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from lotledger.llm import ngram_arrays
+from lotledger.llm.kneser_ney import discounts, fit_ngram_models
+from lotledger.llm.ngram_arrays import BIT_STEP
+from lotledger.llm.ngrams import BEGIN, END, N_SYMBOLS, NgramSpec, Terms, ngram_windows
+from tests.llm import textbook
 from tests.llm.corpus import multilingual, prose, table
 
 ROWS = multilingual(12, n_words=30)
+TEXTS = [prose(70, 20, "vo"), "", "unseen ☃", ROWS[0][1], ROWS[0][1]]
+TERMS = pa.schema({"key": pa.int64(), "lang": pa.string(), "steps": pa.list_(pa.int64())})
+
+
+def bits_by_model(models, texts):
+    batches = (pa.record_batch({"text": [t], "lang": pa.nulls(1, pa.string())}) for t in texts)
+    found = {}
+    for readings, _ in models.read((batch, None) for batch in batches):
+        for model in readings[0]["models"].as_py():
+            found.setdefault((model["lang"], model["fold"]), []).append(model["bits"])
+    return found
 
 
-def ngrams(text, order):
-    symbols = [BEGIN] * (order - 1) + [*map(ord, text), END]
-    return [tuple(symbols[at : at + order]) for at in range(len(text) + 1)]
+def assert_textbook_bits(models, rows):
+    found = bits_by_model(models, TEXTS)
+    assert list(found) == [(lang, n) for lang in ("el", "ka", "vo") for n in range(models.n_folds)]
+    for model, bits in found.items():
+        own = [t for _, t, lang in rows if (lang, zlib.crc32(t.encode()) % models.n_folds) == model]
+        assert bits == pytest.approx(list(map(textbook.model_of(own, models.spec), TEXTS)))
+        assert bits[-1] == bits[-2]
 
 
-def textbook_bits(training, text, order, modified):
-    levels = [Counter(gram for each in training for gram in ngrams(each, order))]
-    while len(levels) < order:
-        levels.insert(0, Counter(gram[1:] for gram in levels[0]))
-    probabilities = dict.fromkeys(ngrams(text, order), 1 / N_SYMBOLS)
-    for length, counts in enumerate(levels, 1):
-        taken = [0, *discounts(Counter(counts.values()), modified)]
-        followers = defaultdict(list)
-        for gram, n in counts.items():
-            followers[gram[:-1]].append(n)
-        for gram, lower in probabilities.items():
-            if seen := followers[gram[-length:-1]]:
-                n, freed = counts[gram[-length:]], sum(taken[min(n, 3)] for n in seen)
-                probabilities[gram] = (n - taken[min(n, 3)] + freed * lower) / sum(seen)
-    return -np.mean([math.log2(probabilities[gram]) for gram in ngrams(text, order)])
+def test_discounts_follow_the_counts_of_counts(spark):
+    cases = [([100, 50, 20, 10], False), ([100, 50, 20, 10], True), ([0, 0, 0, 0], True)]
+    found = spark.range(1).select(*(discounts(F.lit(n), modified) for n, modified in cases)).first()
+    assert np.allclose(found, [[0.5, 0.5, 0.5], [0.5, 1.4, 2.0], [0.5, 1.0, 1.5]])
 
 
-def test_discounts_follow_the_counts_of_counts():
-    counts = Counter({1: 100, 2: 50, 3: 20, 4: 10})
-    assert discounts(counts, modified=False) == pytest.approx([0.5, 0.5, 0.5])
-    assert discounts(counts, modified=True) == pytest.approx([0.5, 1.4, 2.0])
-    assert discounts(Counter(), modified=True) == pytest.approx([0.5, 1.0, 1.5])
+@settings(deadline=None)
+@given(st.lists(st.text("ab é😀") | st.none(), min_size=1), st.integers(1, 4), st.integers(1, 9))
+def test_windows_of_any_size_give_the_same_ngrams(texts, order, size):
+    spec, names = NgramSpec(str, order, False), {BEGIN: textbook.BEGIN, END: textbook.END}
+    found, lengths = [[] for _ in texts], 0
+    for ngrams, n_predicted in ngram_windows(pa.array(texts, pa.string()), spec, size):
+        lengths += n_predicted
+        for grams, uses in zip(found, ngrams.uses):
+            real = ngrams.grams[uses[ngrams.real[uses]]].tolist()
+            grams += [tuple(names.get(symbol) or chr(symbol) for symbol in gram) for gram in real]
+    assert found == [textbook.ngrams(text, spec) for text in texts]
+    assert lengths.tolist() == list(map(len, found))
 
 
 @pytest.mark.parametrize(("order", "modified"), [(1, False), (3, False), (5, True)])
 def test_cross_entropies_match_the_recursion(spark, order, modified):
-    spec = NgramSpec(str, order, modified)
-    models = fit_ngram_models(table(spark, [*ROWS, (99, "no language", None)]), spec)
-    texts = [prose(70, 20, "vo"), "", "unseen ☃", ROWS[0][1]]
-    assert list(models) == ["el", "ka", "vo"]
-    for lang, model in models.items():
-        training = [text for _, text, own in ROWS if own == lang]
-        expected = [textbook_bits(training, text, order, modified) for text in texts]
-        assert Ngrams(pa.array(texts), spec).cross_entropy(model) == pytest.approx(expected)
-
-
-@pytest.mark.parametrize("max_ngrams", [0, 240])
-def test_ngrams_beyond_the_broadcast_are_scored_exactly(spark, max_ngrams):
-    models = fit_ngram_models(table(spark, ROWS), NgramSpec(str, 5, True, max_ngrams))
-    texts = [prose(70, 20, "vo"), "", "unseen ☃", ROWS[0][1], ROWS[0][1]]
-    readings = models.reader.value.read(pa.array(texts)).to_pylist()
-    rows = spark.createDataFrame(list(enumerate(readings)), f"row int, reading {READING}")
-    found = [row.reading.bits for row in sorted(models.completed(rows, "reading").collect())]
-    assert found[-1] == found[-2]
-    for lang, bits in zip(models, zip(*found), strict=True):
-        training = [text for _, text, own in ROWS if own == lang]
-        assert bits == pytest.approx([textbook_bits(training, text, 5, True) for text in texts])
-
-
-def test_a_split_model_is_within_its_bound_and_still_sums_to_one(spark):
-    spec = NgramSpec(str, 3, True, max_ngrams=240)
-    models = fit_ngram_models(table(spark, ROWS), spec)
-    assert 0 < sum(len(model.keys) for model in models.values()) <= 240
-    unlisted = models.unlisted.filter(f"model = {list(models).index('ka')}").select("key", "bits")
-    terms = sorted([*zip(*models["ka"]), *map(tuple, unlisted.collect())])
-    model = NgramModel(*map(np.array, zip(*terms)))
+    documents = table(spark, [*ROWS, (99, "no language", None)])
+    assert_textbook_bits(fit_ngram_models(documents, NgramSpec(str, order, modified)), ROWS)
+
+
+def test_folds_in_many_shards_are_scored_exactly(spark, monkeypatch):
+    rows = multilingual(24, n_words=30)
+    documents = table(spark, [*rows, (99, "in one fold only", "xx")])
+    models = fit_ngram_models(documents, NgramSpec(str, 5, True, max_ngrams=240), n_folds=2)
+    assert models.n_shards > 10
+    assert_textbook_bits(models, rows)
+    monkeypatch.setattr(ngram_arrays, "_PUT_ASIDE", 20)
+    assert_textbook_bits(models, rows)
+
+
+def test_a_sharded_model_is_within_its_bound_and_still_sums_to_one(spark):
+    models = fit_ngram_models(table(spark, ROWS), NgramSpec(str, 3, True, max_ngrams=240))
+    shards = [models.terms.load(TERMS, shard=number) for number in range(models.n_shards)]
+    assert 0 < len(shards[0]) <= 240 and max(map(len, shards[1:])) < 300
+    terms = pa.concat_tables(shards).to_pylist()
+    steps = Counter({term["key"]: term["steps"][0] for term in terms if term["lang"] == "ka"})
     seen = sorted({END, *(ord(character) for row in ROWS for character in row[1])})
     for context in ("ka", "a ", "zz"):
         grams = np.array([[*map(ord, context), symbol] for symbol in [*seen, 1]], np.uint32)
-        *known, unseen = np.exp2(model.log2_probability(Terms.of(grams)))
+        keys, places = Terms.of(grams)
+        bits = np.array([steps[key] for key in keys.tolist()])[places].sum(axis=0) * BIT_STEP
+        *known, unseen = np.exp2(-bits) / N_SYMBOLS
         assert sum(known) + unseen * (N_SYMBOLS - len(seen)) == pytest.approx(1)
+
+
+def test_there_may_be_thousands_of_labels(spark):
+    rows, spec = [(n, prose(n, 3), f"label {n}") for n in range(2000)], NgramSpec(str, 2, False)
+    found = bits_by_model(fit_ngram_models(table(spark, rows), spec), TEXTS[:1])
+    assert len(found) == 2000
+    assert found["label 7", 0] == pytest.approx([textbook.model_of([rows[7][1]], spec)(TEXTS[0])])

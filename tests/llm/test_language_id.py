@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pytest
@@ -15,7 +16,17 @@ from lotledger.llm.language_id import (
     identify_languages,
     keep_identified,
 )
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, bag, multilingual, prose, table
+from tests.llm import textbook
+from tests.llm.corpus import (
+    ODD_ROWS,
+    SYLLABLES,
+    bag,
+    gibberish,
+    multilingual,
+    prose,
+    table,
+    with_invalid_utf8,
+)
 from tests.support import rows_of
 
 
@@ -36,10 +47,10 @@ def test_the_job_is_accurate_on_held_out_documents(spark, sample, sample_documen
 
 
 def test_unknown_languages_keep_a_prediction_but_are_rejected(spark, fitted):
-    rows = [(0, "zwxy qjfb pphg " * 30), (1, "слово " * 50), (2, prose(-1, 100_000, "vo"))]
-    found = identify_languages(table(spark, rows), fitted)
+    rows = [(0, "zwxy qjfb pphg " * 30), (1, "слово " * 50), (2, prose(-1, 500_000, "vo"))]
+    found = identify_languages(with_invalid_utf8(table(spark, rows)), fitted)
     latin, cyrillic, known = found.orderBy("doc_id").collect()
-    assert latin.rejected and cyrillic.rejected and latin.lang_pred in fitted.models
+    assert latin.rejected and cyrillic.rejected and latin.lang_pred in SYLLABLES
     assert (known.lang_pred, known.rejected, known.score) == ("vo", False, pytest.approx(1))
 
 
@@ -71,14 +82,67 @@ def test_kept_rows_get_their_prediction_and_keep_other_columns(spark, fitted):
     assert bag(kept, "doc_id", "lang", "score", "reading") == {(0, "el", "extra", "extra"): 1}
 
 
-def test_predictions_do_not_depend_on_the_size_of_the_broadcast(spark, fitted):
-    documents = table(spark, [*multilingual(300), *ODD_ROWS])
-    small = fit_language_models(documents, replace(LETTER_NGRAMS, max_ngrams=30))
-    whole, split = (identify_languages(documents, each) for each in (fitted, small))
-    verdict = ("doc_id", "text", "row_key", "reading", "lang_pred", "rejected")
-    assert split.columns == whole.columns and bag(split, *verdict) == bag(whole, *verdict)
-    expected, found = (sorted(r.cross_entropy or 0 for r in f.collect()) for f in (whole, split))
-    assert found == pytest.approx(expected, rel=1e-12)
+def by_brute_force(rows, texts):
+    """Each text's language, score, cross-entropy and rejection, after learning from the rows."""
+    models, aside = {}, {}
+    for lang in sorted({lang for *_, lang in rows}):
+        drawn = sorted((zlib.crc32(text.encode()), text) for _, text, own in rows if own == lang)
+        aside[lang] = {text for draw, text in drawn[1:] if draw % 8 == 0}
+        learned = [text for _, text in drawn if text not in aside[lang]]
+        models[lang] = textbook.model_of(learned, LETTER_NGRAMS)
+
+    @cache
+    def ranking(text):
+        return sorted((model(text), lang) for lang, model in models.items())
+
+    def score(text, sharpness):
+        bits = np.array([each for each, _ in ranking(text)])
+        weight = sharpness * len(textbook.ngrams(text, LETTER_NGRAMS)) ** 0.5
+        return 1 / np.exp(weight * (bits[0] - bits)).sum()
+
+    def error(sharpness):
+        cases = ((text, ranking(text)[0][1] == lang) for lang in aside for text in aside[lang])
+        return sum((score(text, sharpness) - is_right) ** 2 for text, is_right in cases)
+
+    def level(model, lang, percent):
+        return np.percentile([round(models[model](text), 3) for text in right[lang]], percent)
+
+    right = {lang: [t for t in aside[lang] if ranking(t)[0][1] == lang] for lang in aside}
+    calibrated, sums = [lang for lang in right if right[lang]], dict.fromkeys(models, 0)
+    for lang in calibrated:
+        usual, high = level(lang, lang, [50, 99.5])
+        gap = min(level(lang, other, 0.5) for other in calibrated if other != lang) - high
+        leeway = high - usual + np.clip(gap / 2, 0, usual / 2)
+        sums[lang] = len(right[lang]) * np.array([usual, leeway])
+    pooled = sum(sums.values()) / sum(map(len, right.values()))
+    sharpness = min((2.0**power for power in range(-5, 2)), key=error)
+    for text in texts:
+        bits, lang = ranking(text)[0]
+        usual, leeway = (sums[lang] + pooled) / (len(right[lang]) + 1)
+        rejected = bits > usual + leeway * textbook.allowance(text, LETTER_NGRAMS)
+        yield lang, pytest.approx(score(text, sharpness), 1e-5), pytest.approx(bits), rejected
+
+
+@pytest.mark.parametrize("max_ngrams", [100, LETTER_NGRAMS.max_ngrams])
+def test_predictions_match_brute_force_at_any_size_of_shard(spark, max_ngrams):
+    rows = [*multilingual(150), (150, "una sola riga qui", "it")]
+    # Made-up mixtures of languages and of random letters, which make for doubtful cases.
+    texts = [f"{prose(-n, 20)} {prose(n, n, 'el')} {gibberish(n, n % 4)}" for n in range(40)]
+    texts += [prose(-n, n, "vo") for n in range(1, 9)] + ["una riga", "a", "слово"]
+    fitted = fit_language_models(table(spark, rows), replace(LETTER_NGRAMS, max_ngrams=max_ngrams))
+    found = identify_languages(table(spark, enumerate(texts)), fitted).orderBy("doc_id")
+    found = found.select("lang_pred", "score", "cross_entropy", "rejected").collect()
+    assert list(map(tuple, found)) == list(by_brute_force(rows, texts))
+    assert {row.rejected for row in found} == {True, False}
+
+
+def test_one_stray_label_changes_no_rejection(spark, fitted):
+    unknown = [(-n, gibberish(n, 60, "абвгдежзиклмнопрстуфх")) for n in range(1, 21)]
+    documents = table(spark, [*unknown, *multilingual(330)[270:]])
+    labelled = [*multilingual(300), *ODD_ROWS, (300, "una sola riga qui", "it")]
+    for models in (fitted, fit_language_models(table(spark, labelled))):
+        rejected = identify_languages(documents, models).filter("rejected")
+        assert bag(rejected, "doc_id", "text") == Counter(unknown)
 
 
 def test_a_tie_goes_to_the_first_language_by_name(spark):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,3 +42,28 @@ def test_each_stage_removes_its_own_cases(spark, library_ids):
 def test_an_empty_table_runs_through(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_an_unlabelled_corpus_is_passed_on_as_undetermined(spark):
+    docs = table(spark, [*((n, prose(n, 40)) for n in range(5)), (5, "12 34")])
+    passed = corpus_pipeline.identify_language(spark, docs, "")
+    assert bag(passed, "doc_id", "lang") == Counter((n, "und") for n in range(5))
+
+
+@pytest.mark.parametrize(
+    ("name", "blank_ones_stay", "n_long"),
+    [
+        ("language_id", False, 2),
+        ("quality_rules", False, 2),
+        ("near_duplicates", True, 1),
+        ("secret_scan", True, 2),
+        ("packing", True, 2),
+    ],
+)
+def test_each_stage_takes_blank_and_very_long_texts(spark, name, blank_ones_stay, n_long):
+    long = (100, prose(-1, 600_000), "ka")
+    docs = table(spark, [*multilingual(60), long, long, (101, None, "ka"), (102, "", None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    rows = result.filter("start = 0") if name == "packing" else result
+    expected = [*range(60), *[100] * n_long, *[101, 102] * blank_ones_stay]
+    assert bag(rows, "doc_id") == Counter(zip(expected))

@@ -1,6 +1,7 @@
 """The counts are exact, and the perplexity bands separate junk from prose."""
 
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -11,8 +12,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotledger.llm.jobs import quality_verdicts
-from lotledger.llm.quality import COUNTS, TEXT_NGRAMS, count_text, judge_quality
-from tests.llm.corpus import ODD_ROWS, bag, multilingual, prose, table, words
+from lotledger.llm.quality import COUNTS, TEXT_NGRAMS, Band, count_text, judge_quality
+from tests.llm import textbook
+from tests.llm.corpus import (
+    ODD_ROWS,
+    bag,
+    gibberish,
+    multilingual,
+    prose,
+    table,
+    with_invalid_utf8,
+    words,
+)
 from tests.support import rows_of
 
 TEXTS = st.lists(st.sampled_from(["a ", "b ", "a b a b ", "A", "é", "\n", "\r", "\xa0", "#", "|"]))
@@ -34,10 +45,39 @@ def counted(text):
     )
 
 
+def by_brute_force(rows):
+    """Each row's id, whether it is kept, and its perplexity with the band."""
+
+    def fold(text):
+        return zlib.crc32((text or "").encode()) % 2
+
+    def is_prose(text):
+        n_words, _, n_symbols, *_, failed = counted(text)
+        return not failed and 10 * n_symbols <= n_words
+
+    training, usual, measured = defaultdict(list), defaultdict(dict), []
+    for _, text, lang in rows:
+        if lang and is_prose(text):
+            training[lang, fold(text)].append(text)
+    models = {name: textbook.model_of(texts, TEXT_NGRAMS) for name, texts in training.items()}
+    for _, text, lang in rows:
+        others = [name for name in models if name[1] != fold(text)]
+        own = [name for name in others if name[0] == lang]
+        bits, name = min((models[name](text), name) for name in own or others)
+        measured.append((bits, name))
+        if is_prose(text):
+            usual[name][tuple(textbook.ngrams(text, TEXT_NGRAMS))] = round(bits, 3)
+    for (doc_id, text, _), (bits, name) in zip(rows, measured):
+        low, median, high = np.percentile(list(usual[name].values()), [25, 50, 75])
+        reach = max(4 * (high - low), median / 2) * textbook.allowance(text, TEXT_NGRAMS)
+        kept = not counted(text)[-1] and abs(bits - median) <= reach
+        yield doc_id or 0, kept, *np.exp2([bits, median - reach, median + reach])
+
+
 @settings(deadline=None)
-@given(st.lists(TEXTS.map("".join) | st.none(), min_size=1))
-def test_counts_match_their_definitions(texts):
-    counts = count_text(pa.array(texts, pa.string()))
+@given(st.lists(TEXTS.map("".join) | st.none(), min_size=1), st.sampled_from([2, 7, 1 << 21]))
+def test_counts_match_their_definitions(texts, window_bytes):
+    counts = count_text(pa.array(texts, pa.string()), window_bytes)
     found = zip(*(counts[name] for name in (*COUNTS, "base_failed")))
     assert list(found) == list(map(counted, texts))
 
@@ -55,13 +95,23 @@ def test_the_job_counts_exactly_and_agrees_with_unseen_labels(spark, sample, sam
     assert np.mean(kept[1]) > 0.99 and np.mean(kept[0]) < 0.15
 
 
+def test_random_letters_are_rejected_singly_and_as_copies(spark, sample_documents):
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in sample_documents]
+    made_up = [(-n, gibberish(min(n, 101), 120), "en") for n in range(1, 201)]
+    verdicts = judge_quality(table(spark, rows + made_up))
+    assert bag(verdicts.filter("doc_id < 0"), "reason") == {("high_perplexity",): 200}
+
+
 def test_both_bands_reject_and_odd_rows_get_a_verdict(spark):
+    # The debris and the tables of numbers are made up for the test.
+    numbers = (" ".join(f"{n:030}" for n in range(size)) for size in range(60, 68))
     cases = {
         (1000, prose(-1, 80).replace(" ", "$$$ "), "ka"): "high_perplexity",
-        (1001, " ".join(f"{n:030}" for n in range(60)), "ka"): "low_perplexity",
+        **{(1001, text, "ka"): "low_perplexity" for text in numbers},
         (1002, "ka mo " * 50, "ka"): "repetitive",
         (1003, prose(-2, 80, "vo"), None): None,
-        (1004, prose(-3, 100_000), "ka"): None,
+        (1004, prose(-3, 600_000), "ka"): None,
+        (1005, prose(-5, 80, "el"), "stray label"): None,
     }
     copies = [(2000 + n, prose(-4, 80, "el"), "el") for n in range(50)]
     rows = [*multilingual(300), *copies, *ODD_ROWS, *cases]
@@ -70,21 +120,28 @@ def test_both_bands_reject_and_odd_rows_get_a_verdict(spark):
     assert bag(verdicts, "doc_id", "reason", "kept") == Counter(
         (row[0], cases.get(row), not cases.get(row)) for row in rows
     )
-    assert verdicts.filter("doc_id = 1003").first().model_lang == "vo"
-
-
-def test_verdicts_do_not_depend_on_the_size_of_the_broadcast(spark):
-    # The debris in this text is made up for the test.
-    junk = (1000, prose(-1, 80).replace(" ", "$$$ "), "ka")
-    rows = [*multilingual(90), junk, (1001, prose(-2, 80, "vo"), None), *ODD_ROWS]
-    whole, split = (
-        judge_quality(table(spark, rows), spec)
-        for spec in (TEXT_NGRAMS, replace(TEXT_NGRAMS, max_ngrams=30))
-    )
-    verdict = ("doc_id", "kept", "reason", "model_lang")
-    assert bag(split, *verdict) == bag(whole, *verdict)
-    expected, found = (sorted(row.perplexity for row in each.collect()) for each in (whole, split))
-    assert found == pytest.approx(expected, rel=1e-12)
+    guessed = verdicts.filter("doc_id IN (1003, 1005)")
+    assert bag(guessed, "doc_id", "model_lang") == {(1003, "vo"): 1, (1005, "el"): 1}
+
+
+@pytest.mark.parametrize("max_ngrams", [300, TEXT_NGRAMS.max_ngrams])
+def test_verdicts_match_brute_force_at_any_size_of_shard(spark, max_ngrams):
+    # The debris in these texts is made up for the test, in amounts that straddle the band's edge.
+    mixed = [(1000 + n, f"{prose(-n, 80)} {gibberish(n, n)}", "ka") for n in range(1, 16)]
+    rows = [*multilingual(150), *mixed, (1100, prose(-2, 80, "vo"), None), *ODD_ROWS]
+    verdicts = judge_quality(table(spark, rows), replace(TEXT_NGRAMS, max_ngrams=max_ngrams))
+    columns = ("doc_id", "kept", "perplexity", "min_perplexity", "max_perplexity")
+    found = sorted(verdicts.fillna({"doc_id": 0}).select(*columns).collect())
+    assert np.allclose(found, sorted(by_brute_force(rows)), rtol=1e-6)
+    assert {row.kept for row in found if 1000 < row.doc_id < 1100} == {True, False}
+
+
+def test_a_text_on_the_edge_of_its_band_is_kept(spark):
+    one_per_fold = {zlib.crc32(f"\ufffd{prose(n, 40)}".encode()) % 2: n for n in range(9)}
+    rows = with_invalid_utf8(table(spark, [(n, prose(n, 40), "ka") for n in one_per_fold.values()]))
+    verdicts = judge_quality(rows, band=Band(spreads=0, below=0, above=0)).collect()
+    assert len(verdicts) == 2
+    assert all(row.kept and row.min_perplexity == row.max_perplexity > 1 for row in verdicts)
 
 
 def test_without_a_model_the_counts_decide(spark):
