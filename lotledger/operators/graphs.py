@@ -6,13 +6,11 @@ are linked. A hub of a million nodes is thus a million rows and not a trillion p
 Both searches are repeated joins whose result is saved after each pass, whatever a commune's size.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import lookup_skewed
-from lotledger.session import checkpointed, staged
+from lotledger.operators.joins import key_prefilter, lookup_skewed
+from lotledger.session import checkpointed, scratch_folder, staged
 
 COMMUNE = "commune_code"
 NODE = [COMMUNE, "node"]
@@ -52,23 +50,31 @@ def connected_components(members: DataFrame) -> DataFrame:
 
 
 def _lowest_source(rows: DataFrame, by: list[str]) -> DataFrame:
-    return rows.dropna(subset="source").groupBy(*by).agg(F.min("source").alias("source"))
+    return rows.groupBy(*by).agg(F.min("source").alias("source"))
 
 
 def nearest_sources(members: DataFrame) -> DataFrame:
     """For each node that can reach one with ``is_source``: the fewest ``hops`` and that ``source``.
 
-    Of several sources at that distance, the lowest is given. A pass takes one hop from the nodes
-    reached last, which carry their source, and then drops those nodes and their hubs.
+    Of several sources at that distance, the lowest is given. The memberships are written once. A
+    pass writes only the nodes that it reaches first, as one partition of the result. Links run both
+    ways, so a neighbour that is not new was reached in one of the two passes before.
     """
-    source, own = F.col("source"), F.when(F.col("is_source"), F.col("node"))
-    pending = staged(members.select(*NODE, "hub", own.alias("source")))
+    spark, members = members.sparkSession, staged(members.select(*NODE, "hub", "is_source"))
+    links, result = members.dropna(subset="hub").drop("is_source"), scratch_folder(spark)
+    reached = _lowest_source(members.where("is_source").withColumn("source", F.col("node")), NODE)
+    reader = spark.read.schema(reached.schema)
+
+    def step(start: DataFrame, shared: list[str], end: list[str]) -> DataFrame:
+        nearby = key_prefilter(start.select(*shared))(links)
+        return _lowest_source(lookup_skewed(nearby, start, shared, "inner"), end)
+
     levels = []
     while True:
-        levels.append(_lowest_source(pending, NODE).withColumn("hops", F.lit(len(levels))))
-        if pending.dropna(subset=["source", "hub"]).isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        unreached = pending.where(source.isNull()).drop("source")
-        offered = lookup_skewed(unreached, _lowest_source(pending, HUB), HUB)
-        remaining = offered.select(*NODE, F.when(source.isNull(), F.col("hub")).alias("hub"))
-        pending = staged(lookup_skewed(remaining, _lowest_source(offered, NODE), NODE))
+        levels.append(f"{result}/hops={len(levels)}")
+        reached.write.parquet(levels[-1])
+        frontier = reader.parquet(levels[-1])
+        if frontier.isEmpty():
+            return reader.parquet(result)
+        hubs = checkpointed(step(frontier, NODE, HUB))
+        reached = step(hubs, HUB, NODE).join(reader.parquet(*levels[-2:]), NODE, "anti")
