@@ -8,8 +8,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from lotledger.session import scratch_folder
-from lotledger.sources.files import open_folder
 from lotledger.sources.folders import qualified
+from lotledger.sources.listing import open_folder
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,9 @@ import hashlib
 import io
 import string
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import repeat
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lotledger.llm.batches import SLICE_BYTES, Batches, in_groups, in_slices
 from lotledger.llm.warc_format import Record, format_record, read_records, start_archive
 from lotledger.session import shuffle_tasks, staged
-from lotledger.sources.files import open_folder
 from lotledger.sources.folders import qualified
+from lotledger.sources.listing import open_folder
 from lotledger.sources.snapshots import publish
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -104,7 +106,8 @@ def write_archives(
 
     A null page is empty, a null URL is ``about:blank``, and white space in a URL is escaped. Rows
     that tie for the lowest id are all responses. A row without an id may revisit but is never
-    revisited. Other columns are ignored, and an empty table gives no archive.
+    revisited. A very long page is one record. Other columns are ignored, and an empty table gives
+    no archive.
     """
     spark = pages.sparkSession
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -135,23 +138,33 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
 
     The columns are ``file_path``, the frame's ``offset``, the header ``fields`` by lower-case name,
     ``http_head``, ``payload`` and ``error``. The version, the mandatory fields, the length, the
-    frame's checksum and the digests are checked. A record that fails, or is larger than
-    ``max_record_bytes``, has only its place and the ``error``; it never stops the job. An empty
-    file, or a row without a path, gives no rows.
+    frame's checksum and the digests are checked. A record that fails has only its place and the
+    ``error``; it never stops the job. One larger than ``max_record_bytes``, which a row could not
+    hold, has its ``fields`` too, and the records after it are read as usual. If the list gives
+    ``n_records``, each that a file falls short by gets a row with an error. An empty file, or a row
+    without a path, gives no other rows.
     """
 
     def weight(record: Record) -> int:
         return 1024 + len(record.payload or b"")
 
+    def records_of(listed: dict) -> Iterator[Record]:
+        root, n_read = open_folder(listed["folder"]), 0
+        with root.open_input_stream(listed["file_path"], compression=None) as file:
+            for record in read_records(io.BufferedReader(file, SLICE_BYTES), max_record_bytes):
+                n_read += 1
+                yield record
+        missing = Record(None, {}, error="missing record")
+        yield from repeat(missing, (listed.get("n_records") or 0) - n_read)
+
     def read(batches: Batches) -> Batches:
         for listed in (row for batch in batches for row in batch.to_pylist()):
-            name = listed["file_path"]
-            with open_folder(listed["folder"]).open_input_stream(name, compression=None) as file:
-                stream = io.BufferedReader(file, SLICE_BYTES)
-                for group in in_groups(read_records(stream, max_record_bytes), weight, SLICE_BYTES):
-                    yield pa.record_batch([[name] * len(group), *zip(*group)], schema=_RECORDS)
+            for group in in_groups(records_of(listed), weight, SLICE_BYTES):
+                names = [listed["file_path"]] * len(group)
+                yield pa.record_batch([names, *zip(*group)], schema=_RECORDS)
 
-    files = archives.select("folder", "file_path").dropna()
+    place = ["folder", "file_path"]
+    files = archives.select(*place, *{"n_records"} & set(archives.columns)).dropna(subset=place)
     dealt = files.repartition(shuffle_tasks(archives.sparkSession), "file_path")
     return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
@@ -159,7 +172,7 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
 def archived_pages(records: DataFrame) -> DataFrame:
     """Describe the records of ``write_archives`` as pages; a revisit has its original's figures.
 
-    A record that could not be read has the type ``damaged`` and nothing else.
+    A record that could not be read has the type ``damaged``, and its id if that is known.
     """
     field = F.col("fields")
     revisit = field["warc-type"] == "revisit"
@@ -171,6 +184,6 @@ def archived_pages(records: DataFrame) -> DataFrame:
         .otherwise(F.length("payload"))
         .alias("payload_bytes"),
         F.when(revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
-        F.coalesce(field["warc-type"], F.lit("damaged")).alias("record_type"),
+        F.when(F.isnull("error"), field["warc-type"]).otherwise("damaged").alias("record_type"),
         field["warc-refers-to-page-id"].try_cast("bigint").alias("refers_to"),
     )

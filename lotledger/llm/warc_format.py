@@ -16,6 +16,8 @@ _DICTIONARY = 0x184D2A5D
 _RUN_LENGTH_BLOCK = 1
 
 _DICTIONARY_BYTES = 32 * 1024
+_LARGEST_DICTIONARY = 128 << 20
+_HEAD_BYTES = 64 * 1024
 _BLANK_LINE = b"\r\n\r\n"
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -28,7 +30,7 @@ class Damaged(ValueError):
 class Record(NamedTuple):
     """What one frame held. Field names are in lower case."""
 
-    offset: int
+    offset: int | None
     fields: dict[str, str]
     http_head: bytes | None = None
     payload: bytes | None = None
@@ -59,20 +61,29 @@ def _take(stream: BinaryIO, size: int) -> bytes:
     return data
 
 
-def _rest_of_frame(stream: BinaryIO, max_bytes: int) -> bytes:
-    """Follow the block headers to the frame's end, so that bad content spoils no later frame."""
+def _skip(stream: BinaryIO, size: int) -> None:
+    for done in range(0, size, _HEAD_BYTES):
+        _take(stream, min(_HEAD_BYTES, size - done))
+
+
+def _rest_of_frame(stream: BinaryIO, max_bytes: int) -> tuple[bytes, int]:
+    """Follow the block headers to the frame's end, so that bad content spoils no later frame.
+
+    Returns the frame and its length. Of one above ``max_bytes``, the later blocks are not kept.
+    """
     frame = bytearray(_FRAME + _take(stream, 1))
     frame += _take(stream, zstandard.frame_header_size(frame) - len(frame))
     has_checksum = zstandard.get_frame_parameters(frame).has_checksum
-    last = False
+    length, last = len(frame), False
     while not last:
-        frame += _take(stream, 3)
-        header = int.from_bytes(frame[-3:], "little")
+        block = _take(stream, 3)
+        header = int.from_bytes(block, "little")
         last, kind, size = header & 1, header >> 1 & 3, header >> 3
-        frame += _take(stream, 1 if kind == _RUN_LENGTH_BLOCK else size)
-        if len(frame) > max_bytes:
-            raise Damaged("frame too large")
-    return frame + _take(stream, 4 * has_checksum)
+        block += _take(stream, (1 if kind == _RUN_LENGTH_BLOCK else size) + 4 * has_checksum * last)
+        if length <= max_bytes:
+            frame += block
+        length += len(block)
+    return frame, length
 
 
 def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
@@ -130,30 +141,45 @@ def _parse_record(offset: int, data: bytes) -> Record:
     return Record(offset, fields, http_head, payload)
 
 
+def _read_frame(
+    offset: int, frame: bytes, decompressor: zstandard.ZstdDecompressor, max_bytes: int
+) -> Record:
+    try:
+        if max(len(frame), zstandard.frame_content_size(frame)) <= max_bytes:
+            return _parse_record(offset, _decompress(decompressor, frame, max_bytes))
+    except (Damaged, zstandard.ZstdError) as error:
+        return Record(offset, {}, error=str(error))
+    try:
+        head = decompressor.stream_reader(frame).read(_HEAD_BYTES).partition(_BLANK_LINE)[0]
+        fields = _parse_fields(head)
+    except (Damaged, zstandard.ZstdError):
+        fields = {}
+    return Record(offset, fields, error="frame too large")
+
+
 def read_records(stream: BinaryIO, max_bytes: int) -> Iterator[Record]:
     """The records of an archive, one frame in memory at a time.
 
-    A bad record is returned with its ``error``. Where the frames themselves cannot be told apart
-    any more, one such record stands for the rest of the file.
+    A bad record is returned with its ``error``, and one above ``max_bytes`` with its fields too.
+    Where the frames themselves cannot be told apart any more, one such record stands for the rest
+    of the file.
     """
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
         while magic := stream.read(4):
             number = int.from_bytes(magic, "little")
             if magic == _FRAME:
-                frame = _rest_of_frame(stream, max_bytes)
-                try:
-                    yield _parse_record(offset, _decompress(decompressor, frame, max_bytes))
-                except (Damaged, zstandard.ZstdError) as error:
-                    yield Record(offset, {}, error=str(error))
-                offset += len(frame)
+                frame, length = _rest_of_frame(stream, max_bytes)
+                yield _read_frame(offset, frame, decompressor, max_bytes)
+                offset += length
             elif number in _SKIPPABLE:
                 size = int.from_bytes(_take(stream, 4), "little")
-                if size > max_bytes:
+                if number != _DICTIONARY:
+                    _skip(stream, size)
+                elif size > _LARGEST_DICTIONARY:
                     raise Damaged("frame too large")
-                content = _take(stream, size)
-                if number == _DICTIONARY:
-                    decompressor = _load_dictionary(content, max_bytes)
+                else:
+                    decompressor = _load_dictionary(_take(stream, size), _LARGEST_DICTIONARY)
                 offset += 8 + size
             else:
                 raise Damaged("not a Zstandard frame")

@@ -14,7 +14,7 @@ from lotledger.llm.jobs import warc_round_trip
 from lotledger.llm.jobs_sql import ARCHIVED_PAGES
 from lotledger.llm.warc import archived_pages, read_archives, write_archives
 from lotledger.llm.warc_format import format_record, read_records, start_archive
-from tests.llm.corpus import bag, table
+from tests.llm.corpus import bag, gibberish, table
 from tests.support import assert_same_rows, rows_of
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -99,6 +99,27 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     }
 
 
+def test_an_oversized_record_costs_no_other_and_lost_ones_are_counted(spark, tmp_path):
+    rows = [(n, None, gibberish(n, 60_000 if n == 1 else 30)) for n in range(4)]
+    archives = write_archives(table(spark, rows, PAGES, 1).orderBy("page_id"), str(tmp_path), NOON)
+    pages = archived_pages(read_archives(archives, max_record_bytes=5000))
+    kinds = ["response", "damaged", "response", "response"]
+    assert bag(pages, "page_id", "record_type") == Counter(enumerate(kinds))
+
+    (file,) = tmp_path.glob("v*/*.warc.zst")
+    file.write_bytes(file.read_bytes()[: read_archives(archives).collect()[2].offset])
+    assert bag(read_archives(archives), "error") == {(None,): 2, ("missing record",): 2}
+
+
+def test_the_job_matches_its_sql_on_pages_that_repeat(spark, sample, tmp_path):
+    rows = [(n, None, [None, "short", "é" * 50, gibberish(n % 3, 40)][n % 4]) for n in range(40)]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = f"WITH pages AS (FROM '{tmp_path}/pages.parquet/*.parquet')"
+    expected = sample.query(f"{pages} FROM ({ARCHIVED_PAGES})")
+    assert sum(row["record_type"] == "revisit" for row in expected) == 16
+    assert_same_rows(rows_of(warc_round_trip(spark, str(tmp_path))), expected)
+
+
 def test_an_empty_table_gives_no_archive(spark, tmp_path):
     assert read_archives(write_archives(table(spark, [], PAGES), str(tmp_path), NOON)).count() == 0
 
