@@ -1,105 +1,66 @@
 """Conversations as training text, after the cheapest repair that makes their roles legal.
 
-A task never holds more than ``part_turns`` turns of a conversation. A longer one is cut into
-parts, each of which is reduced to its cost matrix. The matrices are multiplied up a tree, and the
-states at the cuts are handed back down it. So the repair is the cheapest for the whole
-conversation, although every part is written on its own.
+A task never holds more than ``part_turns`` turns of a conversation. A longer one is worked in
+parts, which changes nothing in the result.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotledger.llm.batches import SLICE_BYTES, Batches, in_groups
-from lotledger.llm.roles import (
-    START,
-    Costs,
-    Template,
-    cheapest_states,
-    claimed_role,
-    product,
-    render,
-)
+from lotledger.llm.roles import Costs, Template, cheapest_states, claimed_role, product, render
+from lotledger.llm.stretches import MATRIX, Programme, as_whole, by_part, with_end_states
+from lotledger.llm.tables import valid_text
 from lotledger.operators.groups import HotGroups
 from lotledger.session import staged
 
-_COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "repair_cost")
+REPAIRS = ("n_merged", "n_relabelled", "n_inserted", "repair_cost")
 _RENDERED = pa.schema(
     {
-        **dict.fromkeys(("conv_id", "part", *_COUNTS), pa.int64()),
-        "roles": pa.list_(pa.string()),
-        "text": pa.string(),
+        **dict.fromkeys(("conv_id", "position"), pa.int64()),
+        **dict.fromkeys(("role", "text"), pa.string()),
         "assistant_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        **dict.fromkeys(REPAIRS, pa.int64()),
     }
 )
-_STATES = pa.struct(dict(conv_id=pa.int64(), part=pa.int64(), first=pa.int32(), last=pa.int32()))
-_MATRIX = "array<array<double>>"
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
-def _whole(parts: DataFrame) -> DataFrame:
-    """Mark parts that reach from a conversation's start to its end."""
-    return parts.withColumns({"first": F.lit(START), "last": F.lit(None).cast("int")})
-
-
-def _states_at_cuts(parts: DataFrame, n_parts: int, fan_in: int, costs: Costs) -> DataFrame:
-    """From each part's ``matrix`` to its ``first`` and ``last`` state, null at the very end."""
-    if n_parts <= 1:
-        return _whole(parts).select("conv_id", "part", "first", "last")
-
-    @F.arrow_udf(_MATRIX)
-    def multiplied(children: pa.Array) -> pa.Array:
-        return pa.array([product(np.array(matrices)).tolist() for matrices in children.to_pylist()])
-
-    def hand_down(batches: Batches) -> Batches:
-        for batch in batches:
-            rows = []
-            for parent in batch.to_pylist():
-                matrices = np.array(parent["children"])
-                states = cheapest_states(matrices, parent["first"], parent["last"], costs)
-                states[-1] = parent["last"]
-                rows += [
-                    (parent["conv_id"], parent["part"] * fan_in + at, *states[at : at + 2])
-                    for at in range(len(matrices))
-                ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, _STATES))
-
-    children = F.sort_array(F.collect_list(F.struct("part", "matrix")))["matrix"]
-    parents = staged(
-        parts.groupBy("conv_id", F.floor(F.col("part") / fan_in).alias("parent"))
-        .agg(children.alias("children"))
-        .withColumnRenamed("parent", "part")
-    )
-    merged = parents.withColumn("matrix", multiplied("children"))
-    above = _states_at_cuts(merged, -(-n_parts // fan_in), fan_in, costs)
-    return _with_states(parents, above).mapInArrow(
-        hand_down, "conv_id bigint, part bigint, first int, last int"
-    )
-
-
-def _with_states(parts: DataFrame, states: DataFrame) -> DataFrame:
-    states = states.withColumnsRenamed({"conv_id": "of_conv", "part": "of_part"})
-    same = F.expr("conv_id <=> of_conv AND part = of_part")
-    return parts.join(states, same).drop("of_conv", "of_part")
-
-
 def _long_parts(turns: DataFrame, most_turns: int, part_turns: int, costs: Costs) -> DataFrame:
+    """The parts, each with the states at its ends and that ``following`` the next turn."""
     turn_matrices = costs.matrices()
 
-    @F.arrow_udf(_MATRIX)
+    def matrices_of(names: list[str | None]) -> np.ndarray:
+        return turn_matrices[list(map(claimed_role, names))]
+
+    @F.arrow_udf(MATRIX)
     def matrix(roles: pa.Array) -> pa.Array:
-        claims = (list(map(claimed_role, names)) for names in roles.to_pylist())
-        return pa.array([product(turn_matrices[claimed]).tolist() for claimed in claims])
+        return pa.array([product(matrices_of(names)).tolist() for names in roles.to_pylist()])
 
+    @F.arrow_udf("int")
+    def first_role(roles: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        each = zip(map(matrices_of, roles.to_pylist()), firsts.to_pylist(), lasts.to_pylist())
+        return pa.array([cheapest_states(*part, costs)[1] for part in each], pa.int32())
+
+    programme = Programme(
+        lambda matrices: product(np.array(matrices)).tolist(),
+        lambda matrices, first, last: cheapest_states(np.array(matrices), first, last, costs),
+    )
     numbered = HotGroups(["conv_id"]).position(turns.distinct(), _TURN_ORDER, "position")
     part = F.floor((F.col("position") - 1) / part_turns).alias("part")
     ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
     parts = staged(numbered.groupBy("conv_id", part).agg(ordered.alias("turns")))
-    matrices = parts.select("conv_id", "part", matrix("turns.role").alias("matrix"))
-    n_parts = -(-most_turns // part_turns)
-    return _with_states(parts, staged(_states_at_cuts(matrices, n_parts, part_turns, costs)))
+    roles = parts.select("conv_id", "part", "turns.role")
+    matrices, n_parts = roles.withColumn("matrix", matrix("role")), -(-most_turns // part_turns)
+    ends = staged(with_end_states(roles, matrices, n_parts, part_turns, programme))
+    following = first_role("role", "first", "last").alias("following")
+    ahead = ends.select("conv_id", (F.col("part") - 1).alias("part"), following)
+    return by_part(parts, by_part(ends.drop("role"), ahead))
 
 
 def format_chats(
@@ -110,46 +71,74 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    There is one row per conversation, or per ``part`` of ``part_turns`` turns (at least 2) of a
-    longer one; the parts' texts, joined in order, are the conversation. A row has the numbers and
-    cost of its repairs, the ``roles`` of the messages that it opens, its ``text``, and the
-    ``assistant_spans`` of that text to train on, in code points. No turn's text is lost.
+    There is one row per turn, whatever the length of the conversation: its ``position`` from 0, its
+    new ``role``, the ``REPAIRS`` made at it, and its ``text`` with the template's marks. The texts,
+    joined in order, are the conversation; ``chat_examples`` does that. No turn's text is lost.
+
+    The ``assistant_spans`` of a text, in code points, are what to train on: the words of a turn
+    that was the assistant's before the repair too, with the end mark if it closes the message.
 
     Turns are ordered by number, null last, then by role and text. Equal rows count once. A null
-    text is empty, a null or unknown role gets the one that fits best, and rows without a
-    conversation id are one conversation. Other columns are ignored.
+    text is empty, a very long one stays whole, and bytes that are not UTF-8 become U+FFFD. A null
+    or unknown role gets the one that fits best, and rows without a conversation id are one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
     if part_turns < 2:
         raise ValueError("part_turns must be at least 2")
     turn_matrices = costs.matrices()
 
-    def repair(part: dict) -> dict:
+    def repair(part: dict) -> Iterator[dict]:
         matrices = turn_matrices[[claimed_role(turn["role"]) for turn in part["turns"]]]
-        states = cheapest_states(matrices, part["first"], part["last"], costs)
-        return part | render(part["turns"], states, part["last"] is None, costs, template)
+        states = [*cheapest_states(matrices, part["first"], part["last"], costs), part["following"]]
+        rendered = render(part["turns"], states, costs, template)
+        for position, turn in enumerate(rendered, part["part"] * part_turns):
+            yield turn | {"conv_id": part["conv_id"], "position": position}
 
     def write(batches: Batches) -> Batches:
-        repaired = (repair(part.as_py()) for batch in batches for part in batch.to_struct_array())
-        for rows in in_groups(repaired, lambda row: len(row["text"]), SLICE_BYTES):
+        parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
+        repaired = (turn for part in parts for turn in repair(part))
+        for rows in in_groups(repaired, lambda row: 64 + len(row["text"]), SLICE_BYTES):
             yield pa.RecordBatch.from_pylist(rows, _RENDERED)
 
     turns = conversations.select(
         F.col("conv_id").cast("bigint"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        F.col("role").cast("string"),
-        F.col("text").cast("string"),
+        valid_text("role"),
+        valid_text(),
     )
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ones = staged(sizes.filter(F.col("count") > part_turns))
     is_long = F.expr("conv_id <=> long_id")
-    parts = _whole(
+    parts = as_whole(
         turns.join(long_ones, is_long, "anti")
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns"))
-        .withColumn("part", F.lit(0).cast("bigint"))
+        .withColumns({"part": F.lit(0).cast("bigint"), "following": F.lit(None).cast("int")})
     )
     if most_turns := long_ones.agg(F.max("count")).first()[0]:
         long_turns = turns.join(long_ones, is_long, "semi")
         parts = parts.unionByName(_long_parts(long_turns, most_turns, part_turns, costs))
     return parts.mapInArrow(write, from_arrow_schema(_RENDERED))
+
+
+def chat_examples(rendered: DataFrame, max_turns: int) -> DataFrame:
+    """Join the rows of ``format_chats`` into one ``example`` per run of ``max_turns`` turns.
+
+    An example has its ``n_turns``, its ``text`` with the ``assistant_spans``, and its ``REPAIRS``.
+    """
+
+    def moved(span: Column) -> Column:
+        return F.struct(*((span[end] + F.col("before")).alias(end) for end in ("start", "end")))
+
+    numbered = rendered.withColumn("example", F.floor(F.col("position") / max_turns))
+    so_far = Window.partitionBy("conv_id", "example").orderBy("position")
+    placed = numbered.withColumn("before", F.sum(F.length("text")).over(so_far) - F.length("text"))
+    turn = F.struct("position", "text", F.transform("assistant_spans", moved).alias("spans"))
+    turns = F.sort_array(F.collect_list(turn))
+    return placed.groupBy("conv_id", "example").agg(
+        F.count("*").alias("n_turns"),
+        F.array_join(turns["text"], "").alias("text"),
+        F.flatten(turns["spans"]).alias("assistant_spans"),
+        *(F.sum(name).alias(name) for name in REPAIRS),
+    )

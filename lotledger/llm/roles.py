@@ -8,11 +8,9 @@ Costs are whole numbers. The fraction of a matrix entry ranks the ways that end
 which settles ties alike wherever a conversation is cut.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 
@@ -21,10 +19,10 @@ START, SYSTEM, USER, ASSISTANT = STATES = range(len(ROLES))
 # An optional system message, then user and assistant by turns. The assistant speaks last.
 FOLLOWERS = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 FINAL = ASSISTANT
-# What common chat formats call the roles.
+# What common chat formats call the roles. A tool's output is input to the model, like a user's.
 ROLE_NAMES = {
     **dict.fromkeys(("system", "developer"), SYSTEM),
-    **dict.fromkeys(("user", "human"), USER),
+    **dict.fromkeys(("user", "human", "tool", "function"), USER),
     **dict.fromkeys(("assistant", "bot", "model"), ASSISTANT),
 }
 
@@ -119,53 +117,43 @@ class Template:
     """
 
     opening: str = "<|im_start|>{role}\n"
-    closing: str = "<|im_end|>\n"
+    end_mark: str = "<|im_end|>"
+    after_end: str = "\n"
     joint: str = "\n\n"
     escapes: tuple[tuple[str, str], ...] = (("<|im_", "< |im_"),)
 
-
-def _steps(
-    turns: Sequence[dict], states: Sequence[int], ends: bool, costs: Costs
-) -> Iterator[tuple[str, int, str]]:
-    """The repaired stretch's pieces: whether opened, merged or inserted, the role and the text."""
-    for turn, (state, target) in zip(turns, pairwise(states)):
-        merged = costs.merges(state, target)
-        yield from (("inserted", role, "") for role in (() if merged else bridge(state, target)))
-        yield "merged" if merged else "opened", target, turn["text"] or ""
-    if ends:
-        yield from (("inserted", role, "") for role in _closing(states[-1]))
+    def empty_messages(self, roles: Sequence[int]) -> str:
+        """Messages of these roles without a text."""
+        openings = (self.opening.format(role=ROLES[role]) for role in roles)
+        return "".join(opening + self.end_mark + self.after_end for opening in openings)
 
 
 def render(
-    turns: Sequence[dict], states: Sequence[int], ends: bool, costs: Costs, template: Template
-) -> dict:
-    """Write out a stretch of turns along ``states``, and account for its repairs."""
-    pieces, roles, spans, kinds = [], [], [], Counter()
-    length, is_open = 0, states[0] != START
-    for kind, role, text in _steps(turns, states, ends, costs):
-        if kind == "merged":
-            lead = template.joint
-        else:
-            lead = template.closing * is_open + template.opening.format(role=ROLES[role])
-            roles.append(ROLES[role])
+    turns: Sequence[dict], states: Sequence[int | None], costs: Costs, template: Template
+) -> Iterator[dict]:
+    """Write out each turn of a stretch, and account for its repairs.
+
+    ``states`` are the one before the stretch, that of each turn, and that of the turn after it,
+    which is ``None`` at the end of the conversation.
+    """
+    for turn, before, role, following in zip(turns, states, states[1:], states[2:]):
+        merged, claimed = costs.merges(before, role), claimed_role(turn["role"])
+        leading = () if merged else bridge(before, role)
+        trailing = _closing(role) if following is None else ()
+        ends_message = following is None or not costs.merges(role, following)
+        said = turn["text"] or ""
         for mark, harmless in template.escapes:
-            text = text.replace(mark, harmless)
-        pieces += [lead, text]
-        length, is_open = length + len(lead) + len(text), True
-        kinds[kind] += 1
-        if role == ASSISTANT and text:
-            spans.append({"start": length - len(text), "end": length})
-    claims = [claimed_role(turn["role"]) for turn in turns]
-    changed = [claim for claim, role in zip(claims, states[1:]) if claim != role]
-    return {
-        "n_turns": len(turns),
-        "n_merged": kinds["merged"],
-        "n_relabelled": len(changed),
-        "n_inserted": kinds["inserted"],
-        "repair_cost": costs.merge * kinds["merged"]
-        + costs.insert * kinds["inserted"]
-        + costs.relabel * (len(changed) - changed.count(START)),
-        "roles": roles,
-        "text": "".join(pieces) + template.closing * ends,
-        "assistant_spans": spans,
-    }
+            said = said.replace(mark, harmless)
+        opening = template.joint if merged else template.opening.format(role=ROLES[role])
+        lead = template.empty_messages(leading) + opening
+        text = lead + said + template.end_mark * ends_message
+        is_target = claimed == role == ASSISTANT and bool(said)
+        yield {
+            "role": ROLES[role],
+            "text": text + template.after_end * ends_message + template.empty_messages(trailing),
+            "assistant_spans": [{"start": len(lead), "end": len(text)}] * is_target,
+            "n_merged": int(merged),
+            "n_relabelled": int(claimed != role),
+            "n_inserted": len(leading) + len(trailing),
+            "repair_cost": costs.move(claimed, before, role) + costs.insert * len(trailing),
+        }

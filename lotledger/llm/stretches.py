@@ -36,10 +36,11 @@ def as_whole(parts: DataFrame) -> DataFrame:
     return parts.withColumns({"first": F.lit(0), "last": F.lit(None).cast("int")})
 
 
-def _with_states(parts: DataFrame, states: DataFrame) -> DataFrame:
-    states = states.withColumnsRenamed({"conv_id": "of_conv", "part": "of_part"})
+def by_part(parts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add to each ``conv_id`` and ``part`` its row of ``facts``, if it has one."""
+    facts = facts.withColumnsRenamed({"conv_id": "of_conv", "part": "of_part"})
     same = F.expr("conv_id <=> of_conv AND part = of_part")
-    return parts.join(states, same).drop("of_conv", "of_part")
+    return parts.join(facts, same, "left").drop("of_conv", "of_part")
 
 
 def _states_at_cuts(parts: DataFrame, n_parts: int, fan_in: int, programme: Programme) -> DataFrame:
@@ -70,7 +71,7 @@ def _states_at_cuts(parts: DataFrame, n_parts: int, fan_in: int, programme: Prog
     )
     merged = parents.withColumn("matrix", multiplied("children"))
     above = _states_at_cuts(merged, -(-n_parts // fan_in), fan_in, programme)
-    return _with_states(parents, above).mapInArrow(
+    return by_part(parents, above).mapInArrow(
         hand_down, "conv_id bigint, part bigint, first int, last int"
     )
 
@@ -82,4 +83,4 @@ def with_end_states(
 
     ``matrices`` has each part's ``matrix``, and no conversation has more than ``n_parts``.
     """
-    return _with_states(parts, staged(_states_at_cuts(matrices, n_parts, fan_in, programme)))
+    return by_part(parts, staged(_states_at_cuts(matrices, n_parts, fan_in, programme)))

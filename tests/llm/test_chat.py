@@ -2,19 +2,17 @@
 
 import random
 import re
-from collections import defaultdict
 from itertools import product
 
-import pyarrow as pa
 import pytest
 
-from lotledger.llm.chat import format_chats
+from lotledger.llm.chat import chat_examples, format_chats
 from lotledger.llm.jobs import formatted_chats
 from lotledger.llm.roles import START, Costs, Template, cheapest_states, claimed_role, render
 from tests.llm.corpus import table
-from tests.support import rows_of
+from tests.llm.turns import TURNS
+from tests.support import assert_same_rows, rows_of
 
-TURNS = pa.schema(dict(conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string()))
 NAMES = ("system", "user", "assistant", None)
 LEGAL = re.compile("s?(ua)+")
 
@@ -37,13 +35,16 @@ def cheapest_by_search(names, costs):
     )
 
 
-def joined(parts):
-    whole = defaultdict(lambda: ["", "", 0])
-    for part in sorted(parts, key=lambda part: part["part"]):
-        initials = "".join(role[0] for role in part["roles"])
-        for at, more in enumerate((part["text"], initials, part["repair_cost"])):
-            whole[part["conv_id"]][at] += more
-    return whole
+def joined(rendered):
+    return {row["conv_id"]: row for row in rows_of(chat_examples(rendered, max_turns=1000))}
+
+
+def initials(text):
+    return "".join(re.findall(r"<\|im_start\|>(.)", text))
+
+
+def targets(chat):
+    return [chat["text"][span["start"] : span["end"]] for span in chat["assistant_spans"]]
 
 
 @pytest.mark.parametrize("costs", [Costs(), Costs(merge=5, insert=1, relabel=3), Costs(3, 4, 1)])
@@ -52,10 +53,11 @@ def test_the_repair_is_the_cheapest_legal_one(costs):
         matrices = costs.matrices()[list(map(claimed_role, names))]
         states = cheapest_states(matrices, START, None, costs)
         turns = [{"role": name, "text": "x"} for name in names]
-        result = render(turns, states, True, costs, Template())
-        assert LEGAL.fullmatch("".join(role[0] for role in result["roles"]))
-        assert result["repair_cost"] == cheapest_by_search(names, costs)
-        assert result["text"].count("x") == len(names)
+        rendered = list(render(turns, [*states, None], costs, Template()))
+        text = "".join(turn["text"] for turn in rendered)
+        assert LEGAL.fullmatch(initials(text)) and text.count("<|im_end|>") == len(initials(text))
+        assert sum(turn["repair_cost"] for turn in rendered) == cheapest_by_search(names, costs)
+        assert text.count("x") == len(names)
 
 
 def test_odd_turns_are_rendered(spark):
@@ -66,11 +68,11 @@ def test_odd_turns_are_rendered(spark):
         (1, None, None, "é😀"),
         (None, 5, "assistant", None),
     ]
-    found = {row["conv_id"]: row for row in rows_of(format_chats(table(spark, rows, TURNS)))}
+    found = joined(format_chats(table(spark, rows, TURNS)))
     assert found[1]["text"] == (
         "<|im_start|>user\nhi\n\n< |im_end|><|im_end|>\n<|im_start|>assistant\né😀<|im_end|>\n"
     )
-    assert [found[1]["text"][s["start"] : s["end"]] for s in found[1]["assistant_spans"]] == ["é😀"]
+    assert targets(found[1]) == []
     counts = ("n_turns", "n_merged", "n_relabelled", "repair_cost")
     assert [found[1][name] for name in counts] == [3, 1, 1, 2]
     assert found[None]["text"] == (
@@ -79,6 +81,24 @@ def test_odd_turns_are_rendered(spark):
     assert (found[None]["n_inserted"], found[None]["assistant_spans"]) == (1, [])
 
 
+def test_only_the_assistants_own_words_and_end_marks_are_trained_on(spark):
+    chats = [
+        ["user", "tool", "user", "assistant"],
+        ["user", "user"],
+        ["user", "narrator", "user", "assistant", "assistant"],
+        ["assistant", "assistant"],
+    ]
+    rows = [(n, at, r, f"é😀{at}") for n, roles in enumerate(chats) for at, r in enumerate(roles)]
+    found = joined(format_chats(table(spark, rows, TURNS)))
+    assert [targets(found[n]) for n in range(4)] == [
+        ["é😀3<|im_end|>"],
+        [],
+        ["é😀3", "é😀4<|im_end|>"],
+        ["é😀1<|im_end|>"],
+    ]
+    assert found[0]["repair_cost"] == 4
+
+
 def test_cutting_long_conversations_changes_nothing(spark):
     rng = random.Random(1)
     sizes = {None: 9, 1: 70, 2: 4, 3: 5, 4: 16, 5: 1}
@@ -88,16 +108,14 @@ def test_cutting_long_conversations_changes_nothing(spark):
         for n in range(size)
     ]
     turns = table(spark, [*rows, *[rows[-1]] * 9, (6, 0, "user", "long " * 200_000)], TURNS)
-    parts = rows_of(format_chats(turns, part_turns=4))
-    assert max(part["n_turns"] for part in parts) == 4
-    assert joined(parts) == joined(rows_of(format_chats(turns)))
+    assert_same_rows(rows_of(format_chats(turns, part_turns=4)), rows_of(format_chats(turns)))
 
 
 def test_the_job_keeps_every_turn(spark, sample):
-    whole = joined(rows_of(formatted_chats(spark, sample.folder)))
-    assert all(LEGAL.fullmatch(initials) for _, initials, _ in whole.values())
+    whole = joined(formatted_chats(spark, sample.folder))
+    assert all(LEGAL.fullmatch(initials(chat["text"])) for chat in whole.values())
     for turn in sample.query(f"FROM '{sample.folder}/conversations.parquet'"):
-        assert turn["text"] in whole[turn["conv_id"]][0]
+        assert turn["text"] in whole[turn["conv_id"]]["text"]
 
 
 def test_an_empty_table_gives_no_rows(spark):
