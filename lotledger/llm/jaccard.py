@@ -7,12 +7,15 @@
 3. The lists are probed with block skipping. Long ones are cut into slices, a task per two slices.
 4. Only the texts of families that met often enough, or have several members, are read again.
    Their overlaps are derived from those of the families' leaders.
+5. Families with the same partners are gathered into blocks of bounded size, and a task compares
+   two blocks, so that one copy of a family serves many pairs.
 
-The ordering of shingles, the families and the slices decide how much work there is, never which
+The ordering of shingles, the families, slices and blocks decide how much work there is, never which
 links are found. Shingles are compared by their 64-bit hashes.
 """
 
 from dataclasses import dataclass
+from itertools import groupby
 from typing import TypeVar
 
 import numpy as np
@@ -25,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from lotledger.llm.batches import (
     Batches,
     Ragged,
+    bounds_of,
     hash_each,
     in_groups,
     in_slices,
@@ -36,7 +40,7 @@ from lotledger.llm.components import NODE, OUTCOMES, LinkTally, label_rows, node
 from lotledger.llm.set_relations import Family, block_skip_pairs, overlaps
 from lotledger.llm.tables import id_and_text
 from lotledger.operators.joins import key_prefilter
-from lotledger.session import staged
+from lotledger.session import concurrently, staged
 
 Size = TypeVar("Size", int, Column)
 
@@ -63,6 +67,7 @@ class JaccardJoin:
     family_members: int = 256
     family_bytes: int = 4 << 20
     slice_entries: int = 1024
+    block_families: int = 16
 
     def least_overlap(self, size: Size) -> Size:
         """The fewest shingles that a set of this size shares in a link."""
@@ -238,23 +243,25 @@ def _probe(batches: Batches) -> Batches:
             yield pa.record_batch({"left": left, "right": right, "size": sizes[smaller[ours]]})
 
 
-def _family_pairs(lists: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of families, equal or not, that can hold a link; a row for each ``family``."""
+def _family_pairs(lists: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The pairs of a ``left`` and a higher ``right`` family that can hold a link."""
     ordered = lists.repartition("list").sortWithinPartitions("list", "size", F.desc("reach"))
     needed = F.least(join.least_overlap(F.min("size")), _witnesses(F.min("size")))
-    between = (
+    return (
         ordered.mapInArrow(_probe, "left bigint, right bigint, size bigint")
         .groupBy("left", "right")
         .agg((F.count("*") >= needed).alias("often_enough"))
         .filter("often_enough AND left != right")
-        .select("left", "right", F.explode(F.array("left", "right")).alias("family"))
+        .select("left", "right")
     )
-    within = sets.filter("has_kin").select("family").distinct()
-    return between.union(within.select("family", "family", "family"))
 
 
-def _sides(texts: DataFrame, members: DataFrame, pairs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Pack each family from its texts as a leader and differences, and give it to its pairs."""
+def _both_ends(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("family", F.explode(F.array("left", "right")))
+
+
+def _packed_families(texts: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``family`` once, ``packed`` from its texts as a leader and differences."""
 
     def parts(listed: pa.ListScalar) -> tuple:
         nodes, copies, member_texts = listed.values.flatten()
@@ -267,49 +274,68 @@ def _sides(texts: DataFrame, members: DataFrame, pairs: DataFrame, join: Jaccard
 
     wanted = key_prefilter(members.select("doc_id", "row_key"))(texts)
     same_row = [wanted[name].eqNullSafe(members[name]) for name in ("doc_id", "row_key")]
-    roles = pairs.groupBy("family").agg(F.collect_list(F.struct("left", "right")).alias("pairs"))
     return (
         wanted.join(members, same_row)
         .groupBy("family")
         .agg(F.collect_set(F.struct("node", "copies", "text")).alias("members"))
-        .join(roles, "family")
-        .withColumn("packed", pack("members"))
-        .select(F.inline("pairs"), "packed")
+        .select("family", pack("members").alias("packed"))
     )
 
 
+def _tiles(pairs: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Per ``tile`` of two blocks, each ``family`` that it needs and its higher ``partners`` there.
+
+    Families whose lowest partner is the same, as in a group of near copies, are dealt over as many
+    blocks as their number calls for.
+    """
+    anchors = staged(_both_ends(pairs).groupBy("family").agg(F.min("left").alias("anchor")))
+    n_blocks = F.ceil(F.count("*") / join.block_families).alias("n_blocks")
+    crowded = staged(anchors.groupBy("anchor").agg(n_blocks).filter("n_blocks > 1"))
+    block = F.xxhash64("anchor", F.pmod("family", "n_blocks"))
+    blocks = staged(anchors.join(crowded, "anchor", "left").select("family", block.alias("block")))
+    for end in ("left", "right"):
+        pairs = pairs.join(blocks.toDF(end, f"{end}_block"), end)
+    tile = F.xxhash64(F.sort_array(F.array("left_block", "right_block"))).alias("tile")
+    partner = F.nullif("right", "family")
+    return _both_ends(pairs).groupBy(tile, "family").agg(F.collect_list(partner).alias("partners"))
+
+
 def _unpack(packed: pa.StructScalar) -> Family:
     leader, changes, bounds = (packed[n].values.to_numpy() for n in ("leader", "changes", "bounds"))
     return Family.from_changes(leader, Ragged(changes, bounds))
 
 
-def _compare(sides: list[pa.StructScalar], percent: int) -> Batches:
-    """The outcomes of the links within one family, or between two."""
-    families = [_unpack(side) for side in sides]
-    left, right = families[0], families[-1]
-    shared = overlaps(left, right)
-    linked = 100 * shared >= percent * (left.sizes()[:, None] + right.sizes() - shared)
-    ours, theirs = np.nonzero(np.triu(linked, 1) if left is right else linked)
-    if len(ours):
-        nodes = pa.concat_arrays([side["nodes"].values for side in sides])
-        copies = pa.concat_arrays([side["copies"].values for side in sides])
-        tally = LinkTally(nodes, copies.to_numpy())
-        tally.add(ours, theirs + len(nodes) - len(right.changes))
-        yield tally.outcomes()
+def _compare(tile: list[pa.StructScalar], percent: int) -> pa.RecordBatch:
+    """The outcomes of the links between each family of a tile and its partners."""
+    sides = [row["packed"] for row in tile]
+    nodes, copies = ([side[name].values for side in sides] for name in ("nodes", "copies"))
+    tally = LinkTally(pa.concat_arrays(nodes), pa.concat_arrays(copies).to_numpy())
+    placed = list(zip(map(_unpack, sides), bounds_of(list(map(len, nodes)))))
+    by_family = dict(zip((row["family"].as_py() for row in tile), placed))
+    for row, (left, left_start) in zip(tile, placed):
+        for right, right_start in map(by_family.get, row["partners"].as_py()):
+            shared = overlaps(left, right)
+            linked = 100 * shared >= percent * (left.sizes()[:, None] + right.sizes() - shared)
+            ours, theirs = np.nonzero(np.triu(linked, 1) if left is right else linked)
+            tally.add(ours + left_start, theirs + right_start)
+    return tally.outcomes()
 
 
-def _outcomes(sides: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Compare each pair's families. One that is paired with itself is not shuffled."""
+def _outcomes(packed: DataFrame, tiles: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Compare the tiles' families, and each family's own members without shuffling it."""
 
     def compare(batches: Batches) -> Batches:
-        each_pair = (list(sides) for batch in batches for sides in batch["sides"])
-        found = (outcomes for sides in each_pair for outcomes in _compare(sides, join.percent))
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        each_tile = (list(tile) for _, tile in groupby(rows, lambda row: row["tile"].as_py()))
+        found = filter(len, (_compare(tile, join.percent) for tile in each_tile))
         return map(pa.concat_batches, in_groups(found, len, _OUTCOMES_AT_ONCE))
 
-    within = sides.filter("left = right").select(F.array("packed").alias("sides"))
-    between = sides.filter("left != right").groupBy("left", "right").agg(F.collect_list("packed"))
-    both = within.union(between.drop("left", "right"))
-    return both.mapInArrow(compare, from_arrow_schema(OUTCOMES))
+    alone = {"tile": F.col("family"), "partners": F.array("family")}
+    within = packed.filter("size(packed.copies) > 1").withColumns(alone)
+    between = tiles.join(packed.hint("merge"), "family").repartition("tile")
+    schema = from_arrow_schema(OUTCOMES)
+    compared = between.sortWithinPartitions("tile").mapInArrow(compare, schema)
+    return within.mapInArrow(compare, schema).union(compared)
 
 
 def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -319,15 +345,22 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     other rows that are similar to this one, a tie with the threshold included. ``component_id`` is
     the lowest id that the row reaches by links, and ``component`` a key of a linked row's group.
 
-    A null text, or one without words, has no shingles and no links. Repeated rows are linked
-    copies. A row without an id takes part but never names a group. Other columns are ignored.
+    A null text, or one without words, has no shingles and no links. A very long text counts with
+    all its shingles, and bytes that are not UTF-8 count as U+FFFD. Repeated rows are linked copies.
+    A row without an id takes part but never names a group. Other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = id_and_text(documents, text_key())
     profiles = staged(_profiles(texts, join))
     sets = _distinct_sets(profiles, join)
-    pairs = staged(_family_pairs(_index_lists(profiles, sets, join), sets, join))
-    needed = pairs.select("family").distinct()
-    members = staged(sets.join(needed, "family", "semi").drop("digest", "has_kin"))
-    outcomes = _outcomes(staged(_sides(texts, members, pairs, join)), join)
+    pairs = staged(_family_pairs(_index_lists(profiles, sets, join), join))
+    needed = _both_ends(pairs).select("family").union(sets.filter("has_kin").select("family"))
+    members = staged(sets.join(needed.distinct(), "family", "semi").drop("digest", "has_kin"))
+    packed, tiles = concurrently(
+        documents.sparkSession,
+        lambda: staged(_packed_families(texts, members, join)),
+        lambda: _tiles(pairs, join),
+    )
+    outcomes = _outcomes(packed, tiles, join)
     rows = profiles.select("doc_id", "row_key", "n_shingles", "digest")
     return label_rows(rows, sets, outcomes, "doc_id")

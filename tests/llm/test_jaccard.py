@@ -89,6 +89,13 @@ def test_edited_copies_and_odd_rows_match_brute_force(spark, join):
     assert bag(found, *COLUMNS) == by_brute_force(rows, join.width, join.percent)
 
 
+def test_a_large_group_of_near_copies_is_compared_in_tiles(spark):
+    rows = [(n, f"{prose(0, 60)} {prose(n, n % 12)}") for n in range(150)]
+    join = JaccardJoin(family_members=4, block_families=3)
+    found = near_duplicate_groups(table(spark, rows), join)
+    assert bag(found, *COLUMNS) == by_brute_force(rows, join.width, join.percent)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(table(spark, [])).count() == 0
 
