@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, by a small-world graph per shard.
 
 Distinct vectors are dealt by hash into shards of bounded size, so a large group of near copies is
-spread over all of them. Each shard's graph is built once and stored. Then one task per two shards
-queries each graph with the other's vectors, which brings every vector to every shard.
+spread over all of them. Each shard's graph is built once and stored in the shared folder. Then a
+task holds one shard and loads others in turn, querying each graph with the other's vectors. That
+brings every vector to every shard, and shuffles none of them again.
 
 Beams are widened until two audits pass. When a graph is built, it has to find its own vectors from
 probes turned away from them by just the threshold. When it is queried, a fixed share of the real
@@ -20,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotledger.llm.batches import run_starts
+from lotledger.llm.batches import Batches, run_starts
 from lotledger.llm.components import NODE, OUTCOMES, LinkTally, label_rows, node_of
 from lotledger.llm.hnsw import Graph, layer_sizes
+from lotledger.llm.shared_tables import SharedTable
 from lotledger.session import shuffle_tasks, staged
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -32,11 +34,9 @@ _PROBES = 256
 _WIDEST_BEAM = 256
 # Searches also walk through vectors this far below the threshold; it covers their single precision.
 _SLACK = 0.01
-_SHARDS = pa.schema(
+_PARTNERS_PER_TASK = 16
+_GRAPH = pa.schema(
     {
-        "width": pa.int32(),
-        "shard": pa.int64(),
-        "n_shards": pa.int64(),
         "node": NODE,
         "copies": pa.int64(),
         "vector": pa.list_(pa.float64()),
@@ -44,6 +44,7 @@ _SHARDS = pa.schema(
         "beam": pa.int64(),
     }
 )
+_SHARDS = pa.schema([("width", pa.int32()), ("shard", pa.int32()), *_GRAPH])
 
 
 @dataclass(frozen=True)
@@ -144,14 +145,9 @@ class _Shard:
         return self._verified(asking.vectors, beam)
 
 
-def _link_shards(rows: pa.Table, search: CosineSearch) -> pa.Table:
+def _link_shards(left: _Shard, right: _Shard) -> pa.RecordBatch:
     """The outcomes within one shard or between two. A link counts once, if either end finds it."""
-    numbers = sorted(rows["shard"].unique().to_pylist())
-    if rows["other"][0].as_py() not in numbers:
-        return OUTCOMES.empty_table()
-    shards = [_Shard(rows.filter(pc.field("shard") == number), search) for number in numbers]
-    left, right = shards[0], shards[-1]
-    ordered = pa.concat_tables(shard.rows for shard in shards)
+    ordered = left.rows if left is right else pa.concat_tables([left.rows, right.rows])
     tally = LinkTally(ordered["node"].combine_chunks(), ordered["copies"].to_numpy())
     recorded = np.zeros(len(left.rows) * len(right.rows) // 8 + 1, np.uint8)
 
@@ -170,7 +166,7 @@ def _link_shards(rows: pa.Table, search: CosineSearch) -> pa.Table:
     if left is not right:
         for theirs, ours in left.answer(right):
             record(ours, theirs)
-    return pa.table(tally.outcomes())
+    return tally.outcomes()
 
 
 def _digest(vector: Column) -> Column:
@@ -180,22 +176,55 @@ def _digest(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda x: x != 0), F.unhex(F.concat(*halves)))
 
 
-def _per_task(rows: DataFrame, task: Column, work: Callable, schema: pa.Schema) -> DataFrame:
-    """Apply ``work`` to each numbered group. They are few and heavy, so they are dealt in turn."""
-    n_tasks = shuffle_tasks(rows.sparkSession)
-    numbered = rows.withColumns({"task": task, "turn": F.pmod(task, F.lit(n_tasks)).cast("int")})
-    grouped = numbered.repartitionById(n_tasks, "turn").groupBy("turn", "width", "task")
-    return grouped.applyInArrow(work, from_arrow_schema(schema))
+def _shard_counts(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """The ``n_shards`` for the vectors of each ``width``."""
+    fill = F.greatest(F.count("*") / search.shard_rows, F.sum("width") / search.shard_numbers)
+    n_shards = F.greatest(F.ceil(fill), F.lit(search.min_shards)).cast("int")
+    return staged(nodes.groupBy("width").agg(n_shards.alias("n_shards")))
 
 
-def _stored_graphs(nodes: DataFrame, search: CosineSearch) -> DataFrame:
-    n_vectors = F.count("*")
-    fill = F.greatest(n_vectors / search.shard_rows, F.sum("width") / search.shard_numbers)
-    n_shards = F.greatest(F.ceil(fill), F.lit(search.min_shards)).alias("n_shards")
-    dealt = nodes.join(staged(nodes.groupBy("width").agg(n_shards)), "width")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("node"), "n_shards")).drop("digest")
-    built = _per_task(dealt, F.col("shard"), lambda rows: _build_shard(rows, search), _SHARDS)
-    return staged(built)
+def _stored_graphs(nodes: DataFrame, counts: DataFrame, search: CosineSearch) -> SharedTable:
+    shard = F.pmod(F.xxhash64("node"), "n_shards").cast("int")
+    placed = nodes.join(counts, "width").withColumn("shard", shard).drop("digest", "n_shards")
+    # The shards are few and heavy, so they are dealt to the tasks in turn and not by hash.
+    dealt = placed.repartitionById(shuffle_tasks(nodes.sparkSession), "shard")
+    built = dealt.groupBy("width", "shard").applyInArrow(
+        lambda rows: _build_shard(rows, search), from_arrow_schema(_SHARDS)
+    )
+    return SharedTable.write(built, "width", "shard")
+
+
+def partners(shard: int, n_shards: int) -> list[int]:
+    """A shard itself and the half of the others that follow it, so that every two meet once."""
+    n_ahead = (n_shards - (2 * shard >= n_shards)) // 2
+    return [(shard + step) % n_shards for step in range(n_ahead + 1)]
+
+
+def _outcomes(graphs: SharedTable, counts: DataFrame, search: CosineSearch) -> DataFrame:
+    """Query every shard with every other. What is shuffled is only the list of tasks."""
+
+    def load(width: int, shard: int) -> _Shard | None:
+        rows = graphs.load(_GRAPH, width=width, shard=shard)
+        return _Shard(rows, search) if len(rows) else None
+
+    def visit(width: int, n_shards: int, shard: int, n_turns: int, turn: int) -> Batches:
+        others = partners(shard, n_shards)[turn::n_turns]
+        if others and (held := load(width, shard)):
+            loaded = (held if other == shard else load(width, other) for other in others)
+            yield from (_link_shards(held, other) for other in loaded if other)
+
+    def work(batches: Batches) -> Batches:
+        return (found for batch in batches for task in batch.to_pylist() for found in visit(**task))
+
+    def below(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    n_turns = F.greatest(F.ceil(F.col("n_shards") / (2 * _PARTNERS_PER_TASK)), F.lit(3)).cast("int")
+    shards = counts.withColumn("shard", below("n_shards")).withColumn("n_turns", n_turns)
+    number = F.col("turn") * F.col("n_shards") + F.col("shard")
+    tasks = shards.withColumn("turn", below("n_turns"))
+    dealt = tasks.repartitionById(shuffle_tasks(counts.sparkSession), number)
+    return dealt.mapInArrow(work, from_arrow_schema(OUTCOMES))
 
 
 def near_duplicate_vectors(
@@ -207,8 +236,10 @@ def near_duplicate_vectors(
     that the row reaches by links, and the row with that id is kept.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
-    nothing; neither do vectors of different lengths. Repeated rows are linked copies. A row without
-    an id takes part but never names a group. Other columns are ignored.
+    nothing; neither do vectors of different lengths. A cosine equal to the threshold links.
+    Repeated rows are linked copies, all kept if theirs is the lowest id. A row without an id takes
+    part but never names a group, and is kept only if no row of its group has an id. Other columns
+    are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = embeddings.select(
@@ -224,10 +255,7 @@ def near_duplicate_vectors(
         )
         .withColumn("width", F.size("vector"))
     )
-    others = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    copies = _stored_graphs(nodes, search).withColumn("other", others)
-    low, high = F.least("shard", "other"), F.greatest("shard", "other")
-    pair = F.shiftright(high * (high + 1), 1) + low
-    outcomes = _per_task(copies, pair, lambda both: _link_shards(both, search), OUTCOMES)
+    counts = _shard_counts(nodes, search)
+    outcomes = _outcomes(_stored_graphs(nodes, counts, search), counts, search)
     labelled = label_rows(rows.drop("vector"), nodes, outcomes, "vec_id").drop("component")
     return labelled.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

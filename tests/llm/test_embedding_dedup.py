@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 
-from lotledger.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
+from lotledger.llm.embedding_dedup import CosineSearch, near_duplicate_vectors, partners
 from lotledger.llm.hnsw import Graph
 from lotledger.llm.jobs import embedding_groups
 from tests.llm.corpus import bag, groups_by_brute_force, table
@@ -84,6 +85,21 @@ def test_odd_vectors(spark):
     ]
     found = near_duplicate_vectors(table(spark, [row for row, _ in cases], VECTORS))
     assert bag(found, *COLUMNS) == Counter((row[0], *result) for row, result in cases)
+    assert bag(found.filter("NOT kept"), "vec_id") == {(8,): 2, (9,): 1, (None,): 1}
+
+
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    # The second vector has length 20, so its cosine with the first is 19 / 20.
+    rows = [*[(1, [1, 0, 0, 0, 0])] * 2, (2, [19, 6, 1, 1, 1]), (3, [19, -6, -1, -1, -1.000001])]
+    found = near_duplicate_vectors(table(spark, rows, VECTORS))
+    assert bag(found, *COLUMNS) == {(1, 2, 1): 2, (2, 2, 1): 1, (3, 0, 3): 1}
+    assert bag(found.filter("kept"), "vec_id") == {(1,): 2, (3,): 1}
+
+
+def test_every_two_shards_meet_once():
+    for n in range(1, 12):
+        met = [tuple(sorted([shard, other])) for shard in range(n) for other in partners(shard, n)]
+        assert sorted(met) == list(combinations_with_replacement(range(n), 2))
 
 
 def test_an_empty_table_gives_no_rows(spark):
