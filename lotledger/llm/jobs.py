@@ -12,8 +12,8 @@ from lotledger.llm.conversation_repair import audit_repairs, repair_conversation
 from lotledger.llm.embedding_dedup import near_duplicate_vectors
 from lotledger.llm.jaccard import JaccardJoin, near_duplicate_groups
 from lotledger.llm.language_id import fit_language_models, identify_languages
-from lotledger.llm.lm_scoring import score_documents, train_language_model
-from lotledger.llm.packing import pack_documents, with_checksums
+from lotledger.llm.lm_scoring import GruSettings, score_documents, train_language_model
+from lotledger.llm.packing import Harmonic, pack_documents, with_checksums
 from lotledger.llm.quality import judge_quality
 from lotledger.llm.secrets import GENERIC_RULES, scan_secrets
 from lotledger.llm.sharding import HilbertLayout, assign_shards
@@ -27,17 +27,31 @@ UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def harmonic_packing(
-    spark: SparkSession, input_dir: str, tokenizer_file: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    tokenizer_file: str | None = None,
+    max_slack: float = Harmonic.max_slack,
 ) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    pieces = pack_documents(read_corpus(spark, input_dir), Vocabulary(tokenizer_file))
+    """Where every piece of every document lies in the training sequences.
+
+    A higher ``max_slack`` cuts fewer documents and pads more; at 1 only the overlong are cut.
+    """
+    documents, rule = read_corpus(spark, input_dir), Harmonic(max_slack=max_slack)
+    pieces = pack_documents(documents, Vocabulary(tokenizer_file), rule=rule)
     return with_checksums(pieces).drop("token_ids")
 
 
-def recurrent_lm_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def recurrent_lm_scores(
+    spark: SparkSession,
+    input_dir: str,
+    width: int = GruSettings.width,
+    predicted_words: int = GruSettings.predicted_words,
+    rounds: int = GruSettings.rounds,
+) -> DataFrame:
     """Train the recurrent model on four fifths of the documents, and score all of them."""
     documents, kept_back = read_corpus(spark, input_dir), held_out(5)
-    model = train_language_model(documents.filter(~kept_back))
+    settings = GruSettings(width=width, predicted_words=predicted_words, rounds=rounds)
+    model = train_language_model(documents.filter(~kept_back), settings)
     return score_documents(documents, model).select(
         "doc_id",
         kept_back.alias("held_out"),

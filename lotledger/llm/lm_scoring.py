@@ -5,13 +5,18 @@ its last byte, and takes from that class a share in proportion to its count in t
 vocabulary is complete and grows with the corpus. Only a bounded part of it is broadcast; rarer
 words meet their counts in a join.
 
-Training passes once over all training texts, in stages. In each, every task learns from its own
-texts, and the tasks' weights are averaged.
+Training passes once over all training texts, in rounds. A hash deals the texts to a round and to a
+shard of bounded size, and orders them there. In a round every shard learns from the same weights,
+and the results are averaged in integers. So the model depends on the rows alone, and not on how
+they are divided into files or tasks.
 """
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +33,24 @@ from lotledger.llm.batches import (
     broadcast_model,
     in_groups,
     in_slices,
+    ranges,
     split_words,
 )
 from lotledger.llm.gru import Network, Trainer, initial_weights
 from lotledger.llm.tables import count_floor, id_and_text, magnitude
-from lotledger.session import staged
+from lotledger.session import scratch_folder, shuffle_tasks, staged
+from lotledger.sources.folders import partition_numbers
 
 SMOOTHING = 0.5
 # The end of a text is counted as the empty word.
 _END = pa.array([b""], pa.binary())
-_LONGEST_LISTED_WORD = 48
+# A listed word takes one place in the broadcast, and another for every so many bytes.
+_PLACE_BYTES = 48
 _TEXT_BYTES_AT_ONCE = 4 * SLICE_BYTES
 _TOKENS_AT_ONCE = 2_000_000
-_UPDATES_AT_ONCE = 160
+# For training, a longer text is cut into pieces that go to different shards.
+_PIECE_TOKENS = 4096
+_WEIGHT_STEP = 2.0**-48
 _PARTIAL_SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_shares double, "
     "unlisted array<binary>, log_symbols double"
@@ -49,14 +59,21 @@ _PARTIAL_SCORES = (
 
 @dataclass(frozen=True)
 class GruSettings:
-    """The model's size and training. ``listed_words`` bounds the broadcast and changes no score."""
+    """The model's size and training. ``listed_words`` bounds the broadcast and changes no score.
+
+    In each of the ``rounds``, a shard of about ``shard_tokens`` makes about ``updates`` steps. The
+    learning rate falls from the first of the ``rates`` to the second.
+    """
 
     width: int = 16
     predicted_words: int = 1024
     word_classes: int = 16
     ending_classes: int = 24
     window: int = 16
-    stage_rates: tuple[float, ...] = (0.02, 0.005)
+    rounds: int = 10
+    shard_tokens: int = 500_000
+    updates: int = 64
+    rates: tuple[float, float] = (0.02, 0.003)
     listed_words: int = 400_000
 
 
@@ -73,7 +90,7 @@ def _last_bytes(words: pa.Array) -> np.ndarray:
 
 
 class Lexicon:
-    """The listed words, the end first and then by falling count, and each word's network symbol."""
+    """The listed words, the end first and then by falling worth, and each word's network symbol."""
 
     def __init__(self, listed: pa.Table, ending_masses: np.ndarray, settings: GruSettings):
         self.words, self.counts = listed["word"].combine_chunks(), listed["n"].to_numpy()
@@ -116,33 +133,78 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"word": distinct, "n": np.bincount(tokens.values)})
 
 
-def _train_stage(
-    texts: DataFrame, lexicon: Broadcast, weights: np.ndarray, settings: GruSettings, rate: float
+def _training_pieces(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """The texts' ``symbols`` in pieces of bounded length, each with a hash as its ``draw``."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in in_slices(batches):
+            tokens, distinct = _tokens(batch["text"])
+            n_pieces = -(-tokens.lengths // _PIECE_TOKENS)
+            rows = np.repeat(np.arange(len(tokens)), n_pieces)
+            numbers = ranges(np.zeros_like(n_pieces), n_pieces)
+            bounds = np.append(tokens.bounds[rows] + numbers * _PIECE_TOKENS, len(tokens.values))
+            pieces = Ragged(lexicon.value.symbols(distinct)[tokens.values], bounds)
+            columns = [batch["row"].take(rows), numbers, pieces.as_binary()]
+            yield pa.record_batch(columns, ["row", "number", "symbols"])
+
+    rows = texts.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    pieces = rows.mapInArrow(cut, "row bigint, number bigint, symbols binary")
+    return pieces.select(F.xxhash64("row", "number").alias("draw"), "symbols")
+
+
+def _train_round(
+    shards: DataFrame, start: Network, settings: GruSettings, rate: float, n_all_tokens: int
 ) -> np.ndarray:
-    def stream(batch: pa.RecordBatch) -> np.ndarray:
-        tokens, distinct = _tokens(batch["text"])
-        return lexicon.value.symbols(distinct)[tokens.values]
+    """The mean of what each ``shard`` learns from its ``symbols``, weighted by their number."""
+    class_bounds, weights = start.class_bounds, start.weights.flat
 
-    def train(batches: Batches) -> Batches:
-        network = Network(lexicon.value.class_bounds, settings.width, weights)
+    def learned(pieces: Iterable[np.ndarray]) -> tuple[np.ndarray, int]:
+        network = Network(class_bounds, settings.width, weights)
         trainer, n_tokens = Trainer(network, settings.window, rate), 0
-        for streams in in_groups(map(stream, in_slices(batches)), len, _TOKENS_AT_ONCE):
-            symbols = np.concatenate(streams)
-            trainer.learn(symbols, math.ceil(len(symbols) / (settings.window * _UPDATES_AT_ONCE)))
+        for symbols in map(np.concatenate, in_groups(pieces, len, _TOKENS_AT_ONCE)):
+            trainer.learn(symbols, math.ceil(len(symbols) / (settings.window * settings.updates)))
             n_tokens += len(symbols)
-        if n_tokens:
-            yield pa.record_batch({"n_tokens": [n_tokens], "weights": [network.weights.flat]})
-
-    averaged = (
-        texts.mapInArrow(train, "n_tokens bigint, weights array<float>")
-        .select("n_tokens", F.posexplode("weights"))
-        .groupBy("pos")
-        .agg(F.expr("sum(double(col) * n_tokens) / sum(n_tokens) AS weight"))
-        .toArrow()
-    )
-    if not len(averaged):
-        return weights
-    return averaged.sort_by("pos")["weight"].to_numpy().astype(np.float32)
+        return network.weights.flat, n_tokens
+
+    def train(batches: Batches) -> Batches:
+        rows = (
+            (shard, symbols.view(np.int32))
+            for batch in batches
+            for shard, symbols in zip(batch["shard"].to_pylist(), Ragged.of_bytes(batch["symbols"]))
+        )
+        # The last entry adds up the shares themselves.
+        sums = np.zeros(len(weights) + 1, np.int64)
+        for _, own in groupby(rows, itemgetter(0)):
+            result, n_tokens = learned(map(itemgetter(1), own))
+            scale = n_tokens / n_all_tokens / _WEIGHT_STEP
+            sums += np.rint(np.append(result.astype(np.float64), 1) * scale).astype(np.int64)
+        if sums[-1]:
+            yield pa.record_batch({"at": np.arange(len(sums)), "part": sums})
+
+    sums = shards.mapInArrow(train, "at bigint, part bigint").groupBy("at").sum("part").toArrow()
+    totals = sums.sort_by("at")[1].to_numpy()
+    return (totals[:-1] / totals[-1]).astype(np.float32)
+
+
+def _train(
+    texts: DataFrame, lexicon: Broadcast, settings: GruSettings, n_tokens: int
+) -> np.ndarray:
+    spark, class_bounds = texts.sparkSession, lexicon.value.class_bounds
+    n_shards = max(math.ceil(n_tokens / (settings.rounds * settings.shard_tokens)), 1)
+    n_tasks, folder = min(n_shards, shuffle_tasks(spark)), scratch_folder(spark)
+    shard = F.pmod(F.xxhash64("draw"), F.lit(n_shards)).cast("int")
+    pieces = _training_pieces(texts, lexicon).withColumn("shard", shard)
+    by_round = pieces.withColumn("round", F.pmod("draw", F.lit(settings.rounds)))
+    by_round.write.partitionBy("round").parquet(folder)
+
+    weights = initial_weights(lexicon.value.masses, class_bounds, settings.width)
+    rates = np.geomspace(*settings.rates, settings.rounds).tolist()
+    for number in partition_numbers(spark, folder, "round"):
+        own = spark.read.schema(pieces.schema).parquet(f"{folder}/round={number}")
+        shards = own.repartitionById(n_tasks, "shard").sortWithinPartitions("shard", "draw")
+        start = Network(class_bounds, settings.width, weights)
+        weights = _train_round(shards, start, settings, rates[number], n_tokens)
+    return weights
 
 
 def train_language_model(
@@ -150,34 +212,34 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every ``text``: its words, with A to Z in lower case, and then one end token.
 
-    A null text is empty, and repeated rows count each time. With no rows, the model knows no word.
+    A null text is empty, and repeated rows count each time; ``doc_id`` only spreads copies over the
+    shards. With no rows, the model knows no word. A word is listed if it is worth its room in the
+    broadcast, so even a very long one is if it is frequent enough.
     """
-    texts = training.select(F.col("text").cast("string"))
-    tallied = texts.mapInArrow(_count_tokens, "word binary, n bigint")
+    texts = id_and_text(training)
+    tallied = texts.select("text").mapInArrow(_count_tokens, "word binary, n bigint")
     counts = staged(tallied.groupBy("word").agg(F.sum("n").alias("n")))
-
-    n_with_magnitude, ending_masses, n_tokens = Counter(), np.zeros(256), 0
-    groups = counts.groupBy(F.substring("word", -1, 1), magnitude("n"))
-    for ending, size, n_words, n_uses in groups.agg(F.count("*"), F.sum("n")).collect():
-        n_with_magnitude[size] += n_words
+    places = 1 + F.floor(F.length("word") / _PLACE_BYTES)
+    counts = counts.withColumn("worth", F.floor(F.col("n") / places))
+
+    places_by_worth, ending_masses, n_tokens, n_distinct = Counter(), np.zeros(256), 0, 0
+    groups = counts.groupBy(F.substring("word", -1, 1), magnitude("worth"))
+    sums = groups.agg(F.count("*"), F.sum("n"), F.sum(places))
+    for ending, size, n_words, n_uses, n_places in sums.collect():
+        places_by_worth[size] += n_places
         ending_masses[int.from_bytes(ending)] += n_uses + SMOOTHING * n_words
-        n_tokens += n_uses
+        n_tokens, n_distinct = n_tokens + n_uses, n_distinct + n_words
 
-    frequent = F.col("n") >= count_floor(n_with_magnitude, settings.listed_words)
     is_end = F.length("word") == 0
-    is_listed = is_end | frequent & (F.length("word") <= _LONGEST_LISTED_WORD)
+    is_listed = is_end | (F.col("worth") >= count_floor(places_by_worth, settings.listed_words))
     listed = counts.filter(is_listed).withColumn("is_end", is_end).toArrow()
-    listed = listed.sort_by([("is_end", "descending"), ("n", "descending"), ("word", "ascending")])
-    lexicon = Lexicon(listed or pa.table({"word": _END, "n": [0]}), ending_masses, settings)
-    shared = broadcast_model(training.sparkSession, lexicon)
+    order = [("is_end", "descending"), ("worth", "descending"), ("word", "ascending")]
+    listed = listed.sort_by(order) or pa.table({"word": _END, "n": [0]})
+    lexicon = broadcast_model(training.sparkSession, Lexicon(listed, ending_masses, settings))
 
-    weights = initial_weights(lexicon.masses, lexicon.class_bounds, settings.width)
-    stage_of_text = F.pmod(F.xxhash64("text"), F.lit(len(settings.stage_rates)))
-    for stage, rate in enumerate(settings.stage_rates):
-        share = texts.filter(stage_of_text == stage)
-        weights = _train_stage(share, shared, weights, settings, rate)
-    unlisted, n_distinct = counts.filter(~is_listed), n_with_magnitude.total()
-    return LanguageModel(shared, settings.width, weights, unlisted, n_tokens, n_distinct)
+    weights = _train(texts, lexicon, settings, n_tokens)
+    unlisted = counts.filter(~is_listed).select("word", "n")
+    return LanguageModel(lexicon, settings.width, weights, unlisted, n_tokens, n_distinct)
 
 
 def _look_up(batch: pa.RecordBatch, lexicon: Lexicon) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -203,8 +265,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and two log10 probabilities of the text.
 
     ``score`` is the network's. ``base_score`` is that of the smoothed word counts alone, the level
-    from which training starts. A null or empty text is the end token only. Repeated rows and null
-    ids are each scored, and other columns are ignored.
+    from which training starts. A null or empty text is the end token only, and bytes that are not
+    UTF-8 count as U+FFFD. A very long text is scored whole, the state passing from window to
+    window. Repeated rows and null ids are each scored, other columns are ignored, and an empty
+    table gives no rows.
     """
     lexicon, width, weights = model.lexicon, model.width, model.weights
 

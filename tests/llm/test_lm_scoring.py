@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lotledger.llm.batches import Ragged, bounds_of
@@ -30,14 +31,14 @@ def step_by_step(network, symbols):
         odds = np.exp(layer @ [*state, 1])
         return odds / odds.sum()
 
-    w, state, total = network.weights, np.zeros(3), 0
+    w, state, total = network.weights, np.zeros(network.width), 0
     for previous, symbol in zip([END, *symbols], symbols):
-        driven = (w.input @ w.embedding[previous] + w.bias[:, 0]).reshape(3, 3)
-        recalled = (w.recurrent @ state).reshape(3, 3)
+        driven = (w.input @ w.embedding[previous] + w.bias[:, 0]).reshape(3, -1)
+        recalled = (w.recurrent @ state).reshape(3, -1)
         update, reset = 1 / (1 + np.exp(-driven[:2] - recalled[:2]))
         state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
-        kind = np.searchsorted(CLASS_BOUNDS, symbol, "right") - 1
-        first, end = CLASS_BOUNDS[kind : kind + 2]
+        kind = np.searchsorted(network.class_bounds, symbol, "right") - 1
+        first, end = network.class_bounds[kind : kind + 2]
         total += math.log(softmax(w.classes)[kind] * softmax(w.members[first:end])[symbol - first])
     return total
 
@@ -98,7 +99,7 @@ def test_odd_rows_score_alike_however_few_words_are_broadcast(spark):
     rows = [*ODD_ROWS, *multilingual(30), (50, prose(0, 20_000)), (51, "w" * 100_000)]
     results = []
     for listed in (40, 100_000):
-        settings = GruSettings(predicted_words=8, listed_words=listed, stage_rates=(0.01,))
+        settings = GruSettings(predicted_words=8, listed_words=listed, rounds=1)
         model = train_language_model(table(spark, rows[2:]), settings)
         results.append(rows_of(score_documents(table(spark, rows), model)))
     assert_same_rows(*results)
@@ -106,6 +107,40 @@ def test_odd_rows_score_alike_however_few_words_are_broadcast(spark):
     assert_same_rows(results[0], list(base_rows([row[1] for row in rows[2:]], rows)))
 
 
+def test_the_model_is_the_same_for_one_partition_and_for_many(spark):
+    rows = [*ODD_ROWS, *multilingual(90), (100, prose(0, 9000))]
+    settings = GruSettings(rounds=2, shard_tokens=700, updates=8)
+    one, many = (train_language_model(table(spark, rows, partitions=n), settings) for n in (1, 32))
+    assert np.array_equal(one.weights, many.weights)
+
+
+def test_scores_match_a_token_by_token_version(spark):
+    long_word = "x" * 70
+    rows = [*multilingual(12, n_words=40), (20, f"{long_word} " * 50), (21, "Unseen WORDS é")]
+    settings = GruSettings(width=4, predicted_words=8, listed_words=40, rounds=2)
+    model = train_language_model(table(spark, rows[1:-1]), settings)
+    lexicon = model.lexicon.value
+    network = Network(lexicon.class_bounds, model.width, model.weights.astype(float))
+    counts = Counter(word for row in rows[1:-1] for word in [*words(row[1], lower=True), ""])
+
+    def symbol(word):
+        return lexicon.symbols(pa.array([word.encode()]))[0]
+
+    def share(word):
+        fellows = sum(n + 0.5 for other, n in counts.items() if symbols[other] == symbol(word))
+        return (counts[word] + 0.5) / (fellows + 0.5 * (symbol(word) >= 8))
+
+    def score(text):
+        tokens = [*words(text, lower=True), ""]
+        within = sum(math.log10(share(token)) for token in tokens)
+        return step_by_step(network, list(map(symbol, tokens))) / math.log(10) + within
+
+    symbols = {word: symbol(word) for word in counts}
+    scored = score_documents(table(spark, rows), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx([score(row[1]) for row in rows], 1e-4)
+    assert symbols[long_word] < 8 and model.unlisted.count() > 100
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     model = train_language_model(table(spark, []))
     assert score_documents(table(spark, []), model).count() == 0
