@@ -42,10 +42,10 @@ ALIGNED = pa.schema(
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _TOKENS_AT_ONCE = 1 << 17
 _TALLY_ROWS = 1_000_000
-_PARTIAL_SUMMARY = (
-    "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
-    "count_sum bigint, groups_sha256 string, unlisted array<bigint>"
-)
+_SIZES = ("n_a", "n_b", "n_groups", "n_links")
+# A row's distinct id pairs, each as one number, and how many of its links have each.
+_USAGE = "pairs array<bigint>, times array<int>"
+_DESCRIPTION = f"doc_id bigint, {', '.join(f'{n} bigint' for n in _SIZES)}, groups_sha256 string"
 
 
 def _spells(tokenizer: Tokenizer, ids: Ragged, spaced: pa.Array) -> np.ndarray:
@@ -147,9 +147,15 @@ class _Walk(NamedTuple):
     a_ids: np.ndarray
     b_ids: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """The two ids of each link as one number."""
-        return self.a_ids.astype(np.int64) << 32 | self.b_ids
+    def usage(self) -> tuple[Ragged, Ragged]:
+        """Per document, its distinct id pairs as numbers, and how many links have each."""
+        pairs = self.a_ids.astype(np.int64) << 32 | self.b_ids
+        numbers, examples = number_distinct(pairs)
+        owned = self.links.owners().astype(np.int64) << 32 | numbers
+        cells, times = np.unique(owned, return_counts=True)
+        bounds = np.searchsorted(cells >> 32, np.arange(len(self.links) + 1))
+        distinct = Ragged(pairs[examples][cells & 0xFFFFFFFF], bounds)
+        return distinct, distinct.holding(times.astype(np.int32))
 
 
 def _unpacked(batch: pa.RecordBatch) -> list[Ragged]:
@@ -197,38 +203,6 @@ def link_table(aligned: DataFrame) -> DataFrame:
     return aligned.select(ALIGNED.names).mapInArrow(spell_out, schema)
 
 
-def _tally(batches: Batches) -> Batches:
-    """A task's links per id pair, added up for as long as they fit its memory."""
-
-    def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        grouped = pa.Table.from_batches(parts).group_by("pair", use_threads=False)
-        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
-
-    held = []
-    for walk in (walk for batch in batches for walk in _walk(*_unpacked(batch))):
-        held.append(pa.record_batch(pc.value_counts(walk.pairs()).flatten(), ["pair", "n"]))
-        if sum(map(len, held)) > _TALLY_ROWS:
-            held = summed(held)
-            if 2 * sum(map(len, held)) > _TALLY_ROWS:
-                yield from held
-                held = []
-    yield from held and summed(held)
-
-
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """Per ``a_id`` and ``b_id``, their ``n_links`` in all texts, and whether the pair ``is_best``.
-
-    A pair is best if no other of its B id has more links. The A vocabulary bounds that comparison.
-    """
-    tallied = aligned.select(ALIGNED.names[1:]).mapInArrow(_tally, "pair bigint, n bigint")
-    counts = tallied.groupBy(
-        F.shiftright("pair", 32).cast("int").alias("a_id"),
-        F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"),
-    ).agg(F.sum("n").alias("n_links"))
-    highest = F.max("n_links").over(Window.partitionBy("b_id"))
-    return counts.withColumn("is_best", F.col("n_links") == highest)
-
-
 def _written_groups(walk: _Walk) -> Ragged:
     """Per document, the stretch's groups as the bytes of ``a1,a2|b1;a3|b2,b3;``."""
     ending = walk.links.values
@@ -248,42 +222,79 @@ def _written_groups(walk: _Walk) -> Ragged:
     return Ragged(text, side_bounds[2 * np.searchsorted(closing, walk.links.bounds)])
 
 
-def _summarise(batch: pa.RecordBatch, listed: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """The figures of a batch's rows by the listed pairs, and the pairs that are still due."""
+def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Reduce aligned rows to their sizes, the digest of their groups, and their use of id pairs."""
     a, b, links = _unpacked(batch)
-    n_groups, n_best, count_sum = np.zeros((3, len(links)), np.int64)
-    digests = [hashlib.sha256() for _ in range(len(links))]
-    unlisted = [Ragged(np.zeros(0, np.int64), np.zeros_like(links.bounds))]
+    n_groups, digests = np.zeros(len(links), np.int64), [hashlib.sha256() for _ in links]
+    nothing = np.zeros_like(links.bounds)
+    usages = [(Ragged(np.zeros(0, np.int64), nothing), Ragged(np.zeros(0, np.int32), nothing))]
     for walk in _walk(a, b, links):
         written = _written_groups(walk)
         for row in np.flatnonzero(written.lengths).tolist():
             digests[row].update(b";" if n_groups[row] else b"")
             digests[row].update(written.values[written.bounds[row] : written.bounds[row + 1] - 1])
         n_groups += walk.links.counts(walk.links.values == GROUP_ENDS)
+        usages.append(walk.usage())
+    hashes = pa.array([digest.hexdigest() if n else "" for digest, n in zip(digests, n_groups)])
+    usage = (Ragged.rejoined(stretches).as_lists() for stretches in zip(*usages))
+    columns = [batch["doc_id"], a.lengths, b.lengths, n_groups, links.lengths, hashes, *usage]
+    return pa.record_batch(columns, ["doc_id", *_SIZES, "groups_sha256", "pairs", "times"])
 
-        pairs = walk.pairs()
-        numbers, examples = number_distinct(pairs)
-        at = find_sorted(listed["pair"], pairs[examples])
-        count_sum += walk.links.sums(listed["n_links"][at].take(numbers))
-        n_best += walk.links.sums(listed["is_best"][at].take(numbers))
-        due = (at < 0).take(numbers)
-        unlisted.append(Ragged(pairs[due], bounds_of(walk.links.counts(due))))
-    hashes = [digest.hexdigest() if n else "" for digest, n in zip(digests, n_groups)]
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "n_a": a.lengths,
-            "n_b": b.lengths,
-            "n_groups": n_groups,
-            "n_links": links.lengths,
-            "n_best": n_best,
-            "count_sum": count_sum,
-            "groups_sha256": pa.array(hashes, pa.string()),
-            "unlisted": Ragged.rejoined(unlisted).as_lists(),
-        }
+
+def _described(aligned: DataFrame) -> DataFrame:
+    rows = aligned.select(ALIGNED.names)
+    return rows.mapInArrow(lambda batches: map(_describe, batches), f"{_DESCRIPTION}, {_USAGE}")
+
+
+def _tally(batches: Batches) -> Batches:
+    """A task's links per id pair, added up for as long as they fit its memory."""
+    held = pa.schema({"pair": pa.int64(), "n_sum": pa.int64()}).empty_table()
+    for batch in batches:
+        more = pa.table([column.flatten() for column in batch.columns], held.column_names)
+        both = pa.concat_tables([held, more.cast(held.schema)]).rename_columns(["pair", "n"])
+        held = both.group_by("pair", use_threads=False).aggregate([("n", "sum")])
+        if len(held) > _TALLY_ROWS:
+            yield from held.to_batches()
+            held = held[:0]
+    yield from held.to_batches()
+
+
+def _counts(described: DataFrame) -> DataFrame:
+    tallied = described.select("pairs", "times").mapInArrow(_tally, "pair bigint, n_sum bigint")
+    counts = tallied.groupBy("pair").agg(F.sum("n_sum").alias("n_links"))
+    b_id = F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int")
+    return counts.select(
+        "pair",
+        F.shiftright("pair", 32).cast("int").alias("a_id"),
+        b_id.alias("b_id"),
+        "n_links",
+        (F.col("n_links") == F.max("n_links").over(Window.partitionBy(b_id))).alias("is_best"),
     )
 
 
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """Per ``a_id`` and ``b_id``, their ``n_links`` in all texts, and whether the pair ``is_best``.
+
+    A pair is best if no other of its B id has more links. The A vocabulary bounds that comparison.
+    """
+    return _counts(_described(aligned)).drop("pair")
+
+
+def _look_up(batch: pa.RecordBatch, listed: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Add the rows' figures by the listed pairs, and leave them only the pairs that are not."""
+    pairs, times = Ragged.of_lists(batch["pairs"]), Ragged.of_lists(batch["times"]).values
+    numbers, examples = number_distinct(pairs.values)
+    at = find_sorted(listed["pair"], pairs.values[examples]).take(numbers)
+    due = Ragged(pairs.values[at < 0], bounds_of(pairs.counts(at < 0)))
+    figures = {
+        "pairs": due.as_lists(),
+        "times": due.holding(times[at < 0]).as_lists(),
+        "n_best": pairs.sums(times * listed["is_best"][at]),
+        "count_sum": pairs.sums(times * listed["n_links"][at]),
+    }
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | figures)
+
+
 def summarise_alignments(aligned: DataFrame, listed_pairs: int = 1_000_000) -> DataFrame:
     """Per aligned row: its numbers of tokens, groups and links, and how usual its links are.
 
@@ -291,12 +302,12 @@ def summarise_alignments(aligned: DataFrame, listed_pairs: int = 1_000_000) -> D
     ``count_sum`` adds up their pairs' counts. Repeated rows count each time. ``groups_sha256``
     digests the groups' ids, written ``a1,a2|b1;a3|b2,b3``; it is empty for a row without tokens.
 
-    At most ``listed_pairs`` of the most frequent pairs are broadcast. The others, all rarer than
-    those, meet their links in a join, so the limit changes no figure.
+    The texts are aligned once, and only each row's distinct pairs are stored until the counts are
+    known. At most ``listed_pairs`` of the most frequent pairs are broadcast. The others, all rarer
+    than those, meet their rows in a join, so the limit changes no figure.
     """
-    aligned = staged(aligned.select(ALIGNED.names))
-    pair = (F.shiftleft(F.col("a_id").cast("bigint"), 32) + F.col("b_id")).alias("pair")
-    counts = staged(pair_counts(aligned).select(pair, "n_links", "is_best"))
+    described = staged(_described(aligned))
+    counts = staged(_counts(described).select("pair", "n_links", "is_best"))
     floor = count_floor(dict(counts.groupBy(magnitude("n_links")).count().collect()), listed_pairs)
     frequent = counts.filter(F.col("n_links") >= floor).toArrow().sort_by("pair")
     # A pair that is not found has the position -1, and so gets the appended values.
@@ -308,22 +319,24 @@ def summarise_alignments(aligned: DataFrame, listed_pairs: int = 1_000_000) -> D
         }
     )
 
-    def summarise(batches: Batches) -> Batches:
-        return (_summarise(batch, listed.value) for batch in batches)
-
-    partial = aligned.mapInArrow(summarise, _PARTIAL_SUMMARY)
-    if floor == 1:
-        return partial.drop("unlisted")
-    partial = staged(partial.withColumn("row", F.monotonically_increasing_id()))
-    rest = (
-        partial.select("row", F.explode("unlisted").alias("pair"))
-        .join(counts.filter(F.col("n_links") < floor).hint("merge"), "pair")
-        .groupBy("row")
-        .agg(F.count_if("is_best").alias("more_best"), F.sum("n_links").alias("more_counts"))
-    )
-    whole = {
-        "n_best": F.col("n_best") + F.zeroifnull("more_best"),
-        "count_sum": F.col("count_sum") + F.zeroifnull("more_counts"),
-    }
-    completed = partial.drop("unlisted").join(rest, "row", "left").withColumns(whole)
-    return completed.drop("row", "more_best", "more_counts")
+    def look_up(batches: Batches) -> Batches:
+        return (_look_up(batch, listed.value) for batch in batches)
+
+    schema = f"{_DESCRIPTION}, {_USAGE}, n_best bigint, count_sum bigint"
+    rows = described.mapInArrow(look_up, schema)
+    if floor > 1:
+        rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
+        best, counted = F.col("is_best").cast("int"), F.col("n_links")
+        rest = (
+            rows.select("row", F.inline(F.arrays_zip("pairs", "times")).alias("pair", "times"))
+            .join(counts.filter(counted < floor).hint("merge"), "pair")
+            .groupBy("row")
+            .agg(F.sum(best * F.col("times")), F.sum(counted * F.col("times")))
+            .toDF("row", "more_best", "more_counts")
+        )
+        whole = {
+            "n_best": F.col("n_best") + F.zeroifnull("more_best"),
+            "count_sum": F.col("count_sum") + F.zeroifnull("more_counts"),
+        }
+        rows = rows.join(rest, "row", "left").withColumns(whole)
+    return rows.select("doc_id", *_SIZES, "n_best", "count_sum", "groups_sha256")
