@@ -165,8 +165,9 @@ def scan_secrets(
     points from 0, and its ``rule`` number and ``kind``. Spans of different rules may overlap.
     ``index`` is a stored ``trigram_index`` of these documents; otherwise one is built.
 
-    Every row stays, repeated or without an id. A null or empty text has no spans. An existing
-    column of that name is replaced, and all others are kept.
+    Every row stays, repeated or without an id. A null or empty text has no spans, and a very long
+    one is searched whole. An existing column of that name is replaced, and all others are kept. An
+    empty table gives no rows.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     asked = sorted(set().union(*map(trigrams_of, queries)))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from lotledger.llm.bpe import TextEncoder, Vocabulary, decode_tokens, encode_texts
 from lotledger.llm.jobs import bpe_round_trip
-from tests.llm.corpus import ODD_ROWS, bag, prose, table
+from tests.llm.corpus import ODD_ROWS, bag, prose, table, with_invalid_utf8
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0 　aAsté×中😀1٣²'.-_=\x00́",
@@ -41,6 +41,18 @@ def test_any_texts_encode_as_in_the_library(encoder, library_ids, texts):
     assert encoded(encoder, texts) == list(map(library_ids, texts))
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map(" ".join), min_size=1), st.integers(1, 9))
+def test_windows_of_any_size_give_the_same_ids(encoder, library_ids, texts, window_bytes):
+    found = encoder.encode(pa.array(texts), window_bytes)
+    assert [ids.tolist() for ids in found] == list(map(library_ids, texts))
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary, library_ids):
+    found = encode_texts(with_invalid_utf8(table(spark, [(1, "text")])), vocabulary)
+    assert found.first().token_ids == packed(library_ids("\ufffdtext"))
+
+
 def test_a_special_token_is_not_pieced_together_from_two_texts(encoder, library_ids):
     texts = ["a <|endof", "text|> b"]
     assert encoded(encoder, texts) == list(map(library_ids, texts))

@@ -60,6 +60,32 @@ def test_the_job_places_every_token_and_pads_little(spark, sample, sample_docume
     assert len(sequences) - len(regular) <= 32
 
 
+def test_placements_match_a_plain_harmonic_packer(spark, vocabulary, library_ids):
+    rows = [(n, prose(n, n * 7 % 23)) for n in range(200)]
+    sizes = [len(library_ids(text)) + 1 for _, text in rows]
+
+    def fits(sequence, doc_id):
+        return sum(sizes[each] for each in [*sequence, doc_id]) <= 96
+
+    closed, by_class, leftovers = [], defaultdict(list), []
+    for doc_id, size in enumerate(sizes):
+        k = next((k for k in range(1, 8) if 96 / (k + 1) < size <= 96 / k), "small")
+        if not fits(by_class[k], doc_id):
+            closed.append(by_class.pop(k))
+        by_class[k].append(doc_id)
+        if len(by_class[k]) == k:
+            closed.append(by_class.pop(k))
+    for doc_id in sorted(sum(by_class.values(), []), key=lambda each: -sizes[each]):
+        if not any(fits(sequence, doc_id) for sequence in leftovers):
+            leftovers.append([])
+        next(sequence for sequence in leftovers if fits(sequence, doc_id)).append(doc_id)
+
+    documents = table(spark, rows, partitions=1).sortWithinPartitions("doc_id")
+    pieces = rows_of(pack_documents(documents, vocabulary, 1, Harmonic(96, 8, max_slack=1)))
+    found = grouped(pieces, "sequence_id", "offset").values()
+    assert sorted([piece["doc_id"] for piece in own] for own in found) == sorted(closed + leftovers)
+
+
 def test_odd_rows_are_packed_and_assembled(spark, vocabulary, library_ids):
     rows = [*ODD_ROWS, (1, prose(1, 20_000)), *((n, prose(n, n)) for n in range(2, 60))]
     pieces = pack_documents(table(spark, rows, partitions=3), vocabulary, 1, Harmonic(96, 8))

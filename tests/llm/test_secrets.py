@@ -23,6 +23,17 @@ FRAGMENTS = (
     *"token PassWord api_key apikey secret ſecret abc deadbeef0123 AKIA ZZZZ0000ZZZZ".split(),
     *("xoxb-", "https://me:", "ghp_", ": ", *"  =\"'@\n😀"),
 )
+GENERIC = (
+    (
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+)
+SPECIFIC = tuple((rule.kind, rule.pattern, rule.group, rule.min_length) for rule in RULES[3:])
 
 
 def holds(query, text):
@@ -31,12 +42,12 @@ def holds(query, text):
     return (all if query.needs_all else any)(holds(term, text) for term in query.terms)
 
 
-def spans_of(text, rules=RULES):
+def spans_of(text, rules=GENERIC + SPECIFIC):
     return sorted(
-        (match.start(), number, match.end(), match.start(rule.group), rule.kind)
-        for number, rule in enumerate(rules)
-        for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_length
+        (match.start(), number, match.end(), match.start(group), kind)
+        for number, (kind, pattern, group, min_length) in enumerate(rules)
+        for match in re.finditer(pattern, text or "", re.ASCII)
+        if len(match[group]) >= min_length
     )
 
 
@@ -110,7 +121,7 @@ def test_the_job_counts_and_digests_the_generic_spans(spark, sample, sample_docu
         return ",".join(f"{kind}:{start}:{end}" for start, _, end, _, kind in spans)
 
     def described(document):
-        generic = spans_of(document["text"], RULES[:3])
+        generic = spans_of(document["text"], GENERIC)
         counts = [sum(span[1] == number for span in generic) for number in range(3)]
         digest = hashlib.sha256(listed(generic).encode()).hexdigest()
         return document["doc_id"], *counts, digest, listed(spans_of(document["text"]))
