@@ -116,17 +116,25 @@ def instalment_lists(owed: DataFrame) -> DataFrame:
     )
 
 
-def summarise_arrears(rows: DataFrame, as_of: date) -> DataFrame:
-    """Per property, even one that owes nothing: what is overdue and what falls due next."""
+def _overdue_totals() -> list[Column]:
     overdue = F.col("status") == "overdue"
     pesos = F.when(overdue & (F.col("currency") == PESOS), F.col("balance"))
+    return [F.count_if(overdue).alias("n_overdue"), total(pesos, MONEY_TOTAL).alias("overdue_clp")]
+
+
+def overdue_by_capture(rows: DataFrame, as_of: date) -> DataFrame:
+    """Per capture of a property, even one that shows no debt: what is overdue."""
+    return type_instalments(rows, as_of).groupBy(*KEY, "captured_at").agg(*_overdue_totals())
+
+
+def summarise_arrears(rows: DataFrame, as_of: date) -> DataFrame:
+    """Per property, even one that owes nothing: what is overdue and what falls due next."""
     summary = (
         type_instalments(rows, as_of)
         .groupBy(*KEY)
         .agg(
-            F.count_if(overdue).alias("n_overdue"),
-            total(pesos, MONEY_TOTAL).alias("overdue_clp"),
-            F.min(F.when(overdue, F.col("due_date"))).alias("oldest_due_date"),
+            *_overdue_totals(),
+            F.min(F.when(F.col("status") == "overdue", F.col("due_date"))).alias("oldest_due_date"),
             _earliest_upcoming("currency", "balance").alias("next"),
         )
     )

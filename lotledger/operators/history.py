@@ -1,6 +1,5 @@
 """Each property's total assessment by semester, from its mined certificates."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +20,10 @@ SEMESTER_LIST = "semestreCertifAnt"
 _SERIES_SCHEMA = "labels array<string>, values array<bigint>"
 
 
-def in_history_window(as_of: date, years_back: int = HISTORY_YEARS_BACK) -> Column:
-    """Whether the row's year is the as-of year or one of the ``years_back`` before it."""
-    return F.col("tax_year").between(as_of.year - years_back, as_of.year)
+def in_history_window(as_of: date, year: Column | None = None) -> Column:
+    """Whether a year, by default the row's, is the as-of year or one of the few before it."""
+    year = F.col("tax_year") if year is None else year
+    return year.between(as_of.year - HISTORY_YEARS_BACK, as_of.year)
 
 
 def period_grid(rows: DataFrame, as_of: date, years_back: int = HISTORY_YEARS_BACK) -> DataFrame:
@@ -68,28 +68,31 @@ def fetch_plan(
     )
 
 
-def history_series(mined: DataFrame, counted: Column | None = None) -> DataFrame:
-    """Per property, ``n_files`` and the aligned ``labels`` and ``amounts`` of its assessments.
+def assessment_lists(mined: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Per property, ``n_files`` and the list of its ``assessments``.
 
     They are sorted by period and amount, and repeats stay. ``counted`` narrows the assessments;
-    a property left without any gets empty lists.
+    a property left without any gets an empty list.
     """
     wanted = is_mined() if counted is None else is_mined() & counted
     point = F.when(wanted, F.struct(*POINT)).alias("point")
     # Repeated downloads are counted first, so that only distinct assessments are gathered.
     repeats = mined.groupBy(*KEY, point).agg(F.count("*").cast("int").alias("n"))
-    series = repeats.groupBy(*KEY).agg(
-        F.sum("n").alias("n_files"),
-        ordered_list(["point"], ["point", "n"], F.isnotnull("point")).alias("points"),
-    )
+    runs = ordered_list(["point"], ["point", "n"], F.isnotnull("point"))
+    points = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["point"], run["n"])))
+    return repeats.groupBy(*KEY).agg(F.sum("n").alias("n_files"), points.alias("assessments"))
+
 
-    def listed(value_of: Callable[[Column], Column]) -> Column:
-        runs = F.transform("points", lambda run: F.array_repeat(value_of(run["point"]), run["n"]))
-        return F.flatten(runs)
+def series_columns(assessments: Column) -> dict[str, Column]:
+    """A list of assessments as the aligned lists ``labels`` and ``amounts``."""
+    labels = F.transform(assessments, lambda point: period_label(*(point[part] for part in PERIOD)))
+    return {"labels": labels, "amounts": assessments["amount"]}
 
-    labels = listed(lambda point: period_label(point["tax_year"], point["semester"]))
-    amounts = listed(lambda point: point["amount"])
-    return series.select(*KEY, "n_files", labels.alias("labels"), amounts.alias("amounts"))
+
+def history_series(mined: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Per property, ``n_files`` and the ``labels`` and ``amounts`` of its ``assessment_lists``."""
+    listed = assessment_lists(mined, counted)
+    return listed.withColumns(series_columns(F.col("assessments"))).drop("assessments")
 
 
 def recent_history(mined_files: DataFrame, as_of: date) -> DataFrame:

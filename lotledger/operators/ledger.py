@@ -29,6 +29,14 @@ def _sheets(rows: DataFrame, statement: Sequence[str]) -> DataFrame:
     return rows.groupBy(*KEY, *statement, sheet_no).agg(sheet).drop("sheet_no")
 
 
+def distinct_rows(rows: DataFrame, order: Sequence[str], keep: Column | None = None) -> DataFrame:
+    """Each statement's rows once. Those that fail ``keep`` shrink to one row of null cells."""
+    cells = ["row_no", *CELLS]
+    if keep is not None:
+        cells = [F.when(keep, F.col(name)).alias(name) for name in cells]
+    return rows.select(*KEY, *order, *cells).distinct()
+
+
 def newest_statements(
     rows: DataFrame, order: Sequence[str] = ("captured_at",), keep: Column | None = None
 ) -> DataFrame:
@@ -38,10 +46,7 @@ def newest_statements(
     shrink to one of null cells, so they still show which is the last and no property is lost.
     The table is scanned once: the rows and the choice come from the same shuffle.
     """
-    cells = ["row_no", *CELLS]
-    if keep is not None:
-        cells = [F.when(keep, F.col(name)).alias(name) for name in cells]
-    distinct = rows.select(*KEY, *order, *cells).distinct()
+    distinct = distinct_rows(rows, order, keep)
     # The maximum of a plain column is found by hashing; that of a struct needs a sort.
     recency = order[0] if len(order) == 1 else F.struct(*order)
     last = distinct.groupBy(*KEY).agg(*[F.max_by(name, recency) for name in order])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import MICROS_PER_MINUTE, MICROS_PER_SECOND, time_slot, utc_day
 from lotledger.functions.text import address_form
-from lotledger.operators.joins import lookup_skewed
 from lotledger.operators.quality import has_blank, require_fields
 
 REQUEST_FIELDS = ["region_name", "commune_name", "street", "house_number"]
@@ -107,27 +106,31 @@ def bursts_of(slots: DataFrame, gap_minutes: int) -> DataFrame:
     return bursts.select("first_request_id", *TYPED_ADDRESS, "started_at", "ended_at", "n_requests")
 
 
-def service_times(events: DataFrame, limit_minutes: int) -> DataFrame:
-    """Per request, the pages that each portal gave within the limit and the wait for both.
+def _since_asked(instant: Column) -> Column:
+    return F.unix_micros(instant) - F.unix_micros("asked")
 
-    ``events`` has ``request_id``, ``happened_at`` and a ``kind``: request, detail or treasury.
+
+def timely_events(requests: DataFrame, pages: DataFrame, limit_minutes: int) -> DataFrame:
+    """Each request once, and each page that followed its request within the limit.
+
+    ``pages`` has ``request_id``, ``happened_at`` and a ``kind``: detail or treasury. A request's
+    own row has neither. Every row says when the request was ``asked``.
     """
-    kind, happened = F.col("kind"), F.col("happened_at")
-    requests = events.where(kind == "request")
-    asked = requests.groupBy("request_id").agg(F.min(happened).alias("asked"))
+    asked = distinct_requests(requests.select("request_id", F.col("requested_at").alias("asked")))
+    in_time = _since_asked(F.col("happened_at")).between(0, limit_minutes * MICROS_PER_MINUTE)
+    answered = pages.join(asked, "request_id").where(in_time)
+    return answered.unionByName(asked, allowMissingColumns=True)
 
-    def since_asked(instant: Column) -> Column:
-        return F.unix_micros(instant) - F.unix_micros("asked")
 
-    in_time = lookup_skewed(events, asked, ["request_id"], "inner").where(
-        since_asked(happened).between(0, limit_minutes * MICROS_PER_MINUTE)
-    )
+def service_times(in_time: DataFrame) -> DataFrame:
+    """Per request of the ``timely_events``, each portal's pages and the wait for both."""
+    kind, happened = F.col("kind"), F.col("happened_at")
     served = in_time.groupBy("request_id", "asked").agg(
         F.count_if(kind == "detail").alias("n_detail_pages"),
         F.count_if(kind == "treasury").alias("n_treasury_pages"),
         F.min(F.when(kind == "detail", happened)).alias("first_detail_at"),
         F.min(F.when(kind == "treasury", happened)).alias("first_treasury_at"),
     )
-    wait = since_asked(F.greatest("first_detail_at", "first_treasury_at")) / MICROS_PER_SECOND
+    wait = _since_asked(F.greatest("first_detail_at", "first_treasury_at")) / MICROS_PER_SECOND
     by_both = F.isnotnull("first_detail_at") & F.isnotnull("first_treasury_at")
     return served.withColumn("wait_seconds", F.when(by_both, F.floor(wait))).drop("asked")

@@ -3,18 +3,18 @@
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.domain import KEY, NOT_APPLICABLE
+from lotledger.functions.dates import MICROS_PER_MINUTE, time_slot
 from lotledger.functions.keys import key_parts
 from lotledger.functions.logic import any_of, evaluated_once, first_that_applies
 from lotledger.functions.numbers import as_money, as_whole_pesos, with_thousands
 from lotledger.functions.text import address_form, is_blank, trimmed
-from lotledger.operators.groups import per_group
 from lotledger.operators.portals import DETAIL_FIELDS
 from lotledger.operators.quality import broken_rules, fill_defaults
-from lotledger.operators.rows import latest
+from lotledger.operators.rows import latest, ordered_list
 
 # The strings that are kept of a detail page: all of its fields but the address.
 DETAIL_STRINGS = tuple(name for name in DETAIL_FIELDS if name != "address")
@@ -73,13 +73,15 @@ def compare_land_values(details: DataFrame, rate: Decimal | int, prefix: str = "
     return format_amounts(compared, {"market_m2_display": "market_m2_pesos"}, prefix)
 
 
-def value_properties(details: DataFrame, rate: Decimal | int) -> DataFrame:
-    """The valuation record of each row of detail strings."""
+def value_properties(
+    details: DataFrame, rate: Decimal | int, kept: Sequence[str] = ()
+) -> DataFrame:
+    """The valuation record of each row of detail strings, and its ``kept`` columns."""
     valued = compare_land_values(split_roll_id(details), rate).withColumns(
         {name: as_whole_pesos(source) for name, source in ASSESSMENTS.items()}
     )
     filled = fill_defaults(valued, dict.fromkeys(["size_range", "fiscal_m2_text"], NOT_APPLICABLE))
-    return filled.select(*KEY, "shown_block", "shown_lot", *VALUATION_COLUMNS)
+    return filled.select(*KEY, "shown_block", "shown_lot", *VALUATION_COLUMNS, *kept)
 
 
 def latest_details(details: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -136,20 +138,49 @@ def merge_details(table: DataFrame, pages: DataFrame) -> DataFrame:
     return latest(table.unionByName(fetched), KEY, order)
 
 
-def total_changes(captures: DataFrame) -> DataFrame:
-    """The captures whose ``new_total`` differs from that of the property's capture just before."""
+def _change(before: Column, capture: Column) -> Column:
+    """The change from one capture to the next; null if their totals are equal."""
+    change = capture.withField("previous_id", before["detail_id"])
+    return F.when(before["total"] != capture["total"], change.withField("old", before["total"]))
 
-    def previous(timeline: WindowSpec) -> dict[str, Column]:
-        return {
-            "previous_id": F.lag("detail_id").over(timeline),
-            "old_total": F.lag("new_total").over(timeline),
-        }
 
-    order = ["captured_at", "detail_id"]
-    paired = per_group(
-        captures, KEY, lambda rows, properties: properties.sliding(rows, order, 1, previous)
+def capture_slots(captures: DataFrame) -> DataFrame:
+    """Per property and minute: its ``first`` and ``last`` capture, and the ``changes`` in between.
+
+    This spreads even the most captured property over tasks, and leaves only the ends of its minutes
+    to be put in order.
+    """
+    slot = time_slot("captured_at", MICROS_PER_MINUTE).alias("slot")
+    in_order = ordered_list(["captured_at", "detail_id"], ["captured_at", "detail_id", "total"])
+    later = F.slice("captures", 2, F.size("captures"))
+    slots = captures.groupBy(*KEY, slot).agg(in_order.alias("captures"))
+    return slots.select(
+        *KEY,
+        "slot",
+        F.element_at("captures", 1).alias("first"),
+        F.element_at("captures", -1).alias("last"),
+        F.array_compact(F.zip_with("captures", later, _change)).alias("changes"),
+    )
+
+
+def changes_between_slots(slots: DataFrame) -> DataFrame:
+    """Each ``change`` from the last capture of a property's slot to the first of its next."""
+    before = F.lag("last").over(Window.partitionBy(*KEY).orderBy("slot"))
+    change = _change(F.col("before"), F.col("first")).alias("change")
+    return slots.withColumn("before", before).select(*KEY, change).where(F.isnotnull("change"))
+
+
+def total_changes(slots: DataFrame, between: DataFrame) -> DataFrame:
+    """The captures whose total differs from that of the property's capture just before."""
+    within = slots.select(*KEY, F.explode("changes").alias("change"))
+    return within.union(between).select(
+        "change.detail_id",
+        *KEY,
+        "change.captured_at",
+        "change.previous_id",
+        F.col("change.old").alias("old_total"),
+        F.col("change.total").alias("new_total"),
     )
-    return paired.where(F.col("old_total") != F.col("new_total"))
 
 
 def reconcile_with_portal(roll: DataFrame, shown: DataFrame) -> DataFrame:

@@ -17,13 +17,8 @@ from lotledger.operators.portals import (
 from lotledger.operators.roll import standing_rows
 from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
-from lotledger.sources.snapshots import (
-    add_to_snapshot,
-    load_or_build,
-    revise_snapshot,
-    write_snapshot,
-    write_snapshots,
-)
+from lotledger.sources.revisions import RevisedTable, upsert_rows
+from lotledger.sources.snapshots import write_snapshot, write_snapshots
 from lotledger.sources.tables import read_table
 
 
@@ -61,17 +56,18 @@ def ledger_refresh(spark: SparkSession, input_dir: str, output_dir: str | None =
     Failed fetches are added to ``unusable_pages``.
     """
     out = output_folder(spark, output_dir)
-    movements = read_table(spark, input_dir, "movements")
+    start = ledger.starting_ledger(read_table(spark, input_dir, "movements"))
+    table = RevisedTable(spark, f"{out}/ledger", KEY, start.schema)
     _, pages = concurrently(
         spark,
-        lambda: load_or_build(spark, f"{out}/ledger", lambda: ledger.starting_ledger(movements)),
+        lambda: table.start_with(lambda: start),
         lambda: _statement_pages(spark, input_dir),
     )
     merge = partial(ledger.merge_statements, pages=pages)
     merged, _ = concurrently(
         spark,
-        lambda: revise_snapshot(f"{out}/ledger", KEY, pages.where("is_usable"), merge),
-        lambda: add_to_snapshot(unusable_pages(pages), f"{out}/unusable_pages", ["page_id"]),
+        lambda: table.revise(pages.where("is_usable"), merge),
+        lambda: upsert_rows(unusable_pages(pages), f"{out}/unusable_pages", ["page_id"]),
     )
     return ledger.ledger_rows(merged)
 

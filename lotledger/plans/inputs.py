@@ -8,7 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -19,17 +19,18 @@ from lotledger.operators.addresses import (
     resolve_requests,
     subjects_of,
 )
-from lotledger.operators.certificates import certificate_pdfs, is_pdf, mine_pages
+from lotledger.operators.certificates import certificate_pdfs, is_pdf, mine_pages, path_key
 from lotledger.operators.history import certified_totals, offered_periods
 from lotledger.operators.portals import PAGE, latest_usable, read_details
 from lotledger.operators.report import Documents, RowFilter
 from lotledger.operators.requests import distinct_requests
 from lotledger.operators.roll import ATTRIBUTES, current_roll, standing_rows, valued_lots
-from lotledger.session import checkpointed, concurrently, staged
-from lotledger.sources.files import list_documents, scan_documents, with_contents
+from lotledger.session import checkpointed, concurrently, scratch_folder, shuffle_tasks, staged
+from lotledger.sources.files import with_contents
 from lotledger.sources.fixed_width import read_numbered_lines
-from lotledger.sources.folders import is_folder
-from lotledger.sources.keyed_json import split_index_files, split_index_folder
+from lotledger.sources.folders import is_folder, partition_numbers
+from lotledger.sources.keyed_json import Layout, split_index_files, split_index_folder
+from lotledger.sources.listing import list_documents
 from lotledger.sources.pages import extract_options
 from lotledger.sources.pdf import Decoder
 from lotledger.sources.snapshots import write_lines
@@ -65,27 +66,41 @@ def roll_text_folder(spark: SparkSession, input_dir: str, out: str) -> str:
 
 
 def index_entries(
-    spark: SparkSession, input_dir: str, value_type: DataType
+    spark: SparkSession, input_dir: str, value_type: DataType, layout: Layout = Layout.BY_NAME
 ) -> tuple[DataFrame, DataFrame]:
     """The entries of the JSON index files, and the files and lines that are invalid."""
     if is_folder(spark, f"{input_dir}/index_files"):
-        return split_index_folder(spark, f"{input_dir}/index_files", value_type)
-    return split_index_files(read_documents(spark, input_dir, "index_files"), value_type)
+        return split_index_folder(spark, f"{input_dir}/index_files", value_type, layout)
+    return split_index_files(read_documents(spark, input_dir, "index_files"), value_type, layout)
 
 
-def certificate_files(spark: SparkSession, input_dir: str, glob: str = "*.pdf") -> DataFrame:
-    """The downloaded certificates, one row each. In a folder, only names like ``glob`` are read."""
-    if is_folder(spark, f"{input_dir}/certificate_files"):
-        return scan_documents(spark, f"{input_dir}/certificate_files", glob)
-    return read_documents(spark, input_dir, "certificate_files")
+def _is_among(commune: Column, codes: Sequence[int] | None) -> Column:
+    return F.lit(True) if codes is None else commune.isin(list(codes))
+
+
+def certificate_files(
+    spark: SparkSession, input_dir: str, glob: str = "*.pdf", codes: Sequence[int] | None = None
+) -> DataFrame:
+    """The downloaded certificates, one row each, of all communes or of those with these ``codes``.
+
+    In a folder, only those files are opened, and only names like ``glob``.
+    """
+    folder, wanted = f"{input_dir}/certificate_files", _is_among(path_key()["commune_code"], codes)
+    if is_folder(spark, folder):
+        return with_contents(list_documents(spark, folder, glob).where(wanted), folder)
+    return read_documents(spark, input_dir, "certificate_files").where(wanted)
 
 
 def _new_in_folder(folder: str, done: DataFrame, size: int) -> Iterator[DataFrame]:
-    pending = staged(list_documents(done.sparkSession, folder).join(done, "file_path", "anti"))
-    n_portions = math.ceil(pending.count() / size)
-    for portion in range(n_portions):
-        chosen = F.pmod(F.xxhash64("file_path"), F.lit(n_portions)) == portion
-        yield with_contents(pending.where(chosen), folder)
+    spark = done.sparkSession
+    pending = staged(list_documents(spark, folder).join(done, "file_path", "anti"))
+    n_portions, portions = math.ceil(pending.count() / size), scratch_folder(spark)
+    portion = F.pmod(F.xxhash64("file_path"), F.lit(max(n_portions, 1)))
+    dealt = pending.withColumn("portion", portion).hint("rebalance", "portion")
+    dealt.write.partitionBy("portion").parquet(portions)
+    for number in partition_numbers(spark, portions, "portion"):
+        names = spark.read.schema(pending.schema).parquet(f"{portions}/portion={number}")
+        yield with_contents(names.repartition(shuffle_tasks(spark), "file_path"), folder)
 
 
 def _new_in_table(files: DataFrame, done: DataFrame, size: int) -> Iterator[DataFrame]:
@@ -131,12 +146,15 @@ def saved_pages(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return read_documents(spark, input_dir, name).select(*PAGE, "html")
 
 
-def report_documents(spark: SparkSession, input_dir: str, decode: Decoder) -> Documents:
-    """The pages and certificates that reports are built from."""
+def report_documents(
+    spark: SparkSession, input_dir: str, decode: Decoder, codes: Sequence[int] | None = None
+) -> Documents:
+    """The pages and certificates that reports are built from, or those of some communes."""
+    wanted = _is_among(F.col("commune_code"), codes)
     return Documents(
-        saved_pages(spark, input_dir, "detail_pages"),
-        saved_pages(spark, input_dir, "treasury_pages"),
-        downloaded_pdfs(spark, input_dir),
+        saved_pages(spark, input_dir, "detail_pages").where(wanted),
+        saved_pages(spark, input_dir, "treasury_pages").where(wanted),
+        certificate_pdfs(certificate_files(spark, input_dir, codes=codes)),
         decode,
     )
 
@@ -186,6 +204,11 @@ def placed_requests(
     return place_requests(requests, read_table(spark, input_dir, "communes"))
 
 
+def requested_communes(placed: DataFrame) -> list[int]:
+    """The codes of the communes that requests name. The place list bounds their number."""
+    return placed.agg(F.collect_set("commune_code")).first()[0]
+
+
 def resolved_requests(spark: SparkSession, input_dir: str, roll: DataFrame) -> DataFrame:
     """All landed requests, resolved against ``roll``."""
     typed = read_table(spark, input_dir, "report_requests")

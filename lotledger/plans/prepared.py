@@ -4,7 +4,6 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotledger.domain import AS_OF, KEY, PERIOD, PESOS_PER_UNIT
 from lotledger.operators.addresses import address_matches, resolve_requests, subjects_of
@@ -32,11 +31,9 @@ def prepare_roll(
     return read_snapshot(spark, path, ROLL_SCHEMA)
 
 
-def _roll_of_requested_communes(store: str, placed: DataFrame) -> DataFrame:
-    """One row per property, from the folders of the communes that the requests name."""
-    stored = read_snapshot(placed.sparkSession, store, f"line_id bigint, {ROLL_SCHEMA}")
-    # The place list bounds the number of codes.
-    codes = placed.agg(F.collect_set("commune_code")).first()[0]
+def _roll_of_communes(spark: SparkSession, store: str, codes: list[int]) -> DataFrame:
+    """One row per property, from the folders of these communes."""
+    stored = read_snapshot(spark, store, f"line_id bigint, {ROLL_SCHEMA}")
     order = [*PERIOD, "line_id"]
     lines = filter_communes(stored, codes).select(*KEY, *order, "address", "assessed_total")
     return latest(lines, KEY, order)
@@ -56,13 +53,15 @@ def answer_requests(
     """Write ``answers``: each request's full report, or the reason for none, from a stored roll.
 
     ``roll_store`` is the table ``roll`` of ``prepare_roll`` or of ``national_roll_load``; one that
-    is missing or half-written is refused. The raw roll is not needed. Pass ``requests`` to answer
-    those instead of the landed ones.
+    is missing or half-written is refused. The raw roll is not needed, and the scans of the pages
+    are narrowed to the requested communes. Pass ``requests`` to answer those instead of the landed
+    ones.
     """
     placed = checkpointed(inputs.placed_requests(spark, input_dir, requests))
-    roll = checkpointed(_roll_of_requested_communes(roll_store, placed))
+    codes = inputs.requested_communes(placed)
+    roll = checkpointed(_roll_of_communes(spark, roll_store, codes))
     resolved = checkpointed(resolve_requests(placed, address_matches(roll, placed)))
-    documents = inputs.report_documents(spark, input_dir, decode)
+    documents = inputs.report_documents(spark, input_dir, decode, codes)
     reports = build_reports(subjects_of(resolved), roll, documents, as_of, rate)
     path = f"{output_folder(spark, output_dir)}/answers"
     return write_snapshot(answers(resolved, roll, reports), path)

@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 from lotledger.domain import AS_OF, BLOCK, KEY, PESOS_PER_UNIT, STORED_PERIOD, Period
 from lotledger.operators.addresses import rejected_requests, subjects_of
 from lotledger.operators.ratio_studies import land_ratios
-from lotledger.operators.report import build_reports, dossiers, stale_reports
+from lotledger.operators.report import REPORT_SCHEMA, build_reports, dossiers, stale_reports
 from lotledger.operators.report_page import render_pages
 from lotledger.plans import inputs
 from lotledger.plans.arrears import property_arrears
 from lotledger.session import checkpointed, output_folder
 from lotledger.sources.files import publish_files
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
-from lotledger.sources.snapshots import (
-    load_or_build,
-    pin_setting,
-    revise_snapshot,
-    write_snapshot,
-    write_snapshots,
-)
+from lotledger.sources.revisions import RevisedTable
+from lotledger.sources.snapshots import pin_setting, write_snapshot, write_snapshots
 from lotledger.sources.tables import read_table
 
 # When the stored reports were built.
@@ -101,13 +96,12 @@ def report_refresh(
         subjects = checkpointed(subjects_of(requests.where(F.col("requested_at") < cutoff)))
         return build_reports(subjects, roll, documents.landed(lambda at: at < cutoff), as_of, rate)
 
-    store = load_or_build(spark, path, build_store)
+    store = RevisedTable(spark, path, BLOCK, REPORT_SCHEMA)
+    store.start_with(build_store)
     news = documents.landed(lambda at: at >= cutoff)
-    stale = checkpointed(stale_reports(store.select("request_id", *KEY), roll, news))
+    stale = checkpointed(stale_reports(store.read().select("request_id", *KEY), roll, news))
     rebuilt = build_reports(stale.select("request_id", *KEY), roll, documents, as_of, rate)
-    revise_snapshot(
-        path, BLOCK, stale, lambda kept: kept.join(stale, "request_id", "anti").unionByName(rebuilt)
-    )
+    store.revise(stale, lambda kept: kept.join(stale, "request_id", "anti").unionByName(rebuilt))
     return stale
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.domain import DELIVERED_PERIOD, KEY, PERIOD, STORED_PERIOD, Period
 from lotledger.functions.dates import in_period
 from lotledger.operators import quality, roll_audit, roll_history
-from lotledger.operators.joins import lookup_skewed
+from lotledger.operators.joins import key_prefilter
 from lotledger.operators.roll import (
     ROLL_FIELDS,
     ROLL_LAYOUT,
@@ -35,13 +35,14 @@ from lotledger.plans import inputs
 from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources import keyed_json
 from lotledger.sources.fixed_width import read_fixed_width
+from lotledger.sources.keyed_json import Layout
 from lotledger.sources.period_store import PeriodStore
+from lotledger.sources.revisions import RevisedTable, read_revised, upsert_rows
 from lotledger.sources.snapshots import (
-    add_to_snapshot,
-    current_version,
+    UNMARKED,
     load_or_build,
+    publish,
     read_snapshot,
-    revise_snapshot,
     withdraw,
     write_snapshot,
 )
@@ -191,42 +192,67 @@ def roll_index_export(
 ) -> DataFrame:
     """Publish the current roll as a JSON ``index`` by property key, and return it as read back."""
     folder, _ = _export_index(spark, input_dir, output_folder(spark, output_dir))
-    entries = keyed_json.read_keyed_json(spark, folder, record_type())
+    entries = keyed_json.read_export(spark, folder, record_type())
     return entries.select(F.col("key").alias("property_key"), "value.*")
 
 
 def roll_index_import(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    layout: Layout = Layout.BY_NAME,
 ) -> DataFrame:
-    """Read JSON index files of either layout as roll rows. Invalid ones go to ``quarantine``."""
-    entries, invalid = inputs.index_entries(spark, input_dir, record_type())
+    """Read JSON index files of either layout as roll rows. Invalid ones go to ``quarantine``.
+
+    By default, files that end in ``.jsonl`` have an object per line and any other is one object.
+    """
+    entries, invalid = inputs.index_entries(spark, input_dir, record_type(), layout)
     write_snapshot(invalid, f"{output_folder(spark, output_dir)}/quarantine")
     return indexed_roll(entries)
 
 
 def restore_roll(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, export_folder: str
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    export_folder: str,
+    layout: Layout = Layout.BY_NAME,
+    n_exported: int | None = None,
 ) -> DataFrame:
     """Restore a ``store`` of all periods from an exported index and the archived ``index_files``.
 
     An exported entry beats archived ones, and of those the last by file name and position wins.
     Invalid files and lines, and entries that name no property or period, go to ``quarantine``.
+    Given ``n_exported``, the store comes into force only if that many exported entries are in it.
     """
-    out = output_folder(spark, output_dir)
-    exported, bad_lines = keyed_json.split_index_folder(spark, export_folder, record_type(), ".")
-    archived, bad_files = inputs.index_entries(spark, input_dir, record_type())
+    out, record = output_folder(spark, output_dir), record_type()
+    (exported, bad_lines), (archived, bad_files) = concurrently(
+        spark,
+        lambda: keyed_json.split_index_folder(spark, export_folder, record, Layout.LINES),
+        lambda: inputs.index_entries(spark, input_dir, record, layout),
+    )
     sound, unsound = quality.split_rejects(
         checkpointed(pooled_entries(exported, archived)), soundness_rules()
     )
     quarantine = bad_lines.unionByName(bad_files).unionByName(
         unsound.select("file_name", "entry_no", "property_key", "reason"), allowMissingColumns=True
     )
-    store, _ = concurrently(
+    store = winning_entries(sound)
+
+    def write_checked(folder: str) -> None:
+        store.write.options(**UNMARKED).partitionBy(*PERIOD).parquet(folder)
+        n_back = spark.read.schema(store.schema).parquet(folder).where("origin = 'export'").count()
+        if n_exported not in (None, n_back):
+            raise RuntimeError(f"{n_exported} entries were exported, but {n_back} came back")
+
+    concurrently(
         spark,
-        lambda: write_snapshot(winning_entries(sound), f"{out}/store", PERIOD),
+        lambda: publish(spark, f"{out}/store", write_checked),
         lambda: write_snapshot(quarantine, f"{out}/quarantine"),
     )
-    return store
+    return read_snapshot(spark, f"{out}/store", store.schema.toNullable().toDDL())
 
 
 def roll_index_restore(
@@ -235,11 +261,7 @@ def roll_index_restore(
     """Export the current roll's ``index``, restore from it, and check that all of it came back."""
     out = output_folder(spark, output_dir)
     folder, roll = _export_index(spark, input_dir, out)
-    store = restore_roll(spark, input_dir, out, export_folder=folder)
-    n_exported, n_restored = concurrently(spark, roll.count, store.where("origin = 'export'").count)
-    if n_restored != n_exported:
-        raise RuntimeError(f"{n_exported} entries were exported, but {n_restored} came back")
-    return store
+    return restore_roll(spark, input_dir, out, export_folder=folder, n_exported=roll.count())
 
 
 def roll_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -250,27 +272,26 @@ def roll_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = No
     before that merges them again, to the same effect.
     """
     out = output_folder(spark, output_dir)
-    snapshots = read_table(spark, input_dir, "roll_snapshots")
-    master = load_or_build(spark, f"{out}/master", lambda: roll_history.starting_master(snapshots))
-
-    lines = inputs.roll_deliveries(spark, input_dir)
-    files = roll_history.file_fingerprints(lines)
-    register = f"{out}/merged_files"
-    if current_version(spark, register):
-        files = checkpointed(files.subtract(read_snapshot(spark, register)))
-        if files.isEmpty():
-            return roll_history.master_outcomes(master)
-        lines = lookup_skewed(lines, files, ["file_name"], "semi")
-
-    named, unsound = sound_rows(parse_roll(lines, ())), unsound_lines(lines.drop("delivery"))
-    merge = partial(roll_history.merge_into_master, lines=lines)
-    master, _ = concurrently(
+    start = roll_history.starting_master(read_table(spark, input_dir, "roll_snapshots"))
+    master = RevisedTable(spark, f"{out}/master", KEY, start.schema)
+
+    lines, register = inputs.roll_deliveries(spark, input_dir), f"{out}/merged_files"
+    delivered = roll_history.file_fingerprints(lines)
+    _, files = concurrently(
         spark,
-        lambda: revise_snapshot(f"{out}/master", KEY, named, merge),
-        lambda: add_to_snapshot(unsound, f"{out}/quarantine", ["file_name", "line_id"]),
+        lambda: master.start_with(lambda: start),
+        lambda: checkpointed(delivered.subtract(read_revised(spark, register, delivered.schema))),
     )
-    add_to_snapshot(files, register, ["file_name"])
-    return roll_history.master_outcomes(master)
+    if not files.isEmpty():
+        lines = key_prefilter(files.select("file_name"))(lines)
+        named, unsound = sound_rows(parse_roll(lines, ())), unsound_lines(lines.drop("delivery"))
+        concurrently(
+            spark,
+            lambda: master.revise(named, partial(roll_history.merge_into_master, lines=lines)),
+            lambda: upsert_rows(unsound, f"{out}/quarantine", ["file_name", "line_id"]),
+        )
+        upsert_rows(files, register, ["file_name"])
+    return roll_history.master_outcomes(master.read())
 
 
 def roll_changes(

@@ -110,15 +110,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder and read it back.
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read it back, maybe in another session.
 
     Unlike a checkpoint, the table can be read column by column, and Spark knows its size when it
     chooses between a broadcast and a shuffle.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -1,96 +1,100 @@
-"""Folder trees of many small files, listed, read and written by tasks.
+"""Folder trees of files, read and written by tasks.
 
-Spark's ``binaryFile`` source keeps the whole listing in one process and silently skips empty
-files, and its writers cannot name a file. These functions go through Arrow's file systems instead.
+Spark's file sources silently skip empty and hidden files, and its writers cannot name a file. These
+functions go through Arrow's file systems instead.
 """
 
-import re
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
-from itertools import chain, islice
+import gzip
+import io
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.session import shuffle_tasks
 from lotledger.sources.folders import qualified
+from lotledger.sources.listing import list_documents, open_folder
 from lotledger.sources.snapshots import publish
 
-_LISTING_SCHEMA = "file_path string, is_folder boolean, modified_micros bigint"
-# Folder levels that are listed one at a time, to deal their subfolders out over the tasks.
-_DEALT_LEVELS = 2
-_FILES_PER_BATCH = 256
+BLOCK_BYTES = 4 << 20
+_GZIP_MAGIC = b"\x1f\x8b"
 
+# From a listed row and its open file to pieces of the file, each with the place where it starts.
+Reader = Callable[[dict, BinaryIO], Iterable[tuple[int, bytes]]]
 
-def open_folder(uri: str) -> fs.FileSystem:
-    """The folder at a qualified ``uri``, as a file system that tasks can use."""
-    file_system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return fs.SubTreeFileSystem(root, file_system)
 
+def _read_pieces(listing: DataFrame, path: str, read: Reader) -> DataFrame:
+    """A row per piece, with its ``offset`` and ``file_bytes``. A task holds about one block."""
+    uri = qualified(listing.sparkSession, path)
 
-def _list_folders(entries: DataFrame, uri: str, glob: str, recursive: bool) -> DataFrame:
-    """Replace each folder in ``entries`` by its contents and deal the result out evenly."""
-
-    def contents(root: fs.FileSystem, folder: str) -> Iterator[dict]:
-        for info in root.get_file_info(fs.FileSelector(folder)):
-            if info.is_file and fnmatchcase(info.base_name, glob):
-                micros = info.mtime_ns // 1000
-                yield {"file_path": info.path, "is_folder": False, "modified_micros": micros}
-            elif info.type == fs.FileType.Directory and recursive:
-                yield from contents(root, info.path)
-            elif info.type == fs.FileType.Directory:
-                yield {"file_path": info.path, "is_folder": True}
+    def gathered(batch: pa.RecordBatch, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        rows, offsets, contents = map(list, zip(*pieces))
+        placed = batch.take(rows).append_column("offset", pa.array(offsets, pa.int64()))
+        return placed.append_column("file_bytes", pa.array(contents, pa.binary()))
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         root = open_folder(uri)
         for batch in batches:
-            found = chain.from_iterable(
-                contents(root, entry["file_path"]) if entry["is_folder"] else [entry]
-                for entry in batch.to_pylist()
-            )
-            while some := list(islice(found, _FILES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, batch.schema)
+            pieces, n_held = [], 0
+            for row, listed in enumerate(batch.to_pylist()):
+                with io.BufferedReader(root.open_input_file(listed["file_path"]), 1 << 16) as file:
+                    for offset, content in read(listed, file):
+                        pieces.append((row, offset, content))
+                        if (n_held := n_held + len(content)) >= BLOCK_BYTES:
+                            yield gathered(batch, pieces)
+                            pieces, n_held = [], 0
+            if pieces:
+                yield gathered(batch, pieces)
 
-    tasks = shuffle_tasks(entries.sparkSession)
-    return entries.mapInArrow(expand, _LISTING_SCHEMA).repartition(tasks, "file_path")
+    schema = f"{listing.schema.toDDL()}, offset bigint, file_bytes binary"
+    return listing.mapInArrow(read_all, schema)
 
 
-def list_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
-    """``file_path``, relative to ``path``, and ``modified_at`` of every file that matches ``glob``.
+def with_contents(listing: DataFrame, path: str) -> DataFrame:
+    """Replace ``n_bytes`` by the ``file_bytes`` of the files under ``path`` that are listed."""
+    pieces = _read_pieces(listing, path, lambda _, file: [(0, file.read())])
+    return pieces.drop("n_bytes", "offset")
 
-    A task opens one folder at a time and hands its entries on in small batches.
-    """
-    uri = qualified(spark, path)
-    entries = spark.createDataFrame([("", True, None)], _LISTING_SCHEMA)
-    for level in range(_DEALT_LEVELS + 1):
-        entries = _list_folders(entries, uri, glob, recursive=level == _DEALT_LEVELS)
-    return entries.select("file_path", F.timestamp_micros("modified_micros").alias("modified_at"))
 
+def _lines_starting_in(file: BinaryIO, start: int, end: int) -> bytes:
+    if start:
+        file.seek(start - 1)
+        file.readline(end - start + 1)
+    lines = file.read(end - file.tell())
+    return lines + file.readline() if lines[-1:] not in b"\n" else lines
 
-def with_contents(listing: DataFrame, path: str) -> DataFrame:
-    """Add the ``file_bytes`` of the files under ``path`` that are listed."""
-    uri = qualified(listing.sparkSession, path)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = open_folder(uri)
+def text_blocks(
+    listing: DataFrame, path: str, by_line: Column, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The listed files as ``file_path``, ``offset`` and ``file_bytes``, gzip files unpacked.
 
-        def content(file_path: str) -> bytes:
-            with root.open_input_file(file_path) as file:
-                return file.read()
+    A file is one block, unless it is ``by_line``. Then it is cut after line feeds into blocks of
+    about ``block_bytes``, which different tasks read if the file is not compressed.
+    """
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                files = batch.slice(start, _FILES_PER_BATCH)
-                contents = [content(name) for name in files["file_path"].to_pylist()]
-                yield files.append_column("file_bytes", pa.array(contents, pa.binary()))
+    def read(listed: dict, file: BinaryIO) -> Iterator[tuple[int, bytes]]:
+        start, is_packed = listed["start"], file.peek().startswith(_GZIP_MAGIC)
+        text = gzip.open(file) if is_packed else file
+        if not listed["by_line"]:
+            yield 0, text.read()
+        elif not is_packed:
+            yield start, _lines_starting_in(file, start, start + block_bytes)
+        elif start == 0:
+            while block := text.read(block_bytes) + text.readline():
+                yield text.tell() - len(block), block
 
-    return listing.mapInArrow(read, f"{listing.schema.toDDL()}, file_bytes binary")
+    last = F.when(by_line, F.greatest(F.col("n_bytes") - 1, F.lit(0))).otherwise(0)
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(block_bytes))).alias("start")
+    ranges = listing.select("file_path", by_line.alias("by_line"), starts)
+    dealt = ranges.repartition(shuffle_tasks(listing.sparkSession), "file_path", "start")
+    return _read_pieces(dealt, path, read).drop("by_line", "start")
 
 
 def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
-    """Every file under ``path`` whose name matches ``glob``, empty ones included.
+    """Every file under ``path`` whose name matches ``glob``, empty and hidden ones included.
 
     The columns are ``file_path``, relative to ``path``, ``modified_at`` and ``file_bytes``.
     """

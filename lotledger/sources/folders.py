@@ -1,6 +1,7 @@
 """Questions about paths, answered by whichever Hadoop file system the session uses for them."""
 
-from contextlib import closing
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def children(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name in a folder and whether it is a folder itself, fetched in the store's own pages."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    cursor = file_system.listStatusIterator(hadoop_path)
+    while cursor.hasNext():
+        status = cursor.next()
+        yield status.getPath().getName(), status.isDirectory()
+
+
+def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """In rising order, each N for which the folder holds one named ``column=N``."""
+    found = (re.fullmatch(f"{column}=(-?[0-9]+)", name) for name in child_names(spark, folder))
+    return sorted(int(match[1]) for match in found if match)
+
+
 def content_size(spark: SparkSession, path: str) -> ContentSize:
     """The number and total length of the files at or under the path."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -63,17 +79,8 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text to a new file."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name in the same file system."""
     file_system, hadoop_path = _resolve(spark, path)
-    with closing(file_system.create(hadoop_path, False)) as file:
-        file.write(text.encode())
-
-
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The short text in a file, if there is one."""
-    file_system, hadoop_path = _resolve(spark, path)
-    if not file_system.exists(hadoop_path):
-        return None
-    with closing(file_system.open(hadoop_path)) as file:
-        return file.readAllBytes().decode()
+    if not file_system.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")

@@ -1,12 +1,16 @@
 """JSON indexes: objects whose member names are keys and whose values are records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from enum import StrEnum
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from lotledger.functions.logic import evaluated_once
 from lotledger.functions.text import is_blank
-from lotledger.operators.groups import HotGroups
+from lotledger.session import staged
+from lotledger.sources.files import BLOCK_BYTES, text_blocks
+from lotledger.sources.listing import list_documents
 from lotledger.sources.snapshots import write_lines
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -14,8 +18,23 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Everything from the previous match up to the next NaN that is not inside a string.
 _UP_TO_BARE_NAN = rf'(?s)\G((?:{_STRING}|[^"N]++)*+)NaN'
 _END_MARK = "end of document"
-# Files with one object per line: those that say so, and those that ``write_keyed_json`` writes.
-_LINE_FILE = r"\.jsonl\z|^part-.*\.txt\z"
+# The marker and the checksums that Hadoop leaves beside the files that it writes.
+_BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]+\.crc)\z"
+
+
+class Layout(StrEnum):
+    """Whether each line of a file is one object, the whole file is, or its name decides.
+
+    By name, only files that end in ``.jsonl`` have an object per line.
+    """
+
+    BY_NAME = "by_name"
+    LINES = "lines"
+    WHOLE = "whole"
+
+    def by_line(self, name: str) -> Column:
+        """Whether the file that a column names has an object per line."""
+        return F.col(name).endswith(".jsonl") if self == "by_name" else F.lit(self == "lines")
 
 
 class RepeatedKeyError(ValueError):
@@ -23,7 +42,7 @@ class RepeatedKeyError(ValueError):
 
 
 def write_keyed_json(rows: DataFrame, key: str, path: str, counts: DataFrame | None = None) -> str:
-    """Write one ``{key: {other columns}}`` object per line and return the folder written.
+    """Write ``.jsonl`` files of one ``{key: {other columns}}`` a line; return their folder.
 
     Missing values are written as null and non-ASCII text stays unescaped. If a key repeats,
     nothing is written and ``RepeatedKeyError`` is raised. Pass each key's ``n_rows`` as ``counts``
@@ -35,7 +54,7 @@ def write_keyed_json(rows: DataFrame, key: str, path: str, counts: DataFrame | N
         raise RepeatedKeyError(f"{key} {repeated[key]!r} names {repeated.n_rows} rows")
     record = F.struct(*[name for name in rows.columns if name != key])
     entry = F.to_json(F.create_map(key, record), {"ignoreNullFields": "false"})
-    return write_lines(rows.select(entry), path)
+    return write_lines(rows.select(entry), path, ".jsonl")
 
 
 def _without_nan(document: Column) -> Column:
@@ -90,15 +109,16 @@ def _with_typed_value(entries: DataFrame, value_type: DataType) -> DataFrame:
     return parsed.withColumn("value", F.struct(*map(checked, value_type.names)))
 
 
-def split_index_files(files: DataFrame, value_type: DataType) -> tuple[DataFrame, DataFrame]:
+def split_index_files(
+    files: DataFrame, value_type: DataType, layout: Layout = Layout.BY_NAME
+) -> tuple[DataFrame, DataFrame]:
     """Read a table of whole index files (``file_name``, ``json_text``) without a shuffle.
 
-    Each line of a ``.jsonl`` file is one object; any other file is one object as a whole. A bare
-    ``NaN`` counts as null. Returns the entries (``file_name``, ``entry_no``, ``key``, ``value``),
-    repeated keys included, and the lines or files that are no valid JSON object.
+    A bare ``NaN`` counts as null. Returns the entries (``file_name``, ``entry_no``, ``key``,
+    ``value``), repeated keys included, and the lines or files that are no valid JSON object.
     """
     lines = F.filter(F.split("json_text", "\n"), lambda line: ~is_blank(line))
-    documents = F.when(F.col("file_name").endswith(".jsonl"), lines).otherwise(F.array("json_text"))
+    documents = F.when(Layout(layout).by_line("file_name"), lines).otherwise(F.array("json_text"))
     members = F.flatten(F.array_compact(F.transform(documents, _members)))
     origin = files.drop("json_text").columns
     entries = files.select(*origin, F.posexplode(members).alias("position", "member")).select(
@@ -114,44 +134,44 @@ def split_index_files(files: DataFrame, value_type: DataType) -> tuple[DataFrame
 
 
 def split_index_folder(
-    spark: SparkSession, path: str, value_type: DataType, line_files: str = _LINE_FILE
+    spark: SparkSession,
+    path: str,
+    value_type: DataType,
+    layout: Layout = Layout.BY_NAME,
+    block_bytes: int = BLOCK_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
-    """The same for a folder of files, which may be one that ``write_keyed_json`` wrote.
+    """The same rows from a folder of those files, each named by its path within the folder.
 
-    Files whose names match ``line_files`` have one object per line. They are split over tasks, and
-    their entries are numbered by ranges.
+    Every file counts, whatever its name, except Hadoop's ``_SUCCESS`` and ``.*.crc``. Files of
+    lines are read in blocks by many tasks. Their entries are numbered from the blocks' counts, so
+    no file is ever brought together.
     """
-    by_line = F.col("file_name").rlike(line_files)
-    lines = spark.read.text(path).select(
-        "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("json_text")
-    )
-    lines = lines.where(by_line & ~is_blank("json_text"))
-    in_lines, bad_lines = split_index_files(
-        lines.withColumn("line", F.monotonically_increasing_id()), value_type
-    )
-    order = ["file_block_start", "line", "entry_no"]
-    numbered = HotGroups(["file_name"]).position(in_lines, order, "position").drop(*order)
-    entries, invalid = split_index_files(read_index_files(spark, path).where(~by_line), value_type)
-    return (
-        entries.unionByName(numbered.withColumnRenamed("position", "entry_no")),
-        invalid.unionByName(bad_lines),
-    )
-
-
-def read_index_files(spark: SparkSession, path: str, whole_file: bool = True) -> DataFrame:
-    """A folder of index files as ``file_name`` and ``json_text``, by file or by line."""
-    return spark.read.text(path, wholetext=whole_file).select(
-        "_metadata.file_name", F.col("value").alias("json_text")
+    is_data = ~F.col("file_path").rlike(_BOOKKEEPING)
+    listing = staged(list_documents(spark, path, "*").where(is_data))
+    blocks = text_blocks(listing, path, Layout(layout).by_line("file_path"), block_bytes).select(
+        F.col("file_path").alias("file_name"),
+        "offset",
+        F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("json_text"),
     )
+    entries, invalid = split_index_files(blocks, value_type, layout)
+    entries, block = staged(entries), ["file_name", "offset"]
+    through = F.sum("count").over(Window.partitionBy("file_name").orderBy("offset"))
+    counts = entries.groupBy(*block).count().withColumn("before", through - F.col("count"))
+    raised = entries.join(staged(counts.where("before > 0")), block, "left")
+    entry_no = (F.col("entry_no") + F.zeroifnull("before")).alias("entry_no")
+    return raised.select("file_name", entry_no, "key", "value"), invalid
 
 
 def read_keyed_json(
-    spark: SparkSession, path: str, value_type: DataType, whole_file: bool = False
+    spark: SparkSession, path: str, value_type: DataType, layout: Layout = Layout.BY_NAME
 ) -> DataFrame:
-    """Read a folder of keyed JSON as ``file_name``, ``entry_no``, ``key`` and ``value``.
-
-    By default each line is an object of its own, so files of any size are split over tasks and
-    ``entry_no`` counts within the line. With ``whole_file`` it counts within the file.
-    """
-    entries, _ = split_index_files(read_index_files(spark, path, whole_file), value_type)
+    """Read a folder of keyed JSON as ``file_name``, ``entry_no``, ``key`` and ``value``."""
+    entries, _ = split_index_folder(spark, path, value_type, layout)
     return entries
+
+
+def read_export(spark: SparkSession, folder: str, value_type: DataType) -> DataFrame:
+    """The ``key`` and ``value`` of what ``write_keyed_json`` wrote, in one scan inside the JVM."""
+    lines = spark.read.text(folder).select("_metadata.file_name", F.col("value").alias("json_text"))
+    entries, _ = split_index_files(lines, value_type, Layout.WHOLE)
+    return entries.select("key", "value")

@@ -4,13 +4,9 @@ A table at ``path`` is the highest of ``path/v00001``, ``path/v00002``, ... that
 ``_SUCCESS`` marker. Nothing is overwritten or deleted. So a job can read a table while it writes
 the next version, a stop in mid-write leaves the last complete version in force, and a rerun
 cannot double rows.
-
-A table that is revised by key is divided into buckets. A version of it holds only the buckets that
-changed, and a note of where all the others lie.
 """
 
 import hashlib
-import json
 import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
@@ -18,13 +14,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotledger.session import concurrently, key_buckets
-from lotledger.sources.buckets import Buckets, bucket_folders
-from lotledger.sources.folders import child_names, create_marker, exists, read_note, write_note
+from lotledger.session import concurrently
+from lotledger.sources.folders import child_names, create_marker, exists, rename
 
 COMPLETE = "_SUCCESS"
 WITHDRAWN = "_WITHDRAWN"
-LAYOUT = "_BUCKETS.json"
+# Writer options that leave it to the caller to mark a folder complete.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
@@ -74,22 +70,23 @@ def write_snapshots(folder: str, **tables: DataFrame) -> list[DataFrame]:
     return concurrently(spark, *writes)
 
 
-def write_lines(lines: DataFrame, path: str) -> str:
+def write_lines(lines: DataFrame, path: str, extension: str = ".txt") -> str:
     """Write one string column as the next version of a UTF-8 text table; return its folder."""
-    return publish(lines.sparkSession, path, lines.write.text)
+    spark = lines.sparkSession
 
+    def write(folder: str) -> None:
+        lines.write.options(**UNMARKED).text(folder)
+        for name in child_names(spark, folder):
+            if (wanted := re.sub(r"\.txt$", extension, name)) != name:
+                rename(spark, f"{folder}/{name}", f"{folder}/{wanted}")
 
-def _in_force(spark: SparkSession, path: str) -> tuple[str, dict | None]:
-    """The current version's folder and, if the table is divided into buckets, its layout."""
-    folder = current_version(spark, path)
-    if folder is None:
-        raise FileNotFoundError(f"no complete table at {path}")
-    return folder, json.loads(read_note(spark, f"{folder}/{LAYOUT}") or "null")
+    return publish(spark, path, write)
 
 
-def _read_buckets(spark: SparkSession, path: str, layout: dict, wanted: Iterable[int]) -> DataFrame:
-    places = filter(None, (layout["places"][number] for number in wanted))
-    return spark.read.schema(layout["schema"]).parquet(*(f"{path}/{place}" for place in places))
+def _in_force(spark: SparkSession, path: str) -> str:
+    if (folder := current_version(spark, path)) is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return folder
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -97,70 +94,18 @@ def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) ->
 
     Declare the ``schema`` of a partitioned table, since folder names carry no types.
     """
-    folder, layout = _in_force(spark, path)
-    if layout:
-        return _read_buckets(spark, path, layout, range(len(layout["places"])))
+    folder = _in_force(spark, path)
     if schema is None:
         return spark.read.parquet(folder)
     return spark.read.schema(schema).parquet(folder).select(*StructType.fromDDL(schema).names)
 
 
-def _buckets(layout: dict) -> Buckets:
-    return Buckets(layout["keys"], len(layout["places"]))
-
-
-def read_touched(path: str, rows: DataFrame) -> DataFrame:
-    """Of a table that is divided into buckets, those that the keys of ``rows`` fall into."""
-    _, layout = _in_force(rows.sparkSession, path)
-    return _read_buckets(rows.sparkSession, path, layout, _buckets(layout).touched_by(rows))
-
-
-def write_buckets(
-    rows: DataFrame, path: str, keys: Sequence[str], unchanged: Sequence[str | None] = ()
-) -> None:
-    """Write the table's next version in buckets. ``unchanged`` places those that stay."""
-    spark = rows.sparkSession
-    places = list(unchanged) or [None] * key_buckets(spark)
-    layout = {"keys": keys, "schema": rows.schema.toNullable().toDDL(), "places": places}
-
-    def write(folder: str) -> None:
-        _buckets(layout).write(rows, folder)
-        for number, place in bucket_folders(spark, folder).items():
-            places[number] = place.removeprefix(f"{path}/")
-        write_note(spark, f"{folder}/{LAYOUT}", json.dumps(layout))
-
-    publish(spark, path, write)
-
-
-def revise_snapshot(
-    path: str, keys: Sequence[str], news: DataFrame, revise: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Rewrite the buckets that the ``keys`` of ``news`` fall into, and return the whole table.
-
-    ``revise`` turns those buckets' stored rows into their new ones, and may add only keys that
-    ``news`` has. A table that is not divided into buckets yet is divided by its first revision.
-    """
-    spark = news.sparkSession
-    _, layout = _in_force(spark, path)
-    if layout is None:
-        write_buckets(revise(read_snapshot(spark, path)), path, keys)
-    elif touched := _buckets(layout).touched_by(news):
-        unchanged = [None if at in touched else place for at, place in enumerate(layout["places"])]
-        write_buckets(revise(_read_buckets(spark, path, layout, touched)), path, keys, unchanged)
-    return read_snapshot(spark, path)
-
-
-def add_to_snapshot(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Add the rows to a table, which may be new, in place of earlier ones with their ``keys``."""
-
-    def replace(stored: DataFrame) -> DataFrame:
-        same = [stored[key].eqNullSafe(rows[key]) for key in keys]
-        return stored.join(rows, same, "anti").unionByName(rows)
-
-    if current_version(rows.sparkSession, path):
-        revise_snapshot(path, keys, rows, replace)
-    else:
-        write_snapshot(rows, path)
+def read_communes(spark: SparkSession, path: str, schema: str, codes: Iterable[int]) -> DataFrame:
+    """Some communes of a table that is divided by commune. No other's folder is even listed."""
+    folder = _in_force(spark, path)
+    wanted = filter(partial(exists, spark), (f"{folder}/commune_code={code}" for code in codes))
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*wanted)
+    return rows.select(*StructType.fromDDL(schema).names)
 
 
 def pin_setting(spark: SparkSession, folder: str, name: str, value: object) -> None:
@@ -214,24 +159,24 @@ def load_or_build(
     return read_snapshot(spark, path)
 
 
-def complete_parts(
-    spark: SparkSession, path: str, prefix: str, first: int = 0, last: int | None = None
-) -> dict[int, str]:
-    """The folders of the complete tables ``path/<prefix><number>`` in a range, by number."""
-    names = [name for name in child_names(spark, path) if re.fullmatch(f"{prefix}[0-9]+", name)]
-    numbers = [int(name.removeprefix(prefix)) for name in names]
-    wanted = [number for number in numbers if first <= number and (last is None or number <= last)]
-    folders = {number: current_version(spark, f"{path}/{prefix}{number}") for number in wanted}
-    return {number: folder for number, folder in folders.items() if folder}
+def _complete_parts(spark: SparkSession, path: str) -> dict[int, str]:
+    names = (name for name in child_names(spark, path) if re.fullmatch("part-[0-9]+", name))
+    folders = {name: current_version(spark, f"{path}/{name}") for name in names}
+    return {int(name.removeprefix("part-")): folder for name, folder in folders.items() if folder}
+
+
+def write_part(rows: DataFrame, path: str, number: int) -> None:
+    """Make the rows one part of a growing table, in place of any earlier part of that number."""
+    publish(rows.sparkSession, f"{path}/part-{number}", rows.write.parquet)
 
 
 def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all complete parts of a table that grows by ``append_parts``."""
-    return spark.read.schema(schema).parquet(*complete_parts(spark, path, "part-").values())
+    """The rows of all complete parts of a growing table."""
+    return spark.read.schema(schema).parquet(*_complete_parts(spark, path).values())
 
 
 def append_parts(spark: SparkSession, path: str, parts: Iterable[DataFrame]) -> None:
     """Commit the parts one by one, so that a stop loses only the one under way."""
-    first = max(complete_parts(spark, path, "part-"), default=0) + 1
+    first = max(_complete_parts(spark, path), default=0) + 1
     for number, rows in enumerate(parts, first):
-        write_snapshot(rows, f"{path}/part-{number}")
+        write_part(rows, path, number)

@@ -1,7 +1,6 @@
-"""Reading a landed table as a stream, and running a stream until it has caught up."""
+"""Reading a landed table as a stream."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,15 +37,3 @@ def read_arrivals(
     limit = min(batch_bytes(spark), content_size(spark, folder).n_bytes // n_batches + 1)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit)
     return reader.parquet(folder)
-
-
-def catch_up(
-    stream: DataFrame, out: str, on_batch: Callable[[DataFrame, int], object], mode: str = "append"
-) -> None:
-    """Pass every batch not yet committed under ``out`` to ``on_batch``, then stop."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{out}/progress").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -6,31 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.domain import AS_OF, KEY, PERIOD
-from lotledger.functions.numbers import MONEY, MONEY_TOTAL, PESO_TOTAL
-from lotledger.operators import arrears, certificates, roll
+from lotledger.operators import arrears, certificates, roll, valuation
 from lotledger.operators.history import newest_certificates
-from lotledger.operators.valuation import clean_amounts, total_changes
-from lotledger.session import checkpointed, concurrently, output_folder
+from lotledger.operators.ledger import distinct_rows
+from lotledger.operators.rows import latest
+from lotledger.session import concurrently, output_folder
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
-from lotledger.sources.tables import KEY_SCHEMA, ROLL_SCHEMA, SCHEMAS
-from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, read_arrivals
-from lotledger.streaming.tables import BatchTable, GroupsTable, TotalsTable
-
-_ROLL_TOTALS_SCHEMA = (
-    "tax_year int, semester int, commune_code bigint, n_lines bigint, n_properties bigint, "
-    f"total_assessed {PESO_TOTAL}"
-)
-_ARREARS_SCHEMA = (
-    "commune_code bigint, n_properties bigint, n_in_arrears bigint, n_overdue bigint, "
-    f"overdue_clp {MONEY_TOTAL}"
-)
-_HISTORY_SCHEMA = (
-    f"{KEY_SCHEMA}, tax_year int, semester int, amount bigint, file_path string, "
-    "modified_at timestamp, n_files bigint"
-)
-_DETAIL = f"detail_id bigint, {KEY_SCHEMA}, captured_at timestamp"
-_CAPTURE_SCHEMA = f"{_DETAIL}, new_total {MONEY}"
-_CHANGE_SCHEMA = f"{_DETAIL}, previous_id bigint, old_total {MONEY}, new_total {MONEY}"
+from lotledger.sources.snapshots import write_snapshot
+from lotledger.streaming.arrivals import DEFAULT_BATCHES, read_arrivals
+from lotledger.streaming.sinks import BATCH, in_force, keep_groups, keep_rows, keep_updates
 
 
 def roll_ingest_stream(
@@ -45,27 +29,17 @@ def roll_ingest_stream(
     The line with the highest id stands whenever it arrives. Unsound ones go to ``quarantine``.
     """
     out = output_folder(spark, output_dir)
-    line_schema = f"{ROLL_SCHEMA}, line_id bigint, n_lines bigint"
-    standing = BatchTable(spark, f"{out}/roll", line_schema, roll.merge_standing_lines, KEY)
-    quarantine = BatchTable(spark, f"{out}/quarantine", f"{SCHEMAS['roll_lines']}, reason string")
-    totals = TotalsTable(
-        spark, f"{out}/commune_totals", _ROLL_TOTALS_SCHEMA, [*PERIOD, "commune_code"]
+    lines = read_arrivals(spark, input_dir, "roll_lines", out, n_batches)
+    sound = roll.sound_rows(roll.parse_roll(lines)).select("line_id", *roll.ROLL_FIELDS)
+    standing = roll.merge_standing_lines(sound.withColumn("n_lines", F.lit(1)))
+    updates, _ = concurrently(
+        spark,
+        lambda: keep_updates(standing, out, "roll"),
+        lambda: keep_rows(roll.unsound_lines(lines), out, "quarantine"),
     )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return roll.commune_totals(rows, F.sum("n_lines").alias("n_lines"))
-
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        sound = roll.sound_rows(roll.parse_roll(lines)).withColumn("n_lines", F.lit(1))
-        added, _ = concurrently(
-            spark,
-            lambda: standing.add(sound, batch_id),
-            lambda: quarantine.add(roll.unsound_lines(lines), batch_id),
-        )
-        totals.follow(standing, added, add_up, batch_id)
-
-    catch_up(read_arrivals(spark, input_dir, "roll_lines", out, n_batches), out, ingest)
-    return totals.read()
+    figures = updates.rows().select(*KEY, *PERIOD, BATCH, "n_lines", "assessed_total")
+    totals = roll.commune_totals(in_force(figures, KEY + PERIOD), F.sum("n_lines").alias("n_lines"))
+    return write_snapshot(totals, f"{out}/commune_totals")
 
 
 def arrears_state_stream(
@@ -82,19 +56,12 @@ def arrears_state_stream(
     are kept per ``as_of``; those of a new date start from the kept ``ledger``, not from the files.
     """
     out = output_folder(spark, output_dir)
-    ledger = BatchTable(spark, f"{out}/ledger", SCHEMAS["movements"], arrears.open_ledger, KEY)
-    totals = TotalsTable(spark, f"{out}/commune_totals/{as_of}", _ARREARS_SCHEMA, ["commune_code"])
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return arrears.commune_arrears(arrears.summarise_arrears(rows, as_of))
-
-    def post(movements: DataFrame, batch_id: int) -> None:
-        added = ledger.add(arrears.open_ledger(movements), batch_id)
-        totals.follow(ledger, added, add_up, batch_id)
-
-    totals.start_from(ledger, add_up)
-    catch_up(read_arrivals(spark, input_dir, "movements", out, n_batches), out, post)
-    return totals.read()
+    movements = read_arrivals(spark, input_dir, "movements", out, n_batches)
+    unsettled = distinct_rows(movements, ["captured_at"], keep=arrears.is_unsettled())
+    overdue = arrears.overdue_by_capture(keep_rows(unsettled, out, "ledger").stream(), as_of)
+    captures = keep_updates(overdue, out, f"captures/{as_of}").rows()
+    totals = arrears.commune_arrears(latest(captures, KEY, ["captured_at", BATCH]))
+    return write_snapshot(totals, f"{out}/commune_totals/{as_of}")
 
 
 def certificate_history_stream(
@@ -107,23 +74,22 @@ def certificate_history_stream(
 ) -> DataFrame:
     """Mine certificates as they arrive, keeping the newest per property and period in ``history``.
 
-    Damaged, keyless and unmatched files go to ``quarantine``.
+    Each file is decoded once, into ``mined``. Damaged, keyless and unmatched ones also go to
+    ``quarantine``.
     """
     out = output_folder(spark, output_dir)
-    history = BatchTable(spark, f"{out}/history", _HISTORY_SCHEMA, newest_certificates)
-    quarantine = BatchTable(spark, f"{out}/quarantine", "file_path string, reason string")
-
-    def mine(files: DataFrame, batch_id: int) -> None:
-        mined = checkpointed(certificates.mine_files(certificates.certificate_pdfs(files), decode))
-        found = mined.where(certificates.is_mined()).withColumn("n_files", F.lit(1))
-        concurrently(
-            spark,
-            lambda: history.add(found, batch_id),
-            lambda: quarantine.add(certificates.rejected_documents(mined), batch_id),
-        )
-
-    catch_up(read_arrivals(spark, input_dir, "certificate_files", out, n_batches), out, mine)
-    return history.read()
+    files = read_arrivals(spark, input_dir, "certificate_files", out, n_batches)
+    pdfs = certificates.certificate_pdfs(files)
+    mined = keep_rows(certificates.mine_files(pdfs, decode), out, "mined").stream()
+    found = mined.where(certificates.is_mined()).select(
+        *KEY, *PERIOD, "amount", "file_path", "modified_at", F.lit(1).alias("n_files")
+    )
+    history, _ = concurrently(
+        spark,
+        lambda: keep_updates(newest_certificates(found), out, "history"),
+        lambda: keep_rows(certificates.rejected_documents(mined), out, "quarantine"),
+    )
+    return in_force(history.rows(), KEY + PERIOD)
 
 
 def valuation_change_stream(
@@ -135,16 +101,18 @@ def valuation_change_stream(
 ) -> DataFrame:
     """Record in ``changes`` every change of a property's total as captured details arrive.
 
-    A late capture takes its place in time, and the changes that it makes wrong are withdrawn.
+    A late capture takes its place in time, and the changes that it makes wrong are withdrawn. The
+    few changes between captures of the same minute are kept with that minute in ``slots``.
     """
     out = output_folder(spark, output_dir)
-    captures = BatchTable(spark, f"{out}/captures", _CAPTURE_SCHEMA, lookup_keys=KEY)
-    changes = GroupsTable(spark, f"{out}/changes", _CHANGE_SCHEMA, KEY)
+    details = read_arrivals(spark, input_dir, "property_details", out, n_batches)
+    readable = valuation.clean_amounts(details, {"total": "total_text"}).dropna(subset="total")
+    slots, slot = keep_updates(valuation.capture_slots(readable), out, "slots"), [*KEY, "slot"]
 
-    def compare(details: DataFrame, batch_id: int) -> None:
-        readable = clean_amounts(details, {"new_total": "total_text"}).dropna(subset="new_total")
-        touched = captures.add(readable, batch_id).select(*KEY)
-        changes.replace(touched, total_changes(captures.read(batch_id, touched)), batch_id)
+    def link(ends: DataFrame) -> DataFrame:
+        return valuation.changes_between_slots(in_force(ends, slot))
 
-    catch_up(read_arrivals(spark, input_dir, "property_details", out, n_batches), out, compare)
-    return changes.read()
+    between = keep_groups(slots.stream().drop("changes"), out, "changes", KEY, link)
+    # A slot only gains captures, so one that has shown a change always will.
+    changeful = slots.rows().where(F.size("changes") > 0).drop("first", "last")
+    return valuation.total_changes(in_force(changeful, slot), between)

@@ -7,34 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.domain import AS_OF, BLOCK, PESOS_PER_UNIT
+from lotledger.domain import AS_OF, PESOS_PER_UNIT
 from lotledger.operators import requests as request_ops
-from lotledger.operators.addresses import (
-    address_matches,
-    place_requests,
-    rejected_requests,
-    resolve_requests,
-    subjects_of,
-    typed_forms,
-)
+from lotledger.operators.addresses import rejected_requests, subjects_of
 from lotledger.operators.portals import read_details, read_statements
-from lotledger.operators.report import REPORT_SCHEMA, ReportParts
+from lotledger.operators.records import RECORD_SCHEMA, reports_from_records, resolve_in_records
+from lotledger.operators.report import REPORT_SCHEMA
 from lotledger.plans import inputs
-from lotledger.session import checkpointed, concurrently, output_folder
+from lotledger.plans.record_store import property_record_store
+from lotledger.session import checkpointed, concurrently, output_folder, staged
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
-from lotledger.sources.snapshots import pin_setting, read_touched, reuse_or_publish, write_buckets
-from lotledger.sources.tables import SCHEMAS, read_table
-from lotledger.streaming.arrivals import DEFAULT_BATCHES, catch_up, read_arrivals
-from lotledger.streaming.tables import BatchTable, GroupsTable, newest_by
-
-_BURST_SCHEMA = (
-    "first_request_id bigint, commune_form string, address_form string, started_at timestamp, "
-    "ended_at timestamp, n_requests bigint"
-)
-_SERVICE_SCHEMA = (
-    "request_id bigint, n_detail_pages bigint, n_treasury_pages bigint, first_detail_at timestamp, "
-    "first_treasury_at timestamp, wait_seconds bigint"
-)
+from lotledger.sources.snapshots import pin_setting, read_communes, read_parts, write_part
+from lotledger.streaming.arrivals import DEFAULT_BATCHES, read_arrivals
+from lotledger.streaming.sinks import for_each_batch, in_force, keep_groups, keep_rows, keep_updates
 
 
 def property_report_stream(
@@ -50,49 +35,27 @@ def property_report_stream(
 ) -> DataFrame:
     """Answer report requests as they arrive, each once, in ``reports`` or ``rejected_requests``.
 
-    The roll, pages and certificates are worked up into ``prepared`` tables on the first run and
-    on ``refresh``. They are divided into buckets, of which a batch reads only those that it needs.
+    The roll, pages and certificates are mined into property ``records`` on the first run and on
+    ``refresh``. A batch reads only its own communes' records, and adds one part to each table.
     """
     out = output_folder(spark, output_dir)
-
-    def prepare(folder: str) -> None:
-        roll = checkpointed(inputs.delivered_roll(spark, input_dir, ["address"]))
-        documents = inputs.report_documents(spark, input_dir, decode)
-        built = ReportParts.build(roll, documents, as_of, rate)
-        concurrently(
-            spark,
-            lambda: write_buckets(address_matches(roll), f"{folder}/addresses", ["address_form"]),
-            lambda: write_buckets(built.properties, f"{folder}/properties", BLOCK),
-            lambda: write_buckets(built.blocks, f"{folder}/blocks", BLOCK),
-        )
-
-    prepared = reuse_or_publish(spark, f"{out}/prepared", prepare, refresh, f"{as_of} {rate}")
-    communes = read_table(spark, input_dir, "communes")
-
-    received = BatchTable(spark, f"{out}/requests", SCHEMAS["report_requests"])
-    rejected = BatchTable(
-        spark, f"{out}/rejected_requests", f"{SCHEMAS['report_requests']}, reason string"
-    )
-    reports = BatchTable(spark, f"{out}/reports", REPORT_SCHEMA)
+    property_record_store(spark, input_dir, out, decode=decode, refresh=refresh)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        asked = received.add(batch, batch_id)
-        matches = read_touched(f"{prepared}/addresses", typed_forms(asked))
-        resolved = checkpointed(resolve_requests(place_requests(asked, communes), matches))
-        subjects = subjects_of(resolved)
-        parts = ReportParts(
-            read_touched(f"{prepared}/properties", subjects),
-            read_touched(f"{prepared}/blocks", subjects),
-        )
+        placed = checkpointed(inputs.placed_requests(spark, input_dir, staged(batch, spark)))
+        codes = inputs.requested_communes(placed)
+        records = read_communes(spark, f"{out}/records", RECORD_SCHEMA, codes)
+        resolved = checkpointed(resolve_in_records(placed, records))
+        reports = reports_from_records(subjects_of(resolved), records, as_of, rate)
         concurrently(
             spark,
-            lambda: reports.add(parts.reports_for(subjects), batch_id),
-            lambda: rejected.add(rejected_requests(resolved), batch_id),
+            lambda: write_part(reports, f"{out}/reports", batch_id),
+            lambda: write_part(rejected_requests(resolved), f"{out}/rejected_requests", batch_id),
         )
 
     arrivals = read_arrivals(spark, input_dir, "report_requests", out, n_batches)
-    catch_up(request_ops.distinct_requests(arrivals), out, answer)
-    return reports.read()
+    for_each_batch(request_ops.distinct_requests(arrivals), out, "reports", answer)
+    return read_parts(spark, f"{out}/reports", REPORT_SCHEMA)
 
 
 def request_demand_stream(
@@ -105,11 +68,8 @@ def request_demand_stream(
     """Keep ``demand``, the requests per commune and day, current. Redeliveries count once."""
     out = output_folder(spark, output_dir)
     arrivals = read_arrivals(spark, input_dir, "report_requests", out, n_batches)
-    updates = request_ops.daily_demand(arrivals)
-    keys = ["request_day", "commune_form"]
-    demand = BatchTable(spark, f"{out}/demand", updates.schema, newest_by(keys))
-    catch_up(updates, out, demand.add, mode="update")
-    return demand.read()
+    demand = keep_updates(request_ops.daily_demand(arrivals), out, "demand")
+    return in_force(demand.rows(), ["request_day", "commune_form"])
 
 
 def request_bursts_stream(
@@ -128,22 +88,17 @@ def request_bursts_stream(
     pin_setting(spark, out, "gap_minutes", gap_minutes)
     address = request_ops.TYPED_ADDRESS
     arrivals = read_arrivals(spark, input_dir, "report_requests", out, n_batches)
-    updates = request_ops.request_slots(arrivals, gap_minutes)
-    newest = newest_by([*address, "slot"])
-    slots = BatchTable(spark, f"{out}/slots", updates.schema, newest, address)
-    bursts = GroupsTable(spark, f"{out}/bursts", _BURST_SCHEMA, address)
+    slots = keep_updates(request_ops.request_slots(arrivals, gap_minutes), out, "slots")
 
-    def regroup(batch: DataFrame, batch_id: int) -> None:
-        touched = slots.add(batch, batch_id).select(*address)
-        redone = request_ops.bursts_of(slots.read(batch_id, touched), gap_minutes)
-        bursts.replace(touched, redone, batch_id)
+    def regroup(updates: DataFrame) -> DataFrame:
+        return request_ops.bursts_of(in_force(updates, [*address, "slot"]), gap_minutes)
 
-    catch_up(updates, out, regroup, mode="update")
-    return bursts.read()
+    return keep_groups(slots.stream(), out, "bursts", address, regroup)
 
 
-def _events(rows: DataFrame, kind: str, time: str) -> DataFrame:
-    return rows.select("request_id", F.lit(kind).alias("kind"), F.col(time).alias("happened_at"))
+def _fetches(pages: DataFrame, kind: str) -> DataFrame:
+    happened = F.col("fetched_at").alias("happened_at")
+    return pages.where("is_usable").select("request_id", F.lit(kind).alias("kind"), happened)
 
 
 def request_page_latency_stream(
@@ -156,7 +111,8 @@ def request_page_latency_stream(
 ) -> DataFrame:
     """Keep ``request_states`` current: which requests both portals served within the limit.
 
-    Requests and usable pages are kept as ``events``, so either may arrive first.
+    Requests and usable pages wait for each other in a join, so either may arrive first. Those that
+    meet in time are kept as ``events``.
     """
     out = output_folder(spark, output_dir)
     pin_setting(spark, out, "limit_minutes", limit_minutes)
@@ -168,20 +124,9 @@ def request_page_latency_stream(
         portal.dropna(subset="request_id").select("request_id", "fetched_at", "html")
         for portal in pages
     )
-    details = read_details(details, fields=()).where("is_usable")
-    statements = read_statements(statements, cells={}).where("is_usable")
-    arrivals = (
-        _events(requests, "request", "requested_at")
-        .union(_events(details, "detail", "fetched_at"))
-        .union(_events(statements, "treasury", "fetched_at"))
+    fetches = _fetches(read_details(details, fields=()), "detail").union(
+        _fetches(read_statements(statements, cells={}), "treasury")
     )
-    events = BatchTable(spark, f"{out}/events", arrivals.schema, lookup_keys=["request_id"])
-    states = BatchTable(spark, f"{out}/request_states", _SERVICE_SCHEMA, newest_by(["request_id"]))
-
-    def rematch(batch: DataFrame, batch_id: int) -> None:
-        touched = events.add(batch, batch_id).select("request_id")
-        known = events.read(batch_id, touched)
-        states.add(request_ops.service_times(known, limit_minutes), batch_id)
-
-    catch_up(arrivals, out, rematch)
-    return states.read()
+    events = keep_rows(request_ops.timely_events(requests, fetches, limit_minutes), out, "events")
+    states = keep_updates(request_ops.service_times(events.stream()), out, "request_states")
+    return in_force(states.rows(), ["request_id"])

@@ -73,14 +73,36 @@ def reconciliation(tables):
         }
 
 
+def _owed(page):
+    return [
+        page | row | {"due_date": due, "balance": money(row["balance_text"])}
+        for row in page.get("body_rows", [])
+        if all(values(row, CELLS)) and row["balance_text"] != "0"
+        if (due := terms.day(row["due_text"]))
+    ]
+
+
+def records(tables):
+    shown, ledgers = _shown(read_details(tables)), _shown(read_statements(tables))
+    certified = grouped(file for file in mined_files(tables) if file["status"] == "ok")
+    point, cells = ("tax_year", "semester", "amount"), ("row_no", "due_date", *CELLS[1:], "balance")
+    for lot in tables.rows(CURRENT_ROLL):
+        page, ledger = shown.get(values(lot), {}), ledgers.get(values(lot), {})
+        points = sorted(values(file, point) for file in certified[values(lot)])
+        yield {
+            **pick(lot, *KEY),
+            "roll_address_form": lot["address"] and terms.form(lot["address"]),
+            "detail_page_id": page.get("page_id"),
+            "treasury_page_id": ledger.get("page_id"),
+            **pick(page, *PATHS, *LABELS),
+            "owed": [pick(row, *cells) for row in _owed(ledger)],
+            "assessments": [dict(zip(point, each)) for each in points],
+        }
+
+
 def statements(tables):
     for page in _shown(read_statements(tables)).values():
-        owed = [
-            page | row | {"due_date": due, "balance": money(row["balance_text"])}
-            for row in page["body_rows"]
-            if all(values(row, CELLS)) and row["balance_text"] != "0"
-            if (due := terms.day(row["due_text"]))
-        ]
+        owed = _owed(page)
         overdue = [row | {"status": "overdue"} for row in owed if row["due_date"] <= terms.TODAY]
         later = [row | {"status": "next_due"} for row in owed if row["due_date"] > terms.TODAY]
         for row in overdue + sorted(later, key=lambda row: row["due_date"])[:1]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lotledger.session import build_session
+from lotledger.sources.revisions import read_revised
 from lotledger.sources.snapshots import read_snapshot
 from tests.awkward import awkward_rows
 from tests.support import Tables, tuples
@@ -64,3 +65,9 @@ def land(tmp_path_factory):
 def kept(spark, out):
     """Reads columns of a table that the job kept."""
     return lambda name, *columns: tuples(read_snapshot(spark, f"{out}/{name}"), *columns)
+
+
+@pytest.fixture
+def revised(spark, out):
+    """Reads columns of a table that the job revises by key."""
+    return lambda name, *columns: tuples(read_revised(spark, f"{out}/{name}"), *columns)

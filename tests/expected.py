@@ -12,6 +12,7 @@ from lotledger.plans import (
     matching_sql,
     pages,
     prepared,
+    record_store,
     reports,
     reports_sql,
     roll,
@@ -155,6 +156,7 @@ BY_BRUTE_FORCE = {
     comparables.neighbour_assessments: by_reports.neighbours,
     reports.property_report: by_reports.reports,
     prepared.prepared_roll_report: by_reports.answers,
+    record_store.property_record_store: by_reports.records,
     pages.page_fetch_plan: by_reports.page_plan,
     reports.report_refresh: by_reports.stale_reports,
     requests.property_report_stream: by_reports.reports,

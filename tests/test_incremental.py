@@ -12,30 +12,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.plans import arrears, certificates, prepared, reports, roll, valuation
+from lotledger.session import KEY_BUCKETS
 from lotledger.sources import snapshots
-from lotledger.sources.snapshots import (
-    current_version,
-    read_snapshot,
-    read_touched,
-    revise_snapshot,
-    write_buckets,
-)
+from lotledger.sources.revisions import RevisedTable
+from lotledger.sources.snapshots import current_version, read_snapshot
 from tests import builders
 from tests.builders import certificate, commune, line_rows, page, request, roll_line
-from tests.support import assert_same_rows, rows_of, tuples, write_rows
+from tests.support import assert_same_rows, rows_of, settings, tuples, write_rows
 
 
 def test_a_revision_rewrites_only_the_touched_bucket(spark, out):
-    write_buckets(spark.range(100), out, ["id"])
-    assert len(read_touched(out, spark.range(1)).inputFiles()) == 1
-    revised = revise_snapshot(out, ["id"], spark.range(1), lambda rows: rows.where("id > 0"))
-    assert tuples(revised) == [(n,) for n in range(1, 100)]
-    assert len(list(Path(out).glob("v00002/*/*.parquet"))) == 1
-
-    revise_snapshot(out, ["id"], spark.range(0), lambda rows: rows.limit(0))
-    assert current_version(spark, out).endswith("v00002")
-    emptied = revise_snapshot(out, ["id"], spark.range(100), lambda rows: rows.limit(0))
+    table = RevisedTable(spark, out, ["id"], "id bigint")
+    table.start_with(lambda: spark.range(100))
+
+    def drop_zero(rows):
+        assert len(rows.inputFiles()) == 1
+        return rows.where("id > 0")
+
+    with settings(spark, {KEY_BUCKETS: 3}):
+        assert tuples(table.revise(spark.range(1), drop_zero)) == [(n,) for n in range(1, 100)]
+    assert len(list(Path(out).glob("version=2/*/*.parquet"))) == 1
+
+    table.revise(spark.range(0), lambda rows: rows.limit(0))
+    assert not Path(out, "version=3").exists()
+    emptied = table.revise(spark.range(100), lambda rows: rows.limit(0))
     assert (emptied.columns, emptied.count()) == (["id"], 0)
+    Path(out, "version=3/_SUCCESS").unlink()
+    assert table.read().count() == 99
 
 
 def test_a_correction_file_wins_even_when_it_is_delivered_alone(spark, land, out):
@@ -47,7 +50,7 @@ def test_a_correction_file_wins_even_when_it_is_delivered_alone(spark, land, out
 
     merge("a.txt", *(roll_line(lot, total=10) for lot in range(30, 0, -1)))
     assert merge("b.txt", roll_line(1, total=11))[:2] == [(1, 11), (2, 10)]
-    assert len(list(Path(current_version(spark, f"{out}/master")).glob("*/*.parquet"))) == 1
+    assert len(list(Path(out).glob("master/version=3/*/*.parquet"))) == 1
 
 
 def test_a_refused_index_leaves_no_older_one_current(spark, land, out):
@@ -61,10 +64,10 @@ def test_a_refused_index_leaves_no_older_one_current(spark, land, out):
     ("job", "table"),
     [(valuation.details_upsert, "detail_pages"), (arrears.ledger_refresh, "treasury_pages")],
 )
-def test_unusable_pages_add_up_over_deliveries(spark, land, out, kept, job, table):
+def test_unusable_pages_add_up_over_deliveries(spark, land, out, revised, job, table):
     job(spark, land(**{table: [page(1, None), page(2, "")]}), out)
     job(spark, land(**{table: [page(2, ""), page(3, "<p>error")]}), out)
-    assert kept("unusable_pages", "page_id") == [(1,), (2,), (3,)]
+    assert revised("unusable_pages", "page_id") == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("change", [{"as_of": date(2025, 7, 1)}, {"rate": Decimal(40000)}])
@@ -97,9 +100,9 @@ def test_decoding_resumes_with_the_files_not_yet_done(spark, tmp_path, out, monk
 
     download("a", range(4))
     download("b", range(3, 8))
-    write = snapshots.write_snapshot
+    write = snapshots.write_part
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(snapshots, "write_snapshot", lambda rows, path: stop(write(rows, path)))
+        patch.setattr(snapshots, "write_part", lambda *part: stop(write(*part)))
         run("first run")
 
     pages = run("second run")
@@ -117,6 +120,15 @@ def test_an_exported_index_imports_row_for_row(spark, awkward, out, tmp_path):
     assert read_snapshot(spark, f"{out}/quarantine").isEmpty()
 
 
+def test_a_restored_store_that_lacks_entries_does_not_come_into_force(spark, land, out):
+    folder = land(roll_lines=line_rows(roll_line()))
+    roll.roll_index_export(spark, folder, out)
+    export = current_version(spark, f"{out}/index")
+    with pytest.raises(RuntimeError, match="2 entries were exported, but 1 came back"):
+        roll.restore_roll(spark, folder, out, export_folder=export, n_exported=2)
+    assert current_version(spark, f"{out}/store") is None
+
+
 @pytest.mark.parametrize("store", [prepared.prepare_roll, roll.national_roll_load])
 def test_requests_are_answered_from_their_communes_of_a_stored_roll(spark, land, out, store):
     lines = line_rows(roll_line(total=1), roll_line(total=2), roll_line(commune_code=5))

@@ -6,13 +6,15 @@ The lines, pages and files, broken ones included, are made up for the tests.
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from lotledger.domain import Period
 from lotledger.plans import arrears, certificates, reports, roll, valuation
 from lotledger.sources.markup import build_tree, split_markup
-from lotledger.sources.snapshots import current_version, read_snapshot
+from lotledger.sources.revisions import read_revised
+from lotledger.sources.snapshots import current_version
 from tests import builders
 from tests.builders import at, key, line_rows, page, roll_line, stored_row
 from tests.expected import expected_rows
@@ -59,7 +61,7 @@ def test_a_reload_replaces_only_its_period(spark, land, out, kept):
     assert reload(period=Period(2024, 2)) == [(2025, 5)]
 
 
-def test_files_merge_in_any_order_and_only_once(spark, land, out, kept):
+def test_files_merge_in_any_order_and_only_once(spark, land, out, revised):
     main = line_rows(roll_line(1, total=10), roll_line(3, total=30), "junk")
     fix = line_rows(roll_line(1, total=11), "more junk", file_name="fix.txt", first_id=9)
 
@@ -71,21 +73,21 @@ def test_files_merge_in_any_order_and_only_once(spark, land, out, kept):
     merge(fix)
     merged = merge(main)
     assert merged == [(1, 11, "updated"), (2, 2, "kept"), (3, 30, "inserted")]
-    assert kept("merged_files", "file_name") == [("fix.txt",), ("roll.txt",)]
-    assert kept("quarantine", "line_text") == [("junk",), ("more junk",)]
+    assert revised("merged_files", "file_name") == [("fix.txt",), ("roll.txt",)]
+    assert revised("quarantine", "line_text") == [("junk",), ("more junk",)]
 
-    version = current_version(spark, f"{out}/master")
+    versions = set(Path(out).glob("master/version=*"))
     assert merge(main + fix) == merged
-    assert current_version(spark, f"{out}/master") == version
+    assert set(Path(out).glob("master/version=*")) == versions
 
 
-def test_an_older_page_does_not_undo_a_newer_one(spark, land, out, kept):
+def test_an_older_page_does_not_undo_a_newer_one(spark, land, out, revised):
     newer = page(1, builders.detail_page(total_text="2"), minutes=5)
     older = page(2, builders.detail_page(total_text="1"))
     valuation.details_upsert(spark, land(detail_pages=[newer]), out)
     table = valuation.details_upsert(spark, land(detail_pages=[older, page(3, None)]), out)
     assert tuples(table, "origin_id", "total_text") == [(1, "2")]
-    assert kept("unusable_pages", "page_id") == [(3,)]
+    assert revised("unusable_pages", "page_id") == [(3,)]
 
 
 def test_an_emptied_statement_stays_empty(spark, land, out):
@@ -156,7 +158,7 @@ def test_a_refreshed_store_equals_reports_built_afresh(spark, awkward, out):
     fresh = [report for report in built if report["request_id"] in stored]
     for _ in range(2):
         reports.report_refresh(spark, awkward.folder, out)
-        assert_same_rows(rows_of(read_snapshot(spark, f"{out}/report_store")), fresh)
+        assert_same_rows(rows_of(read_revised(spark, f"{out}/report_store")), fresh)
 
 
 def test_a_single_request_can_be_passed_in(spark, awkward):

@@ -184,6 +184,13 @@ def test_a_refresh_looks_for_news_only_among_new_documents(spark, awkward, capsy
     assert "file_bytes" not in plan
 
 
+def test_the_requested_communes_reach_the_scans_of_the_pages(spark, awkward, capsys):
+    documents = inputs.report_documents(spark, awkward.folder, plain_pdf_pages, [15108])
+    for pages in (documents.detail_pages, documents.treasury_pages):
+        assert "EqualTo(commune_code,15108)" in executed_plan(pages, capsys)
+    assert set(tuples(documents.pdfs, "commune_code")) == {(15108,)}
+
+
 def test_first_rows_are_limited_before_the_shuffle(spark, awkward, capsys):
     plan = executed_plan(arrears.first_instalments(spark, awkward.folder), capsys)
     assert "row_number(), 100, Partial" in plan

@@ -77,7 +77,7 @@ def test_an_index_with_a_repeated_key_is_refused_before_writing(spark, tmp_path)
 
 def test_a_dictionary_file_is_read_in_order(spark, tmp_path):
     write_file(tmp_path / "codes.json", '{\n  "ÑUBLE": "99",\n  "ALTO": "7"\n}'.encode())
-    entries = read_keyed_json(spark, str(tmp_path), StringType(), whole_file=True)
+    entries = read_keyed_json(spark, str(tmp_path), StringType())
     assert tuples(entries) == [("codes.json", 1, "ÑUBLE", "99"), ("codes.json", 2, "ALTO", "7")]
 
 

@@ -3,13 +3,12 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from lotledger.plans.terms_sql import PARSED_LINES, SOUND
-from lotledger.session import BATCH_BYTES, KEY_BUCKETS
-from lotledger.sources.tables import SCHEMAS
+from lotledger.session import BATCH_BYTES
+from lotledger.sources.snapshots import read_parts
 from lotledger.streaming import records, requests
-from lotledger.streaming.tables import COMPACT_EVERY, BatchTable
+from lotledger.streaming.sinks import groups_in_force, keep_groups
 from tests import builders
 from tests.awkward import awkward_rows
 from tests.builders import at, key, request
@@ -32,18 +31,18 @@ def deliver(folder, table: str, name: str, rows) -> None:
     write_rows(folder / f"{table}.parquet" / f"{name}.parquet", table, rows)
 
 
-def stop_after_the_first_write(monkeypatch) -> None:
-    add = BatchTable.add
-
-    def add_and_stop(table, rows, batch_id):
-        add(table, rows, batch_id)
-        raise RuntimeError("stopped by the test")
-
-    monkeypatch.setattr(BatchTable, "add", add_and_stop)
+def forget_the_last_commits(out) -> None:
+    """Leave every query as a stop does that comes after a batch's rows but before its commit."""
+    logs = list(out.glob("progress/**/commits"))
+    assert logs
+    for log in logs:
+        last = max(int(file.name) for file in log.glob("[0-9]*"))
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, job):
+def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, tmp_path, job):
     folder, rows = tmp_path / "input", awkward_rows()
 
     def run():
@@ -51,23 +50,21 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(spark, tmp_path, monkeypa
 
     for table in rows:
         deliver(folder, table, "first", rows[table][:: 2 if table in STREAMED_TABLES[job] else 1])
-    with settings(spark, {COMPACT_EVERY: 1}):
-        run()
+    run()
     for table in STREAMED_TABLES[job]:
         deliver(folder, table, "second", rows[table][1::2])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by"):
-        stop_after_the_first_write(patch)
-        run()
+    run()
+    forget_the_last_commits(tmp_path / "out")
     assert_same_rows(rows_of(run()), expected_rows(job, Tables(folder)))
 
 
 def test_unsound_lines_are_quarantined_once_over_several_batches(spark, awkward, tmp_path):
     for _ in range(2):
         records.roll_ingest_stream(spark, awkward.folder, str(tmp_path), n_batches=2)
-    quarantine = BatchTable(spark, f"{tmp_path}/quarantine", SCHEMAS["roll_lines"]).read()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     unsound = awkward.query(f"SELECT line_id FROM {PARSED_LINES} WHERE ({SOUND}) IS NOT TRUE")
     assert_same_rows(rows_of(quarantine.select("line_id")), unsound)
-    assert len(list(tmp_path.glob("quarantine/batch-*"))) == 2
+    assert len(list(tmp_path.glob("progress/quarantine/commits/[0-9]*"))) == 2
 
 
 def test_batches_stay_within_the_byte_limit(spark, tmp_path):
@@ -75,7 +72,7 @@ def test_batches_stay_within_the_byte_limit(spark, tmp_path):
         deliver(tmp_path, "report_requests", str(number), [request(number)])
     with settings(spark, {BATCH_BYTES: 1}):
         requests.request_demand_stream(spark, str(tmp_path), f"{tmp_path}/out", n_batches=1)
-    assert len(list(tmp_path.glob("out/demand/batch-*"))) == 3
+    assert len(list(tmp_path.glob("out/progress/demand/commits/[0-9]*"))) == 3
 
 
 def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, out):
@@ -88,14 +85,25 @@ def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, out):
         run(3)
 
 
-def test_a_batch_of_one_key_reads_only_its_bucket(spark, out):
-    table = BatchTable(spark, out, "id bigint", lookup_keys=["id"])
-    table.add(spark.range(100), 0)
-    with settings(spark, {KEY_BUCKETS: 3}):
-        resumed = BatchTable(spark, out, "id bigint", lookup_keys=["id"])
-    found = resumed.read(touched=spark.range(7, 8))
-    assert tuples(found) == [(7,)]
-    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+def test_a_batch_redoes_only_its_groups_and_reads_no_table_back(spark, tmp_path):
+    def loners_after(*rows):
+        spark.createDataFrame(rows, "id int, n int").write.parquet(f"{tmp_path}/in", "append")
+        stream = spark.readStream.schema("id int, n int").parquet(f"{tmp_path}/in")
+        return keep_groups(stream, str(tmp_path), "loners", ["id"], with_one_row)
+
+    def with_one_row(rows):
+        return rows.groupBy("id").count().where("count = 1")
+
+    assert tuples(loners_after((1, 0), (2, 0), (3, 0), (3, 0)), "id") == [(1,), (2,), (3,)]
+    written = {file: file.read_bytes() for file in tmp_path.glob("*/*.parquet")}
+    for file in written:
+        file.write_text("unreadable")
+    loners_after((2, 1))
+    for file, content in written.items():
+        file.write_bytes(content)
+    updates = spark.read.parquet(f"{tmp_path}/loners")
+    assert tuples(updates.where("batch_id = 1"), "id", "rows") == [(2, [])]
+    assert tuples(groups_in_force(updates, ["id"]), "id") == [(1,), (3,)]
 
 
 def test_rejected_requests_are_written_once(spark, land, out):
@@ -105,8 +113,8 @@ def test_rejected_requests_are_written_once(spark, land, out):
         report_requests=[request(1), request(2, number=11), request(3, commune_name="?")] * 3,
     )
     assert tuples(requests.property_report_stream(spark, folder, out, n_batches=2), "lot") == [(1,)]
-    rejected = BatchTable(spark, f"{out}/rejected_requests", "request_id bigint, reason string")
-    assert tuples(rejected.read()) == [(2, "no_property"), (3, "unknown_commune")]
+    rejected = read_parts(spark, f"{out}/rejected_requests", "request_id bigint, reason string")
+    assert tuples(rejected) == [(2, "no_property"), (3, "unknown_commune")]
 
 
 def test_certificates_that_give_nothing_are_quarantined(spark, land, out):
@@ -117,7 +125,7 @@ def test_certificates_that_give_nothing_are_quarantined(spark, land, out):
         builders.certificate("inbox/a.pdf", builders.pdf([builders.statement()])),
     ]
     records.certificate_history_stream(spark, land(certificate_files=files), out, n_batches=1)
-    quarantine = BatchTable(spark, f"{out}/quarantine", "reason string").read()
+    quarantine = spark.read.parquet(f"{out}/quarantine").select("reason")
     assert tuples(quarantine) == [("damaged",), ("keyless",), ("no_statement",)]
 
 
@@ -148,11 +156,12 @@ def test_arrears_follow_a_moving_as_of_date(spark, tmp_path):
     assert overdue_after(3, date(2025, 9, 29)) == [(3, 0)]
 
 
-def test_a_late_capture_takes_over_a_change(spark, tmp_path):
+@pytest.mark.parametrize("minutes_apart", [1, 0.4, 0.1])
+def test_a_late_capture_takes_over_a_change(spark, tmp_path, minutes_apart):
     def changes_after(totals: dict):
         rows = [
-            {"detail_id": minute, **key(), "captured_at": at(minute), "total_text": text}
-            for minute, text in totals.items()
+            {"detail_id": n, **key(), "captured_at": at(n * minutes_apart), "total_text": text}
+            for n, text in totals.items()
         ]
         deliver(tmp_path, "property_details", str(len(totals)), rows)
         changes = records.valuation_change_stream(spark, str(tmp_path), f"{tmp_path}/out")
