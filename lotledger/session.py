@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +40,7 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
 def build_session(
@@ -107,7 +110,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared one, for a table that only the running job needs."""
-    return f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    _MADE_IN_SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that were made inside it, and only those."""
+    token = _MADE_IN_SCOPE.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def staged(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -121,8 +139,18 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def staged_from(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``staged``, but the scratch tables that ``build`` made are removed afterwards."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that short ones do not leave executors idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

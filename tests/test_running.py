@@ -2,13 +2,14 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from lotledger.cli import build_parser, main
 from lotledger.domain import Period
-from lotledger.session import output_folder, shared_folder
+from lotledger.session import concurrently, output_folder, shared_folder, staged, staged_from
 from lotledger.sources.snapshots import read_snapshot
 from tests.builders import at
 from tests.support import Tables, tuples
@@ -41,6 +42,21 @@ def test_unnamed_output_goes_to_the_shared_folder(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_scratch_tables_are_removed_once_their_result_is_written(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("staged-*"))
+
+    def build():
+        one, other = concurrently(spark, lambda: staged(earlier), lambda: staged(earlier))
+        assert len(tables() - before) == 2
+        return one.union(other)
+
+    earlier = staged(spark.range(2))
+    before = tables()
+    assert staged_from(spark, build).count() == 4
+    assert before < tables() and len(tables() - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
