@@ -26,17 +26,21 @@ def _first_lot() -> Column:
     return F.min(F.struct("block", "lot")).alias("first_lot")
 
 
-def address_matches(roll: DataFrame, requests: DataFrame | None = None) -> DataFrame:
-    """Per commune and address form, its ``first_lot`` and its number of lots.
+def form_matches(lots: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Per commune and ``address_form``, its ``first_lot`` and its number of lots.
 
     Given ``requests``, addresses that none of them typed are dropped before the shuffle.
     """
-    lots = _addressed(roll)
     if requests is not None:
         lots = key_prefilter(typed_forms(requests))(lots)
     return lots.groupBy(*ADDRESS).agg(_first_lot(), F.count("*").alias("n_matches"))
 
 
+def address_matches(roll: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """The ``form_matches`` of a roll whose addresses are as they were published."""
+    return form_matches(_addressed(roll), requests)
+
+
 def typed_forms(requests: DataFrame) -> DataFrame:
     """The ``address_form`` that each request searches for."""
     return requests.select(evaluated_once(typed_address()).alias("address_form"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lotledger.domain import BLOCK, KEY
 from lotledger.functions.numbers import MONEY, as_whole_pesos
 from lotledger.functions.text import address_form
-from lotledger.operators.addresses import address_matches, resolve_requests
+from lotledger.operators.addresses import form_matches, resolve_requests
 from lotledger.operators.arrears import INSTALMENT, classify_instalments
 from lotledger.operators.certificates import is_mined
 from lotledger.operators.comparables import block_lists
@@ -72,8 +72,8 @@ def property_records(
 
 def resolve_in_records(placed: DataFrame, records: DataFrame) -> DataFrame:
     """Each placed request with its ``status`` and property. Only keys and addresses are read."""
-    addresses = records.select(*KEY, F.col("roll_address_form").alias("address"))
-    return resolve_requests(placed, address_matches(addresses, placed))
+    addresses = records.select(*KEY, F.col("roll_address_form").alias("address_form"))
+    return resolve_requests(placed, form_matches(addresses, placed))
 
 
 def _dated_sections(as_of: date) -> dict[str, Column]:

@@ -83,8 +83,7 @@ def keep_updates(
         return finish(changed).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
 
     def append(changed: DataFrame, batch_id: int) -> None:
-        # Reading the batch just once also commits each part of the state just once.
-        numbered(checkpointed(changed), batch_id).write.parquet(path, mode="append")
+        numbered(changed, batch_id).write.parquet(path, mode="append")
 
     create_marker(spark, f"{path}/_STARTED")
     for_each_batch(aggregates, out, name, append)
@@ -105,6 +104,8 @@ def keep_groups(
     """
 
     def redo(touched: DataFrame) -> DataFrame:
+        # Each further use of the batch would update the state again.
+        touched = checkpointed(touched)
         derived = derive(touched.select(*keys, F.inline("known")))
         # The touched keys themselves come along, so that a group left without rows is emptied.
         rows = derived.select(*keys, F.struct("*").alias("row"))
