@@ -88,6 +88,17 @@ class Ragged:
         """The same rows with only the values from ``start`` to ``end``."""
         return Ragged(self.values[start:end], np.clip(self.bounds, start, end) - start)
 
+    def stretches(self, size: int) -> Iterator["Ragged"]:
+        """The same rows with ``size`` of the values at a time; at least once."""
+        return (self.between(start, start + size) for start in range(0, len(self.values) + 1, size))
+
+    def cut(self, length: int) -> tuple["Ragged", "Ragged"]:
+        """The rows in pieces of at most ``length`` values, and each row's piece numbers from 0."""
+        n_pieces = -(-self.lengths // length)
+        numbers = Ragged(ranges(np.zeros_like(n_pieces), n_pieces), bounds_of(n_pieces))
+        starts = self.bounds[numbers.owners()] + numbers.values * length
+        return Ragged(self.values, np.append(starts, len(self.values))), numbers
+
     @classmethod
     def rejoined(cls, stretches: Iterable["Ragged"]) -> "Ragged":
         """The whole rows, from successive stretches such as ``between`` gives."""
@@ -181,8 +192,7 @@ def spelled_out(spellings: pa.Array, ids: Ragged) -> Ragged:
         tokens = Ragged.of_bytes(spellings.take(np.minimum(some.values, len(spellings) - 1)))
         return Ragged(tokens.values, tokens.bounds[some.bounds])
 
-    starts = range(0, len(ids.values) + 1, SLICE_BYTES)
-    return Ragged.rejoined(spell(ids.between(start, start + SLICE_BYTES)) for start in starts)
+    return Ragged.rejoined(map(spell, ids.stretches(SLICE_BYTES)))
 
 
 def hash_each(words: pa.Array) -> np.ndarray:

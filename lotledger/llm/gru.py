@@ -6,7 +6,8 @@ Symbol 0 ends a text; as an input it clears the state and opens the next.
 """
 
 import math
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,7 @@ from lotledger.llm.batches import Ragged, bounds_of
 END = 0
 _SCORING_LANES = 512
 _SCORING_WINDOW = 32
+_SEGMENT_SYMBOLS = 4096
 _MAX_GRADIENT_NORM = 1.0
 
 
@@ -70,7 +72,9 @@ class Network:
     def _zeros(self, dtype: type) -> Weights:
         return Weights(len(self.class_of), len(self.class_bounds) - 1, self.width, dtype)
 
-    def _run(self, inputs: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _run(
+        self, inputs: Iterable[np.ndarray], state: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """Per step, the new state followed by what backpropagation needs."""
         weights, width = self.weights, self.width
         for symbols in inputs:
@@ -134,17 +138,41 @@ class Network:
         gradient.embedding.flat = np.bincount(cells, slopes.ravel(), gradient.embedding.size)
         return -log_p.sum(), gradient, steps[-1][0]
 
-    def log_likelihoods(self, texts: Ragged) -> np.ndarray:
+    def _opening_states(self, segments: Ragged, length: int) -> np.ndarray:
+        """The state in which each segment begins, as units by segments.
+
+        All segments that a text goes on from run side by side, each from a guess. Those whose guess
+        their predecessor then corrects run again, until every one begins where the one before ends.
+        A state soon forgets its start, so that usually takes two passes.
+        """
+        states = np.zeros((self.width, len(segments)), self.weights.flat.dtype)
+        goes_on = segments.values[segments.bounds[1:] - 1] != END
+        stale = np.flatnonzero(goes_on)
+        while len(stale):
+            guessed = states[:, stale + 1]
+            for rows in np.array_split(stale, -(-len(stale) // _SCORING_LANES)):
+                before = segments.bounds[rows] - 1
+                inputs = (segments.values[before + step] for step in range(length))
+                states[:, rows + 1] = deque(self._run(inputs, states[:, rows]), maxlen=1)[0][0]
+            moved = np.abs(states[:, stale + 1] - guessed).max(axis=0)
+            stale = stale[(moved > 64 * np.finfo(states.dtype).eps) & goes_on[stale + 1]] + 1
+        return states
+
+    def log_likelihoods(self, texts: Ragged, length: int = _SEGMENT_SYMBOLS) -> np.ndarray:
         """The natural log-probability of every whole text, each of which closes with ``END``.
 
-        Texts of like length run side by side, and the state passes from window to window.
+        A long text is scored in segments of ``length``, the state carried from each to the next.
         """
+        segments, numbers = texts.cut(length)
+        return numbers.sums(self._segment_scores(segments, self._opening_states(segments, length)))
+
+    def _segment_scores(self, texts: Ragged, opening: np.ndarray) -> np.ndarray:
+        """Segments of like length run side by side, and the state passes from window to window."""
         totals = np.zeros(len(texts))
         longest_first = np.argsort(-texts.lengths, kind="stable")
         for first in range(0, len(texts), _SCORING_LANES):
             rows = longest_first[first : first + _SCORING_LANES]
-            starts, lengths = texts.bounds[rows], texts.lengths[rows]
-            state = np.zeros((self.width, len(rows)), self.weights.flat.dtype)
+            starts, lengths, state = texts.bounds[rows], texts.lengths[rows], opening[:, rows]
             for done in range(0, lengths[0], _SCORING_WINDOW):
                 n_lanes = np.count_nonzero(lengths > done)
                 places = np.arange(done, done + _SCORING_WINDOW)[:, None]

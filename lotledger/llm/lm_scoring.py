@@ -33,7 +33,6 @@ from lotledger.llm.batches import (
     broadcast_model,
     in_groups,
     in_slices,
-    ranges,
     split_words,
 )
 from lotledger.llm.gru import Network, Trainer, initial_weights
@@ -139,12 +138,9 @@ def _training_pieces(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for batch in in_slices(batches):
             tokens, distinct = _tokens(batch["text"])
-            n_pieces = -(-tokens.lengths // _PIECE_TOKENS)
-            rows = np.repeat(np.arange(len(tokens)), n_pieces)
-            numbers = ranges(np.zeros_like(n_pieces), n_pieces)
-            bounds = np.append(tokens.bounds[rows] + numbers * _PIECE_TOKENS, len(tokens.values))
-            pieces = Ragged(lexicon.value.symbols(distinct)[tokens.values], bounds)
-            columns = [batch["row"].take(rows), numbers, pieces.as_binary()]
+            symbols = tokens.holding(lexicon.value.symbols(distinct)[tokens.values])
+            pieces, numbers = symbols.cut(_PIECE_TOKENS)
+            columns = [batch["row"].take(numbers.owners()), numbers.values, pieces.as_binary()]
             yield pa.record_batch(columns, ["row", "number", "symbols"])
 
     rows = texts.select(F.xxhash64("doc_id", "text").alias("row"), "text")
@@ -247,15 +243,19 @@ def _look_up(batch: pa.RecordBatch, lexicon: Lexicon) -> tuple[pa.RecordBatch, n
     tokens, distinct = _tokens(batch["text"])
     at = pc.index_in(distinct, lexicon.words).fill_null(-1).to_numpy()
     counts, symbols = np.where(at >= 0, lexicon.counts[at], 0), lexicon.symbols(distinct)
+
+    def added_up(by_word: np.ndarray) -> np.ndarray:
+        return sum(some.sums(by_word[some.values]) for some in tokens.stretches(_TOKENS_AT_ONCE))
+
     log_counts = np.log10(counts + SMOOTHING)
     unlisted = (at < 0)[tokens.values]
     offsets = pa.array(bounds_of(tokens.counts(unlisted)), pa.int32())
     sums = {
         "doc_id": batch["doc_id"],
         "n_tokens": tokens.lengths,
-        "n_known": tokens.sums((counts > 0)[tokens.values]),
-        "log_counts": tokens.sums(log_counts[tokens.values]),
-        "log_shares": tokens.sums((log_counts - np.log10(lexicon.masses[symbols]))[tokens.values]),
+        "n_known": added_up(counts > 0),
+        "log_counts": added_up(log_counts),
+        "log_shares": added_up(log_counts - np.log10(lexicon.masses[symbols])),
         "unlisted": pa.ListArray.from_arrays(offsets, distinct.take(tokens.values[unlisted])),
     }
     return pa.record_batch(sums), symbols[tokens.values]

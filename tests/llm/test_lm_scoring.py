@@ -65,12 +65,13 @@ def test_backpropagation_matches_finite_differences(network):
         assert (losses[0] - losses[1]) / 2e-6 == pytest.approx(slope, abs=1e-5)
 
 
-def test_the_state_is_carried_across_windows_and_never_across_texts(network):
+@pytest.mark.parametrize("segment", [1, 3, 33, 4096])
+def test_the_state_is_carried_across_windows_and_never_across_texts(network, segment):
     random = np.random.default_rng(3)
     texts = [[*random.integers(1, 8, size), END] for size in (0, 31, 32, 200, 5, 0, 64)]
     together = Ragged(np.concatenate(texts), bounds_of(list(map(len, texts))))
     expected = [step_by_step(network, text) for text in texts]
-    assert network.log_likelihoods(together) == pytest.approx(expected)
+    assert network.log_likelihoods(together, segment) == pytest.approx(expected)
 
 
 def test_the_job_counts_exactly_and_gains_on_held_out_documents(spark, sample, sample_documents):

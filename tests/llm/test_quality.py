@@ -127,7 +127,7 @@ def test_both_bands_reject_and_odd_rows_get_a_verdict(spark):
 @pytest.mark.parametrize("max_ngrams", [300, TEXT_NGRAMS.max_ngrams])
 def test_verdicts_match_brute_force_at_any_size_of_shard(spark, max_ngrams):
     # The debris in these texts is made up for the test, in amounts that straddle the band's edge.
-    mixed = [(1000 + n, f"{prose(-n, 80)} {gibberish(n, n)}", "ka") for n in range(1, 16)]
+    mixed = [(1000 + n, f"{prose(-n, 80)} {gibberish(n, 5 * n)}", "ka") for n in range(1, 16)]
     rows = [*multilingual(150), *mixed, (1100, prose(-2, 80, "vo"), None), *ODD_ROWS]
     verdicts = judge_quality(table(spark, rows), replace(TEXT_NGRAMS, max_ngrams=max_ngrams))
     columns = ("doc_id", "kept", "perplexity", "min_perplexity", "max_perplexity")
