@@ -15,7 +15,7 @@ from lotledger.llm.packing import pack_documents, with_checksums
 from lotledger.llm.quality import judge_quality, quality_key
 from lotledger.llm.secrets import redact_secrets
 from lotledger.llm.tables import read_corpus
-from lotledger.session import staged
+from lotledger.session import staged, staged_from
 
 
 def _listed(docs: DataFrame, keys: DataFrame, row_key: Column, how: str) -> DataFrame:
@@ -83,9 +83,16 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    if not n_stages:
+        return read_corpus(spark, sf_dir)
+    _, stage = STAGES[n_stages - 1]
+    return staged_from(spark, lambda: stage(spark, _after(spark, sf_dir, n_stages - 1), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder for the next."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, writing each result to the shared folder for the next.
+
+    Once a stage's result is written, its scratch tables and the result before it are removed.
+    """
+    return _after(spark, sf_dir, len(STAGES))
