@@ -32,13 +32,14 @@ from lotledger.sources.tables import KEY_SCHEMA
 RowFilter = Callable[[DataFrame], DataFrame]
 
 _INSTALMENTS = "array<struct<due_date date, currency string, balance decimal(19,4)>>"
+_HISTORY = "struct<labels array<string>, values array<bigint>>"
 REPORT_SCHEMA = (
     f"request_id bigint, {KEY_SCHEMA}, roll_id string, location_text string, land_use string, "
     "revaluation string, assessed_total bigint, assessed_taxable bigint, assessed_exempt bigint, "
     "area_code string, size_range string, fiscal_m2_text string, market_m2_text string, "
     "market_m2_display string, fiscal_to_market_pct decimal(19,2), "
     f"overdue {_INSTALMENTS}, next_due {_INSTALMENTS}, "
-    "history struct<labels array<string>, values array<bigint>>, "
+    f"history {_HISTORY}, "
     "comparables array<struct<lot bigint, address string, assessed_total bigint, "
     "is_subject boolean>>"
 )
@@ -115,7 +116,7 @@ class ReportParts:
             *VALUATION_COLUMNS,
             "overdue",
             "next_due",
-            F.struct("labels", F.col("amounts").alias("values")).alias("history"),
+            F.struct("labels", "amounts").cast(_HISTORY).alias("history"),
             "comparables",
         )
 
