@@ -9,7 +9,7 @@ Texts are aligned where they are scanned. Only counts of id pairs are shuffled.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from lotledger.llm.batches import (
     Batches,
@@ -43,9 +44,11 @@ _TEXT_BYTES_AT_ONCE = 1 << 20
 _TOKENS_AT_ONCE = 1 << 17
 _TALLY_ROWS = 1_000_000
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
-# A row's distinct id pairs, each as one number, and how many of its links have each.
-_USAGE = "pairs array<bigint>, times array<int>"
-_DESCRIPTION = f"doc_id bigint, {', '.join(f'{n} bigint' for n in _SIZES)}, groups_sha256 string"
+# ``pairs`` are a row's distinct id pairs, each as one number, and ``times`` their numbers of links.
+_DESCRIBED = (
+    f"doc_id bigint, {', '.join(f'{name} bigint' for name in _SIZES)}, groups_sha256 string, "
+    "pairs array<bigint>, times array<int>"
+)
 
 
 def _spells(tokenizer: Tokenizer, ids: Ragged, spaced: pa.Array) -> np.ndarray:
@@ -115,6 +118,25 @@ def align_texts(
     return a.ids, b.ids, Ragged.rejoined(_links_between(a, b, *each) for each in ranges)
 
 
+def _each_aligned(
+    documents: DataFrame,
+    tokenizers: tuple[Tokenizer, Tokenizer],
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """What ``finish`` makes of each batch of ``ALIGNED`` rows, in the worker that aligns them."""
+    shared = broadcast_model(documents.sparkSession, tokenizers)
+
+    def align(batches: Batches) -> Batches:
+        for batch in in_slices(batches, size=_TEXT_BYTES_AT_ONCE):
+            lists = (rows.as_lists() for rows in align_texts(batch["text"], shared.value))
+            yield finish(pa.record_batch([batch["doc_id"], *lists], ALIGNED.names).cast(ALIGNED))
+
+    text = F.nullif(F.try_validate_utf8(F.col("text").cast("string")), F.lit(""))
+    spaced = F.concat(F.lit(" "), text).cast("binary").alias("text")
+    return documents.select(F.col("doc_id").cast("bigint"), spaced).mapInArrow(align, schema)
+
+
 def align_tokens(documents: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     """Per row: ``doc_id``, the ``a_ids`` and ``b_ids`` of its text, and their ``links``.
 
@@ -125,17 +147,7 @@ def align_tokens(documents: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     exactly by both sides. A very long text is aligned whole, a bounded number of tokens at a time.
     Repeated rows and null ids stay, other columns are ignored, and an empty table gives no rows.
     """
-    tokenizers = broadcast_model(documents.sparkSession, (a, b))
-
-    def align(batches: Batches) -> Batches:
-        for batch in in_slices(batches, size=_TEXT_BYTES_AT_ONCE):
-            lists = (rows.as_lists() for rows in align_texts(batch["text"], tokenizers.value))
-            yield pa.record_batch([batch["doc_id"], *lists], ALIGNED.names).cast(ALIGNED)
-
-    text = F.nullif(F.try_validate_utf8(F.col("text").cast("string")), F.lit(""))
-    spaced = F.concat(F.lit(" "), text).cast("binary").alias("text")
-    texts = documents.select(F.col("doc_id").cast("bigint"), spaced)
-    return texts.mapInArrow(align, from_arrow_schema(ALIGNED))
+    return _each_aligned(documents, (a, b), lambda rows: rows, from_arrow_schema(ALIGNED))
 
 
 class _Walk(NamedTuple):
@@ -241,11 +253,6 @@ def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, ["doc_id", *_SIZES, "groups_sha256", "pairs", "times"])
 
 
-def _described(aligned: DataFrame) -> DataFrame:
-    rows = aligned.select(ALIGNED.names)
-    return rows.mapInArrow(lambda batches: map(_describe, batches), f"{_DESCRIPTION}, {_USAGE}")
-
-
 def _tally(batches: Batches) -> Batches:
     """A task's links per id pair, added up for as long as they fit its memory."""
     held = pa.schema({"pair": pa.int64(), "n_sum": pa.int64()}).empty_table()
@@ -277,7 +284,8 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     A pair is best if no other of its B id has more links. The A vocabulary bounds that comparison.
     """
-    return _counts(_described(aligned)).drop("pair")
+    described = aligned.select(ALIGNED.names).mapInArrow(lambda b: map(_describe, b), _DESCRIBED)
+    return _counts(described).drop("pair")
 
 
 def _look_up(batch: pa.RecordBatch, listed: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -295,8 +303,10 @@ def _look_up(batch: pa.RecordBatch, listed: dict[str, np.ndarray]) -> pa.RecordB
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | figures)
 
 
-def summarise_alignments(aligned: DataFrame, listed_pairs: int = 1_000_000) -> DataFrame:
-    """Per aligned row: its numbers of tokens, groups and links, and how usual its links are.
+def summarise_alignments(
+    documents: DataFrame, a: Tokenizer, b: Tokenizer, listed_pairs: int = 1_000_000
+) -> DataFrame:
+    """Per row of ``align_tokens``: its numbers of tokens, groups and links, and how usual they are.
 
     ``n_best`` counts the links whose pair is best in ``pair_counts``, ties included, and
     ``count_sum`` adds up their pairs' counts. Repeated rows count each time. ``groups_sha256``
@@ -306,12 +316,12 @@ def summarise_alignments(aligned: DataFrame, listed_pairs: int = 1_000_000) -> D
     known. At most ``listed_pairs`` of the most frequent pairs are broadcast. The others, all rarer
     than those, meet their rows in a join, so the limit changes no figure.
     """
-    described = staged(_described(aligned))
+    described = staged(_each_aligned(documents, (a, b), _describe, _DESCRIBED))
     counts = staged(_counts(described).select("pair", "n_links", "is_best"))
     floor = count_floor(dict(counts.groupBy(magnitude("n_links")).count().collect()), listed_pairs)
     frequent = counts.filter(F.col("n_links") >= floor).toArrow().sort_by("pair")
     # A pair that is not found has the position -1, and so gets the appended values.
-    listed = aligned.sparkSession.sparkContext.broadcast(
+    listed = documents.sparkSession.sparkContext.broadcast(
         {
             "pair": frequent["pair"].to_numpy(),
             "n_links": np.append(frequent["n_links"].to_numpy(), 0),
@@ -322,8 +332,7 @@ def summarise_alignments(aligned: DataFrame, listed_pairs: int = 1_000_000) -> D
     def look_up(batches: Batches) -> Batches:
         return (_look_up(batch, listed.value) for batch in batches)
 
-    schema = f"{_DESCRIPTION}, {_USAGE}, n_best bigint, count_sum bigint"
-    rows = described.mapInArrow(look_up, schema)
+    rows = described.mapInArrow(look_up, f"{_DESCRIBED}, n_best bigint, count_sum bigint")
     if floor > 1:
         rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
         best, counted = F.col("is_best").cast("int"), F.col("n_links")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.alignment import align_tokens, summarise_alignments
+from lotledger.llm.alignment import summarise_alignments
 from lotledger.llm.bpe import TOKEN_ID, Vocabulary, decode_tokens, encode_texts
 from lotledger.llm.chat import format_chats
 from lotledger.llm.conversation_repair import audit_repairs, repair_conversations
@@ -147,7 +147,7 @@ def token_alignments(
 ) -> DataFrame:
     """Align every document's byte-level tokens with its SentencePiece ones; counts and a digest."""
     tokenizers = ByteLevelTokenizer(tokenizer_file), PieceTokenizer(piece_model_file)
-    return summarise_alignments(align_tokens(read_corpus(spark, input_dir), *tokenizers))
+    return summarise_alignments(read_corpus(spark, input_dir), *tokenizers)
 
 
 def hilbert_shards(

@@ -103,8 +103,7 @@ def test_odd_rows_count_alike_however_few_pairs_are_broadcast(
     spark, tokenizers, links_of, listed_pairs
 ):
     rows = [*ODD_ROWS, *multilingual(9), (20, "a▁b"), (21, " "), (22, prose(0, 70_000))]
-    aligned = align_tokens(table(spark, rows), *tokenizers)
-    found = bag(summarise_alignments(aligned, listed_pairs), "*")
+    found = bag(summarise_alignments(table(spark, rows), *tokenizers, listed_pairs), "*")
     assert found == Counter(summaries(rows, links_of))
 
 
@@ -123,4 +122,4 @@ def test_a_text_that_is_not_utf8_has_no_tokens(spark, tokenizers):
 
 
 def test_an_empty_table_gives_no_rows(spark, tokenizers):
-    assert summarise_alignments(align_tokens(table(spark, []), *tokenizers)).count() == 0
+    assert summarise_alignments(table(spark, []), *tokenizers).count() == 0
