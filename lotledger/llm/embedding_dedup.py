@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lotledger.llm.batches import Batches, run_starts
 from lotledger.llm.components import NODE, OUTCOMES, LinkTally, label_rows, node_of
 from lotledger.llm.hnsw import Graph, layer_sizes
-from lotledger.llm.shared_tables import SharedTable
+from lotledger.llm.shared_tables import SharedTable, share_table
 from lotledger.session import shuffle_tasks, staged
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -191,7 +191,7 @@ def _stored_graphs(nodes: DataFrame, counts: DataFrame, search: CosineSearch) ->
     built = dealt.groupBy("width", "shard").applyInArrow(
         lambda rows: _build_shard(rows, search), from_arrow_schema(_SHARDS)
     )
-    return SharedTable.write(built, "width", "shard")
+    return share_table(built, "width", "shard")
 
 
 def partners(shard: int, n_shards: int) -> list[int]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import Batches, Ragged, in_slices, number_distinct
-from lotledger.llm.ngram_arrays import BIT_STEP, NgramModels
+from lotledger.llm.ngram_arrays import BIT_STEP, NgramModels, store_models
 from lotledger.llm.ngrams import (
     N_SYMBOLS,
     NgramSpec,
@@ -225,7 +225,7 @@ def fit_ngram_models(
     counts = staged(_keyed(_adjusted_counts(tallied, spec.order, n_folds)))
     taken = staged(_discount_table(counts, spec.modified, n_folds))
     by_key = staged(_estimate(counts, taken, spec.order, n_folds))
-    return NgramModels.store(spec, n_folds, taken.filter("length = 1").select("lang"), by_key)
+    return store_models(spec, n_folds, taken.filter("length = 1").select("lang"), by_key)
 
 
 def short_text_allowance(n_predicted: Column, steady_length: int = 400) -> Column:

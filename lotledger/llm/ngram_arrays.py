@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.batches import Ragged, bounds_of, ranges
 from lotledger.llm.ngrams import N_SYMBOLS, Ngrams, NgramSpec, Terms, by_language, ngram_windows
-from lotledger.llm.shared_tables import SharedTable
+from lotledger.llm.shared_tables import SharedTable, share_table
 from lotledger.llm.tables import count_floor, magnitude
 
 T = TypeVar("T")
@@ -50,21 +50,6 @@ class NgramModels:
     terms: SharedTable
     n_shards: int
 
-    @classmethod
-    def store(
-        cls, spec: NgramSpec, n_folds: int, languages: DataFrame, by_key: DataFrame
-    ) -> "NgramModels":
-        """Divide a table of each ``key``, its ``uses`` and its list of ``terms`` into shards."""
-        sizes = dict(by_key.groupBy(magnitude("uses")).agg(F.sum(F.size("terms"))).collect())
-        floor = count_floor(sizes, spec.max_ngrams)
-        n_rare = sum(n_terms for size, n_terms in sizes.items() if 1 << size < floor)
-        n_more = math.ceil(n_rare / spec.max_ngrams)
-        shard = F.when(F.col("uses") < floor, 1 + F.pmod("key", F.lit(max(n_more, 1)))).otherwise(0)
-        rows = by_key.select(shard.cast("int").alias("shard"), "key", F.inline("terms"))
-        dealt = rows.repartitionById(1 + n_more, "shard").sortWithinPartitions("shard", "key")
-        stored = SharedTable.write(languages), SharedTable.write(dealt, "shard")
-        return cls(spec, n_folds, *stored, 1 + n_more)
-
     def read(self, batches: Iterable[tuple[pa.RecordBatch, T]]) -> Iterator[tuple[pa.Array, T]]:
         """In a task: each batch's ``READING`` of its ``text``, beside what came with the batch.
 
@@ -73,6 +58,21 @@ class NgramModels:
         return _Reader(self).read(batches)
 
 
+def store_models(
+    spec: NgramSpec, n_folds: int, languages: DataFrame, by_key: DataFrame
+) -> NgramModels:
+    """Divide a table of each ``key``, its ``uses`` and its list of ``terms`` into shards."""
+    sizes = dict(by_key.groupBy(magnitude("uses")).agg(F.sum(F.size("terms"))).collect())
+    floor = count_floor(sizes, spec.max_ngrams)
+    n_rare = sum(n_terms for size, n_terms in sizes.items() if 1 << size < floor)
+    n_more = math.ceil(n_rare / spec.max_ngrams)
+    shard = F.when(F.col("uses") < floor, 1 + F.pmod("key", F.lit(max(n_more, 1)))).otherwise(0)
+    rows = by_key.select(shard.cast("int").alias("shard"), "key", F.inline("terms"))
+    dealt = rows.repartitionById(1 + n_more, "shard").sortWithinPartitions("shard", "key")
+    tables = share_table(languages), share_table(dealt, "shard")
+    return NgramModels(spec, n_folds, *tables, n_shards=1 + n_more)
+
+
 class _Found(NamedTuple):
     """Terms that were looked up: the place of the key asked for, the language, and the steps."""
 

@@ -18,13 +18,6 @@ class SharedTable:
 
     uri: str
 
-    @classmethod
-    def write(cls, rows: DataFrame, *partition_by: str) -> "SharedTable":
-        """Write the rows, divided by integer columns whose every part fits a task."""
-        folder = scratch_folder(rows.sparkSession)
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        return cls(qualified(rows.sparkSession, folder))
-
     def load(self, schema: pa.Schema, **part: int) -> pa.Table:
         """In a task: the rows of one part in their written order, none if it has none."""
         root = open_folder(self.uri)
@@ -38,3 +31,10 @@ class SharedTable:
                 table = pq.ParquetFile(file).read(schema.names, use_threads=False)
                 tables.append(table.cast(schema))
         return pa.concat_tables(tables or [schema.empty_table()])
+
+
+def share_table(rows: DataFrame, *partition_by: str) -> SharedTable:
+    """Write the rows, divided by integer columns whose every part fits a task."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return SharedTable(qualified(rows.sparkSession, folder))
