@@ -68,6 +68,7 @@ class JaccardJoin:
     family_bytes: int = 4 << 20
     slice_entries: int = 1024
     block_families: int = 16
+    block_bytes: int = 16 << 20
 
     def least_overlap(self, size: Size) -> Size:
         """The fewest shingles that a set of this size shares in a link."""
@@ -175,8 +176,7 @@ def _distinct_sets(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
         "digest",
         "node",
         "copies",
-        "example.doc_id",
-        "example.row_key",
+        "example.*",
         family.alias("family"),
         F.col("n_families").isNotNull().alias("has_kin"),
     )
@@ -282,15 +282,18 @@ def _packed_families(texts: DataFrame, members: DataFrame, join: JaccardJoin) ->
     )
 
 
-def _tiles(pairs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _tiles(pairs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per ``tile`` of two blocks, each ``family`` that it needs and its higher ``partners`` there.
 
     Families whose lowest partner is the same, as in a group of near copies, are dealt over as many
-    blocks as their number calls for.
+    blocks as their number and size call for.
     """
-    anchors = staged(_both_ends(pairs).groupBy("family").agg(F.min("left").alias("anchor")))
-    n_blocks = F.ceil(F.count("*") / join.block_families).alias("n_blocks")
-    crowded = staged(anchors.groupBy("anchor").agg(n_blocks).filter("n_blocks > 1"))
+    facts = _both_ends(pairs).unionByName(members, allowMissingColumns=True)
+    families = facts.groupBy("family").agg(F.min("left"), F.sum("n_bytes"))
+    anchors = staged(families.toDF("family", "anchor", "n_bytes").dropna())
+    fill = F.greatest(F.count("*") / join.block_families, F.sum("n_bytes") / join.block_bytes)
+    sizes = anchors.groupBy("anchor").agg(F.ceil(fill).alias("n_blocks"))
+    crowded = staged(sizes.filter("n_blocks > 1"))
     block = F.xxhash64("anchor", F.pmod("family", "n_blocks"))
     blocks = staged(anchors.join(crowded, "anchor", "left").select("family", block.alias("block")))
     for end in ("left", "right"):
@@ -359,7 +362,7 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     packed, tiles = concurrently(
         documents.sparkSession,
         lambda: staged(_packed_families(texts, members, join)),
-        lambda: _tiles(pairs, join),
+        lambda: _tiles(pairs, members, join),
     )
     outcomes = _outcomes(packed, tiles, join)
     rows = profiles.select("doc_id", "row_key", "n_shingles", "digest")
