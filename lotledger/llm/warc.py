@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotledger.llm.batches import SLICE_BYTES, Batches, in_groups, in_slices
+from lotledger.llm.tables import valid_text
 from lotledger.llm.warc_format import Record, format_record, read_records, start_archive
 from lotledger.session import shuffle_tasks, staged
 from lotledger.sources.folders import qualified
@@ -40,7 +41,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each page its ``payload``, its ``digest``, and the ``original`` that it revisits."""
     payloads = pages.select(
         F.col("page_id").cast("bigint"),
-        F.col("url").cast("string"),
+        valid_text("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     capture = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
