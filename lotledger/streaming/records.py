@@ -1,6 +1,7 @@
 """Streams over arriving roll lines, treasury rows, certificates and captured details."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,15 @@ from lotledger.operators.ledger import distinct_rows
 from lotledger.operators.rows import latest
 from lotledger.session import concurrently, output_folder
 from lotledger.sources.pdf import Decoder, plain_pdf_pages
-from lotledger.sources.snapshots import write_snapshot
 from lotledger.streaming.arrivals import DEFAULT_BATCHES, read_arrivals
-from lotledger.streaming.sinks import BATCH, in_force, keep_groups, keep_rows, keep_updates
+from lotledger.streaming.sinks import (
+    BATCH,
+    in_force,
+    keep_groups,
+    keep_rows,
+    keep_totals,
+    keep_updates,
+)
 
 
 def roll_ingest_stream(
@@ -37,9 +44,12 @@ def roll_ingest_stream(
         lambda: keep_updates(standing, out, "roll"),
         lambda: keep_rows(roll.unsound_lines(lines), out, "quarantine"),
     )
-    figures = updates.rows().select(*KEY, *PERIOD, BATCH, "n_lines", "assessed_total")
-    totals = roll.commune_totals(in_force(figures, KEY + PERIOD), F.sum("n_lines").alias("n_lines"))
-    return write_snapshot(totals, f"{out}/commune_totals")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return roll.commune_totals(rows, F.sum("n_lines").alias("n_lines"))
+
+    versions = updates.stream().select(*KEY, *PERIOD, BATCH, "n_lines", "assessed_total")
+    return keep_totals(versions, out, "commune_totals", KEY + PERIOD, add_up)
 
 
 def arrears_state_stream(
@@ -59,9 +69,10 @@ def arrears_state_stream(
     movements = read_arrivals(spark, input_dir, "movements", out, n_batches)
     unsettled = distinct_rows(movements, ["captured_at"], keep=arrears.is_unsettled())
     overdue = arrears.overdue_by_capture(keep_rows(unsettled, out, "ledger").stream(), as_of)
-    captures = keep_updates(overdue, out, f"captures/{as_of}").rows()
-    totals = arrears.commune_arrears(latest(captures, KEY, ["captured_at", BATCH]))
-    return write_snapshot(totals, f"{out}/commune_totals/{as_of}")
+    newest = partial(latest, keys=KEY, order=["captured_at"])
+    captures = keep_updates(overdue, out, f"captures/{as_of}", newest).stream()
+    versions = captures.select(*KEY, "captured_at", BATCH, "n_overdue", "overdue_clp")
+    return keep_totals(versions, out, f"commune_totals/{as_of}", KEY, arrears.commune_arrears)
 
 
 def certificate_history_stream(

@@ -115,3 +115,41 @@ def keep_groups(
     known = F.collect_set(F.struct(*stream.drop(*keys).columns)).alias("known")
     updates = keep_updates(stream.groupBy(*keys).agg(known), out, name, redo)
     return groups_in_force(updates.rows(), keys)
+
+
+def keep_totals(
+    versions: DataFrame,
+    out: str,
+    name: str,
+    keys: Sequence[str],
+    add_up: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Keep in ``name`` the sums that ``add_up`` makes of each key's highest row, and return them.
+
+    Rows are compared by their other columns, in order, and a key should get at most one a batch.
+    A batch withdraws the sums of the rows that it replaces and adds those of their successors, so
+    the table holds the difference that each batch made.
+    """
+    # In a stream this is the time of the batch, which stays the same if the batch is run again.
+    this_batch = F.current_timestamp()
+    version = F.struct(*versions.drop(*keys).columns, this_batch.alias("seen_in")).alias("version")
+    by_key = versions.select(*keys, version).groupBy(*keys)
+    earlier = F.filter("known", lambda row: row["seen_in"] != this_batch)
+    changes = by_key.agg(F.collect_list("version").alias("known")).select(
+        *keys, F.array_max(earlier).alias("old"), F.array_max("known").alias("new")
+    )
+
+    columns = add_up(versions).columns
+    groups = [column for column in columns if column in keys]
+    measures = [column for column in columns if column not in keys]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*groups).agg(*(F.sum(column).alias(column) for column in measures))
+
+    def difference(changed: DataFrame) -> DataFrame:
+        changed = checkpointed(changed)
+        old = add_up(changed.dropna(subset="old").select(*keys, "old.*"))
+        withdrawn = old.withColumns({column: -F.col(column) for column in measures})
+        return summed(add_up(changed.select(*keys, "new.*")).union(withdrawn))
+
+    return summed(keep_updates(changes, out, name, difference).rows().distinct())

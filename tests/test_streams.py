@@ -11,7 +11,7 @@ from lotledger.streaming import records, requests
 from lotledger.streaming.sinks import groups_in_force, keep_groups
 from tests import builders
 from tests.awkward import awkward_rows
-from tests.builders import at, key, request
+from tests.builders import at, key, line_rows, request, roll_line
 from tests.expected import expected_rows
 from tests.support import Tables, assert_same_rows, rows_of, settings, tuples, write_rows
 
@@ -67,6 +67,20 @@ def test_unsound_lines_are_quarantined_once_over_several_batches(spark, awkward,
     assert len(list(tmp_path.glob("progress/quarantine/commits/[0-9]*"))) == 2
 
 
+def test_a_correction_adds_only_its_difference_to_the_totals(spark, tmp_path):
+    def totals_after(first_id, *lines):
+        deliver(tmp_path, "roll_lines", str(first_id), line_rows(*lines, first_id=first_id))
+        totals = records.roll_ingest_stream(spark, str(tmp_path), f"{tmp_path}/out", n_batches=1)
+        return tuples(totals, *figures)
+
+    figures = ("commune_code", "n_lines", "n_properties", "total_assessed")
+    totals_after(5, roll_line(1, total=10), roll_line(2, total=20), roll_line(commune_code=5))
+    deliver(tmp_path, "roll_lines", "late", line_rows(roll_line(2, total=99)))
+    assert totals_after(9, roll_line(1, total=7)) == [(5, 1, 1, 1000), (15108, 4, 2, 27)]
+    differences = spark.read.parquet(f"{tmp_path}/out/commune_totals").where("batch_id = 1")
+    assert tuples(differences, *figures) == [(15108, 2, 0, -3)]
+
+
 def test_batches_stay_within_the_byte_limit(spark, tmp_path):
     for number in range(3):
         deliver(tmp_path, "report_requests", str(number), [request(number)])
@@ -109,7 +123,7 @@ def test_a_batch_redoes_only_its_groups_and_reads_no_table_back(spark, tmp_path)
 def test_rejected_requests_are_written_once(spark, land, out):
     folder = land(
         communes=[builders.commune()],
-        roll_lines=builders.line_rows(builders.roll_line()),
+        roll_lines=line_rows(roll_line()),
         report_requests=[request(1), request(2, number=11), request(3, commune_name="?")] * 3,
     )
     assert tuples(requests.property_report_stream(spark, folder, out, n_batches=2), "lot") == [(1,)]
