@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lotledger.session import batch_bytes
 from lotledger.sources.folders import content_size, is_folder, modified_millis
@@ -12,6 +13,14 @@ from lotledger.sources.tables import SCHEMAS, read_table, table_path
 DEFAULT_BATCHES = 3
 
 
+def follow_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes: int
+) -> DataFrame:
+    """A folder's Parquet files as a stream. By default Spark would skip one that is a week late."""
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder)
+
+
 def _as_deliveries(spark: SparkSession, input_dir: str, name: str, out: str, n_files: int) -> str:
     """Cut a table that is one file into several, once. It must not change afterwards."""
     path, table = table_path(input_dir, name), read_table(spark, input_dir, name)
@@ -35,5 +44,4 @@ def read_arrivals(
         needed = math.ceil(content_size(spark, folder).n_bytes / batch_bytes(spark))
         folder = _as_deliveries(spark, input_dir, name, out, max(needed, n_batches))
     limit = min(batch_bytes(spark), content_size(spark, folder).n_bytes // n_batches + 1)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit)
-    return reader.parquet(folder)
+    return follow_folder(spark, folder, SCHEMAS[name], limit)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from lotledger.operators.rows import latest
 from lotledger.session import batch_bytes, checkpointed
 from lotledger.sources.folders import create_marker
+from lotledger.streaming.arrivals import follow_folder
 
 BATCH = "batch_id"
 
@@ -34,8 +35,7 @@ class Output(NamedTuple):
 
     def stream(self) -> DataFrame:
         """The same as a stream, for the next step to follow."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return reader.schema(self.schema).parquet(self.path)
+        return follow_folder(self.spark, self.path, self.schema, batch_bytes(self.spark))
 
 
 def in_force(updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams that are stopped in mid-batch, resumed, and fed more files later."""
 
+import os
 from datetime import date
 
 import pytest
@@ -89,6 +90,14 @@ def test_batches_stay_within_the_byte_limit(spark, tmp_path):
     assert len(list(tmp_path.glob("out/progress/demand/commits/[0-9]*"))) == 3
 
 
+def test_a_file_that_lands_with_an_old_date_counts(spark, tmp_path, out):
+    deliver(tmp_path, "report_requests", "new", [request(1)])
+    requests.request_demand_stream(spark, str(tmp_path), out)
+    deliver(tmp_path, "report_requests", "old", [request(2)])
+    os.utime(tmp_path / "report_requests.parquet/old.parquet", (1e9, 1e9))
+    assert tuples(requests.request_demand_stream(spark, str(tmp_path), out), "n_requests") == [(2,)]
+
+
 def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, out):
     def run(n_requests: int):
         folder = Tables.write(tmp_path, report_requests=map(request, range(n_requests))).folder
