@@ -4,93 +4,55 @@ Spark's file sources silently skip empty and hidden files, and its writers canno
 functions go through Arrow's file systems instead.
 """
 
-import gzip
 import io
-from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.session import shuffle_tasks
 from lotledger.sources.folders import qualified
 from lotledger.sources.listing import list_documents, open_folder
 from lotledger.sources.snapshots import publish
 
 BLOCK_BYTES = 4 << 20
-_GZIP_MAGIC = b"\x1f\x8b"
+# What a row costs beside its content, so that empty files also fill a batch.
+_ROW_BYTES = 512
 
-# From a listed row and its open file to pieces of the file, each with the place where it starts.
-Reader = Callable[[dict, BinaryIO], Iterable[tuple[int, bytes]]]
 
+def open_file(root: fs.FileSystem, name: str) -> io.BufferedReader:
+    """A file of an opened folder, for reading from any place."""
+    return io.BufferedReader(root.open_input_file(name), 1 << 16)
 
-def _read_pieces(listing: DataFrame, path: str, read: Reader) -> DataFrame:
-    """A row per piece, with its ``offset`` and ``file_bytes``. A task holds about one block."""
-    uri = qualified(listing.sparkSession, path)
 
-    def gathered(batch: pa.RecordBatch, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        rows, offsets, contents = map(list, zip(*pieces))
-        placed = batch.take(rows).append_column("offset", pa.array(offsets, pa.int64()))
-        return placed.append_column("file_bytes", pa.array(contents, pa.binary()))
-
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root = open_folder(uri)
-        for batch in batches:
-            pieces, n_held = [], 0
-            for row, listed in enumerate(batch.to_pylist()):
-                with io.BufferedReader(root.open_input_file(listed["file_path"]), 1 << 16) as file:
-                    for offset, content in read(listed, file):
-                        pieces.append((row, offset, content))
-                        if (n_held := n_held + len(content)) >= BLOCK_BYTES:
-                            yield gathered(batch, pieces)
-                            pieces, n_held = [], 0
-            if pieces:
-                yield gathered(batch, pieces)
-
-    schema = f"{listing.schema.toDDL()}, offset bigint, file_bytes binary"
-    return listing.mapInArrow(read_all, schema)
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of which each holds about one block of ``file_bytes``."""
+    held, n_bytes = [], 0
+    for row in rows:
+        held.append(row)
+        n_bytes += _ROW_BYTES + len(row.get("file_bytes", b""))
+        if n_bytes >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def with_contents(listing: DataFrame, path: str) -> DataFrame:
     """Replace ``n_bytes`` by the ``file_bytes`` of the files under ``path`` that are listed."""
-    pieces = _read_pieces(listing, path, lambda _, file: [(0, file.read())])
-    return pieces.drop("n_bytes", "offset")
-
+    uri, listed = qualified(listing.sparkSession, path), listing.drop("n_bytes")
 
-def _lines_starting_in(file: BinaryIO, start: int, end: int) -> bytes:
-    if start:
-        file.seek(start - 1)
-        file.readline(end - start + 1)
-    lines = file.read(end - file.tell())
-    return lines + file.readline() if lines[-1:] not in b"\n" else lines
+    def read(root: fs.FileSystem, row: dict) -> dict:
+        with root.open_input_file(row["file_path"]) as file:
+            return row | {"file_bytes": file.read()}
 
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = open_folder(uri)
+        for batch in batches:
+            schema = batch.schema.append(pa.field("file_bytes", pa.binary()))
+            yield from in_batches((read(root, row) for row in batch.to_pylist()), schema)
 
-def text_blocks(
-    listing: DataFrame, path: str, by_line: Column, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The listed files as ``file_path``, ``offset`` and ``file_bytes``, gzip files unpacked.
-
-    A file is one block, unless it is ``by_line``. Then it is cut after line feeds into blocks of
-    about ``block_bytes``, which different tasks read if the file is not compressed.
-    """
-
-    def read(listed: dict, file: BinaryIO) -> Iterator[tuple[int, bytes]]:
-        start, is_packed = listed["start"], file.peek().startswith(_GZIP_MAGIC)
-        text = gzip.open(file) if is_packed else file
-        if not listed["by_line"]:
-            yield 0, text.read()
-        elif not is_packed:
-            yield start, _lines_starting_in(file, start, start + block_bytes)
-        elif start == 0:
-            while block := text.read(block_bytes) + text.readline():
-                yield text.tell() - len(block), block
-
-    last = F.when(by_line, F.greatest(F.col("n_bytes") - 1, F.lit(0))).otherwise(0)
-    starts = F.explode(F.sequence(F.lit(0), last, F.lit(block_bytes))).alias("start")
-    ranges = listing.select("file_path", by_line.alias("by_line"), starts)
-    dealt = ranges.repartition(shuffle_tasks(listing.sparkSession), "file_path", "start")
-    return _read_pieces(dealt, path, read).drop("by_line", "start")
+    return listed.mapInArrow(read_all, f"{listed.schema.toDDL()}, file_bytes binary")
 
 
 def scan_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:

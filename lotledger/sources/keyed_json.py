@@ -9,7 +9,8 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Var
 from lotledger.functions.logic import evaluated_once
 from lotledger.functions.text import is_blank
 from lotledger.session import staged
-from lotledger.sources.files import BLOCK_BYTES, text_blocks
+from lotledger.sources.files import BLOCK_BYTES
+from lotledger.sources.json_blocks import LONGEST_TEXT, find_blocks, read_blocks
 from lotledger.sources.listing import list_documents
 from lotledger.sources.snapshots import write_lines
 
@@ -18,6 +19,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Everything from the previous match up to the next NaN that is not inside a string.
 _UP_TO_BARE_NAN = rf'(?s)\G((?:{_STRING}|[^"N]++)*+)NaN'
 _END_MARK = "end of document"
+_NOT_AN_OBJECT = "not_a_json_object"
 # The marker and the checksums that Hadoop leaves beside the files that it writes.
 _BOOKKEEPING = r"(\A|/)(_SUCCESS|\.[^/]+\.crc)\z"
 
@@ -129,7 +131,7 @@ def split_index_files(
     )
     return (
         _with_typed_value(entries, value_type).drop("is_object"),
-        invalid.withColumn("reason", F.lit("not_a_json_object")),
+        invalid.withColumn("reason", F.lit(_NOT_AN_OBJECT)),
     )
 
 
@@ -139,27 +141,47 @@ def split_index_folder(
     value_type: DataType,
     layout: Layout = Layout.BY_NAME,
     block_bytes: int = BLOCK_BYTES,
+    longest_text: int = LONGEST_TEXT,
 ) -> tuple[DataFrame, DataFrame]:
     """The same rows from a folder of those files, each named by its path within the folder.
 
     Every file counts, whatever its name, except Hadoop's ``_SUCCESS`` and ``.*.crc``. Files of
-    lines are read in blocks by many tasks. Their entries are numbered from the blocks' counts, so
-    no file is ever brought together.
+    either layout are read in blocks by many tasks, and their entries are numbered from the blocks'
+    counts. So one object may hold a whole national roll.
+
+    An object with a flaw anywhere gives no entry. It is set aside with its text, or by name alone
+    if that is longer than ``longest_text`` bytes. So is a file with a fault of ``find_blocks``.
     """
-    is_data = ~F.col("file_path").rlike(_BOOKKEEPING)
-    listing = staged(list_documents(spark, path, "*").where(is_data))
-    blocks = text_blocks(listing, path, Layout(layout).by_line("file_path"), block_bytes).select(
+
+    def parsed(some: DataFrame) -> tuple[DataFrame, DataFrame]:
+        text = F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("json_text")
+        texts = read_blocks(some, path).select(F.col("file_path").alias("file_name"), "offset", text)
+        return split_index_files(texts, value_type, layout)
+
+    listing = list_documents(spark, path, "*").where(~F.col("file_path").rlike(_BOOKKEEPING))
+    by_line = Layout(layout).by_line("file_path")
+    blocks = staged(find_blocks(listing, path, by_line, block_bytes, longest_text))
+    readable, block = blocks.where("fault IS NULL"), ["file_path", "offset"]
+    entries = staged(parsed(readable)[0].withColumnRenamed("file_name", "file_path"))
+    through = F.sum("count").over(Window.partitionBy("file_path").orderBy("offset"))
+    counts = staged(entries.groupBy(*block).count().withColumn("before", through - F.col("count")))
+
+    # An object with members is valid exactly if each of its pieces is, and has a member.
+    barren = readable.where("NOT by_line").join(counts, block, "anti")
+    doubtful = barren.withColumns({"offset": F.lit(0), "end": F.col("length")}).distinct()
+    fits = F.col("length") <= longest_text
+    _, invalid = parsed(readable.where("by_line").unionByName(doubtful.where(fits)))
+    unread = blocks.dropna(subset="fault").unionByName(doubtful.where(~fits))
+    named = unread.select("file_path", F.lit(None), F.coalesce("fault", F.lit(_NOT_AN_OBJECT)))
+
+    sound = entries.join(staged(doubtful.select("file_path")), "file_path", "anti")
+    numbered = sound.join(counts.where("before > 0"), block, "left").select(
         F.col("file_path").alias("file_name"),
-        "offset",
-        F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("json_text"),
+        (F.col("entry_no") + F.zeroifnull("before")).alias("entry_no"),
+        "key",
+        "value",
     )
-    entries, invalid = split_index_files(blocks, value_type, layout)
-    entries, block = staged(entries), ["file_name", "offset"]
-    through = F.sum("count").over(Window.partitionBy("file_name").orderBy("offset"))
-    counts = entries.groupBy(*block).count().withColumn("before", through - F.col("count"))
-    raised = entries.join(staged(counts.where("before > 0")), block, "left")
-    entry_no = (F.col("entry_no") + F.zeroifnull("before")).alias("entry_no")
-    return raised.select("file_name", entry_no, "key", "value"), invalid
+    return numbered, invalid.union(named.distinct())
 
 
 def read_keyed_json(
