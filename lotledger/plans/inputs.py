@@ -83,11 +83,13 @@ def certificate_files(
 ) -> DataFrame:
     """The downloaded certificates, one row each, of all communes or of those with these ``codes``.
 
-    In a folder, only those files are opened, and only names like ``glob``.
+    In a folder, other communes' subfolders are not even listed, and only names like ``glob`` count.
     """
-    folder, wanted = f"{input_dir}/certificate_files", _is_among(path_key()["commune_code"], codes)
+    folder, commune = f"{input_dir}/certificate_files", path_key()["commune_code"]
+    wanted = _is_among(commune, codes)
     if is_folder(spark, folder):
-        return with_contents(list_documents(spark, folder, glob).where(wanted), folder)
+        listing = list_documents(spark, folder, glob, skip=commune.isNotNull() & ~wanted)
+        return with_contents(listing.where(wanted), folder)
     return read_documents(spark, input_dir, "certificate_files").where(wanted)
 
 

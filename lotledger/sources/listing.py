@@ -10,11 +10,12 @@ import re
 from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 from itertools import chain, islice
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +29,8 @@ _ENTRIES = pa.schema(
 _DEALT_LEVELS = 2
 _TASK_PAGE = 1024
 _TOP_PAGE = 100_000
+# A remote tree is dealt out to tasks from the first level that has more folders than this.
+_FEW_FOLDERS = 16
 
 
 class Entry(NamedTuple):
@@ -57,12 +60,23 @@ def _described(infos: Iterable[fs.FileInfo]) -> Iterator[Entry]:
             yield Entry(info.path, True)
 
 
+def _is_folder(found: os.DirEntry) -> bool:
+    """Links are followed, except one that leads back to a folder on its own path."""
+    if not found.is_symlink():
+        return found.is_dir()
+    return os.path.isdir(found) and not any(above.samefile(found) for above in Path(found).parents)
+
+
+def _within(folder: str, name: str) -> str:
+    return f"{folder}/{name}" if folder else name
+
+
 def folder_entries(root: fs.SubTreeFileSystem, folder: str) -> Iterator[Entry]:
     """What lies directly in a folder. A mounted one is read through a cursor, names only."""
     if isinstance(root.base_fs, fs.LocalFileSystem):
         with os.scandir(root.base_path + folder) as cursor:
             for found in cursor:
-                yield Entry(f"{folder}/{found.name}" if folder else found.name, found.is_dir())
+                yield Entry(_within(folder, found.name), _is_folder(found))
     else:
         yield from _described(root.get_file_info(fs.FileSelector(folder)))
 
@@ -92,8 +106,32 @@ def _next_level(entries: DataFrame, uri: str, glob: str, is_last: bool) -> DataF
     return found.repartition(shuffle_tasks(entries.sparkSession), "file_path")
 
 
+def _trunk(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """Walk a tree until it branches out: the files so far, and the folders that are left to open.
+
+    Where a level has few folders, any of them may hold most of the tree.
+    """
+    folders = [""]
+    while folders:
+        entries = (
+            Entry(_within(folder, name), is_folder)
+            for folder in folders
+            for name, is_folder in children(spark, f"{path}/{folder}")
+        )
+        below = []
+        for entry in entries:
+            if not entry.is_folder:
+                yield entry
+            elif len(below) < _FEW_FOLDERS:
+                below.append(entry)
+            else:
+                yield from chain(below, [entry], entries)
+                return
+        folders = [entry.file_path for entry in below]
+
+
 def _top_level(spark: SparkSession, path: str, uri: str) -> DataFrame:
-    """The entries of the folder itself.
+    """The entries of the folder itself, or of the whole trunk if the tree is remote.
 
     Arrow returns a remote folder's entries all at once. Hadoop's client pages through them, but
     only Spark's driver can call it, so each page is written out before the next is fetched.
@@ -102,21 +140,35 @@ def _top_level(spark: SparkSession, path: str, uri: str) -> DataFrame:
         (itself,) = _pages(iter([Entry("", True)]), 1)
         return _next_level(spark.createDataFrame(pa.table(itself)), uri, "*", is_last=False)
     table, written = scratch_folder(spark), []
-    for page in _pages((Entry(*child) for child in children(spark, path)), _TOP_PAGE):
+    for page in _pages(_trunk(spark, path), _TOP_PAGE):
         spark.createDataFrame(pa.table(page)).write.parquet(table, mode="append")
         written = [table]
     entries = spark.read.schema(from_arrow_schema(_ENTRIES)).parquet(*written)
     return entries.repartition(shuffle_tasks(spark), "file_path")
 
 
-def list_documents(spark: SparkSession, path: str, glob: str = "*.pdf") -> DataFrame:
+def list_documents(
+    spark: SparkSession, path: str, glob: str = "*.pdf", skip: Column | None = None
+) -> DataFrame:
     """Every file under ``path`` whose name matches ``glob``, empty and hidden ones included.
 
     The columns are ``file_path``, relative to ``path``, ``n_bytes`` and ``modified_at``. A file
     that vanishes while it is listed gives no row.
+
+    ``skip`` is a condition on ``file_path`` for files to leave out. It is also put to the folders
+    that are dealt out, whose paths then end in a slash. One that meets it is never opened, so all
+    that lies below such a folder has to meet it too.
     """
+
+    def wanted(entries: DataFrame) -> DataFrame:
+        if skip is None:
+            return entries
+        slashed = F.concat("file_path", F.when(F.col("is_folder"), "/").otherwise(""))
+        asked = entries.select(F.struct("*").alias("entry"), slashed.alias("file_path"))
+        return asked.where(~skip.eqNullSafe(True)).select("entry.*")
+
     uri = qualified(spark, path)
-    entries = _top_level(spark, path, uri)
+    entries = wanted(_top_level(spark, path, uri))
     for level in range(1, _DEALT_LEVELS + 1):
-        entries = _next_level(entries, uri, glob, is_last=level == _DEALT_LEVELS)
+        entries = wanted(_next_level(entries, uri, glob, is_last=level == _DEALT_LEVELS))
     return entries.select("file_path", "n_bytes", F.timestamp_micros("micros").alias("modified_at"))

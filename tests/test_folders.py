@@ -4,11 +4,14 @@ The files and their damage are made up for the tests.
 """
 
 import gzip
+import os
 import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from lotledger.plans.inputs import certificate_files
 from lotledger.sources import listing
 from lotledger.sources.files import scan_documents
 from lotledger.sources.keyed_json import (
@@ -86,3 +89,43 @@ def test_a_tree_is_scanned_whole_across_pages(spark, tmp_path, monkeypatch, is_m
     files = {f"{folder}_{n}.pdf": b"x" * n for folder in folders for n in range(50)}
     folder = write_files(tmp_path, files | {"other.txt": b"", "inbox/other.PDF": b""})
     assert tuples(scan_documents(spark, folder), "file_path", "file_bytes") == sorted(files.items())
+
+
+def test_a_remote_tree_is_paged_down_to_where_it_branches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_is_mounted", lambda _: False)
+    flat = {f"2025/inbox/{n}.pdf": b"flat" for n in range(30)}
+    branches = {f"2025/filed/{n}/deep/down/a.pdf": b"filed" for n in range(20)}
+    folder = write_files(tmp_path, flat | branches)
+    trunk = [entry[:2] for entry in listing._trunk(spark, folder)]
+    left_to_open = [(f"2025/filed/{n}", True) for n in range(20)]
+    assert sorted(trunk) == sorted([*((name, False) for name in flat), *left_to_open])
+    scanned = tuples(scan_documents(spark, folder), "file_path", "file_bytes")
+    assert scanned == sorted((flat | branches).items())
+
+
+def test_links_are_followed_but_not_in_circles(spark, tmp_path):
+    write_files(tmp_path, {"tree/a/1.pdf": b"", "elsewhere/2.pdf": b""})
+    links = {"tree/a/up": "tree", "tree/b": "elsewhere", "elsewhere/back": "tree"}
+    for name, target in (links | {"tree/self.pdf": "tree/self.pdf", "tree/c.pdf": "gone"}).items():
+        (tmp_path / name).symlink_to(tmp_path / target)
+    os.utime(tmp_path / "tree/a/1.pdf", ns=(0, 1_000_001_000))
+    os.utime(tmp_path / "elsewhere/2.pdf", ns=(0, 2_000_002_000))
+    scanned = scan_documents(spark, f"{tmp_path}/tree")
+    found = tuples(scanned.select("file_path", F.unix_micros("modified_at")))
+    assert found == [("a/1.pdf", 1_000_001), ("b/2.pdf", 2_000_002)]
+
+
+def test_the_folders_of_other_communes_are_never_opened(spark, tmp_path, monkeypatch):
+    kept = ["commune_code=007/block=1/lot=1/a.pdf", "stray/commune_code=7/commune_code=8/b.pdf"]
+    others = ["commune_code=8/block=1/lot=1/c.pdf", "stray/commune_code=9/d.pdf", "stray/e.pdf"]
+    write_files(tmp_path / "certificate_files", dict.fromkeys(kept + others, b""))
+    dealt, next_level = set(), listing._next_level
+
+    def watched(entries, *arguments, **options):
+        dealt.update(row.file_path for row in entries.where("is_folder").collect())
+        return next_level(entries, *arguments, **options)
+
+    monkeypatch.setattr(listing, "_next_level", watched)
+    found = certificate_files(spark, str(tmp_path), codes=[7])
+    assert tuples(found, "file_path") == [(name,) for name in kept]
+    assert "commune_code=007" in dealt and not dealt & {"commune_code=8", "stray/commune_code=9"}
