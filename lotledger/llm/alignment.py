@@ -215,6 +215,49 @@ def link_table(aligned: DataFrame) -> DataFrame:
     return aligned.select(ALIGNED.names).mapInArrow(spell_out, schema)
 
 
+def group_table(aligned: DataFrame, a: Tokenizer) -> DataFrame:
+    """A row per group: the ``bytes`` that it spells, and the ``a_ids`` and ``b_ids`` that do so.
+
+    ``start`` is its place in the bytes of the text with the added space, and ``a_index`` and
+    ``b_index`` are those of its first tokens. A teacher's log-probability of a group is the sum
+    over that slice of its tokens, and is the target for the student's slice. A row without tokens
+    has no group, and repeated rows have theirs each time.
+    """
+    shared = broadcast_model(aligned.sparkSession, a)
+
+    def grouped(ids: Ragged, tokens: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        cuts = np.append(tokens[0], tokens[closes] + 1)
+        return cuts[:-1], Ragged(ids.values, cuts).between(cuts[0], cuts[-1])
+
+    def spell_out(batch: pa.RecordBatch) -> Batches:
+        a_ids, b_ids, links = _unpacked(batch)
+        edges, n_closed = _Spans(shared.value, a_ids).edges, np.zeros(len(links), np.int64)
+        for walk in _walk(a_ids, b_ids, links):
+            closes = walk.links.values == GROUP_ENDS
+            rows, n_here = walk.links.owners()[closes], walk.links.counts(closes)
+            a_first, a_groups = grouped(a_ids, walk.a_tokens, closes)
+            b_first, b_groups = grouped(b_ids, walk.b_tokens, closes)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "group": np.arange(len(rows)) + (n_closed - bounds_of(n_here)[:-1])[rows],
+                    "start": edges[a_first] - edges[a_ids.bounds[rows]],
+                    "bytes": spelled_out(shared.value.spellings, a_groups).as_binary(),
+                    "a_index": a_first - a_ids.bounds[rows],
+                    "b_index": b_first - b_ids.bounds[rows],
+                    "a_ids": a_groups.as_lists(),
+                    "b_ids": b_groups.as_lists(),
+                }
+            )
+            n_closed += n_here
+
+    return aligned.select(ALIGNED.names).mapInArrow(
+        lambda batches: (groups for batch in batches for groups in spell_out(batch)),
+        "doc_id bigint, group bigint, start bigint, bytes binary, a_index bigint, b_index bigint, "
+        "a_ids array<int>, b_ids array<int>",
+    )
+
+
 def _written_groups(walk: _Walk) -> Ragged:
     """Per document, the stretch's groups as the bytes of ``a1,a2|b1;a3|b2,b3;``."""
     ending = walk.links.values

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from lotledger.llm.alignment import (
     align_texts,
     align_tokens,
+    group_table,
     link_table,
     pair_counts,
     summarise_alignments,
@@ -116,6 +117,25 @@ def test_links_are_spelled_out_and_counted(spark, tokenizers, links_of):
     assert counts == Counter(link[4:] for link in links.elements())
 
 
+def test_groups_tile_their_text_and_hold_both_sides_tokens(spark, tokenizers, links_of):
+    def groups(text):
+        spaced, start = f" {text}".encode(), 0
+        for number, links in groupby(links_of(text), lambda link: link[0]):
+            _, i, j, a_ids, b_ids = zip(*links)
+            a, b = (tuple(dict(zip(*side)).values()) for side in ((i, a_ids), (j, b_ids)))
+            end = start + sum(len(spellings[each]) for each in a)
+            yield number, start, spaced[start:end], i[0], j[0], a, b
+            start = end
+
+    spellings = tokenizers[0].spellings.to_pylist()
+    rows = [*ODD_ROWS, (22, prose(0, 70_000)), (23, "after the long one")]
+    aligned = align_tokens(table(spark, rows, partitions=1), *tokenizers)
+    found = zip(*group_table(aligned, tokenizers[0]).toArrow().to_pydict().values())
+    expected = Counter((row[0], *group) for row in rows for group in groups(row[1]))
+    assert Counter((*row, tuple(a), tuple(b)) for *row, a, b in found) == expected
+    assert group_table(aligned.limit(0), tokenizers[0]).count() == 0
+
+
 def test_a_text_that_is_not_utf8_has_no_tokens(spark, tokenizers):
     aligned = align_tokens(with_invalid_utf8(table(spark, [(1, "text")])), *tokenizers)
     assert tuple(aligned.first()) == (1, [], [], [])
