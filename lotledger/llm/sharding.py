@@ -186,20 +186,48 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 1_000_000)
     return spark.read.schema(sharded.schema).parquet(publish(spark, path, writer.parquet))
 
 
+def _boxes(rows: DataFrame, unit: Column, dimensions: Sequence[str]) -> DataFrame:
+    def each(figure: Callable[[str], Column]) -> Column:
+        return F.struct(*(figure(name).alias(name) for name in dimensions))
+
+    return rows.groupBy(unit).agg(
+        F.count("*").alias("n_rows"),
+        each(F.min).alias("lowest"),
+        each(F.max).alias("highest"),
+        each(lambda name: F.count_if(F.isnull(name))).alias("n_nulls"),
+    )
+
+
 def shard_boxes(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Per ``shard``, its ``n_rows`` and each dimension's ``lowest`` and ``highest`` value."""
+    """Per ``shard``, its ``n_rows``, and each dimension's ``lowest``, ``highest`` and ``n_nulls``."""
+    return _boxes(sharded, F.col("shard"), dimensions)
 
-    def corner(extreme: Callable[[str], Column]) -> Column:
-        return F.struct(*(extreme(name).alias(name) for name in dimensions))
 
-    return sharded.groupBy("shard").agg(
-        F.count("*").alias("n_rows"), corner(F.min).alias("lowest"), corner(F.max).alias("highest")
-    )
+def _file(written: DataFrame) -> Column:
+    """A row's shard folder and file name, which stay the same if the table is copied elsewhere."""
+    return F.substring_index(written.metadataColumn("_metadata")["file_path"], "/", -2)
+
 
+def file_boxes(written: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The same per ``file`` of a written table. A file is a shorter run, so its box is smaller."""
+    return _boxes(written, _file(written).alias("file"), dimensions)
+
+
+def read_box(table: DataFrame, boxes: DataFrame, ranges: Mapping[str, tuple | None]) -> DataFrame:
+    """The rows within each dimension's range. Files whose box misses it are not opened.
+
+    ``boxes`` are those of the shards or of the files. A range includes its ends, and an end of
+    ``None`` is open. ``None`` in place of a range asks for the rows in which the dimension is null.
+    """
 
-def read_box(table: DataFrame, boxes: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
-    """The rows within each dimension's range, ends included; no other shard's files are opened."""
-    for name, (low, high) in ranges.items():
-        boxes = boxes.filter((F.col("lowest")[name] <= high) & (F.col("highest")[name] >= low))
-        table = table.filter(F.col(name).between(low, high))
-    return table.filter(F.col("shard").isin([row.shard for row in boxes.select("shard").collect()]))
+    def meets(lowest: Column, highest: Column, low: object, high: object) -> Column:
+        from_low = highest.isNotNull() if low is None else highest >= low
+        return from_low if high is None else from_low & (lowest <= high)
+
+    inside = F.lit(True)
+    for name, ends in ranges.items():
+        value, box = F.col(name), (F.col("lowest")[name], F.col("highest")[name])
+        boxes = boxes.filter(meets(*box, *ends) if ends else F.col("n_nulls")[name] > 0)
+        inside &= meets(value, value, *ends) if ends else value.isNull()
+    unit, of_row = ("file", _file(table)) if "file" in boxes.columns else ("shard", F.col("shard"))
+    return table.filter(of_row.isin([row[unit] for row in boxes.select(unit).collect()]) & inside)

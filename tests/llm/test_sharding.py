@@ -1,9 +1,11 @@
 """The index is a Hilbert curve, shards are even runs of it, and boxes prune files."""
 
+import math
 import random
 import zlib
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from itertools import pairwise, product
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from lotledger.llm.jobs import hilbert_shards
 from lotledger.llm.sharding import (
     HilbertLayout,
     assign_shards,
+    file_boxes,
     hilbert_index,
     quantised,
     read_box,
@@ -135,6 +138,39 @@ def test_a_range_on_either_dimension_opens_few_shards(spark, tmp_path):
     assert read_box(written, boxes, {"x": (3, 3), "y": (25, 99)}).count() == 7
 
 
+def test_boxes_of_files_prune_within_one_shard(spark, tmp_path):
+    grid = [(32 * x + y, float(x), y or None) for x in range(32) for y in range(32)]
+    sharded = assign_shards(table(spark, grid, POINTS), HilbertLayout(("x", "y"), n_shards=1))
+    written = write_shards(sharded, str(tmp_path), rows_per_file=64)
+    boxes = spark.createDataFrame(file_boxes(written, ("x", "y")).toArrow())
+    wanted = bag(written.filter("x >= 24 OR y IS NULL"), "_metadata.file_name")
+    assert (boxes.count(), len(wanted)) == (16, 7)
+    for file in tmp_path.glob("v*/shard=0/*.parquet"):
+        if (file.name,) not in wanted:
+            file.write_text("unreadable")
+    assert read_box(written, boxes, {"x": (24, None)}).count() == 256
+    assert read_box(written, boxes, {"x": (30, 31), "y": (None, None)}).count() == 62
+    nulls = read_box(written, boxes, {"x": (None, 2), "y": None})
+    assert bag(nulls, "doc_id") == {(0,): 1, (32,): 1, (64,): 1}
+    assert nulls.columns == written.columns and read_box(written, boxes, {"x": (40, 50)}).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "rising",
+    [
+        [-math.inf, 0.0, math.nan],
+        [b"", b"\x7f", b"\xff"],
+        ["", "\uffff", "😀"],
+        [Decimal("-1.5"), Decimal("0.001"), Decimal(10**20)],
+        [datetime(year, 1, 1, tzinfo=UTC) for year in (1970, 2000, 2100)],
+    ],
+    ids=lambda values: type(values[0]).__name__,
+)
+def test_cells_keep_the_order_of_any_atomic_type(spark, rising):
+    rows = spark.createDataFrame(pa.table({"place": range(4), "value": [None, *rising]}))
+    assert bag(rows, "place", quantised(rows, "value", 2)) == {(n, n): 1 for n in range(4)}
+
+
 def test_an_impossible_layout_is_refused():
     with pytest.raises(ValueError, match="63 bits"):
         HilbertLayout(tuple("abcdefgh"))
