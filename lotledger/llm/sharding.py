@@ -199,7 +199,7 @@ def _boxes(rows: DataFrame, unit: Column, dimensions: Sequence[str]) -> DataFram
 
 
 def shard_boxes(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Per ``shard``, its ``n_rows``, and each dimension's ``lowest``, ``highest`` and ``n_nulls``."""
+    """Per ``shard``: ``n_rows``, and each dimension's ``lowest``, ``highest`` and ``n_nulls``."""
     return _boxes(sharded, F.col("shard"), dimensions)
 
 
