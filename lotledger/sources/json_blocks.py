@@ -55,7 +55,7 @@ class Reading(NamedTuple):
 
 
 def survey(data: bytes, is_escaped: bool) -> tuple[int, list[Reading]]:
-    """The number of quotes that open or close a string, and the readings from outside and inside."""
+    """The number of unescaped quotes, and the readings from outside a string and inside one."""
     codes = np.frombuffer(_ESCAPE.sub(b"__", b"\\" * is_escaped + data), np.uint8)[is_escaped:]
     places = np.flatnonzero(_IS_MARK[codes])
     marks = codes[places]

@@ -155,7 +155,8 @@ def split_index_folder(
 
     def parsed(some: DataFrame) -> tuple[DataFrame, DataFrame]:
         text = F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("json_text")
-        texts = read_blocks(some, path).select(F.col("file_path").alias("file_name"), "offset", text)
+        name = F.col("file_path").alias("file_name")
+        texts = read_blocks(some, path).select(name, "offset", text)
         return split_index_files(texts, value_type, layout)
 
     listing = list_documents(spark, path, "*").where(~F.col("file_path").rlike(_BOOKKEEPING))

@@ -66,7 +66,8 @@ def test_objects_and_their_damaged_copies_read_as_they_do_whole(spark, tmp_path,
     for text in texts[:4] * 6:
         at = rng.randrange(len(text))
         texts.append(text[:at] + rng.choice(["", *MARKS]) + text[at + rng.choice([0, 1, 9999]) :])
-    texts += ['{"a": 1,   , "b": 2}', '{"a": 1,   }', '{     , "a": 1}', '{"a": 1,', "", "{       }"]
+    texts += ["", "{       }", '{"a": 1,']
+    texts += ['{"a": 1,   , "b": 2}', '{"a": 1,   }', '{     , "a": 1}']
     texts += ['[{"a": 1}, {"b": 2}]', '{"a": 1}, {"b": 2, "c": 3}', '{"a": 1, "a": 2, "a": 1}']
     files = {f"{number}.json": text for number, text in enumerate(texts)}
     folder = write_files(tmp_path, {name: pack(text.encode()) for name, text in files.items()})
@@ -82,7 +83,8 @@ def test_objects_and_their_damaged_copies_read_as_they_do_whole(spark, tmp_path,
 def test_one_object_is_spread_over_the_tasks_in_small_objects(spark, tmp_path):
     folder = write_files(tmp_path, {"roll.json": NUMBERS.encode()})
     blocks = find_blocks(list_documents(spark, folder, "*"), folder, F.lit(False), block_bytes=100)
-    pieces = tuples(read_blocks(blocks, folder).select("offset", "file_bytes", F.spark_partition_id()))
+    read = read_blocks(blocks, folder)
+    pieces = tuples(read.select("offset", "file_bytes", F.spark_partition_id()))
     members = [member for _, text, _ in pieces for member in json.loads(text).items()]
     assert members == list(json.loads(NUMBERS).items())
     assert max(len(text) for _, text, _ in pieces) < 120
