@@ -53,7 +53,7 @@ def lot_lives(timeline: DataFrame) -> DataFrame:
     return timeline.groupBy(*KEY).agg(F.min(state).alias("first"), F.max(state).alias("last"))
 
 
-def _comings_and_goings(lives: DataFrame) -> DataFrame:
+def comings_and_goings(lives: DataFrame) -> DataFrame:
     """The lots that entered or left their commune's roll between its first and last period."""
     spans = lives.groupBy("commune_code").agg(
         F.min("first.period").alias("opened"), F.max("last.period").alias("closed")
@@ -64,31 +64,36 @@ def _comings_and_goings(lives: DataFrame) -> DataFrame:
             F.lit(is_parent).alias("is_parent"),
             (F.col(state)["period"] + int(is_parent)).alias("handover_period"),
             F.col(state)["address"].alias("address"),
-            F.greatest(F.col(state)["assessed_total"], F.lit(1)).cast("double").alias("weight"),
+            F.col(state)["assessed_total"].alias("assessed_total"),
         )
 
     events = lookup_skewed(lives, spans, ["commune_code"]).select(
         *KEY, "opened", "closed", F.inline(F.array(event("first", False), event("last", True)))
     )
     inside = events.where(F.col("handover_period").between(F.col("opened") + 1, F.col("closed")))
-    formed = inside.withColumn("address", address_form("address")).drop("opened", "closed")
-    return formed.where(identifies_a_place(F.col("address")))
+    return inside.withColumn("address", address_form("address")).drop("opened", "closed")
+
+
+def heaviest(side: Column) -> Column:
+    """An aggregate: the lot on that side with the greatest ``weight``, then the lowest key."""
+    return F.min(F.when(side, F.struct(-F.col("weight"), "block", "lot")))
+
+
+def relative_columns(*relatives: str) -> list[Column]:
+    """The block and lot of each of these struct columns, as columns of their own."""
+    return [F.col(name)[part].alias(f"{name}_{part}") for name in relatives for part in KEY[1:]]
 
 
 def _handovers_at(events: DataFrame, place: Column, is_exact: bool) -> DataFrame:
     """The events that meet at a ``place``, each with the summary of its handover."""
     placed = events.withColumns({"place": place, "is_exact": F.lit(is_exact)})
     parent, undivided = F.col("is_parent"), F.col("address") == F.col("place")
-
-    def largest(side: Column) -> Column:
-        return F.min(F.when(side, F.struct(-F.col("weight"), "block", "lot")))
-
     summaries = placed.groupBy(*HANDOVER).agg(
         F.count_if(parent).alias("n_parents"),
         F.count_if(~parent).alias("n_children"),
         F.sum(F.when(~parent, F.col("weight"))).alias("children_weight"),
-        largest(parent).alias("parent"),
-        largest(~parent).alias("successor"),
+        heaviest(parent).alias("parent"),
+        heaviest(~parent).alias("successor"),
         (F.bool_and(undivided | parent) | F.bool_and(undivided | ~parent)).alias("has_whole_side"),
     )
     complete = summaries.where((F.least("n_parents", "n_children") > 0) & F.col("has_whole_side"))
@@ -97,7 +102,9 @@ def _handovers_at(events: DataFrame, place: Column, is_exact: bool) -> DataFrame
 
 def find_handovers(lives: DataFrame) -> DataFrame:
     """One row for each lot on either side of a handover."""
-    events = checkpointed(_comings_and_goings(lives))
+    weight = F.greatest("assessed_total", F.lit(1)).cast("double")
+    placed = comings_and_goings(lives).where(identifies_a_place(F.col("address")))
+    events = checkpointed(placed.withColumn("weight", weight).drop("assessed_total"))
     exact = _handovers_at(events, F.col("address"), is_exact=True)
     building = F.regexp_replace(without_unit("address"), _LETTER_AFTER_NUMBER, "")
     others = events.join(exact, [*KEY, "is_parent"], "anti")
@@ -112,7 +119,7 @@ def inherited_totals(timeline: DataFrame, handovers: DataFrame) -> DataFrame:
     """
     parents = handovers.where("is_parent").select(*KEY, *HANDOVER[1:])
     children = handovers.where(~F.col("is_parent"))
-    portion = (F.col("amount") * F.col("weight") / F.col("children_weight")).alias("amount")
+    portion = F.try_divide(F.col("amount") * F.col("weight"), "children_weight").alias("amount")
     generation = timeline.select(
         *KEY,
         "period",
@@ -153,10 +160,6 @@ def describe_lineage(lives: DataFrame, handovers: DataFrame, inherited: DataFram
     ends = handovers.where("is_parent").select(*KEY, "successor")
     roots = inherited.groupBy(*KEY).agg(F.min_by("ancestor", "period").alias("ancestor"))
     joined = lives.join(births, KEY, "left").join(ends, KEY, "left").join(roots, KEY, "left")
-
-    def named(relative: str) -> list[Column]:
-        return [F.col(relative)[part].alias(f"{relative}_{part}") for part in ("block", "lot")]
-
     return joined.withColumn("origin", F.coalesce("ancestor", F.struct("block", "lot"))).select(
         *KEY,
         *period_columns(F.col("first.period"), "from_year", "from_semester"),
@@ -164,7 +167,5 @@ def describe_lineage(lives: DataFrame, handovers: DataFrame, inherited: DataFram
         first_that_applies(kinds, "reparcelled").alias("change_type"),
         F.coalesce("n_parents", F.lit(0)).alias("n_parents"),
         (F.col("weight") / F.col("children_weight")).alias("inherited_share"),
-        *named("parent"),
-        *named("origin"),
-        *named("successor"),
+        *relative_columns("parent", "origin", "successor"),
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.domain import BLOCK, STORED_PERIOD, Period
-from lotledger.operators import comparables, lineage, sites
+from lotledger.operators import comparables, lineage, sites, succession
 from lotledger.operators.addresses import subjects_of
 from lotledger.operators.joins import key_prefilter
 from lotledger.operators.roll import with_property_key
 from lotledger.operators.valuation import latest_land_values
 from lotledger.plans import inputs
-from lotledger.session import checkpointed, output_folder
+from lotledger.session import checkpointed, concurrently, output_folder
 from lotledger.sources.snapshots import write_snapshots
 from lotledger.sources.tables import read_table
 
@@ -89,35 +89,45 @@ def market_value_spread(
     )
 
 
-def _trace_lots(spark: SparkSession, input_dir: str, out: str, *stored_rolls: str) -> DataFrame:
-    stored = [read_table(spark, input_dir, name) for name in stored_rolls]
+def _pooled_roll(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every property's rows by period, and its first and last row."""
+    stored = [read_table(spark, input_dir, name) for name in ("roll_snapshots", "redrawn_rolls")]
     timeline = checkpointed(lineage.roll_timeline(stored, inputs.roll_lines(spark, input_dir)))
-    lives = checkpointed(lineage.lot_lives(timeline))
-    handovers = checkpointed(lineage.find_handovers(lives))
-    inherited = lineage.inherited_totals(timeline, handovers)
-    described, _ = write_snapshots(
-        out,
-        lineage=lineage.describe_lineage(lives, handovers, inherited),
-        history=lineage.continued_history(timeline, inherited),
-    )
-    return described
+    return timeline, checkpointed(lineage.lot_lives(timeline))
 
 
 def lot_lineage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Trace renumbered, subdivided and merged lots through the stored and delivered rolls.
+    """Trace subdivided, merged and renumbered lots by the street and number that they share.
 
-    Writes and returns ``lineage``, one row per property. Also writes ``history``, each property's
-    total by semester continued back through its ancestors.
+    All rolls are pooled: in one period, a delivered line beats ``redrawn_rolls``, and those beat
+    ``roll_snapshots``. Writes and returns ``lineage``, one row per property. Also writes
+    ``history``, each property's total by semester continued back through its ancestors.
     """
-    return _trace_lots(spark, input_dir, output_folder(spark, output_dir), "roll_snapshots")
+    timeline, lives = _pooled_roll(spark, input_dir)
+    handovers = checkpointed(succession.site_handovers(lives))
+    traced, inherited = concurrently(
+        spark,
+        lambda: succession.describe_succession(lives, handovers),
+        lambda: lineage.inherited_totals(timeline, handovers),
+    )
+    history = lineage.continued_history(timeline, inherited)
+    return write_snapshots(output_folder(spark, output_dir), lineage=traced, history=history)[0]
 
 
 def pooled_lot_lineage(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Trace lots as ``lot_lineage`` does, with the rolls of land being redrawn pooled in.
+    """Trace lots through the pooled rolls by a stricter rule than that of ``lot_lineage``.
 
-    Where both list a property in one period, ``redrawn_rolls`` beats ``roll_snapshots``.
+    Lots follow each other only at the same address, or where one side is the undivided address and
+    the other its units. Writes the same two tables; ``lineage`` also has each lot's periods.
     """
-    out = output_folder(spark, output_dir)
-    return _trace_lots(spark, input_dir, out, "roll_snapshots", "redrawn_rolls")
+    timeline, lives = _pooled_roll(spark, input_dir)
+    handovers = checkpointed(lineage.find_handovers(lives))
+    inherited = lineage.inherited_totals(timeline, handovers)
+    described, _ = write_snapshots(
+        output_folder(spark, output_dir),
+        lineage=lineage.describe_lineage(lives, handovers, inherited),
+        history=lineage.continued_history(timeline, inherited),
+    )
+    return described

@@ -6,6 +6,9 @@ from lotledger.plans.terms_sql import (
     KEY,
     LAST_STORED_ROLL,
     LATEST_DETAILS,
+    PARSED_LINES,
+    PERIOD,
+    SOUND,
     STANDING_ROWS,
     VALUED_LOTS,
     form,
@@ -102,3 +105,61 @@ reached (commune_code, block, hops, source_block) USING KEY (commune_code, block
 SELECT commune_code, block, hops, source_block, market_m2
 FROM blocks LEFT JOIN reached USING (commune_code, block)
 LEFT JOIN observed USING (commune_code, source_block)"""
+
+_LISTED = f"{KEY}, {PERIOD}, address, assessed_total"
+_POOLED_ROLL = f"""(
+SELECT *, tax_year::BIGINT * 2 + semester AS period FROM (
+    SELECT {_LISTED}, 3 AS precedence, line_id AS id FROM {PARSED_LINES}
+    UNION ALL SELECT {_LISTED}, 2, row_id FROM redrawn_rolls
+    UNION ALL SELECT {_LISTED}, 1, row_id FROM roll_snapshots)
+WHERE {SOUND}
+QUALIFY 1 = row_number() OVER (PARTITION BY {KEY}, {PERIOD} ORDER BY precedence DESC, id DESC))"""
+
+LOT_LINEAGE = f"""
+WITH RECURSIVE listed AS (
+    SELECT {KEY}, period, {form("address")} AS form,
+           regexp_extract(regexp_replace(form, '(^| )(DP|OF|LC|BX|BD) [^ ]+$', ''),
+                          '^(.+) ([0-9]{{1,9}})$', ['street', 'digits']) AS site,
+           site['street'] AS street, try_cast(site['digits'] AS BIGINT) AS street_number,
+           greatest(coalesce(assessed_total, 0), 0) AS weight,
+           period = min(period) OVER (PARTITION BY {KEY}) AS is_earliest,
+           period = max(period) OVER (PARTITION BY {KEY}) AS is_latest
+    FROM {_POOLED_ROLL}),
+old_lots AS (
+    SELECT *, count(*) OVER (PARTITION BY commune_code, street, street_number, period) AS n_lots
+    FROM listed WHERE is_latest),
+new_lots AS (
+    SELECT *, count(*) OVER together AS n_lots,
+           weight::DOUBLE / nullif(sum(weight) OVER together, 0)::DOUBLE AS inherited_share
+    FROM listed WHERE is_earliest
+    WINDOW together AS (PARTITION BY commune_code, street, street_number, period)),
+pairs AS (
+    SELECT commune_code, o.block AS old_block, o.lot AS old_lot, o.weight AS old_weight,
+           n.block AS new_block, n.lot AS new_lot, n.weight AS new_weight, inherited_share,
+           o.form = n.form AS same_address,
+           CASE WHEN n.n_lots > o.n_lots THEN 'subdivided'
+                WHEN n.n_lots < o.n_lots THEN 'merged' ELSE 'renumbered' END AS kind
+    FROM old_lots o JOIN new_lots n USING (commune_code, street, street_number)
+    WHERE n.period = o.period + 1),
+parents AS (
+    SELECT commune_code, new_block AS block, new_lot AS lot, kind, inherited_share,
+           old_block AS parent_block, old_lot AS parent_lot
+    FROM pairs QUALIFY 1 = row_number() OVER (
+        PARTITION BY commune_code, new_block, new_lot
+        ORDER BY same_address DESC, old_weight DESC, old_block, old_lot)),
+successors AS (
+    SELECT commune_code, old_block AS block, old_lot AS lot,
+           new_block AS successor_block, new_lot AS successor_lot
+    FROM pairs QUALIFY 1 = row_number() OVER (
+        PARTITION BY commune_code, old_block, old_lot
+        ORDER BY same_address DESC, new_weight DESC, new_block, new_lot)),
+origins AS (
+    SELECT {KEY}, block AS origin_block, lot AS origin_lot
+    FROM new_lots ANTI JOIN parents USING ({KEY})
+    UNION ALL
+    SELECT p.commune_code, p.block, p.lot, origin_block, origin_lot
+    FROM origins o JOIN parents p
+      ON p.commune_code = o.commune_code AND parent_block = o.block AND parent_lot = o.lot)
+SELECT {KEY}, coalesce(kind, 'original') AS change_type, parent_block, parent_lot,
+       origin_block, origin_lot, successor_block, successor_lot, inherited_share
+FROM origins LEFT JOIN parents USING ({KEY}) LEFT JOIN successors USING ({KEY})"""

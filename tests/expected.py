@@ -79,6 +79,7 @@ IN_SQL = {
     comparables.assessment_outliers: comparables_sql.ASSESSMENT_OUTLIERS,
     comparables.address_linked_sites: comparables_sql.ADDRESS_LINKED_SITES,
     comparables.market_value_spread: comparables_sql.MARKET_VALUE_SPREAD,
+    comparables.lot_lineage: comparables_sql.LOT_LINEAGE,
     reports.property_dossier: reports_sql.PROPERTY_DOSSIER,
     tax_base.tax_base_rollup: tax_base_sql.TAX_BASE_ROLLUP,
     tax_base.tax_base_bridge: tax_base_sql.TAX_BASE_BRIDGE,

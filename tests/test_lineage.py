@@ -1,4 +1,4 @@
-"""Tracing lots through changes of key."""
+"""Tracing lots through changes of key by the strict rule."""
 
 import pytest
 
@@ -38,7 +38,7 @@ def traced(spark, tmp_path_factory):
     ]
     lines = line_rows(roll_line(7, address="SUR 5", total=50))
     tables = Tables.write(folder, roll_snapshots=stored, roll_lines=lines)
-    lineage = lot_lineage(spark, tables.folder, f"{folder}/out")
+    lineage = pooled_lot_lineage(spark, tables.folder, f"{folder}/out")
     history = read_snapshot(spark, f"{folder}/out/history")
     return {row.lot: row for row in lineage.collect()}, history
 
@@ -70,14 +70,8 @@ def test_history_continues_through_ancestors(traced, lot, totals, n_inherited):
     assert [row[-2:] for row in rows] == expected
 
 
-def test_every_property_has_one_row(spark, awkward):
-    keys = awkward.query(
-        f"SELECT {KEY} FROM {STANDING_ROWS} UNION SELECT {KEY} FROM {CURRENT_ROLL}"
-    )
-    assert_same_rows(rows_of(lot_lineage(spark, awkward.folder).select(*keys[0])), keys)
-
-
-def test_redrawn_rows_beat_stored_ones_and_lines_beat_both(spark, land, out, kept):
+@pytest.mark.parametrize("job", [lot_lineage, pooled_lot_lineage])
+def test_redrawn_rows_beat_stored_ones_and_lines_beat_both(spark, land, out, kept, job):
     def row(row_id, lot, year, semester, total):
         listed = {"refuse_flag": "", "address": "PRAT 10", "assessed_total": total}
         return key(lot) | {"row_id": row_id, "tax_year": year, "semester": semester} | listed
@@ -87,7 +81,7 @@ def test_redrawn_rows_beat_stored_ones_and_lines_beat_both(spark, land, out, kep
         redrawn_rolls=[row(5, 1, 2024, 2, 2), row(6, 1, 2024, 2, 90), row(99, 2, 2025, 1, 3)],
         roll_lines=line_rows(roll_line(2, address="PRAT 10", total=100)),
     )
-    lineage = pooled_lot_lineage(spark, folder, out)
+    lineage = job(spark, folder, out)
     assert tuples(lineage, "lot", "change_type") == [(1, "original"), (2, "renumbered")]
     assert kept("history", "lot", "assessed_total", "is_inherited") == [
         (1, 80, False),
@@ -106,7 +100,8 @@ def test_the_heirs_of_redrawn_land_share_all_of_it(spark, sample):
     assert [share for *_, share in shares] == pytest.approx([1.0] * len(shares))
 
 
-def test_every_pooled_property_has_one_row(spark, awkward):
+@pytest.mark.parametrize("job", [lot_lineage, pooled_lot_lineage])
+def test_every_pooled_property_has_one_row(spark, awkward, job):
     rolls = (STANDING_ROWS, STANDING_ROWS.replace("roll_snapshots", "redrawn_rolls"), CURRENT_ROLL)
     keys = awkward.query(" UNION ".join(f"SELECT {KEY} FROM {roll}" for roll in rolls))
-    assert_same_rows(rows_of(pooled_lot_lineage(spark, awkward.folder).select(*keys[0])), keys)
+    assert_same_rows(rows_of(job(spark, awkward.folder).select(*keys[0])), keys)
