@@ -40,7 +40,7 @@ from lotledger.llm.components import NODE, OUTCOMES, LinkTally, label_rows, node
 from lotledger.llm.set_relations import Family, block_skip_pairs, overlaps
 from lotledger.llm.tables import id_and_text
 from lotledger.operators.joins import key_prefilter
-from lotledger.session import concurrently, staged
+from lotledger.session import concurrently, shuffle_tasks, staged
 
 Size = TypeVar("Size", int, Column)
 
@@ -282,25 +282,42 @@ def _packed_families(texts: DataFrame, members: DataFrame, join: JaccardJoin) ->
     )
 
 
-def _tiles(pairs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per ``tile`` of two blocks, each ``family`` that it needs and its higher ``partners`` there.
+def _blocks(pairs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each paired ``family``'s ``block``: its lowest partner as ``anchor``, and a ``place``.
 
-    Families whose lowest partner is the same, as in a group of near copies, are dealt over as many
-    blocks as their number and size call for.
+    Families with one anchor, as in a group of near copies, are dealt over as many blocks as their
+    number and size call for. Since n blocks make about n * n / 2 tiles, a group with a large share
+    of all pairs also gets enough blocks to keep that share of the tasks busy.
     """
     facts = _both_ends(pairs).unionByName(members, allowMissingColumns=True)
-    families = facts.groupBy("family").agg(F.min("left"), F.sum("n_bytes"))
-    anchors = staged(families.toDF("family", "anchor", "n_bytes").dropna())
+    families = facts.groupBy("family").agg(F.min("left"), F.count("left"), F.sum("n_bytes"))
+    anchors = staged(families.toDF("family", "anchor", "n_partners", "n_bytes").dropna())
     fill = F.greatest(F.count("*") / join.block_families, F.sum("n_bytes") / join.block_bytes)
-    sizes = anchors.groupBy("anchor").agg(F.ceil(fill).alias("n_blocks"))
-    crowded = staged(sizes.filter("n_blocks > 1"))
-    block = F.xxhash64("anchor", F.pmod("family", "n_blocks"))
-    blocks = staged(anchors.join(crowded, "anchor", "left").select("family", block.alias("block")))
+    tasks_per_pair = shuffle_tasks(pairs.sparkSession) / max(pairs.count(), 1)
+    spread = F.least(F.floor(F.sqrt(F.sum("n_partners") * tasks_per_pair)), F.count("*"))
+    sizes = anchors.groupBy("anchor").agg(F.greatest(F.ceil(fill), spread).alias("n_blocks"))
+    dealt = anchors.join(staged(sizes.filter("n_blocks > 1")), "anchor", "left")
+    block = F.struct("anchor", F.zeroifnull(F.pmod("family", "n_blocks")).alias("place"))
+    return staged(dealt.select("family", block.alias("block")))
+
+
+def _tiles(pairs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Per ``tile`` of two blocks, each ``family`` that it needs and its higher ``partners`` there.
+
+    A group's tiles are few and heavy, so they are dealt to the tasks in turn and not by hash.
+    """
+    blocks = _blocks(pairs, members, join)
     for end in ("left", "right"):
         pairs = pairs.join(blocks.toDF(end, f"{end}_block"), end)
-    tile = F.xxhash64(F.sort_array(F.array("left_block", "right_block"))).alias("tile")
-    partner = F.nullif("right", "family")
-    return _both_ends(pairs).groupBy(tile, "family").agg(F.collect_list(partner).alias("partners"))
+    sides = F.sort_array(F.array("left_block", "right_block"))
+    low, high = F.array_min(sides["place"]), F.array_max(sides["place"])
+    turn = F.hash(sides["anchor"]) + _divided(high * (high + 1), 2) + low
+    task = F.pmod(turn, F.lit(shuffle_tasks(pairs.sparkSession))).cast("int")
+    return (
+        _both_ends(pairs.withColumns({"task": task, "tile": F.xxhash64(sides)}))
+        .groupBy("task", "tile", "family")
+        .agg(F.collect_list(F.nullif("right", "family")).alias("partners"))
+    )
 
 
 def _unpack(packed: pa.StructScalar) -> Family:
@@ -335,7 +352,8 @@ def _outcomes(packed: DataFrame, tiles: DataFrame, join: JaccardJoin) -> DataFra
 
     alone = {"tile": F.col("family"), "partners": F.array("family")}
     within = packed.filter("size(packed.copies) > 1").withColumns(alone)
-    between = tiles.join(packed.hint("merge"), "family").repartition("tile")
+    copies = tiles.join(packed.hint("merge"), "family")
+    between = copies.repartitionById(shuffle_tasks(tiles.sparkSession), "task")
     schema = from_arrow_schema(OUTCOMES)
     compared = between.sortWithinPartitions("tile").mapInArrow(compare, schema)
     return within.mapInArrow(compare, schema).union(compared)

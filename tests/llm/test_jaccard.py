@@ -11,10 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotledger.llm.components import connected_components
-from lotledger.llm.jaccard import JaccardJoin, near_duplicate_groups
+from lotledger.llm.jaccard import JaccardJoin, _tiles, near_duplicate_groups
 from lotledger.llm.jobs import jaccard_groups
 from lotledger.llm.set_relations import Family, block_skip_pairs, overlaps
+from lotledger.session import SHUFFLE_TASKS
 from tests.llm.corpus import ODD_ROWS, bag, groups_by_brute_force, prose, table, words
+from tests.support import settings as session_settings
 
 COLUMNS = ("doc_id", "n_links", "component_id", "n_shingles")
 SETS = st.lists(st.sets(st.integers(-9, 9), min_size=1), min_size=1, max_size=6)
@@ -96,6 +98,16 @@ def test_a_large_group_of_near_copies_is_compared_in_tiles(spark):
     assert bag(found, *COLUMNS) == by_brute_force(rows, join.width, join.percent)
 
 
+def test_a_group_with_all_the_pairs_gives_most_tasks_one_tile(spark):
+    every_pair = list(combinations(range(40), 2))
+    pairs = spark.createDataFrame(every_pair, "left bigint, right bigint")
+    members = spark.range(40).select(F.col("id").alias("family"), F.lit(100).alias("n_bytes"))
+    with session_settings(spark, {SHUFFLE_TASKS: 60}):
+        rows = _tiles(pairs, members, JaccardJoin()).collect()
+    assert sorted((row.family, other) for row in rows for other in row.partners) == every_pair
+    assert len({row.task for row in rows}) == len({row.tile for row in rows}) >= 50
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(table(spark, [])).count() == 0
 
