@@ -1,7 +1,9 @@
 """What the Python tasks share: texts as flat arrays, their words and hashes, and broadcasts."""
 
+import ctypes
 import pickle
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,6 +11,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
@@ -116,14 +119,27 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
 
 
+def release_freed_memory() -> None:
+    """Give back to the system what Arrow's allocator and the C library's keep for later use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def in_slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
-    """Cut batches between rows, so that each holds about ``size`` bytes of ``column``."""
+    """Cut batches between rows, so that each holds about ``size`` bytes of ``column``.
+
+    Spark reuses its workers, and Arrow, NumPy and Python objects do not reuse each other's freed
+    memory. So that is released before and after, or a task's needs would add to those of the last.
+    """
+    release_freed_memory()
     for batch in batches:
         if batch.num_rows:
-            starts = Ragged.of_bytes(batch[column]).bounds[:-1]
+            starts = bounds_of(pc.binary_length(batch[column]).fill_null(0))[:-1]
             cuts = np.flatnonzero(np.diff(starts // size)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
+    release_freed_memory()
 
 
 def windows(texts: Ragged, cut: re.Pattern, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

@@ -33,6 +33,7 @@ from lotledger.llm.batches import (
     windows,
 )
 from lotledger.llm.tables import id_and_text
+from lotledger.session import use_small_batches
 
 # The file in the folder $TOKENIZER_DIR that is used unless another is named.
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -239,6 +240,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Repeated rows and null ids stay as they are, other columns are ignored, and an empty table gives
     no rows.
     """
+    use_small_batches(documents.sparkSession)
     encoder = broadcast_model(documents.sparkSession, TextEncoder(vocabulary))
 
     def encode(batches: Batches) -> Batches:

@@ -40,7 +40,7 @@ from lotledger.llm.components import NODE, OUTCOMES, LinkTally, label_rows, node
 from lotledger.llm.set_relations import Family, block_skip_pairs, overlaps
 from lotledger.llm.tables import id_and_text
 from lotledger.operators.joins import key_prefilter
-from lotledger.session import concurrently, shuffle_tasks, staged
+from lotledger.session import concurrently, shuffle_tasks, staged, use_small_batches
 
 Size = TypeVar("Size", int, Column)
 
@@ -371,6 +371,7 @@ def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     A row without an id takes part but never names a group. Other columns are ignored, and an empty
     table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     texts = id_and_text(documents, text_key())
     profiles = staged(_profiles(texts, join))
     sets = _distinct_sets(profiles, join)

@@ -25,7 +25,7 @@ from lotledger.llm.ngrams import (
     ngram_windows,
 )
 from lotledger.llm.tables import valid_text
-from lotledger.session import staged
+from lotledger.session import staged, use_small_batches
 
 _TALLY_ROWS = 1_000_000
 
@@ -219,6 +219,7 @@ def fit_ngram_models(
         admitted = (batch.filter(admit(batch["text"])) for batch in slices) if admit else slices
         return _tally(admitted, spec, n_folds)
 
+    use_small_batches(texts.sparkSession)
     labelled = texts.select("lang", valid_text(), fold_of_text(n_folds)).dropna(subset="lang")
     numbers = ", ".join(f"{name} bigint" for name in _each("n", n_folds))
     tallied = labelled.mapInArrow(tally, f"lang string, gram array<int>, {numbers}")

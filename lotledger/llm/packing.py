@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lotledger.llm.batches import Batches, broadcast_model, in_slices
 from lotledger.llm.bpe import TOKEN_ID, TextEncoder, Vocabulary
 from lotledger.llm.tables import id_and_text
+from lotledger.session import use_small_batches
 
 _SEQUENCES_AT_ONCE = 256
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
@@ -127,6 +128,7 @@ def pack_documents(
     very long text is encoded in windows and fills whole sequences. Repeated rows are each packed, a
     null id stays null, other columns are ignored, and an empty table gives no pieces.
     """
+    use_small_batches(documents.sparkSession)
     encoder = broadcast_model(documents.sparkSession, TextEncoder(vocabulary))
     end = np.array([end_id], TOKEN_ID).tobytes()
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lotledger.session import build_session
+from lotledger.session import ARROW_BATCH_BYTES, build_session
 from lotledger.sources.revisions import read_revised
 from lotledger.sources.snapshots import read_snapshot
 from tests.awkward import awkward_rows
@@ -71,3 +71,22 @@ def kept(spark, out):
 def revised(spark, out):
     """Reads columns of a table that the job revises by key."""
     return lambda name, *columns: tuples(read_revised(spark, f"{out}/{name}"), *columns)
+
+
+@pytest.fixture
+def batch_sizes(spark, monkeypatch, tmp_path):
+    """Reads the bytes of each batch that ``mapInArrow`` got, in a session that named no size."""
+    log, frame = tmp_path / "batch_sizes", type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def noted(batch):
+        with log.open("a") as sizes:
+            sizes.write(f"{batch.nbytes}\n")
+        return batch
+
+    def watched(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    spark.conf.unset(ARROW_BATCH_BYTES)
+    return lambda: list(map(int, log.read_text().split()))
