@@ -6,43 +6,85 @@ the extraction: select and filter first.
 """
 
 import re
+from collections import OrderedDict
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.functions.text import WHITE_SPACE
+from lotledger.session import use_small_batches
 from lotledger.sources.markup import Element, build_tree, split_markup
 
 # Takes a page's texts and gives its columns; it suits every page with the same markup.
 Reader = Callable[[list[str]], dict]
 
-# A task remembers the readers of this many templates, each of at most this many tags.
-_KEPT_TEMPLATES = 1024
+# A task remembers templates that take this much memory together, each of at most this many tags.
+_KEPT_BYTES = 16 << 20
 _KEPT_TAGS = 1000
+# About what a tag takes in a template and its tree, beside its characters.
+_TAG_BYTES = 256
+# The values of about this much markup are Python objects at a time.
+_PORTION_BYTES = 1 << 20
+
+
+class _Templates:
+    """The readers of the templates that a task used last.
+
+    Pages with their own tokens or scripts are each a template, so these are limited by size.
+    """
+
+    def __init__(self, locate: Callable[[Element], Reader]):
+        self._locate = locate
+        self._kept: OrderedDict[tuple[str, ...], tuple[Reader, int]] = OrderedDict()
+        self._n_bytes = 0
+
+    def reader(self, markup: tuple[str, ...]) -> Reader:
+        if kept := self._kept.get(markup):
+            self._kept.move_to_end(markup)
+            return kept[0]
+        reader = self._locate(build_tree(markup))
+        if len(markup) <= _KEPT_TAGS:
+            n_bytes = sum(map(len, markup)) + _TAG_BYTES * len(markup)
+            self._kept[markup] = reader, n_bytes
+            self._n_bytes += n_bytes
+            while self._n_bytes > _KEPT_BYTES:
+                _, (_, n_bytes) = self._kept.popitem(last=False)
+                self._n_bytes -= n_bytes
+        return reader
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches between pages, each time that ``_PORTION_BYTES`` are reached."""
+    for batch in batches:
+        start, n_bytes = 0, 0
+        for end, length in enumerate(pc.binary_length(batch["html"]).to_pylist(), 1):
+            n_bytes += length or 0
+            if n_bytes >= _PORTION_BYTES or end == len(batch):
+                yield batch[start:end]
+                start, n_bytes = end, 0
 
 
 def _read_pages(pages: DataFrame, locate: Callable[[Element], Reader], schema: str) -> DataFrame:
     """Replace ``html`` by the columns in ``schema``, which ``locate`` finds in a document.
 
     A portal's pages differ in their texts far more than in their markup, so the tree is built and
-    searched once per template and not once per page.
+    searched once per template and not once per page. A task holds one portion of its pages and
+    a fixed amount of templates, however many it reads.
     """
+    use_small_batches(pages.sparkSession)
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
 
-    def new_reader(markup: tuple[str, ...]) -> Reader:
-        return locate(build_tree(markup))
-
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept_reader = lru_cache(_KEPT_TEMPLATES)(new_reader)
-        for batch in batches:
+        templates = _Templates(locate)
+        for batch in _in_portions(batches):
             records = [
-                (kept_reader if len(markup) <= _KEPT_TAGS else new_reader)(markup)(texts)
+                templates.reader(markup)(texts)
                 for markup, texts in (split_markup(html.as_py()) for html in batch["html"])
             ]
             found = pa.RecordBatch.from_pylist(records, arrow_schema)
