@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from lotledger.plans.prepared import prepared_roll_report
+from lotledger.plans.reports import report_refresh
 from lotledger.sources.pages import extract_fields, extract_table
 from lotledger.streaming.requests import property_report_stream
 from tests.awkward import awkward_rows
@@ -53,7 +54,7 @@ def test_pages_that_share_no_template_do_not_pile_up(task_of):
     assert peak_bytes(task, htmls, lambda row: row["value"] == str(row["page_id"])) < 25e6
 
 
-@pytest.mark.parametrize("job", [prepared_roll_report, property_report_stream])
+@pytest.mark.parametrize("job", [prepared_roll_report, property_report_stream, report_refresh])
 def test_reports_get_long_pages_in_small_batches(spark, awkward, land, batch_sizes, job):
     rows = awkward_rows()
     padding = f"<!--{' ' * (20_000_000 // len(rows['treasury_pages']))}-->"
