@@ -119,13 +119,13 @@ def _follow(element: Element, steps: list[tuple[str, int]]) -> Element | None:
     return element
 
 
-def _labelled(elements: list[Element], texts: list[str], labels: Mapping[str, str]) -> dict:
-    own_texts = ["".join([texts[at] for at in e.positions]).casefold() for e in elements]
+def _labelled(parents: dict[Element, Element], texts: list[str], labels: Mapping[str, str]) -> dict:
+    own_texts = ["".join([texts[at] for at in e.positions]).casefold() for e in parents]
     found = {}
     for name, label in labels.items():
-        for element, own_text in zip(elements, own_texts):
+        for parent, own_text in zip(parents.values(), own_texts):
             if label in own_text:
-                value = next(element.parent.descendants("div"), None)
+                value = next(parent.descendants("div"), None)
                 found[name] = value and _text(texts, value.span())
                 break
     return found
@@ -152,11 +152,11 @@ def extract_fields(
         if root is None:
             return lambda texts: {"is_usable": False}
         spans = {name: e.span() for name, steps in routes.items() if (e := _follow(root, steps))}
-        elements = list(document.descendants()) if wanted else []
+        parents = {e: e.parent for e in document.descendants()} if wanted else {}
         return lambda texts: {
             "is_usable": True,
             **{name: _text(texts, span) for name, span in spans.items()},
-            **_labelled(elements, texts, wanted),
+            **_labelled(parents, texts, wanted),
         }
 
     columns = ["is_usable boolean", *(f"`{name}` string" for name in [*routes, *wanted])]

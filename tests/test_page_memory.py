@@ -1,5 +1,6 @@
 """Reading pages takes a fixed amount of memory. The padded pages are made up for the tests."""
 
+import gc
 import tracemalloc
 
 import pyarrow as pa
@@ -54,6 +55,17 @@ def test_pages_that_share_no_template_do_not_pile_up(task_of):
     assert peak_bytes(task, htmls, lambda row: row["value"] == str(row["page_id"])) < 25e6
 
 
+def test_dropped_templates_are_freed_without_the_garbage_collector(task_of):
+    htmls = [f"<input value={n:060000}><b id=r>Lot</b><div>{n}</div>" for n in range(1000)]
+    task = task_of(extract_fields, "r", {}, {"value": "lot"})
+    # A full collection can be thousands of pages away.
+    gc.disable()
+    try:
+        assert peak_bytes(task, htmls, lambda row: row["value"] == str(row["page_id"])) < 40e6
+    finally:
+        gc.enable()
+
+
 @pytest.mark.parametrize("job", [prepared_roll_report, property_report_stream, report_refresh])
 def test_reports_get_long_pages_in_small_batches(spark, awkward, land, batch_sizes, job):
     rows = awkward_rows()
